@@ -1,0 +1,198 @@
+"""Joins on closeness. Candidates meet on shared signatures, never by comparing all with all."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import combinations, product
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from leafledger.frames import constant_rows, quoted
+from leafledger.operators.compare import table_fingerprint
+from leafledger.operators.joins import Lookup, lookup, resolve_foreign_keys
+from leafledger.runtime import materialize, task_count
+
+_SEGMENTS = 6
+_MASK = StructType([StructField(n, IntegerType()) for n in ("i", "j", "shift", "growth")])
+
+# With 16 bands of 5 hashes, 99.8% of the pairs at similarity 0.8 meet, and 0.5% of those at 0.2.
+_BANDS = 16
+_HASHES_PER_BAND = 5
+
+_TILE_ROWS = 500
+
+
+def _deal(df: DataFrame, column: str, fan_out: int) -> DataFrame:
+    """Spread rows that are about to multiply, which the size of their input does not foretell."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(df)
+    return df.repartition(tasks * fan_out if tasks > cores else cores, column)
+
+
+def within_two_edits(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Pair two one-column frames of distinct strings: ``text``, ``word`` and ``distance`` ≤ 2.
+
+    A text is cut into six segments, of which two edits can touch only two. So a close word holds
+    the other four unchanged: aligned at the start, at the end, or between the two edits and
+    shifted by at most one. No pair is missed, and a long text makes no more keys than a short one.
+    """
+    masks = list(combinations(range(_SEGMENTS), 2))
+    exact = [(i, j, 0, 0) for i, j in masks]
+    edited = sorted(
+        {
+            (i, j, first if j > i + 1 else 0, first + second)
+            for (i, j), first, second in product(masks, (-1, 0, 1), (-1, 0, 1))
+        }
+    )
+    candidates = _segment_keys(texts, "text", exact).join(
+        _segment_keys(vocabulary, "word", edited), "signature"
+    )
+    close = candidates.selectExpr("text", "word", "levenshtein(text, word, 2) AS distance")
+    return close.where("distance >= 0").distinct()
+
+
+def _segment_keys(strings: DataFrame, name: str, masks: Sequence[tuple[int, ...]]) -> DataFrame:
+    """Hash what is left of a text without segments i and j, once edits have added ``growth``."""
+
+    def cut(segment: str) -> str:
+        return f"int(({segment}) * (size - growth) div {_SEGMENTS})"
+
+    signature = f"""xxhash64(size - growth, i, j,
+        left({name}, {cut("i")}),
+        substr({name}, {cut("i + 1")} + shift + 1, {cut("j")} - {cut("i + 1")}),
+        substr({name}, {cut("j + 1")} + growth + 1)) AS signature"""
+    records = [dict(zip(_MASK.names, mask, strict=True)) for mask in masks]
+    sized = _deal(strings.toDF(name), name, len(masks)).withColumn("size", F.length(name))
+    return sized.select("*", F.inline(constant_rows(records, _MASK))).selectExpr(name, signature)
+
+
+def one_edit_links(texts: DataFrame) -> DataFrame:
+    """Link distinct strings so that any two within one edit are connected: ``a`` and ``b``.
+
+    Strings that are equal around one gap, which a single character or none fills, are all within
+    one edit. They are linked to the smallest of them, so a group gives fewer links than members.
+    """
+    gaps = _deal(texts.toDF("text"), "text", fan_out=8).selectExpr(
+        "text", "explode(sequence(0, 2 * length(text))) AS step"
+    )
+    around = gaps.selectExpr(
+        "text", "left(text, step div 2) AS head", "substr(text, (step + 1) div 2 + 1) AS tail"
+    )
+    # Two hashes, 128 bits in all, stand for the text around the gap, however long it is.
+    gap = F.expr("xxhash64(head, 0, tail)"), F.expr("xxhash64(tail, 1, head)")
+    # The members of a group differ in one character, so the alphabet bounds their number.
+    groups = around.groupBy(*gap).agg(F.expr("collect_list(text) AS members"))
+    links = groups.where("size(members) > 1").selectExpr(
+        "array_min(members) AS a", "explode(members) AS b"
+    )
+    return links.where("a <> b")
+
+
+def _tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join on a key that may repeat on both sides, cutting the rows of a big key into tiles."""
+    tiles = left.groupBy(*key).agg(F.expr(f"int(ceil(count(1) / {_TILE_ROWS})) AS _n_tiles"))
+    big = tiles.where("_n_tiles > 1")
+    own_tile = F.expr(f"pmod(hash({quoted(*left.columns)}), coalesce(_n_tiles, 1))")
+    every_tile = F.expr("explode(sequence(0, coalesce(_n_tiles, 1) - 1))")
+    left = lookup(left, big, key, left.columns).withColumn("_tile", own_tile)
+    right = lookup(right, big, key, right.columns).withColumn("_tile", every_tile)
+    return left.drop("_n_tiles").join(right.drop("_n_tiles"), [*key, "_tile"]).drop("_tile")
+
+
+def similar_sets(members: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Find the pairs of sets whose Jaccard similarity reaches a threshold of about 0.8 or more.
+
+    ``members`` has two columns, a set's name and one of its items; repeats are fine. The result
+    has ``a`` < ``b`` with the exact ``n_shared`` and ``similarity``. Candidates come from MinHash
+    bands, so equal sets are always found and others almost always. Equal sets are compared
+    through one stand-in, and are paired up only in the result.
+    """
+    members = members.toDF("name", "item")
+    buckets = materialize(_shared_buckets(members), "buckets")
+    suspects = buckets.selectExpr("name", "true AS _suspect").distinct()
+    members = lookup(members, suspects, ["name"], ["item"]).where("_suspect").drop("_suspect")
+    members = materialize(members.distinct(), "members")
+
+    digests = table_fingerprint(members, group=["name"])
+    stand_ins = digests.groupBy("digest").agg(F.expr("min(name) AS stand_in"))
+    sets = materialize(lookup(digests, stand_ins, ["digest"], ["name"]).drop("digest"), "sets")
+    distinct_sets = sets.where("name = stand_in").select("name", "n_rows")
+
+    banded = buckets.join(distinct_sets, "name").select("bucket", "name", "n_rows")
+    candidates = (
+        _tiled_join(banded.toDF("bucket", "a", "n_a"), banded.toDF("bucket", "b", "n_b"), ["bucket"])
+        .where(f"a < b AND least(n_a, n_b) / greatest(n_a, n_b) >= {threshold}")
+        .drop("bucket")
+        .distinct()
+    )
+    candidates = materialize(candidates, "candidates")
+    close = (
+        _tiled_join(members.toDF("a", "item"), candidates, ["a"])
+        .join(members.toDF("b", "item"), ["b", "item"], "semi")
+        .groupBy("a", "b", "n_a", "n_b")
+        .count()
+        .selectExpr("a", "b", "count AS n_shared", "count / (n_a + n_b - count) AS similarity")
+        .where(f"similarity >= {threshold}")
+    )
+    equal = distinct_sets.selectExpr("name AS a", "name AS b", "n_rows AS n_shared", "1D AS similarity")
+    return _expand_stand_ins(materialize(close.unionByName(equal), "pairs"), sets)
+
+
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """List the MinHash bands, as ``bucket`` and ``name``, on which several sets agree."""
+    bands = [
+        "xxhash64({}, {})".format(
+            band, ", ".join(f"min(xxhash64(code, {band * _HASHES_PER_BAND + i}))" for i in range(_HASHES_PER_BAND))
+        )
+        for band in range(_BANDS)
+    ]
+    buckets = (
+        members.selectExpr("name", "xxhash64(item) AS code")
+        .groupBy("name")
+        .agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
+        .selectExpr("explode(buckets) AS bucket", "name")
+    )
+    buckets = materialize(buckets, "bands")
+    shared = buckets.groupBy("bucket").agg(F.expr("count(1) > 1 AS _shared")).where("_shared")
+    return lookup(buckets, shared, ["bucket"], ["name"]).where("_shared").drop("_shared")
+
+
+def _expand_stand_ins(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    for side in "ab":
+        copies = sets.selectExpr(f"stand_in AS {side}", f"name AS name_{side}")
+        pairs = _tiled_join(copies, pairs, [side])
+    return pairs.where("a <> b OR name_a < name_b").selectExpr(
+        "least(name_a, name_b) AS a", "greatest(name_a, name_b) AS b", "n_shared", "similarity"
+    )
+
+
+def recurring_pairs(members: DataFrame) -> DataFrame:
+    """Find the items that share two groups or more: ``a`` < ``b``, ``n_both``, ``n_a``, ``n_b``.
+
+    ``members`` has two columns, a group and one of its items, without repeats. Two such items
+    also share a group that is the largest of neither. So each item sits out its largest group,
+    and that one meeting is added afterwards by a lookup. The count stays exact, and a giant
+    group, being the largest of all its items, is never paired up.
+    """
+    members = members.toDF("group", "item")
+    sizes = members.groupBy("group").agg(F.expr("count(1) AS size"))
+    ranked = lookup(members, sizes, ["group"], ["item"])
+    ranked = materialize(ranked.selectExpr("struct(size, group) AS group", "item"), "members")
+    items = ranked.groupBy("item").agg(F.expr("max(group) AS largest"), F.expr("count(1) AS n"))
+    items = materialize(items.where("n > 1"), "items")
+
+    active = lookup(ranked, items, ["item"], ["group"]).where("group < largest")
+    active = materialize(active.select("group", "item"), "active")
+    met = _tiled_join(active.toDF("group", "a"), active.toDF("group", "b"), ["group"])
+    met = met.where("a < b").groupBy("a", "b").count()
+
+    sides = [Lookup(items.toDF(s, f"largest_{s}", f"n_{s}"), [s]) for s in "ab"]
+    # Only the smaller of the two largest groups can hold both items.
+    pairs = resolve_foreign_keys(met, sides, ["a", "b"]).selectExpr(
+        "*", "least(largest_a, largest_b) AS group", "if(largest_a < largest_b, b, a) AS item"
+    )
+    pairs = lookup(pairs, ranked.withColumn("extra", F.lit(1)), ["group", "item"], ["a", "b"])
+    counted = pairs.selectExpr("a", "b", "count + coalesce(extra, 0) AS n_both", "n_a", "n_b")
+    return counted.where("n_both > 1")
