@@ -22,6 +22,10 @@ def quoted(*names: str) -> str:
     return ", ".join("`" + name.replace("`", "``") + "`" for name in names)
 
 
+def as_column(value: ColumnOrName) -> Column:
+    return F.expr(quoted(value)) if isinstance(value, str) else value
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union frames by column name, keeping repeats. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -54,6 +58,11 @@ def constant_frame(
     return frame if records else frame.limit(0)
 
 
+def with_expressions(df: DataFrame, **columns: str) -> DataFrame:
+    """Add or replace columns given as SQL expressions."""
+    return df.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
 def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated exactly once per row.
 

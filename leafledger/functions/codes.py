@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leafledger.frames import ColumnOrName
-from leafledger.functions.text import SPACE_CLASS, null_to_empty, trim
+from leafledger.functions.text import null_to_empty, trim
 
 
 def look_up(key: ColumnOrName, legend: Mapping) -> Column:
@@ -30,17 +30,16 @@ def canonicalize_categories(text: ColumnOrName, synonyms: Mapping[str, str]) ->
     return F.coalesce(look_up(F.lower(typed), synonyms), typed)
 
 
-def split_multivalued(text: ColumnOrName, separator: str) -> Column:
+def split_multivalued(
+    text: ColumnOrName, separator: str, read_item: Callable[[Column], Column] = trim
+) -> Column:
     """Split a cell into its trimmed, non-empty items, each once, in first-seen order."""
-    space = f"[{SPACE_CLASS}]"
-    # The look-behind keeps a long run of spaces from being scanned again from each of them.
-    divider = rf"(?:{space}(?<!{space}{space}){space}*+)?{re.escape(separator)}{space}*+"
-    return F.array_distinct(F.array_remove(F.split(trim(null_to_empty(text)), divider), ""))
+    items = F.transform(F.split(null_to_empty(text), re.escape(separator)), read_item)
+    return F.array_distinct(F.array_remove(items, ""))
 
 
 def split_decode_multivalued(
     text: ColumnOrName, separator: str, legend: Mapping[str, str]
 ) -> Column:
     """Split a cell of codes and decode each; repeats are removed after decoding."""
-    codes = split_multivalued(text, separator)
-    return F.array_distinct(F.transform(codes, lambda code: decode_codes(code, legend)))
+    return split_multivalued(text, separator, lambda code: decode_codes(code, legend))

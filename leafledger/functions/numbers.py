@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leafledger.frames import ColumnOrName
-from leafledger.functions.text import is_blank, trim
+from leafledger.functions.text import empty_to_null, is_blank, trim
 
 # Spark's casts also take '1d', '0x1p3' and 'Infinity', so the shape is checked first.
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -24,21 +24,28 @@ def strip_integer_suffix(text: ColumnOrName, *, signed: bool = True) -> Column:
 
 def parse_quantity(text: ColumnOrName) -> Column:
     """Read a plain decimal as a finite double; anything else is null."""
-    number = F.regexp_extract(trim(text), _DECIMAL, 0).try_cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    return _without(_shaped(text, _DECIMAL).cast("double"), [math.inf, -math.inf])
 
 
-def parse_measurement(text: ColumnOrName, bad_values: Collection[float] = ()) -> Column:
+def parse_measurement(text: ColumnOrName, bad_values: Iterable[float] = ()) -> Column:
     """Read a number with a decimal comma or point; junk and known errors are null."""
-    number = parse_quantity(F.replace(text, F.lit(","), F.lit(".")))
-    for bad in bad_values:
-        number = F.nullif(number, F.lit(float(bad)))
-    return number
+    return _without(parse_quantity(F.replace(text, F.lit(","), F.lit("."))), bad_values)
 
 
 def parse_integer(text: ColumnOrName, integer_type: str = "bigint") -> Column:
     """Read optionally signed digits that fit the type; anything else is null."""
-    return F.regexp_extract(trim(text), _WHOLE, 0).try_cast(integer_type)
+    return _shaped(text, _WHOLE).try_cast(integer_type)
+
+
+def _shaped(text: ColumnOrName, shape: str) -> Column:
+    """Null all other text before it is cast, since every failed cast costs an exception."""
+    return empty_to_null(F.regexp_extract(trim(text), shape, 0))
+
+
+def _without(number: Column, values: Iterable[float]) -> Column:
+    for value in values:
+        number = F.nullif(number, F.lit(float(value)))
+    return number
 
 
 def truncate(number: Column) -> Column:

@@ -9,7 +9,7 @@ from unicodedata import category
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leafledger.frames import ColumnOrName
+from leafledger.frames import ColumnOrName, as_column, quoted
 
 # Control characters that act as white space, and the Unicode separators. Spark's own `trim` and
 # `\s` miss most of them, and pasted cells are full of no-break spaces.
@@ -17,18 +17,30 @@ _SEPARATORS = (chr(code) for code in range(0x3001) if category(chr(code)).starts
 WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85" + "".join(_SEPARATORS)
 SPACE_CLASS = r"\t-\r\x1c-\x1f\x85\p{Z}"
 
-# A run of white space other than one plain space. Printable ASCII fails at the first test.
-_UNTIDY_SPACE = rf"[^!-~](?<=[{SPACE_CLASS}])(?:[{SPACE_CLASS}]++|(?<! ))"
+# Latin words with single spaces between them.
+_PLAINLY_SQUEEZED = r"\A(?:[!-~¡-ÿ]++ ?+)*+(?<! )\z"
 
 
 def trim(text: ColumnOrName) -> Column:
     """Remove white space of any kind from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    if isinstance(text, Column):
+        return F.btrim(text, F.lit(WHITE_SPACE))
+    # Most cells start and end in visible ASCII, and looking at two bytes is far cheaper.
+    cell = quoted(text)
+    last = f"substr(binary({cell}), -1)"
+    is_bare = f"{cell} >= '!' AND {cell} < '~' AND {last} >= X'21' AND {last} < X'7E'"
+    return F.expr(f"if({is_bare}, {cell}, btrim({cell}, '{WHITE_SPACE}'))")
 
 
 def squeeze(text: ColumnOrName) -> Column:
     """Trim, and turn each inner run of white space into one space."""
-    return F.trim(F.regexp_replace(text, _UNTIDY_SPACE, " "))
+    squeezed = F.trim(F.regexp_replace(text, f"[{SPACE_CLASS}]+", " "))
+    return unless_matches(text, _PLAINLY_SQUEEZED, squeezed)
+
+
+def unless_matches(text: ColumnOrName, pattern: str, repaired: Column) -> Column:
+    """Skip a repair for text that plainly needs none; one anchored match beats a search."""
+    return F.when(~F.rlike(text, F.lit(pattern)), repaired).otherwise(as_column(text))
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
@@ -46,7 +58,7 @@ def tidy(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Tell whether a cell is null, empty or only white space. Never null."""
-    return F.equal_null(null_to_empty(trim(text)), F.lit(""))
+    return F.isnull(tidy(text))
 
 
 def is_token(text: Column, tokens: Iterable[str], *, ignore_case: bool) -> Column:
@@ -69,10 +81,15 @@ class Rewrite:
     replacement: str
     ignore_case: bool = True
 
+    @property
+    def flags(self) -> str:
+        if not self.ignore_case:
+            return ""
+        return "(?i)" if self.pattern.isascii() else "(?iu)"
+
 
 def rewrite_vocabulary(text: Column, rules: Iterable[Rewrite]) -> Column:
     """Apply rules in order, each to the output of the one before."""
     for rule in rules:
-        flags = "(?iu)" if rule.ignore_case else ""
-        text = F.regexp_replace(text, flags + rule.pattern, rule.replacement)
+        text = F.regexp_replace(text, rule.flags + rule.pattern, rule.replacement)
     return text

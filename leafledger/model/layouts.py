@@ -83,7 +83,34 @@ BED_INVENTORY = Layout(
     },
     keep_all=True,
 )
+TREE_CENSUS = Layout(
+    "tree_census",
+    "field_study",
+    ["Censo"],
+    {
+        "Família": "family",
+        "Espécie": "species_raw",
+        "Lacre": "registration_number",
+        "Setor": "sector",
+        "Altura (m)": "height",
+        "DAP (cm)": "diameter",
+    },
+)
+FLOWER_VISITS = Layout(
+    "flower_visits",
+    "field_study",
+    ["Polinizadores"],
+    {
+        "Família": "family",
+        "Espécie": "species_raw",
+        "Setor": "sector",
+        "Visitante": "pollinator",
+        "Visitas": "visits",
+    },
+)
 
 # In load order, which decides the ids that the sources share.
 CORE_LAYOUTS = (BRYOPHYTES, CITATIONS, SPECIMENS)
-ALL_LAYOUTS = (*CORE_LAYOUTS, BED_INVENTORY)
+COLLECTION_LAYOUTS = (*CORE_LAYOUTS, BED_INVENTORY)
+FIELD_STUDY_LAYOUTS = (TREE_CENSUS, FLOWER_VISITS)
+LAYOUTS = {layout.source: layout for layout in (*COLLECTION_LAYOUTS, *FIELD_STUDY_LAYOUTS)}

@@ -71,7 +71,24 @@ SPECIES_TABLES = {
     "species_geographic_area": schema(id=LONG, id_species=LONG, description=TEXT),
 }
 
-TABLES = CORE_TABLES | SPECIES_TABLES
+# What tree censuses and watches for pollinators add.
+FIELD_STUDY_TABLES = {
+    "tree_measurement": schema(id=LONG, diameter_cm=DOUBLE),
+    "pollinator": schema(id=LONG, name=TEXT),
+    "flower_visit": schema(
+        id=LONG,
+        id_species=LONG,
+        id_pollinator=LONG,
+        id_sector=LONG,
+        n_visits=LONG,
+        identification_qualifier=TEXT,
+        origin_file=TEXT,
+        origin_sheet=TEXT,
+        origin_row=LONG,
+    ),
+}
+
+TABLES = CORE_TABLES | SPECIES_TABLES | FIELD_STUDY_TABLES
 
 PHYLUM = Dimension("phylum", {"name": "phylum"})
 FAMILY = Dimension("family", {"name": "family"}, parents=[PHYLUM])
@@ -93,6 +110,7 @@ SUBSTRATE = Dimension("substrate", {"name": "substrate"})
 REMARK = Dimension("remark", {"comment": "remark"})
 SECTOR = Dimension("sector", {"name": "sector"})
 REPRODUCTIVE_STATUS = Dimension("reproductive_status", {"name": "reproductive_status"})
+POLLINATOR = Dimension("pollinator", {"name": "pollinator"})
 CONSERVATION_STATUS = Dimension("conservation_status", {"code": "conservation_code"})
 DOMAIN = Dimension("phytogeographic_domain", {"name": "domain"})
 AREA = Dimension(
@@ -105,6 +123,7 @@ _PARENTS = {
     ("occurrence_arboretum", "id"): "occurrence",
     ("occurrence_substrate", "id_occurrence"): "occurrence_bryophyte",
     ("occurrence_remark", "id_occurrence"): "occurrence_bryophyte",
+    ("tree_measurement", "id"): "occurrence_arboretum",
     ("species_domain", "id_domain"): "phytogeographic_domain",
 }
 

@@ -35,7 +35,7 @@ def normalize_missing(df: DataFrame, columns: Sequence[str], *, collapse: bool =
     def normalized(name: str) -> Column:
         kind = df.schema[name].dataType
         if isinstance(kind, StringType):
-            return empty_to_null(squeeze(df[name]) if collapse else trim(df[name]))
+            return empty_to_null(squeeze(df[name]) if collapse else trim(name))
         return F.when(~F.isnan(name), df[name]) if isinstance(kind, _FLOATING) else df[name]
 
     return df.withColumns({name: normalized(name) for name in columns})

@@ -7,8 +7,9 @@ stacked so that each table is scanned once, and keys are counted before they are
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from leafledger.frames import Tables, quoted, stack
 from leafledger.functions.text import is_token, trim
 from leafledger.operators.joins import lookup
 
+_PACKED_SLOT = "bigint_0"
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -153,17 +156,55 @@ def duplicate_rows(tables: Tables, keys: Sequence[UniqueKey]) -> DataFrame:
     return stack(map(duplicates, keys))
 
 
-def audit_constraints(tables: Tables, constraints: Iterable[Constraint]) -> DataFrame:
-    """Audit keys of both kinds, as ``check_name``, ``n_checked`` and ``n_violations``."""
-    constraints = list(constraints)
-    reports = []
-    if keys := [c for c in constraints if isinstance(c, UniqueKey)]:
-        columns = "check_name", "n_checked", "n_extra_rows + n_null_keys AS n_violations"
-        reports.append(audit_unique_keys(tables, keys).selectExpr(*columns))
-    if relations := [c for c in constraints if isinstance(c, ForeignKey)]:
-        columns = "relation AS check_name", "n_checked", "n_orphans AS n_violations"
-        reports.append(audit_foreign_keys(tables, relations).selectExpr(*columns))
-    return stack(reports)
+def audit_constraints(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
+    """Count the ``n_violations`` of keys of both kinds: surplus rows, null keys and missing ids.
+
+    This is the quick check before publishing. The first integer column of each key is held as one
+    bit of a 64-bit word, so that tasks shuffle about one row per 64 dense ids.
+    """
+    sides = [side for i, constraint in enumerate(constraints) for side in _sides(i, constraint)]
+    layouts = [_slots(tables[side.table], side.columns) for side in sides]
+    slots = list(dict.fromkeys(slot for layout in layouts for slot in layout))
+
+    entries = defaultdict(list)
+    for side, layout in zip(sides, layouts, strict=True):
+        number = layout.get(_PACKED_SLOT, "0L")
+        bit = f"shiftleft(1L, int(coalesce({number}, 0) & 63))"
+        cells = layout | {_PACKED_SLOT: f"shiftright({number}, 6)"}
+        fields = [
+            f"if({side.scope}, {side.check_no}, NULL) AS check_no",
+            *(f"{cells.get(slot, 'NULL')} AS {quoted(slot)}" for slot in slots),
+            f"0L AS keys, {bit} AS links" if side.is_link else f"{bit} AS keys, 0L AS links",
+            f"{side.weight} AS weight",
+        ]
+        entries[side.table].append(f"struct({', '.join(fields)})")
+
+    surplus = "greatest(0, sum(weight) - bit_count(bit_or(keys)))"
+    missing = "bit_count(bit_or(links) & ~bit_or(keys))"
+    words = _stack_entries(tables, entries).where("check_no IS NOT NULL")
+    words = words.groupBy("check_no", *map(quoted, slots)).agg(F.expr(f"{surplus} + {missing} AS n"))
+    names = [key.name for key in constraints]
+    return _summarize(words, names, "check_name", "coalesce(sum(n), 0) AS n_violations")
+
+
+class _Side(NamedTuple):
+    """Values that take part in a check. A key may weigh 1 in all; any more is a violation."""
+
+    check_no: int
+    table: str
+    columns: Sequence[str]
+    scope: str
+    weight: str = "0"
+    is_link: bool = False
+
+
+def _sides(check_no: int, key: Constraint) -> list[_Side]:
+    if isinstance(key, UniqueKey):
+        return [_Side(check_no, key.table, key.columns, key.scope, f"1 + int({_has_null(key)})")]
+    return [
+        _Side(check_no, key.table, [key.column], f"{key.column} IS NOT NULL", is_link=True),
+        _Side(check_no, key.parent, [key.parent_column], f"{key.parent_column} IS NOT NULL"),
+    ]
 
 
 def enforce_constraints(tables: Tables, constraints: Sequence[Constraint]) -> None:
@@ -172,7 +213,7 @@ def enforce_constraints(tables: Tables, constraints: Sequence[Constraint]) -> No
         return
     broken = audit_constraints(tables, constraints).where("n_violations > 0").collect()
     if broken:
-        counts = sorted(f"{row.check_name} ({row.n_violations} rows)" for row in broken)
+        counts = sorted(f"{row.check_name} ({row.n_violations})" for row in broken)
         raise ConstraintViolation(f"Broken constraints: {', '.join(counts)}")
 
 

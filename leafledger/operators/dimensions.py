@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from leafledger.operators.joins import Lookup, join_on, resolve_foreign_keys
 from leafledger.operators.ordered import Record, Running, scan, split_points
 from leafledger.runtime import materialize_observed
 
+FIRST_SEEN = "first_seen"
 _DIMENSION = "_dimension"
 
 
@@ -52,17 +53,25 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Entries:
-    """A dimension after a batch. Both frames hold ``id`` and the natural key."""
+    """A dimension after a batch.
+
+    Both frames hold ``id`` and the natural key. New entries also have ``first_seen``, the place in
+    the batch's order at which they first appear.
+    """
 
     dimension: Dimension
     stored: DataFrame | None
     new: DataFrame
-    n_new: int
+    has_grown: bool
+
+    def until(self, place: int) -> Entries:
+        """Wind the dimension back to how it stood at one place in the batch."""
+        return replace(self, new=self.new.where(f"{FIRST_SEEN} <= {place}"))
 
     @cached_property
     def all(self) -> DataFrame:
         """Stored and new entries, told apart by ``is_new``."""
-        new = self.new.withColumn("is_new", F.lit(True))
+        new = self.new.drop(FIRST_SEEN).withColumn("is_new", F.lit(True))
         if self.stored is None:
             return new
         return self.stored.withColumn("is_new", F.lit(False)).unionByName(new)
@@ -72,9 +81,10 @@ class Entries:
         """Resolves a natural key. One that is stored several times gives its highest id."""
         dimension = self.dimension
         if self.stored is None:
-            return Lookup(self.new.withColumnRenamed("id", dimension.id_column), dimension.key)
-        named = self.all.where(dimension.is_named)
-        return Lookup(latest_id_by_name(named, dimension.key, dimension.id_column), dimension.key)
+            ids = self.new.drop(FIRST_SEEN)
+        else:
+            ids = latest_id_by_name(self.all.where(dimension.is_named), dimension.key)
+        return Lookup(ids.withColumnRenamed("id", dimension.id_column), dimension.key)
 
     @cached_property
     def by_name(self) -> Lookup:
@@ -127,23 +137,19 @@ def get_or_create_dimensions(
         f"_number_{i}": Running("sum", F.expr(f"int({_DIMENSION} = {i})"))
         for i in range(len(dimensions))
     }
-    numbered, n_new = scan(
-        unknown,
-        [_first(name) for name in order],
-        counters,
-        splits=[{_first(name): value for name, value in split.items()} for split in splits],
-        keep=True,
-    )
+    places = [{FIRST_SEEN: split if len(order) > 1 else split[order[0]]} for split in splits]
+    numbered, n_new = scan(unknown, [FIRST_SEEN], counters, splits=places, keep=True)
 
     registry = {}
     for i, dimension in enumerate(dimensions):
         own, own_key = f"{_DIMENSION} = {i}", [quoted(name) for name in dimension.key]
         last_id = highest.get(dimension.table)
+        new_id = f"_number_{i} + {last_id or 0} AS id"
         registry[dimension] = Entries(
             dimension,
             stored=None if last_id is None else known.where(own).selectExpr("id", *own_key),
-            new=numbered.where(own).selectExpr(f"_number_{i} + {last_id or 0} AS id", *own_key),
-            n_new=n_new[f"_number_{i}"] or 0,
+            new=numbered.where(own).selectExpr(new_id, *own_key, FIRST_SEEN),
+            has_grown=bool(n_new[f"_number_{i}"]),
         )
     return registry
 
@@ -157,32 +163,24 @@ def get_or_create_from_arrays(
     return get_or_create_dimensions(stored, items, [dimension], [name])[dimension]
 
 
-def _first(name: str) -> str:
-    return f"_first_{name}"
-
-
 def _first_appearances(
     rows: DataFrame, dimensions: Sequence[Dimension], key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Stack the distinct keys of all dimensions; the key columns of the others are null."""
-
-    def mention(number: int, dimension: Dimension) -> str:
-        cells = (f"{quoted(n) if n in dimension.key else 'NULL'} AS {quoted(n)}" for n in key)
-        return f"struct(if({dimension.is_named}, {number}, NULL) AS {_DIMENSION}, {', '.join(cells)})"
-
-    mentions = ", ".join(mention(i, dimension) for i, dimension in enumerate(dimensions))
-    # A lone number as the position lets Spark aggregate by hashing instead of by sorting.
-    position = quoted(*order) if len(order) == 1 else f"struct({quoted(*order)})"
-    first = (
-        rows.selectExpr(f"inline(array({mentions}))", f"{position} AS _position")
-        .where(f"{_DIMENSION} IS NOT NULL")
-        .groupBy(_DIMENSION, *key)
-        .agg(F.expr("min(_position) AS _position"))
+    # A lone number as the place lets Spark aggregate by hashing instead of by sorting.
+    place = quoted(*order) if len(order) == 1 else f"struct({quoted(*order)})"
+    left_out = [int("".join("0" if n in dim.key else "1" for n in key), 2) for dim in dimensions]
+    numbers = " ".join(f"WHEN {bits} THEN {i}" for i, bits in enumerate(left_out))
+    is_named = " ".join(f"WHEN {i} THEN {dim.is_named}" for i, dim in enumerate(dimensions))
+    return (
+        rows.withColumn("_place", F.expr(place))
+        .groupingSets([dimension.key for dimension in dimensions], *key)
+        .agg(
+            F.expr(f"CASE grouping_id() {numbers} END AS {_DIMENSION}"),
+            F.expr(f"min(_place) AS {FIRST_SEEN}"),
+        )
+        .where(f"CASE {_DIMENSION} {is_named} END")
     )
-    if len(order) == 1:
-        return first.withColumnRenamed("_position", _first(order[0]))
-    fields = {_first(name): F.expr(f"_position.{quoted(name)}") for name in order}
-    return first.withColumns(fields).drop("_position")
 
 
 def _stored_entries(

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leafledger.frames import quoted
+from leafledger.frames import quoted, with_expressions
 from leafledger.operators.dimensions import Entries, Registry, latest_id_by_name
 from leafledger.operators.joins import join_on, resolve_foreign_keys
 from leafledger.operators.ordered import Record, Running, scan, split_points
@@ -23,18 +23,25 @@ class Batch:
     """A materialized batch. Every row has a ``row_no``, and each fact among them an ``id``."""
 
     rows: DataFrame
-    n_rows: int
-    n_known: int
+    last_row_no: int
+    n_known: int = 0
+    n_new: int = 0
 
     @property
     def facts(self) -> DataFrame:
         return self.rows.where("is_fact")
 
+    def after(self, n_rows: int, n_ids: int) -> Batch:
+        """Make room for the rows, and for the new ids, of batches that are loaded first."""
+        moved = {ROW_NO: f"{ROW_NO} + {n_rows}", "id": f"if(is_known, id, id + {n_ids})"}
+        rows = with_expressions(self.rows, **moved)
+        return replace(self, rows=rows, last_row_no=self.last_row_no + n_rows)
+
 
 def number_batch(rows: DataFrame, order: Sequence[str]) -> Batch:
     """Number rows that only feed dimensions and bridges, and so need no ids of their own."""
     numbered, totals = scan(rows, order, {ROW_NO: Running("sum", F.lit(1))}, keep=True)
-    return Batch(numbered.withColumn("is_fact", F.lit(False)), totals[ROW_NO] or 0, n_known=0)
+    return Batch(numbered.withColumn("is_fact", F.lit(False)), totals[ROW_NO] or 0)
 
 
 def assign_fact_ids(
@@ -58,11 +65,12 @@ def assign_fact_ids(
         rows = rows.withColumn("id", F.expr("bigint(NULL)"))
     else:
         rows = join_on(rows, latest_id_by_name(stored, origin), origin, "left")
+    rows = rows.withColumn("is_known", F.isnotnull("id"))
 
     counters = {
         ROW_NO: Running("sum", F.lit(1)),
-        "_new": Running("sum", F.expr("int(is_fact AND id IS NULL)")),
-        "_known": Running("sum", F.expr("int(is_fact AND id IS NOT NULL)")),
+        "_known": Running("sum", F.expr("int(is_fact AND is_known)")),
+        "_new": Running("sum", F.expr("int(is_fact AND NOT is_known)")),
     }
     (numbered, totals), highest = in_parallel(
         rows.sparkSession,
@@ -73,7 +81,7 @@ def assign_fact_ids(
     )
     fact_id = F.expr(f"if(is_fact, coalesce(id, _new + {highest or 0}), NULL)")
     numbered = numbered.withColumn("id", fact_id).drop("_new", "_known")
-    return Batch(numbered, n_rows=totals[ROW_NO] or 0, n_known=totals["_known"] or 0)
+    return Batch(numbered, *(totals[name] or 0 for name in counters))
 
 
 def fact_table(facts: DataFrame, schema: StructType, registry: Registry) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.frames import ColumnOrName, with_computed
-from leafledger.functions.text import SPACE_CLASS, null_to_empty, squeeze, trim
+from leafledger.frames import ColumnOrName, with_computed, with_expressions
+from leafledger.functions.text import SPACE_CLASS, null_to_empty, squeeze, trim, unless_matches
 
 # The grammar of a typed name. It is loose on purpose: doubtful names are kept, not judged.
 LETTER = "[A-Za-zÀ-ÿ]"
@@ -14,21 +16,23 @@ GENUS = "[A-ZÀ-Ý][a-zà-ÿ]++"
 QUALIFIER = "cf|aff"
 UNKNOWN_EPITHET = r"sp\.?"
 EPITHET = "[a-zà-ÿ×]++"
-INFRASPECIFIC = r"(?:var\.|subsp\.|f\.|forma) [A-Za-zà-ÿ-]++"
+RANKS = ("var.", "subsp.", "f.", "forma")
+RANKED_EPITHET = "[A-Za-zà-ÿ-]++"
 LOCAL_LABEL = "(?iu:morfo-esp[ée]cie) [0-9]++"
 
 # A space just inside parentheses, or beside the hyphen of initials such as 'K. - L.'.
 _STRAY_SPACE = rf" (?:(?=\))|(?<=\( )|(?=-)(?<={LETTER}\. )|(?<=- )(?<={LETTER}\. ?- ))"
+# Latin words without hyphens, with single spaces between them and none just inside parentheses.
+_PLAINLY_NORMAL = r"\A(?:[.-~!-,¡-ÿ]++(?:(?<!\() (?!\)))?+)*+(?<! )\z"
 
-# Matches any text, so that a single pass yields every part; parts that are absent come out empty.
-_NAME = (
-    rf"(?s)\A(?:({LOCAL_LABEL})\z"
-    rf"|({GENUS})(?:(?: {UNKNOWN_EPITHET})?\z"
-    rf"|(?: ({QUALIFIER})\.?)? ({EPITHET})"
-    rf"(?:(.*?)(?=[vsf])(?<![\p{{L}}\p{{N}}_])({INFRASPECIFIC}))?(.*))"
-    r"|.*)"
+# The head of a name is a genus alone, or runs up to the end of the epithet, or is a local label.
+_HEAD = (
+    rf"\A(?:{GENUS}(?:(?=(?: {UNKNOWN_EPITHET})?\z)|(?: (?:{QUALIFIER})\.?)? {EPITHET})"
+    rf"|{LOCAL_LABEL}\z)"
+)
+_AROUND_RANK = (
+    rf"\A(.*?)(?<![\p{{L}}\p{{N}}_])((?:{'|'.join(map(re.escape, RANKS))}) {RANKED_EPITHET})(.*)"
 )
-_NAME_PARTS = ("label", "genus", "qualifier", "epithet", "before_rank", "infraspecific", "rest")
 
 _TOKEN_END = rf"\.?(?:[{SPACE_CLASS}]++|\z)"
 _ABBREVIATED_NAME = (
@@ -39,7 +43,7 @@ _ABBREVIATED_NAME = (
 
 def normalize_name_text(name: ColumnOrName) -> Column:
     """Squeeze white space, and close up parentheses and hyphenated initials."""
-    return F.regexp_replace(squeeze(name), _STRAY_SPACE, "")
+    return unless_matches(name, _PLAINLY_NORMAL, F.regexp_replace(squeeze(name), _STRAY_SPACE, ""))
 
 
 def parse_taxon_names(df: DataFrame, column: str = "species_raw") -> DataFrame:
@@ -49,27 +53,36 @@ def parse_taxon_names(df: DataFrame, column: str = "species_raw") -> DataFrame:
     ``identification_qualifier`` and ``parse_status``, which is 'ok', 'genus_only',
     'morphospecies' (a local label such as 'Morfo-Espécie 3') or 'unparseable'.
     """
-    typed = null_to_empty(column)
-    df = df.withColumns({"name_raw": trim(typed), "name_normalized": normalize_name_text(typed)})
-
-    # A normalized name holds no tab, so tabs can separate its parts.
-    template = "\t".join(f"${number}" for number in range(1, len(_NAME_PARTS) + 1))
-    parts = F.split(F.regexp_replace("name_normalized", _NAME, template), "\t")
-    part = {name: f"nullif(trim(_parts[{i}]), '')" for i, name in enumerate(_NAME_PARTS)}
-    columns = {
-        "genus": part["genus"],
-        "epithet": part["epithet"],
-        "infraspecific": part["infraspecific"],
-        "author": f"coalesce({part['rest']}, {part['before_rank']})",
-        "identification_qualifier": f"{part['qualifier']} || '.'",
-        "parse_status": f"""
-            CASE WHEN {part["epithet"]} IS NOT NULL THEN 'ok'
-                 WHEN {part["genus"]} IS NOT NULL THEN 'genus_only'
-                 WHEN {part["label"]} IS NOT NULL THEN 'morphospecies'
-                 ELSE 'unparseable' END""",
-    }
-    parsed = with_computed(df, "_parts", parts)
-    return parsed.withColumns({name: F.expr(sql) for name, sql in columns.items()}).drop("_parts")
+    df = df.withColumns(
+        {
+            "name_raw": null_to_empty(trim(column)),
+            "name_normalized": null_to_empty(normalize_name_text(column)),
+        }
+    )
+    df = with_computed(df, "_head", F.regexp_extract("name_normalized", _HEAD, 0))
+    df = with_expressions(
+        df,
+        parse_status="""CASE WHEN _head = '' THEN 'unparseable'
+                             WHEN contains(_head, '-') THEN 'morphospecies'
+                             WHEN contains(_head, ' ') THEN 'ok'
+                             ELSE 'genus_only' END""",
+        _tail="if(contains(_head, ' '), substr(name_normalized, length(_head) + 1), '')",
+    )
+    # Few names have a rank, so a plain search spares most of them the pattern.
+    may_have_rank = " OR ".join(f"contains(_tail, '{rank} ')" for rank in RANKS)
+    before, rank, after = (
+        f"nullif(trim(regexp_extract(_tail, r'{_AROUND_RANK}', {group})), '')" for group in (1, 2, 3)
+    )
+    df = with_expressions(
+        df,
+        genus="if(parse_status IN ('ok', 'genus_only'), substring_index(_head, ' ', 1), NULL)",
+        epithet="if(parse_status = 'ok', substring_index(_head, ' ', -1), NULL)",
+        infraspecific=f"if({may_have_rank}, {rank}, NULL)",
+        identification_qualifier="""if(substring_index(_head, ' ', 2) = _head, NULL,
+                                       btrim(split_part(_head, ' ', 2), '.') || '.')""",
+    )
+    author = f"if(infraspecific IS NULL, nullif(trim(_tail), ''), coalesce({after}, {before}))"
+    return with_expressions(df, author=author).drop("_head", "_tail")
 
 
 def split_epithets(df: DataFrame, column: str = "epithet") -> DataFrame:
@@ -77,18 +90,14 @@ def split_epithets(df: DataFrame, column: str = "epithet") -> DataFrame:
 
     Sets ``epithet``, which is null for 'sp.', and ``identification_qualifier``.
     """
-    typed = trim(column)
-    return df.withColumns(
-        {
-            "identification_qualifier": F.regexp_extract(typed, _ABBREVIATED_NAME, 1),
-            "epithet": F.regexp_extract(typed, _ABBREVIATED_NAME, 2),
-        }
-    ).withColumns(
-        {
-            "identification_qualifier": F.expr("nullif(identification_qualifier, '') || '.'"),
-            "epithet": F.expr("nullif(epithet, '')"),
-        }
-    )
+    df = df.withColumn("_typed", trim(column))
+    qualifier, epithet = (f"regexp_extract(_typed, r'{_ABBREVIATED_NAME}', {n})" for n in (1, 2))
+    may_be_qualified = " OR ".join(f"contains(_typed, '{word}')" for word in QUALIFIER.split("|"))
+    return with_expressions(
+        df,
+        epithet=f"nullif({epithet}, '')",
+        identification_qualifier=f"if({may_be_qualified}, nullif({qualifier}, '') || '.', NULL)",
+    ).drop("_typed")
 
 
 def binomial() -> Column:
@@ -101,13 +110,11 @@ def flag_reconcilable(parsed: DataFrame) -> DataFrame:
 
     A local label becomes the epithet, so that its row still gets a species of its own.
     """
-    return parsed.withColumns(
-        {
-            "epithet": F.expr("if(parse_status = 'morphospecies', name_normalized, epithet)"),
-            "reconcile_across_sources": F.expr(
-                "(parse_status IN ('morphospecies', 'unparseable', 'total_row')) IS NOT TRUE"
-            ),
-        }
+    local = "'morphospecies', 'unparseable', 'total_row'"
+    return with_expressions(
+        parsed,
+        epithet="if(parse_status = 'morphospecies', name_normalized, epithet)",
+        reconcile_across_sources=f"(parse_status IN ({local})) IS NOT TRUE",
     )
 
 

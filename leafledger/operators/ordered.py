@@ -12,21 +12,24 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
 from operator import and_
 from typing import Any, Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from leafledger.frames import constant_rows, quoted
+from leafledger.frames import as_column, constant_rows, quoted, with_computed
 from leafledger.functions.text import is_blank
 from leafledger.operators.joins import lookup
-from leafledger.runtime import input_bytes, materialize, task_count
+from leafledger.runtime import input_bytes, materialize_observed, task_count
 
 Record = dict[str, Any]
 
 _RANGE = "_range"
+_IS_LAST = "_is_last"
+_MIN_ROWS_PER_RANGE = 10_000
 _SAMPLES_PER_RANGE = 64
 _MAX_SAMPLES = 1_000_000
 # A generous guess at the stored size of a row, so that thinning leaves enough keys to pick from.
@@ -55,27 +58,32 @@ class Scanned(NamedTuple):
 
 def split_points(df: DataFrame, order: Sequence[str]) -> list[Record]:
     """Pick ascending keys that cut a frame into ranges of similar size."""
-    n_ranges = max(2, task_count(df))
-    n_samples = min(n_ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES)
+    n_tasks = task_count(df)
+    n_samples = min(n_tasks * _SAMPLES_PER_RANGE, _MAX_SAMPLES)
     one_in = max(1, (input_bytes(df) or 0) // (n_samples * _ROW_BYTES))
     key = quoted(*order)
     sample = (
         df.where(f"xxhash64({key}) % {one_in} = 0")
         .groupBy(F.expr(f"pmod(xxhash64({key}) div {one_in}, {n_samples})"))
-        .agg(F.expr(f"min_by(struct({key}), xxhash64({key})) AS key"))
+        .agg(F.expr(f"min_by(struct({key}), xxhash64({key})) AS key"), F.expr("count(1) AS n"))
         .orderBy("key")
         .take(n_samples)
     )
-    places = sorted({len(sample) * i // n_ranges for i in range(n_ranges)} - {0})
-    return [sample[place].key.asDict(recursive=True) for place in places]
+    n_ranges = _range_count(one_in * sum(row.n for row in sample), n_tasks)
+    keys = [row.key.asDict(recursive=True) for row in sample] or [dict.fromkeys(order)]
+    return [keys[place] for place in sorted({len(keys) * i // n_ranges for i in range(1, n_ranges)})]
 
 
 def even_split_points(df: DataFrame, column: str, highest: int) -> list[Record]:
     """Cut a column of gapless numbers from 1 to ``highest`` without reading it."""
-    n_ranges = max(2, task_count(df))
+    n_ranges = _range_count(highest, task_count(df))
     return [{column: 1 + highest * i // n_ranges} for i in range(1, n_ranges)]
 
 
+def _range_count(n_rows: int, n_tasks: int) -> int:
+    return max(2, min(n_tasks, n_rows // _MIN_ROWS_PER_RANGE))
+
+
 def scan(
     df: DataFrame,
     order: Sequence[str],
@@ -99,16 +107,14 @@ def scan(
     local = ranges.partition(values).withColumns(
         {_local(name): _within_range(name, columns[name], group, order) for name in columns}
     )
+    # There is one subtotal per range, so their number is bounded by that of tasks.
     if keep:
-        local = materialize(local, "ordered")
-
-    # One row per range, so never more than MAX_TASKS rows.
-    subtotals = (local if keep else ranges.label(values)).groupBy(_RANGE)
-    subtotals = subtotals.agg(*(_subtotal(name, columns[name], ranges) for name in columns))
-    by_range = {row[_RANGE]: row.asDict(recursive=True) for row in subtotals.collect()}
-    *carries, totals = _carry_over(by_range, columns, ranges)
+        local, subtotals = _keep_with_subtotals(local, columns, ranges)
+    else:
+        subtotals = _add_up_ranges(ranges.label(values), columns, ranges)
+    *carries, totals = _carry_over(subtotals, columns, ranges)
 
-    carry_schema = StructType([subtotals.schema[name] for name in columns])
+    carry_schema = StructType([StructField(n, local.schema[_local(n)].dataType) for n in columns])
     carry = F.get(constant_rows(carries, carry_schema), _RANGE)
     rows = local.withColumns(
         {name: _add_carry(name, columns[name], carry[name], ranges) for name in columns}
@@ -172,27 +178,53 @@ def _within_range(
     return (F.sum(value) if running.fold == "sum" else F.last(value, True)).over(frame)
 
 
-def _subtotal(name: str, running: Running, ranges: _Ranges) -> Column:
-    """What a range hands on. Of its groups, only the one that the next split cuts goes on."""
-    value = F.expr(quoted(_value(name)))
-    if running.per_group:
-        value = F.when(ranges.in_group_of_split(0), value)
-    if running.fold == "sum":
-        return F.sum(value).alias(name)
-    return F.max_by(value, F.when(F.isnotnull(value), F.struct(*ranges.key.names))).alias(name)
+def _handed_on(value: Column, running: Running, ranges: _Ranges) -> Column:
+    """Of a range's groups, only the one that the next split cuts goes on into the next range."""
+    return F.when(ranges.in_group_of_split(0), value) if running.per_group else value
+
+
+def _add_up_ranges(values: DataFrame, columns: Mapping[str, Running], ranges: _Ranges) -> list[Row]:
+    def subtotal(name: str, running: Running) -> Column:
+        value = quoted(_value(name))
+        last = f"max_by({value}, if({value} IS NULL, NULL, struct({quoted(*ranges.key.names)})))"
+        return F.expr(f"{f'sum({value})' if running.fold == 'sum' else last} AS {quoted(name)}")
+
+    counted = {_value(n): _handed_on(values[quoted(_value(n))], columns[n], ranges) for n in columns}
+    any_value = " OR ".join(f"{quoted(name)} IS NOT NULL" for name in counted)
+    rows = with_computed(values.withColumns(counted), "_counts", F.expr(any_value)).where("_counts")
+    return rows.groupBy(_RANGE).agg(*starmap(subtotal, columns.items())).collect()
+
+
+def _keep_with_subtotals(
+    local: DataFrame, columns: Mapping[str, Running], ranges: _Ranges
+) -> tuple[DataFrame, list[Row]]:
+    """Materialize the rows, reading each subtotal off the last row of its range on the way."""
+
+    def subtotal(name: str, running: Running) -> Column:
+        value = as_column(_local(name))
+        if not running.inclusive:
+            value = _combine(running, value, as_column(_value(name)))
+        return _handed_on(value, running, ranges).alias(name)
+
+    in_range = f"PARTITION BY {_RANGE} ORDER BY {quoted(*ranges.key.names)}"
+    marked = local.withColumn(_IS_LAST, F.expr(f"lead({_RANGE}) OVER ({in_range}) IS NULL"))
+    ends = F.when(marked[_IS_LAST], F.struct(_RANGE, *starmap(subtotal, columns.items())))
+    kept, observed = materialize_observed(marked, "ordered", F.collect_list(ends).alias("ends"))
+    return kept.drop(_IS_LAST), observed["ends"]
 
 
 def _carry_over(
-    subtotals: Mapping[int, Record], columns: Mapping[str, Running], ranges: _Ranges
+    subtotals: Sequence[Row], columns: Mapping[str, Running], ranges: _Ranges
 ) -> list[Record]:
     """List what flows into each range, followed by what flows out of the last."""
+    by_range = {row[_RANGE]: row.asDict(recursive=True) for row in subtotals}
     carries = [dict.fromkeys(columns)]
     for index in range(len(ranges.splits) + 1):
         outgoing = {}
         for name, running in columns.items():
             passes_through = not running.per_group or ranges.lies_within_one_group(index)
             incoming = carries[-1][name] if passes_through else None
-            own = subtotals.get(index, {}).get(name)
+            own = by_range.get(index, {}).get(name)
             if own is None or incoming is None:
                 outgoing[name] = incoming if own is None else own
             else:
@@ -204,10 +236,18 @@ def _carry_over(
 def _add_carry(name: str, running: Running, carry: Column, ranges: _Ranges) -> Column:
     if running.per_group:
         carry = F.when(ranges.in_group_of_split(-1), carry)
-    local = quoted(_local(name))
+    return _combine(running, carry, as_column(_local(name)))
+
+
+def _combine(running: Running, earlier: Column, later: Column) -> Column:
     if running.fold == "sum":
-        return F.zeroifnull(carry) + F.zeroifnull(local)
-    return F.coalesce(local, carry)
+        return F.zeroifnull(earlier) + F.zeroifnull(later)
+    return F.coalesce(later, earlier)
+
+
+def sort_source_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort for output. The last column is the row, compared as a number even if stored as text."""
+    return df.orderBy(*order[:-1], df[order[-1]].cast("bigint"))
 
 
 def number_rows(

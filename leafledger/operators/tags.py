@@ -21,7 +21,7 @@ def resolve_registration_tags(df: DataFrame, column: str = "registration_number"
     Sets ``registration_number_raw``, ``registration_number`` and ``registration_status``, which
     is 'azul', 'amarelo', 'null' (the tree has no tag) or 'unparseable'.
     """
-    df = df.withColumn("_typed", squeeze(null_to_empty(column)))
+    df = df.withColumn("_typed", null_to_empty(squeeze(column)))
     df = df.withColumn("_blue", F.regexp_extract("_typed", BLUE_TAG, 1))
     status = F.coalesce(
         F.expr("if(_blue <> '', 'azul', NULL)"),
@@ -33,7 +33,7 @@ def resolve_registration_tags(df: DataFrame, column: str = "registration_number"
         f"CASE registration_status WHEN 'azul' THEN '{BLUE_PREFIX}' || _blue"
         " WHEN 'amarelo' THEN _typed END"
     )
-    raw = trim(null_to_empty(column))
+    raw = null_to_empty(trim(column))
     df = df.withColumns({"registration_number_raw": raw, "registration_status": status})
     return df.withColumn("registration_number", number).drop("_typed", "_blue")
 

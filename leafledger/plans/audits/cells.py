@@ -17,7 +17,7 @@ from leafledger.model.columns import POSITION, SHEET, TEXT, schema
 from leafledger.operators.compare import table_fingerprint
 from leafledger.operators.joins import lookup
 from leafledger.plans.cleaning.bryophytes import staged_bryophyte_taxa
-from leafledger.plans.loading.records import route_bryophytes, route_citations
+from leafledger.plans.loading.kinds import route_bryophytes, route_citations
 from leafledger.runtime import materialize, spread
 
 CAST_OUTCOMES = ("blank", "whole", "rounded", "refused")

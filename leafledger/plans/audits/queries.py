@@ -16,7 +16,7 @@ from leafledger.plans.audits import cells, guarantees, stored
 from leafledger.plans.cleaning.bryophytes import staged_bryophyte_taxa
 from leafledger.plans.cleaning.citations import clean_citations
 from leafledger.plans.cleaning.trees import clean_bed_inventory, clean_specimens
-from leafledger.plans.loading.queries import integrated_store
+from leafledger.plans.loading.integration import integrate_folder
 from leafledger.runtime import materialize
 from leafledger.sources.inputs import read_input, read_inputs, read_staged
 from leafledger.sources.legacy import DUMP_TABLES, read_legacy_store
@@ -88,10 +88,15 @@ def stale_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_row_conservation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Integrate the three staged sources, and account for the rows of every file."""
-    store = integrated_store(spark, data_dir, root)
+    store = integrate_folder(spark, data_dir, root)
     return guarantees.audit_row_conservation(read_staged(spark, data_dir), store)
 
 
+def audit_integrated_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Integrate the three staged sources, and check every key and rule of the resulting store."""
+    return stored.audit_store(integrate_folder(spark, data_dir, root))
+
+
 def audit_idempotence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that neither a second run nor another row order changes any final table."""
     gazetteer = read_input(spark, data_dir, "gazetteer")

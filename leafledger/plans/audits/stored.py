@@ -1,4 +1,4 @@
-"""What an older database should satisfy, and how it differs from today's sheets."""
+"""What stored tables should satisfy, and how an older database differs from today's sheets."""
 
 from __future__ import annotations
 
@@ -10,9 +10,10 @@ from leafledger.functions.codes import look_up
 from leafledger.functions.text import SPACE_CLASS, is_token, trim
 from leafledger.model import vocabulary as words
 from leafledger.model.columns import ORIGIN, POSITION
-from leafledger.model.store import HAS_ORIGIN, ORIGIN_KEY
+from leafledger.model.store import CORE_TABLES, HAS_ORIGIN, ORIGIN_KEY, clean_table, constraints_on
+from leafledger.operators import constraints
 from leafledger.operators.compare import diff_tables
-from leafledger.operators.constraints import ForeignKey, RowRule, UniqueKey, subtype_violations
+from leafledger.operators.constraints import ForeignKey, RowRule, UniqueKey
 from leafledger.operators.joins import Lookup, lookup, resolve_foreign_keys
 from leafledger.operators.names import QUALIFIER, parse_taxon_names, split_epithets
 from leafledger.runtime import spread
@@ -69,7 +70,30 @@ def misfiled_occurrences(store: Tables) -> DataFrame:
     """List the occurrences that lack the one detail row that their basis of record demands."""
     subtypes = {words.PRESERVED_SPECIMEN: "bryophyte", words.LIVING_SPECIMEN: "arboretum"}
     details = {kind: store[f"occurrence_{kind}"] for kind in SUBTYPES}
-    return subtype_violations(store["occurrence"], details, look_up("basis_of_record", subtypes))
+    expected = look_up("basis_of_record", subtypes)
+    return constraints.subtype_violations(store["occurrence"], details, expected)
+
+
+def audit_store(store: Tables) -> DataFrame:
+    """Run every audit on an integrated store: one ``n_violations`` per ``audit`` and ``check_name``."""
+    final = {name: store[name] for name in CORE_TABLES}
+    flags = [*POSITION, "parse_status", "needs_review"]
+    clean = stack(store[clean_table(source)].select(flags) for source in ("citations", "specimens"))
+    is_traceable = " AND ".join(f"{name} IS NOT NULL" for name in POSITION)
+    rules = [
+        *row_rules(),
+        RowRule("flagged_row_is_traceable", "clean", is_traceable, "needs_review"),
+        RowRule("citation_has_sheet", "bibliographic_citation", "origin_sheet IS NOT NULL"),
+    ]
+    fillers = constraints.placeholder_rules(final, words.PLACEHOLDERS)
+    reports = {
+        "keys": constraints.audit_constraints(final, constraints_on(final)),
+        "subtypes": constraints.audit_subtype_exclusive(misfiled_occurrences(final)),
+        "placeholders": constraints.audit_row_rules(final, fillers),
+        "rules": constraints.audit_row_rules(final | {"clean": clean}, rules),
+    }
+    named = {a: df.withColumnRenamed("rule_name", "check_name") for a, df in reports.items()}
+    return stack_tagged(named, "audit").select("audit", "check_name", "n_violations")
 
 
 def audit_stored_against_clean(

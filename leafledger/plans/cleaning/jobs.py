@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.frames import Tables
-from leafledger.model.layouts import BED_INVENTORY, BRYOPHYTES, CITATIONS, SPECIMENS
+from leafledger.model.layouts import BED_INVENTORY, CITATIONS
 from leafledger.model.store import clean_table
 from leafledger.plans.cleaning import citations
 from leafledger.plans.cleaning.bryophytes import clean_bryophytes
-from leafledger.plans.cleaning.trees import clean_bed_inventory, clean_specimens
+from leafledger.plans.cleaning.field_studies import clean_flower_visits, clean_tree_census
+from leafledger.plans.cleaning.trees import clean_bed_inventory, clean_checklist, clean_specimens
 from leafledger.runtime import in_parallel
 from leafledger.sources.warehouse import Changes, Release, Warehouse
 from leafledger.sources.workbooks import pick_columns
@@ -20,9 +21,12 @@ from leafledger.sources.workbooks import pick_columns
 CONTROL_SUMS = "control_sums"
 
 _CLEANERS = {
-    BRYOPHYTES.source: clean_bryophytes,
-    SPECIMENS.source: clean_specimens,
-    BED_INVENTORY.source: clean_bed_inventory,
+    "bryophytes": clean_bryophytes,
+    "specimens": clean_specimens,
+    "bed_inventory": clean_bed_inventory,
+    "checklist": clean_checklist,
+    "tree_census": clean_tree_census,
+    "flower_visits": clean_flower_visits,
 }
 
 

@@ -45,6 +45,11 @@ def clean_bed_inventory(spark: SparkSession, data_dir: str, root: str | None = N
     return _clean("bed_inventory", read_input(spark, data_dir, "bed_rows"), root)
 
 
+def clean_checklist(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the clean table of species checklists."""
+    return _clean("checklist", read_input(spark, data_dir, "checklist_rows"), root)
+
+
 def normalize_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the descriptive cells of specimens with blanks and filler words turned into null."""
     staged = read_input(spark, data_dir, "specimen_rows")

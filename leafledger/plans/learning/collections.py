@@ -75,7 +75,8 @@ def _hashed_kmeans(files: DataFrame, n_files: int, n_clusters: int) -> DataFrame
     files = files.repartition(n_partitions, "source_file").sortWithinPartitions("source_file")
     hashing = HashingTF(numFeatures=2 * _HASHED_WIDTH, binary=True, inputCol="slots", outputCol="held")
     profiles = Normalizer(inputCol="held", outputCol="features").transform(hashing.transform(files))
-    clustered = KMeans(k=n_clusters, seed=1).fit(profiles).transform(profiles)
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    clustered = KMeans(k=n_clusters, seed=1, solver="row").fit(profiles).transform(profiles)
     return clustered.withColumn("cluster_no", F.expr("prediction + 1"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from leafledger.frames import Tables
 from leafledger.model.store import CORE_TABLES, constraints_on, primary_key
 from leafledger.operators.dimensions import (
+    FIRST_SEEN,
     Dimension,
     Entries,
     Registry,
@@ -19,42 +20,54 @@ from leafledger.operators.dimensions import (
 from leafledger.operators.facts import ROW_NO, Batch
 from leafledger.operators.merge import replace_by_key, rows_with_new_keys
 from leafledger.operators.ordered import even_split_points
+from leafledger.runtime import scratch_scope
 from leafledger.sources.warehouse import Changes, Release, Warehouse
 
 Load = Callable[[Tables], Changes]
 
+# The mark that lists the keys which inherited data is known to break.
+WAIVED_KEYS = "waived_keys"
+
+
+def publish_load(warehouse: Warehouse, base: Release, changes: Changes) -> Release:
+    """Publish all that a load changes if the keys of those tables hold, and otherwise nothing."""
+    waived = base.marks.get(WAIVED_KEYS, ())
+    keys = [key for key in constraints_on(changes.tables) if key.name not in waived]
+    return warehouse.publish_checked(base, changes, keys)
+
 
 def run_load(warehouse: Warehouse, load: Load) -> Release:
-    """Run a load on the stored tables, and publish all it changes if every key holds."""
+    """Run a load on the stored tables and publish it."""
     base = warehouse.create_missing(CORE_TABLES)
-    changes = load(base.filled())
-    return warehouse.publish_checked(base, changes, constraints_on(changes.tables))
+    with scratch_scope(warehouse.spark):
+        return publish_load(warehouse, base, load(base.filled()))
 
 
-def register_batch(
-    stored: Tables, batch: Batch, dimensions: Sequence[Dimension], rows: DataFrame | None = None
+def register_rows(
+    stored: Tables, rows: DataFrame, last_row_no: int, dimensions: Sequence[Dimension]
 ) -> dict[Dimension, Entries]:
-    """Extend dimensions with the keys that a batch, or some of its ``rows``, mentions."""
-    splits = even_split_points(batch.rows, ROW_NO, batch.n_rows)
-    mentions = batch.rows if rows is None else rows
-    return get_or_create_dimensions(stored, mentions, dimensions, [ROW_NO], splits)
+    """Extend dimensions with the keys that numbered rows mention."""
+    splits = even_split_points(rows, ROW_NO, last_row_no)
+    return get_or_create_dimensions(stored, rows, dimensions, [ROW_NO], splits)
 
 
 def dimension_table(registry: Registry, dimension: Dimension) -> DataFrame:
-    return as_table(resolve_hierarchy(registry, dimension), dimension)
+    """Lay out a whole dimension for writing, in as few files as its size calls for."""
+    return as_table(resolve_hierarchy(registry, dimension), dimension).hint("rebalance")
 
 
-def dimension_changes(registry: Registry, *, in_full: bool = False) -> Changes:
+def dimension_changes(registry: Registry, since: int | None = None) -> Changes:
     """Append new entries. A table with parents is rewritten, as its stored links may move too.
 
-    ``in_full`` rewrites all tables, for stored entries that come from outside the warehouse.
+    Entries first seen up to the row number ``since`` have been published already.
     """
     changes = Changes()
     for dimension, entries in registry.items():
-        if in_full or dimension.parents or entries.stored is None:
+        if dimension.parents:
             changes.replace[dimension.table] = dimension_table(registry, dimension)
-        elif entries.n_new:
-            changes.append[dimension.table] = as_table(entries.new, dimension)
+        elif entries.has_grown or entries.stored is None:
+            new = entries.new.where(f"{FIRST_SEEN} > {since}") if since else entries.new
+            changes.append[dimension.table] = as_table(new, dimension).hint("rebalance")
     return changes
 
 

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from leafledger.frames import Tables, constant_frame
 from leafledger.model.columns import LONG, TEXT, schema
 from leafledger.model.layouts import CORE_LAYOUTS, Layout
 from leafledger.model.store import CORE_TABLES, clean_table, staging_table
 from leafledger.plans.cleaning.jobs import awaiting_load, clean_sources
-from leafledger.plans.loading import records
-from leafledger.plans.loading.changes import run_load
+from leafledger.plans.loading import kinds
+from leafledger.plans.loading.records import load_records
 from leafledger.plans.staging.jobs import stage_workbooks
-from leafledger.sources.warehouse import Changes, Release, Warehouse
+from leafledger.sources.inputs import read_input, read_staged
+from leafledger.sources.warehouse import Release, Warehouse
 
 CORE_SOURCES = tuple(layout.source for layout in CORE_LAYOUTS)
 
@@ -26,17 +26,11 @@ def clean_staged(warehouse: Warehouse, sources: Iterable[str] = CORE_SOURCES) ->
     return clean_sources(warehouse, {source: release[staging_table(source)] for source in sources})
 
 
-def load_cleaned(warehouse: Warehouse, source: str, gazetteer: DataFrame) -> Release:
-    """Load the clean table that the warehouse holds for one source, whole or not at all."""
-    load = {
-        "bryophytes": partial(records.load_bryophytes, gazetteer=gazetteer),
-        "citations": records.load_citations,
-        "specimens": records.load_specimens,
-        "bed_inventory": records.load_bed_inventory,
-    }[source]
-    clean = warehouse.current()[clean_table(source)]
-    done = Changes(marks={awaiting_load(source): False})
-    return run_load(warehouse, lambda stored: load(stored, clean) | done)
+def load_cleaned(warehouse: Warehouse, sources: Iterable[str], gazetteer: DataFrame) -> Release:
+    """Load the clean tables that the warehouse holds, in the order given."""
+    release = warehouse.current()
+    known = {kind.source: kind for kind in kinds.all_kinds(gazetteer)}
+    return load_records(warehouse, {known[name]: release[clean_table(name)] for name in sources})
 
 
 def integrate_sources(
@@ -50,9 +44,13 @@ def integrate_sources(
     pending = [source for source in staged if resume and marks.get(awaiting_load(source))]
     if not pending:
         clean_sources(warehouse, staged)
-    for source in pending or staged:
-        load_cleaned(warehouse, source, gazetteer)
-    return warehouse.current()
+    return load_cleaned(warehouse, pending or staged, gazetteer)
+
+
+def integrate_folder(spark: SparkSession, data_dir: str, root: str | None = None) -> Release:
+    """Integrate the three staged tables of a data folder into the warehouse at ``root``."""
+    staged, gazetteer = read_staged(spark, data_dir), read_input(spark, data_dir, "gazetteer")
+    return integrate_sources(Warehouse(spark, root), staged, gazetteer)
 
 
 def integrate_workbooks(

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leafledger.frames import stack_tagged
 from leafledger.model.columns import BRYOPHYTE_POSITION, SPECIES_KEY
-from leafledger.model.store import LIFE_FORM, PLOT
+from leafledger.model.layouts import BED_INVENTORY
+from leafledger.model.store import LIFE_FORM, PLOT, clean_table
 from leafledger.operators.dimensions import get_or_create_dimensions
 from leafledger.plans.cleaning.bryophytes import clean_bryophytes, with_item_lists
 from leafledger.plans.cleaning.citations import clean_citations
 from leafledger.plans.cleaning.trees import clean_bed_inventory, clean_checklist, clean_specimens
-from leafledger.plans.loading import integration, records, species, taxa, views
-from leafledger.plans.loading.changes import run_load
+from leafledger.plans.loading import integration, kinds, records, species, taxa, views
+from leafledger.plans.loading.changes import dimension_table, run_load
 from leafledger.runtime import in_parallel, materialize
 from leafledger.sources.inputs import read_input, read_inputs, read_staged
 from leafledger.sources.warehouse import Release, Warehouse
@@ -46,10 +47,12 @@ def bryophyte_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [
             lambda: get_or_create_dimensions({}, rows, [LIFE_FORM, PLOT], BRYOPHYTE_POSITION),
-            lambda: records.register_items({}, rows),
+            lambda: records.register_items({}, rows, kinds.ITEM_LISTS),
         ],
     )
-    tables = records.bryophyte_dimensions(named | listed, gazetteer)
+    registry = named | listed
+    tables = {dimension.table: dimension_table(registry, dimension) for dimension in registry}
+    tables |= kinds.bryophyte_legends(registry, gazetteer)
     alike = {n: df.toDF(*("id", "name", "detail")[: len(df.columns)]) for n, df in tables.items()}
     return stack_tagged(alike, "dimension")
 
@@ -57,8 +60,9 @@ def bryophyte_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def bryophyte_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs that link collections to their substrates and remarks."""
     clean = clean_bryophytes(read_input(spark, data_dir, "bryophyte_rows"))
-    batch = records.identify_bryophytes({}, clean)
-    bridges = records.bryophyte_bridges(batch, records.register_items({}, batch.rows))
+    lists = kinds.ITEM_LISTS
+    batch = records.identify(None, kinds.bryophyte_rows(clean), list(lists.values()))
+    bridges = records.bridges(batch, lists, records.register_items({}, batch.rows, lists))
     pairs = {name: df.toDF("id_occurrence", "id_value") for name, df in bridges.items()}
     return stack_tagged(pairs, "bridge")
 
@@ -66,40 +70,36 @@ def bryophyte_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_bryophytes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load moss and liverwort collections, and show them with their details."""
     staged, gazetteer = read_inputs(spark, data_dir, "bryophyte_rows", "gazetteer")
-    load = partial(records.load_bryophytes, clean=clean_bryophytes(staged), gazetteer=gazetteer)
-    store = run_load(Warehouse(spark, root), load)
+    clean = {kinds.bryophytes(gazetteer): clean_bryophytes(staged)}
+    store = records.load_records(Warehouse(spark, root), clean)
     return store["occurrence"].drop("origin_sheet").join(store["occurrence_bryophyte"], "id")
 
 
 def load_citations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load citations, without totals and nameless rows."""
     clean = clean_citations(read_input(spark, data_dir, "citation_rows"))
-    store = run_load(Warehouse(spark, root), partial(records.load_citations, clean=clean))
+    store = records.load_records(Warehouse(spark, root), {kinds.CITATIONS: clean})
     return store["bibliographic_citation"]
 
 
-def _living_trees(store: Release) -> DataFrame:
-    return store["occurrence"].join(store["occurrence_arboretum"], "id")
-
-
-def _load_specimens(warehouse: Warehouse, data_dir: str) -> Release:
-    clean = clean_specimens(read_input(warehouse.spark, data_dir, "specimen_rows"))
-    return run_load(warehouse, partial(records.load_specimens, clean=clean))
-
-
 def load_specimens(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load living specimens, and show them with their details."""
-    return _living_trees(_load_specimens(Warehouse(spark, root), data_dir)).drop("height_m")
+    clean = clean_specimens(read_input(spark, data_dir, "specimen_rows"))
+    store = records.load_records(Warehouse(spark, root), {kinds.SPECIMENS: clean})
+    return store["occurrence"].join(store["occurrence_arboretum"], "id").drop("height_m")
+
+
+def _bed_trees(store: Release, rows: DataFrame) -> DataFrame:
+    trees = records.typed_in(store["occurrence"], rows).join(store["occurrence_arboretum"], "id")
+    return trees.drop("id_reproductive_status", "location_description")
 
 
 def load_bed_inventory(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the specimens and then the garden-bed trees, and show the latter."""
-    warehouse = Warehouse(spark, root)
-    _load_specimens(warehouse, data_dir)
-    staged = read_input(spark, data_dir, "bed_rows")
-    store = run_load(warehouse, partial(records.load_bed_inventory, clean=clean_bed_inventory(staged)))
-    beds = records.typed_in(store["occurrence"], staged).join(store["occurrence_arboretum"], "id")
-    return beds.drop("id_reproductive_status", "location_description")
+    specimens, staged = read_inputs(spark, data_dir, "specimen_rows", "bed_rows")
+    clean = {kinds.SPECIMENS: clean_specimens(specimens), kinds.BEDS: clean_bed_inventory(staged)}
+    store = records.load_records(Warehouse(spark, root), clean)
+    return _bed_trees(store, staged)
 
 
 def load_species_status(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -117,20 +117,14 @@ def load_species_checklist(spark: SparkSession, data_dir: str, root: str | None
     return views.species_range_view(run_load(Warehouse(spark, root), load), gazetteer)
 
 
-def integrated_store(spark: SparkSession, data_dir: str, root: str | None = None) -> Release:
-    """Clean and load the three staged sources, and return the store."""
-    staged, gazetteer = read_staged(spark, data_dir), read_input(spark, data_dir, "gazetteer")
-    return integration.integrate_sources(Warehouse(spark, root), staged, gazetteer)
-
-
 def integrate_sources(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Integrate the three staged sources, and list every fact with the ids of its taxa."""
-    return views.classified_facts(integrated_store(spark, data_dir, root))
+    return views.classified_facts(integration.integrate_folder(spark, data_dir, root))
 
 
 def occurrence_view(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Integrate the three staged sources, and show every occurrence as one complete record."""
-    return views.occurrence_view(integrated_store(spark, data_dir, root))
+    return views.occurrence_view(integration.integrate_folder(spark, data_dir, root))
 
 
 def integrate_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -138,3 +132,10 @@ def integrate_workbooks(spark: SparkSession, data_dir: str, root: str | None = N
     workbooks, gazetteer = read_inputs(spark, data_dir, "workbooks", "gazetteer")
     store = integration.integrate_workbooks(Warehouse(spark, root), workbooks, gazetteer)
     return integration.layer_counts(store)
+
+
+def load_bed_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Take the garden-bed sheets of delivered workbooks into the store, and show their trees."""
+    workbooks, gazetteer = read_inputs(spark, data_dir, "workbooks", "gazetteer")
+    store = integration.integrate_workbooks(Warehouse(spark, root), workbooks, gazetteer, [BED_INVENTORY])
+    return _bed_trees(store, store[clean_table(BED_INVENTORY.source)])

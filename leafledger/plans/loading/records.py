@@ -1,217 +1,159 @@
-"""Loads of individual records: collections, citations and living trees.
+"""The load of individual records, whatever their kind.
 
-A load takes the stored tables and a clean table, and returns the changes to make. A record is
-identified by where it was typed, so loading the same rows again changes nothing. Nothing is ever
-deleted: a row that has left its sheet stays in the store.
+A record is identified by where it was typed, so loading the same rows again changes nothing.
+Nothing is ever deleted: a row that has left its sheet stays in the store.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.frames import Tables, constant_frame
-from leafledger.functions.codes import look_up
-from leafledger.functions.numbers import cast_strict_integer, truncate_strict
-from leafledger.model import vocabulary as words
+from leafledger.frames import Tables, stack
 from leafledger.model.columns import ORIGIN, POSITION
-from leafledger.model.store import (
-    CORE_TABLES,
-    LIFE_FORM,
-    PLOT,
-    REMARK,
-    REPRODUCTIVE_STATUS,
-    SECTOR,
-    SPECIES,
-    SUBSTRATE,
-    TAXONOMY,
-    rejected_table,
-)
-from leafledger.operators.cleanse import route_rows
-from leafledger.operators.dimensions import (
-    Dimension,
-    Entries,
-    Registry,
-    enrich_dimension,
-    get_or_create_from_arrays,
-)
-from leafledger.operators.facts import (
-    Batch,
-    assign_fact_ids,
-    build_bridge,
-    fact_table,
-    split_supertype,
-)
-from leafledger.operators.names import flag_reconcilable, parse_taxon_names
-from leafledger.operators.tags import resolve_registration_tags
-from leafledger.plans.cleaning.bryophytes import bryophyte_taxa, with_item_lists
+from leafledger.model.store import CORE_TABLES, TABLES, TAXONOMY, rejected_table
+from leafledger.operators.dimensions import Dimension, Entries, Registry, get_or_create_from_arrays
+from leafledger.operators.facts import ROW_NO, Batch, assign_fact_ids, build_bridge, split_supertype
+from leafledger.plans.cleaning.jobs import awaiting_load
 from leafledger.plans.loading.changes import (
     bridge_changes,
     dimension_changes,
-    dimension_table,
     fact_changes,
-    register_batch,
+    publish_load,
+    register_rows,
 )
-from leafledger.plans.loading.taxa import TAXON, tree_taxa
-from leafledger.runtime import in_parallel
-from leafledger.sources.warehouse import Changes
-
-_ITEM_LISTS = {SUBSTRATE: "substrates", REMARK: "remark_items"}
-_TO_ORIGIN = dict(zip(POSITION, ORIGIN, strict=True))
-
+from leafledger.plans.loading.taxa import TAXON
+from leafledger.runtime import in_parallel, scratch_scope
+from leafledger.sources.warehouse import Changes, Release, Warehouse
 
-def route_bryophytes(taxa: DataFrame) -> DataFrame:
-    """Reject collections that name no taxon."""
-    return route_rows(taxa, {"no_taxon": F.expr(f"NOT {SPECIES.is_named}")})
+ItemLists = Mapping[Dimension, str]
 
-
-def route_citations(clean: DataFrame) -> DataFrame:
-    """Reject totals and rows that name no taxon. A review flag alone rejects nothing."""
-    reasons = {
-        "total_row": F.expr("parse_status = 'total_row'"),
-        "no_taxon": F.expr(f"NOT {SPECIES.is_named}"),
-    }
-    return route_rows(clean, reasons)
-
-
-def typed_in(facts: DataFrame, rows: DataFrame) -> DataFrame:
-    """Keep the facts whose origin is the position of one of some rows."""
-    origins = rows.select(*POSITION).toDF(*ORIGIN)
-    return facts.join(origins, list(ORIGIN), "semi").select(*facts.columns)
-
-
-def _identify(stored: DataFrame | None, rows: DataFrame, *columns: str) -> Batch:
-    """Give ids to rows that have a position and a taxon, keeping some further columns."""
-    routed = "reject_reason" in columns
-    rows = rows.withColumnsRenamed(_TO_ORIGIN)
-    rows = rows.selectExpr(*ORIGIN, *TAXON, "identification_qualifier", *columns)
-    return assign_fact_ids(stored, rows, ORIGIN, ORIGIN, F.isnull("reject_reason") if routed else None)
-
-
-def _rejections(source: str, batch: Batch) -> Changes:
-    position = (f"{origin} AS {name}" for name, origin in _TO_ORIGIN.items())
-    rejected = batch.rows.where("NOT is_fact").selectExpr(*position, "family", "reject_reason")
-    return Changes(replace={rejected_table(source): rejected})
-
-
-def _occurrences(batch: Batch, registry: Registry, basis: str, detail: str) -> dict[str, DataFrame]:
-    facts = batch.facts.withColumn("basis_of_record", F.lit(basis))
-    return split_supertype(facts, {n: CORE_TABLES[n] for n in ("occurrence", detail)}, registry)
-
-
-def identify_bryophytes(stored: Tables, clean: DataFrame) -> Batch:
-    """Decode clean bryophytes and give an occurrence id to each one that names a taxon."""
-    rows = route_bryophytes(with_item_lists(bryophyte_taxa(clean)))
-    rows = rows.withColumn("source_sheet", F.expr("string(NULL)"))
-    known_status = f"identification_status IN {tuple(words.IDENTIFICATION_STATUSES)}"
-    return _identify(
-        stored.get("occurrence"),
-        rows,
-        "life_form",
-        "plot",
-        "sample",
-        f"bigint(if({known_status}, identification_status, NULL)) AS id_identification_status",
-        *_ITEM_LISTS.values(),
-        "reject_reason",
-    )
-
-
-def register_items(stored: Tables, rows: DataFrame) -> dict[Dimension, Entries]:
-    """Extend the substrate and remark dimensions with the items of bryophytes' lists."""
-    calls = [
-        lambda dim=dim, items=items: get_or_create_from_arrays(stored, rows, items, dim)
-        for dim, items in _ITEM_LISTS.items()
-    ]
-    return dict(zip(_ITEM_LISTS, in_parallel(rows.sparkSession, calls), strict=True))
-
-
-def bryophyte_dimensions(registry: Registry, gazetteer: DataFrame) -> dict[str, DataFrame]:
-    """Lay out the five bryophyte dimensions, with plot coordinates and substrate codes."""
-    tables = {d.table: dimension_table(registry, d) for d in (LIFE_FORM, PLOT, SUBSTRATE, REMARK)}
-    plots = gazetteer.where("kind = 'plot'").groupBy(F.expr("name AS code"))
-    coordinates = plots.agg(F.expr("min_by(coordinate, place_id) AS coordinate"))
-    codes = {name: code for code, name in words.SUBSTRATES.items()}
-    return tables | {
-        "plot": enrich_dimension(tables["plot"], coordinates, "code"),
-        "substrate": tables["substrate"].withColumn("abbreviation", look_up("name", codes)),
-        "identification_status": constant_frame(
-            gazetteer.sparkSession,
-            list(words.IDENTIFICATION_STATUSES.items()),
-            CORE_TABLES["identification_status"],
-        ),
-    }
+_TO_ORIGIN = dict(zip(POSITION, ORIGIN, strict=True))
 
 
-def bryophyte_bridges(batch: Batch, registry: Registry) -> dict[str, DataFrame]:
-    """Pair each loaded collection with its substrates and with its remarks."""
+@dataclass(frozen=True, eq=False)
+class RecordKind:
+    """How the clean rows of one source enter the store.
+
+    Attributes:
+        source: The name of the source.
+        tables: The table that holds its ids and origins, then any that hold its details.
+        prepare: Gives clean rows their taxon and, if any are refused, a ``reject_reason``.
+        details: The other columns of the prepared rows that the store needs.
+        finish: Completes the rows that become facts.
+        dimensions: Those that it names besides the taxonomy.
+        item_lists: Its array columns, by the dimension that a bridge links them to.
+        legends: Gives the dimension tables that hold more than their keys.
+    """
+
+    source: str
+    tables: Sequence[str]
+    prepare: Callable[[DataFrame], DataFrame]
+    details: Sequence[str]
+    finish: Callable[[DataFrame], DataFrame] = lambda facts: facts
+    dimensions: Sequence[Dimension] = ()
+    item_lists: ItemLists = field(default_factory=dict)
+    legends: Callable[[Registry], Tables] = lambda registry: {}
+
+
+def load_records(warehouse: Warehouse, clean: Mapping[RecordKind, DataFrame]) -> Release:
+    """Load the clean tables of some sources in the order given, each whole or not at all.
+
+    The ids are those of loading one source after the other. They are worked out for all sources
+    together, so that the stored dimensions are matched only once. A rejected row uses no id, but
+    its values still enter the dimensions.
+    """
+    release = warehouse.create_missing(CORE_TABLES)
+    with scratch_scope(warehouse.spark):
+        batches = _identify_in_turn(release.filled(), clean)
+        registry = _register(release.filled(), batches)
+        published_rows = 0
+        for kind, batch in batches.items():
+            changes = _changes(release.filled(), kind, batch, registry, published_rows)
+            release = publish_load(warehouse, release, changes)
+            published_rows = batch.last_row_no
+    return release
+
+
+def identify(stored: DataFrame | None, prepared: DataFrame, details: Sequence[str] = ()) -> Batch:
+    """Give ids to the prepared rows that are not rejected."""
+    routed = [name for name in prepared.columns if name == "reject_reason"]
+    rows = prepared.withColumnsRenamed(_TO_ORIGIN)
+    rows = rows.selectExpr(*ORIGIN, *TAXON, "identification_qualifier", *details, *routed)
+    return assign_fact_ids(stored, rows, ORIGIN, ORIGIN, F.isnull(*routed) if routed else None)
+
+
+def _identify_in_turn(
+    stored: Release, clean: Mapping[RecordKind, DataFrame]
+) -> dict[RecordKind, Batch]:
+    def alone(kind: RecordKind) -> Batch:
+        return identify(stored.get(kind.tables[0]), kind.prepare(clean[kind]), kind.details)
+
+    batches, n_rows, n_ids = {}, 0, Counter()
+    numbered = in_parallel(stored.warehouse.spark, [partial(alone, kind) for kind in clean])
+    for kind, batch in zip(clean, numbered, strict=True):
+        batches[kind] = batch.after(n_rows, n_ids[kind.tables[0]])
+        n_rows += batch.last_row_no
+        n_ids[kind.tables[0]] += batch.n_new
+    return batches
+
+
+def _register(stored: Release, batches: Mapping[RecordKind, Batch]) -> Registry:
+    def keys(kind: RecordKind) -> DataFrame:
+        own = (name for dimension in kind.dimensions for name in dimension.key)
+        return batches[kind].rows.selectExpr(ROW_NO, *TAXON, *own)
+
+    dimensions = [*TAXONOMY, *dict.fromkeys(dim for kind in batches for dim in kind.dimensions)]
+    last_row_no = max(batch.last_row_no for batch in batches.values())
+    calls = [partial(register_rows, stored, stack(map(keys, batches)), last_row_no, dimensions)]
+    calls += [partial(register_items, stored, b.rows, kind.item_lists) for kind, b in batches.items()]
+    parts = in_parallel(stored.warehouse.spark, calls)
+    return {dimension: entries for part in parts for dimension, entries in part.items()}
+
+
+def register_items(stored: Tables, rows: DataFrame, lists: ItemLists) -> dict[Dimension, Entries]:
+    """Extend dimensions with the items of array columns."""
+    calls = [partial(get_or_create_from_arrays, stored, rows, lists[dim], dim) for dim in lists]
+    return dict(zip(lists, in_parallel(rows.sparkSession, calls), strict=True))
+
+
+def bridges(batch: Batch, lists: ItemLists, registry: Registry) -> dict[str, DataFrame]:
+    """Pair each occurrence with the items of its lists."""
     return {
         f"occurrence_{dim.table}": build_bridge(batch.facts, items, registry[dim], "id_occurrence")
-        for dim, items in _ITEM_LISTS.items()
+        for dim, items in lists.items()
     }
 
 
-def load_bryophytes(stored: Tables, clean: DataFrame, gazetteer: DataFrame) -> Changes:
-    """Load collections. A rejected row uses no id, but its values still enter the dimensions."""
-    batch = identify_bryophytes(stored, clean)
-    named, listed = in_parallel(
-        clean.sparkSession,
-        [
-            lambda: register_batch(stored, batch, [*TAXONOMY, LIFE_FORM, PLOT]),
-            lambda: register_items(stored, batch.rows),
-        ],
-    )
-    facts = _occurrences(batch, named, words.PRESERVED_SPECIMEN, "occurrence_bryophyte")
-    details = facts["occurrence_bryophyte"].withColumn("sample", cast_strict_integer("sample"))
-    return (
-        fact_changes(stored, batch, facts | {"occurrence_bryophyte": details})
-        | bridge_changes(stored, bryophyte_bridges(batch, listed))
-        | dimension_changes({dimension: named[dimension] for dimension in TAXONOMY})
-        | Changes(replace=bryophyte_dimensions(named | listed, gazetteer))
-        | _rejections("bryophytes", batch)
-    )
-
-
-def load_citations(stored: Tables, clean: DataFrame) -> Changes:
-    """Load citations, which count individuals in a publication and are not occurrences."""
-    table = "bibliographic_citation"
-    rows = route_citations(tree_taxa(clean))
-    batch = _identify(stored.get(table), rows, "quantity", "reject_reason")
-    without_totals = batch.rows.where("reject_reason IS DISTINCT FROM 'total_row'")
-    registry = register_batch(stored, batch, TAXONOMY, without_totals)
-    facts = batch.facts.withColumns(
-        {"source": F.expr("origin_sheet"), "quantity": truncate_strict("quantity")}
-    )
+def _changes(stored: Tables, kind: RecordKind, batch: Batch, registry: Registry, since: int) -> Changes:
+    named = {dimension: registry[dimension] for dimension in (*TAXONOMY, *kind.dimensions)}
+    so_far = {dimension: entries.until(batch.last_row_no) for dimension, entries in named.items()}
+    listed = {dimension: registry[dimension] for dimension in kind.item_lists}
+    facts = split_supertype(kind.finish(batch.facts), {n: TABLES[n] for n in kind.tables}, named)
     return (
-        fact_changes(stored, batch, {table: fact_table(facts, CORE_TABLES[table], registry)})
-        | dimension_changes(registry)
-        | _rejections("citations", batch)
+        fact_changes(stored, batch, facts)
+        | bridge_changes(stored, bridges(batch, kind.item_lists, listed))
+        | dimension_changes(so_far, since)
+        | dimension_changes(listed)
+        | Changes(replace=dict(kind.legends(so_far | listed)))
+        | Changes(replace=_rejections(kind, batch), marks={awaiting_load(kind.source): False})
     )
 
 
-def identify_trees(stored: Tables, clean: DataFrame, *details: str) -> Batch:
-    """Give every tree an occurrence id. One without a usable name is a real tree all the same."""
-    return _identify(stored.get("occurrence"), tree_taxa(clean), *details)
-
-
-def _load_trees(
-    stored: Tables, clean: DataFrame, dimensions: Sequence[Dimension], details: Sequence[str]
-) -> Changes:
-    keys = [name for dimension in dimensions for name in dimension.key]
-    batch = identify_trees(stored, clean, "registration_number", *keys, *details)
-    registry = register_batch(stored, batch, [*TAXONOMY, *dimensions])
-    facts = _occurrences(batch, registry, words.LIVING_SPECIMEN, "occurrence_arboretum")
-    return fact_changes(stored, batch, facts) | dimension_changes(registry)
-
-
-def load_specimens(stored: Tables, clean: DataFrame) -> Changes:
-    """Load living specimens; none is rejected."""
-    return _load_trees(stored, clean, [SECTOR, REPRODUCTIVE_STATUS], ["location_description"])
+def _rejections(kind: RecordKind, batch: Batch) -> dict[str, DataFrame]:
+    if "reject_reason" not in batch.rows.columns:
+        return {}
+    position = (f"{origin} AS {name}" for name, origin in _TO_ORIGIN.items())
+    rejected = batch.rows.where("NOT is_fact").selectExpr(*position, "family", "reject_reason")
+    return {rejected_table(kind.source): rejected.hint("rebalance")}
 
 
-def load_bed_inventory(stored: Tables, clean: DataFrame) -> Changes:
-    """Load garden-bed trees with their heights, sharing the species and sectors of specimens."""
-    rows = resolve_registration_tags(flag_reconcilable(parse_taxon_names(clean)))
-    rows = rows.withColumnRenamed("sector_location", "sector")
-    return _load_trees(stored, rows, [SECTOR], ["height_m"])
+def typed_in(facts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Keep the facts whose origin is the position of one of some rows."""
+    origins = rows.select(*POSITION).toDF(*ORIGIN)
+    return facts.join(origins, list(ORIGIN), "semi").select(*facts.columns)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.frames import Tables
+from leafledger.frames import ColumnOrName, Tables
 from leafledger.functions.codes import split_multivalued
 from leafledger.functions.text import squeeze
 from leafledger.model import vocabulary as words
@@ -21,7 +21,7 @@ from leafledger.operators.names import parse_taxon_names
 from leafledger.plans.loading.changes import (
     bridge_changes,
     dimension_changes,
-    register_batch,
+    register_rows,
     upserts,
 )
 from leafledger.plans.loading.taxa import LOAD_ORDER, TAXON, in_load_order
@@ -37,7 +37,7 @@ def _named_rows(clean: DataFrame) -> DataFrame:
     return parsed.withColumn("phylum", F.expr("string(NULL)"))
 
 
-def _listed_places(text: Column) -> Column:
+def _listed_places(text: ColumnOrName) -> Column:
     items = split_multivalued(text, words.PLACE_SEPARATOR)
     return F.array_except(items, F.lit(list(words.NO_PLACE)))
 
@@ -47,7 +47,7 @@ def status_statements(beds: DataFrame, checklists: DataFrame) -> DataFrame:
     beds = beds.withColumn("is_endemic", F.expr("boolean(NULL)"))
     columns = [*TAXON, *_STATEMENTS, "phytogeographic_domain AS domains"]
     rows = in_load_order([_named_rows(beds), _named_rows(checklists)], columns)
-    return rows.withColumn("domains", _listed_places(rows["domains"]))
+    return rows.withColumn("domains", _listed_places("domains"))
 
 
 def settle_status(statements: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
@@ -65,11 +65,11 @@ def _with_threat_code(rows: DataFrame) -> DataFrame:
 def load_species_status(stored: Tables, beds: DataFrame, checklists: DataFrame) -> Changes:
     """Load each species' origin, threat category, endemism and biomes."""
     batch = number_batch(status_statements(beds, checklists), LOAD_ORDER)
-    dimensions = [*TAXONOMY, CONSERVATION_STATUS]
+    coded = _with_threat_code(batch.rows)
     registry, domains = in_parallel(
         beds.sparkSession,
         [
-            lambda: register_batch(stored, batch, dimensions, _with_threat_code(batch.rows)),
+            lambda: register_rows(stored, coded, batch.last_row_no, [*TAXONOMY, CONSERVATION_STATUS]),
             lambda: get_or_create_from_arrays(stored, batch.rows, "domains", DOMAIN),
         ],
     )
@@ -117,7 +117,7 @@ def locate_places(rows: DataFrame, gazetteer: DataFrame, species: Sequence[str])
 def load_species_checklist(stored: Tables, clean: DataFrame, gazetteer: DataFrame) -> Changes:
     """Load each species' countries, states and free-text areas. Places keep their gazetteer ids."""
     batch = number_batch(named_checklist_rows(clean), POSITION)
-    registry = register_batch(stored, batch, TAXONOMY)
+    registry = register_rows(stored, batch.rows, batch.last_row_no, TAXONOMY)
     rows = resolve_foreign_keys(batch.rows, [registry[SPECIES].by_key], [ROW_NO])
     places = materialize(locate_places(rows, gazetteer, ["id_species"]), "places")
     registry |= get_or_create_dimensions(stored, places.where("kind = 'area'"), [AREA], AREA.key)

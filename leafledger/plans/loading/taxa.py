@@ -49,12 +49,12 @@ def in_load_order(sources: Sequence[DataFrame], columns: Sequence[str] = TAXON)
 
 
 def taxon_mentions(staged: Tables) -> DataFrame:
-    """List the taxon of every row that the three loads see, that is, all but the totals."""
+    """List the taxon of every row of the three sources. A total only repeats a family above it."""
     bryophytes = staged_bryophyte_taxa(spread(staged["bryophytes"], BRYOPHYTE_POSITION))
     return in_load_order(
         [
             bryophytes.withColumn("source_sheet", F.lit("")),
-            tree_taxa(clean_citations(staged["citations"]).where("parse_status <> 'total_row'")),
+            tree_taxa(clean_citations(staged["citations"])),
             tree_taxa(clean_specimens(staged["specimens"])),
         ]
     )

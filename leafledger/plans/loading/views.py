@@ -97,6 +97,27 @@ def occurrence_view(store: Tables) -> DataFrame:
     )
 
 
+def field_study_view(store: Tables) -> DataFrame:
+    """List the measured trees and the flower visits together, by ``source``."""
+    trees = store["occurrence"].join(store["tree_measurement"], "id")
+    trees = trees.join(store["occurrence_arboretum"], "id")
+    facts = stack_tagged({"tree_census": trees, "flower_visits": store["flower_visit"]}, "source")
+    names = [_by_id(store, table, f"name AS {table}") for table in ("sector", "pollinator")]
+    return resolve_foreign_keys(facts, [*names, _species_names(store)], ["id"]).selectExpr(
+        "source",
+        "id",
+        *ORIGIN,
+        "id_species",
+        *SPECIES_KEY,
+        "sector",
+        "registration_number",
+        "height_m",
+        "diameter_cm",
+        "pollinator",
+        "n_visits",
+    )
+
+
 def _species_names(store: Tables) -> Lookup:
     return Lookup(natural_keys(store, SPECIES).withColumnRenamed("id", "id_species"), ["id_species"])
 

@@ -6,31 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.frames import Tables, stack
-from leafledger.model import vocabulary as words
 from leafledger.model.columns import ORIGIN, SPECIES_KEY
 from leafledger.model.store import CORE_TABLES, HAS_ORIGIN, TAXONOMY
 from leafledger.operators.facts import assign_fact_ids, fact_table
 from leafledger.operators.joins import Lookup, lookup, resolve_foreign_keys
 from leafledger.operators.merge import repeated_keys
 from leafledger.operators.ordered import split_points
-from leafledger.plans.loading.changes import dimension_changes, register_batch, upserts
-from leafledger.plans.loading.records import identify_trees
+from leafledger.plans.loading.changes import WAIVED_KEYS, dimension_table, register_rows, upserts
+from leafledger.plans.loading.kinds import as_living
+from leafledger.plans.loading.records import identify
+from leafledger.plans.loading.taxa import tree_taxa
 from leafledger.plans.loading.views import classification
 from leafledger.runtime import materialize
-from leafledger.sources.warehouse import Changes
+from leafledger.sources.warehouse import Changes, Warehouse
 
 _RELOADED = ("id_species", "basis_of_record", "identification_qualifier")
 
 
+def adopt_taxonomy(warehouse: Warehouse, taxonomy: Tables) -> None:
+    """Start a store that has no species yet from an older taxonomy, keeping every id.
+
+    Older records may point at either copy of a species that is stored twice, so both stay and
+    that key is no longer enforced. The next load repairs dangling links.
+    """
+    base = warehouse.current()
+    if not base.n_rows("species"):
+        warehouse.publish_checked(base, Changes(dict(taxonomy), marks={WAIVED_KEYS: ["species_key"]}))
+
+
 def reload_specimens(stored: Tables, clean: DataFrame) -> Changes:
     """Upsert clean specimens into the taxonomy and occurrences of an existing database.
 
     ``reload_outcomes`` says of each earlier id whether it was 'updated', 'unchanged' or 'untouched'.
     """
-    batch = identify_trees(stored, clean)
-    registry = register_batch(stored, batch, TAXONOMY)
-    facts = batch.facts.withColumn("basis_of_record", F.lit(words.LIVING_SPECIMEN))
-    occurrences = fact_table(facts, CORE_TABLES["occurrence"], registry)
+    batch = identify(stored["occurrence"], tree_taxa(clean))
+    registry = register_rows(stored, batch.rows, batch.last_row_no, TAXONOMY)
+    occurrences = fact_table(as_living(batch.facts), CORE_TABLES["occurrence"], registry)
 
     values = f"struct({', '.join(_RELOADED)})"
     compared = stored["occurrence"].join(occurrences.selectExpr("id", f"{values} AS new"), "id", "left")
@@ -40,7 +51,7 @@ def reload_specimens(stored: Tables, clean: DataFrame) -> Changes:
     return (
         upserts(stored, {"occurrence": occurrences})
         | Changes(replace={"reload_outcomes": compared.selectExpr("id", outcome)})
-        | dimension_changes(registry, in_full=True)
+        | Changes(replace={rank.table: dimension_table(registry, rank) for rank in TAXONOMY})
     )
 
 

@@ -19,6 +19,8 @@ _COMMONEST = "min_by(author, struct(-n_rows, author)) AS commonest_author"
 
 # A typo changes at most two letters, and no more than one in this many.
 _LETTERS_PER_TYPO = 5
+# Anything shorter, such as 'L.', is an author in its own right.
+_MIN_ABBREVIATION = 3
 
 
 def _spellings(mentions: DataFrame) -> DataFrame:
@@ -56,11 +58,13 @@ def _variant(*authors: str) -> Column:
     words = [F.regexp_extract_all(F.lower(a), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0) for a in authors]
     lacks_words = F.least(*(F.size(F.array_except(a, b)) for a, b in (words, words[::-1]))) == 0
     allowed_edits = F.least(F.lit(2), F.greatest(F.length(one), F.length(other)) / _LETTERS_PER_TYPO)
+    is_long_enough = F.least(F.length(one), F.length(other)) >= _MIN_ABBREVIATION
+    abbreviates = is_long_enough & (one.startswith(other) | other.startswith(one))
     return (
         F.when(one == other, "punctuation")
         .when(lacks_words, "incomplete")
         .when(F.levenshtein(one, other, 2).between(1, allowed_edits), "typo")
-        .when(one.startswith(other) | other.startswith(one), "incomplete")
+        .when(abbreviates, "incomplete")
         .otherwise("conflict")
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leafledger.frames import constant_frame, stack
 from leafledger.functions.text import is_blank
 from leafledger.operators.names import binomial, normalize_name_text
 
@@ -24,10 +25,13 @@ def approx_taxon_richness(clean_specimens: DataFrame) -> DataFrame:
     scoped = sketches.selectExpr(
         "stack(2, 'family', family, 'all', NULL) AS (scope, family)", "n_rows", "taxa", "tags"
     )
-    return scoped.where("scope = 'all' OR family IS NOT NULL").groupBy("scope", "family").agg(
+    # An empty collection has a total too.
+    nothing = constant_frame(scoped.sparkSession, [("all", None, 0)], scoped.schema[:3])
+    wanted = stack([scoped.where("scope = 'all' OR family IS NOT NULL"), nothing])
+    return wanted.groupBy("scope", "family").agg(
         F.expr("sum(n_rows) AS n_rows"),
-        F.expr("hll_sketch_estimate(hll_union_agg(taxa)) AS approx_taxa"),
-        F.expr("hll_sketch_estimate(hll_union_agg(tags)) AS approx_tags"),
+        F.expr("hll_sketch_estimate(hll_union_agg(taxa, true)) AS approx_taxa"),
+        F.expr("hll_sketch_estimate(hll_union_agg(tags, true)) AS approx_tags"),
     )
 
 

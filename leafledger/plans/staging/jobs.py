@@ -13,7 +13,7 @@ from leafledger.model.columns import POSITION
 from leafledger.model.layouts import CORE_LAYOUTS, Layout
 from leafledger.model.store import staging_table
 from leafledger.operators.cleanse import drop_blank_rows
-from leafledger.runtime import materialize
+from leafledger.runtime import materialize, scratch_scope
 from leafledger.sources.warehouse import Release, Warehouse
 from leafledger.sources.workbooks import (
     accepted_pieces,
@@ -59,7 +59,8 @@ def stage_workbooks(
     warehouse: Warehouse, workbooks: DataFrame, layouts: Sequence[Layout] = CORE_LAYOUTS
 ) -> Release:
     """Replace the staging tables of some sources and the list of refused workbooks."""
-    return warehouse.replace_tables(staging_tables(ingest_workbooks(workbooks), layouts))
+    with scratch_scope(warehouse.spark):
+        return warehouse.replace_tables(staging_tables(ingest_workbooks(workbooks), layouts))
 
 
 def unmapped_column_report(

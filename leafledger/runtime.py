@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,6 +29,8 @@ _MIN_SPLIT_BYTES = 4 << 20
 _UNKNOWN_SIZE = 2**63 - 1
 _MAX_CONCURRENT_ACTIONS = 16
 
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -62,6 +67,34 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def literal_path(location: str) -> str:
+    """Escape a location for Spark's readers, which would take its brackets for a pattern."""
+    return re.sub(r"[\[\]{}*?]", r"\\\g<0>", str(location))
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """Return the Hadoop file system of a location, and the location as a path in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that `materialize` made within a block, once the block is left.
+
+    Use it around work whose results end up elsewhere, such as in a warehouse.
+    """
+    written: list[str] = []
+    token = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(token)
+        for folder in written:
+            files, path = hadoop_path(spark, folder)
+            files.delete(path, True)
+
+
 def write_observed(df: DataFrame, folder: str, *metrics: Column) -> dict[str, Any]:
     """Write Parquet into a new folder; return ``n_rows`` and any other aggregates of the rows."""
     observation = Observation()
@@ -69,15 +102,16 @@ def write_observed(df: DataFrame, folder: str, *metrics: Column) -> dict[str, An
     return observation.get
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute a frame once, into shared scratch space, and read it back.
+def materialize(df: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once, into shared scratch space, and read it back in its or another session.
 
     This cuts the lineage in a way that survives the loss of executors. Later steps also get
     column pruning and a true size to choose join strategies by.
     """
-    folder = scratch_folder(df.sparkSession, label)
+    spark = reader or df.sparkSession
+    folder = scratch_folder(spark, label)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _read_back(spark, folder, df)
 
 
 def materialize_observed(
@@ -86,7 +120,12 @@ def materialize_observed(
     """Like `materialize`, with the aggregates of `write_observed` from the same pass."""
     folder = scratch_folder(df.sparkSession, label)
     observed = write_observed(df, folder, *metrics)
-    return df.sparkSession.read.schema(df.schema).parquet(folder), observed
+    return _read_back(df.sparkSession, folder, df), observed
+
+
+def _read_back(spark: SparkSession, folder: str, written: DataFrame) -> DataFrame:
+    _written_in_scope.get([]).append(folder)
+    return spark.read.schema(written.schema).parquet(literal_path(folder))
 
 
 def input_bytes(df: DataFrame) -> int | None:
@@ -123,7 +162,8 @@ def in_parallel(spark: SparkSession, calls: Iterable[Callable[[], Any]]) -> list
     calls = list(calls)
     if len(calls) < 2:
         return [call() for call in calls]
-    inherit = inheritable_thread_target(spark)
+    # Wrapped one by one, so that each thread gets its own copy of the caller's job properties.
+    targets = [inheritable_thread_target(spark)(call) for call in calls]
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inherit(call)) for call in calls]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

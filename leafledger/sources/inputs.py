@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -12,6 +11,7 @@ from pyspark.sql.types import StructType
 from leafledger.frames import constant_frame
 from leafledger.model.columns import BYTES, DOUBLE, LONG, TEXT, TIME, schema
 from leafledger.model.layouts import BED_INVENTORY, BRYOPHYTES, CITATIONS, SPECIMENS
+from leafledger.runtime import literal_path
 
 _POSITION = {"source_file": TEXT, "source_sheet": TEXT, "source_row": LONG}
 _CHECKLIST_CELLS = (
@@ -80,7 +80,8 @@ STAGED_INPUTS = {
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = literal_path(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -100,11 +101,7 @@ def stream_input(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder; a pattern also matches a table that is a single file.
-    return reader.parquet(f"{_escape_pattern(str(data_dir))}/{{{name}.parquet}}")
-
-
-def _escape_pattern(path: str) -> str:
-    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+    return reader.parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")
 
 
 def scan_table(

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from leafledger.frames import Tables, constant_frame
 from leafledger.model.columns import LONG, TEXT, schema
 from leafledger.operators.constraints import Constraint, enforce_constraints
-from leafledger.runtime import in_parallel, scratch_folder, write_observed
+from leafledger.runtime import hadoop_path, in_parallel, literal_path, scratch_folder, write_observed
 
 log = logging.getLogger(__name__)
 
@@ -53,9 +53,10 @@ class Changes:
         )
 
     def __or__(self, other: Changes) -> Changes:
-        return Changes(
-            self.replace | other.replace, self.append | other.append, self.marks | other.marks
-        )
+        """Combine changes; where both touch a table, the later ones stand."""
+        own = self.only(set(self.tables) - set(other.tables))
+        marks = self.marks | other.marks
+        return Changes(own.replace | other.replace, own.append | other.append, marks)
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ class Release(Mapping[str, DataFrame]):
         if name not in self._frames:
             spark, table = self.warehouse.spark, self.tables[name]
             columns = StructType.fromJson(table.schema)
-            paths = [f"{self.warehouse.root}/{folder}" for folder in table.folders]
+            paths = [literal_path(f"{self.warehouse.root}/{folder}") for folder in table.folders]
             self._frames[name] = (
                 spark.read.schema(columns).parquet(*paths)
                 if paths
@@ -119,12 +120,12 @@ class Warehouse:
         """Open the warehouse at ``root``, or start a new one in shared scratch space."""
         self.spark = spark
         self.root = str(root or scratch_folder(spark, "warehouse")).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._releases = hadoop_path(spark, f"{self.root}/releases")
 
     def current(self) -> Release:
         """Return the latest published release; a new warehouse has one without tables."""
-        found = self._files.globStatus(self._path(f"{self.root}/releases/*.json"))
+        _, pattern = hadoop_path(self.spark, f"{literal_path(self.root)}/releases/*.json")
+        found = self._files.globStatus(pattern)
         if not found:
             return Release(self, 0, {}, {})
         # Matches come sorted by name, and the names are zero-padded numbers.
@@ -150,7 +151,7 @@ class Warehouse:
     def publish(self, draft: Release) -> Release:
         """Show a draft to readers, unless another run has published since it was begun."""
         tables = {name: asdict(table) for name, table in draft.tables.items()}
-        pending = self._path(f"{self.root}/releases/{uuid.uuid4().hex}.pending")
+        pending = self._releases.suffix(f"/{uuid.uuid4().hex}.pending")
         stream = self._files.create(pending, False)
         try:
             stream.write(json.dumps({"tables": tables, "marks": draft.marks}).encode())
@@ -187,7 +188,7 @@ class Warehouse:
         return self.publish(Release(self, base.number + 1, base.tables | missing, base.marks))
 
     def _release_file(self, number: int) -> Any:
-        return self._path(f"{self.root}/releases/{number:012d}.json")
+        return self._releases.suffix(f"/{number:012d}.json")
 
     def _write_table(self, name: str, df: DataFrame) -> _Table:
         folder = f"tables/{name}/{uuid.uuid4().hex}"

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from leafledger.runtime import scratch_folder
+from leafledger.runtime import materialize, scratch_scope
 from leafledger.sources.warehouse import Changes, Release, Warehouse
 
 Step = Callable[[Release, DataFrame], Changes]
@@ -28,14 +28,13 @@ def publish_batches(
     mark = f"last_batch:{name}"
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        # Even a replayed batch must be computed, or stateful operators would not commit it.
-        condensed, folder = condense(batch), scratch_folder(warehouse.spark, name)
-        condensed.write.parquet(folder)
-        base = warehouse.current()
-        if batch_no > base.marks.get(mark, -1):
-            # Read in the warehouse's session: the stream's own may run without adaptive plans.
-            rows = warehouse.spark.read.schema(condensed.schema).parquet(folder)
-            warehouse.publish_checked(base, step(base, rows) | Changes(marks={mark: batch_no}))
+        with scratch_scope(warehouse.spark):
+            # Even a replayed batch is computed, or stateful operators would not commit it. It is
+            # read in the warehouse's session, since the stream's may run without adaptive plans.
+            rows = materialize(condense(batch), name, reader=warehouse.spark)
+            base = warehouse.current()
+            if batch_no > base.marks.get(mark, -1):
+                warehouse.publish_checked(base, step(base, rows) | Changes(marks={mark: batch_no}))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}")
