@@ -69,7 +69,8 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     command("audit", _audit, "check every key and rule of a store")
-    command("table", _table, "read a stored table, or list them all").add_argument("name", nargs="?")
+    table = command("table", _table, "read a stored table, or list them all")
+    table.add_argument("name", nargs="?")
 
     job = command("run", _run, "run one job on a folder of input tables")
     job.add_argument("job", choices=all_queries(), metavar="JOB")

@@ -9,11 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leafledger.frames import ColumnOrName
-from leafledger.functions.text import empty_to_null, is_blank, trim
+from leafledger.functions.text import SPACE_CLASS, empty_to_null, is_blank
 
 # Spark's casts also take '1d', '0x1p3' and 'Infinity', so the shape is checked first.
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_WHOLE = r"\A[+-]?[0-9]++\z"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_WHOLE = r"[+-]?[0-9]++"
 
 
 def strip_integer_suffix(text: ColumnOrName, *, signed: bool = True) -> Column:
@@ -39,7 +39,8 @@ def parse_integer(text: ColumnOrName, integer_type: str = "bigint") -> Column:
 
 def _shaped(text: ColumnOrName, shape: str) -> Column:
     """Null all other text before it is cast, since every failed cast costs an exception."""
-    return empty_to_null(F.regexp_extract(trim(text), shape, 0))
+    padding = f"[{SPACE_CLASS}]*+"
+    return empty_to_null(F.regexp_extract(text, rf"\A{padding}({shape}){padding}\z", 1))
 
 
 def _without(number: Column, values: Iterable[float]) -> Column:
@@ -60,7 +61,9 @@ def round_to_integer(text: ColumnOrName) -> Column:
 
 def refuse(label: str, expected: str, value: ColumnOrName) -> Column:
     """Fail the job, quoting the value that cannot be stored."""
-    return F.raise_error(F.format_string("%s: '%s' is not %s", F.lit(label), value, F.lit(expected)))
+    return F.raise_error(
+        F.format_string("%s: '%s' is not %s", F.lit(label), value, F.lit(expected))
+    )
 
 
 def cast_strict_integer(column: str, integer_type: str = "bigint") -> Column:

@@ -58,7 +58,7 @@ def tidy(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Tell whether a cell is null, empty or only white space. Never null."""
-    return F.isnull(tidy(text))
+    return F.equal_null(trim(null_to_empty(text)), F.lit(""))
 
 
 def is_token(text: Column, tokens: Iterable[str], *, ignore_case: bool) -> Column:

@@ -144,7 +144,10 @@ NATURAL_KEYS = [
 ]
 FOREIGN_KEYS = [
     ForeignKey(
-        f"{table}.{column}", table, column, _PARENTS.get((table, column), column.removeprefix("id_"))
+        f"{table}.{column}",
+        table,
+        column,
+        _PARENTS.get((table, column), column.removeprefix("id_")),
     )
     for table, columns in TABLES.items()
     for column in columns.names

@@ -29,7 +29,9 @@ def drop_blank_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.dropna(how="all", subset=list(columns))
 
 
-def normalize_missing(df: DataFrame, columns: Sequence[str], *, collapse: bool = False) -> DataFrame:
+def normalize_missing(
+    df: DataFrame, columns: Sequence[str], *, collapse: bool = False
+) -> DataFrame:
     """Trim text, and turn blank text and NaN into null. ``collapse`` also squeezes inner space."""
 
     def normalized(name: str) -> Column:

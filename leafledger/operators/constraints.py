@@ -151,7 +151,9 @@ def duplicate_rows(tables: Tables, keys: Sequence[UniqueKey]) -> DataFrame:
         rows = table.where(key.scope).withColumns(parts)
         repeated = rows.groupBy(*parts).agg(F.expr("count(1) > 1 AS _repeats")).where("_repeats")
         rows = lookup(rows, repeated, list(parts), table.columns)
-        return _offenders(rows.where(f"_repeats OR {_has_null(key)}"), F.lit(key.name), table.columns)
+        return _offenders(
+            rows.where(f"_repeats OR {_has_null(key)}"), F.lit(key.name), table.columns
+        )
 
     return stack(map(duplicates, keys))
 
@@ -182,7 +184,9 @@ def audit_constraints(tables: Tables, constraints: Sequence[Constraint]) -> Data
     surplus = "greatest(0, sum(weight) - bit_count(bit_or(keys)))"
     missing = "bit_count(bit_or(links) & ~bit_or(keys))"
     words = _stack_entries(tables, entries).where("check_no IS NOT NULL")
-    words = words.groupBy("check_no", *map(quoted, slots)).agg(F.expr(f"{surplus} + {missing} AS n"))
+    words = words.groupBy("check_no", *map(quoted, slots)).agg(
+        F.expr(f"{surplus} + {missing} AS n")
+    )
     names = [key.name for key in constraints]
     return _summarize(words, names, "check_name", "coalesce(sum(n), 0) AS n_violations")
 
@@ -286,7 +290,8 @@ def subtype_violations(base: DataFrame, details: Tables, expected: Column) -> Da
                  WHEN min(found) <> max(found) THEN '{several}'
                  WHEN min(found) <> min(wanted) THEN '{wrong}' END AS check_name"""
     )
-    return stack(parts).groupBy("id").agg(verdict).dropna(subset="check_name").select("check_name", "id")
+    judged = stack(parts).groupBy("id").agg(verdict)
+    return judged.dropna(subset="check_name").select("check_name", "id")
 
 
 def _position(value: Column, choices: Sequence[str]) -> Column:

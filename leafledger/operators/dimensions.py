@@ -190,7 +190,9 @@ def _stored_entries(
     present = {i: dim for i, dim in enumerate(dimensions) if dim.table in stored}
     if not present:
         return None, {}
-    parts = [natural_keys(stored, dim).withColumn(_DIMENSION, F.lit(i)) for i, dim in present.items()]
+    parts = [
+        natural_keys(stored, dim).withColumn(_DIMENSION, F.lit(i)) for i, dim in present.items()
+    ]
     highest = [
         F.expr(f"max(if({_DIMENSION} = {i}, id, NULL)) AS {quoted(dim.table)}")
         for i, dim in present.items()

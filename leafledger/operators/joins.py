@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.frames import quoted
-from leafledger.runtime import input_bytes, task_count
+from leafledger.runtime import in_parallel, input_bytes, materialize, task_count
 
 _SALT = "_salt"
+_SALTS_PER_TASK = 4
 _MAX_HOT_KEYS = 1_000
 
 
@@ -38,33 +40,58 @@ def lookup(
 
 
 def resolve_foreign_keys(
-    rows: DataFrame, lookups: Iterable[Lookup], identity: Sequence[str]
+    rows: DataFrame, lookups: Sequence[Lookup], identity: Sequence[str]
 ) -> DataFrame:
     """Add the other columns of each lookup table, null without a match. No row is lost or added.
 
-    A table under the session's broadcast limit is left for Spark to broadcast. Beyond it, the
-    commonest keys are counted first. Their rows are dealt over all tasks by the ``identity``
-    columns, and only their few table rows are repeated.
+    A table under the session's broadcast limit is left for Spark to broadcast. One that is drawn
+    from more data than that is written out first, to learn its true size. If it is too big, the
+    commonest keys are counted: their rows are dealt over all tasks by the ``identity`` columns,
+    and only their few table rows are repeated.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    resolved = rows
-    for table, key in lookups:
+    n_tasks = task_count(rows, all_cores=True)
+
+    def fits(table: DataFrame) -> bool:
         size = input_bytes(table)
-        n_tasks = 1 if size is not None and size <= limit else task_count(rows)
-        hot = _hot_key_hashes(rows, key, n_tasks) if n_tasks > 1 else []
-        if not hot:
+        return size is not None and size <= limit
+
+    def measure(table: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[int]]:
+        if limit > 0:
+            table = materialize(table, "lookup")
+        return table, [] if fits(table) else _hot_key_hashes(rows, key, n_tasks)
+
+    big = {i: partial(measure, *each) for i, each in enumerate(lookups) if not fits(each.table)}
+    measured = dict(zip(big, in_parallel(rows.sparkSession, big.values()), strict=True))
+    resolved = rows
+    for i, (table, key) in enumerate(lookups):
+        table, hot = measured.get(i, (table, []))
+        if hot:
+            resolved = _salted_join(resolved, table, key, identity, hot, n_tasks)
+        else:
             resolved = join_on(resolved, table, key, "left")
-            continue
-        table = table.withColumns({n: table[n].cast(rows.schema[n].dataType) for n in key})
-        n_salts = f"if(xxhash64({quoted(*key)}) IN ({', '.join(map(str, hot))}), {n_tasks}, 1)"
-        dealt = resolved.withColumn(_SALT, F.expr(f"pmod(hash({quoted(*identity)}), {n_salts})"))
-        repeated = table.withColumn(_SALT, F.expr(f"explode(sequence(0, {n_salts} - 1))"))
-        resolved = join_on(dealt, repeated, [*key, _SALT], "left").drop(_SALT)
     return resolved
 
 
+def _salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    identity: Sequence[str],
+    hot: Sequence[int],
+    n_tasks: int,
+) -> DataFrame:
+    # Equal keys hash alike only if they are of one type.
+    table = table.withColumns({name: table[name].cast(rows.schema[name].dataType) for name in key})
+    is_hot = f"xxhash64({quoted(*key)}) IN ({', '.join(map(str, hot))})"
+    n_salts = f"if({is_hot}, {_SALTS_PER_TASK * n_tasks}, 1)"
+    dealt = rows.withColumn(_SALT, F.expr(f"pmod(hash({quoted(*identity)}), {n_salts})"))
+    repeated = table.withColumn(_SALT, F.expr(f"explode(sequence(0, {n_salts} - 1))"))
+    return join_on(dealt, repeated, [*key, _SALT], "left").drop(_SALT)
+
+
 def _hot_key_hashes(rows: DataFrame, key: Sequence[str], n_tasks: int) -> list[int]:
-    """Any key that is not among the ``2 * n_tasks`` commonest fills less than half a task."""
+    """Pick the keys to salt. One that is not among the commonest n holds under 1/n of the rows."""
     counts = rows.groupBy(F.xxhash64(*key).alias("key_hash")).count().where("count > 1")
     commonest = counts.orderBy(F.desc("count")).take(min(2 * n_tasks, _MAX_HOT_KEYS))
     return [row.key_hash for row in commonest]

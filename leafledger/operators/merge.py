@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leafledger.frames import quoted
 from leafledger.operators.cleanse import conform_to_schema
+from leafledger.runtime import materialize_observed
 
 
 class DuplicateKeyError(ValueError):
@@ -72,9 +73,23 @@ def upsert_by_key(
     return stored.unionByName(inserted, allowMissingColumns=True)
 
 
+def changed_rows(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
+    """Materialize the rows that are new or differ from the stored ones, and count the latter."""
+    values = _payload(rows, key)
+    compared = rows.join(target.select(*key, values.alias("_stored")), list(key), "left")
+    delta = compared.where(~F.equal_null("_stored", values)).withColumn(
+        "_stored", F.isnotnull("_stored")
+    )
+    delta, observed = materialize_observed(
+        delta, "changed", F.expr("count_if(_stored) AS n_updates")
+    )
+    return delta.select(*rows.columns), observed["n_updates"]
+
+
 def replace_by_key(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Upsert whole rows whose keys are already known to be unique."""
-    return target.join(rows.select(*key), list(key), "anti").select(*target.columns).unionByName(rows)
+    others = target.join(rows.select(*key), list(key), "anti")
+    return others.select(*target.columns).unionByName(rows)
 
 
 def rows_with_new_keys(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -71,7 +71,8 @@ def parse_taxon_names(df: DataFrame, column: str = "species_raw") -> DataFrame:
     # Few names have a rank, so a plain search spares most of them the pattern.
     may_have_rank = " OR ".join(f"contains(_tail, '{rank} ')" for rank in RANKS)
     before, rank, after = (
-        f"nullif(trim(regexp_extract(_tail, r'{_AROUND_RANK}', {group})), '')" for group in (1, 2, 3)
+        f"nullif(trim(regexp_extract(_tail, r'{_AROUND_RANK}', {group})), '')"
+        for group in (1, 2, 3)
     )
     df = with_expressions(
         df,
@@ -90,7 +91,7 @@ def split_epithets(df: DataFrame, column: str = "epithet") -> DataFrame:
 
     Sets ``epithet``, which is null for 'sp.', and ``identification_qualifier``.
     """
-    df = df.withColumn("_typed", trim(column))
+    df = with_computed(df, "_typed", trim(column))
     qualifier, epithet = (f"regexp_extract(_typed, r'{_ABBREVIATED_NAME}', {n})" for n in (1, 2))
     may_be_qualified = " OR ".join(f"contains(_typed, '{word}')" for word in QUALIFIER.split("|"))
     return with_expressions(

@@ -29,7 +29,7 @@ Record = dict[str, Any]
 
 _RANGE = "_range"
 _IS_LAST = "_is_last"
-_MIN_ROWS_PER_RANGE = 10_000
+_MIN_ROWS_PER_RANGE = 4_000
 _SAMPLES_PER_RANGE = 64
 _MAX_SAMPLES = 1_000_000
 # A generous guess at the stored size of a row, so that thinning leaves enough keys to pick from.
@@ -58,7 +58,7 @@ class Scanned(NamedTuple):
 
 def split_points(df: DataFrame, order: Sequence[str]) -> list[Record]:
     """Pick ascending keys that cut a frame into ranges of similar size."""
-    n_tasks = task_count(df)
+    n_tasks = task_count(df, all_cores=True)
     n_samples = min(n_tasks * _SAMPLES_PER_RANGE, _MAX_SAMPLES)
     one_in = max(1, (input_bytes(df) or 0) // (n_samples * _ROW_BYTES))
     key = quoted(*order)
@@ -71,12 +71,14 @@ def split_points(df: DataFrame, order: Sequence[str]) -> list[Record]:
     )
     n_ranges = _range_count(one_in * sum(row.n for row in sample), n_tasks)
     keys = [row.key.asDict(recursive=True) for row in sample] or [dict.fromkeys(order)]
-    return [keys[place] for place in sorted({len(keys) * i // n_ranges for i in range(1, n_ranges)})]
+    return [
+        keys[place] for place in sorted({len(keys) * i // n_ranges for i in range(1, n_ranges)})
+    ]
 
 
 def even_split_points(df: DataFrame, column: str, highest: int) -> list[Record]:
     """Cut a column of gapless numbers from 1 to ``highest`` without reading it."""
-    n_ranges = _range_count(highest, task_count(df))
+    n_ranges = _range_count(highest, task_count(df, all_cores=True))
     return [{column: 1 + highest * i // n_ranges} for i in range(1, n_ranges)]
 
 
@@ -189,7 +191,9 @@ def _add_up_ranges(values: DataFrame, columns: Mapping[str, Running], ranges: _R
         last = f"max_by({value}, if({value} IS NULL, NULL, struct({quoted(*ranges.key.names)})))"
         return F.expr(f"{f'sum({value})' if running.fold == 'sum' else last} AS {quoted(name)}")
 
-    counted = {_value(n): _handed_on(values[quoted(_value(n))], columns[n], ranges) for n in columns}
+    counted = {
+        _value(n): _handed_on(values[quoted(_value(n))], columns[n], ranges) for n in columns
+    }
     any_value = " OR ".join(f"{quoted(name)} IS NOT NULL" for name in counted)
     rows = with_computed(values.withColumns(counted), "_counts", F.expr(any_value)).where("_counts")
     return rows.groupBy(_RANGE).agg(*starmap(subtotal, columns.items())).collect()
@@ -309,12 +313,14 @@ def detect_total_rows(
 
 
 def lower_median(df: DataFrame, group: Sequence[str], column: str) -> DataFrame:
-    """Give each group its exact ``median``, the lower of two middle values, and its ``n_values``."""
+    """Give each group its exact ``median``, the lower of two middle values, and ``n_values``."""
     key = [*group, column]
     values = df.dropna(subset=column)
     running = {"_n_so_far": Running("sum", F.expr("count"), per_group=True)}
     counts = values.groupBy(*key).count()
-    counts = scan(counts, [column], running, group=group, splits=split_points(values, key), keep=True)
+    counts = scan(
+        counts, [column], running, group=group, splits=split_points(values, key), keep=True
+    )
     sizes = counts.rows.groupBy(*group).agg(F.expr("sum(count) AS n_values"))
     upper_half = lookup(counts.rows, sizes, group, [column]).where("2 * _n_so_far >= n_values")
     middle = upper_half.where("2 * (_n_so_far - count) < n_values")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations, product
+from itertools import batched, combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from leafledger.frames import constant_rows, quoted
 from leafledger.operators.compare import table_fingerprint
 from leafledger.operators.joins import Lookup, lookup, resolve_foreign_keys
+from leafledger.operators.ordered import number_rows
 from leafledger.runtime import materialize, task_count
 
 _SEGMENTS = 6
@@ -21,14 +22,13 @@ _MASK = StructType([StructField(n, IntegerType()) for n in ("i", "j", "shift", "
 _BANDS = 16
 _HASHES_PER_BAND = 5
 
+_CHUNK_ITEMS = 1_000
 _TILE_ROWS = 500
 
 
-def _deal(df: DataFrame, column: str, fan_out: int) -> DataFrame:
+def _deal(df: DataFrame, identity: Sequence[str], fan_out: int) -> DataFrame:
     """Spread rows that are about to multiply, which the size of their input does not foretell."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = task_count(df)
-    return df.repartition(tasks * fan_out if tasks > cores else cores, column)
+    return df.repartition(task_count(df, all_cores=True, fan_out=fan_out), *identity)
 
 
 def within_two_edits(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -64,30 +64,31 @@ def _segment_keys(strings: DataFrame, name: str, masks: Sequence[tuple[int, ...]
         substr({name}, {cut("i + 1")} + shift + 1, {cut("j")} - {cut("i + 1")}),
         substr({name}, {cut("j + 1")} + growth + 1)) AS signature"""
     records = [dict(zip(_MASK.names, mask, strict=True)) for mask in masks]
-    sized = _deal(strings.toDF(name), name, len(masks)).withColumn("size", F.length(name))
+    sized = _deal(strings.toDF(name), [name], len(masks)).withColumn("size", F.length(name))
     return sized.select("*", F.inline(constant_rows(records, _MASK))).selectExpr(name, signature)
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Link distinct strings so that any two within one edit are connected: ``a`` and ``b``.
 
-    Strings that are equal around one gap, which a single character or none fills, are all within
-    one edit. They are linked to the smallest of them, so a group gives fewer links than members.
+    Each string meets others under itself and under every remnant that one deletion leaves. If a
+    remnant is one of the strings, all that meet there are one edit from it. Otherwise those that
+    lost the same place are one substitution apart, and are linked to the smallest of them. Either
+    way a group gives fewer links than it has members.
     """
-    gaps = _deal(texts.toDF("text"), "text", fan_out=8).selectExpr(
-        "text", "explode(sequence(0, 2 * length(text))) AS step"
+    places = _deal(texts.toDF("text"), ["text"], fan_out=8).selectExpr(
+        "text", "explode(sequence(0, length(text))) AS place"
     )
-    around = gaps.selectExpr(
-        "text", "left(text, step div 2) AS head", "substr(text, (step + 1) div 2 + 1) AS tail"
+    remnants = places.withColumn(
+        "remnant", F.expr("left(text, place - 1) || substr(text, place + 1)")
     )
-    # Two hashes, 128 bits in all, stand for the text around the gap, however long it is.
-    gap = F.expr("xxhash64(head, 0, tail)"), F.expr("xxhash64(tail, 1, head)")
-    # The members of a group differ in one character, so the alphabet bounds their number.
-    groups = around.groupBy(*gap).agg(F.expr("collect_list(text) AS members"))
-    links = groups.where("size(members) > 1").selectExpr(
-        "array_min(members) AS a", "explode(members) AS b"
-    )
-    return links.where("a <> b")
+    # Two hashes, 128 bits in all, stand for a remnant, however long it is.
+    code = F.expr("xxhash64(remnant)"), F.expr("xxhash64(1, remnant)")
+    # A member is the remnant and one more character, so the alphabet bounds their number.
+    groups = remnants.groupBy(*code).agg(F.expr("collect_list(struct(place, text)) AS members"))
+    hub = "array_min(filter(members, other -> other.place IN (0, member.place))).text"
+    links = f"inline(transform(members, member -> named_struct('a', {hub}, 'b', member.text)))"
+    return groups.where("size(members) > 1").selectExpr(links).where("a <> b")
 
 
 def _tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -122,32 +123,57 @@ def similar_sets(members: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     banded = buckets.join(distinct_sets, "name").select("bucket", "name", "n_rows")
     candidates = (
-        _tiled_join(banded.toDF("bucket", "a", "n_a"), banded.toDF("bucket", "b", "n_b"), ["bucket"])
+        _tiled_join(
+            banded.toDF("bucket", "a", "n_a"), banded.toDF("bucket", "b", "n_b"), ["bucket"]
+        )
         .where(f"a < b AND least(n_a, n_b) / greatest(n_a, n_b) >= {threshold}")
         .drop("bucket")
         .distinct()
     )
-    candidates = materialize(candidates, "candidates")
-    close = (
-        _tiled_join(members.toDF("a", "item"), candidates, ["a"])
-        .join(members.toDF("b", "item"), ["b", "item"], "semi")
-        .groupBy("a", "b", "n_a", "n_b")
-        .count()
-        .selectExpr("a", "b", "count AS n_shared", "count / (n_a + n_b - count) AS similarity")
-        .where(f"similarity >= {threshold}")
+    overlaps = _count_shared(
+        materialize(candidates, "candidates"), members, distinct_sets, threshold
+    )
+    close = overlaps.selectExpr(
+        "a", "b", "n_shared", "n_shared / (n_a + n_b - n_shared) AS similarity"
     )
-    equal = distinct_sets.selectExpr("name AS a", "name AS b", "n_rows AS n_shared", "1D AS similarity")
-    return _expand_stand_ins(materialize(close.unionByName(equal), "pairs"), sets)
+    equal = distinct_sets.selectExpr("name", "name", "n_rows", "1D")
+    pairs = materialize(close.where(f"similarity >= {threshold}").union(equal), "pairs")
+    return _expand_stand_ins(pairs, sets)
+
+
+def _count_shared(
+    pairs: DataFrame, members: DataFrame, sizes: DataFrame, threshold: float
+) -> DataFrame:
+    """Add ``n_shared`` to pairs of sets, intersecting them in chunks of bounded size.
+
+    Both sets of a pair are cut by hash into the number of chunks that suits the larger. That is a
+    power of two, so a set needs cutting in two ways at most.
+    """
+
+    def n_chunks(size: str) -> str:
+        return f"bigint(pow(2, greatest(0, ceil(log2({size} / {_CHUNK_ITEMS})))))"
+
+    cuts = f"array_distinct(array({n_chunks('n_rows')}, {n_chunks(f'(n_rows / {threshold} + 1)')}))"
+    items = lookup(members, sizes, ["name"], ["item"]).dropna(subset="n_rows")
+    chunks = (
+        items.withColumn("n_chunks", F.expr(f"explode({cuts})"))
+        .groupBy("name", "n_chunks", F.expr("pmod(hash(item), n_chunks) AS chunk"))
+        .agg(F.expr("collect_list(xxhash64(item)) AS codes"))
+    )
+    chunks = materialize(chunks, "chunks")
+    pairs = pairs.withColumn("n_chunks", F.expr(n_chunks("greatest(n_a, n_b)")))
+    pairs = pairs.withColumn("chunk", F.expr("explode(sequence(0, n_chunks - 1))"))
+    place = ["n_chunks", "chunk"]
+    sides = [Lookup(chunks.toDF(side, *place, f"codes_{side}"), [side, *place]) for side in "ab"]
+    shared = F.expr("sum(size(array_intersect(codes_a, codes_b))) AS n_shared")
+    paired = resolve_foreign_keys(_deal(pairs, ["a", "b", "chunk"], fan_out=64), sides, ["a", "b"])
+    return paired.groupBy("a", "b", "n_a", "n_b").agg(shared)
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
     """List the MinHash bands, as ``bucket`` and ``name``, on which several sets agree."""
-    bands = [
-        "xxhash64({}, {})".format(
-            band, ", ".join(f"min(xxhash64(code, {band * _HASHES_PER_BAND + i}))" for i in range(_HASHES_PER_BAND))
-        )
-        for band in range(_BANDS)
-    ]
+    minima = [f"min(xxhash64(code, {seed}))" for seed in range(_BANDS * _HASHES_PER_BAND)]
+    bands = [f"xxhash64({', '.join(band)})" for band in batched(minima, _HASHES_PER_BAND)]
     buckets = (
         members.selectExpr("name", "xxhash64(item) AS code")
         .groupBy("name")
@@ -178,8 +204,9 @@ def recurring_pairs(members: DataFrame) -> DataFrame:
     """
     members = members.toDF("group", "item")
     sizes = members.groupBy("group").agg(F.expr("count(1) AS size"))
-    ranked = lookup(members, sizes, ["group"], ["item"])
-    ranked = materialize(ranked.selectExpr("struct(size, group) AS group", "item"), "members")
+    ranks = number_rows(materialize(sizes, "sizes"), ["size", "group"], "rank", keep=True)
+    ranked = lookup(members, ranks, ["group"], ["item"]).selectExpr("rank AS group", "item")
+    ranked = materialize(ranked, "members")
     items = ranked.groupBy("item").agg(F.expr("max(group) AS largest"), F.expr("count(1) AS n"))
     items = materialize(items.where("n > 1"), "items")
 

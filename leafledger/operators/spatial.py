@@ -19,16 +19,21 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
     cells are as large as it is. A point looks in its one cell of every grid.
     """
     bounds = {
-        f"_{end}_{axis}": f"array_{end}(flatten(rings).{axis})" for axis in "xy" for end in ("min", "max")
+        f"_{end}_{axis}": f"array_{end}(flatten(rings).{axis})"
+        for axis in "xy"
+        for end in ("min", "max")
     }
     extent = "greatest(_max_x - _min_x, _max_y - _min_y)"
     level = f"int(least(greatest(ceil(log2({extent})), {_FINEST_LEVEL}), {_COARSEST_LEVEL}))"
     filed = with_expressions(with_expressions(polygons, **bounds), _level=level)
     filed = filed.where(f"{extent} <= pow(2, {_COARSEST_LEVEL})")
-    probes = with_expressions(points, _level=f"explode(sequence({_FINEST_LEVEL}, {_COARSEST_LEVEL}))")
+    probes = with_expressions(
+        points, _level=f"explode(sequence({_FINEST_LEVEL}, {_COARSEST_LEVEL}))"
+    )
     for axis in "xy":
         low, high, own = (
-            f"floor({value} / pow(2, _level))" for value in (f"_min_{axis}", f"_max_{axis}", f"point.{axis}")
+            f"floor({value} / pow(2, _level))"
+            for value in (f"_min_{axis}", f"_max_{axis}", f"point.{axis}")
         )
         filed = with_expressions(filed, **{f"_cell_{axis}": f"explode(sequence({low}, {high}))"})
         probes = with_expressions(probes, **{f"_cell_{axis}": own})

@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.frames import Tables, constant_frame, stack, stack_tagged
+from leafledger.frames import Tables, constant_frame, stack_tagged
 from leafledger.functions.codes import split_multivalued
 from leafledger.functions.numbers import parse_integer, round_to_integer
-from leafledger.functions.text import is_blank, trim
+from leafledger.functions.text import is_blank, tidy, trim
 from leafledger.model.columns import POSITION, SHEET, TEXT, schema
 from leafledger.operators.compare import table_fingerprint
 from leafledger.operators.joins import lookup
@@ -30,28 +30,29 @@ class Cells(NamedTuple):
     order: Sequence[str] = POSITION
 
     def first_position(self) -> str:
-        others = [name for name in POSITION if name not in self.order]
-        return f"min(struct({', '.join([*self.order, *others])})) AS first"
+        sheet_order = "source_sheet" if "source_sheet" in self.order else "''"
+        return f"min(struct(source_file, {sheet_order} AS tab, source_row, source_sheet)) AS first"
 
 
 def check_integer_casts(columns: Mapping[str, Cells]) -> DataFrame:
     """Count, per column, the cells that a cast to integers would keep, round or refuse."""
-
-    def outcomes(name: str, cells: Cells) -> DataFrame:
-        outcome = (
-            F.when(is_blank(name), "blank")
-            .when(F.isnotnull(parse_integer(name)), "whole")
-            .when(F.isnotnull("value"), "rounded")
-            .otherwise("refused")
-        )
-        judged = cells.staged.withColumn("value", round_to_integer(name))
-        return judged.groupBy(outcome.alias("outcome")).agg(
-            F.expr("count(1) AS n_cells"),
-            F.expr("sum(CAST(value AS decimal(28, 0))) AS value_sum"),
-            F.expr(cells.first_position()),
+    distinct = {
+        name: cells.staged.groupBy(cells.staged[name].alias("cell")).agg(
+            F.expr("count(1) AS n"), F.expr(cells.first_position())
         )
-
-    found = stack_tagged({n: outcomes(n, cells) for n, cells in columns.items()}, "column_name")
+        for name, cells in columns.items()
+    }
+    judged = stack_tagged(distinct, "column_name").withColumn("cell", tidy("cell"))
+    judged = judged.withColumns({"whole": parse_integer("cell"), "value": round_to_integer("cell")})
+    outcome = """CASE WHEN cell IS NULL THEN 'blank'
+                      WHEN whole IS NOT NULL THEN 'whole'
+                      WHEN value IS NOT NULL THEN 'rounded'
+                      ELSE 'refused' END AS outcome"""
+    found = judged.groupBy("column_name", F.expr(outcome)).agg(
+        F.expr("sum(n) AS n_cells"),
+        F.expr("sum(CAST(value AS decimal(19, 0)) * n) AS value_sum"),
+        F.expr("min(first) AS first"),
+    )
     key = schema(column_name=TEXT, outcome=TEXT)
     every = constant_frame(found.sparkSession, list(product(columns, CAST_OUTCOMES)), key)
     return every.join(found, key.names, "left").selectExpr(
@@ -79,17 +80,21 @@ def unknown_code_report(
 def trace_to_source(
     clean: DataFrame, staged: DataFrame, typed: Mapping[str, str], condition: str = "needs_review"
 ) -> DataFrame:
-    """Put some clean rows beside the cells they were typed as; ``typed`` maps new names to cells."""
+    """Put some clean rows beside their typed cells; ``typed`` maps new names to those cells."""
     cells = staged.select(*POSITION, *(staged[cell].alias(name) for name, cell in typed.items()))
     return clean.where(condition).join(cells, list(POSITION))
 
 
 def review_queue(clean: Tables, staged: Tables) -> DataFrame:
-    """List the flagged 'citations', 'specimens' and 'bed' rows with their reasons and typed cells."""
+    """List the flagged 'citations', 'specimens' and 'bed' rows with reasons and typed cells."""
     unparseable = F.expr("parse_status = 'unparseable'")
     reasons = {
         "citations": ("quantity", unparseable, F.isnull("quantity")),
-        "specimens": ("registration_number", unparseable, F.expr("registration_status = 'unparseable'")),
+        "specimens": (
+            "registration_number",
+            unparseable,
+            F.expr("registration_status = 'unparseable'"),
+        ),
         "bed": ("height", F.isnull("species_raw"), F.isnull("height_m") & ~is_blank("typed_value")),
     }
 
@@ -97,7 +102,9 @@ def review_queue(clean: Tables, staged: Tables) -> DataFrame:
         value, bad_name, bad_value = reasons[source]
         typed = {"typed_family": "family", "typed_name": "species_raw", "typed_value": value}
         rows = trace_to_source(clean[source], staged[source], typed)
-        return rows.select(*POSITION, bad_name.alias("bad_name"), bad_value.alias("bad_value"), *typed)
+        return rows.select(
+            *POSITION, bad_name.alias("bad_name"), bad_value.alias("bad_value"), *typed
+        )
 
     return stack_tagged({source: queue(source) for source in clean}, "source")
 
@@ -114,16 +121,22 @@ def rejected_rows(staged_bryophytes: DataFrame, clean_citations: DataFrame) -> D
 
 
 def status_profile(clean: Tables) -> DataFrame:
-    """Count each source's rows and missing authors by parse status and review flag, if it has any."""
+    """Count each source's rows and missing authors by parse status and review flag, if any."""
     flags = ["parse_status", "needs_review"]
-    kept = {s: df.select("author", *(f for f in flags if f in df.columns)) for s, df in clean.items()}
+    kept = {
+        s: df.select("author", *(f for f in flags if f in df.columns)) for s, df in clean.items()
+    }
     groups = stack_tagged(kept, "source").groupBy("source", *flags)
-    return groups.agg(F.expr("count(1) AS n_rows"), F.expr("count_if(author IS NULL) AS n_null_author"))
+    return groups.agg(
+        F.expr("count(1) AS n_rows"), F.expr("count_if(author IS NULL) AS n_null_author")
+    )
 
 
 def sheet_fingerprints(staged: DataFrame) -> DataFrame:
     """Digest the cells of each sheet, and count the sheets that hold just the same rows."""
-    digests = table_fingerprint(spread(staged, POSITION), SHEET, exclude=["source_row", "loaded_at"])
+    digests = table_fingerprint(
+        spread(staged, POSITION), SHEET, exclude=["source_row", "loaded_at"]
+    )
     digests = materialize(digests, "digests")
     equal = digests.groupBy("digest").agg(
         F.expr("count(1) AS n_equal"), F.expr("min(source_file) AS first_equal_file")

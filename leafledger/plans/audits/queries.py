@@ -53,7 +53,9 @@ def audit_placeholders(spark: SparkSession, data_dir: str, root: str | None = No
     return constraints.audit_placeholders(tables, words.PLACEHOLDERS)
 
 
-def audit_subtype_exclusive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def audit_subtype_exclusive(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Count the occurrences with no, both or the wrong detail row; see ``misfiled_occurrences``."""
     misfiled = stored.misfiled_occurrences(read_legacy_store(spark, data_dir))
     misfiled = Warehouse(spark, root).replace_table("misfiled_occurrences", misfiled)
@@ -64,7 +66,9 @@ def audit_row_rules(spark: SparkSession, data_dir: str, root: str | None = None)
     """Check the older database and freshly cleaned rows; see ``rule_breaking_rows``."""
     citations, specimens = read_inputs(spark, data_dir, "citation_rows", "specimen_rows")
     flags = [*POSITION, "parse_status", "needs_review"]
-    clean = stack([clean_citations(citations).select(flags), clean_specimens(specimens).select(flags)])
+    clean = stack(
+        [clean_citations(citations).select(flags), clean_specimens(specimens).select(flags)]
+    )
     tables = read_legacy_store(spark, data_dir) | {"clean": materialize(clean, "flags")}
     rules = stored.row_rules()
     offenders = constraints.rule_breaking_rows(tables, rules)
@@ -86,13 +90,17 @@ def stale_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.stale_occurrences(*_stored_and_staged(spark, data_dir))
 
 
-def audit_row_conservation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def audit_row_conservation(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Integrate the three staged sources, and account for the rows of every file."""
     store = integrate_folder(spark, data_dir, root)
     return guarantees.audit_row_conservation(read_staged(spark, data_dir), store)
 
 
-def audit_integrated_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def audit_integrated_store(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Integrate the three staged sources, and check every key and rule of the resulting store."""
     return stored.audit_store(integrate_folder(spark, data_dir, root))
 
@@ -134,7 +142,11 @@ def review_queue(spark: SparkSession, data_dir: str, root: str | None = None) ->
     """Replace the curators' work list of flagged citations, specimens and garden-bed rows."""
     staged = read_staged(spark, data_dir, "citations", "specimens")
     staged["bed"] = read_input(spark, data_dir, "bed_rows")
-    cleaners = {"citations": clean_citations, "specimens": clean_specimens, "bed": clean_bed_inventory}
+    cleaners = {
+        "citations": clean_citations,
+        "specimens": clean_specimens,
+        "bed": clean_bed_inventory,
+    }
     clean = {source: cleaners[source](rows) for source, rows in staged.items()}
     return Warehouse(spark, root).replace_table("review_queue", cells.review_queue(clean, staged))
 

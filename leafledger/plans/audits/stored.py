@@ -75,7 +75,7 @@ def misfiled_occurrences(store: Tables) -> DataFrame:
 
 
 def audit_store(store: Tables) -> DataFrame:
-    """Run every audit on an integrated store: one ``n_violations`` per ``audit`` and ``check_name``."""
+    """Run every audit on an integrated store: ``n_violations`` by ``audit`` and ``check_name``."""
     final = {name: store[name] for name in CORE_TABLES}
     flags = [*POSITION, "parse_status", "needs_review"]
     clean = stack(store[clean_table(source)].select(flags) for source in ("citations", "specimens"))
@@ -104,7 +104,9 @@ def audit_stored_against_clean(
     Only files that both sides know are compared.
     """
     position = [f"{name} AS {origin}" for name, origin in zip(POSITION, ORIGIN, strict=True)]
-    unparseable = parse_taxon_names(spread(specimens, POSITION)).where("parse_status = 'unparseable'")
+    unparseable = parse_taxon_names(spread(specimens, POSITION)).where(
+        "parse_status = 'unparseable'"
+    )
     unidentified = occurrences.where("id_species IS NULL")
 
     qualifier = ["origin_file", "origin_row", "identification_qualifier"]
@@ -121,7 +123,9 @@ def audit_stored_against_clean(
         return lookup(found, files, ["origin_file"], ["origin_row"]).where("in_both")
 
     checks = {
-        "unidentified": differences(unparseable.selectExpr(position), unidentified.select(*ORIGIN), specimens),
+        "unidentified": differences(
+            unparseable.selectExpr(position), unidentified.select(*ORIGIN), specimens
+        ),
         "qualifier": differences(*qualified, bryophytes),
     }
     columns = ["check_name", *ORIGIN, "identification_qualifier", "side"]

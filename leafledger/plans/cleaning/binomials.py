@@ -30,6 +30,7 @@ def named_bryophytes(staged: DataFrame) -> DataFrame:
 
 def count_binomials(*staged_trees: DataFrame) -> DataFrame:
     """Count the rows per ``binomial`` as ``n_rows``, parsing each distinct spelling only once."""
-    spellings = stack(df.select("species_raw") for df in staged_trees).groupBy("species_raw").count()
+    typed = stack(df.select("species_raw") for df in staged_trees)
+    spellings = typed.groupBy("species_raw").count()
     parsed = parse_taxon_names(spellings).where("parse_status = 'ok'")
     return parsed.groupBy(binomial().alias("binomial")).agg(F.expr("sum(count) AS n_rows"))

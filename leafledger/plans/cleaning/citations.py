@@ -61,7 +61,9 @@ def control_sum_report(staged: DataFrame, added_up: DataFrame | None = None) ->
     )
     has_total = F.bool_or(is_total_candidate(_LABELS, "quantity")).alias("has_total")
     sheets = _typed(staged).groupBy(*SHEET).agg(has_total)
-    return stack([totals, sheets.where("NOT has_total").selectExpr(*SHEET, "'no_total' AS verdict")])
+    return stack(
+        [totals, sheets.where("NOT has_total").selectExpr(*SHEET, "'no_total' AS verdict")]
+    )
 
 
 def fill_down_within_sheet(staged: DataFrame) -> DataFrame:

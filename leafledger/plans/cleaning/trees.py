@@ -19,7 +19,13 @@ from leafledger.operators.tags import resolve_registration_tags
 from leafledger.runtime import spread
 
 _SPECIMEN_TEXT = ("family", "sector", "location_description", "reproductive_status")
-_SPECIES_CELLS = ("family", "species_raw", "origin", "phytogeographic_domain", "conservation_status")
+_SPECIES_CELLS = (
+    "family",
+    "species_raw",
+    "origin",
+    "phytogeographic_domain",
+    "conservation_status",
+)
 
 
 def clean_specimens(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

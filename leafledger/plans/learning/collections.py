@@ -73,7 +73,9 @@ def _hashed_kmeans(files: DataFrame, n_files: int, n_clusters: int) -> DataFrame
     # The random start follows the layout of the rows, so the layout must follow the data alone.
     n_partitions = 4 + n_files // _FILES_PER_PARTITION
     files = files.repartition(n_partitions, "source_file").sortWithinPartitions("source_file")
-    hashing = HashingTF(numFeatures=2 * _HASHED_WIDTH, binary=True, inputCol="slots", outputCol="held")
+    hashing = HashingTF(
+        numFeatures=2 * _HASHED_WIDTH, binary=True, inputCol="slots", outputCol="held"
+    )
     profiles = Normalizer(inputCol="held", outputCol="features").transform(hashing.transform(files))
     # The block solver fails when there are fewer distinct profiles than clusters.
     clustered = KMeans(k=n_clusters, seed=1, solver="row").fit(profiles).transform(profiles)
@@ -121,7 +123,9 @@ def _measure(held: DataFrame, grouping: _Grouping) -> tuple[DataFrame, int, Row]
         f"{n}, greatest(0D, 1 + {sq_length!r}D - 2 * overlap_{n} / sqrt(n_genera))"
         for n, sq_length in used.items()
     )
-    files = grouping.files.join(overlaps, "source_file").withColumn("to", F.expr(f"map({distances})"))
+    files = grouping.files.join(overlaps, "source_file").withColumn(
+        "to", F.expr(f"map({distances})")
+    )
     closest = "array_min(transform(map_entries(to), entry -> struct(entry.value, entry.key)))"
     files = files.withColumn("closest", F.expr(closest)).selectExpr(
         "source_file",

@@ -21,7 +21,7 @@ _HELD_OUT_EVERY = 5
 
 
 def data_split(target: str) -> Column:
-    """Call a row 'unlabeled' without the target, 'test' if it is held out, and 'train' otherwise."""
+    """Call a row 'unlabeled' without the target, 'test' if it is held out, and else 'train'."""
     return F.expr(
         f"""CASE WHEN {target} IS NULL THEN 'unlabeled'
                  WHEN source_row % {_HELD_OUT_EVERY} = 0 THEN 'test'
@@ -50,7 +50,9 @@ def with_estimates(
     coded = rows.withColumns({f"_{name}": F.expr(_code(cols)) for name, cols in contexts.items()})
     lookups = [
         Lookup(
-            model.where(f"context = '{name}'").selectExpr(f"code AS _{name}", f"estimate AS {name}"),
+            model.where(f"context = '{name}'").selectExpr(
+                f"code AS _{name}", f"estimate AS {name}"
+            ),
             [f"_{name}"],
         )
         for name in contexts

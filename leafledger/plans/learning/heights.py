@@ -37,15 +37,21 @@ def impute_heights(clean_beds: DataFrame) -> DataFrame:
     Each rank pulls the estimate toward its own median, the harder the more heights it has. Medians
     shrug off centimetres typed as metres. ``baseline_m`` is the median of all trees.
     """
-    rows = parse_taxon_names(clean_beds).withColumn("height_m", F.expr("if(height_m > 0, height_m, NULL)"))
+    rows = parse_taxon_names(clean_beds).withColumn(
+        "height_m", F.expr("if(height_m > 0, height_m, NULL)")
+    )
     split = data_split("height_m").alias("data_split")
     rows = rows.select(*POSITION, split, "height_m", "family", "genus", "epithet")
     rows = materialize(rows, "examples")
 
-    examples = training_examples(rows, _CONTEXTS, f"int(rint(ln(height_m) * {_LOG_STEPS})) AS steps")
+    examples = training_examples(
+        rows, _CONTEXTS, f"int(rint(ln(height_m) * {_LOG_STEPS})) AS steps"
+    )
     median = f"percentile_disc(0.5) WITHIN GROUP (ORDER BY steps) / {_LOG_STEPS}"
     estimate = F.expr(f"struct({median} AS log_m, count(1) AS n) AS estimate")
-    rows = with_estimates(rows, examples.groupBy("context", "code").agg(estimate), _CONTEXTS, POSITION)
+    rows = with_estimates(
+        rows, examples.groupBy("context", "code").agg(estimate), _CONTEXTS, POSITION
+    )
 
     rows = rows.withColumn("log_m", F.expr("overall.log_m"))
     for name, even_at in _EVEN_AT.items():

@@ -31,12 +31,15 @@ def predict_life_form(staged: DataFrame) -> DataFrame:
         {"label": F.lower(tidy("life_form")), "substrate": F.upper("substrate")}
     )
     features = ["phylum", "family", "genus", "epithet", "substrate"]
-    rows = rows.select(*BRYOPHYTE_POSITION, data_split("label").alias("data_split"), "label", *features)
+    rows = rows.select(
+        *BRYOPHYTE_POSITION, data_split("label").alias("data_split"), "label", *features
+    )
     rows = materialize(rows, "examples")
 
     votes = training_examples(rows, _CONTEXTS, "label").groupBy("context", "code", "label").count()
-    estimate = """struct(min_by(label, struct(-count, label)) AS label,
-                         2 * max(count) - sum(count) >= 2 * sqrt(sum(count)) AS is_clear) AS estimate"""
+    commonest = "min_by(label, struct(-count, label)) AS label"
+    is_clear = "2 * max(count) - sum(count) >= 2 * sqrt(sum(count)) AS is_clear"
+    estimate = f"struct({commonest}, {is_clear}) AS estimate"
     model = votes.groupBy("context", "code").agg(F.expr(estimate))
     return with_estimates(rows, model, _CONTEXTS, BRYOPHYTE_POSITION).selectExpr(
         *BRYOPHYTE_POSITION,
@@ -44,7 +47,8 @@ def predict_life_form(staged: DataFrame) -> DataFrame:
         "label",
         """coalesce(if(by_species.is_clear, by_species.label, NULL),
                     if(by_habitat.is_clear, by_habitat.label, NULL),
-                    by_genus.label, by_family.label, by_phylum.label, overall.label) AS predicted""",
+                    by_genus.label, by_family.label, by_phylum.label,
+                    overall.label) AS predicted""",
         "coalesce(by_genus.label, overall.label) AS baseline",
     )
 

@@ -32,7 +32,9 @@ def predict_life_form(spark: SparkSession, data_dir: str, root: str | None = Non
 
 def impute_heights(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Estimate a height for every garden-bed tree; see ``height_error``."""
-    predictions = heights.impute_heights(clean_bed_inventory(read_input(spark, data_dir, "bed_rows")))
+    predictions = heights.impute_heights(
+        clean_bed_inventory(read_input(spark, data_dir, "bed_rows"))
+    )
     _report(heights.held_out_error(predictions), "height_error", root)
     return predictions.drop("baseline_m")
 

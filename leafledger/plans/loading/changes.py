@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 
 from leafledger.frames import Tables
-from leafledger.model.store import CORE_TABLES, constraints_on, primary_key
+from leafledger.model.store import TABLES, constraints_on, primary_key
+from leafledger.operators.constraints import enforce_constraints
 from leafledger.operators.dimensions import (
     FIRST_SEEN,
     Dimension,
@@ -18,9 +21,9 @@ from leafledger.operators.dimensions import (
     resolve_hierarchy,
 )
 from leafledger.operators.facts import ROW_NO, Batch
-from leafledger.operators.merge import replace_by_key, rows_with_new_keys
+from leafledger.operators.merge import changed_rows, replace_by_key, rows_with_new_keys
 from leafledger.operators.ordered import even_split_points
-from leafledger.runtime import scratch_scope
+from leafledger.runtime import in_parallel, scratch_scope
 from leafledger.sources.warehouse import Changes, Release, Warehouse
 
 Load = Callable[[Tables], Changes]
@@ -31,14 +34,16 @@ WAIVED_KEYS = "waived_keys"
 
 def publish_load(warehouse: Warehouse, base: Release, changes: Changes) -> Release:
     """Publish all that a load changes if the keys of those tables hold, and otherwise nothing."""
+    draft = warehouse.write(base, changes)
     waived = base.marks.get(WAIVED_KEYS, ())
-    keys = [key for key in constraints_on(changes.tables) if key.name not in waived]
-    return warehouse.publish_checked(base, changes, keys)
+    keys = [key for key in constraints_on(draft.changed_since(base)) if key.name not in waived]
+    enforce_constraints(draft, keys)
+    return warehouse.publish(draft)
 
 
 def run_load(warehouse: Warehouse, load: Load) -> Release:
     """Run a load on the stored tables and publish it."""
-    base = warehouse.create_missing(CORE_TABLES)
+    base = warehouse.create_missing(TABLES)
     with scratch_scope(warehouse.spark):
         return publish_load(warehouse, base, load(base.filled()))
 
@@ -64,31 +69,38 @@ def dimension_changes(registry: Registry, since: int | None = None) -> Changes:
     changes = Changes()
     for dimension, entries in registry.items():
         if dimension.parents:
-            changes.replace[dimension.table] = dimension_table(registry, dimension)
-        elif entries.has_grown or entries.stored is None:
+            if any(registry[each].has_grown for each in (dimension, *dimension.parents)):
+                changes.replace[dimension.table] = dimension_table(registry, dimension)
+        elif entries.has_grown:
             new = entries.new.where(f"{FIRST_SEEN} > {since}") if since else entries.new
             changes.append[dimension.table] = as_table(new, dimension).hint("rebalance")
     return changes
 
 
 def upserts(stored: Tables, tables: Tables) -> Changes:
-    """Replace the stored rows that have the same primary key, and add the others."""
-    merged = {
-        name: replace_by_key(stored[name], rows, primary_key(name)) if name in stored else rows
-        for name, rows in tables.items()
-    }
-    return Changes(replace=merged)
+    """Upsert whole rows by primary key. A table is rewritten only if a stored row changes."""
+
+    def upsert(name: str, rows: DataFrame) -> Changes:
+        if name not in stored:
+            return Changes(append={name: rows})
+        key = primary_key(name)
+        delta, n_updates = changed_rows(stored[name], rows, key)
+        if n_updates:
+            return Changes(replace={name: replace_by_key(stored[name], delta, key)})
+        return Changes(append={name: delta})
+
+    spark = next(iter(tables.values())).sparkSession
+    return reduce(or_, in_parallel(spark, [partial(upsert, *table) for table in tables.items()]))
 
 
 def fact_changes(stored: Tables, batch: Batch, tables: Tables) -> Changes:
-    """Upsert facts by id. If all of them are new, the stored ones need not be rewritten."""
+    """Upsert facts by id. If all of them are new, the stored ones need not even be compared."""
     return upserts(stored, tables) if batch.n_known else Changes(append=dict(tables))
 
 
 def bridge_changes(stored: Tables, bridges: Tables) -> Changes:
     """Append the pairs that are not stored yet."""
-    new_pairs = {
-        name: rows_with_new_keys(stored[name], pairs, primary_key(name)) if name in stored else pairs
-        for name, pairs in bridges.items()
-    }
-    return Changes(append=new_pairs)
+    changes = Changes(append=dict(bridges))
+    for name in bridges.keys() & stored.keys():
+        changes.append[name] = rows_with_new_keys(stored[name], bridges[name], primary_key(name))
+    return changes

@@ -83,7 +83,9 @@ def route_citations(clean: DataFrame) -> DataFrame:
 
 
 def _as_citations(facts: DataFrame) -> DataFrame:
-    return facts.withColumns({"source": facts["origin_sheet"], "quantity": truncate_strict("quantity")})
+    return facts.withColumns(
+        {"source": facts["origin_sheet"], "quantity": truncate_strict("quantity")}
+    )
 
 
 # A citation counts individuals in a publication, so it is not an occurrence.

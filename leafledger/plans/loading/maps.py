@@ -59,6 +59,8 @@ def ingest_garden_maps(
 def map_summary(store: Tables) -> DataFrame:
     """Show each shape's sector and outline, and count the trees and plots attached to it."""
     attached = stack([store["specimen_shape"], store["plot_shape"]]).groupBy(*_SHAPE)
-    counts = attached.agg(F.expr("count(source_row) AS n_trees"), F.expr("count(place_id) AS n_plots"))
+    counts = attached.agg(
+        F.expr("count(source_row) AS n_trees"), F.expr("count(place_id) AS n_plots")
+    )
     shapes = store["map_shape"].select(*_SHAPE, *_SECTOR, "outline")
     return shapes.join(counts, list(_SHAPE), "left").fillna(0)

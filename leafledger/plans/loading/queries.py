@@ -38,7 +38,7 @@ def reconcile_species(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bryophyte_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the entries of the five bryophyte dimensions, with coordinates and codes as ``detail``."""
+    """List the five bryophyte dimensions, with coordinates and codes as ``detail``."""
     staged, gazetteer = read_inputs(spark, data_dir, "bryophyte_rows", "gazetteer")
     rows = with_item_lists(clean_bryophytes(staged))
     values = "life_form", "plot", "substrates", "remark_items"
@@ -110,10 +110,14 @@ def load_species_status(spark: SparkSession, data_dir: str, root: str | None = N
     return views.species_status_view(store)
 
 
-def load_species_checklist(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def load_species_checklist(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Load the range of each checklist species."""
     staged, gazetteer = read_inputs(spark, data_dir, "checklist_rows", "gazetteer")
-    load = partial(species.load_species_checklist, clean=clean_checklist(staged), gazetteer=gazetteer)
+    load = partial(
+        species.load_species_checklist, clean=clean_checklist(staged), gazetteer=gazetteer
+    )
     return views.species_range_view(run_load(Warehouse(spark, root), load), gazetteer)
 
 
@@ -137,5 +141,7 @@ def integrate_workbooks(spark: SparkSession, data_dir: str, root: str | None = N
 def load_bed_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Take the garden-bed sheets of delivered workbooks into the store, and show their trees."""
     workbooks, gazetteer = read_inputs(spark, data_dir, "workbooks", "gazetteer")
-    store = integration.integrate_workbooks(Warehouse(spark, root), workbooks, gazetteer, [BED_INVENTORY])
+    store = integration.integrate_workbooks(
+        Warehouse(spark, root), workbooks, gazetteer, [BED_INVENTORY]
+    )
     return _bed_trees(store, store[clean_table(BED_INVENTORY.source)])

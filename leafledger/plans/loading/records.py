@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leafledger.frames import Tables, stack
 from leafledger.model.columns import ORIGIN, POSITION
-from leafledger.model.store import CORE_TABLES, TABLES, TAXONOMY, rejected_table
+from leafledger.model.store import TABLES, TAXONOMY, rejected_table
 from leafledger.operators.dimensions import Dimension, Entries, Registry, get_or_create_from_arrays
 from leafledger.operators.facts import ROW_NO, Batch, assign_fact_ids, build_bridge, split_supertype
 from leafledger.plans.cleaning.jobs import awaiting_load
@@ -68,7 +68,7 @@ def load_records(warehouse: Warehouse, clean: Mapping[RecordKind, DataFrame]) ->
     together, so that the stored dimensions are matched only once. A rejected row uses no id, but
     its values still enter the dimensions.
     """
-    release = warehouse.create_missing(CORE_TABLES)
+    release = warehouse.create_missing(TABLES)
     with scratch_scope(warehouse.spark):
         batches = _identify_in_turn(release.filled(), clean)
         registry = _register(release.filled(), batches)
@@ -111,7 +111,9 @@ def _register(stored: Release, batches: Mapping[RecordKind, Batch]) -> Registry:
     dimensions = [*TAXONOMY, *dict.fromkeys(dim for kind in batches for dim in kind.dimensions)]
     last_row_no = max(batch.last_row_no for batch in batches.values())
     calls = [partial(register_rows, stored, stack(map(keys, batches)), last_row_no, dimensions)]
-    calls += [partial(register_items, stored, b.rows, kind.item_lists) for kind, b in batches.items()]
+    calls += [
+        partial(register_items, stored, b.rows, kind.item_lists) for kind, b in batches.items()
+    ]
     parts = in_parallel(stored.warehouse.spark, calls)
     return {dimension: entries for part in parts for dimension, entries in part.items()}
 
@@ -130,7 +132,9 @@ def bridges(batch: Batch, lists: ItemLists, registry: Registry) -> dict[str, Dat
     }
 
 
-def _changes(stored: Tables, kind: RecordKind, batch: Batch, registry: Registry, since: int) -> Changes:
+def _changes(
+    stored: Tables, kind: RecordKind, batch: Batch, registry: Registry, since: int
+) -> Changes:
     named = {dimension: registry[dimension] for dimension in (*TAXONOMY, *kind.dimensions)}
     so_far = {dimension: entries.until(batch.last_row_no) for dimension, entries in named.items()}
     listed = {dimension: registry[dimension] for dimension in kind.item_lists}

@@ -69,12 +69,16 @@ def load_species_status(stored: Tables, beds: DataFrame, checklists: DataFrame)
     registry, domains = in_parallel(
         beds.sparkSession,
         [
-            lambda: register_rows(stored, coded, batch.last_row_no, [*TAXONOMY, CONSERVATION_STATUS]),
+            lambda: register_rows(
+                stored, coded, batch.last_row_no, [*TAXONOMY, CONSERVATION_STATUS]
+            ),
             lambda: get_or_create_from_arrays(stored, batch.rows, "domains", DOMAIN),
         ],
     )
     species, codes = registry[SPECIES].by_key, registry[CONSERVATION_STATUS].by_key
-    status = resolve_foreign_keys(settle_status(batch.rows, [ROW_NO]), [species, codes], SPECIES_KEY)
+    status = resolve_foreign_keys(
+        settle_status(batch.rows, [ROW_NO]), [species, codes], SPECIES_KEY
+    )
     biomes = batch.rows.selectExpr(*SPECIES_KEY, "explode(domains) AS domain").distinct()
     biomes = resolve_foreign_keys(biomes, [species, domains.by_key], biomes.columns)
     pairs = biomes.selectExpr("id_species", f"{DOMAIN.id_column} AS id_domain")
@@ -93,7 +97,7 @@ def locate_places(rows: DataFrame, gazetteer: DataFrame, species: Sequence[str])
     """Split ``distribution`` into places, each once per value of the ``species`` columns.
 
     An item that the gazetteer knows, in any case, is a 'country' or a 'state', with ``place_id``
-    and ``country_id``. A country wins over a state of the same name. The rest are free-text 'area's.
+    and ``country_id``. A country wins over a state of the same name. Any other item is an 'area'.
     """
     known = gazetteer.where("kind IN ('country', 'state')").selectExpr(
         "lower(name) AS folded",

@@ -81,7 +81,12 @@ def merge_higher_taxa(stored: Tables, mentions: DataFrame) -> DataFrame:
     _, registry = _register(stored, mentions, HIGHER_TAXA)
 
     def listing(dimension: Dimension) -> DataFrame:
-        columns = [f"'{dimension.table}' AS taxon_rank", "id", f"{dimension.table} AS name", "is_new"]
+        columns = [
+            f"'{dimension.table}' AS taxon_rank",
+            "id",
+            f"{dimension.table} AS name",
+            "is_new",
+        ]
         for parent in dimension.parents:
             columns += [f"{parent.table} AS parent_name", f"{parent.id_column} AS id_parent"]
         return resolve_hierarchy(registry, dimension).selectExpr(*columns)

@@ -36,7 +36,9 @@ def classification(store: Tables) -> DataFrame:
 def classified_facts(store: Tables) -> DataFrame:
     """List occurrences and citations together, with the ids of their species and higher taxa."""
     tables = {name: store[name] for name in ("occurrence", "bibliographic_citation")}
-    facts = lookup(stack_tagged(tables, "fact_table"), classification(store), ["id_species"], ["id"])
+    facts = lookup(
+        stack_tagged(tables, "fact_table"), classification(store), ["id_species"], ["id"]
+    )
     return facts.selectExpr(
         "fact_table",
         "id",
@@ -119,7 +121,9 @@ def field_study_view(store: Tables) -> DataFrame:
 
 
 def _species_names(store: Tables) -> Lookup:
-    return Lookup(natural_keys(store, SPECIES).withColumnRenamed("id", "id_species"), ["id_species"])
+    return Lookup(
+        natural_keys(store, SPECIES).withColumnRenamed("id", "id_species"), ["id_species"]
+    )
 
 
 def species_status_view(store: Tables) -> DataFrame:
@@ -138,7 +142,7 @@ def species_status_view(store: Tables) -> DataFrame:
 
 
 def species_range_view(store: Tables, gazetteer: DataFrame) -> DataFrame:
-    """List each species' countries and states as the gazetteer has them, and its free-text areas."""
+    """List each species' countries and states as the gazetteer has them, and its other areas."""
     located = stack(
         store[f"species_{kind}"].selectExpr("id_species", f"id_{kind} AS place_id")
         for kind in ("country", "state")

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leafledger.frames import Tables, stack
 from leafledger.model.columns import ORIGIN, SPECIES_KEY
-from leafledger.model.store import CORE_TABLES, HAS_ORIGIN, TAXONOMY
+from leafledger.model.store import CORE_TABLES, HAS_ORIGIN, TAXONOMY, constraints_on
+from leafledger.operators.constraints import audit_constraints
 from leafledger.operators.facts import assign_fact_ids, fact_table
 from leafledger.operators.joins import Lookup, lookup, resolve_foreign_keys
 from leafledger.operators.merge import repeated_keys
 from leafledger.operators.ordered import split_points
-from leafledger.plans.loading.changes import WAIVED_KEYS, dimension_table, register_rows, upserts
+from leafledger.plans.loading.changes import WAIVED_KEYS, dimension_table, register_rows
 from leafledger.plans.loading.kinds import as_living
 from leafledger.plans.loading.records import identify
 from leafledger.plans.loading.taxa import tree_taxa
@@ -26,33 +28,39 @@ _RELOADED = ("id_species", "basis_of_record", "identification_qualifier")
 def adopt_taxonomy(warehouse: Warehouse, taxonomy: Tables) -> None:
     """Start a store that has no species yet from an older taxonomy, keeping every id.
 
-    Older records may point at either copy of a species that is stored twice, so both stay and
-    that key is no longer enforced. The next load repairs dangling links.
+    Older records may depend on its repeated and dangling entries, so they stay. The keys that
+    they break are no longer enforced in this store.
     """
     base = warehouse.current()
-    if not base.n_rows("species"):
-        warehouse.publish_checked(base, Changes(dict(taxonomy), marks={WAIVED_KEYS: ["species_key"]}))
+    if base.n_rows("species"):
+        return
+    broken = audit_constraints(taxonomy, constraints_on(taxonomy)).where("n_violations > 0")
+    waived = sorted(row.check_name for row in broken.collect())
+    warehouse.publish_checked(base, Changes(replace=dict(taxonomy), marks={WAIVED_KEYS: waived}))
 
 
 def reload_specimens(stored: Tables, clean: DataFrame) -> Changes:
     """Upsert clean specimens into the taxonomy and occurrences of an existing database.
 
-    ``reload_outcomes`` says of each earlier id whether it was 'updated', 'unchanged' or 'untouched'.
+    ``reload_outcomes`` says whether each earlier id was 'updated', 'unchanged' or 'untouched'.
     """
     batch = identify(stored["occurrence"], tree_taxa(clean))
     registry = register_rows(stored, batch.rows, batch.last_row_no, TAXONOMY)
-    occurrences = fact_table(as_living(batch.facts), CORE_TABLES["occurrence"], registry)
+    layout = StructType([*CORE_TABLES["occurrence"], batch.rows.schema["is_known"]])
+    loaded = fact_table(as_living(batch.facts), layout, registry)
 
     values = f"struct({', '.join(_RELOADED)})"
-    compared = stored["occurrence"].join(occurrences.selectExpr("id", f"{values} AS new"), "id", "left")
+    matched = loaded.where("is_known").selectExpr("id", f"{values} AS new")
+    compared = stored["occurrence"].join(matched, "id", "left")
     outcome = f"""CASE WHEN new IS NULL THEN 'untouched'
                        WHEN new <=> {values} THEN 'unchanged'
                        ELSE 'updated' END AS outcome"""
-    return (
-        upserts(stored, {"occurrence": occurrences})
-        | Changes(replace={"reload_outcomes": compared.selectExpr("id", outcome)})
-        | Changes(replace={rank.table: dimension_table(registry, rank) for rank in TAXONOMY})
+    tables = {rank.table: dimension_table(registry, rank) for rank in TAXONOMY}
+    tables["occurrence"] = stack(
+        [loaded.drop("is_known"), compared.where("new IS NULL").drop("new")]
     )
+    tables["reload_outcomes"] = compared.selectExpr("id", outcome)
+    return Changes(replace=tables)
 
 
 def with_reload_outcomes(store: Tables) -> DataFrame:
@@ -91,12 +99,15 @@ def lineage_view(store: Tables) -> DataFrame:
     """Join migrated facts to their origins; ``lineage_status`` says why one has none."""
     lineage = store["lineage"].withColumnRenamed("id", "id_lineage")
     duplicates = store["lineage_duplicates"].selectExpr("id", "'duplicate' AS lineage_status")
-    facts = lookup(store["occurrence"], lineage, ["id_lineage"], ["id"]).join(duplicates, "id", "left")
+    facts = store["occurrence"].join(duplicates, "id", "left")
+    facts = lookup(facts, lineage, ["id_lineage"], ["id"])
     status = F.expr("coalesce(lineage_status, if(id_lineage IS NULL, 'no_origin', 'linked'))")
     return facts.withColumn("lineage_status", status)
 
 
-def publish_sound_files(species: DataFrame, occurrences: DataFrame, satellites: DataFrame) -> Changes:
+def publish_sound_files(
+    species: DataFrame, occurrences: DataFrame, satellites: DataFrame
+) -> Changes:
     """Copy the occurrences and detail rows of the origin files in which nothing is wrong.
 
     An occurrence is bad if its species is unknown, if it lacks exactly one detail row, or if it
@@ -105,7 +116,9 @@ def publish_sound_files(species: DataFrame, occurrences: DataFrame, satellites:
     rows = _origins(occurrences)
     shared = repeated_keys(rows.where(HAS_ORIGIN), ORIGIN).withColumnRenamed("n_rows", "n_sharing")
     known = species.selectExpr("id AS id_species", "true AS is_known")
-    rows = resolve_foreign_keys(rows, [Lookup(known, ["id_species"]), Lookup(shared, ORIGIN)], ["id"])
+    rows = resolve_foreign_keys(
+        rows, [Lookup(known, ["id_species"]), Lookup(shared, ORIGIN)], ["id"]
+    )
     rows = rows.join(satellites.groupBy("id").agg(F.expr("count(1) AS n_details")), "id", "left")
     is_bad = """(id_species IS NOT NULL AND is_known IS NULL)
                 OR n_details IS DISTINCT FROM 1

@@ -34,9 +34,12 @@ def upsert_specimen_edits(spark: SparkSession, data_dir: str, root: str | None =
     staged, feed = _rows_and_edits(spark, data_dir)
     warehouse = Warehouse(spark, root)
     base = warehouse.current()
-    merged = edits.apply_edits(base.get(_SPECIMENS, staged).drop("outcome"), feed)
-    release = warehouse.publish_checked(base, Changes(replace={_SPECIMENS: merged}))
-    return release[_SPECIMENS].drop("loaded_at")
+    merged = edits.apply_edits(base.get(_SPECIMENS, staged), feed)
+    touched = merged.where("outcome <> 'kept'").select(*POSITION, "outcome")
+    tables = {_SPECIMENS: merged.drop("outcome"), "edit_outcomes": touched}
+    store = warehouse.publish_checked(base, Changes(replace=tables))
+    rows = store[_SPECIMENS].drop("loaded_at").join(store["edit_outcomes"], list(POSITION), "left")
+    return rows.fillna({"outcome": "kept"})
 
 
 def insert_new_specimens(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -46,8 +49,9 @@ def insert_new_specimens(spark: SparkSession, data_dir: str, root: str | None =
     base = warehouse.current()
     new = materialize(edits.appended_rows(base.get(_SPECIMENS, staged), feed), "appended")
     rows = new.drop("edit_id").withColumn("loaded_at", F.current_timestamp())
-    stored = base[_SPECIMENS].limit(0) if _SPECIMENS in base else staged
-    warehouse.publish_checked(base, Changes(append={_SPECIMENS: stack([stored, rows])}))
+    if _SPECIMENS not in base:
+        rows = stack([staged, rows])
+    warehouse.publish_checked(base, Changes(append={_SPECIMENS: rows}))
     return new
 
 
@@ -87,7 +91,9 @@ def merge_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_species(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the specimens to the species of the older database, adding those it lacks."""
     merged = taxa.reconcile_species(*_stored_taxa_and_mentions(spark, data_dir))
-    return merged.select("id", "id_genus", "id_author", "epithet", "infraspecific", "is_new", "n_rows")
+    return merged.select(
+        "id", "id_genus", "id_author", "epithet", "infraspecific", "is_new", "n_rows"
+    )
 
 
 def reload_specimens(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -105,11 +111,17 @@ def migrate_lineage(spark: SparkSession, data_dir: str, root: str | None = None)
     warehouse = Warehouse(spark, root)
     base = warehouse.current()
     occurrences = read_input(spark, data_dir, "stored_occurrences")
-    store = warehouse.publish_checked(base, migration.migrate_lineage(occurrences, base.get("lineage")))
-    return migration.lineage_view(store).select("id", "id_species", "id_lineage", "lineage_status", *ORIGIN)
+    store = warehouse.publish_checked(
+        base, migration.migrate_lineage(occurrences, base.get("lineage"))
+    )
+    return migration.lineage_view(store).select(
+        "id", "id_species", "id_lineage", "lineage_status", *ORIGIN
+    )
 
 
-def publish_checked_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def publish_checked_tables(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Copy the sound files of the older database into a new store, and report on every file."""
     stored_taxa, occurrences, satellites = read_inputs(spark, data_dir, *DUMP_TABLES)
     species = taxonomy_tables(stored_taxa)["species"]
@@ -118,8 +130,12 @@ def publish_checked_tables(spark: SparkSession, data_dir: str, root: str | None
     return migration.publication_report(warehouse.publish_checked(warehouse.current(), changes))
 
 
-def export_occurrence_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def export_occurrence_records(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Write the older database as flat, tab-separated records into the new folder ``root``."""
-    records = materialize(migration.occurrence_records(read_legacy_store(spark, data_dir)), "records")
+    records = materialize(
+        migration.occurrence_records(read_legacy_store(spark, data_dir)), "records"
+    )
     write_delimited(records, root or scratch_folder(spark, "export"))
     return records

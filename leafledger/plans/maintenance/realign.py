@@ -59,7 +59,9 @@ def _edited_slots(staged: DataFrame, edits: DataFrame) -> DataFrame:
     """Number the edited positions as ``slot``, with their clean cells ``before`` and ``after``."""
 
     def cells(rows: DataFrame, name: str) -> DataFrame:
-        clean = clean_specimens(rows).withColumn("name_normalized", F.expr("nullif(name_normalized, '')"))
+        clean = clean_specimens(rows).withColumn(
+            "name_normalized", F.expr("nullif(name_normalized, '')")
+        )
         return clean.select(*POSITION, F.struct(*_EVIDENCE).alias(name))
 
     after = materialize(latest_edits(edits), "edits")
@@ -70,9 +72,10 @@ def _edited_slots(staged: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def _candidates(slots: DataFrame) -> DataFrame:
-    """Propose an ``old_slot`` by values that are unique on both sides, and by how neighbours moved."""
+    """Propose an ``old_slot`` by values unique on both sides, and by how neighbours moved."""
     clues = ", ".join(
-        f"struct('{side}' AS side, '{clue}' AS clue, if({value} IS NULL, NULL, xxhash64({value})) AS code)"
+        f"struct('{side}' AS side, '{clue}' AS clue,"
+        f" if({value} IS NULL, NULL, xxhash64({value})) AS code)"
         for side in ("before", "after")
         for clue, value in (
             ("row", side),
@@ -109,10 +112,13 @@ def _best_matches(slots: DataFrame, candidates: DataFrame) -> DataFrame:
     old = slots.where("before IS NOT NULL").selectExpr(
         *SHEET, "slot AS old_slot", "source_row AS previous_row", "before"
     )
-    pairs = candidates.join(slots.select(*SHEET, "slot", "after"), "slot").join(old, [*SHEET, "old_slot"])
+    new = slots.select(*SHEET, "slot", "after")
+    pairs = candidates.join(new, "slot").join(old, [*SHEET, "old_slot"])
     points = [f"if(before.{cell} = after.{cell}, {n}, 0)" for cell, n in _EVIDENCE.items()]
     points.append(f"if(old_slot = in_step, {_IN_STEP_WITH_NEIGHBOURS}, 0)")
     points.append(f"if(before <=> after, {_ENOUGH_EVIDENCE}, 0)")
     scored = pairs.selectExpr("slot", "old_slot", "previous_row", f"{' + '.join(points)} AS score")
-    picks = latest_per_key(scored.where(f"score >= {_ENOUGH_EVIDENCE}"), ["slot"], ["score", "old_slot"])
+    picks = latest_per_key(
+        scored.where(f"score >= {_ENOUGH_EVIDENCE}"), ["slot"], ["score", "old_slot"]
+    )
     return latest_per_key(picks, ["old_slot"], ["score", "slot"]).select("slot", "previous_row")

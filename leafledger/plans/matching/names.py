@@ -1,4 +1,4 @@
-"""Misspelt and outdated species names. ``counts`` has one ``binomial`` and its ``n_rows`` per row."""
+"""Misspelt and outdated species names. ``counts`` lists each ``binomial`` with its ``n_rows``."""
 
 from __future__ import annotations
 
@@ -44,7 +44,9 @@ def cluster_name_variants(counts: DataFrame) -> DataFrame:
     names = materialize(counts, "names")
     components = connected_components(one_edit_links(names.select("binomial")))
     members = names.join(components.toDF("binomial", "cluster"), "binomial", "left")
-    members = materialize(members.withColumn("cluster", F.coalesce("cluster", "binomial")), "members")
+    members = materialize(
+        members.withColumn("cluster", F.coalesce("cluster", "binomial")), "members"
+    )
     clusters = members.groupBy("cluster").agg(
         F.expr("min_by(binomial, struct(-n_rows, binomial)) AS preferred"),
         F.expr("count(1) AS cluster_size"),

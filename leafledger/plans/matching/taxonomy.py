@@ -57,7 +57,9 @@ def _variant(*authors: str) -> Column:
     one, other = (F.lower(letters_and_numbers(author)) for author in authors)
     words = [F.regexp_extract_all(F.lower(a), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0) for a in authors]
     lacks_words = F.least(*(F.size(F.array_except(a, b)) for a, b in (words, words[::-1]))) == 0
-    allowed_edits = F.least(F.lit(2), F.greatest(F.length(one), F.length(other)) / _LETTERS_PER_TYPO)
+    allowed_edits = F.least(
+        F.lit(2), F.greatest(F.length(one), F.length(other)) / _LETTERS_PER_TYPO
+    )
     is_long_enough = F.least(F.length(one), F.length(other)) >= _MIN_ABBREVIATION
     abbreviates = is_long_enough & (one.startswith(other) | other.startswith(one))
     return (

@@ -24,7 +24,9 @@ def tag_conflicts(staged: Iterable[DataFrame]) -> DataFrame:
     rows = resolve_registration_tags(with_binomial(rows))
     rows = with_computed(rows, "tag", rows["registration_number"]).where("tag IS NOT NULL")
     mentions = rows.selectExpr("tag", "stack(2, binomial, NULL, NULL, source_file) AS (name, file)")
-    tags = mentions.groupBy("tag", "name", "file").count().groupBy(F.expr("tag AS registration_number"))
+    tags = mentions.groupBy("tag", "name", "file").count().groupBy(
+        F.expr("tag AS registration_number")
+    )
     return tags.agg(
         F.expr("count(name) AS n_binomials"),
         F.expr("min(name) AS first_binomial"),
@@ -42,15 +44,20 @@ def link_trees_by_tags(staged: Tables) -> DataFrame:
     """
     cells = {source: df.select(*POSITION, "registration_number") for source, df in staged.items()}
     rows = extract_tags(spread(stack_tagged(cells, "source"), POSITION))
-    rows = rows.selectExpr("source", *POSITION, "coalesce(blue_tag, yellow_tag) AS tag", "yellow_tag")
+    rows = rows.selectExpr(
+        "source", *POSITION, "coalesce(blue_tag, yellow_tag) AS tag", "yellow_tag"
+    )
     rows = materialize(rows.where("tag IS NOT NULL"), "tagged")
 
     components = connected_components(rows.select("tag", "yellow_tag")).toDF("tag", "tree")
     mentions = rows.selectExpr("stack(2, tag, 1, yellow_tag, 0) AS (tag, n_rows)").dropna()
-    tags = mentions.groupBy("tag").agg(F.expr("sum(n_rows) AS own_rows")).join(components, "tag", "left")
+    tags = mentions.groupBy("tag").agg(F.expr("sum(n_rows) AS own_rows"))
+    tags = tags.join(components, "tag", "left")
     tags = materialize(tags.withColumn("tree", F.coalesce("tree", "tag")), "tags")
     trees = tags.groupBy("tree").agg(
-        F.expr("min(tag) AS tree_tag"), F.expr("sum(own_rows) AS n_rows"), F.expr("count(1) AS n_tags")
+        F.expr("min(tag) AS tree_tag"),
+        F.expr("sum(own_rows) AS n_rows"),
+        F.expr("count(1) AS n_tags"),
     )
     linked = lookup(rows, lookup(tags, trees, ["tree"], ["tag"]), ["tag"], POSITION)
     return linked.select("source", *POSITION, "tree_tag", "n_rows", "n_tags")

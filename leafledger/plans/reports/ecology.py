@@ -35,4 +35,6 @@ def species_cooccurrence(records: DataFrame) -> DataFrame:
     members = materialize(members, "samples")
     n_samples = members.agg(F.count_distinct("sample")).scalar()
     pairs = recurring_pairs(members).withColumnsRenamed({"a": "binomial_a", "b": "binomial_b"})
-    return pairs.withColumn("lift", F.expr("double(n_both)") * n_samples / F.expr("double(n_a) * n_b"))
+    return pairs.withColumn(
+        "lift", F.expr("double(n_both)") * n_samples / F.expr("double(n_a) * n_b")
+    )

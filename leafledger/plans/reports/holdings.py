@@ -36,12 +36,15 @@ def citation_family_summary(clean_citations: DataFrame) -> DataFrame:
 
 def taxon_source_coverage(named: Tables) -> DataFrame:
     """Count each binomial's rows per source, and say whether it is cited, held or both."""
-    rows = stack_tagged({s: df.select("binomial", "source_file") for s, df in named.items()}, "source")
+    rows = stack_tagged(
+        {s: df.select("binomial", "source_file") for s, df in named.items()}, "source"
+    )
     per_file = rows.groupBy("binomial", "source_file").agg(
         *(F.expr(f"count_if(source = '{source}') AS n_{source}") for source in named)
     )
     counts = per_file.groupBy("binomial").agg(
-        *(F.expr(f"sum(n_{source}) AS n_{source}") for source in named), F.expr("count(1) AS n_files")
+        *(F.expr(f"sum(n_{source}) AS n_{source}") for source in named),
+        F.expr("count(1) AS n_files"),
     )
     coverage = """CASE WHEN n_citations = 0 THEN 'held_only'
                        WHEN n_bryophytes + n_specimens = 0 THEN 'cited_only'
@@ -101,17 +104,18 @@ def threatened_holdings(clean_specimens: DataFrame, status: DataFrame) -> DataFr
 
 def regional_richness(places: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Count each country's species, those found nowhere else, and the states that have any."""
-    countries = gazetteer.where("kind = 'country'").selectExpr("place_id AS country_id", "name AS country")
+    countries = gazetteer.where("kind = 'country'").selectExpr(
+        "place_id AS country_id", "name AS country"
+    )
     found = lookup(places.dropna(subset="epithet"), countries, ["country_id"], ["genus", "epithet"])
     # A species is in no more places than the gazetteer has, which bounds both sets.
     ranges = found.dropna(subset="country").groupBy("genus", "epithet").agg(
         F.expr("collect_set(country_id) AS countries"),
         F.expr("collect_set(if(kind = 'state', struct(country_id, place_id), NULL)) AS states"),
     )
+    whole = "transform(countries, id -> named_struct('country_id', id, 'place_id', bigint(NULL)))"
     mentions = ranges.selectExpr(
-        "size(countries) = 1 AS is_exclusive",
-        """inline(transform(countries, id -> named_struct('country_id', id, 'place_id', bigint(NULL)))
-                  || states)""",
+        "size(countries) = 1 AS is_exclusive", f"inline({whole} || states)"
     )
     counts = mentions.groupBy("country_id").agg(
         F.expr("count_if(place_id IS NULL) AS n_species"),

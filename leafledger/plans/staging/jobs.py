@@ -68,7 +68,9 @@ def unmapped_column_report(
 ) -> DataFrame:
     """Count, per sheet and header, the cells that staging drops and the rows lost with them."""
     pieces = materialize(ingest_workbooks(workbooks), "workbooks")
-    cells = stack(unmapped_cells(accepted_pieces(pieces, lay), list(lay.headers)) for lay in layouts)
+    cells = stack(
+        unmapped_cells(accepted_pieces(pieces, lay), list(lay.headers)) for lay in layouts
+    )
     per_row = cells.groupBy(*POSITION, "header", "row_lost").count()
     return per_row.groupBy("source_sheet", "header").agg(
         F.expr("sum(count) AS n_cells"),

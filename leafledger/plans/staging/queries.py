@@ -16,7 +16,9 @@ from leafledger.sources.inputs import read_input
 from leafledger.sources.warehouse import Warehouse
 
 
-def _stage(spark: SparkSession, data_dir: str, root: str | None, layout: layouts.Layout) -> DataFrame:
+def _stage(
+    spark: SparkSession, data_dir: str, root: str | None, layout: layouts.Layout
+) -> DataFrame:
     delivered = read_input(spark, data_dir, "workbooks")
     release = jobs.stage_workbooks(Warehouse(spark, root), delivered, [layout])
     return release[staging_table(layout.source)].drop("loaded_at")

@@ -135,13 +135,18 @@ def input_bytes(df: DataFrame) -> int | None:
     return None if _UNKNOWN_SIZE in sizes else sum(sizes)
 
 
-def task_count(df: DataFrame) -> int:
-    """Choose how many tasks should share a frame: all cores, and more as the data grows."""
+def task_count(df: DataFrame, *, all_cores: bool = False, fan_out: int = 1) -> int:
+    """Choose how many tasks should share a frame: one per core, and more as the data grows.
+
+    A small input gets fewer, unless ``all_cores`` is set. ``fan_out`` is the factor by which
+    the tasks will multiply the data.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(df)
     if size is None:
         return cores
-    return max(1, min(cores, size // MIN_TASK_BYTES), min(MAX_TASKS, size // MAX_TASK_BYTES))
+    busy_cores = cores if all_cores else min(cores, size // MIN_TASK_BYTES)
+    return max(1, busy_cores, min(MAX_TASKS, size * fan_out // MAX_TASK_BYTES))
 
 
 def spread(df: DataFrame, identity: Sequence[str]) -> DataFrame:

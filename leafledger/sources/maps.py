@@ -32,5 +32,6 @@ def unpack_maps(files: DataFrame) -> DataFrame:
         F.expr(f"max(if(endswith(lower(file_path), '.{kind}'), content, NULL)) AS {kind}")
         for kind in ("shp", "dbf")
     )
-    maps = files.groupBy(F.regexp_replace("file_path", r"\.\w+\z", "").alias("map_name")).agg(*parts)
+    name = F.regexp_replace("file_path", r"\.\w+\z", "").alias("map_name")
+    maps = files.groupBy(name).agg(*parts)
     return maps.mapInArrow(shp.unpack_batches, from_arrow_schema(pa.schema(shp.SHAPE)))

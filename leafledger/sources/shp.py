@@ -30,11 +30,13 @@ _POLYGON_TYPES = (5, 15, 25)
 
 
 def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``map_name``, ``shp`` and ``dbf`` into shapes; a damaged map gives one of nulls."""
+    """Turn rows of ``map_name``, ``shp`` and ``dbf`` into shapes; a damaged map gives nulls."""
     for batch in batches:
         for name, shp, dbf in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             try:
-                pairs = enumerate(zip(_attributes(dbf or b""), _polygons(shp or b""), strict=True), 1)
+                pairs = enumerate(
+                    zip(_attributes(dbf or b""), _polygons(shp or b""), strict=True), 1
+                )
                 shapes = [(name, n, cells, rings) for n, (cells, rings) in pairs if cells and rings]
             except (struct.error, ValueError):
                 shapes = [(name, None, None, None)]

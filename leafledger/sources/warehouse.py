@@ -21,7 +21,13 @@ from pyspark.sql.types import StructType
 from leafledger.frames import Tables, constant_frame
 from leafledger.model.columns import LONG, TEXT, schema
 from leafledger.operators.constraints import Constraint, enforce_constraints
-from leafledger.runtime import hadoop_path, in_parallel, literal_path, scratch_folder, write_observed
+from leafledger.runtime import (
+    hadoop_path,
+    in_parallel,
+    literal_path,
+    scratch_folder,
+    write_observed,
+)
 
 log = logging.getLogger(__name__)
 
@@ -102,6 +108,11 @@ class Release(Mapping[str, DataFrame]):
     def n_rows(self, name: str) -> int:
         return self.tables[name].n_rows if name in self.tables else 0
 
+    def changed_since(self, earlier: Release) -> list[str]:
+        """List the tables that were rewritten, or gained rows, after an earlier release."""
+        folders = {name: table.folders for name, table in earlier.tables.items()}
+        return [name for name, table in self.tables.items() if table.folders != folders.get(name)]
+
     def filled(self) -> Release:
         """Leave out the empty tables, so that a job can skip the work of matching against them."""
         tables = {name: table for name, table in self.tables.items() if table.n_rows}

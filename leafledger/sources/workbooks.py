@@ -114,8 +114,8 @@ def _problems(layouts: Sequence[Layout]) -> Column:
     nothing = F.expr("string(NULL)")
 
     def problem(name: str, sheet: Column = nothing, header: Column = nothing) -> Column:
-        fields = F.lit("source_sheet"), sheet, F.lit("header"), header, F.lit("problem"), F.lit(name)
-        return F.named_struct(*fields)
+        fields = {"source_sheet": sheet, "header": header, "problem": F.lit(name)}
+        return F.struct(*(value.alias(field) for field, value in fields.items()))
 
     def of_sheet(layout: Layout, sheet: Column) -> Column:
         found = F.map_values(F.try_element_at("headers", sheet))
@@ -140,7 +140,9 @@ def accepted_pieces(pieces: DataFrame, layout: Layout) -> DataFrame:
     """Keep a source's sheets, from the workbooks in which none of them has a problem."""
     own = (pieces["kind"] == layout.kind) & pieces["source_sheet"].isin(list(layout.sheets))
     accepted = pieces.where(own & (F.size(_problems([layout])) == 0))
-    return accepted.selectExpr("source_file", "source_sheet", "headers[source_sheet] AS header", "rows")
+    return accepted.selectExpr(
+        "source_file", "source_sheet", "headers[source_sheet] AS header", "rows"
+    )
 
 
 def _body_rows(accepted: DataFrame, *carried: str) -> DataFrame:

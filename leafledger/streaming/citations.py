@@ -23,7 +23,7 @@ def track_control_sums(staged: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
 
 def _parts(batch: DataFrame) -> DataFrame:
-    """Add up each sheet's ordinary rows. A possible total stays apart, as it may be the last row."""
+    """Add up each sheet's ordinary rows. A possible total stays apart, as it may be the last."""
     rows = batch.withColumn("quantity", parse_quantity("quantity"))
     is_candidate = is_total_candidate(["family", "species_raw"], "quantity")
     rows = rows.withColumn("total_row", F.when(is_candidate, rows["source_row"]))

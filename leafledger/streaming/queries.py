@@ -16,15 +16,19 @@ from leafledger.streaming import citations, specimens, workbooks
 from leafledger.streaming.sink import catch_up
 
 
-def stream_stage_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_stage_workbooks(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Stage delivered workbooks, and show the current version and the rows of each file."""
     warehouse = Warehouse(spark, root)
     catch_up(workbooks.stage_workbooks(stream_input(spark, data_dir, "workbooks"), warehouse))
     return workbooks.staged_files(warehouse.current())
 
 
-def stream_upsert_specimens(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Clean the staged specimens once, apply the edit feed, and show every tree as it now stands."""
+def stream_upsert_specimens(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Clean the staged specimens once, apply the edit feed, and show the current trees."""
     warehouse = Warehouse(spark, root)
     if clean_table("specimens") not in warehouse.current():
         clean_sources(warehouse, read_staged(spark, data_dir, "specimens"))
@@ -42,7 +46,9 @@ def stream_upsert_specimens(spark: SparkSession, data_dir: str, root: str | None
     )
 
 
-def stream_species_registry(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_species_registry(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Hand out lasting species ids as specimen rows arrive."""
     warehouse = Warehouse(spark, root)
     catch_up(specimens.register_species(stream_input(spark, data_dir, "specimen_rows"), warehouse))
@@ -54,12 +60,16 @@ def stream_daily_review_counts(
 ) -> DataFrame:
     """Count each day's edits once, however often and however late they are delivered."""
     warehouse = Warehouse(spark, root)
-    catch_up(specimens.count_daily_edits(stream_input(spark, data_dir, "specimen_edits"), warehouse))
+    catch_up(
+        specimens.count_daily_edits(stream_input(spark, data_dir, "specimen_edits"), warehouse)
+    )
     return warehouse.current()[specimens.DAILY_EDITS]
 
 
 def stream_control_sums(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Say of each citation sheet whether it adds up to its closing total."""
     warehouse = Warehouse(spark, root)
-    catch_up(citations.track_control_sums(stream_input(spark, data_dir, "citation_rows"), warehouse))
+    catch_up(
+        citations.track_control_sums(stream_input(spark, data_dir, "citation_rows"), warehouse)
+    )
     return warehouse.current()[citations.CLOSING_TOTALS]

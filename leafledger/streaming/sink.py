@@ -20,7 +20,7 @@ def publish_batches(
     step: Step,
     condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataStreamWriter:
-    """Prepare a stream that publishes what ``step`` makes of each batch; set a trigger and start it.
+    """Prepare a stream that publishes what ``step`` makes of each batch, ready to be started.
 
     A batch is reduced by ``condense`` and read just once. Its number is published together with
     its changes, so a batch that Spark replays after a stop is recognised and skipped.

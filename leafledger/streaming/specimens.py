@@ -46,7 +46,7 @@ def upsert_specimens(edits: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 
 
 def current_specimens(release: Tables) -> DataFrame:
-    """Read the clean specimens with all published edits applied; ``edit_id`` is null without one."""
+    """Read the clean specimens with all published edits applied, and their ``edit_id`` if any."""
     edited = release[EDITED_SPECIMENS]
     untouched = release[clean_table("specimens")].join(edited, list(POSITION), "anti")
     return stack([edited, untouched.drop("cleaned_at")])
@@ -77,7 +77,7 @@ def register_species(staged: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 
 
 def count_daily_edits(edits: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Count the edits of each UTC day, the doubtful ones, and those that took over a day to arrive."""
+    """Count each UTC day's edits, the doubtful ones, and those that took over a day to arrive."""
     judged = clean_specimens(edits, keep=[*EDIT_ORDER, "received_at"]).selectExpr(
         "edit_id",
         f"date_from_unix_date(int(floor(unix_micros(edited_at) / {_DAY_MICROS}))) AS edit_day",

@@ -30,7 +30,7 @@ DELIVERIES = "workbook_deliveries"
 def stage_workbooks(
     workbooks: DataFrame, warehouse: Warehouse, layouts: Sequence[Layout] = CORE_LAYOUTS
 ) -> DataStreamWriter:
-    """Keep the staging tables, and the list of refused workbooks, as one batch run would leave them.
+    """Keep the staging tables and the refused workbooks as one batch run would leave them.
 
     A newer version of a base name takes out the rows of the older one, even if it is refused
     itself. An older version that comes late changes no staging table.
@@ -72,7 +72,9 @@ def staged_files(release: Tables, layouts: Sequence[Layout] = CORE_LAYOUTS) -> D
     """Show each base name's current version, its number of versions and its staged rows."""
     version = f"struct({', '.join(VERSION_ORDER)})"
     rows = [
-        release[staging_table(layout.source)].selectExpr("source_file", f"'{layout.source}' AS source")
+        release[staging_table(layout.source)].selectExpr(
+            "source_file", f"'{layout.source}' AS source"
+        )
         for layout in layouts
     ]
     counts = stack(rows).groupBy("source_file").agg(

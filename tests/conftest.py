@@ -16,10 +16,10 @@ def spark(tmp_path_factory):
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            # Many tiny jobs: small pages and the quick compiler save most of their overhead.
+            # Many tiny jobs: each task would otherwise clear a large memory page.
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
         },
     )
     yield session

@@ -40,7 +40,9 @@ def workbook(sheets, *, shared=True):
         parts[part] = f"<worksheet {_MAIN}><sheetData>{content}</sheetData></worksheet>"
         tabs += f'<sheet name={quoteattr(name)} sheetId="{n + 1}" r:id="r{n}"/>'
         links += f'<Relationship Id="r{n}" Type="{_LINKS}/worksheet" Target="{part}"/>'
-    parts["workbook.xml"] = f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
+    parts[
+        "workbook.xml"
+    ] = f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
     parts["_rels/workbook.xml.rels"] = f"<Relationships {_PACKAGE}>{links}</Relationships>"
     parts["sharedStrings.xml"] = f"<sst {_MAIN}>{''.join(strings)}</sst>"
 
@@ -55,7 +57,9 @@ def filled(layout, *records):
     """Give each sheet of a layout its headers, and the first sheet some dicts of cells too."""
     first, *others = layout.sheets
     body = [[record.get(name) for name in layout.cells] for record in records]
-    return {first: [list(layout.headers), *body]} | {name: [list(layout.headers)] for name in others}
+    return {first: [list(layout.headers), *body]} | {
+        name: [list(layout.headers)] for name in others
+    }
 
 
 def shapefile(fields, shapes):
@@ -65,7 +69,9 @@ def shapefile(fields, shapes):
         *firsts, n_points = accumulate(map(len, rings), initial=0)
         numbers = [value for ring in rings for point in ring for value in point]
         layout = f"<i32x2i{len(rings)}i{len(numbers)}d"
-        record = struct.pack(layout, 5, len(rings), n_points, *firsts, *numbers) if rings else bytes(4)
+        record = struct.pack(
+            layout, 5, len(rings), n_points, *firsts, *numbers
+        ) if rings else bytes(4)
         body += struct.pack(">2i", number, len(record) // 2) + record
         table += b" " + b"".join(value.encode().ljust(width) for value in values)
     head = struct.pack("<B3xIHH20x", 3, len(shapes), 33 + 32 * len(fields), 1 + width * len(fields))

@@ -11,27 +11,114 @@ FAMILIES = ["Fabaceae", "Moraceae", "FABACEAE", "Myrt  aceae", "-", "na", "Na",
 NAMES = [
     *["Inga vera Willd."] * 8,
     *["Inga vera Willd", "Inga vera L.", "Inga verra", "Inga fera", "Ingá vero", "Inga veraxy"],
-    *["Inga cf vera", "Inga aff. vera ( L. ) K. - L. Mart.", "Inga cf.", "Inga cf. Vera", "Inga cf cf"],
-    *["Inga", "Inga sp", "Inga sp.", "Inga sp. 1", "Inga spp.", "Inga cf. sp.", "inga vera", "INGA"],
+    *[
+        "Inga cf vera",
+        "Inga aff. vera ( L. ) K. - L. Mart.",
+        "Inga cf.",
+        "Inga cf. Vera",
+        "Inga cf cf",
+    ],
+    *[
+        "Inga",
+        "Inga sp",
+        "Inga sp.",
+        "Inga sp. 1",
+        "Inga spp.",
+        "Inga cf. sp.",
+        "inga vera",
+        "INGA",
+    ],
     *["Ficus elastica Roxb.", "Ficus  elastica\xa0Roxb.", "Ficus microcarpa L. f. var. nitida"],
-    *["Ficus alba (L.) Sm. var. alba", "Ficus alba subsp. a-b Sm.", "Ficus alba évar. x", "Ficus alba.f. b"],
+    *[
+        "Ficus alba (L.) Sm. var. alba",
+        "Ficus alba subsp. a-b Sm.",
+        "Ficus alba évar. x",
+        "Ficus alba.f. b",
+    ],
     *["Ficus alba forma", "Ficus alba plataforma x forma Y", "Ficus × alba", "Ficus rosa-alba L."],
-    *["Morfo-Espécie 1", "MORFO-ESPÉCIE  02", "morfo-especie 3", "Morfo-Espécie", "Morfo-Espécie 1a"],
-    *["Inga\N{COMBINING ACUTE ACCENT} vera", "Árvore grande " + "e alta " * 400, "???", "sem id", "NA"],
+    *[
+        "Morfo-Espécie 1",
+        "MORFO-ESPÉCIE  02",
+        "morfo-especie 3",
+        "Morfo-Espécie",
+        "Morfo-Espécie 1a",
+    ],
+    *[
+        "Inga\N{COMBINING ACUTE ACCENT} vera",
+        "Árvore grande " + "e alta " * 400,
+        "???",
+        "sem id",
+        "NA",
+    ],
 ]
 TAGS = [
     *["0015", "15", "0000", "LACRE AZUL 0015", "azul-16", "Azul - 17 azul 18", "AZUL x AZUL19"],
-    *["RBRv20", "rbrv  21", "RBRv20 (LACRE AZUL 0015)", "RBRv21 azul 16", "RBRv21 azul 17", "RBRv000 azul 15"],
+    *[
+        "RBRv20",
+        "rbrv  21",
+        "RBRv20 (LACRE AZUL 0015)",
+        "RBRv21 azul 16",
+        "RBRv21 azul 17",
+        "RBRv000 azul 15",
+    ],
     *["RBRv22 caído", "n/A", "Na", "12-34", "\N{ARABIC-INDIC DIGIT THREE}"],
 ]
 SECTORS = ["Q1", "Q1", "q1", "3.0", "3", "-3.0", "3.00", "Q  2", "n/a", "Sem Identificação"]
-QUANTITIES = ["1", "2", "3", "0", "-2.5", "+.5", "4.", "1e2", "1e999", "NaN", "1,5", "1d", "0x1p3", "dez"]
-HEIGHTS = ["2,5", "3", "2.75", "4", "3,5", "250", "0", "-1", "0,1", "15124", "15125,0", "alta", "1,2,3"]
+QUANTITIES = [
+    "1",
+    "2",
+    "3",
+    "0",
+    "-2.5",
+    "+.5",
+    "4.",
+    "1e2",
+    "1e999",
+    "NaN",
+    "1,5",
+    "1d",
+    "0x1p3",
+    "dez",
+]
+HEIGHTS = [
+    "2,5",
+    "3",
+    "2.75",
+    "4",
+    "3,5",
+    "250",
+    "0",
+    "-1",
+    "0,1",
+    "15124",
+    "15125,0",
+    "alta",
+    "1,2,3",
+]
 REMARKS = [
-    *["acro; c/ esp;acro", "ACRO [ fotos ]", "macro; pleuro_1;pleuro", "c/ espécie", "c . esp; cesp;c  esp"],
-    *["Poste de cimento", "cimento de placa do pau-brasil e pau brasil x; paubrasil", ";;", "Área;zona"],
+    *[
+        "acro; c/ esp;acro",
+        "ACRO [ fotos ]",
+        "macro; pleuro_1;pleuro",
+        "c/ espécie",
+        "c . esp; cesp;c  esp",
+    ],
+    *[
+        "Poste de cimento",
+        "cimento de placa do pau-brasil e pau brasil x; paubrasil",
+        ";;",
+        "Área;zona",
+    ],
+]
+PLACES = [
+    "Brasil",
+    "BRASIL, peru",
+    "Bahia,  São   Paulo",
+    "na, ,NA",
+    "Lima,trópicos",
+    "Órfão",
+    "Geórgia",
 ]
-PLACES = ["Brasil", "BRASIL, peru", "Bahia,  São   Paulo", "na, ,NA", "Lima,trópicos", "Órfão", "Geórgia"]
 
 GAZETTEER = [
     (1, "country", "Brasil"),
@@ -70,7 +157,9 @@ def write_odd_tables(folder, seed=1):
         return pick(PADDING) + pick(values) + pick(PADDING)
 
     def staged(sheets, n_rows, cells):
-        places = [(f, s, row) for f in FILES for s in sheets for row in range(2, 120 // len(sheets))]
+        places = [
+            (f, s, row) for f in FILES for s in sheets for row in range(2, 120 // len(sheets))
+        ]
         return [(*place, *cells(), at(pick(range(99)))) for place in chance.sample(places, n_rows)]
 
     def specimen():
@@ -85,7 +174,20 @@ def write_odd_tables(folder, seed=1):
             cell(["M", "h", "Musgos", "X"]),
             cell(FAMILIES),
             cell(["Bryum", "Inga", "Sphagnum x"], 0.3),
-            cell(["B. alba", "vera", "cf.alba", "B.cf alba", "aff.", "B. sp.", "cf cf x", "a b. c", ".x", "affinis"]),
+            cell(
+                [
+                    "B. alba",
+                    "vera",
+                    "cf.alba",
+                    "B.cf alba",
+                    "aff.",
+                    "B. sp.",
+                    "cf cf x",
+                    "a b. c",
+                    ".x",
+                    "affinis",
+                ]
+            ),
             cell(["L.", "L", "Willd."]),
             cell(["tufo", "Tufo", "trama"]),
             cell(["RZ", "s + rz+S", "Solo+S", "x  y+x y", "+", "TD+zz+zz"], 0.7),
@@ -100,15 +202,28 @@ def write_odd_tables(folder, seed=1):
     def about_species():
         origin = cell(["Nativa", "EXÓTICO", "exotica", "Sem Id"], 0.4)
         biomes = cell(["Mata, Cerrado", "cerrado,\xa0Mata,,nA", "NA", "sem id, Pampa"])
-        return cell(FAMILIES), cell(NAMES), origin, biomes, cell(["vu", "EN", "lc", "na", "cr"], 0.5)
+        return cell(FAMILIES), cell(NAMES), origin, biomes, cell(
+            ["vu", "EN", "lc", "na", "cr"], 0.5
+        )
 
     specimens = staged(["Espécimes"], 300, specimen)
     edits = [
-        (n, pick(FILES), "Espécimes", pick([2, 3, 4, 5, 200]), *specimen(), at(n % 7 * 9), at(n % 90))
+        (
+            n,
+            pick(FILES),
+            "Espécimes",
+            pick([2, 3, 4, 5, 200]),
+            *specimen(),
+            at(n % 7 * 9),
+            at(n % 90),
+        )
         for n in range(80)
     ]
     edits += [(100 + n, *row[:-1], at(1), at(25)) for n, row in enumerate(specimens[:5])]
-    totals = [("t.xlsx", "T", 2, "Fabaceae", "Inga vera", "2"), ("t.xlsx", "T", 3, " ", None, "2.0")]
+    totals = [
+        ("t.xlsx", "T", 2, "Fabaceae", "Inga vera", "2"),
+        ("t.xlsx", "T", 3, " ", None, "2.0"),
+    ]
     totals += [("u.xlsx", "U", 2, None, "Inga vera", None)]
 
     ids = [None, *range(1, 9), 77]
@@ -123,9 +238,15 @@ def write_odd_tables(folder, seed=1):
         "specimen_rows": specimens,
         "specimen_edits": edits + edits[:9] + edits[:3],
         "bryophyte_rows": staged(["Briófitas"], 300, bryophyte),
-        "citation_rows": staged(["Livro", "Catálogo", ""], 300, citation) + [(*r, at(0)) for r in totals],
-        "bed_rows": staged(["Canteiro"], 200, lambda: (*about_species(), cell(TAGS), cell(SECTORS), cell(HEIGHTS))),
-        "checklist_rows": staged(["Lista"], 80, lambda: (*about_species(), cell(["S", "NÃO", "talvez"]), cell(PLACES))),
+        "citation_rows": staged(
+            ["Livro", "Catálogo", ""], 300, citation
+        ) + [(*r, at(0)) for r in totals],
+        "bed_rows": staged(
+            ["Canteiro"], 200, lambda: (*about_species(), cell(TAGS), cell(SECTORS), cell(HEIGHTS))
+        ),
+        "checklist_rows": staged(
+            ["Lista"], 80, lambda: (*about_species(), cell(["S", "NÃO", "talvez"]), cell(PLACES))
+        ),
         "stored_taxa": [
             (n, rank, pick(ids), pick(ids), pick(names), pick([None, None, None, "", "var. alba"]))
             for rank, names in taxon_names.items()

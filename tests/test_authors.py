@@ -15,7 +15,16 @@ def test_each_rarer_spelling_is_compared_with_the_commonest(spark):
         ("L.", "Lam."): "conflict",
         ("Sm.", "Sw."): "conflict",
     }
-    mentions = [("Inga", str(n), None, a) for n, (usual, rare) in enumerate(cases) for a in (usual, usual, rare, None)]
+    mentions = [
+        ("Inga", str(n), None, a)
+        for n, (usual, rare) in enumerate(cases)
+        for a in (usual, usual, rare, None)
+    ]
     mentions += [("Inga", "sola", None, "L.")]
-    found = classify_author_variants(frame(spark, "genus string, epithet string, infraspecific string, author string", mentions))
-    assert {(usual, rare): kind for usual, rare, kind in rows(found, "commonest_author", "author", "variant")} == cases
+    found = classify_author_variants(
+        frame(spark, "genus string, epithet string, infraspecific string, author string", mentions)
+    )
+    assert {
+        (usual, rare): kind
+        for usual, rare, kind in rows(found, "commonest_author", "author", "variant")
+    } == cases

@@ -19,10 +19,14 @@ def test_a_row_is_blank_only_if_all_chosen_cells_are_null(spark):
 def test_nan_is_missing_but_zero_is_not(spark):
     df = frame(spark, "text string, number double", [(" a  b ", 0.0), ("\t", math.nan)])
     assert rows(cleanse.normalize_missing(df, df.columns)) == [(None, None), ("a  b", 0.0)]
-    assert rows(cleanse.normalize_missing(df, ["text"], collapse=True), "text") == [(None,), ("a b",)]
+    assert rows(
+        cleanse.normalize_missing(df, ["text"], collapse=True), "text"
+    ) == [(None,), ("a b",)]
 
 
-@pytest.mark.parametrize(("ignore_case", "left"), [(False, [(None,), ("Na",)]), (True, [(None,)] * 2)])
+@pytest.mark.parametrize(
+    ("ignore_case", "left"), [(False, [(None,), ("Na",)]), (True, [(None,)] * 2)]
+)
 def test_sentinels(spark, ignore_case, left):
     df = frame(spark, "a string", [("NA",), ("Na",)])
     assert rows(cleanse.null_sentinels(df, {"a": ["NA"]}, ignore_case=ignore_case)) == left
@@ -49,7 +53,13 @@ def test_a_batch_is_cast_by_name(spark):
 
 @pytest.mark.parametrize(
     ("column", "value"),
-    [("height double", math.nan), ("note double", math.nan), ("id string", "x"), ("id double", 1e30), ("height string", "NaN")],
+    [
+        ("height double", math.nan),
+        ("note double", math.nan),
+        ("id string", "x"),
+        ("id double", 1e30),
+        ("height string", "NaN"),
+    ],
 )
 def test_values_that_do_not_convert_fail_the_job(spark, column, value):
     with pytest.raises(PySparkException, match="is not a valid"):

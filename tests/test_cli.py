@@ -17,15 +17,28 @@ INGA = {"family": "Fabaceae", "species_raw": "Inga vera L."}
 SHEETS = {
     "bryophyte": filled(
         replace(layouts.BRYOPHYTES, sheets=["Musgos"]),
-        {"plot": "1.0", "sample": "7", "phylum": "M", "family": "Bryaceae", "genus": "Bryum", "substrate": "S+RZ"},
+        {
+            "plot": "1.0",
+            "sample": "7",
+            "phylum": "M",
+            "family": "Bryaceae",
+            "genus": "Bryum",
+            "substrate": "S+RZ",
+        },
         {"genus": "Bryum", "epithet": "B. cf. album", "remark": "acro"},
         {"remark": "nada"},
     ),
     "arboretum": filled(layouts.CITATIONS, INGA | {"quantity": "2"}, {"quantity": "2.0"})
     | filled(layouts.SPECIMENS, INGA | {"sector": "Q1", "reproductive_status": "N/A"})
     | filled(layouts.BED_INVENTORY, INGA | {"sector_location": "Q1", "height": "2,5"}),
-    "field_study": filled(layouts.TREE_CENSUS, INGA | {"sector": "Q2", "diameter": "30,5", "height": "-1"})
-    | filled(layouts.FLOWER_VISITS, INGA | {"sector": "Q1", "pollinator": " Abelha", "visits": "3.0"}, INGA),
+    "field_study": filled(
+        layouts.TREE_CENSUS, INGA | {"sector": "Q2", "diameter": "30,5", "height": "-1"}
+    )
+    | filled(
+        layouts.FLOWER_VISITS,
+        INGA | {"sector": "Q1", "pollinator": " Abelha", "visits": "3.0"},
+        INGA,
+    ),
 }
 
 
@@ -43,7 +56,7 @@ def store(spark, tmp_path_factory):
 
 
 def test_all_sources_share_one_taxonomy_and_one_sequence_of_occurrences(store):
-    columns = "id", "family", "genus", "epithet", "plot", "sample", "substrates", "remarks", "sector"
+    columns = "id family genus epithet plot sample substrates remarks sector".split()
     assert rows(views.occurrence_view(store), *columns) == [
         (1, None, "Bryum", None, "1", 7, "Raiz de árvore+Solo", None, None),
         (2, None, "Bryum", "album", "1", 7, "Raiz de árvore+Solo", "acrocárpico", None),
@@ -51,7 +64,9 @@ def test_all_sources_share_one_taxonomy_and_one_sequence_of_occurrences(store):
         (4, "Fabaceae", "Inga", "vera", None, None, None, None, "Q1"),
         (5, "Fabaceae", "Inga", "vera", None, None, None, None, "Q2"),
     ]
-    assert rows(store["bibliographic_citation"], "id_species", "source", "quantity") == [(3, "Monografia", 2)]
+    assert rows(
+        store["bibliographic_citation"], "id_species", "source", "quantity"
+    ) == [(3, "Monografia", 2)]
     assert rows(store["occurrence_arboretum"], "id", "height_m") == [(3, None), (4, 2.5), (5, None)]
 
 
@@ -81,7 +96,11 @@ def test_the_audit_finds_only_the_filler_word(spark, store, tmp_path):
 def test_a_table_is_exported_in_source_order(store, tmp_path):
     output = ["--output", str(tmp_path / "out"), "--format", "tsv"]
     main(["table", "clean_bryophytes", "--warehouse", store.warehouse.root, *output])
-    lines = [line for part in sorted(tmp_path.glob("out/*.csv")) for line in part.read_text("utf-8").splitlines()]
+    lines = [
+        line
+        for part in sorted(tmp_path.glob("out/*.csv"))
+        for line in part.read_text("utf-8").splitlines()
+    ]
     assert [line.split("\t")[1] for line in lines] == ["source_row", "2", "3", "4"]
 
 

@@ -17,7 +17,10 @@ def test_differences_count_repeats_unless_asked_not_to(spark):
 def test_several_tables_are_compared_at_once(spark):
     same = frame(spark, "n int", [(1,)])
     left, right = ({"changed": frame(spark, SCHEMA, r), "same": same} for r in (LEFT, RIGHT))
-    assert rows(compare.count_differences(left, right, list(left))) == [("changed", 3, 1), ("same", 0, 0)]
+    assert rows(compare.count_differences(left, right, list(left))) == [
+        ("changed", 3, 1),
+        ("same", 0, 0),
+    ]
 
 
 def test_a_digest_ignores_order_and_nothing_else(spark):
@@ -37,5 +40,7 @@ def test_a_digest_ignores_order_and_nothing_else(spark):
         for row in sheet([{"family": a, "sector": b} for a, b in cells], name)
     ]
     found = sheet_fingerprints(frame(spark, "specimen_rows", records))
-    expected = {name: (1, name) for name in contents} | dict.fromkeys(["original", "reordered"], (2, "original"))
+    expected = {name: (1, name) for name in contents} | dict.fromkeys(
+        ["original", "reordered"], (2, "original")
+    )
     assert {r.source_file: (r.n_equal, r.first_equal_file) for r in found.collect()} == expected

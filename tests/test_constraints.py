@@ -12,7 +12,10 @@ from leafledger.operators import constraints
 from leafledger.operators.constraints import ForeignKey, RowRule, UniqueKey
 from tests.support.tables import frame, rows
 
-RELATIONS = [ForeignKey("broken", "child", "parent", "parent"), ForeignKey("unused", "none", "id", "parent")]
+RELATIONS = [
+    ForeignKey("broken", "child", "parent", "parent"),
+    ForeignKey("unused", "none", "id", "parent"),
+]
 KEYS = [
     UniqueKey("id", "child", ["id"], primary=True),
     UniqueKey("name", "child", ["parent", "coalesce(name, '')"], scope="parent > 1"),
@@ -37,7 +40,9 @@ def offenders(listing):
 def test_foreign_keys(tables):
     report = constraints.audit_foreign_keys(tables, RELATIONS)
     assert rows(report) == [("broken", 4, 3, 2, 8), ("unused", 0, 0, 0, None)]
-    assert offenders(constraints.orphan_rows(tables, RELATIONS)) == [("broken", n) for n in (2, 3, 3)]
+    assert offenders(constraints.orphan_rows(tables, RELATIONS)) == [
+        ("broken", n) for n in (2, 3, 3)
+    ]
 
 
 def test_unique_keys(tables):
@@ -48,7 +53,9 @@ def test_unique_keys(tables):
 
 
 def test_enforcement_names_every_broken_key(tables):
-    with pytest.raises(constraints.ConstraintViolation, match=r"broken \(2\), id \(2\), name \(1\)$"):
+    with pytest.raises(
+        constraints.ConstraintViolation, match=r"broken \(2\), id \(2\), name \(1\)$"
+    ):
         constraints.enforce_constraints(tables, RELATIONS + KEYS)
     constraints.enforce_constraints(tables, [RELATIONS[1], KEYS[2]])
 
@@ -58,7 +65,9 @@ def test_packing_ids_into_words_loses_nothing(spark):
     ids = [None, -(2**63), 2**63 - 1, *range(-130, 130)]
     pairs = [(chance.choice(ids), chance.choice([None, "a", "b"])) for _ in range(400)]
     parents = [(n, "a") for n in chance.sample(ids, 150)]
-    tables = {n: frame(spark, "id bigint, code string", r) for n, r in (("c", pairs), ("p", parents))}
+    tables = {
+        n: frame(spark, "id bigint, code string", r) for n, r in (("c", pairs), ("p", parents))
+    }
     keys = [
         UniqueKey("code", "c", ["code"]),
         ForeignKey("link", "c", "id", "p"),
@@ -71,7 +80,10 @@ def test_packing_ids_into_words_loses_nothing(spark):
 
 
 def test_a_null_breaks_a_rule(tables):
-    rules = [RowRule("small", "child", "id < 3"), RowRule("named", "child", F.isnotnull("name"), "id > 1")]
+    rules = [
+        RowRule("small", "child", "id < 3"),
+        RowRule("named", "child", F.isnotnull("name"), "id > 1"),
+    ]
     assert rows(constraints.audit_row_rules(tables, rules)) == [("named", 3, 1), ("small", 5, 3)]
     expected = [("named", 2), ("small", 3), ("small", 3), ("small", None)]
     assert offenders(constraints.rule_breaking_rows(tables, rules)) == expected
@@ -83,7 +95,10 @@ def test_na_is_not_a_placeholder(tables):
 
 def test_subtypes(spark):
     base = frame(spark, "id int, kind string", [(1, "a"), (2, "a"), (3, "a"), (4, "a"), (5, None)])
-    details = {"a": frame(spark, "id int", [(1,), (3,), (9,)]), "b": frame(spark, "id int", [(3,), (4,), (5,)])}
+    details = {
+        "a": frame(spark, "id int", [(1,), (3,), (9,)]),
+        "b": frame(spark, "id int", [(3,), (4,), (5,)]),
+    }
     violations = constraints.subtype_violations(base, details, base["kind"])
     expected = [("both_satellites", 1, 3), ("no_satellite", 1, 2), ("wrong_satellite", 1, 4)]
     assert rows(constraints.audit_subtype_exclusive(violations)) == expected

@@ -1,12 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from leafledger.model.columns import LONG, TEXT, schema
 from leafledger.model.store import REMARK, SPECIES, TAXONOMY
 from leafledger.operators import dimensions, facts
 from leafledger.plans.loading.changes import dimension_table
+from leafledger.plans.loading.taxa import TAXON
 from tests.support.tables import frame, rows
 
-TAXA = "n int, phylum string, family string, genus string, epithet string, infraspecific string, author string"
+TAXA = schema(n=LONG, **dict.fromkeys(TAXON, TEXT))
 FIRST = [
     (None, "Myrtaceae", "Eugenia", "uniflora", None, "L."),
     ("Musgos", "Pottiaceae", "Barbula", "indica", "var. nana", None),
@@ -36,8 +38,17 @@ def first(spark):
 
 
 def test_ids_follow_first_appearance_and_a_name_resolves_to_its_highest_id(first):
-    assert rows(first["family"]) == [(1, None, "Myrtaceae"), (2, 1, "Pottiaceae"), (3, None, "Lauraceae")]
-    assert rows(first["genus"]) == [(1, 1, "Eugenia"), (2, 2, "Barbula"), (3, 3, "Eugenia"), (4, None, "Solitaria")]
+    assert rows(first["family"]) == [
+        (1, None, "Myrtaceae"),
+        (2, 1, "Pottiaceae"),
+        (3, None, "Lauraceae"),
+    ]
+    assert rows(first["genus"]) == [
+        (1, 1, "Eugenia"),
+        (2, 2, "Barbula"),
+        (3, 3, "Eugenia"),
+        (4, None, "Solitaria"),
+    ]
     assert rows(first["species"]) == [
         (1, 3, 1, "uniflora", None),
         (2, 2, None, "indica", "var. nana"),
@@ -69,12 +80,19 @@ def test_items_are_numbered_by_code_point_and_bridged_once(spark):
     records = frame(spark, "id bigint, items array<string>", lists)
     entries = dimensions.get_or_create_from_arrays(stored, records, "items", REMARK)
     assert rows(entries.all, "id", "remark") == [(5, "b"), (6, "Z"), (7, "a"), (8, "é")]
-    assert rows(facts.build_bridge(records, "items", entries, "owner")) == [(1, 5), (1, 8), (2, 6), (2, 7)]
+    assert rows(facts.build_bridge(records, "items", entries, "owner")) == [
+        (1, 5),
+        (1, 8),
+        (2, 6),
+        (2, 7),
+    ]
 
 
 def test_facts_reuse_the_id_of_their_origin_and_rejects_use_none(spark):
     origin = ["sheet", "row"]
-    stored = frame(spark, "id bigint, sheet string, row int", [(4, None, 3), (6, None, 3), (9, "x", 2)])
+    stored = frame(
+        spark, "id bigint, sheet string, row int", [(4, None, 3), (6, None, 3), (9, "x", 2)]
+    )
     batch = frame(spark, "sheet string, row int", [(None, row) for row in (10, 9, 3, 2)])
     batch = facts.assign_fact_ids(stored, batch, origin, origin, F.expr("row <> 9"))
     assert rows(batch.rows, "row", "id") == [(2, 10), (3, 6), (9, None), (10, 11)]

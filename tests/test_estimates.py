@@ -21,7 +21,9 @@ def test_richness_is_within_a_few_per_cent(spark, folder):
         if row["family"]:
             groups["family", row["family"]].append(row)
     found = rows(queries.approx_taxon_richness(spark, folder))
-    assert {(scope, family): n for scope, family, n, _, _ in found} == {k: len(v) for k, v in groups.items()}
+    assert {(scope, family): n for scope, family, n, _, _ in found} == {
+        k: len(v) for k, v in groups.items()
+    }
     for scope, family, _, n_taxa, n_tags in found:
         trees = groups[scope, family]
         taxa = {(t["genus"], t["epithet"]) for t in trees if t["parse_status"] == "ok"}
@@ -35,7 +37,9 @@ def test_quantiles_are_real_heights_of_nearly_the_right_rank(spark, folder):
         if (row["height_m"] or 0) > 0:
             groups[row["family"]].append(row["height_m"])
     found = rows(queries.approx_height_quantiles(spark, folder))
-    assert {row[0]: row[1:4] for row in found} == {f: (len(h), min(h), max(h)) for f, h in groups.items()}
+    assert {row[0]: row[1:4] for row in found} == {
+        f: (len(h), min(h), max(h)) for f, h in groups.items()
+    }
     for family, n, _, _, *estimates in found:
         for share, estimate in zip((0.1, 0.5, 0.9), estimates):
             assert estimate in groups[family]

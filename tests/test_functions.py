@@ -14,7 +14,11 @@ def check(spark, function, cases):
 
 
 @hypothesis.settings(max_examples=10, deadline=None, derandomize=True)
-@given(strategies.lists(strategies.text(text.WHITE_SPACE + "ab~!é\x7f\x00\N{ZERO WIDTH SPACE}"), min_size=30))
+@given(
+    strategies.lists(
+        strategies.text(text.WHITE_SPACE + "ab~!é\x7f\x00\N{ZERO WIDTH SPACE}"), min_size=30
+    )
+)
 def test_white_space_is_what_python_strips(spark, cells):
     check(spark, text.trim, {cell: cell.strip() for cell in cells})
     check(spark, lambda name: text.trim(F.col(name)), {cell: cell.strip() for cell in cells})
@@ -27,7 +31,11 @@ def test_zero_and_na_are_not_blank(spark):
 
 def test_each_rule_sees_the_output_of_the_one_before(spark):
     rules = [text.Rewrite("á", "b"), text.Rewrite("b(.)", "$1", ignore_case=False)]
-    check(spark, lambda name: text.rewrite_vocabulary(F.col(name), rules), {"Áx By": "x By", None: None})
+    check(
+        spark,
+        lambda name: text.rewrite_vocabulary(F.col(name), rules),
+        {"Áx By": "x By", None: None},
+    )
 
 
 def test_remark_shorthand(spark):
@@ -43,7 +51,14 @@ def test_remark_shorthand(spark):
 
 
 def test_only_whole_floats_lose_their_suffix(spark):
-    cases = {"1.0": "1", "-3.0": "-3", "007.0": "007", "2.5": "2.5", "2.00": "2.00", "1.0\n": "1.0\n"}
+    cases = {
+        "1.0": "1",
+        "-3.0": "-3",
+        "007.0": "007",
+        "2.5": "2.5",
+        "2.00": "2.00",
+        "1.0\n": "1.0\n",
+    }
     check(spark, numbers.strip_integer_suffix, cases)
 
 

@@ -15,15 +15,21 @@ def test_long_chains_stars_and_loops_are_each_one_component(spark, finishing_edg
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise([*loop, loop[0]])]
     edges += [tuple(pair), tuple(pair[::-1]), ("alone", "alone"), ("half", None)]
     components = defaultdict(set)
-    for node, label in rows(graph.connected_components(frame(spark, "x string, y string", edges), finishing_edges)):
+    for node, label in rows(
+        graph.connected_components(frame(spark, "x string, y string", edges), finishing_edges)
+    ):
         components[label].add(node)
-    assert sorted(map(sorted, components.values())) == sorted(map(sorted, [chain, star, loop, pair]))
+    assert sorted(map(sorted, components.values())) == sorted(
+        map(sorted, [chain, star, loop, pair])
+    )
 
 
 def test_chains_end_dangle_or_loop(spark):
     links = {n: n - 1 for n in range(1, 70)} | {0: None}
     links |= {100: 101, 101: 999, 200: 200, 300: 301, 301: 302, 302: 303, 303: 301}
     found = graph.follow_chains(frame(spark, "id bigint, next bigint", links.items()))
-    assert rows(found.where("ending = 'end'"), "id", "target", "n_steps") == [(n, 0, n) for n in range(70)]
+    assert rows(
+        found.where("ending = 'end'"), "id", "target", "n_steps"
+    ) == [(n, 0, n) for n in range(70)]
     assert rows(found.where("ending = 'dangling'"), "id") == [(100,), (101,)]
     assert rows(found.where("ending = 'cycle'"), "id") == [(200,), (300,), (301,), (302,), (303,)]

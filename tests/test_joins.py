@@ -23,7 +23,9 @@ def test_a_hot_key_is_dealt_over_the_tasks(spark, settings, monkeypatch):
     monkeypatch.setattr("leafledger.runtime.MAX_TASK_BYTES", 2_000)
     facts = spark.range(12_000).selectExpr("id", "if(id % 4 > 0, 0, id) AS key")
     table = spark.range(12_000).selectExpr("id AS key", "id + 1 AS value")
-    found = lookup(facts, table, ["key"], ["id"]).groupBy(F.spark_partition_id()).agg(F.count("value"))
+    found = lookup(
+        facts, table, ["key"], ["id"]
+    ).groupBy(F.spark_partition_id()).agg(F.count("value"))
     sizes = [n for _, n in rows(found)]
     assert sum(sizes) == 12_000
     assert max(sizes) < 4_000

@@ -13,13 +13,20 @@ from tests.support.tables import deliver, read_records, rows, run_sql, sheet
 
 def test_life_forms_are_predicted_about_as_well_as_by_genus(spark, medium_dir, tmp_path):
     found = queries.predict_life_form(spark, medium_dir, str(tmp_path)).collect()
-    genera = {(r["source_file"], r["source_row"]): (r["genus"] or "").strip() for r in read_records(medium_dir, "bryophyte_rows")}
+    genera = {
+        (r["source_file"], r["source_row"]): (r["genus"] or "").strip()
+        for r in read_records(medium_dir, "bryophyte_rows")
+    }
     votes = defaultdict(Counter)
-    for row in sorted((row for row in found if row.data_split == "train"), key=lambda row: row.label):
+    for row in sorted(
+        (row for row in found if row.data_split == "train"), key=lambda row: row.label
+    ):
         for genus in {genera[row[:2]], ""}:
             votes[genus][row.label] += 1
     test = [row for row in found if row.data_split == "test"]
-    baseline = mean(row.label == votes.get(genera[row[:2]], votes[""]).most_common(1)[0][0] for row in test)
+    baseline = mean(
+        row.label == votes.get(genera[row[:2]], votes[""]).most_common(1)[0][0] for row in test
+    )
     accuracy = mean(row.label == row.predicted for row in test)
     assert len(found) == len(genera) and {row.predicted for row in found} <= set(votes[""])
     assert accuracy >= baseline - 0.01
@@ -43,10 +50,16 @@ def test_heights_are_predicted_far_better_than_by_one_median(spark, medium_dir):
         (queries.impute_heights, "bed_rows", {"height": "999"}, "predicted_m"),
     ],
 )
-def test_held_out_labels_and_row_order_change_no_prediction(spark, odd_dir, tmp_path, job, table, change, column):
-    altered = [row if row["source_row"] % 5 else row | change for row in read_records(odd_dir, table)]
+def test_held_out_labels_and_row_order_change_no_prediction(
+    spark, odd_dir, tmp_path, job, table, change, column
+):
+    altered = [
+        row if row["source_row"] % 5 else row | change for row in read_records(odd_dir, table)
+    ]
     deliver(tmp_path, table, altered[::-1])
-    original, again = (rows(job(spark, f), "source_file", "source_row", column) for f in (odd_dir, str(tmp_path)))
+    original, again = (
+        rows(job(spark, f), "source_file", "source_row", column) for f in (odd_dir, str(tmp_path))
+    )
     assert original == again
     assert all(prediction is not None for _, _, prediction in original)
 
@@ -79,7 +92,11 @@ def test_clusters_are_settled_and_their_distances_exact(spark, medium_dir, tmp_p
 @pytest.mark.parametrize("n_floras", [1, 3, 8])
 def test_each_of_a_few_floras_gets_its_own_cluster(spark, tmp_path, n_floras):
     floras = ["Aa"] * 30 + [f"A{letter}" for letter in "abcdefgh"[:n_floras]]
-    records = [row for n, genus in enumerate(floras) for row in sheet([{"species_raw": genus}, {}], f"{n}.xlsx")]
+    records = [
+        row
+        for n, genus in enumerate(floras)
+        for row in sheet([{"species_raw": genus}, {}], f"{n}.xlsx")
+    ]
     deliver(tmp_path, "specimen_rows", records)
     found = queries.cluster_collections(spark, str(tmp_path)).collect()
     assert len(found) == len(floras) and max(row.sq_distance for row in found) < 1e-9

@@ -24,20 +24,41 @@ def load_trees(warehouse, records):
 
 
 def test_a_reload_updates_in_place_appends_and_deletes_nothing(warehouse):
-    first = [{"species_raw": "Inga vera", "sector": "Q1"}, {"species_raw": "?"}, {"species_raw": "Ficus"}]
+    first = [
+        {"species_raw": "Inga vera", "sector": "Q1"},
+        {"species_raw": "?"},
+        {"species_raw": "Ficus"},
+    ]
     load_trees(warehouse, sheet(first, "b.xlsx"))
-    edited = sheet([{"species_raw": "Ficus"}, {"species_raw": "Ceiba cf. alba", "sector": "Q2"}], "b.xlsx")
-    store = load_trees(warehouse, edited + sheet([{"species_raw": "Inga vera", "sector": "Q1"}], "a.xlsx"))
-    assert rows(store["occurrence"], "id", "origin_file", "origin_row", "id_species", "identification_qualifier") == [
+    edited = sheet(
+        [{"species_raw": "Ficus"}, {"species_raw": "Ceiba cf. alba", "sector": "Q2"}], "b.xlsx"
+    )
+    store = load_trees(
+        warehouse, edited + sheet([{"species_raw": "Inga vera", "sector": "Q1"}], "a.xlsx")
+    )
+    columns = "id", "origin_file", "origin_row", "id_species", "identification_qualifier"
+    assert rows(store["occurrence"], *columns) == [
         (1, "b.xlsx", 2, 2, None),
         (2, "b.xlsx", 3, 3, "cf."),
         (3, "b.xlsx", 4, 2, None),
         (4, "a.xlsx", 2, 1, None),
     ]
-    assert rows(store["occurrence_arboretum"], "id", "id_sector") == [(1, None), (2, 2), (3, None), (4, 1)]
+    assert rows(store["occurrence_arboretum"], "id", "id_sector") == [
+        (1, None),
+        (2, 2),
+        (3, None),
+        (4, 1),
+    ]
     assert rows(store["sector"]) == [(1, "Q1"), (2, "Q2")]
 
 
+def test_loading_the_same_rows_again_rewrites_no_table(warehouse):
+    first, second = (
+        load_trees(warehouse, sheet([{"species_raw": "Inga vera L."}, {}])) for _ in range(2)
+    )
+    assert second.changed_since(first) == []
+
+
 def test_a_position_that_comes_twice_is_refused(warehouse):
     with pytest.raises(ConstraintViolation, match="occurrence_origin"):
         load_trees(warehouse, sheet([{"species_raw": "Inga vera"}]) * 2)
@@ -47,7 +68,11 @@ def test_a_position_that_comes_twice_is_refused(warehouse):
 def test_bridges_only_gain_pairs(spark, warehouse):
     kind = kinds.bryophytes(frame(spark, "gazetteer", GAZETTEER))
     for remark in ("sombra; zona", "acro; sombra"):
-        staged = frame(spark, "bryophyte_rows", sheet([{"plot": "4*", "remark": "x"}, {"genus": "Bryum", "remark": remark}]))
+        staged = frame(
+            spark,
+            "bryophyte_rows",
+            sheet([{"plot": "4*", "remark": "x"}, {"genus": "Bryum", "remark": remark}]),
+        )
         store = load_records(warehouse, {kind: clean_bryophytes(staged)})
     assert rows(store["remark"]) == [(1, "sombra"), (2, "x"), (3, "zona"), (4, "acrocárpico")]
     assert rows(store["occurrence_remark"]) == [(1, 1), (1, 3), (1, 4)]
@@ -58,7 +83,9 @@ def test_bridges_only_gain_pairs(spark, warehouse):
 def test_a_failing_source_leaves_the_earlier_ones_published(spark, warehouse):
     staged = {
         "specimens": frame(spark, "specimen_rows", sheet([{"species_raw": "Inga vera"}])),
-        "citations": frame(spark, "citation_rows", sheet([{"species_raw": "Ficus alba", "quantity": "1e30"}])),
+        "citations": frame(
+            spark, "citation_rows", sheet([{"species_raw": "Ficus alba", "quantity": "1e30"}])
+        ),
     }
     with pytest.raises(PySparkException, match="not within 64 bits"):
         integration.integrate_sources(warehouse, staged, frame(spark, "gazetteer", []))
@@ -87,10 +114,16 @@ def test_status_and_range_share_species_and_can_be_loaded_again(spark, warehouse
 
     def load_both():
         run_load(warehouse, partial(species.load_species_status, beds=beds, checklists=checklist))
-        return run_load(warehouse, partial(species.load_species_checklist, clean=checklist, gazetteer=gazetteer))
+        return run_load(
+            warehouse, partial(species.load_species_checklist, clean=checklist, gazetteer=gazetteer)
+        )
 
     first, second = load_both(), load_both()
-    assert rows(views.species_status_view(second)) == [("Inga", "vera", None, None, None, "NA", True, "Mata,Pampa")]
+    assert rows(views.species_status_view(second)) == [
+        ("Inga", "vera", None, None, None, "NA", True, "Mata,Pampa")
+    ]
     assert rows(second["species_geographic_area"]) == [(1, 1, "litoral")]
     tables = [*SPECIES_TABLES, *(rank.table for rank in TAXONOMY)]
-    assert rows(count_differences(first, second, tables).where("n_left_only + n_right_only > 0")) == []
+    assert rows(
+        count_differences(first, second, tables).where("n_left_only + n_right_only > 0")
+    ) == []

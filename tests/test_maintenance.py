@@ -16,7 +16,10 @@ from tests.support.tables import at, frame, rows, sheet
     [
         (queries.insert_new_specimens, ["staging_specimens"]),
         (queries.migrate_lineage, ["lineage", "occurrence", "lineage_duplicates"]),
-        (queries.reload_specimens, ["phylum", "family", "genus", "author", "species", "occurrence"]),
+        (
+            queries.reload_specimens,
+            ["phylum", "family", "genus", "author", "species", "occurrence"],
+        ),
     ],
 )
 def test_a_second_run_changes_no_table(spark, odd_dir, warehouse, job, tables):
@@ -24,7 +27,9 @@ def test_a_second_run_changes_no_table(spark, odd_dir, warehouse, job, tables):
         job(spark, odd_dir, warehouse.root)
     first, second = warehouse.release(1), warehouse.release(2)
     assert all(first.n_rows(name) for name in tables)
-    assert rows(count_differences(first, second, tables)) == [(name, 0, 0) for name in sorted(tables)]
+    assert rows(count_differences(first, second, tables)) == [
+        (name, 0, 0) for name in sorted(tables)
+    ]
 
 
 def test_edits_can_be_upserted_twice_and_then_leave_nothing_to_insert(spark, odd_dir, warehouse):
@@ -41,8 +46,12 @@ def test_the_export_holds_the_records_that_are_returned(spark, odd_dir, tmp_path
 
 def realign(spark, before, after):
     staged = frame(spark, "specimen_rows", sheet(before))
-    changed = [row for row, old in zip(sheet(after), [*sheet(before), *[None] * len(after)]) if row != old]
-    edits = frame(spark, "specimen_edits", [row | {"edit_id": 1, "edited_at": at(1)} for row in changed])
+    changed = [
+        row for row, old in zip(sheet(after), [*sheet(before), *[None] * len(after)]) if row != old
+    ]
+    edits = frame(
+        spark, "specimen_edits", [row | {"edit_id": 1, "edited_at": at(1)} for row in changed]
+    )
     return realign_shifted_rows(staged, staged.selectExpr(*POSITION, "source_row - 1 AS id"), edits)
 
 
@@ -51,8 +60,21 @@ def tree(name, tag=None, sector="Q1"):
 
 
 def test_trees_keep_their_ids_below_an_inserted_row(spark):
-    before = [tree("Aa aa", "1"), tree("Bb bb", "2"), tree("Cc cc", "3"), tree("Dd dd"), tree("Ee ee", "5", "Q5")]
-    after = [before[0], tree("Nn nn", "9", "Q9"), before[1], tree("Renamed", "AZUL 3"), tree("Dd dd", "4"), tree("Oo oo", "8", "Q8")]
+    before = [
+        tree("Aa aa", "1"),
+        tree("Bb bb", "2"),
+        tree("Cc cc", "3"),
+        tree("Dd dd"),
+        tree("Ee ee", "5", "Q5"),
+    ]
+    after = [
+        before[0],
+        tree("Nn nn", "9", "Q9"),
+        before[1],
+        tree("Renamed", "AZUL 3"),
+        tree("Dd dd", "4"),
+        tree("Oo oo", "8", "Q8"),
+    ]
     assert rows(realign(spark, before, after), "id", "source_row", "previous_row", "movement") == [
         (1, 2, 2, "stayed"),
         (2, 4, 3, "moved"),
@@ -76,7 +98,9 @@ def test_nearly_all_ids_survive_many_insertions_and_edits(spark):
     for number, cells in enumerate(before, 1):
         if chance.random() < 0.03:
             after.append(planted(1_000 + number))
-        edit = chance.choice([{}] * 7 + [{"sector": "Z"}, {"species_raw": "Ficus"}, {"registration_number": None}])
+        edit = chance.choice(
+            [{}] * 7 + [{"sector": "Z"}, {"species_raw": "Ficus"}, {"registration_number": None}]
+        )
         after.append(cells | edit)
         truth[number] = len(after) + 1
     found = rows(realign(spark, before, after), "id", "source_row")

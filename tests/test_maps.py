@@ -17,16 +17,25 @@ def square(x, y, side):
 
 
 def test_south_and_west_are_negative(spark):
-    df = frame(spark, "text string", [("10° 30' 36\"S 20° 15' 1.8\"O",), ("1°0'0\"N 2°0'0\"L",), ("?",)])
+    df = frame(
+        spark, "text string", [("10° 30' 36\"S 20° 15' 1.8\"O",), ("1°0'0\"N 2°0'0\"L",), ("?",)]
+    )
     points = rows(df.select(parse_coordinate("text").alias("point")), "point.x", "point.y")
     assert points == [(None, None), pytest.approx((-20.2505, -10.51)), (2.0, 1.0)]
 
 
 def test_the_grid_finds_what_trying_every_polygon_finds(spark):
     chance = random.Random(9)
-    squares = [(chance.uniform(-3, 3), chance.uniform(-3, 3), 2 ** chance.uniform(-3, 3)) for _ in range(60)]
+    squares = [
+        (chance.uniform(-3, 3), chance.uniform(-3, 3), 2 ** chance.uniform(-3, 3))
+        for _ in range(60)
+    ]
     spots = [(chance.uniform(-3, 3), chance.uniform(-3, 3)) for _ in range(200)]
-    polygons = frame(spark, f"s int, rings array<array<{POINT}>>", [(n, [square(*s)]) for n, s in enumerate(squares)])
+    polygons = frame(
+        spark,
+        f"s int, rings array<array<{POINT}>>",
+        [(n, [square(*s)]) for n, s in enumerate(squares)],
+    )
     points = frame(spark, f"p int, point {POINT}", [*enumerate(spots), (-1, None)])
     assert rows(points_in_polygons(points, polygons), "p", "s") == [
         (p, s)
@@ -38,14 +47,27 @@ def test_the_grid_finds_what_trying_every_polygon_finds(spark):
 
 def test_shapes_reach_sectors_trees_and_plots(spark, tmp_path, warehouse):
     with_pond = [square(0.0, 0.0, 4.0), square(1.5, 1.5, 1.0)]
-    shapes = [(["a.xlsx", "Área 1"], with_pond), (["a.xlsx", "Q2"], []), (["b.xlsx", "Q2"], [square(5.0, 5.0, 1.0)])]
+    shapes = [
+        (["a.xlsx", "Área 1"], with_pond),
+        (["a.xlsx", "Q2"], []),
+        (["b.xlsx", "Q2"], [square(5.0, 5.0, 1.0)]),
+    ]
     shp, dbf = shapefile([maps.WORKBOOK_FIELD, "setor"], shapes)
     (tmp_path / "maps").mkdir()
     # The second map is cut short on purpose, and the third lacks its table.
-    for name, content in {"one.shp": shp, "one.dbf": dbf, "two.shp": shp[:-9], "two.dbf": dbf, "three.shp": shp}.items():
+    for name, content in {
+        "one.shp": shp,
+        "one.dbf": dbf,
+        "two.shp": shp[:-9],
+        "two.dbf": dbf,
+        "three.shp": shp,
+    }.items():
         (tmp_path / "maps" / name).write_bytes(content)
     trees = frame(spark, "specimen_rows", sheet([{"sector": "Área 1"}, {"sector": "Q2"}, {}]))
-    plots = [(1, "plot", "dry", None, "1°0'0\"N 1°0'0\"E"), (2, "plot", "pond", None, "2°0'0\"N 2°0'0\"E")]
+    plots = [
+        (1, "plot", "dry", None, "1°0'0\"N 1°0'0\"E"),
+        (2, "plot", "pond", None, "2°0'0\"N 2°0'0\"E"),
+    ]
 
     files = read_map_folder(spark, str(tmp_path / "maps"))
     store = maps.ingest_garden_maps(warehouse, files, trees, frame(spark, "gazetteer", plots))

@@ -14,7 +14,10 @@ def parse(spark, cases):
 
 
 def test_spacing_is_repaired_once_and_for_all(spark):
-    cases = {" Inga\xa0 vera ( L. ) K. - É. -M.": "Inga vera (L.) K.-É.-M.", "a - b 1. - c": "a - b 1. - c"}
+    cases = {
+        " Inga\xa0 vera ( L. ) K. - É. -M.": "Inga vera (L.) K.-É.-M.",
+        "a - b 1. - c": "a - b 1. - c",
+    }
     cases |= {repaired: repaired for repaired in cases.values()}
 
     def step(df):
@@ -56,7 +59,9 @@ def test_the_grammar_does_not_judge_botany(spark):
 
 def test_a_very_long_note_is_kept_whole(spark):
     note = "com flor " * 30_000 + "fim"
-    assert parse(spark, [f"Inga vera {note} var. x"]) == {f"Inga vera {note} var. x": f"ok|Inga|vera|var. x|{note}|"}
+    assert parse(spark, [f"Inga vera {note} var. x"]) == {
+        f"Inga vera {note} var. x": f"ok|Inga|vera|var. x|{note}|"
+    }
 
 
 def test_abbreviated_names(spark):
@@ -79,7 +84,12 @@ def test_only_real_names_reconcile(spark):
     parsed = frame(
         spark,
         "parse_status string, name_normalized string, epithet string",
-        [("ok", "Inga vera", "vera"), ("morphospecies", "Morfo-Espécie 1"), ("total_row",), (None,)],
+        [
+            ("ok", "Inga vera", "vera"),
+            ("morphospecies", "Morfo-Espécie 1"),
+            ("total_row",),
+            (None,),
+        ],
     )
     flagged = names.flag_reconcilable(parsed)
     scoped = names.scope_local_keys(flagged, "epithet", "reconcile_across_sources", F.lit("S#3"))

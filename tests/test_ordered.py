@@ -17,7 +17,12 @@ def sheet_rows():
     chance = random.Random(3)
     sizes = {None: 4, "a": 3, "hot": 300, "z": 40, "é": 1}
     return [
-        (sheet, row, chance.choice(["x", "y"]) if row % 131 == 2 else None, chance.choice([None, 1.5, -2.0]))
+        (
+            sheet,
+            row,
+            chance.choice(["x", "y"]) if row % 131 == 2 else None,
+            chance.choice([None, 1.5, -2.0]),
+        )
         for sheet, size in sizes.items()
         for row in range(size)
     ]
@@ -56,12 +61,18 @@ def test_a_scan_equals_going_through_the_rows_one_by_one(spark, keep):
 @pytest.mark.parametrize("keep", [False, True])
 @pytest.mark.parametrize(
     "splits",
-    [[("zz", 0)], [("a", 0), ("b", 5), ("c", 5), ("hot", 0), ("hot", 7), ("hot", 7), ("hot", 999)], [("hot", n) for n in range(0, 300, 25)]],
+    [
+        [("zz", 0)],
+        [("a", 0), ("b", 5), ("c", 5), ("hot", 0), ("hot", 7), ("hot", 7), ("hot", 999)],
+        [("hot", n) for n in range(0, 300, 25)],
+    ],
 )
 def test_split_points_affect_only_the_balance(spark, splits, keep):
     records = sheet_rows()
     splits = [{"sheet": sheet, "row": row} for sheet, row in splits]
-    assert scanned(frame(spark, SCHEMA, records), splits=splits, keep=keep)[0] == one_by_one(records)
+    assert scanned(
+        frame(spark, SCHEMA, records), splits=splits, keep=keep
+    )[0] == one_by_one(records)
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -74,7 +85,13 @@ def test_a_hot_sheet_is_shared_between_tasks(spark):
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_values_of_any_type_are_carried_between_ranges(spark):
-    values = (at(1.000001), date(2024, 2, 29), Decimal("0.123456789012345678"), b"\xff", float("inf"))
+    values = (
+        at(1.000001),
+        date(2024, 2, 29),
+        Decimal("0.123456789012345678"),
+        b"\xff",
+        float("inf"),
+    )
     kinds = "n int, a timestamp, b date, c decimal(38, 18), d binary, e double"
     df = frame(spark, kinds, [(0,), (1, *values), *[(n,) for n in range(2, 40)]])
     first, second, *rest = rows(ordered.fill_down(df, df.columns[1:], ["n"]))
@@ -87,8 +104,23 @@ def test_an_empty_table_scans_to_nothing(spark):
     assert (found, totals["number"]) == ([], None)
 
 
+def test_earlier_rows_add_up_within_their_sheet(spark):
+    df = frame(
+        spark, SCHEMA, [("a", 1, None, 2.0), ("a", 2), ("a", 3, None, 4.0), ("b", 1, None, 8.0)]
+    )
+    summed = ordered.preceding_sum(df, "amount", ["sheet"], ["row"], "before")
+    assert [row[-1] for row in rows(summed)] == [0.0, 2.0, 2.0, 0.0]
+
+
 def test_a_total_states_the_sum_of_all_rows_above_it(spark):
-    records = [("a", 1, None, 0.0), ("a", 2, "x", 2.0), ("a", 3, "y", None), ("a", 4, " ", 2.0), ("a", 5, None, 2.0), ("a", 6, "z", 6.0)]
+    records = [
+        ("a", 1, None, 0.0),
+        ("a", 2, "x", 2.0),
+        ("a", 3, "y", None),
+        ("a", 4, " ", 2.0),
+        ("a", 5, None, 2.0),
+        ("a", 6, "z", 6.0),
+    ]
     df = frame(spark, SCHEMA, records)
     found = ordered.detect_total_rows(df, ["label"], "amount", ["sheet"], ["row"])
     assert rows(found.where("is_total"), "row") == [(1,), (4,)]
@@ -97,7 +129,9 @@ def test_a_total_states_the_sum_of_all_rows_above_it(spark):
 @pytest.mark.usefixtures("like_a_cluster")
 def test_the_median_is_the_lower_middle_value(spark):
     groups = {"one": [5], "even": [1, 2, 3, 4], "ties": [7, 7, 7, 1, 9], "wide": list(range(101))}
-    df = frame(spark, "name string, n int", [(g, n) for g, ns in groups.items() for n in [*ns, None]])
+    df = frame(
+        spark, "name string, n int", [(g, n) for g, ns in groups.items() for n in [*ns, None]]
+    )
     expected = [(g, sorted(ns)[(len(ns) - 1) // 2], len(ns)) for g, ns in sorted(groups.items())]
     assert rows(ordered.lower_median(df, ["name"], "n")) == expected
 

@@ -36,7 +36,9 @@ def shuffles(plan):
         (clean_citations, "citation_rows", 1),
     ],
 )
-def test_cleaning_stays_in_the_jvm_and_shuffles_at_most_once(spark, small_dir, plan_of, clean, table, n_shuffles):
+def test_cleaning_stays_in_the_jvm_and_shuffles_at_most_once(
+    spark, small_dir, plan_of, clean, table, n_shuffles
+):
     plan = plan_of(clean(read_input(spark, small_dir, table)))
     assert shuffles(plan) == n_shuffles
     assert not re.search("Python|Arrow|SinglePartition|Join", plan)

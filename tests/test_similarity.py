@@ -30,7 +30,9 @@ def misspellings(seed):
             text = word
             for _ in range(n_edits):
                 at = chance.randrange(len(text) + 1)
-                text = text[:at] + chance.choice(["", "", *LETTERS]) + text[at + chance.randrange(2) :]
+                text = text[:at] + chance.choice(["", "", *LETTERS]) + text[
+                    at + chance.randrange(2) :
+                ]
             found.add(text)
     return sorted(found)
 
@@ -63,13 +65,19 @@ def test_links_connect_exactly_what_single_edits_connect(spark):
 @pytest.fixture
 def small_tiles(monkeypatch):
     monkeypatch.setattr(similarity, "_TILE_ROWS", 3)
+    monkeypatch.setattr(similarity, "_CHUNK_ITEMS", 4)
 
 
 @pytest.mark.usefixtures("small_tiles")
 def test_similar_sets_include_copies_and_copies_of_near_copies(spark):
     sets = {f"copy {n}": set(range(40)) for n in range(5)}
     sets |= {f"edited {n}": set(range(1, 41)) for n in range(2)}
-    sets |= {"at the limit": set(range(32)), "too far": set(range(10, 50)), "tiny": {99}, "tiny too": {99}}
+    sets |= {
+        "at the limit": set(range(32)),
+        "too far": set(range(10, 50)),
+        "tiny": {99},
+        "tiny too": {99},
+    }
     members = [(name, item) for name, items in sets.items() for item in items] * 2
     expected = [
         (a, b, len(sets[a] & sets[b]), share)

@@ -1,4 +1,4 @@
-"""Streams get their input in shuffled pieces, are restarted, and must end where a batch job does."""
+"""Streams get their input in shuffled pieces, are restarted, and must end as a batch job does."""
 
 import random
 from collections import defaultdict
@@ -32,7 +32,9 @@ def pieces(folder, table, n=3):
         (queries.stream_upsert_specimens, "specimen_edits"),
     ],
 )
-def test_a_stop_loses_and_repeats_nothing(spark, odd_dir, tmp_path, monkeypatch, job, table, stop_after_publishing):
+def test_a_stop_loses_and_repeats_nothing(
+    spark, odd_dir, tmp_path, monkeypatch, job, table, stop_after_publishing
+):
     def stop(warehouse, draft, publish=Warehouse.publish):
         if stop_after_publishing:
             publish(warehouse, draft)
@@ -45,7 +47,9 @@ def test_a_stop_loses_and_repeats_nothing(spark, odd_dir, tmp_path, monkeypatch,
     deliver(tmp_path, "specimen_rows", read_records(odd_dir, "specimen_rows"))
     first, second, third = pieces(odd_dir, table)
     run_with(first)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="made-up stop"
+    ):
         patch.setattr(Warehouse, "publish", stop)
         run_with(second)
     assert bag(run_with(third).toArrow()) == bag(run_sql(odd_dir, statement(job.__name__)))
@@ -67,13 +71,18 @@ def test_species_ids_are_dense_and_never_change(spark, odd_dir, tmp_path):
     known = {}
     for piece in pieces(odd_dir, "specimen_rows"):
         deliver(tmp_path, "specimen_rows", piece)
-        registry = rows(queries.stream_species_registry(spark, str(tmp_path), str(tmp_path / "store")))
+        registry = rows(
+            queries.stream_species_registry(spark, str(tmp_path), str(tmp_path / "store"))
+        )
         ids = {row[:4]: row[4] for row in registry}
         assert known.items() < ids.items()
         assert sorted(ids.values()) == list(range(1, len(registry) + 1))
         known = ids
 
-    loaded = {(r["source_file"], r["source_row"]): r["loaded_at"] for r in read_records(odd_dir, "specimen_rows")}
+    loaded = {
+        (r["source_file"], r["source_row"]): r["loaded_at"]
+        for r in read_records(odd_dir, "specimen_rows")
+    }
     times = defaultdict(list)
     for row in run_sql(odd_dir, statement("taxon_mentions")).to_pylist():
         if row["source"] == "specimens" and row["species"]:
@@ -85,12 +94,22 @@ def test_species_ids_are_dense_and_never_change(spark, odd_dir, tmp_path):
 def test_streamed_workbooks_end_up_staged_as_in_one_batch(spark, tmp_path, warehouse):
     def delivery(path, hour, *names):
         trees = filled(SPECIMENS, *({"species_raw": name} for name in names))
-        return path, "arboretum", at(hour), workbook(trees | filled(CITATIONS)) if names else b"made-up junk"
+        return path, "arboretum", at(hour), workbook(
+            trees | filled(CITATIONS)
+        ) if names else b"made-up junk"
 
     for arrived in (
-        [delivery("2/a.xlsx", 2, "Inga", "Ficus"), delivery("1/b.xlsx", 1, "Ceiba"), delivery("1/c.xlsx", 1)],
+        [
+            delivery("2/a.xlsx", 2, "Inga", "Ficus"),
+            delivery("1/b.xlsx", 1, "Ceiba"),
+            delivery("1/c.xlsx", 1),
+        ],
         [delivery("1/a.xlsx", 1, "Outdated"), delivery("1/d.xlsx", 1, "Cedrela")],
-        [delivery("2/b.xlsx", 2), delivery("2/c.xlsx", 2, "Outdated"), delivery("3/c.xlsx", 2, "Eugenia")],
+        [
+            delivery("2/b.xlsx", 2),
+            delivery("2/c.xlsx", 2, "Outdated"),
+            delivery("3/c.xlsx", 2, "Eugenia"),
+        ],
     ):
         deliver(tmp_path, "workbooks", arrived)
         files = queries.stream_stage_workbooks(spark, str(tmp_path), warehouse.root)
@@ -101,5 +120,7 @@ def test_streamed_workbooks_end_up_staged_as_in_one_batch(spark, tmp_path, wareh
         ("d.xlsx", "1/d.xlsx", 1, 0, 0, 1),
     ]
     streamed = warehouse.current()
-    for name, table in stage_workbooks(Warehouse(spark), read_input(spark, str(tmp_path), "workbooks")).items():
+    for name, table in stage_workbooks(
+        Warehouse(spark), read_input(spark, str(tmp_path), "workbooks")
+    ).items():
         assert rows(streamed[name].drop("loaded_at")) == rows(table.drop("loaded_at"))

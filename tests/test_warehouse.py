@@ -43,7 +43,9 @@ def test_a_table_can_be_replaced_from_itself_and_old_releases_stay(spark, wareho
 def test_appends_add_up_and_are_folded_together(spark, warehouse, monkeypatch):
     monkeypatch.setattr("leafledger.sources.warehouse._MAX_FOLDERS", 2)
     for n in range(3):
-        release = warehouse.publish_checked(warehouse.current(), Changes(append={"a": ids(spark, n)}))
+        release = warehouse.publish_checked(
+            warehouse.current(), Changes(append={"a": ids(spark, n)})
+        )
     assert (rows(release["a"]), release.n_rows("a")) == ([(0,), (1,), (2,)], 3)
     assert len(release.tables["a"].folders) == 1
     with pytest.raises(ValueError, match="Cannot append"):

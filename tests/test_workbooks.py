@@ -26,7 +26,18 @@ WORKBOOKS = [
     ("old/a.xlsx", "arboretum", at(1), workbook(SOUND | TREE)),
     ("a/tie.xlsx", "arboretum", at(1), workbook(SOUND | TREE)),
     ("b/tie.xlsx", "arboretum", at(1), workbook(SOUND)[:200]),
-    ("faulty.xlsx", "arboretum", at(1), workbook(TREE | {"Livro": MESSY["Livro"], "Catálogo": [["família", "Quant"]], "Canteiro": [[" "], ["x"]]})),
+    (
+        "faulty.xlsx",
+        "arboretum",
+        at(1),
+        workbook(
+            TREE | {
+                "Livro": MESSY["Livro"],
+                "Catálogo": [["família", "Quant"]],
+                "Canteiro": [[" "], ["x"]],
+            }
+        ),
+    ),
     ("moss.xlsx", "bryophyte", at(1), workbook(filled(BRYOPHYTES, {"plot": "1.0"}), shared=False)),
     ("null.xlsx", "bryophyte", at(1), None),
     ("text.xlsx", "other", at(1), b"a;b"),
@@ -44,7 +55,8 @@ def folder(tmp_path_factory):
 def test_cells_are_read_as_stored():
     content = """
         <row r="2" hidden="1">
-          <c r="A2"><v>3.0</v></c><c r="B2"><f>1+1</f><v>2</v></c><c r="C2"><f>1+1</f></c><c r="D2"/>
+          <c r="A2"><v>3.0</v></c><c r="B2"><f>1+1</f><v>2</v></c>
+          <c r="C2"><f>1+1</f></c><c r="D2"/>
           <c r="AA2" t="e"><v>#N/A</v></c><c t="str"><f>x</f><v> a &amp; b</v></c>
         </row>
         <row r="3"/>
@@ -74,7 +86,10 @@ def test_a_folder_of_files_makes_an_exact_round_trip(spark, tmp_path, shared):
 
 def test_all_versions_are_read_and_unreadable_files_are_listed(spark, folder, tmp_path):
     cells = queries.read_workbook_cells(spark, folder, str(tmp_path))
-    assert rows(cells.where("source_file = 'a.xlsx' AND cell_text = 'Inga vera'"), "file_path") == [("in/a.xlsx",), ("old/a.xlsx",)]
+    assert rows(cells.where("source_file = 'a.xlsx' AND cell_text = 'Inga vera'"), "file_path") == [
+        ("in/a.xlsx",),
+        ("old/a.xlsx",),
+    ]
     unreadable = Warehouse(spark, tmp_path).current()["unreadable_workbooks"]
     assert rows(unreadable) == [("b/tie.xlsx",), ("null.xlsx",), ("text.xlsx",)]
 
@@ -109,7 +124,9 @@ def test_a_problem_in_another_source_refuses_nothing(spark, folder):
 
 
 def test_bryophytes_come_from_their_own_kind_of_workbook(spark, folder):
-    assert rows(queries.stage_bryophytes(spark, folder)) == [("moss.xlsx", "Briófitas", 2, "1", *[None] * 10)]
+    assert rows(queries.stage_bryophytes(spark, folder)) == [
+        ("moss.xlsx", "Briófitas", 2, "1", *[None] * 10)
+    ]
 
 
 def test_bed_sheets_keep_every_column_unchanged(spark, folder):
