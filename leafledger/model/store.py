@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from leafledger.model.columns import DOUBLE, FLAG, LONG, TEXT, schema
+from leafledger.model.columns import DOUBLE, FLAG, LONG, ORIGIN, TEXT, schema
 from leafledger.operators.constraints import Constraint, ForeignKey, UniqueKey
 from leafledger.operators.dimensions import Dimension
 
@@ -127,7 +127,6 @@ _PARENTS = {
     ("species_domain", "id_domain"): "phytogeographic_domain",
 }
 
-ORIGIN_KEY = ("origin_file", "coalesce(origin_sheet, '')", "origin_row")
 HAS_ORIGIN = "origin_file IS NOT NULL AND origin_row IS NOT NULL"
 
 
@@ -140,7 +139,7 @@ def primary_key(table: str) -> list[str]:
 PRIMARY_KEYS = [UniqueKey(f"{name}_id", name, primary_key(name), primary=True) for name in TABLES]
 NATURAL_KEYS = [
     UniqueKey("species_key", "species", ["id_genus", "epithet", "infraspecific", "id_author"]),
-    UniqueKey("occurrence_origin", "occurrence", ORIGIN_KEY, scope=HAS_ORIGIN),
+    UniqueKey("occurrence_origin", "occurrence", ORIGIN, scope=HAS_ORIGIN),
 ]
 FOREIGN_KEYS = [
     ForeignKey(

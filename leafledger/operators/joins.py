@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.frames import quoted
-from leafledger.runtime import in_parallel, input_bytes, materialize, task_count
+from leafledger.runtime import broadcast_limit, in_parallel, input_bytes, materialize, task_count
 
 _SALT = "_salt"
 _SALTS_PER_TASK = 4
@@ -49,7 +49,7 @@ def resolve_foreign_keys(
     commonest keys are counted: their rows are dealt over all tasks by the ``identity`` columns,
     and only their few table rows are repeated.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    limit = broadcast_limit(rows.sparkSession)
     n_tasks = task_count(rows, all_cores=True)
 
     def fits(table: DataFrame) -> bool:

@@ -10,7 +10,7 @@ from leafledger.functions.codes import look_up
 from leafledger.functions.text import SPACE_CLASS, is_token, trim
 from leafledger.model import vocabulary as words
 from leafledger.model.columns import ORIGIN, POSITION
-from leafledger.model.store import CORE_TABLES, HAS_ORIGIN, ORIGIN_KEY, clean_table, constraints_on
+from leafledger.model.store import CORE_TABLES, HAS_ORIGIN, clean_table, constraints_on
 from leafledger.operators import constraints
 from leafledger.operators.compare import diff_tables
 from leafledger.operators.constraints import ForeignKey, RowRule, UniqueKey
@@ -21,6 +21,7 @@ from leafledger.sources.legacy import SUBTYPES
 
 PARSE_STATUSES = ("ok", "genus_only", "morphospecies", "unparseable", "total_row")
 
+_LEGACY_ORIGIN = ("origin_file", "coalesce(origin_sheet, '')", "origin_row")
 _IS_BRYOPHYTE = f"basis_of_record = '{words.PRESERVED_SPECIMEN}'"
 
 # On the unstacked tables.
@@ -45,7 +46,7 @@ LEGACY_KEYS = (
     ),
     UniqueKey("author_name", "stored_taxa", ["name"], scope="taxon_rank = 'author'"),
     UniqueKey("occurrence_id", "stored_occurrences", ["id"], primary=True),
-    UniqueKey("occurrence_origin", "stored_occurrences", ORIGIN_KEY, scope=HAS_ORIGIN),
+    UniqueKey("occurrence_origin", "stored_occurrences", _LEGACY_ORIGIN, scope=HAS_ORIGIN),
     UniqueKey("satellite_id", "stored_satellites", ["id", "subtype"], primary=True),
 )
 

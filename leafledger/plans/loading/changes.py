@@ -32,20 +32,19 @@ Load = Callable[[Tables], Changes]
 WAIVED_KEYS = "waived_keys"
 
 
-def publish_load(warehouse: Warehouse, base: Release, changes: Changes) -> Release:
-    """Publish all that a load changes if the keys of those tables hold, and otherwise nothing."""
-    draft = warehouse.write(base, changes)
+def publish_load(base: Release, draft: Release) -> Release:
+    """Publish all that a load has written if the keys of those tables hold, and else nothing."""
     waived = base.marks.get(WAIVED_KEYS, ())
     keys = [key for key in constraints_on(draft.changed_since(base)) if key.name not in waived]
     enforce_constraints(draft, keys)
-    return warehouse.publish(draft)
+    return draft.warehouse.publish(draft)
 
 
 def run_load(warehouse: Warehouse, load: Load) -> Release:
     """Run a load on the stored tables and publish it."""
     base = warehouse.create_missing(TABLES)
     with scratch_scope(warehouse.spark):
-        return publish_load(warehouse, base, load(base.filled()))
+        return publish_load(base, warehouse.write(base, load(base.filled())))
 
 
 def register_rows(

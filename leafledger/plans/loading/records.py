@@ -72,12 +72,14 @@ def load_records(warehouse: Warehouse, clean: Mapping[RecordKind, DataFrame]) ->
     with scratch_scope(warehouse.spark):
         batches = _identify_in_turn(release.filled(), clean)
         registry = _register(release.filled(), batches)
-        published_rows = 0
+        publishing, written_rows = [], 0
         for kind, batch in batches.items():
-            changes = _changes(release.filled(), kind, batch, registry, published_rows)
-            release = publish_load(warehouse, release, changes)
-            published_rows = batch.last_row_no
-    return release
+            # One source is checked and published while the next is being written.
+            writing = partial(_write, release, kind, batch, registry, written_rows)
+            *_, draft = in_parallel(warehouse.spark, [*publishing, writing])
+            publishing = [partial(publish_load, release, draft)]
+            release, written_rows = draft, batch.last_row_no
+        return publishing[0]()
 
 
 def identify(stored: DataFrame | None, prepared: DataFrame, details: Sequence[str] = ()) -> Batch:
@@ -132,14 +134,16 @@ def bridges(batch: Batch, lists: ItemLists, registry: Registry) -> dict[str, Dat
     }
 
 
-def _changes(
-    stored: Tables, kind: RecordKind, batch: Batch, registry: Registry, since: int
-) -> Changes:
+def _write(
+    base: Release, kind: RecordKind, batch: Batch, registry: Registry, since: int
+) -> Release:
+    """Draft one source's facts, and the dimensions as they stand after its rows."""
+    stored = base.filled()
     named = {dimension: registry[dimension] for dimension in (*TAXONOMY, *kind.dimensions)}
     so_far = {dimension: entries.until(batch.last_row_no) for dimension, entries in named.items()}
     listed = {dimension: registry[dimension] for dimension in kind.item_lists}
     facts = split_supertype(kind.finish(batch.facts), {n: TABLES[n] for n in kind.tables}, named)
-    return (
+    changes = (
         fact_changes(stored, batch, facts)
         | bridge_changes(stored, bridges(batch, kind.item_lists, listed))
         | dimension_changes(so_far, since)
@@ -147,6 +151,7 @@ def _changes(
         | Changes(replace=dict(kind.legends(so_far | listed)))
         | Changes(replace=_rejections(kind, batch), marks={awaiting_load(kind.source): False})
     )
+    return base.warehouse.write(base, changes)
 
 
 def _rejections(kind: RecordKind, batch: Batch) -> dict[str, DataFrame]:

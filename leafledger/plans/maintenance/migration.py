@@ -74,35 +74,41 @@ def _origins(occurrences: DataFrame) -> DataFrame:
     return occurrences.withColumn("origin_sheet", F.expr("nullif(origin_sheet, '')"))
 
 
-def migrate_lineage(occurrences: DataFrame, lineage: DataFrame | None = None) -> Changes:
-    """Move origins into a ``lineage`` table, extending the one given, and link the facts to it.
+def normalize_lineage(facts: Tables, lineage: DataFrame | None = None) -> Changes:
+    """Move the origins of fact tables into one ``lineage`` table, extending the one given.
 
-    An origin belongs to its lowest occurrence id. The others go to ``lineage_duplicates``.
+    An origin belongs to its first fact, by table and then by id. Any others that share it get no
+    ``id_lineage`` and are listed in ``lineage_duplicates``.
     """
-    traced = _origins(occurrences).where(HAS_ORIGIN).selectExpr("id AS owner", *ORIGIN)
-    owners = traced.groupBy(*ORIGIN).agg(F.expr("min(owner) AS owner"))
-    splits = split_points(traced, ["owner"])
-    linked = assign_fact_ids(lineage, owners, ORIGIN, ["owner"], splits=splits).rows
-
-    entries = linked.select("id", *ORIGIN)
-    links = linked.selectExpr("owner AS id", "id AS id_lineage")
-    return Changes(
-        replace={
-            "occurrence": occurrences.drop(*ORIGIN).join(links, "id", "left"),
-            "lineage_duplicates": traced.toDF("id", *ORIGIN).join(links, "id", "anti"),
-        },
-        append={"lineage": entries if lineage is None else entries.join(lineage, "id", "anti")},
+    traced = stack(
+        _origins(table)
+        .where(HAS_ORIGIN)
+        .selectExpr(f"struct({number} AS number, '{name}' AS fact_table, id) AS fact", *ORIGIN)
+        for number, (name, table) in enumerate(facts.items())
     )
+    owners = traced.groupBy(*ORIGIN).agg(F.expr("min(fact) AS fact"))
+    splits = split_points(traced, ["fact"])
+    linked = assign_fact_ids(lineage, owners, ORIGIN, ["fact"], splits=splits).rows
+
+    changes = Changes(append={"lineage": linked.where("NOT is_known").select("id", *ORIGIN)})
+    for name, table in facts.items():
+        links = linked.where(f"fact.fact_table = '{name}'").selectExpr(
+            "fact.id", "id AS id_lineage"
+        )
+        changes.replace[name] = table.drop(*ORIGIN).join(links, "id", "left")
+    duplicates = traced.join(linked, "fact", "anti").select("fact.fact_table", "fact.id", *ORIGIN)
+    return changes | Changes(replace={"lineage_duplicates": duplicates})
 
 
-def lineage_view(store: Tables) -> DataFrame:
-    """Join migrated facts to their origins; ``lineage_status`` says why one has none."""
+def lineage_view(store: Tables, table: str = "occurrence") -> DataFrame:
+    """Join a fact table back to its origins; ``lineage_status`` says why a fact has none."""
+    duplicates = store["lineage_duplicates"].where(f"fact_table = '{table}'")
+    facts = store[table].join(
+        duplicates.selectExpr("id", "'duplicate' AS lineage_status"), "id", "left"
+    )
     lineage = store["lineage"].withColumnRenamed("id", "id_lineage")
-    duplicates = store["lineage_duplicates"].selectExpr("id", "'duplicate' AS lineage_status")
-    facts = store["occurrence"].join(duplicates, "id", "left")
-    facts = lookup(facts, lineage, ["id_lineage"], ["id"])
     status = F.expr("coalesce(lineage_status, if(id_lineage IS NULL, 'no_origin', 'linked'))")
-    return facts.withColumn("lineage_status", status)
+    return lookup(facts, lineage, ["id_lineage"], ["id"]).withColumn("lineage_status", status)
 
 
 def publish_sound_files(

@@ -110,13 +110,10 @@ def migrate_lineage(spark: SparkSession, data_dir: str, root: str | None = None)
     """Move the origins of the older database's records into a table of their own."""
     warehouse = Warehouse(spark, root)
     base = warehouse.current()
-    occurrences = read_input(spark, data_dir, "stored_occurrences")
-    store = warehouse.publish_checked(
-        base, migration.migrate_lineage(occurrences, base.get("lineage"))
-    )
-    return migration.lineage_view(store).select(
-        "id", "id_species", "id_lineage", "lineage_status", *ORIGIN
-    )
+    facts = {"occurrence": read_input(spark, data_dir, "stored_occurrences")}
+    changes = migration.normalize_lineage(facts, base.get("lineage"))
+    traced = migration.lineage_view(warehouse.publish_checked(base, changes))
+    return traced.select("id", "id_species", "id_lineage", "lineage_status", *ORIGIN)
 
 
 def publish_checked_tables(

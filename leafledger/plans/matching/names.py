@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leafledger.frames import with_expressions
+from leafledger.model.columns import POSITION
 from leafledger.operators.graph import connected_components, follow_chains
 from leafledger.operators.joins import lookup
 from leafledger.operators.merge import earliest_per_key
+from leafledger.operators.names import EPITHET, GENUS, QUALIFIER
 from leafledger.operators.similarity import one_edit_links, within_two_edits
+from leafledger.plans.cleaning.binomials import with_binomial
 from leafledger.runtime import materialize
 
 
@@ -39,6 +43,24 @@ def correct_taxon_names(counts: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def apply_name_corrections(staged: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Respell the names that have exactly one close published match, ahead of cleaning.
+
+    Qualifier, rank and author stay. The cell as it was is kept as ``typed_name``.
+    """
+    certain = corrections.where("verdict = 'corrected'").select("binomial", "suggestion")
+    rows = lookup(with_binomial(staged), certain, ["binomial"], POSITION)
+    parts = (
+        "substring_index(suggestion, ' ', 1)",
+        "identification_qualifier",
+        "nullif(substr(suggestion, length(substring_index(suggestion, ' ', 1)) + 2), '')",
+    )
+    rest = rf"regexp_replace(name_normalized, r'\A{GENUS}(?: (?:{QUALIFIER})\.?)? {EPITHET}', '')"
+    respelt = f"if(suggestion IS NULL, species_raw, concat_ws(' ', {', '.join(parts)}) || {rest})"
+    rows = with_expressions(rows, species_raw=respelt, typed_name="species_raw")
+    return rows.select(*staged.columns, "typed_name")
+
+
 def cluster_name_variants(counts: DataFrame) -> DataFrame:
     """Group the names that single typos connect, and prefer the commonest of each group."""
     names = materialize(counts, "names")

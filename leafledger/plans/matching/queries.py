@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leafledger.model.columns import POSITION
 from leafledger.plans.cleaning.binomials import count_binomials
 from leafledger.plans.loading.taxa import species_mentions, taxon_mentions
 from leafledger.plans.matching import names, taxonomy, trees
@@ -16,6 +17,14 @@ def correct_taxon_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.correct_taxon_names(counts, read_input(spark, data_dir, "name_register"))
 
 
+def apply_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every specimen's name as typed, and with any unambiguous misspelling put right."""
+    staged, register = read_inputs(spark, data_dir, "specimen_rows", "name_register")
+    corrections = names.correct_taxon_names(count_binomials(staged), register)
+    respelt = names.apply_name_corrections(staged, corrections)
+    return respelt.select(*POSITION, "typed_name", "species_raw")
+
+
 def cluster_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the misspellings among specimens and citations, with no register to go by."""
     counts = count_binomials(*read_inputs(spark, data_dir, "specimen_rows", "citation_rows"))

@@ -46,11 +46,18 @@ def stack_sheets(rows: DataFrame, sheets: Sequence[str]) -> DataFrame:
     return rows.select(*POSITION, sheet_no.alias("sheet_no"), *rows.drop(*POSITION).columns)
 
 
-def staging_tables(pieces: DataFrame, layouts: Sequence[Layout]) -> dict[str, DataFrame]:
-    """Derive each source's staging table, and the list of refused workbooks, from one unpacking."""
+def _unpack(
+    workbooks: DataFrame, layouts: Sequence[Layout], current: DataFrame | None = None
+) -> DataFrame:
     sheets = [sheet for layout in layouts for sheet in layout.sheets]
-    wanted = F.isnull("source_sheet") | pieces["source_sheet"].isin(sheets)
-    pieces = materialize(pieces.where(wanted), "workbooks")
+    return materialize(ingest_workbooks(workbooks, sheets, current), "workbooks")
+
+
+def staging_tables(
+    workbooks: DataFrame, layouts: Sequence[Layout], current: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Derive each source's staging table, and the list of refused workbooks, from one unpacking."""
+    pieces = _unpack(workbooks, layouts, current)
     tables = {staging_table(layout.source): stage_source(pieces, layout) for layout in layouts}
     return tables | {REFUSED_WORKBOOKS: check_headers(pieces, layouts)}
 
@@ -60,14 +67,14 @@ def stage_workbooks(
 ) -> Release:
     """Replace the staging tables of some sources and the list of refused workbooks."""
     with scratch_scope(warehouse.spark):
-        return warehouse.replace_tables(staging_tables(ingest_workbooks(workbooks), layouts))
+        return warehouse.replace_tables(staging_tables(workbooks, layouts))
 
 
 def unmapped_column_report(
     workbooks: DataFrame, layouts: Sequence[Layout] = CORE_LAYOUTS
 ) -> DataFrame:
     """Count, per sheet and header, the cells that staging drops and the rows lost with them."""
-    pieces = materialize(ingest_workbooks(workbooks), "workbooks")
+    pieces = _unpack(workbooks, layouts)
     cells = stack(
         unmapped_cells(accepted_pieces(pieces, lay), list(lay.headers)) for lay in layouts
     )

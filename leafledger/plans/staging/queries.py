@@ -56,7 +56,7 @@ def read_workbook_cells(spark: SparkSession, data_dir: str, root: str | None = N
 
 def check_workbook_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the problems that would keep workbooks from being staged."""
-    pieces = workbooks.ingest_workbooks(read_input(spark, data_dir, "workbooks"))
+    pieces = workbooks.ingest_workbooks(read_input(spark, data_dir, "workbooks"), sheets=[])
     return workbooks.check_headers(pieces, layouts.COLLECTION_LAYOUTS)
 
 

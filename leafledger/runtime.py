@@ -135,6 +135,11 @@ def input_bytes(df: DataFrame) -> int | None:
     return None if _UNKNOWN_SIZE in sizes else sum(sizes)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return the bytes up to which the session broadcasts a table; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def task_count(df: DataFrame, *, all_cores: bool = False, fan_out: int = 1) -> int:
     """Choose how many tasks should share a frame: one per core, and more as the data grows.
 

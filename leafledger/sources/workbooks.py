@@ -8,6 +8,7 @@ headers are checked and mapped without shuffling a single cell.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -49,15 +50,16 @@ def stamp_provenance(workbooks: DataFrame) -> DataFrame:
     return workbooks.withColumn("source_file", F.expr("substring_index(file_path, '/', -1)"))
 
 
-def unpack_workbooks(workbooks: DataFrame) -> DataFrame:
+def unpack_workbooks(workbooks: DataFrame, sheets: Sequence[str] | None = None) -> DataFrame:
     """Unpack workbooks into pieces, in the partitions in which they come.
 
-    Each workbook gives a cover, with a null ``source_sheet``, and pieces of ``rows`` for every
-    sheet. All have ``readable`` and ``headers``: the non-blank, trimmed first row of each sheet.
+    Each workbook gives a cover, with a null ``source_sheet``, and pieces of ``rows`` for the
+    given sheets, by default all. Every piece has ``readable``, and as ``headers`` the non-blank,
+    trimmed first row of each sheet.
     """
     workbooks = stamp_provenance(workbooks)
     fields = [*workbooks.drop("content").schema, *from_arrow_schema(pa.schema(xlsx.CHUNK))]
-    pieces = workbooks.mapInArrow(xlsx.unpack_batches, StructType(fields))
+    pieces = workbooks.mapInArrow(partial(xlsx.unpack_batches, sheets=sheets), StructType(fields))
     headers = F.expr(
         """transform_values(headers, (sheet, cells) -> map_filter(
                transform_values(cells, (column_no, text) -> btrim(text, _white_space)),
@@ -79,7 +81,9 @@ def current_versions(workbooks: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["source_file"], VERSION_ORDER).select(*VERSION_ORDER)
 
 
-def ingest_workbooks(workbooks: DataFrame, current: DataFrame | None = None) -> DataFrame:
+def ingest_workbooks(
+    workbooks: DataFrame, sheets: Sequence[str] | None = None, current: DataFrame | None = None
+) -> DataFrame:
     """Unpack the current version of each base name; the others give a ``superseded`` cover.
 
     ``current`` names the current versions, if they are among more workbooks than these.
@@ -91,7 +95,7 @@ def ingest_workbooks(workbooks: DataFrame, current: DataFrame | None = None) ->
     judged = judged.withColumns(
         {"superseded": F.isnull("_current"), "content": F.expr("if(_current, content, NULL)")}
     )
-    return unpack_workbooks(judged.drop("_current"))
+    return unpack_workbooks(judged.drop("_current"), sheets)
 
 
 def workbook_cells(pieces: DataFrame) -> DataFrame:

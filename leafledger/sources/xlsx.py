@@ -10,14 +10,14 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Collection, Iterable, Iterator
+from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
 
-Cells = list[tuple[int, str]]
-Rows = list[tuple[int, Cells]]
+# Text by row number, then by column number.
+Grid = dict[int, dict[int, str]]
 
 _CELLS = pa.map_(pa.int32(), pa.string())
 CHUNK = pa.struct(
@@ -32,7 +32,11 @@ CHUNK = pa.struct(
 _ROWS_PER_CHUNK = 2_000
 _CHUNKS_PER_BATCH = 200
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
-_ADDRESS = re.compile(r"([A-Z]{1,3})[0-9]+")
+_ADDRESS = re.compile(r"([A-Z]{0,3})([0-9]{1,15})")
+# Larger parts are streamed, which takes longer but little memory.
+_WHOLE_PART_BYTES = 1 << 20
+# Stands for a shared string that the workbook has lost.
+_BROKEN_LINK = "#REF!"
 # What zip and XML readers raise on truncated, encrypted or foreign content.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -46,13 +50,15 @@ _DAMAGE = (
 )
 
 
-def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def unpack_batches(
+    batches: Iterable[pa.RecordBatch], sheets: Collection[str] | None = None
+) -> Iterator[pa.RecordBatch]:
     """Replace the ``content`` column by the fields of `CHUNK`, repeating the other columns."""
     for batch in batches:
         others = batch.drop_columns("content")
         owners, chunks = [], []
         for index, content in enumerate(batch.column("content")):
-            for chunk in _chunks(content.as_py()):
+            for chunk in _chunks(content.as_py(), sheets):
                 owners.append(index)
                 chunks.append(chunk)
                 if len(chunks) == _CHUNKS_PER_BATCH:
@@ -67,84 +73,92 @@ def _beside(others: pa.RecordBatch, chunks: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch(columns, names=others.schema.names + CHUNK.names)
 
 
-def _chunks(content: bytes | None) -> Iterator[tuple]:
+def _chunks(content: bytes | None, sheets: Collection[str] | None) -> Iterator[tuple]:
     """Yield a cover without rows, then the rows in pieces. Each carries row 1 of every sheet."""
     try:
-        sheets = read_sheets(content or b"")
+        grids = read_sheets(content or b"", sheets)
     except _DAMAGE:
-        yield False, [], None, None
+        yield False, {}, None, None
         return
-    headers = [(name, dict(rows).get(1, [])) for name, rows in sheets.items()]
+    headers = {name: grid.get(1, {}) for name, grid in grids.items()}
     yield True, headers, None, None
-    for name, rows in sheets.items():
-        for start in range(0, len(rows), _ROWS_PER_CHUNK):
-            yield True, headers, name, rows[start : start + _ROWS_PER_CHUNK]
+    for name, grid in grids.items():
+        if sheets is None or name in sheets:
+            for rows in batched(grid.items(), _ROWS_PER_CHUNK):
+                yield True, headers, name, rows
 
 
-def read_sheets(content: bytes) -> dict[str, Rows]:
-    """Read the non-empty cells of every sheet as stored text, by row and column number."""
+def read_sheets(content: bytes, sheets: Collection[str] | None = None) -> dict[str, Grid]:
+    """Read the non-empty cells of a workbook as stored text; beyond ``sheets``, just the first row.
+
+    Every sheet is parsed to its end, so a damaged file fails whichever sheets are asked for.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        book = _linked_parts(archive, "", "Type").get("officeDocument", "xl/workbook.xml")
-        strings = _linked_parts(archive, book, "Type").get("sharedStrings")
-        shared = [_text(item) for item in _elements(archive, strings, "si")] if strings else []
-        parts = _linked_parts(archive, book, "Id")
-        sheets = {}
+        book = _linked_parts(archive, "").get("officeDocument", "xl/workbook.xml")
+        parts = _linked_parts(archive, book)
+        strings = parts.get("sharedStrings", "xl/sharedStrings.xml")
+        items = _elements(archive, strings, "si") if strings in archive.namelist() else ()
+        shared = {str(number): _text(item) for number, item in enumerate(items)}
+        grids = {}
         for tab in _elements(archive, book, "sheet"):
+            name = tab.attrib["name"]
             (link,) = (value for key, value in tab.items() if key.endswith("}id"))
-            sheets[tab.attrib["name"]] = _rows(_elements(archive, parts[link], "row"), shared)
-        return sheets
+            rows = _elements(archive, parts[link], "row")
+            if sheets is not None and name not in sheets:
+                rows = (row for number, row in enumerate(rows) if number == 0)
+            grids[name] = _grid(rows, shared)
+        return grids
 
 
-def _linked_parts(archive: zipfile.ZipFile, part: str, by: str) -> dict[str, str]:
-    """Find the archive members that a part links to, by the link's 'Id' or 'Type'."""
+def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
+    """Find the archive members that a part links to, both by a link's id and by its kind."""
     folder, name = posixpath.split(part)
     links = posixpath.join(folder, "_rels", f"{name}.rels")
-    if links not in archive.namelist():
-        return {}
-    return {
-        posixpath.basename(link.attrib[by]): posixpath.normpath(
-            posixpath.join("/", folder, link.attrib["Target"])
-        ).lstrip("/")
-        for link in _elements(archive, links, "Relationship")
-    }
+    found = {}
+    for link in _elements(archive, links, "Relationship") if links in archive.namelist() else ():
+        target = posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"]))
+        found[link.attrib["Id"]] = found[posixpath.basename(link.attrib["Type"])] = target[1:]
+    return found
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    suffix = "}" + tag
+    if archive.getinfo(part).file_size <= _WHOLE_PART_BYTES:
+        root = ElementTree.fromstring(archive.read(part))
+        yield from root.iter(root.tag[: root.tag.index("}") + 1] + tag)
+        return
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
+            if element.tag.endswith("}" + tag):
                 yield element
                 element.clear()
 
 
-def _rows(elements: Iterable[ElementTree.Element], shared: list[str]) -> Rows:
+def _grid(rows: Iterable[ElementTree.Element], shared: dict[str, str]) -> Grid:
     """Rows and cells that state no address follow the one before."""
-    rows, row_no = [], 0
-    for row in elements:
-        row_no = int(row.get("r", row_no + 1))
-        cells, column_no = {}, 0
+    grid, row_no = {}, 0
+    for row in rows:
+        value_tag, inline_tag = (row.tag.removesuffix("row") + name for name in ("v", "is"))
+        address = _ADDRESS.fullmatch(row.get("r", ""))
+        row_no, column_no = int(address[2]) if address else row_no + 1, 0
         for cell in row:
-            address = _ADDRESS.fullmatch(cell.get("r", ""))
-            column_no = _column_number(address[1]) if address else column_no + 1
-            if text := _cell_text(cell, shared):
-                cells[column_no] = text
-        if cells:
-            rows.append((row_no, list(cells.items())))
-    return rows
+            column_no += 1
+            if address := _ADDRESS.fullmatch(cell.get("r", "")):
+                column_no, row_no = _column_number(address[1]), int(address[2])
+            text = cell.findtext(value_tag)
+            if text and cell.get("t") == "s":
+                text = shared.get(text.strip(), _BROKEN_LINK)
+            elif not text and (inline := cell.find(inline_tag)) is not None:
+                text = _text(inline)
+            if text:
+                grid.setdefault(row_no, {})[column_no] = text
+    return grid
 
 
 def _column_number(letters: str) -> int:
-    return reduce(lambda number, letter: 26 * number + ord(letter) - 64, letters, 0)
-
-
-def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
-    for child in cell:
-        if child.tag.endswith("}v") and child.text:
-            return shared[int(child.text)] if cell.get("t") == "s" else child.text
-        if child.tag.endswith("}is"):
-            return _text(child)
-    return None
+    number = 0
+    for letter in letters:
+        number = 26 * number + ord(letter) - 64
+    return number
 
 
 def _text(item: ElementTree.Element) -> str:

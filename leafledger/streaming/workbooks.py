@@ -16,12 +16,7 @@ from leafledger.operators.joins import lookup
 from leafledger.plans.staging.jobs import REFUSED_WORKBOOKS, staging_tables
 from leafledger.runtime import materialize_observed
 from leafledger.sources.warehouse import Changes, Release, Warehouse
-from leafledger.sources.workbooks import (
-    VERSION_ORDER,
-    current_versions,
-    ingest_workbooks,
-    stamp_provenance,
-)
+from leafledger.sources.workbooks import VERSION_ORDER, current_versions, stamp_provenance
 from leafledger.streaming.sink import publish_batches
 
 DELIVERIES = "workbook_deliveries"
@@ -41,14 +36,14 @@ def stage_workbooks(
 def _stage_batch(base: Release, batch: DataFrame, layouts: Sequence[Layout]) -> Changes:
     deliveries = batch.select(*VERSION_ORDER)
     if not base.n_rows(DELIVERIES):
-        tables = staging_tables(ingest_workbooks(batch), layouts)
+        tables = staging_tables(batch, layouts)
         return Changes(replace=tables | {DELIVERIES: deliveries})
 
     before = current_versions(base[DELIVERIES])
     now = current_versions(before.unionByName(deliveries))
     outdated, found = materialize_observed(stamp_provenance(before.subtract(now)), "outdated")
     unseen = batch.join(base[DELIVERIES], list(VERSION_ORDER), "anti")
-    tables = staging_tables(ingest_workbooks(unseen, now), layouts)
+    tables = staging_tables(unseen, layouts, now)
     noted = Changes(append={DELIVERIES: unseen.select(*VERSION_ORDER)})
     # Only a replaced file costs a rewrite; new files are appended.
     if not found["n_rows"]:

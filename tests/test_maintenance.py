@@ -4,7 +4,7 @@ import pytest
 
 from leafledger.model.columns import POSITION
 from leafledger.operators.compare import count_differences
-from leafledger.plans.maintenance import queries
+from leafledger.plans.maintenance import migration, queries
 from leafledger.plans.maintenance.realign import realign_shifted_rows
 from leafledger.sources.exports import read_delimited
 from leafledger.sources.warehouse import Warehouse
@@ -39,6 +39,18 @@ def test_edits_can_be_upserted_twice_and_then_leave_nothing_to_insert(spark, odd
     assert Warehouse(spark, warehouse.root).current().n_rows("staging_specimens") == once.count()
 
 
+def test_fact_tables_share_one_lineage_table(spark, warehouse):
+    columns = "id bigint, origin_file string, origin_sheet string, origin_row bigint"
+    facts = {
+        "occurrence": frame(spark, columns, [(9, "a", "S", 2)]),
+        "citation": frame(spark, columns, [(1, "a", "S", 2), (2, "a", "T", 2), (9,)]),
+    }
+    store = warehouse.publish_checked(warehouse.current(), migration.normalize_lineage(facts))
+    assert rows(store["occurrence"]) == [(9, 1)]
+    traced = rows(migration.lineage_view(store, "citation"), "id", "origin_sheet", "lineage_status")
+    assert traced == [(1, None, "duplicate"), (2, "T", "linked"), (9, None, "no_origin")]
+
+
 def test_the_export_holds_the_records_that_are_returned(spark, odd_dir, tmp_path):
     records = queries.export_occurrence_records(spark, odd_dir, str(tmp_path / "out"))
     assert rows(read_delimited(spark, str(tmp_path / "out"), records.schema)) == rows(records)

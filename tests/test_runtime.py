@@ -1,9 +1,13 @@
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from leafledger import runtime
+from leafledger.sources import maps, workbooks
 
 
 def scratch(spark, label):
@@ -44,3 +48,9 @@ def test_parallel_actions_inherit_job_properties_without_sharing_them(spark):
 
     context.setLocalProperty("label", "caller")
     assert runtime.in_parallel(spark, [relabel] * 20) == ["caller"] * 20
+
+
+@pytest.mark.parametrize("task", [workbooks.xlsx.unpack_batches, maps.shp.unpack_batches])
+def test_tasks_load_where_the_package_is_not_installed(task):
+    script = "import pickle, sys; sys.modules['leafledger'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(task), check=True)

@@ -52,7 +52,10 @@ def folder(tmp_path_factory):
     return str(folder)
 
 
-def test_cells_are_read_as_stored():
+@pytest.mark.parametrize("streamed", [False, True])
+def test_cells_are_read_as_stored(monkeypatch, streamed):
+    if streamed:
+        monkeypatch.setattr(xlsx, "_WHOLE_PART_BYTES", 0)
     content = """
         <row r="2" hidden="1">
           <c r="A2"><v>3.0</v></c><c r="B2"><f>1+1</f><v>2</v></c>
@@ -63,11 +66,21 @@ def test_cells_are_read_as_stored():
         <row><c t="inlineStr"><is>
           <r><rPr><i/></rPr><t>Inga</t></r><r><t> vera_x000D_</t></r><rPh><t>guide</t></rPh>
         </is></c><c t="inlineStr"><is><t/></is></c></row>"""
-    second = [(1, "3.0"), (2, "2"), (27, "#N/A"), (28, " a & b")]
-    expected = {"R&D": [(2, second), (4, [(1, "Inga vera\r")])], "Empty": []}
+    second = {1: "3.0", 2: "2", 27: "#N/A", 28: " a & b"}
+    expected = {"R&D": {2: second, 4: {1: "Inga vera\r"}}, "Empty": {}}
     assert xlsx.read_sheets(workbook({"R&D": content, "Empty": []})) == expected
 
 
+def test_a_lost_shared_string_shows_as_an_error():
+    content = '<row><c r="B7" t="s"><v>5</v></c></row>'
+    assert xlsx.read_sheets(workbook({"S": content})) == {"S": {7: {2: "#REF!"}}}
+
+
+def test_damage_is_noticed_in_sheets_that_are_not_asked_for():
+    with pytest.raises(SyntaxError):
+        xlsx.read_sheets(workbook({"S": [["x"]], "T": "<row/><row>"}), ["S"])
+
+
 @pytest.mark.parametrize("shared", [True, False])
 def test_a_folder_of_files_makes_an_exact_round_trip(spark, tmp_path, shared):
     grid = [[f"<{row}> é", None, " ", "NULL"] if row % 7 else [] for row in range(4_500)]
