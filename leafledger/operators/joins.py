@@ -1,4 +1,4 @@
-"""Lookup joins that stay balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
@@ -10,11 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.frames import quoted
-from leafledger.runtime import broadcast_limit, in_parallel, input_bytes, materialize, task_count
+from leafledger.runtime import (
+    broadcast_limit,
+    deal,
+    in_parallel,
+    input_bytes,
+    materialize,
+    task_count,
+)
 
 _SALT = "_salt"
 _SALTS_PER_TASK = 4
 _MAX_HOT_KEYS = 1_000
+_TILE_ROWS = 100
 
 
 class Lookup(NamedTuple):
@@ -95,3 +103,19 @@ def _hot_key_hashes(rows: DataFrame, key: Sequence[str], n_tasks: int) -> list[i
     counts = rows.groupBy(F.xxhash64(*key).alias("key_hash")).count().where("count > 1")
     commonest = counts.orderBy(F.desc("count")).take(min(2 * n_tasks, _MAX_HOT_KEYS))
     return [row.key_hash for row in commonest]
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join on a key that may repeat on both sides.
+
+    The left rows of a big key are cut into tiles, which go to different tasks with a copy each of
+    the right rows.
+    """
+    tiles = left.groupBy(*key).agg(F.expr(f"int(ceil(count(1) / {_TILE_ROWS})) AS _n_tiles"))
+    big = tiles.where("_n_tiles > 1")
+    own_tile = F.expr(f"pmod(hash({quoted(*left.columns)}), coalesce(_n_tiles, 1))")
+    every_tile = F.expr("explode(sequence(0, coalesce(_n_tiles, 1) - 1))")
+    left = lookup(left, big, key, left.columns).withColumn("_tile", own_tile).drop("_n_tiles")
+    right = lookup(right, big, key, right.columns).withColumn("_tile", every_tile).drop("_n_tiles")
+    tile = [*key, "_tile"]
+    return deal(left, tile).join(right, tile).drop("_tile")

@@ -57,7 +57,10 @@ class Scanned(NamedTuple):
 
 
 def split_points(df: DataFrame, order: Sequence[str]) -> list[Record]:
-    """Pick ascending keys that cut a frame into ranges of similar size."""
+    """Pick ascending keys that cut a frame into ranges of similar size.
+
+    Keys are thinned by hash and then drawn one per slot, so the sample is bounded without a count.
+    """
     n_tasks = task_count(df, all_cores=True)
     n_samples = min(n_tasks * _SAMPLES_PER_RANGE, _MAX_SAMPLES)
     one_in = max(1, (input_bytes(df) or 0) // (n_samples * _ROW_BYTES))
@@ -71,9 +74,8 @@ def split_points(df: DataFrame, order: Sequence[str]) -> list[Record]:
     )
     n_ranges = _range_count(one_in * sum(row.n for row in sample), n_tasks)
     keys = [row.key.asDict(recursive=True) for row in sample] or [dict.fromkeys(order)]
-    return [
-        keys[place] for place in sorted({len(keys) * i // n_ranges for i in range(1, n_ranges)})
-    ]
+    places = {len(keys) * i // n_ranges for i in range(1, n_ranges)}
+    return [keys[place] for place in sorted(places)]
 
 
 def even_split_points(df: DataFrame, column: str, highest: int) -> list[Record]:
@@ -188,12 +190,12 @@ def _handed_on(value: Column, running: Running, ranges: _Ranges) -> Column:
 def _add_up_ranges(values: DataFrame, columns: Mapping[str, Running], ranges: _Ranges) -> list[Row]:
     def subtotal(name: str, running: Running) -> Column:
         value = quoted(_value(name))
-        last = f"max_by({value}, if({value} IS NULL, NULL, struct({quoted(*ranges.key.names)})))"
-        return F.expr(f"{f'sum({value})' if running.fold == 'sum' else last} AS {quoted(name)}")
+        if running.fold == "sum":
+            return F.sum(value).alias(name)
+        place = f"if({value} IS NULL, NULL, struct({quoted(*ranges.key.names)}))"
+        return F.expr(f"max_by({value}, {place}) AS {quoted(name)}")
 
-    counted = {
-        _value(n): _handed_on(values[quoted(_value(n))], columns[n], ranges) for n in columns
-    }
+    counted = {_value(n): _handed_on(as_column(_value(n)), columns[n], ranges) for n in columns}
     any_value = " OR ".join(f"{quoted(name)} IS NOT NULL" for name in counted)
     rows = with_computed(values.withColumns(counted), "_counts", F.expr(any_value)).where("_counts")
     return rows.groupBy(_RANGE).agg(*starmap(subtotal, columns.items())).collect()
@@ -317,11 +319,10 @@ def lower_median(df: DataFrame, group: Sequence[str], column: str) -> DataFrame:
     key = [*group, column]
     values = df.dropna(subset=column)
     running = {"_n_so_far": Running("sum", F.expr("count"), per_group=True)}
+    splits = split_points(values, key)
     counts = values.groupBy(*key).count()
-    counts = scan(
-        counts, [column], running, group=group, splits=split_points(values, key), keep=True
-    )
-    sizes = counts.rows.groupBy(*group).agg(F.expr("sum(count) AS n_values"))
-    upper_half = lookup(counts.rows, sizes, group, [column]).where("2 * _n_so_far >= n_values")
-    middle = upper_half.where("2 * (_n_so_far - count) < n_values")
+    counts = scan(counts, [column], running, group=group, splits=splits, keep=True).rows
+    sizes = counts.groupBy(*group).agg(F.expr("sum(count) AS n_values"))
+    crosses_half = "2 * _n_so_far >= n_values AND 2 * (_n_so_far - count) < n_values"
+    middle = lookup(counts, sizes, group, [column]).where(crosses_half)
     return middle.select(*group, middle[column].alias("median"), "n_values")

@@ -1,105 +1,21 @@
-"""Joins on closeness. Candidates meet on shared signatures, never by comparing all with all."""
+"""Sets that nearly coincide, and items that keep meeting. A set is rows, so it may be any size."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import batched, combinations, product
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from leafledger.frames import constant_rows, quoted
 from leafledger.operators.compare import table_fingerprint
-from leafledger.operators.joins import Lookup, lookup, resolve_foreign_keys
+from leafledger.operators.joins import Lookup, lookup, resolve_foreign_keys, tiled_join
 from leafledger.operators.ordered import number_rows
-from leafledger.runtime import materialize, task_count
-
-_SEGMENTS = 6
-_MASK = StructType([StructField(n, IntegerType()) for n in ("i", "j", "shift", "growth")])
+from leafledger.runtime import deal, materialize
 
 # With 16 bands of 5 hashes, 99.8% of the pairs at similarity 0.8 meet, and 0.5% of those at 0.2.
 _BANDS = 16
 _HASHES_PER_BAND = 5
-
 _CHUNK_ITEMS = 1_000
-_TILE_ROWS = 500
-
-
-def _deal(df: DataFrame, identity: Sequence[str], fan_out: int) -> DataFrame:
-    """Spread rows that are about to multiply, which the size of their input does not foretell."""
-    return df.repartition(task_count(df, all_cores=True, fan_out=fan_out), *identity)
-
-
-def within_two_edits(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Pair two one-column frames of distinct strings: ``text``, ``word`` and ``distance`` ≤ 2.
-
-    A text is cut into six segments, of which two edits can touch only two. So a close word holds
-    the other four unchanged: aligned at the start, at the end, or between the two edits and
-    shifted by at most one. No pair is missed, and a long text makes no more keys than a short one.
-    """
-    masks = list(combinations(range(_SEGMENTS), 2))
-    exact = [(i, j, 0, 0) for i, j in masks]
-    edited = sorted(
-        {
-            (i, j, first if j > i + 1 else 0, first + second)
-            for (i, j), first, second in product(masks, (-1, 0, 1), (-1, 0, 1))
-        }
-    )
-    candidates = _segment_keys(texts, "text", exact).join(
-        _segment_keys(vocabulary, "word", edited), "signature"
-    )
-    close = candidates.selectExpr("text", "word", "levenshtein(text, word, 2) AS distance")
-    return close.where("distance >= 0").distinct()
-
-
-def _segment_keys(strings: DataFrame, name: str, masks: Sequence[tuple[int, ...]]) -> DataFrame:
-    """Hash what is left of a text without segments i and j, once edits have added ``growth``."""
-
-    def cut(segment: str) -> str:
-        return f"int(({segment}) * (size - growth) div {_SEGMENTS})"
-
-    signature = f"""xxhash64(size - growth, i, j,
-        left({name}, {cut("i")}),
-        substr({name}, {cut("i + 1")} + shift + 1, {cut("j")} - {cut("i + 1")}),
-        substr({name}, {cut("j + 1")} + growth + 1)) AS signature"""
-    records = [dict(zip(_MASK.names, mask, strict=True)) for mask in masks]
-    sized = _deal(strings.toDF(name), [name], len(masks)).withColumn("size", F.length(name))
-    return sized.select("*", F.inline(constant_rows(records, _MASK))).selectExpr(name, signature)
-
-
-def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Link distinct strings so that any two within one edit are connected: ``a`` and ``b``.
-
-    Each string meets others under itself and under every remnant that one deletion leaves. If a
-    remnant is one of the strings, all that meet there are one edit from it. Otherwise those that
-    lost the same place are one substitution apart, and are linked to the smallest of them. Either
-    way a group gives fewer links than it has members.
-    """
-    places = _deal(texts.toDF("text"), ["text"], fan_out=8).selectExpr(
-        "text", "explode(sequence(0, length(text))) AS place"
-    )
-    remnants = places.withColumn(
-        "remnant", F.expr("left(text, place - 1) || substr(text, place + 1)")
-    )
-    # Two hashes, 128 bits in all, stand for a remnant, however long it is.
-    code = F.expr("xxhash64(remnant)"), F.expr("xxhash64(1, remnant)")
-    # A member is the remnant and one more character, so the alphabet bounds their number.
-    groups = remnants.groupBy(*code).agg(F.expr("collect_list(struct(place, text)) AS members"))
-    hub = "array_min(filter(members, other -> other.place IN (0, member.place))).text"
-    links = f"inline(transform(members, member -> named_struct('a', {hub}, 'b', member.text)))"
-    return groups.where("size(members) > 1").selectExpr(links).where("a <> b")
-
-
-def _tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Join on a key that may repeat on both sides, cutting the rows of a big key into tiles."""
-    tiles = left.groupBy(*key).agg(F.expr(f"int(ceil(count(1) / {_TILE_ROWS})) AS _n_tiles"))
-    big = tiles.where("_n_tiles > 1")
-    own_tile = F.expr(f"pmod(hash({quoted(*left.columns)}), coalesce(_n_tiles, 1))")
-    every_tile = F.expr("explode(sequence(0, coalesce(_n_tiles, 1) - 1))")
-    left = lookup(left, big, key, left.columns).withColumn("_tile", own_tile)
-    right = lookup(right, big, key, right.columns).withColumn("_tile", every_tile)
-    return left.drop("_n_tiles").join(right.drop("_n_tiles"), [*key, "_tile"]).drop("_tile")
 
 
 def similar_sets(members: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -121,18 +37,8 @@ def similar_sets(members: DataFrame, threshold: float = 0.8) -> DataFrame:
     sets = materialize(lookup(digests, stand_ins, ["digest"], ["name"]).drop("digest"), "sets")
     distinct_sets = sets.where("name = stand_in").select("name", "n_rows")
 
-    banded = buckets.join(distinct_sets, "name").select("bucket", "name", "n_rows")
-    candidates = (
-        _tiled_join(
-            banded.toDF("bucket", "a", "n_a"), banded.toDF("bucket", "b", "n_b"), ["bucket"]
-        )
-        .where(f"a < b AND least(n_a, n_b) / greatest(n_a, n_b) >= {threshold}")
-        .drop("bucket")
-        .distinct()
-    )
-    overlaps = _count_shared(
-        materialize(candidates, "candidates"), members, distinct_sets, threshold
-    )
+    candidates = _candidates(buckets.join(distinct_sets, "name"), threshold)
+    overlaps = _count_shared(candidates, members, distinct_sets, threshold)
     close = overlaps.selectExpr(
         "a", "b", "n_shared", "n_shared / (n_a + n_b - n_shared) AS similarity"
     )
@@ -141,6 +47,19 @@ def similar_sets(members: DataFrame, threshold: float = 0.8) -> DataFrame:
     return _expand_stand_ins(pairs, sets)
 
 
+def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
+    """Pair the sets of like size that share a bucket, each pair only in its first shared one."""
+    sides = (
+        buckets.selectExpr("bucket", f"name AS {s}", f"n_rows AS n_{s}", f"earlier AS earlier_{s}")
+        for s in "ab"
+    )
+    alike = f"a < b AND least(n_a, n_b) / greatest(n_a, n_b) >= {threshold}"
+    pairs = tiled_join(*sides, ["bucket"]).where(alike).where(
+        "NOT arrays_overlap(earlier_a, earlier_b)"
+    )
+    return materialize(pairs.select("a", "b", "n_a", "n_b"), "candidates")
+
+
 def _count_shared(
     pairs: DataFrame, members: DataFrame, sizes: DataFrame, threshold: float
 ) -> DataFrame:
@@ -166,19 +85,20 @@ def _count_shared(
     place = ["n_chunks", "chunk"]
     sides = [Lookup(chunks.toDF(side, *place, f"codes_{side}"), [side, *place]) for side in "ab"]
     shared = F.expr("sum(size(array_intersect(codes_a, codes_b))) AS n_shared")
-    paired = resolve_foreign_keys(_deal(pairs, ["a", "b", "chunk"], fan_out=64), sides, ["a", "b"])
+    paired = resolve_foreign_keys(deal(pairs, ["a", "b", "chunk"], fan_out=64), sides, ["a", "b"])
     return paired.groupBy("a", "b", "n_a", "n_b").agg(shared)
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
-    """List the MinHash bands, as ``bucket`` and ``name``, on which several sets agree."""
+    """List each set's MinHash bands that others share, as ``bucket``, with its ``earlier`` ones."""
     minima = [f"min(xxhash64(code, {seed}))" for seed in range(_BANDS * _HASHES_PER_BAND)]
     bands = [f"xxhash64({', '.join(band)})" for band in batched(minima, _HASHES_PER_BAND)]
     buckets = (
         members.selectExpr("name", "xxhash64(item) AS code")
         .groupBy("name")
         .agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
-        .selectExpr("explode(buckets) AS bucket", "name")
+        .selectExpr("name", "buckets", "posexplode(buckets) AS (band, bucket)")
+        .selectExpr("name", "bucket", "slice(buckets, 1, band) AS earlier")
     )
     buckets = materialize(buckets, "bands")
     shared = buckets.groupBy("bucket").agg(F.expr("count(1) > 1 AS _shared")).where("_shared")
@@ -188,7 +108,7 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
 def _expand_stand_ins(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     for side in "ab":
         copies = sets.selectExpr(f"stand_in AS {side}", f"name AS name_{side}")
-        pairs = _tiled_join(copies, pairs, [side])
+        pairs = tiled_join(copies, pairs, [side])
     return pairs.where("a <> b OR name_a < name_b").selectExpr(
         "least(name_a, name_b) AS a", "greatest(name_a, name_b) AS b", "n_shared", "similarity"
     )
@@ -212,7 +132,7 @@ def recurring_pairs(members: DataFrame) -> DataFrame:
 
     active = lookup(ranked, items, ["item"], ["group"]).where("group < largest")
     active = materialize(active.select("group", "item"), "active")
-    met = _tiled_join(active.toDF("group", "a"), active.toDF("group", "b"), ["group"])
+    met = tiled_join(active.toDF("group", "a"), active.toDF("group", "b"), ["group"])
     met = met.where("a < b").groupBy("a", "b").count()
 
     sides = [Lookup(items.toDF(s, f"largest_{s}", f"n_{s}"), [s]) for s in "ab"]

@@ -45,8 +45,11 @@ def realign_shifted_rows(staged: DataFrame, ids: DataFrame, edits: DataFrame) ->
     untouched = ids.select(*POSITION).join(slots, list(POSITION), "anti")
     now = stack([edited, untouched.withColumn("previous_row", F.expr("source_row"))])
 
+    # New rows go by their own negated number, so that those of one sheet do not share a null key.
+    now = now.withColumn("origin", F.expr("coalesce(previous_row, -source_row)"))
+    known = before.withColumnRenamed("previous_row", "origin")
     splits = split_points(ids, POSITION)
-    now = assign_fact_ids(before, now, [*SHEET, "previous_row"], POSITION, splits=splits).rows
+    now = assign_fact_ids(known, now, [*SHEET, "origin"], POSITION, splits=splits).rows
     gone = before.join(now, "id", "anti")
     movement = """CASE WHEN source_row IS NULL THEN 'gone'
                        WHEN previous_row IS NULL THEN 'new'
@@ -108,7 +111,10 @@ def _candidates(slots: DataFrame) -> DataFrame:
 
 
 def _best_matches(slots: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Let every new row pick its likeliest old row, and every old row the best of its suitors."""
+    """Let every new row pick its likeliest old row, and every old row the best of its suitors.
+
+    It takes evidence to move. Without any, a row is taken to have been edited in place.
+    """
     old = slots.where("before IS NOT NULL").selectExpr(
         *SHEET, "slot AS old_slot", "source_row AS previous_row", "before"
     )
@@ -118,7 +124,6 @@ def _best_matches(slots: DataFrame, candidates: DataFrame) -> DataFrame:
     points.append(f"if(old_slot = in_step, {_IN_STEP_WITH_NEIGHBOURS}, 0)")
     points.append(f"if(before <=> after, {_ENOUGH_EVIDENCE}, 0)")
     scored = pairs.selectExpr("slot", "old_slot", "previous_row", f"{' + '.join(points)} AS score")
-    picks = latest_per_key(
-        scored.where(f"score >= {_ENOUGH_EVIDENCE}"), ["slot"], ["score", "old_slot"]
-    )
+    believable = scored.where(f"score >= {_ENOUGH_EVIDENCE} OR old_slot = slot")
+    picks = latest_per_key(believable, ["slot"], ["score", "old_slot"])
     return latest_per_key(picks, ["old_slot"], ["score", "slot"]).select("slot", "previous_row")

@@ -11,7 +11,7 @@ from leafledger.operators.graph import connected_components, follow_chains
 from leafledger.operators.joins import lookup
 from leafledger.operators.merge import earliest_per_key
 from leafledger.operators.names import EPITHET, GENUS, QUALIFIER
-from leafledger.operators.similarity import one_edit_links, within_two_edits
+from leafledger.operators.spelling import one_edit_links, within_two_edits
 from leafledger.plans.cleaning.binomials import with_binomial
 from leafledger.runtime import materialize
 

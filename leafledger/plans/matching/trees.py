@@ -12,7 +12,7 @@ from leafledger.functions.text import empty_to_null, squeeze
 from leafledger.model.columns import POSITION
 from leafledger.operators.graph import connected_components
 from leafledger.operators.joins import lookup
-from leafledger.operators.similarity import similar_sets
+from leafledger.operators.sets import similar_sets
 from leafledger.operators.tags import extract_tags, resolve_registration_tags
 from leafledger.plans.cleaning.binomials import with_binomial
 from leafledger.runtime import materialize, spread

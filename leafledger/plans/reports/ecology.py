@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.operators.similarity import recurring_pairs
+from leafledger.operators.sets import recurring_pairs
 from leafledger.runtime import materialize
 
 _PLOT = ("source_file", "plot")

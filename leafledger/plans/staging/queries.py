@@ -12,7 +12,7 @@ from leafledger.model.store import staging_table
 from leafledger.plans.staging import jobs
 from leafledger.runtime import materialize
 from leafledger.sources import workbooks
-from leafledger.sources.inputs import read_input
+from leafledger.sources.inputs import has_input, read_input
 from leafledger.sources.warehouse import Warehouse
 
 
@@ -46,8 +46,14 @@ def stage_bed_inventory(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def read_workbook_cells(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """List every cell of every workbook. Unreadable files go to ``unreadable_workbooks``."""
-    delivered = workbooks.deal_workbooks(read_input(spark, data_dir, "workbooks"))
+    """List every cell of every workbook. Unreadable files go to ``unreadable_workbooks``.
+
+    A folder without a ``workbooks`` table is searched for xlsx files instead.
+    """
+    if has_input(spark, data_dir, "workbooks"):
+        delivered = workbooks.deal_workbooks(read_input(spark, data_dir, "workbooks"))
+    else:
+        delivered = workbooks.read_workbook_folder(spark, data_dir, kind="unknown")
     pieces = materialize(workbooks.unpack_workbooks(delivered).drop("headers"), "workbooks")
     unreadable = pieces.where("NOT readable").select("file_path")
     Warehouse(spark, root).replace_table("unreadable_workbooks", unreadable)

@@ -154,6 +154,11 @@ def task_count(df: DataFrame, *, all_cores: bool = False, fan_out: int = 1) -> i
     return max(1, busy_cores, min(MAX_TASKS, size * fan_out // MAX_TASK_BYTES))
 
 
+def deal(df: DataFrame, identity: Sequence[str], fan_out: int = 1) -> DataFrame:
+    """Deal rows that are about to multiply to all cores, however little room they take yet."""
+    return df.repartition(task_count(df, all_cores=True, fan_out=fan_out), *identity)
+
+
 def spread(df: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Deal a compact input to idle cores ahead of costly per-row work.
 

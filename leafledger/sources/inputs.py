@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from leafledger.frames import constant_frame
 from leafledger.model.columns import BYTES, DOUBLE, LONG, TEXT, TIME, schema
 from leafledger.model.layouts import BED_INVENTORY, BRYOPHYTES, CITATIONS, SPECIMENS
-from leafledger.runtime import literal_path
+from leafledger.runtime import hadoop_path, literal_path
 
 _POSITION = {"source_file": TEXT, "source_sheet": TEXT, "source_row": LONG}
 _CHECKLIST_CELLS = (
@@ -78,6 +78,11 @@ STAGED_INPUTS = {
 }
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    files, path = hadoop_path(spark, f"{data_dir}/{name}.parquet")
+    return files.exists(path)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     path = literal_path(f"{data_dir}/{name}.parquet")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from leafledger.frames import with_computed
+from leafledger.frames import stack, with_computed
 from leafledger.functions.text import WHITE_SPACE
 from leafledger.model.columns import POSITION
 from leafledger.model.layouts import Layout
@@ -31,18 +32,33 @@ cloudpickle.register_pickle_by_value(xlsx)
 # Of the workbooks that share a base name, the last in this order is the current one.
 VERSION_ORDER = ("modified_at", "file_path")
 
+_XLSX_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": True,
+    "pathGlobFilter": "*.[xX][lL][sS][xX]",
+}
+
 
 def read_workbook_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """Read the xlsx files in a folder and below it as workbooks of one kind."""
-    files = spark.read.load(
-        folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]"
-    )
-    return files.select(
-        F.col("path").alias("file_path"),
-        F.lit(kind).alias("kind"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
+    """Read the xlsx files in and below a folder as workbooks of one kind."""
+    files = spark.read.load(folder, **_XLSX_FILES)
+    # Spark lists empty files but gives them no row, and a failed upload must not go unnoticed.
+    paths = pa.array(
+        [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()], pa.string()
     )
+    empty = spark.createDataFrame(pa.table({"path": paths})).join(files, "path", "anti")
+    return _as_workbooks(stack([files, empty]), kind)
+
+
+def stream_workbook_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Follow the xlsx files that appear in and below a folder; empty ones are passed over."""
+    return _as_workbooks(spark.readStream.load(folder, **_XLSX_FILES), kind)
+
+
+def _as_workbooks(files: DataFrame, kind: str) -> DataFrame:
+    named = files.withColumnsRenamed({"path": "file_path", "modificationTime": "modified_at"})
+    return named.select("file_path", F.lit(kind).alias("kind"), "modified_at", "content")
 
 
 def stamp_provenance(workbooks: DataFrame) -> DataFrame:

@@ -8,9 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leafledger.model.columns import POSITION
-from leafledger.model.store import clean_table
-from leafledger.plans.cleaning.jobs import clean_sources
-from leafledger.sources.inputs import read_staged, stream_input
+from leafledger.sources.inputs import read_input, stream_input
 from leafledger.sources.warehouse import Warehouse
 from leafledger.streaming import citations, specimens, workbooks
 from leafledger.streaming.sink import catch_up
@@ -30,9 +28,9 @@ def stream_upsert_specimens(
 ) -> DataFrame:
     """Clean the staged specimens once, apply the edit feed, and show the current trees."""
     warehouse = Warehouse(spark, root)
-    if clean_table("specimens") not in warehouse.current():
-        clean_sources(warehouse, read_staged(spark, data_dir, "specimens"))
-    catch_up(specimens.upsert_specimens(stream_input(spark, data_dir, "specimen_edits"), warehouse))
+    staged = read_input(spark, data_dir, "specimen_rows")
+    edits = stream_input(spark, data_dir, "specimen_edits")
+    catch_up(specimens.upsert_specimens(staged, edits, warehouse))
     return specimens.current_specimens(warehouse.current()).select(
         *POSITION,
         "edit_id",

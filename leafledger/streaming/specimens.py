@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from leafledger.frames import Tables, stack
 from leafledger.model.columns import POSITION, SPECIES_KEY
-from leafledger.model.store import SPECIES, clean_table
+from leafledger.model.store import SPECIES
 from leafledger.operators.facts import assign_fact_ids
 from leafledger.operators.merge import latest_per_key
 from leafledger.plans.cleaning.trees import clean_specimens
@@ -17,7 +17,8 @@ from leafledger.plans.maintenance.edits import EDIT_ORDER, latest_edits
 from leafledger.sources.warehouse import Changes, Release, Warehouse
 from leafledger.streaming.sink import publish_batches
 
-EDITED_SPECIMENS = "clean_specimen_edits"
+STAGED_SPECIMENS = "clean_specimens_as_staged"
+EDITED_SPECIMENS = "clean_specimens_as_edited"
 SPECIES_REGISTRY = "species_registry"
 DAILY_EDITS = "daily_edit_counts"
 
@@ -28,12 +29,15 @@ def _with_stored(base: Release, name: str, rows: DataFrame) -> DataFrame:
     return stack([base[name], rows]) if name in base else rows
 
 
-def upsert_specimens(edits: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the clean specimens current; read them with `current_specimens`.
+def upsert_specimens(staged: DataFrame, edits: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep a clean specimen table current; read it with `current_specimens`.
 
-    The latest clean version of each edited row is kept in a table of its own, so the cost of a
-    batch follows the number of edited rows and not the size of the collection.
+    The table is stored in two parts that are published together: the staged rows, written on the
+    first start, and the latest version of each edited row. So the cost of a batch follows the
+    number of edited rows and not the size of the collection.
     """
+    if STAGED_SPECIMENS not in warehouse.current():
+        warehouse.replace_table(STAGED_SPECIMENS, clean_specimens(staged))
 
     def condense(batch: DataFrame) -> DataFrame:
         return clean_specimens(latest_edits(batch), keep=EDIT_ORDER)
@@ -48,8 +52,8 @@ def upsert_specimens(edits: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 def current_specimens(release: Tables) -> DataFrame:
     """Read the clean specimens with all published edits applied, and their ``edit_id`` if any."""
     edited = release[EDITED_SPECIMENS]
-    untouched = release[clean_table("specimens")].join(edited, list(POSITION), "anti")
-    return stack([edited, untouched.drop("cleaned_at")])
+    untouched = release[STAGED_SPECIMENS].join(edited, list(POSITION), "anti")
+    return stack([edited, untouched])
 
 
 def register_species(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -98,6 +98,11 @@ def test_trees_keep_their_ids_below_an_inserted_row(spark):
     ]
 
 
+def test_an_untagged_tree_that_is_renamed_in_place_keeps_its_id(spark):
+    renamed = tree("Ficus alba") | {"family": "Moraceae"}
+    assert rows(realign(spark, [tree("Inga vera")], [renamed]), "id", "movement") == [(1, "stayed")]
+
+
 def test_nearly_all_ids_survive_many_insertions_and_edits(spark):
     chance = random.Random(6)
 

@@ -6,7 +6,8 @@ from itertools import combinations
 
 import pytest
 
-from leafledger.operators import similarity
+from leafledger.operators import joins, spelling
+from leafledger.operators.sets import recurring_pairs, similar_sets
 from tests.support.tables import frame, rows
 
 LETTERS = "abé \N{DECIDUOUS TREE}"
@@ -41,11 +42,27 @@ def column(spark, texts):
     return frame(spark, "text string", [(text,) for text in texts])
 
 
-def test_no_pair_within_two_edits_is_missed(spark):
+@pytest.mark.parametrize("all_crowded", [False, True])
+def test_no_pair_within_two_edits_is_missed(spark, monkeypatch, all_crowded):
+    def every_signature(vocabulary, masks):
+        keys = spelling._segment_keys(vocabulary, "word", masks)
+        return keys.selectExpr("signature", "true AS crowd").distinct(), 1
+
+    if all_crowded:
+        monkeypatch.setattr(spelling, "_crowded_signatures", every_signature)
     texts, words = misspellings(1), misspellings(2)
     pairs = ((t, w) for t in texts for w in words if abs(len(t) - len(w)) <= 2)
     expected = [(t, w, d) for t, w in pairs if (d := distance(t, w)) <= 2]
-    assert rows(similarity.within_two_edits(column(spark, texts), column(spark, words))) == expected
+    assert rows(spelling.within_two_edits(column(spark, texts), column(spark, words))) == expected
+
+
+def test_the_names_of_one_huge_genus_are_not_all_compared(spark):
+    # Comparing them all would take 400 million edit distances.
+    epithet = "substr(base64(unhex(md5(string(id)))), 1, 7)"
+    words = spark.range(20_000).selectExpr(f"'Verylonggenusname ' || {epithet} AS word")
+    texts = words.selectExpr("left(word, 24) || '?'")
+    close = spelling.within_two_edits(texts, words)
+    assert close.where("left(text, 24) = left(word, 24) AND distance = 1").count() == 20_000
 
 
 def test_links_connect_exactly_what_single_edits_connect(spark):
@@ -57,15 +74,15 @@ def test_links_connect_exactly_what_single_edits_connect(spark):
         return set(group.values())
 
     texts = misspellings(3)
-    links = rows(similarity.one_edit_links(column(spark, texts)))
+    links = rows(spelling.one_edit_links(column(spark, texts)))
     assert all(distance(a, b) == 1 for a, b in links)
     assert groups(links) == groups(p for p in combinations(texts, 2) if distance(*p) == 1)
 
 
 @pytest.fixture
 def small_tiles(monkeypatch):
-    monkeypatch.setattr(similarity, "_TILE_ROWS", 3)
-    monkeypatch.setattr(similarity, "_CHUNK_ITEMS", 4)
+    monkeypatch.setattr(joins, "_TILE_ROWS", 3)
+    monkeypatch.setattr("leafledger.operators.sets._CHUNK_ITEMS", 4)
 
 
 @pytest.mark.usefixtures("small_tiles")
@@ -84,7 +101,7 @@ def test_similar_sets_include_copies_and_copies_of_near_copies(spark):
         for a, b in combinations(sorted(sets), 2)
         if (share := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= 0.8
     ]
-    assert rows(similarity.similar_sets(frame(spark, "name string, item int", members))) == expected
+    assert rows(similar_sets(frame(spark, "name string, item int", members))) == expected
 
 
 @pytest.mark.usefixtures("small_tiles")
@@ -98,11 +115,11 @@ def test_recurring_pairs_are_counted_exactly(spark):
     met = Counter(pair for items in groups.values() for pair in combinations(items, 2))
     seen = Counter(item for _, item in members)
     expected = sorted((a, b, n, seen[a], seen[b]) for (a, b), n in met.items() if n > 1)
-    assert rows(similarity.recurring_pairs(frame(spark, "g int, i int", members))) == expected
+    assert rows(recurring_pairs(frame(spark, "g int, i int", members))) == expected
 
 
 def test_a_giant_group_is_not_paired_up(spark):
     # Its items would make five billion pairs.
     giant = spark.range(100_000).selectExpr("-1L AS g", "id")
     small = spark.range(100_000).selectExpr("id div 2 AS g", "id")
-    assert similarity.recurring_pairs(giant.union(small)).count() == 50_000
+    assert recurring_pairs(giant.union(small)).count() == 50_000

@@ -10,8 +10,9 @@ from leafledger.model.layouts import CITATIONS, SPECIMENS
 from leafledger.plans.staging.jobs import stage_workbooks
 from leafledger.sources.inputs import read_input, stream_input
 from leafledger.sources.warehouse import Warehouse
+from leafledger.sources.workbooks import stream_workbook_folder
 from leafledger.statements import statement
-from leafledger.streaming import citations, queries
+from leafledger.streaming import citations, queries, workbooks
 from leafledger.streaming.sink import catch_up
 from tests.support.files import filled, workbook
 from tests.support.tables import at, bag, deliver, read_records, rows, run_sql, sheet
@@ -124,3 +125,14 @@ def test_streamed_workbooks_end_up_staged_as_in_one_batch(spark, tmp_path, wareh
         Warehouse(spark), read_input(spark, str(tmp_path), "workbooks")
     ).items():
         assert rows(streamed[name].drop("loaded_at")) == rows(table.drop("loaded_at"))
+
+
+def test_files_dropped_into_a_folder_are_staged(spark, tmp_path, warehouse):
+    (tmp_path / "inbox").mkdir()
+    for name in ("Inga", "Ficus"):
+        content = workbook(filled(SPECIMENS, {"species_raw": name}))
+        (tmp_path / "inbox" / f"{name} 1.xlsx").write_bytes(content)
+        stream = stream_workbook_folder(spark, str(tmp_path / "inbox"), "arboretum")
+        catch_up(workbooks.stage_workbooks(stream, warehouse, [SPECIMENS]))
+    staged = rows(warehouse.current()["staging_specimens"], "source_file", "species_raw")
+    assert staged == [("Ficus 1.xlsx", "Ficus"), ("Inga 1.xlsx", "Inga")]

@@ -4,7 +4,7 @@ import pytest
 
 from leafledger.model.layouts import BED_INVENTORY, BRYOPHYTES, CITATIONS, SPECIMENS
 from leafledger.plans.staging import queries
-from leafledger.sources import workbooks, xlsx
+from leafledger.sources import xlsx
 from leafledger.sources.warehouse import Warehouse
 from tests.support.files import filled, workbook
 from tests.support.tables import at, deliver, rows
@@ -82,19 +82,21 @@ def test_damage_is_noticed_in_sheets_that_are_not_asked_for():
 
 
 @pytest.mark.parametrize("shared", [True, False])
-def test_a_folder_of_files_makes_an_exact_round_trip(spark, tmp_path, shared):
+def test_a_folder_of_files_makes_an_exact_round_trip(spark, tmp_path, warehouse, shared):
     grid = [[f"<{row}> é", None, " ", "NULL"] if row % 7 else [] for row in range(4_500)]
     (tmp_path / "lote 1").mkdir()
     (tmp_path / "lote 1" / "Área 100%.xlsx").write_bytes(workbook({"S": grid}, shared=shared))
     (tmp_path / "broken.xlsx").write_bytes(workbook({"S": [["x"]], "T": "<row>"}))
-    pieces = workbooks.ingest_workbooks(workbooks.read_workbook_folder(spark, str(tmp_path), "any"))
-    assert rows(workbooks.workbook_cells(pieces).drop("file_path")) == [
+    (tmp_path / "empty.xlsx").touch()
+    cells = queries.read_workbook_cells(spark, str(tmp_path), warehouse.root)
+    assert rows(cells.drop("file_path")) == [
         ("Área 100%.xlsx", "S", row_no, column_no, text)
         for row_no, line in enumerate(grid, 1)
         for column_no, text in enumerate(line, 1)
         if text
     ]
-    assert rows(pieces.where("NOT readable"), "source_file") == [("broken.xlsx",)]
+    unreadable = rows(warehouse.current()["unreadable_workbooks"])
+    assert [path.split("/")[-1] for (path,) in unreadable] == ["broken.xlsx", "empty.xlsx"]
 
 
 def test_all_versions_are_read_and_unreadable_files_are_listed(spark, folder, tmp_path):
