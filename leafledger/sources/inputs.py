@@ -30,12 +30,15 @@ def _staged(cells: Sequence[str]) -> StructType:
 
 
 INPUT_SCHEMAS = {
+    # Delivered xlsx files; a path comes once, a base name may come again as a newer version.
     "workbooks": schema(file_path=TEXT, kind=TEXT, modified_at=TIME, content=BYTES),
+    # Staged sheets, with each position once and the cells as typed.
     "bryophyte_rows": _staged(BRYOPHYTES.cells),
     "citation_rows": _staged(CITATIONS.cells),
     "specimen_rows": _staged(SPECIMENS.cells),
     "bed_rows": _staged(BED_INVENTORY.cells),
     "checklist_rows": _staged(_CHECKLIST_CELLS),
+    # Whole specimen rows after a change. Rows with one edit_id are repeated deliveries.
     "specimen_edits": schema(
         edit_id=LONG,
         **_POSITION,
@@ -43,6 +46,7 @@ INPUT_SCHEMAS = {
         edited_at=TIME,
         received_at=TIME,
     ),
+    # An older database, keyed by (taxon_rank, id), by id, and by (id, subtype).
     "stored_taxa": schema(
         id=LONG, taxon_rank=TEXT, id_parent=LONG, id_author=LONG, name=TEXT, infraspecific=TEXT
     ),
@@ -64,7 +68,9 @@ INPUT_SCHEMAS = {
         registration_number=TEXT,
         height_m=DOUBLE,
     ),
+    # Countries, their states, and plots with their coordinates.
     "gazetteer": schema(place_id=LONG, kind=TEXT, name=TEXT, country_id=LONG, coordinate=TEXT),
+    # Published names; accepted_id leads to the entry that replaces one.
     "name_register": schema(
         name_id=LONG, binomial=TEXT, author=TEXT, family=TEXT, accepted_id=LONG
     ),
@@ -101,7 +107,7 @@ def read_staged(spark: SparkSession, data_dir: str, *sources: str) -> dict[str,
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow an input table as a stream of the Parquet files that appear in it."""
+    """Follow an input table, which must hold a file already, as more Parquet files appear in it."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

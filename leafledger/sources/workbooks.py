@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from leafledger.frames import stack, with_computed
+from leafledger.frames import quoted, stack, with_computed
 from leafledger.functions.text import WHITE_SPACE
 from leafledger.model.columns import POSITION
 from leafledger.model.layouts import Layout
@@ -182,8 +182,9 @@ def _with_selected_columns(accepted: DataFrame, headers: Sequence[str]) -> DataF
 def map_columns(accepted: DataFrame, header_map: Mapping[str, str]) -> DataFrame:
     """Give the rows below the header their position and the mapped columns, in map order."""
     rows = _body_rows(_with_selected_columns(accepted, list(header_map)), "selected")
-    cells = {name: F.expr(f"cells[selected[{i}]]") for i, name in enumerate(header_map.values())}
-    return rows.withColumns(cells).select(*POSITION, *cells)
+    rows = with_computed(rows, "picked", F.expr("transform(selected, number -> cells[number])"))
+    cells = (f"picked[{i}] AS {quoted(name)}" for i, name in enumerate(header_map.values()))
+    return rows.selectExpr(*POSITION, *cells)
 
 
 def unmapped_cells(accepted: DataFrame, headers: Sequence[str]) -> DataFrame:
