@@ -70,3 +70,11 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     It never pushes a filter through the generator whose output the filter reads.
     """
     return df.withColumn(name, F.explode(F.array(value)))
+
+
+def aggregate_sorted(df: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
+    """Group for aggregates over text or structs, which Spark computes by sorting.
+
+    Its sort is quick only where the first eight bytes of keys differ, so a hash is put in front.
+    """
+    return df.groupBy(F.xxhash64(*key).alias("_hash"), *key).agg(*measures).drop("_hash")

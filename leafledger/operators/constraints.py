@@ -215,6 +215,7 @@ def enforce_constraints(tables: Tables, constraints: Sequence[Constraint]) -> No
     """Raise `ConstraintViolation`, naming the broken keys, unless all of them hold."""
     if not constraints:
         return
+    # The audit has one row per constraint.
     broken = audit_constraints(tables, constraints).where("n_violations > 0").collect()
     if broken:
         counts = sorted(f"{row.check_name} ({row.n_violations})" for row in broken)

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.frames import Tables, quoted, stack
+from leafledger.frames import Tables, aggregate_sorted, quoted, stack
 from leafledger.operators.joins import Lookup, join_on, resolve_foreign_keys
 from leafledger.operators.ordered import Record, Running, scan, split_points
 from leafledger.runtime import materialize_observed
@@ -104,10 +104,15 @@ def latest_id_by_name(entries: DataFrame, name: Sequence[str], id_column: str =
     return entries.groupBy(*name).agg(F.expr(f"max(id) AS {quoted(id_column)}"))
 
 
-def first_seen_distinct(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """List each distinct key with the ``order`` columns of its first row, and its ``n_rows``."""
+def first_seen_distinct(
+    df: DataFrame, key: Sequence[str], order: Sequence[str], weight: str = "1"
+) -> DataFrame:
+    """List each distinct key with the ``order`` columns of its first row, and its ``n_rows``.
+
+    ``weight`` says how many rows each input row stands for.
+    """
     first = F.expr(f"min(struct({quoted(*order)})) AS _first")
-    seen = df.groupBy(*key).agg(first, F.expr("count(1) AS n_rows"))
+    seen = aggregate_sorted(df, key, first, F.expr(f"sum({weight}) AS n_rows"))
     return seen.select(*key, "_first.*", "n_rows")
 
 

@@ -56,6 +56,8 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _finish(edges: DataFrame) -> DataFrame:
+    """Label a contracted graph whose edges have been counted and found few enough for one task."""
+
     def union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent = {}
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.frames import quoted
+from leafledger.frames import aggregate_sorted, quoted
 from leafledger.operators.cleanse import conform_to_schema
 from leafledger.runtime import materialize_observed
 
@@ -31,7 +31,7 @@ def _payload(df: DataFrame, key: Sequence[str]) -> Column:
 
 
 def _one_per_key(df: DataFrame, key: Sequence[str], pick: Column) -> DataFrame:
-    return df.groupBy(*key).agg(pick.alias("_row")).select(*key, "_row.*")
+    return aggregate_sorted(df, key, pick.alias("_row")).select(*key, "_row.*")
 
 
 def repeated_keys(df: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:

@@ -101,6 +101,11 @@ def split_epithets(df: DataFrame, column: str = "epithet") -> DataFrame:
     ).drop("_typed")
 
 
+def may_be_local_label(column: str) -> Column:
+    """Rule out, without parsing, nearly all typed names that are no local label."""
+    return F.contains(column, F.lit("-")) & F.rlike(squeeze(column), F.lit(rf"\A{LOCAL_LABEL}"))
+
+
 def binomial() -> Column:
     """Join ``genus`` and ``epithet``; null unless both are there."""
     return F.expr("genus || ' ' || epithet")

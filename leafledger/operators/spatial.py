@@ -16,7 +16,8 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
     """Join the rows with a ``point`` to the rows whose ``rings`` contain it.
 
     Each polygon is filed under the four cells at most that it touches, in the finest grid whose
-    cells are as large as it is. A point looks in its one cell of every grid.
+    cells are as large as it is. A point looks in its one cell of every grid. Coordinates are
+    degrees, so a polygon that is wider than the globe contains nothing.
     """
     bounds = {
         f"_{end}_{axis}": f"array_{end}(flatten(rings).{axis})"

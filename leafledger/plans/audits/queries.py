@@ -1,6 +1,6 @@
 """Audits, run on the tables of a data folder.
 
-Audits of the older database also publish their offending rows, as a table of the warehouse at
+Audits of the older database publish their summary and their offending rows in the warehouse at
 ``root``; without one they use fresh scratch space.
 """
 
@@ -27,30 +27,45 @@ def _dump(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_input(spark, data_dir, name) for name in DUMP_TABLES}
 
 
+def _publish(root: str | None, **tables: DataFrame) -> DataFrame:
+    """Publish the tables of an audit together, and return the first."""
+    name, summary = next(iter(tables.items()))
+    return Warehouse(summary.sparkSession, root).replace_tables(tables)[name]
+
+
 def audit_foreign_keys(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Count the links of the older database that lead nowhere; see ``orphan_rows``."""
     tables, relations = read_legacy_store(spark, data_dir), stored.LEGACY_RELATIONS
-    Warehouse(spark, root).replace_table("orphan_rows", constraints.orphan_rows(tables, relations))
-    return constraints.audit_foreign_keys(tables, relations)
+    return _publish(
+        root,
+        link_audit=constraints.audit_foreign_keys(tables, relations),
+        orphan_rows=constraints.orphan_rows(tables, relations),
+    )
 
 
 def audit_unique_keys(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Count the repeated keys of the older database; see ``duplicate_rows`` and ``key_audit``."""
+    """Count the repeated keys of the older database; see ``duplicate_rows``.
+
+    The published ``key_audit`` also counts null primary keys.
+    """
     tables, keys = _dump(spark, data_dir), stored.LEGACY_KEYS
-    reports = {
-        "key_audit": constraints.audit_unique_keys(tables, keys),
-        "duplicate_rows": constraints.duplicate_rows(tables, keys),
-    }
-    return Warehouse(spark, root).replace_tables(reports)["key_audit"].drop("n_null_keys")
+    summary = _publish(
+        root,
+        key_audit=constraints.audit_unique_keys(tables, keys),
+        duplicate_rows=constraints.duplicate_rows(tables, keys),
+    )
+    return summary.drop("n_null_keys")
 
 
 def audit_placeholders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Count the filler text in the older database; see ``placeholder_rows``."""
     tables = _dump(spark, data_dir)
     rules = constraints.placeholder_rules(tables, words.PLACEHOLDERS)
-    offenders = constraints.rule_breaking_rows(tables, rules)
-    Warehouse(spark, root).replace_table("placeholder_rows", offenders)
-    return constraints.audit_placeholders(tables, words.PLACEHOLDERS)
+    return _publish(
+        root,
+        placeholder_audit=constraints.audit_placeholders(tables, words.PLACEHOLDERS),
+        placeholder_rows=constraints.rule_breaking_rows(tables, rules),
+    )
 
 
 def audit_subtype_exclusive(
@@ -71,9 +86,11 @@ def audit_row_rules(spark: SparkSession, data_dir: str, root: str | None = None)
     )
     tables = read_legacy_store(spark, data_dir) | {"clean": materialize(clean, "flags")}
     rules = stored.row_rules()
-    offenders = constraints.rule_breaking_rows(tables, rules)
-    Warehouse(spark, root).replace_table("rule_breaking_rows", offenders)
-    return constraints.audit_row_rules(tables, rules)
+    return _publish(
+        root,
+        rule_audit=constraints.audit_row_rules(tables, rules),
+        rule_breaking_rows=constraints.rule_breaking_rows(tables, rules),
+    )
 
 
 def _stored_and_staged(spark: SparkSession, data_dir: str) -> list[DataFrame]:

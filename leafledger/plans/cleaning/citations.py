@@ -11,7 +11,15 @@ from leafledger.functions.text import tidy
 from leafledger.model.columns import POSITION, SHEET, SPECIES_KEY
 from leafledger.operators.cleanse import flag_needs_review
 from leafledger.operators.names import flag_reconcilable, parse_taxon_names
-from leafledger.operators.ordered import Running, detect_total_rows, is_total_candidate, scan
+from leafledger.operators.ordered import (
+    Running,
+    detect_total_rows,
+    fill_down,
+    is_total_candidate,
+    preceding_sum,
+    scan,
+    sort_source_order,
+)
 
 _LABELS = ("family", "species_raw")
 
@@ -20,6 +28,11 @@ def _typed(staged: DataFrame) -> DataFrame:
     return staged.withColumns({"family": tidy("family"), "quantity": parse_quantity("quantity")})
 
 
+def fill_families(staged: DataFrame) -> DataFrame:
+    """Fill down just the family, for jobs to which quantities and totals do not matter."""
+    return fill_down(staged.withColumn("family", tidy("family")), ["family"], POSITION)
+
+
 def add_up_sheets(staged: DataFrame) -> DataFrame:
     """Do the part of cleaning that depends on order: find the totals and fill down the family."""
     return detect_total_rows(
@@ -66,6 +79,13 @@ def control_sum_report(staged: DataFrame, added_up: DataFrame | None = None) ->
     )
 
 
+def running_totals(staged: DataFrame) -> DataFrame:
+    """List citations in source order with the sum above each, to trace a wrong total."""
+    rows = staged.select(*POSITION, "species_raw", parse_quantity("quantity").alias("quantity"))
+    rows = preceding_sum(rows, "quantity", SHEET, ["source_row"], "sum_above")
+    return sort_source_order(rows, POSITION)
+
+
 def fill_down_within_sheet(staged: DataFrame) -> DataFrame:
     """Fill the family without leaving the sheet, and show what cleaning would carry in instead."""
     rows = staged.select(*POSITION, tidy("family").alias("family"))

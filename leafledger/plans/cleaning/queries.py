@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from leafledger.frames import stack
 from leafledger.model import vocabulary as words
-from leafledger.model.columns import BRYOPHYTE_POSITION, POSITION, SPECIES_KEY
+from leafledger.model.columns import BRYOPHYTE_POSITION, LONG, POSITION, SPECIES_KEY, TEXT, schema
 from leafledger.model.store import clean_table
 from leafledger.operators import names, tags
+from leafledger.operators.cleanse import conform_to_schema
 from leafledger.plans.cleaning import bryophytes, citations, trees
 from leafledger.plans.cleaning.jobs import clean_sources
 from leafledger.runtime import spread
-from leafledger.sources.inputs import read_input, read_inputs
+from leafledger.sources.inputs import read_input, read_inputs, scan_table
 from leafledger.sources.warehouse import Warehouse
 
 
@@ -114,6 +115,18 @@ def control_sum_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations.control_sum_report(read_input(spark, data_dir, "citation_rows"))
 
 
+def citation_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each citation's quantity beside the sum of those above it in its sheet."""
+    return citations.running_totals(read_input(spark, data_dir, "citation_rows"))
+
+
+def conform_bryophyte_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cast typed sample numbers and statuses strictly to integers; text that is none fails."""
+    target = schema(source_file=TEXT, source_row=LONG, sample=LONG, identification_status=LONG)
+    typed = scan_table(spark, f"{data_dir}/bryophyte_rows.parquet", target.names)
+    return conform_to_schema(typed, target)
+
+
 def fill_down_within_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the citations, and show where a family would leak from one sheet into the next."""
     return citations.fill_down_within_sheet(read_input(spark, data_dir, "citation_rows"))

@@ -28,14 +28,19 @@ _SPECIES_CELLS = (
 )
 
 
+def tidy_specimens(staged: DataFrame) -> DataFrame:
+    """Clean the cells of specimens that need no parsing."""
+    rows = normalize_missing(spread(staged, POSITION), _SPECIMEN_TEXT)
+    rows = null_sentinels(rows, {"family": words.NO_FAMILY})
+    return rows.withColumn("sector", strip_integer_suffix("sector", signed=False))
+
+
 def clean_specimens(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse names and tags, tidy the other cells and flag rows that a curator should look at.
 
     ``keep`` names further input columns to pass through.
     """
-    rows = flag_reconcilable(parse_taxon_names(spread(staged, POSITION)))
-    rows = null_sentinels(normalize_missing(rows, _SPECIMEN_TEXT), {"family": words.NO_FAMILY})
-    rows = rows.withColumn("sector", strip_integer_suffix("sector", signed=False))
+    rows = flag_reconcilable(parse_taxon_names(tidy_specimens(staged)))
     doubt = F.expr("parse_status = 'unparseable' OR registration_status = 'unparseable'")
     return flag_needs_review(resolve_registration_tags(rows), [doubt]).selectExpr(
         *POSITION,

@@ -33,6 +33,7 @@ from leafledger.sources.warehouse import Changes, Release, Warehouse
 
 ItemLists = Mapping[Dimension, str]
 
+IDENTIFICATION = (*TAXON, "identification_qualifier")
 _TO_ORIGIN = dict(zip(POSITION, ORIGIN, strict=True))
 
 
@@ -82,19 +83,21 @@ def load_records(warehouse: Warehouse, clean: Mapping[RecordKind, DataFrame]) ->
         return publishing[0]()
 
 
-def identify(stored: DataFrame | None, prepared: DataFrame, details: Sequence[str] = ()) -> Batch:
-    """Give ids to the prepared rows that are not rejected."""
-    routed = [name for name in prepared.columns if name == "reject_reason"]
+def identify(stored: DataFrame | None, prepared: DataFrame, columns: Sequence[str]) -> Batch:
+    """Give ids to the prepared rows that are not rejected, keeping the origin and some columns."""
     rows = prepared.withColumnsRenamed(_TO_ORIGIN)
-    rows = rows.selectExpr(*ORIGIN, *TAXON, "identification_qualifier", *details, *routed)
-    return assign_fact_ids(stored, rows, ORIGIN, ORIGIN, F.isnull(*routed) if routed else None)
+    if "reject_reason" not in rows.columns:
+        return assign_fact_ids(stored, rows.selectExpr(*ORIGIN, *columns), ORIGIN, ORIGIN)
+    rows = rows.selectExpr(*ORIGIN, *columns, "reject_reason")
+    return assign_fact_ids(stored, rows, ORIGIN, ORIGIN, is_fact=F.isnull("reject_reason"))
 
 
 def _identify_in_turn(
     stored: Release, clean: Mapping[RecordKind, DataFrame]
 ) -> dict[RecordKind, Batch]:
     def alone(kind: RecordKind) -> Batch:
-        return identify(stored.get(kind.tables[0]), kind.prepare(clean[kind]), kind.details)
+        columns = [*IDENTIFICATION, *kind.details]
+        return identify(stored.get(kind.tables[0]), kind.prepare(clean[kind]), columns)
 
     batches, n_rows, n_ids = {}, 0, Counter()
     numbered = in_parallel(stored.warehouse.spark, [partial(alone, kind) for kind in clean])

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.frames import Tables, stack
+from leafledger.frames import Tables, stack, with_expressions
 from leafledger.model.columns import BRYOPHYTE_POSITION, POSITION, SPECIES_KEY
 from leafledger.model.store import HIGHER_TAXA, SPECIES, TAXONOMY
+from leafledger.operators.cleanse import normalize_missing
 from leafledger.operators.dimensions import (
     Dimension,
     Registry,
@@ -18,10 +19,16 @@ from leafledger.operators.dimensions import (
     resolve_hierarchy,
 )
 from leafledger.operators.joins import resolve_foreign_keys
-from leafledger.operators.names import flag_reconcilable, parse_taxon_names, scope_local_keys
+from leafledger.operators.names import (
+    flag_reconcilable,
+    may_be_local_label,
+    parse_taxon_names,
+    scope_local_keys,
+    split_epithets,
+)
 from leafledger.plans.cleaning.bryophytes import staged_bryophyte_taxa
-from leafledger.plans.cleaning.citations import clean_citations
-from leafledger.plans.cleaning.trees import clean_specimens
+from leafledger.plans.cleaning.citations import fill_families
+from leafledger.plans.cleaning.trees import tidy_specimens
 from leafledger.runtime import materialize, spread
 
 TAXON = ("phylum", "family", *SPECIES_KEY)
@@ -48,31 +55,43 @@ def in_load_order(sources: Sequence[DataFrame], columns: Sequence[str] = TAXON)
     )
 
 
+def tree_mentions(*sources: DataFrame) -> DataFrame:
+    """Turn rows with a clean ``family`` and a ``species_raw`` into weighted mentions of taxa.
+
+    A mention has the place of its first row in `LOAD_ORDER`, and ``n_rows``. Rows that are typed
+    alike are merged first, so each spelling is parsed once per family rather than once per row.
+    """
+    typed = ("family", "species_raw")
+    own_row = F.when(may_be_local_label("species_raw"), F.struct(*POSITION))
+    rows = in_load_order(sources, typed).withColumn("own_row", own_row)
+    spellings = first_seen_distinct(rows, [*typed, "own_row"], LOAD_ORDER)
+    mentions = tree_taxa(flag_reconcilable(parse_taxon_names(spellings)))
+    return mentions.select(*LOAD_ORDER, *TAXON, "n_rows")
+
+
 def taxon_mentions(staged: Tables) -> DataFrame:
-    """List the taxon of every row of the three sources. A total only repeats a family above it."""
+    """List the mentions of the three staged sources. A total only repeats a family above it."""
     bryophytes = staged_bryophyte_taxa(spread(staged["bryophytes"], BRYOPHYTE_POSITION))
-    return in_load_order(
-        [
-            bryophytes.withColumn("source_sheet", F.lit("")),
-            tree_taxa(clean_citations(staged["citations"])),
-            tree_taxa(clean_specimens(staged["specimens"])),
-        ]
-    )
+    bryophytes = with_expressions(bryophytes, source_no="-1", source_sheet="''", n_rows="1L")
+    trees = tree_mentions(fill_families(staged["citations"]), tidy_specimens(staged["specimens"]))
+    return stack([trees, bryophytes.select(*trees.columns)])
 
 
-def species_mentions(staged: Tables) -> DataFrame:
-    """List just the species key of every row, which takes no fill-down and so no shuffle."""
-    trees = stack(staged[s].select(*POSITION, "species_raw") for s in ("citations", "specimens"))
-    trees = tree_taxa(flag_reconcilable(parse_taxon_names(spread(trees, POSITION))))
-    bryophytes = staged_bryophyte_taxa(spread(staged["bryophytes"], BRYOPHYTE_POSITION))
-    return stack(rows.select(*SPECIES_KEY) for rows in (bryophytes, trees))
+def credited_species(staged: Tables) -> DataFrame:
+    """Count the rows, as ``n_rows``, of each species of the three sources that names its author."""
+    trees = stack(staged[source].select("species_raw") for source in ("citations", "specimens"))
+    trees = parse_taxon_names(trees.groupBy("species_raw").count())
+    bryophytes = staged["bryophytes"].groupBy("genus", "epithet", "author").count()
+    bryophytes = split_epithets(normalize_missing(bryophytes, ["genus", "author"]))
+    credited = stack([trees, bryophytes]).where(f"author IS NOT NULL AND {SPECIES.is_named}")
+    return credited.groupBy(*SPECIES_KEY).agg(F.expr("sum(count) AS n_rows"))
 
 
 def _register(
     stored: Tables, mentions: DataFrame, dimensions: Sequence[Dimension]
 ) -> tuple[DataFrame, Registry]:
     key = [name for name in TAXON if any(name in dimension.key for dimension in dimensions)]
-    taxa = materialize(first_seen_distinct(mentions, key, LOAD_ORDER), "taxa")
+    taxa = materialize(first_seen_distinct(mentions, key, LOAD_ORDER, weight="n_rows"), "taxa")
     return taxa, get_or_create_dimensions(stored, taxa, dimensions, LOAD_ORDER)
 
 

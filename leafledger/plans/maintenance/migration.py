@@ -16,7 +16,7 @@ from leafledger.operators.merge import repeated_keys
 from leafledger.operators.ordered import split_points
 from leafledger.plans.loading.changes import WAIVED_KEYS, dimension_table, register_rows
 from leafledger.plans.loading.kinds import as_living
-from leafledger.plans.loading.records import identify
+from leafledger.plans.loading.records import IDENTIFICATION, identify
 from leafledger.plans.loading.taxa import tree_taxa
 from leafledger.plans.loading.views import classification
 from leafledger.runtime import materialize
@@ -44,7 +44,7 @@ def reload_specimens(stored: Tables, clean: DataFrame) -> Changes:
 
     ``reload_outcomes`` says whether each earlier id was 'updated', 'unchanged' or 'untouched'.
     """
-    batch = identify(stored["occurrence"], tree_taxa(clean))
+    batch = identify(stored["occurrence"], tree_taxa(clean), IDENTIFICATION)
     registry = register_rows(stored, batch.rows, batch.last_row_no, TAXONOMY)
     layout = StructType([*CORE_TABLES["occurrence"], batch.rows.schema["is_known"]])
     loaded = fact_table(as_living(batch.facts), layout, registry)

@@ -13,7 +13,7 @@ from leafledger.frames import stack
 from leafledger.model.columns import ORIGIN, POSITION
 from leafledger.model.store import staging_table
 from leafledger.operators.ordered import number_rows
-from leafledger.plans.cleaning.trees import clean_specimens
+from leafledger.plans.cleaning.trees import clean_specimens, tidy_specimens
 from leafledger.plans.loading import taxa
 from leafledger.plans.maintenance import edits, migration, realign
 from leafledger.runtime import materialize, scratch_folder
@@ -79,7 +79,7 @@ def realign_shifted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_taxa_and_mentions(spark: SparkSession, data_dir: str) -> tuple[dict, DataFrame]:
     stored, staged = read_inputs(spark, data_dir, "stored_taxa", "specimen_rows")
-    return taxonomy_tables(stored), taxa.in_load_order([taxa.tree_taxa(clean_specimens(staged))])
+    return taxonomy_tables(stored), taxa.tree_mentions(tidy_specimens(staged))
 
 
 def merge_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leafledger.model.columns import POSITION
 from leafledger.plans.cleaning.binomials import count_binomials
-from leafledger.plans.loading.taxa import species_mentions, taxon_mentions
+from leafledger.plans.loading.taxa import credited_species, taxon_mentions
 from leafledger.plans.matching import names, taxonomy, trees
 from leafledger.sources.inputs import read_input, read_inputs, read_staged
 
@@ -39,12 +39,12 @@ def resolve_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the taxa of the three sources that differing author spellings split."""
-    return taxonomy.author_variant_report(species_mentions(read_staged(spark, data_dir)))
+    return taxonomy.author_variant_report(credited_species(read_staged(spark, data_dir)))
 
 
 def classify_author_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the rarer author spellings of the three sources by how they differ."""
-    return taxonomy.classify_author_variants(species_mentions(read_staged(spark, data_dir)))
+    return taxonomy.classify_author_variants(credited_species(read_staged(spark, data_dir)))
 
 
 def genus_family_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.functions.text import letters_and_numbers
-from leafledger.model.columns import SPECIES_KEY
-from leafledger.model.store import GENUS, SPECIES
+from leafledger.model.store import GENUS
 from leafledger.operators.dimensions import first_seen_distinct
 from leafledger.operators.joins import lookup
 from leafledger.operators.ordered import number_rows
@@ -23,15 +22,13 @@ _LETTERS_PER_TYPO = 5
 _MIN_ABBREVIATION = 3
 
 
-def _spellings(mentions: DataFrame) -> DataFrame:
-    credited = mentions.where(f"author IS NOT NULL AND {SPECIES.is_named}")
-    return credited.groupBy(*SPECIES_KEY).agg(F.expr("count(1) AS n_rows"))
+def author_variant_report(species: DataFrame) -> DataFrame:
+    """List the taxa that have several author spellings, and so several species ids.
 
-
-def author_variant_report(mentions: DataFrame) -> DataFrame:
-    """List the taxa that have several author spellings, and so several species ids."""
+    ``species`` has each species key with an author once, with its ``n_rows``.
+    """
     bare = letters_and_numbers("author")
-    taxa = _spellings(mentions).groupBy(*_NAME).agg(
+    taxa = species.groupBy(*_NAME).agg(
         F.expr("count(1) AS n_spellings"),
         F.expr("array_join(sort_array(collect_list(author)), '|') AS authors"),
         F.expr("sum(n_rows) AS n_rows"),
@@ -41,13 +38,13 @@ def author_variant_report(mentions: DataFrame) -> DataFrame:
     return taxa.where("n_spellings > 1")
 
 
-def classify_author_variants(mentions: DataFrame) -> DataFrame:
+def classify_author_variants(species: DataFrame) -> DataFrame:
     """Say how each other spelling of a taxon's author differs from its commonest one.
 
     The ``variant`` is 'punctuation' (spacing, punctuation or case only), 'incomplete' (one lacks
     authors or initials of the other, or abbreviates it), 'typo' or, failing those, 'conflict'.
     """
-    spellings = materialize(_spellings(mentions), "spellings")
+    spellings = materialize(species, "spellings")
     usual = spellings.groupBy(*_NAME).agg(F.expr(_COMMONEST))
     others = lookup(spellings, usual, _NAME, ["author"]).where("author <> commonest_author")
     return others.withColumn("variant", _variant("author", "commonest_author"))
@@ -77,7 +74,7 @@ def genus_family_conflicts(mentions: DataFrame) -> DataFrame:
     Species link to the entry that appeared last. ``mislinked`` marks a genus for which that is not
     the family on most of its rows.
     """
-    entries = first_seen_distinct(mentions.where(GENUS.is_named), GENUS.key, LOAD_ORDER)
+    entries = first_seen_distinct(mentions.where(GENUS.is_named), GENUS.key, LOAD_ORDER, "n_rows")
     entries = number_rows(materialize(entries, "genera"), LOAD_ORDER, "id")
     majority = "if(family IS NULL, NULL, struct(-n_rows, family))"
     genera = entries.groupBy("genus").agg(

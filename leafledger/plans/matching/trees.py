@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.frames import Tables, stack, stack_tagged, with_computed
+from leafledger.frames import Tables, aggregate_sorted, stack, stack_tagged, with_computed
 from leafledger.functions.text import empty_to_null, squeeze
 from leafledger.model.columns import POSITION
 from leafledger.operators.graph import connected_components
@@ -24,16 +24,16 @@ def tag_conflicts(staged: Iterable[DataFrame]) -> DataFrame:
     rows = resolve_registration_tags(with_binomial(rows))
     rows = with_computed(rows, "tag", rows["registration_number"]).where("tag IS NOT NULL")
     mentions = rows.selectExpr("tag", "stack(2, binomial, NULL, NULL, source_file) AS (name, file)")
-    tags = mentions.groupBy("tag", "name", "file").count().groupBy(
-        F.expr("tag AS registration_number")
-    )
-    return tags.agg(
+    tags = aggregate_sorted(
+        mentions.groupBy("tag", "name", "file").count(),
+        ["tag"],
         F.expr("count(name) AS n_binomials"),
         F.expr("min(name) AS first_binomial"),
         F.expr("max(name) AS last_binomial"),
         F.expr("sum(if(file IS NULL, 0, count)) AS n_rows"),
         F.expr("count(file) AS n_files"),
-    ).where("n_binomials > 1")
+    )
+    return tags.where("n_binomials > 1").withColumnRenamed("tag", "registration_number")
 
 
 def link_trees_by_tags(staged: Tables) -> DataFrame:

@@ -127,7 +127,7 @@ def scan_table(
     failure still raises, since mistaking it for an empty table would hand out used ids again.
     """
     try:
-        table = spark.read.parquet(location)
+        table = spark.read.parquet(literal_path(location))
     except AnalysisException as error:
         if if_missing is None or error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -31,7 +31,7 @@ from leafledger.runtime import (
 
 log = logging.getLogger(__name__)
 
-# A table that has been appended to this often is rewritten, to keep listing it cheap.
+# Once appends have given a table this many folders, the smaller half of them are merged.
 _MAX_FOLDERS = 100
 
 
@@ -68,8 +68,18 @@ class Changes:
 @dataclass(frozen=True)
 class _Table:
     schema: dict[str, Any]
-    folders: list[str]
-    n_rows: int
+    rows_by_folder: dict[str, int]
+
+    def only(self, folders: Collection[str]) -> _Table:
+        return _Table(self.schema, {folder: self.rows_by_folder[folder] for folder in folders})
+
+
+def _read(warehouse: Warehouse, table: _Table) -> DataFrame:
+    columns = StructType.fromJson(table.schema)
+    if not table.rows_by_folder:
+        return constant_frame(warehouse.spark, [], columns)
+    paths = (literal_path(f"{warehouse.root}/{folder}") for folder in table.rows_by_folder)
+    return warehouse.spark.read.schema(columns).parquet(*paths)
 
 
 class Release(Mapping[str, DataFrame]):
@@ -86,14 +96,7 @@ class Release(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            spark, table = self.warehouse.spark, self.tables[name]
-            columns = StructType.fromJson(table.schema)
-            paths = [literal_path(f"{self.warehouse.root}/{folder}") for folder in table.folders]
-            self._frames[name] = (
-                spark.read.schema(columns).parquet(*paths)
-                if paths
-                else constant_frame(spark, [], columns)
-            )
+            self._frames[name] = _read(self.warehouse, self.tables[name])
         return self._frames[name]
 
     def __contains__(self, name: object) -> bool:
@@ -106,16 +109,16 @@ class Release(Mapping[str, DataFrame]):
         return len(self.tables)
 
     def n_rows(self, name: str) -> int:
-        return self.tables[name].n_rows if name in self.tables else 0
+        return sum(self.tables[name].rows_by_folder.values()) if name in self.tables else 0
 
     def changed_since(self, earlier: Release) -> list[str]:
         """List the tables that were rewritten, or gained rows, after an earlier release."""
-        folders = {name: table.folders for name, table in earlier.tables.items()}
-        return [name for name, table in self.tables.items() if table.folders != folders.get(name)]
+        before = {name: table.rows_by_folder for name, table in earlier.tables.items()}
+        return [n for n, table in self.tables.items() if table.rows_by_folder != before.get(n)]
 
     def filled(self) -> Release:
         """Leave out the empty tables, so that a job can skip the work of matching against them."""
-        tables = {name: table for name, table in self.tables.items() if table.n_rows}
+        tables = {name: table for name, table in self.tables.items() if table.rows_by_folder}
         return Release(self.warehouse, self.number, tables, self.marks)
 
     def load_counts(self) -> DataFrame:
@@ -193,7 +196,7 @@ class Warehouse:
     def create_missing(self, schemas: Mapping[str, StructType]) -> Release:
         """Declare the tables that do not exist yet, as empty ones. No table is dropped."""
         base = self.current()
-        missing = {n: _Table(s.jsonValue(), [], 0) for n, s in schemas.items() if n not in base}
+        missing = {n: _Table(s.jsonValue(), {}) for n, s in schemas.items() if n not in base}
         if not missing:
             return base
         return self.publish(Release(self, base.number + 1, base.tables | missing, base.marks))
@@ -205,7 +208,7 @@ class Warehouse:
         folder = f"tables/{name}/{uuid.uuid4().hex}"
         n_rows = write_observed(df, f"{self.root}/{folder}")["n_rows"]
         log.info("Wrote %d rows to %s", n_rows, name)
-        return _Table(df.schema.jsonValue(), [folder] if n_rows else [], n_rows)
+        return _Table(df.schema.jsonValue(), {folder: n_rows} if n_rows else {})
 
     def _append_rows(self, base: Release, name: str, rows: DataFrame) -> _Table:
         if not base.n_rows(name):
@@ -213,7 +216,10 @@ class Warehouse:
         stored = base.tables[name]
         if dict(rows.dtypes) != dict(base[name].dtypes):
             raise ValueError(f"Cannot append {rows.dtypes} to {name}: {base[name].dtypes}")
-        if len(stored.folders) >= _MAX_FOLDERS:
-            return self._write_table(name, base[name].unionByName(rows))
+        by_size = sorted(stored.rows_by_folder, key=stored.rows_by_folder.get)
+        if len(by_size) >= _MAX_FOLDERS:
+            half = len(by_size) // 2
+            rows = _read(self, stored.only(by_size[:half])).unionByName(rows)
+            stored = stored.only(by_size[half:])
         added = self._write_table(name, rows)
-        return _Table(stored.schema, stored.folders + added.folders, stored.n_rows + added.n_rows)
+        return _Table(stored.schema, stored.rows_by_folder | added.rows_by_folder)

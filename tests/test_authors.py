@@ -15,16 +15,10 @@ def test_each_rarer_spelling_is_compared_with_the_commonest(spark):
         ("L.", "Lam."): "conflict",
         ("Sm.", "Sw."): "conflict",
     }
-    mentions = [
-        ("Inga", str(n), None, a)
-        for n, (usual, rare) in enumerate(cases)
-        for a in (usual, usual, rare, None)
-    ]
-    mentions += [("Inga", "sola", None, "L.")]
-    found = classify_author_variants(
-        frame(spark, "genus string, epithet string, infraspecific string, author string", mentions)
-    )
-    assert {
-        (usual, rare): kind
-        for usual, rare, kind in rows(found, "commonest_author", "author", "variant")
-    } == cases
+    species = [("Inga", "sola", None, "L.", 1)]
+    for n, (usual, rare) in enumerate(cases):
+        species += [("Inga", str(n), None, usual, 2), ("Inga", str(n), None, rare, 1)]
+    columns = "genus string, epithet string, infraspecific string, author string, n_rows bigint"
+    found = classify_author_variants(frame(spark, columns, species))
+    variants = rows(found, "commonest_author", "author", "variant")
+    assert {(usual, rare): kind for usual, rare, kind in variants} == cases

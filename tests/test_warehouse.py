@@ -40,14 +40,13 @@ def test_a_table_can_be_replaced_from_itself_and_old_releases_stay(spark, wareho
     assert rows(warehouse.release(1)["a"]) == [(1,)]
 
 
-def test_appends_add_up_and_are_folded_together(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("leafledger.sources.warehouse._MAX_FOLDERS", 2)
-    for n in range(3):
-        release = warehouse.publish_checked(
-            warehouse.current(), Changes(append={"a": ids(spark, n)})
-        )
-    assert (rows(release["a"]), release.n_rows("a")) == ([(0,), (1,), (2,)], 3)
-    assert len(release.tables["a"].folders) == 1
+def test_appends_add_up_and_the_small_ones_are_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("leafledger.sources.warehouse._MAX_FOLDERS", 4)
+    for values in ([0, 1, 2, 3], [4], [5], [6], [7]):
+        changes = Changes(append={"a": ids(spark, *values)})
+        release = warehouse.publish_checked(warehouse.current(), changes)
+    assert (rows(release["a"]), release.n_rows("a")) == ([(n,) for n in range(8)], 8)
+    assert sorted(release.tables["a"].rows_by_folder.values()) == [1, 3, 4]
     with pytest.raises(ValueError, match="Cannot append"):
         warehouse.write(release, Changes(append={"a": frame(spark, "id string", [])}))
 
