@@ -56,7 +56,8 @@ def truncate(number: Column) -> Column:
 
 def round_to_integer(text: ColumnOrName) -> Column:
     """Read any number as a 64-bit integer, rounding half away from zero; else null."""
-    return F.coalesce(parse_integer(text), truncate(F.round(parse_quantity(text))))
+    number = _shaped(text, _DECIMAL).cast("double")
+    return F.coalesce(parse_integer(text), truncate(F.round(number)))
 
 
 def refuse(label: str, expected: str, value: ColumnOrName) -> Column:

@@ -123,7 +123,7 @@ class Release(Mapping[str, DataFrame]):
 
     def load_counts(self) -> DataFrame:
         """Report ``n_rows`` per ``table_name``, as counted while the tables were written."""
-        counts = [(name, table.n_rows) for name, table in self.tables.items()]
+        counts = [(name, self.n_rows(name)) for name in self]
         return constant_frame(self.warehouse.spark, counts, schema(table_name=TEXT, n_rows=LONG))
 
 

@@ -16,8 +16,8 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 
-# Text by row number, then by column number.
-Grid = dict[int, dict[int, str]]
+# A row's number, and its text by column number.
+Row = tuple[int, dict[int, str]]
 
 _CELLS = pa.map_(pa.int32(), pa.string())
 CHUNK = pa.struct(
@@ -30,11 +30,13 @@ CHUNK = pa.struct(
 )
 
 _ROWS_PER_CHUNK = 2_000
-_CHUNKS_PER_BATCH = 200
+_ROWS_PER_BATCH = 10_000
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _ADDRESS = re.compile(r"([A-Z]{0,3})([0-9]{1,15})")
 # Larger parts are streamed, which takes longer but little memory.
 _WHOLE_PART_BYTES = 1 << 20
+# Larger files are read twice, to check them and then to pass on their rows without holding them.
+_WHOLE_FILE_BYTES = 2 << 20
 # Stands for a shared string that the workbook has lost.
 _BROKEN_LINK = "#REF!"
 # What zip and XML readers raise on truncated, encrypted or foreign content.
@@ -56,14 +58,15 @@ def unpack_batches(
     """Replace the ``content`` column by the fields of `CHUNK`, repeating the other columns."""
     for batch in batches:
         others = batch.drop_columns("content")
-        owners, chunks = [], []
+        owners, chunks, n_rows = [], [], 0
         for index, content in enumerate(batch.column("content")):
-            for chunk in _chunks(content.as_py(), sheets):
+            for chunk in _chunks(content.as_py() or b"", sheets):
                 owners.append(index)
                 chunks.append(chunk)
-                if len(chunks) == _CHUNKS_PER_BATCH:
+                n_rows += 1 + len(chunk[-1])
+                if n_rows >= _ROWS_PER_BATCH:
                     yield _beside(others.take(owners), chunks)
-                    owners, chunks = [], []
+                    owners, chunks, n_rows = [], [], 0
         if chunks:
             yield _beside(others.take(owners), chunks)
 
@@ -73,41 +76,51 @@ def _beside(others: pa.RecordBatch, chunks: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch(columns, names=others.schema.names + CHUNK.names)
 
 
-def _chunks(content: bytes | None, sheets: Collection[str] | None) -> Iterator[tuple]:
-    """Yield a cover without rows, then the rows in pieces. Each carries row 1 of every sheet."""
+def _chunks(content: bytes, sheets: Collection[str] | None) -> Iterator[tuple]:
+    """Yield a cover without rows, then the rows in pieces. Each carries row 1 of every sheet.
+
+    Nothing is yielded until the whole file is known to be sound, so a damaged one gives no rows.
+    """
+    is_small = len(content) <= _WHOLE_FILE_BYTES
     try:
-        grids = read_sheets(content or b"", sheets)
+        held = read_sheets(content, sheets if is_small else ())
     except _DAMAGE:
-        yield False, {}, None, None
+        yield False, {}, None, ()
         return
-    headers = {name: grid.get(1, {}) for name, grid in grids.items()}
-    yield True, headers, None, None
-    for name, grid in grids.items():
+    headers = {name: rows.get(1, {}) for name, rows in held.items()}
+    yield True, headers, None, ()
+    held_rows = ((name, rows.items()) for name, rows in held.items())
+    for name, rows in held_rows if is_small else _sheets(content, sheets):
         if sheets is None or name in sheets:
-            for rows in batched(grid.items(), _ROWS_PER_CHUNK):
-                yield True, headers, name, rows
+            for piece in batched(rows, _ROWS_PER_CHUNK):
+                yield True, headers, name, piece
 
 
-def read_sheets(content: bytes, sheets: Collection[str] | None = None) -> dict[str, Grid]:
-    """Read the non-empty cells of a workbook as stored text; beyond ``sheets``, just the first row.
+def read_sheets(
+    content: bytes, sheets: Collection[str] | None = None
+) -> dict[str, dict[int, dict[int, str]]]:
+    """Read the non-empty cells as stored text, by sheet, row and column.
 
-    Every sheet is parsed to its end, so a damaged file fails whichever sheets are asked for.
+    Beyond ``sheets``, only the first row is kept. Every sheet is still parsed to its end, so a
+    damaged file fails whichever are asked for.
     """
+    return {name: dict(rows) for name, rows in _sheets(content, sheets)}
+
+
+def _sheets(content: bytes, sheets: Collection[str] | None) -> Iterator[tuple[str, Iterator[Row]]]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book = _linked_parts(archive, "").get("officeDocument", "xl/workbook.xml")
         parts = _linked_parts(archive, book)
         strings = parts.get("sharedStrings", "xl/sharedStrings.xml")
         items = _elements(archive, strings, "si") if strings in archive.namelist() else ()
         shared = {str(number): _text(item) for number, item in enumerate(items)}
-        grids = {}
         for tab in _elements(archive, book, "sheet"):
             name = tab.attrib["name"]
             (link,) = (value for key, value in tab.items() if key.endswith("}id"))
             rows = _elements(archive, parts[link], "row")
             if sheets is not None and name not in sheets:
                 rows = (row for number, row in enumerate(rows) if number == 0)
-            grids[name] = _grid(rows, shared)
-        return grids
+            yield name, _filled_rows(rows, shared)
 
 
 def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -133,13 +146,14 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
                 element.clear()
 
 
-def _grid(rows: Iterable[ElementTree.Element], shared: dict[str, str]) -> Grid:
+def _filled_rows(rows: Iterable[ElementTree.Element], shared: dict[str, str]) -> Iterator[Row]:
     """Rows and cells that state no address follow the one before."""
-    grid, row_no = {}, 0
+    row_no = 0
     for row in rows:
         value_tag, inline_tag = (row.tag.removesuffix("row") + name for name in ("v", "is"))
         address = _ADDRESS.fullmatch(row.get("r", ""))
-        row_no, column_no = int(address[2]) if address else row_no + 1, 0
+        row_no = int(address[2]) if address else row_no + 1
+        cells, column_no = {}, 0
         for cell in row:
             column_no += 1
             if address := _ADDRESS.fullmatch(cell.get("r", "")):
@@ -150,8 +164,9 @@ def _grid(rows: Iterable[ElementTree.Element], shared: dict[str, str]) -> Grid:
             elif not text and (inline := cell.find(inline_tag)) is not None:
                 text = _text(inline)
             if text:
-                grid.setdefault(row_no, {})[column_no] = text
-    return grid
+                cells[column_no] = text
+        if cells:
+            yield row_no, cells
 
 
 def _column_number(letters: str) -> int:

@@ -1,5 +1,6 @@
 """Reading, checking and staging workbooks. All of them are made up here, some broken on purpose."""
 
+import pyarrow as pa
 import pytest
 
 from leafledger.model.layouts import BED_INVENTORY, BRYOPHYTES, CITATIONS, SPECIMENS
@@ -81,6 +82,19 @@ def test_damage_is_noticed_in_sheets_that_are_not_asked_for():
         xlsx.read_sheets(workbook({"S": [["x"]], "T": "<row/><row>"}), ["S"])
 
 
+@pytest.mark.parametrize("sheets", [None, ["Livro"]])
+def test_large_files_are_streamed_into_the_same_pieces(monkeypatch, sheets):
+    def unpacked():
+        paths, _, _, contents = zip(*WORKBOOKS)
+        files = pa.record_batch({"file_path": list(paths), "content": list(contents)})
+        return pa.Table.from_batches(list(xlsx.unpack_batches([files], sheets))).to_pylist()
+
+    held_whole = unpacked()
+    for limit in ("_WHOLE_FILE_BYTES", "_WHOLE_PART_BYTES", "_ROWS_PER_BATCH"):
+        monkeypatch.setattr(xlsx, limit, 1)
+    assert unpacked() == held_whole
+
+
 @pytest.mark.parametrize("shared", [True, False])
 def test_a_folder_of_files_makes_an_exact_round_trip(spark, tmp_path, warehouse, shared):
     grid = [[f"<{row}> é", None, " ", "NULL"] if row % 7 else [] for row in range(4_500)]
