@@ -7,9 +7,11 @@ from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from leafledger.frames import Tables
-from leafledger.model.store import TABLES, constraints_on, primary_key
+from leafledger.frames import Tables, stack
+from leafledger.model.store import TABLES, TAXONOMY, constraints_on, primary_key
+from leafledger.operators.cleanse import drop_blank_rows
 from leafledger.operators.constraints import enforce_constraints
 from leafledger.operators.dimensions import (
     FIRST_SEEN,
@@ -23,6 +25,7 @@ from leafledger.operators.dimensions import (
 from leafledger.operators.facts import ROW_NO, Batch
 from leafledger.operators.merge import changed_rows, replace_by_key, rows_with_new_keys
 from leafledger.operators.ordered import even_split_points
+from leafledger.plans.loading.taxa import TAXON
 from leafledger.runtime import in_parallel, scratch_scope
 from leafledger.sources.warehouse import Changes, Release, Warehouse
 
@@ -50,9 +53,13 @@ def run_load(warehouse: Warehouse, load: Load) -> Release:
 def register_rows(
     stored: Tables, rows: DataFrame, last_row_no: int, dimensions: Sequence[Dimension]
 ) -> dict[Dimension, Entries]:
-    """Extend dimensions with the keys that numbered rows mention."""
+    """Extend the taxonomy, and any other dimensions, with the keys that numbered rows mention."""
+    # Thinned first, so that each whole taxon is taken apart into its ranks once, not once per row.
+    keys = [TAXON, *(dimension.key for dimension in dimensions if dimension not in TAXONOMY)]
+    first = F.min(ROW_NO).alias(ROW_NO)
+    mentions = stack(drop_blank_rows(rows, key).groupBy(*key).agg(first) for key in keys)
     splits = even_split_points(rows, ROW_NO, last_row_no)
-    return get_or_create_dimensions(stored, rows, dimensions, [ROW_NO], splits)
+    return get_or_create_dimensions(stored, mentions, dimensions, [ROW_NO], splits)
 
 
 def dimension_table(registry: Registry, dimension: Dimension) -> DataFrame:
