@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,20 +18,23 @@ from leafledger.runtime import (
     in_parallel,
     input_bytes,
     materialize,
+    shuffle_partitions,
     task_count,
 )
 
 _SALT = "_salt"
-_SALTS_PER_TASK = 4
-_MAX_HOT_KEYS = 1_000
 _TILE_ROWS = 100
 
 
 class Lookup(NamedTuple):
-    """A table with at most one row per value of its ``key`` columns."""
+    """A table with at most one row per value of its ``key`` columns.
+
+    ``stored`` says that the table is all of its files, so writing it again would tell nothing.
+    """
 
     table: DataFrame
     key: Sequence[str]
+    stored: bool = False
 
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -53,58 +58,70 @@ def resolve_foreign_keys(
     """Add the other columns of each lookup table, null without a match. No row is lost or added.
 
     A table under the session's broadcast limit is left for Spark to broadcast. One that is drawn
-    from more data than that is written out first, to learn its true size. If it is too big, the
-    commonest keys are counted: their rows are dealt over all tasks by the ``identity`` columns,
-    and only their few table rows are repeated.
+    from more data than that is written out first, to learn its true size. The keys of all tables
+    that are too big are counted in one pass. The rows of a key that holds more than a task's share
+    are dealt to several tasks by the ``identity`` columns, and only its table row is repeated.
     """
     limit = broadcast_limit(rows.sparkSession)
-    n_tasks = task_count(rows, all_cores=True)
 
     def fits(table: DataFrame) -> bool:
         size = input_bytes(table)
         return size is not None and size <= limit
 
-    def measure(table: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[int]]:
-        if limit > 0:
-            table = materialize(table, "lookup")
-        return table, [] if fits(table) else _hot_key_hashes(rows, key, n_tasks)
+    def measure(each: Lookup) -> DataFrame:
+        settled = limit <= 0 or each.stored or fits(each.table)
+        return each.table if settled else materialize(each.table, "lookup")
 
-    big = {i: partial(measure, *each) for i, each in enumerate(lookups) if not fits(each.table)}
-    measured = dict(zip(big, in_parallel(rows.sparkSession, big.values()), strict=True))
+    tables = in_parallel(rows.sparkSession, (partial(measure, each) for each in lookups))
+    big = {i: lookups[i].key for i, table in enumerate(tables) if not fits(table)}
+    salts = dict(zip(big, count_salts(rows, list(big.values())), strict=True))
     resolved = rows
-    for i, (table, key) in enumerate(lookups):
-        table, hot = measured.get(i, (table, []))
-        if hot:
-            resolved = _salted_join(resolved, table, key, identity, hot, n_tasks)
+    for i, (table, each) in enumerate(zip(tables, lookups, strict=True)):
+        if salts.get(i):
+            resolved = _salted_join(resolved, table, each.key, identity, salts[i])
         else:
-            resolved = join_on(resolved, table, key, "left")
+            resolved = join_on(resolved, table, each.key, "left")
     return resolved
 
 
+def count_salts(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+    """For each key, map the hash of every value above a task's share to its number of salts.
+
+    Fewer values than tasks can be above the share, which bounds what is collected. Each gets the
+    power of two that cuts it into pieces of at most half a share.
+    """
+    salts: list[dict[int, int]] = [{} for _ in keys]
+    if not keys:
+        return salts
+    n_tasks = max(task_count(rows, all_cores=True), shuffle_partitions(rows.sparkSession))
+    hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))).alias("key_no", "hash")
+    counts = rows.select(hashes).groupBy("key_no", "hash").count()
+    share = counts.agg(F.expr(f"ceil(sum(count) / {n_tasks * len(keys)})")).scalar()
+    shares = counts.select("key_no", "hash", (counts["count"] / share).alias("n_shares"))
+    for key_no, key_hash, n_shares in shares.where("n_shares > 1").collect():
+        salts[key_no][key_hash] = 2 ** math.ceil(math.log2(2 * n_shares))
+    return salts
+
+
 def _salted_join(
     rows: DataFrame,
     table: DataFrame,
     key: Sequence[str],
     identity: Sequence[str],
-    hot: Sequence[int],
-    n_tasks: int,
+    salts: Mapping[int, int],
 ) -> DataFrame:
     # Equal keys hash alike only if they are of one type.
     table = table.withColumns({name: table[name].cast(rows.schema[name].dataType) for name in key})
-    is_hot = f"xxhash64({quoted(*key)}) IN ({', '.join(map(str, hot))})"
-    n_salts = f"if({is_hot}, {_SALTS_PER_TASK * n_tasks}, 1)"
+    tiers = (
+        f"WHEN xxhash64({quoted(*key)}) IN ({', '.join(map(str, hashes))}) THEN {n}"
+        for n, hashes in groupby(sorted(salts, key=salts.get), salts.get)
+    )
+    n_salts = f"CASE {' '.join(tiers)} ELSE 1 END"
     dealt = rows.withColumn(_SALT, F.expr(f"pmod(hash({quoted(*identity)}), {n_salts})"))
     repeated = table.withColumn(_SALT, F.expr(f"explode(sequence(0, {n_salts} - 1))"))
     return join_on(dealt, repeated, [*key, _SALT], "left").drop(_SALT)
 
 
-def _hot_key_hashes(rows: DataFrame, key: Sequence[str], n_tasks: int) -> list[int]:
-    """Pick the keys to salt. One that is not among the commonest n holds under 1/n of the rows."""
-    counts = rows.groupBy(F.xxhash64(*key).alias("key_hash")).count().where("count > 1")
-    commonest = counts.orderBy(F.desc("count")).take(min(2 * n_tasks, _MAX_HOT_KEYS))
-    return [row.key_hash for row in commonest]
-
-
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """Join on a key that may repeat on both sides.
 

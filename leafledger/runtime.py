@@ -140,6 +140,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(df: DataFrame, *, all_cores: bool = False, fan_out: int = 1) -> int:
     """Choose how many tasks should share a frame: one per core, and more as the data grows.
 

@@ -1,7 +1,9 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from leafledger.operators.joins import lookup
+from leafledger.operators.joins import count_salts, lookup
 from tests.support.tables import frame, rows
 
 
@@ -29,3 +31,16 @@ def test_a_hot_key_is_dealt_over_the_tasks(spark, settings, monkeypatch):
     sizes = [n for _, n in rows(found)]
     assert sum(sizes) == 12_000
     assert max(sizes) < 4_000
+
+
+def test_uniform_keys_get_no_salts(spark):
+    facts = spark.range(10_000).selectExpr("id % 100 AS key", "id")
+    assert count_salts(facts, [["key"], ["id"]]) == [{}, {}]
+
+
+def test_every_key_above_a_share_is_salted_by_its_size(spark, settings):
+    # 1,500 tasks share 90,000 rows, 60 each. One key has 13,000 rows and 1,100 keys have 70.
+    settings("spark.sql.shuffle.partitions", "1500")
+    facts = spark.range(90_000).selectExpr("if(id < 77000, id % 1100, -1) AS key")
+    (salts,) = count_salts(facts, [["key"]])
+    assert Counter(salts.values()) == {4: 1_100, 512: 1}
