@@ -17,7 +17,7 @@ from leafledger.model.layouts import LAYOUTS, Layout
 from leafledger.operators.ordered import sort_source_order
 from leafledger.plans.audits.stored import audit_store
 from leafledger.plans.loading import integration
-from leafledger.plans.staging.jobs import stage_workbooks
+from leafledger.plans.staging.jobs import BadWorkbook, stage_workbooks
 from leafledger.runtime import build_session, scratch_scope
 from leafledger.sources.exports import write_delimited
 from leafledger.sources.inputs import INPUT_SCHEMAS, scan_table
@@ -57,6 +57,8 @@ def _parser() -> argparse.ArgumentParser:
     pipeline = command("integrate", _integrate, "take workbooks into the normalized store")
     pipeline.add_argument("--workbooks", nargs="+", type=_pair, default=[], metavar="KIND=FOLDER")
     pipeline.add_argument("--gazetteer", help="Parquet table of places, for plot coordinates")
+    pipeline.add_argument("--register", help="Parquet table of published names, to correct typos")
+    pipeline.add_argument("--strict", action="store_true", help="stop at a faulty workbook")
     pipeline.add_argument("--sources", nargs="+", choices=LAYOUTS, default=integration.CORE_SOURCES)
     pipeline.add_argument("--steps", nargs="+", choices=STEPS, default=STEPS)
     pipeline.add_argument(
@@ -72,6 +74,9 @@ def _parser() -> argparse.ArgumentParser:
     table = command("table", _table, "read a stored table, or list them all")
     table.add_argument("name", nargs="?")
 
+    expired = command("expired", _expired, "list the files that only old releases need")
+    expired.add_argument("--keep", type=int, required=True, help="number of releases to keep")
+
     job = command("run", _run, "run one job on a folder of input tables")
     job.add_argument("job", choices=all_queries(), metavar="JOB")
     job.add_argument("data_dir")
@@ -98,9 +103,13 @@ def _integrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         if lacking:
             raise SystemExit(f"Staging needs --workbooks of kind {', '.join(sorted(lacking))}.")
         folders = (read_workbook_folder(spark, folder, kind) for kind, folder in args.workbooks)
-        stage_workbooks(warehouse, stack(folders), layouts)
+        try:
+            stage_workbooks(warehouse, stack(folders), layouts, strict=args.strict)
+        except BadWorkbook as refusal:
+            raise SystemExit(str(refusal)) from refusal
     if "clean" in args.steps:
-        integration.clean_staged(warehouse, args.sources)
+        register = scan_table(spark, args.register, ["binomial"]) if args.register else None
+        integration.clean_staged(warehouse, args.sources, register)
     if "load" in args.steps:
         places = INPUT_SCHEMAS["gazetteer"]
         gazetteer = (
@@ -121,6 +130,10 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return release[args.name] if args.name else release.load_counts()
 
 
+def _expired(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return Warehouse(spark, args.warehouse).expired_files(args.keep)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = all_queries()[args.job]
     writes = "root" in inspect.signature(query).parameters

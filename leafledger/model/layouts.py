@@ -83,6 +83,20 @@ BED_INVENTORY = Layout(
     },
     keep_all=True,
 )
+CHECKLIST = Layout(
+    "checklist",
+    "checklist",
+    ["Lista"],
+    {
+        "Família": "family",
+        "Espécie": "species_raw",
+        "Origem": "origin",
+        "Domínio fitogeográfico": "phytogeographic_domain",
+        "Categoria CNCFlora": "conservation_status",
+        "Endemismo": "endemism",
+        "Distribuição": "distribution",
+    },
+)
 TREE_CENSUS = Layout(
     "tree_census",
     "field_study",
@@ -113,4 +127,4 @@ FLOWER_VISITS = Layout(
 CORE_LAYOUTS = (BRYOPHYTES, CITATIONS, SPECIMENS)
 COLLECTION_LAYOUTS = (*CORE_LAYOUTS, BED_INVENTORY)
 FIELD_STUDY_LAYOUTS = (TREE_CENSUS, FLOWER_VISITS)
-LAYOUTS = {layout.source: layout for layout in (*COLLECTION_LAYOUTS, *FIELD_STUDY_LAYOUTS)}
+LAYOUTS = {each.source: each for each in (*COLLECTION_LAYOUTS, CHECKLIST, *FIELD_STUDY_LAYOUTS)}

@@ -30,6 +30,7 @@ CORE_TABLES = {
         origin_sheet=TEXT,
         origin_row=LONG,
         identification_qualifier=TEXT,
+        origin_source=TEXT,
     ),
     "occurrence_bryophyte": schema(
         id=LONG, id_life_form=LONG, id_identification_status=LONG, id_plot=LONG, sample=LONG
@@ -139,7 +140,8 @@ def primary_key(table: str) -> list[str]:
 PRIMARY_KEYS = [UniqueKey(f"{name}_id", name, primary_key(name), primary=True) for name in TABLES]
 NATURAL_KEYS = [
     UniqueKey("species_key", "species", ["id_genus", "epithet", "infraspecific", "id_author"]),
-    UniqueKey("occurrence_origin", "occurrence", ORIGIN, scope=HAS_ORIGIN),
+    # Several sources share this table, and each may have its own row at one position.
+    UniqueKey("occurrence_origin", "occurrence", [*ORIGIN, "origin_source"], scope=HAS_ORIGIN),
 ]
 FOREIGN_KEYS = [
     ForeignKey(

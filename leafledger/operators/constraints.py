@@ -9,16 +9,18 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from leafledger.frames import Tables, quoted, stack
 from leafledger.functions.text import is_token, trim
-from leafledger.operators.joins import lookup
+from leafledger.operators.joins import lookup, narrow
 
 _PACKED_SLOT = "bigint_0"
+_ROLES = ("keys", "links", "taken")
 
 
 @dataclass(frozen=True)
@@ -159,66 +161,90 @@ def duplicate_rows(tables: Tables, keys: Sequence[UniqueKey]) -> DataFrame:
 
 
 def audit_constraints(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
-    """Count the ``n_violations`` of keys of both kinds: surplus rows, null keys and missing ids.
+    """Count the ``n_violations`` of keys of both kinds: surplus rows, null keys and missing ids."""
+    names = [key.name for key in constraints]
+    found = _violations(tables, constraints, {})
+    return _summarize(found, names, "check_name", "coalesce(sum(n), 0) AS n_violations")
+
+
+def _violations(tables: Tables, constraints: Sequence[Constraint], settled: Tables) -> DataFrame:
+    """Count violations as ``n`` by ``check_no``, in several rows each.
 
     This is the quick check before publishing. The first integer column of each key is held as one
     bit of a 64-bit word, so that tasks shuffle about one row per 64 dense ids.
     """
-    sides = [side for i, constraint in enumerate(constraints) for side in _sides(i, constraint)]
-    layouts = [_slots(tables[side.table], side.columns) for side in sides]
-    slots = list(dict.fromkeys(slot for layout in layouts for slot in layout))
-
-    entries = defaultdict(list)
-    for side, layout in zip(sides, layouts, strict=True):
-        number = layout.get(_PACKED_SLOT, "0L")
-        bit = f"shiftleft(1L, int(coalesce({number}, 0) & 63))"
-        cells = layout | {_PACKED_SLOT: f"shiftright({number}, 6)"}
-        fields = [
-            f"if({side.scope}, {side.check_no}, NULL) AS check_no",
-            *(f"{cells.get(slot, 'NULL')} AS {quoted(slot)}" for slot in slots),
-            f"0L AS keys, {bit} AS links" if side.is_link else f"{bit} AS keys, 0L AS links",
-            f"{side.weight} AS weight",
-        ]
-        entries[side.table].append(f"struct({', '.join(fields)})")
-
-    surplus = "greatest(0, sum(weight) - bit_count(bit_or(keys)))"
+    checks = list(enumerate(constraints))
+    parts = [
+        (tables, [side for check in checks for side in _sides(*check) if side.table in tables]),
+        (settled, [side for side in starmap(_settled_side, checks) if side.table in settled]),
+    ]
+    layouts = {s: _slots(frames[s.table], s.columns) for frames, sides in parts for s in sides}
+    slots = list(dict.fromkeys(slot for layout in layouts.values() for slot in layout))
+    word = ["check_no", *map(quoted, slots)]
+
+    def packed(frames: Tables, sides: Sequence[_Side]) -> DataFrame:
+        entries = defaultdict(list)
+        for side in sides:
+            number = layouts[side].get(_PACKED_SLOT, "0L")
+            bit = f"shiftleft(1L, int(coalesce({number}, 0) & 63))"
+            cells = layouts[side] | {_PACKED_SLOT: f"shiftright({number}, 6)"}
+            fields = [
+                f"if({side.scope}, {side.check_no}, NULL) AS check_no",
+                *(f"{cells.get(slot, 'NULL')} AS {quoted(slot)}" for slot in slots),
+                *(f"{bit if role == side.role else '0L'} AS {role}" for role in _ROLES),
+                f"{side.weight} AS weight",
+            ]
+            entries[side.table].append(f"struct({', '.join(fields)})")
+        return _stack_entries(frames, entries).where("check_no IS NOT NULL")
+
+    bits, *context = (packed(frames, sides) for frames, sides in parts if sides)
+    bits = stack([bits, *(narrow(stored, bits.select(*word)) for stored in context)])
+    surplus = "greatest(0, sum(weight) - bit_count(bit_or(keys) & ~bit_or(taken)))"
     missing = "bit_count(bit_or(links) & ~bit_or(keys))"
-    words = _stack_entries(tables, entries).where("check_no IS NOT NULL")
-    words = words.groupBy("check_no", *map(quoted, slots)).agg(
-        F.expr(f"{surplus} + {missing} AS n")
-    )
-    names = [key.name for key in constraints]
-    return _summarize(words, names, "check_name", "coalesce(sum(n), 0) AS n_violations")
+    return bits.groupBy(*word).agg(F.expr(f"{surplus} + {missing} AS n"))
 
 
 class _Side(NamedTuple):
-    """Values that take part in a check. A key may weigh 1 in all; any more is a violation."""
+    """Values that take part in a check. A key may weigh 1 in all, or 0 if it is taken."""
 
     check_no: int
     table: str
-    columns: Sequence[str]
+    columns: tuple[str, ...]
     scope: str
+    role: str = "keys"
     weight: str = "0"
-    is_link: bool = False
 
 
 def _sides(check_no: int, key: Constraint) -> list[_Side]:
     if isinstance(key, UniqueKey):
-        return [_Side(check_no, key.table, key.columns, key.scope, f"1 + int({_has_null(key)})")]
-    return [
-        _Side(check_no, key.table, [key.column], f"{key.column} IS NOT NULL", is_link=True),
-        _Side(check_no, key.parent, [key.parent_column], f"{key.parent_column} IS NOT NULL"),
-    ]
+        weight = f"1 + int({_has_null(key)})"
+        return [_Side(check_no, key.table, tuple(key.columns), key.scope, weight=weight)]
+    links = _Side(check_no, key.table, (key.column,), f"{key.column} IS NOT NULL", "links")
+    return [links, _settled_side(check_no, key)]
+
+
+def _settled_side(check_no: int, key: Constraint) -> _Side:
+    if isinstance(key, UniqueKey):
+        return _Side(check_no, key.table, tuple(key.columns), key.scope, "taken")
+    return _Side(check_no, key.parent, (key.parent_column,), f"{key.parent_column} IS NOT NULL")
 
 
-def enforce_constraints(tables: Tables, constraints: Sequence[Constraint]) -> None:
-    """Raise `ConstraintViolation`, naming the broken keys, unless all of them hold."""
+def enforce_constraints(
+    tables: Tables, constraints: Sequence[Constraint], settled: Tables | None = None
+) -> None:
+    """Raise `ConstraintViolation`, naming the broken keys, unless all of them hold.
+
+    ``settled`` has further rows of the tables, which are not checked themselves. The others may
+    link to them, and must not repeat their keys.
+    """
     if not constraints:
         return
-    # The audit has one row per constraint.
-    broken = audit_constraints(tables, constraints).where("n_violations > 0").collect()
-    if broken:
-        counts = sorted(f"{row.check_name} ({row.n_violations})" for row in broken)
+    observation = Observation()
+    names = (key.name for key in constraints)
+    sums = (F.expr(f"sum(if(check_no = {i}, n, 0))").alias(name) for i, name in enumerate(names))
+    found = _violations(tables, constraints, settled or {}).where("n > 0")
+    found.observe(observation, *sums).write.format("noop").mode("append").save()
+    if counts := sorted(f"{name} ({n})" for name, n in observation.get.items() if n):
         raise ConstraintViolation(f"Broken constraints: {', '.join(counts)}")
 
 

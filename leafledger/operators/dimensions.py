@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,17 +72,17 @@ class Entries:
     @cached_property
     def all(self) -> DataFrame:
         """Stored and new entries, told apart by ``is_new``."""
-        new = self.new.drop(FIRST_SEEN).withColumn("is_new", F.lit(True))
+        new = self.new.withColumn("is_new", F.lit(True))
         if self.stored is None:
             return new
-        return self.stored.withColumn("is_new", F.lit(False)).unionByName(new)
+        return stack([self.stored.withColumn("is_new", F.lit(False)), new])
 
     @cached_property
     def by_key(self) -> Lookup:
         """Resolves a natural key. One that is stored several times gives its highest id."""
         dimension = self.dimension
         if self.stored is None:
-            ids = self.new.drop(FIRST_SEEN)
+            ids = self.new.select("id", *dimension.key)
         else:
             ids = latest_id_by_name(self.all.where(dimension.is_named), dimension.key)
         return Lookup(ids.withColumnRenamed("id", dimension.id_column), dimension.key)
@@ -122,15 +123,17 @@ def get_or_create_dimensions(
     dimensions: Sequence[Dimension],
     order: Sequence[str],
     splits: Sequence[Record] | None = None,
+    sums: Sequence[str] = (),
 ) -> dict[Dimension, Entries]:
     """Extend several dimensions with the keys of a batch, in one pass over it.
 
     Stored entries keep their ids. New keys follow the highest stored id, or start at 1, without
     gaps and in order of first appearance. Keys match exactly and a null equals a null. A table
     that ``stored`` lacks is empty. ``splits`` may give the split points of ``order``, if known.
+    New entries also get the ``sums`` of some columns over their rows.
     """
     key = list(dict.fromkeys(name for dimension in dimensions for name in dimension.key))
-    unknown = _first_appearances(rows, dimensions, key, order)
+    unknown = _first_appearances(rows, dimensions, key, order, sums)
     known, highest = _stored_entries(stored, dimensions, unknown.select(_DIMENSION, *key))
     if known is not None:
         known_keys = known.drop("id").distinct()
@@ -153,7 +156,7 @@ def get_or_create_dimensions(
         registry[dimension] = Entries(
             dimension,
             stored=None if last_id is None else known.where(own).selectExpr("id", *own_key),
-            new=numbered.where(own).selectExpr(new_id, *own_key, FIRST_SEEN),
+            new=numbered.where(own).selectExpr(new_id, *own_key, FIRST_SEEN, *sums),
             has_grown=bool(n_new[f"_number_{i}"]),
         )
     return registry
@@ -163,13 +166,28 @@ def get_or_create_from_arrays(
     stored: Tables, rows: DataFrame, array_column: str, dimension: Dimension
 ) -> Entries:
     """Extend a one-column dimension with the items of an array, numbered in code-point order."""
-    (name,) = dimension.key
-    items = rows.select(F.explode(array_column).alias(name)).distinct()
-    return get_or_create_dimensions(stored, items, [dimension], [name])[dimension]
+    return get_or_create_from_lists(stored, rows, {dimension: array_column})[dimension]
+
+
+def get_or_create_from_lists(
+    stored: Tables, rows: DataFrame, lists: Mapping[Dimension, str]
+) -> dict[Dimension, Entries]:
+    """Do `get_or_create_from_arrays` for several dimensions and their array columns at once."""
+    if not lists:
+        return {}
+    items = stack(
+        rows.select(F.explode(column).alias("_item")).withColumn(*dimension.key, F.col("_item"))
+        for dimension, column in lists.items()
+    )
+    return get_or_create_dimensions(stored, items, list(lists), ["_item"])
 
 
 def _first_appearances(
-    rows: DataFrame, dimensions: Sequence[Dimension], key: Sequence[str], order: Sequence[str]
+    rows: DataFrame,
+    dimensions: Sequence[Dimension],
+    key: Sequence[str],
+    order: Sequence[str],
+    sums: Sequence[str],
 ) -> DataFrame:
     """Stack the distinct keys of all dimensions; the key columns of the others are null."""
     # A lone number as the place lets Spark aggregate by hashing instead of by sorting.
@@ -183,6 +201,7 @@ def _first_appearances(
         .agg(
             F.expr(f"CASE grouping_id() {numbers} END AS {_DIMENSION}"),
             F.expr(f"min(_place) AS {FIRST_SEEN}"),
+            *(F.sum(name).alias(name) for name in sums),
         )
         .where(f"CASE {_DIMENSION} {is_named} END")
     )
@@ -231,6 +250,63 @@ def as_table(entries: DataFrame, dimension: Dimension) -> DataFrame:
     return entries.selectExpr("id", *(quoted(p.id_column) for p in dimension.parents), *own)
 
 
+class Growth(NamedTuple):
+    """The rows that a table gains or has changed at one stop, and the ids of the ``moved`` ones."""
+
+    rows: DataFrame
+    moved: DataFrame | None
+
+
+def growth_by_stop(registry: Registry, stops: Sequence[int]) -> list[dict[Dimension, Growth]]:
+    """Say what happens to each dimension up to each of some ascending row numbers.
+
+    An entry is added at the first stop after it appears. Its link moves at any later stop by which
+    its parent's name has got a higher id. All links at all stops are found in one pass.
+    """
+    marks = [0, *stops]
+
+    def entries(dimension: Dimension, *columns: str) -> DataFrame:
+        seen = f"coalesce({FIRST_SEEN}, 0) AS {FIRST_SEEN}"
+        return registry[dimension].all.selectExpr("id", seen, *columns)
+
+    def name_of(dimension: Dimension) -> str:
+        return f"'{dimension.table} ' || {quoted(*dimension.name_columns)}"
+
+    def parent_names(dimension: Dimension) -> list[str]:
+        return [f"{name_of(parent)} AS _parent_{n}" for n, parent in enumerate(dimension.parents)]
+
+    rows = stack(entries(d, f"'{d.table}' AS _table", *d.key, *parent_names(d)) for d in registry)
+    parents = dict.fromkeys(parent for dimension in registry for parent in dimension.parents)
+    highest = ", ".join(f"max(if({FIRST_SEEN} <= {mark}, id, NULL))" for mark in marks)
+    names = stack(entries(parent, f"{name_of(parent)} AS name") for parent in parents).dropna()
+    names = names.groupBy("name").agg(F.expr(f"array({highest})"))
+    slots = range(max(len(dimension.parents) for dimension in registry))
+    lookups = [Lookup(names.toDF(f"_parent_{n}", f"_links_{n}"), [f"_parent_{n}"]) for n in slots]
+
+    def event(stop: int) -> str:
+        differs = (f"_links_{n}[{stop}] <> _links_{n}[{stop + 1}]" for n in slots)
+        return f"""CASE WHEN {FIRST_SEEN} > {marks[stop + 1]} THEN NULL
+                        WHEN {FIRST_SEEN} > {marks[stop]} THEN 'added'
+                        WHEN {" OR ".join(differs)} THEN 'moved' END"""
+
+    events = {f"_event_{stop}": F.expr(event(stop)) for stop in range(len(stops))}
+    rows = resolve_foreign_keys(rows, lookups, ["id"]).withColumns(events)
+    kinds = (F.collect_set(F.concat_ws(" ", name, "_table")).alias(name) for name in events)
+    rows, seen = materialize_observed(rows.dropna("all", subset=list(events)), "growth", *kinds)
+
+    def growth(dimension: Dimension, stop: int) -> Growth:
+        own = rows.where(f"_table = '{dimension.table}' AND _event_{stop} IS NOT NULL")
+        links = {p.id_column: own[f"_links_{n}"][stop + 1] for n, p in enumerate(dimension.parents)}
+        any_moved = f"moved {dimension.table}" in seen[f"_event_{stop}"]
+        moved = own.where(f"_event_{stop} = 'moved'").select("id") if any_moved else None
+        return Growth(as_table(own.withColumns(links), dimension), moved)
+
+    def has_changed(dimension: Dimension, stop: int) -> bool:
+        return any(f"{e} {dimension.table}" in seen[f"_event_{stop}"] for e in ("added", "moved"))
+
+    return [{d: growth(d, n) for d in registry if has_changed(d, n)} for n in range(len(stops))]
+
+
 def enrich_dimension(table: DataFrame, legend: DataFrame, on: str) -> DataFrame:
     """Attach the columns of a legend that has one row per ``on`` value; null without a match."""
     added = [name for name in legend.columns if name != on]

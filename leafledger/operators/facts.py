@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from leafledger.frames import quoted, with_expressions
 from leafledger.operators.dimensions import Entries, Registry, latest_id_by_name
-from leafledger.operators.joins import join_on, resolve_foreign_keys
+from leafledger.operators.joins import join_on, narrow, resolve_foreign_keys
 from leafledger.operators.ordered import Record, Running, scan, split_points
-from leafledger.runtime import in_parallel
+from leafledger.runtime import in_parallel, materialize
 
 ROW_NO = "row_no"
 
@@ -51,11 +51,14 @@ def assign_fact_ids(
     order: Sequence[str],
     is_fact: Column | None = None,
     splits: Sequence[Record] | None = None,
+    scope: str = "true",
 ) -> Batch:
     """Give each fact the id stored for its origin, or else the next free one, in source order.
 
-    An origin that is stored several times gives its highest id. Rows for which ``is_fact`` is
-    false stay in the batch and use up no id. Ids are only safe with one writer at a time.
+    An origin is looked for among the stored rows within ``scope``, and of those only among the
+    ones that share its first column, the file, with the batch. If it is stored several times, it
+    gives its highest id. Rows for which ``is_fact`` is false stay in the batch and use up no id.
+    Ids are only safe with one writer at a time.
     ``splits`` may give the split points of ``order``, from a frame that is cheaper to sample.
     """
     if splits is None:
@@ -64,7 +67,9 @@ def assign_fact_ids(
     if stored is None:
         rows = rows.withColumn("id", F.expr("bigint(NULL)"))
     else:
-        rows = join_on(rows, latest_id_by_name(stored, origin), origin, "left")
+        own = stored.where(scope)
+        files = materialize(rows.select(origin[0]).distinct(), "origins")
+        rows = join_on(rows, latest_id_by_name(narrow(own, files), origin), origin, "left")
     rows = rows.withColumn("is_known", F.isnotnull("id"))
 
     counters = {

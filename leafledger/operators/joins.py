@@ -15,8 +15,8 @@ from leafledger.frames import quoted
 from leafledger.runtime import (
     broadcast_limit,
     deal,
+    fits_broadcast,
     in_parallel,
-    input_bytes,
     materialize,
     shuffle_partitions,
     task_count,
@@ -45,6 +45,11 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) ->
     return joined if how in ("semi", "anti") else joined.drop(*names.values())
 
 
+def narrow(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a join the stored rows that have none of some keys, if that takes no shuffle."""
+    return join_on(stored, keys, keys.columns, "semi") if fits_broadcast(keys) else stored
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], identity: Sequence[str]
 ) -> DataFrame:
@@ -64,16 +69,12 @@ def resolve_foreign_keys(
     """
     limit = broadcast_limit(rows.sparkSession)
 
-    def fits(table: DataFrame) -> bool:
-        size = input_bytes(table)
-        return size is not None and size <= limit
-
     def measure(each: Lookup) -> DataFrame:
-        settled = limit <= 0 or each.stored or fits(each.table)
+        settled = limit <= 0 or each.stored or fits_broadcast(each.table)
         return each.table if settled else materialize(each.table, "lookup")
 
     tables = in_parallel(rows.sparkSession, (partial(measure, each) for each in lookups))
-    big = {i: lookups[i].key for i, table in enumerate(tables) if not fits(table)}
+    big = {i: lookups[i].key for i, table in enumerate(tables) if not fits_broadcast(table)}
     salts = dict(zip(big, count_salts(rows, list(big.values())), strict=True))
     resolved = rows
     for i, (table, each) in enumerate(zip(tables, lookups, strict=True)):

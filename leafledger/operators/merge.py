@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leafledger.frames import aggregate_sorted, quoted
 from leafledger.operators.cleanse import conform_to_schema
+from leafledger.operators.joins import narrow
 from leafledger.runtime import materialize_observed
 
 
@@ -44,13 +45,11 @@ def duplicate_keys(df: DataFrame, key: Sequence[str], limit: int = 10) -> DataFr
     return repeated_keys(df, key).orderBy(*key).limit(limit)
 
 
-def upsert_by_key(
-    target: DataFrame, updates: DataFrame, key: Sequence[str], outcome: str | None = None
-) -> DataFrame:
+def upsert_by_key(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert new keys and, for stored ones, overwrite just the columns that the batch supplies.
 
     A supplied null overwrites. The batch is cast strictly to the target's types, and is refused
-    if it repeats a key. ``outcome`` names an extra column: 'kept', 'updated' or 'inserted'.
+    if it repeats a key.
     """
     updates = conform_to_schema(updates, target.schema)
     repeated = duplicate_keys(updates, key).drop("n_rows").collect()
@@ -64,19 +63,16 @@ def upsert_by_key(
         for name in supplied
     }
     inserted = rows_with_new_keys(target, updates, key)
-    if outcome:
-        values[outcome] = F.expr("if(_update IS NULL, 'kept', 'updated')")
-        inserted = inserted.withColumn(outcome, F.lit("inserted"))
     # Unlike a full outer join, this lets a small batch pass over the target without a shuffle.
-    stored = target.join(changes, list(key), "left").withColumns(values)
-    stored = stored.select(*target.columns, *([outcome] if outcome else []))
+    stored = target.join(changes, list(key), "left").withColumns(values).select(*target.columns)
     return stored.unionByName(inserted, allowMissingColumns=True)
 
 
 def changed_rows(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
     """Materialize the rows that are new or differ from the stored ones, and count the latter."""
     values = _payload(rows, key)
-    compared = rows.join(target.select(*key, values.alias("_stored")), list(key), "left")
+    stored = narrow(target, rows.select(*key)).select(*key, values.alias("_stored"))
+    compared = rows.join(stored, list(key), "left")
     delta = compared.where(~F.equal_null("_stored", values)).withColumn(
         "_stored", F.isnotnull("_stored")
     )

@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.frames import ColumnOrName, with_computed, with_expressions
-from leafledger.functions.text import SPACE_CLASS, null_to_empty, squeeze, trim, unless_matches
+from leafledger.functions.text import (
+    SPACE_CLASS,
+    empty_to_null,
+    null_to_empty,
+    squeeze,
+    trim,
+    unless_matches,
+)
 
 # The grammar of a typed name. It is loose on purpose: doubtful names are kept, not judged.
 LETTER = "[A-Za-zÀ-ÿ]"
@@ -101,6 +108,18 @@ def split_epithets(df: DataFrame, column: str = "epithet") -> DataFrame:
     ).drop("_typed")
 
 
+def strip_qualifiers(df: DataFrame, first: str) -> DataFrame:
+    """Trim ``epithet`` and take off all leading qualifiers, keeping the ``first`` with its dot."""
+    typed, leading = trim("epithet"), rf"({QUALIFIER}){_TOKEN_END}"
+    qualifier = empty_to_null(F.regexp_extract(typed, rf"\A{leading}", 1))
+    return df.withColumns(
+        {
+            "epithet": F.regexp_replace(typed, rf"\G{leading}", ""),
+            first: F.concat(qualifier, F.lit(".")),
+        }
+    )
+
+
 def may_be_local_label(column: str) -> Column:
     """Rule out, without parsing, nearly all typed names that are no local label."""
     return F.contains(column, F.lit("-")) & F.rlike(squeeze(column), F.lit(rf"\A{LOCAL_LABEL}"))

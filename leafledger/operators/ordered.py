@@ -298,19 +298,20 @@ def detect_total_rows(
     order: Sequence[str],
     *,
     also_fill: Sequence[str] = (),
+    keep: bool = False,
 ) -> DataFrame:
     """Find the rows in which a sheet adds itself up, wherever they stand.
 
     Adds ``is_candidate``, ``expected_sum`` (all earlier amounts of the group) and ``is_total``
     (a candidate that states exactly that sum). Labels are judged as typed; those in ``also_fill``
-    are then filled down over the whole table, in the same shuffle.
+    are then filled down over the whole table, in the same shuffle. ``keep`` is as in `scan`.
     """
     marked = df.withColumn("is_candidate", is_total_candidate(label_columns, amount))
     columns = {name: Running("last", df[name]) for name in also_fill}
     columns["expected_sum"] = Running(
         "sum", df[amount], inclusive=False, per_group=bool(partition_by)
     )
-    rows = scan(marked, order, columns, group=partition_by).rows
+    rows = scan(marked, order, columns, group=partition_by, keep=keep).rows
     return rows.withColumn("is_total", F.expr(f"is_candidate AND {quoted(amount)} = expected_sum"))
 
 

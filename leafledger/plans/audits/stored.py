@@ -86,11 +86,12 @@ def audit_store(store: Tables) -> DataFrame:
         RowRule("flagged_row_is_traceable", "clean", is_traceable, "needs_review"),
         RowRule("citation_has_sheet", "bibliographic_citation", "origin_sheet IS NOT NULL"),
     ]
-    fillers = constraints.placeholder_rules(final, words.PLACEHOLDERS)
+    texts = final | {clean_table("bryophytes"): store[clean_table("bryophytes")]}
+    fillers = constraints.placeholder_rules(texts, words.PLACEHOLDERS)
     reports = {
         "keys": constraints.audit_constraints(final, constraints_on(final)),
         "subtypes": constraints.audit_subtype_exclusive(misfiled_occurrences(final)),
-        "placeholders": constraints.audit_row_rules(final, fillers),
+        "placeholders": constraints.audit_row_rules(texts, fillers),
         "rules": constraints.audit_row_rules(final | {"clean": clean}, rules),
     }
     named = {a: df.withColumnRenamed("rule_name", "check_name") for a, df in reports.items()}

@@ -33,17 +33,22 @@ def fill_families(staged: DataFrame) -> DataFrame:
     return fill_down(staged.withColumn("family", tidy("family")), ["family"], POSITION)
 
 
-def add_up_sheets(staged: DataFrame) -> DataFrame:
+def cited_names(staged: DataFrame) -> DataFrame:
+    """Clean families, names and quantities, for jobs that have no use for nameless rows."""
+    return flag_reconcilable(parse_taxon_names(fill_down(_typed(staged), ["family"], POSITION)))
+
+
+def add_up_sheets(staged: DataFrame, *, keep: bool = False) -> DataFrame:
     """Do the part of cleaning that depends on order: find the totals and fill down the family."""
     return detect_total_rows(
-        _typed(staged), _LABELS, "quantity", SHEET, ["source_row"], also_fill=["family"]
+        _typed(staged), _LABELS, "quantity", SHEET, ["source_row"], also_fill=["family"], keep=keep
     )
 
 
 def clean_citations(staged: DataFrame, added_up: DataFrame | None = None) -> DataFrame:
     """Fill down the family, parse names and quantities, and flag totals and doubtful rows.
 
-    Pass the result of `add_up_sheets` as ``added_up`` to share it with `control_sum_report`.
+    Pass the kept result of `add_up_sheets` as ``added_up`` to share it with `control_sum_report`.
     """
     rows = add_up_sheets(staged) if added_up is None else added_up
     rows = flag_reconcilable(parse_taxon_names(rows))
@@ -72,8 +77,9 @@ def control_sum_report(staged: DataFrame, added_up: DataFrame | None = None) ->
         "expected_sum",
         "if(is_total, 'match', 'mismatch') AS verdict",
     )
-    has_total = F.bool_or(is_total_candidate(_LABELS, "quantity")).alias("has_total")
-    sheets = _typed(staged).groupBy(*SHEET).agg(has_total)
+    if added_up is None:
+        rows = _typed(staged).withColumn("is_candidate", is_total_candidate(_LABELS, "quantity"))
+    sheets = rows.groupBy(*SHEET).agg(F.bool_or("is_candidate").alias("has_total"))
     return stack(
         [totals, sheets.where("NOT has_total").selectExpr(*SHEET, "'no_total' AS verdict")]
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.frames import Tables
-from leafledger.model.layouts import BED_INVENTORY, CITATIONS
+from leafledger.model.layouts import CITATIONS, LAYOUTS
 from leafledger.model.store import clean_table
 from leafledger.plans.cleaning import citations
 from leafledger.plans.cleaning.bryophytes import clean_bryophytes
@@ -35,26 +35,30 @@ def awaiting_load(source: str) -> str:
     return f"awaiting_load:{source}"
 
 
-def clean_sources(warehouse: Warehouse, staged: Tables) -> Release:
+def with_mapped_columns(source: str, staged: DataFrame) -> DataFrame:
+    """Pick the columns of a source that was staged with all of its cells."""
+    return pick_columns(staged, LAYOUTS[source].headers) if "cells" in staged.columns else staged
+
+
+def clean_sources(warehouse: Warehouse, staged: Tables, beside: Tables | None = None) -> Release:
     """Clean the staged rows of some sources and publish their clean tables together.
 
-    Each gets a ``cleaned_at`` time. Citations also replace the report of control sums.
+    Each gets a ``cleaned_at`` time. Citations also replace the report of control sums. Any tables
+    ``beside`` are replaced in the same release.
     """
-    changes = Changes(marks={awaiting_load(source): True for source in staged})
+    changes = Changes(dict(beside or {}), marks={awaiting_load(source): True for source in staged})
     plans = [partial(_clean_tables, source, rows) for source, rows in staged.items()]
     for tables in in_parallel(warehouse.spark, plans):
         changes.replace.update(tables)
-    return warehouse.publish_checked(warehouse.current(), changes)
+    return warehouse.publish_changes(warehouse.current(), changes)
 
 
 def _clean_tables(source: str, staged: DataFrame) -> dict[str, DataFrame]:
     tables = {}
     if source == CITATIONS.source:
-        added_up = citations.add_up_sheets(staged)
+        added_up = citations.add_up_sheets(staged, keep=True)
         tables[CONTROL_SUMS] = citations.control_sum_report(staged, added_up)
         clean = citations.clean_citations(staged, added_up)
-    elif source == BED_INVENTORY.source and "cells" in staged.columns:
-        clean = clean_bed_inventory(pick_columns(staged, BED_INVENTORY.headers))
     else:
-        clean = _CLEANERS[source](staged)
+        clean = _CLEANERS[source](with_mapped_columns(source, staged))
     return tables | {clean_table(source): clean.withColumn("cleaned_at", F.current_timestamp())}

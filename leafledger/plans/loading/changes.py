@@ -12,34 +12,45 @@ from pyspark.sql import functions as F
 from leafledger.frames import Tables, stack
 from leafledger.model.store import TABLES, TAXONOMY, constraints_on, primary_key
 from leafledger.operators.cleanse import drop_blank_rows
-from leafledger.operators.constraints import enforce_constraints
+from leafledger.operators.constraints import Constraint, enforce_constraints
 from leafledger.operators.dimensions import (
-    FIRST_SEEN,
     Dimension,
     Entries,
     Registry,
     as_table,
     get_or_create_dimensions,
+    growth_by_stop,
     resolve_hierarchy,
 )
 from leafledger.operators.facts import ROW_NO, Batch
 from leafledger.operators.merge import changed_rows, replace_by_key, rows_with_new_keys
 from leafledger.operators.ordered import even_split_points
 from leafledger.plans.loading.taxa import TAXON
-from leafledger.runtime import in_parallel, scratch_scope
-from leafledger.sources.warehouse import Changes, Release, Warehouse
+from leafledger.runtime import in_few_files, in_parallel, scratch_scope
+from leafledger.sources.warehouse import Changes, Release, Revision, Warehouse
 
 Load = Callable[[Tables], Changes]
 
-# The mark that lists the keys which inherited data is known to break.
-WAIVED_KEYS = "waived_keys"
+# The mark that gives, by table, the highest id taken over from an older database.
+INHERITED_IDS = "inherited_ids"
 
 
-def publish_load(base: Release, draft: Release) -> Release:
-    """Publish all that a load has written if the keys of those tables hold, and else nothing."""
-    waived = base.marks.get(WAIVED_KEYS, ())
-    keys = [key for key in constraints_on(draft.changed_since(base)) if key.name not in waived]
-    enforce_constraints(draft, keys)
+def publish_load(
+    base: Release, draft: Release, constraints: Sequence[Constraint] | None = None
+) -> Release:
+    """Publish all that a load has written if those rows obey their keys, and else nothing.
+
+    Rows that were stored before or inherited are not checked again. They only tell which keys are
+    taken and which ids exist. ``constraints`` are by default those of the store.
+    """
+    written, settled = map(dict, draft.written_since(base))
+    for name, highest in draft.marks.get(INHERITED_IDS, {}).items():
+        if name in written:
+            inherited = written[name].where(f"id <= {highest}")
+            settled[name] = stack([inherited, settled[name]]) if name in settled else inherited
+            written[name] = written[name].where(f"id > {highest} OR id IS NULL")
+    keys = constraints_on(TABLES) if constraints is None else constraints
+    enforce_constraints(written, [key for key in keys if key.table in written], settled)
     return draft.warehouse.publish(draft)
 
 
@@ -55,7 +66,8 @@ def register_rows(
 ) -> dict[Dimension, Entries]:
     """Extend the taxonomy, and any other dimensions, with the keys that numbered rows mention."""
     # Thinned first, so that each whole taxon is taken apart into its ranks once, not once per row.
-    keys = [TAXON, *(dimension.key for dimension in dimensions if dimension not in TAXONOMY)]
+    others = [name for each in dimensions if each not in TAXONOMY for name in each.key]
+    keys = [TAXON, others] if others else [TAXON]
     first = F.min(ROW_NO).alias(ROW_NO)
     mentions = stack(drop_blank_rows(rows, key).groupBy(*key).agg(first) for key in keys)
     splits = even_split_points(rows, ROW_NO, last_row_no)
@@ -64,27 +76,41 @@ def register_rows(
 
 def dimension_table(registry: Registry, dimension: Dimension) -> DataFrame:
     """Lay out a whole dimension for writing, in as few files as its size calls for."""
-    return as_table(resolve_hierarchy(registry, dimension), dimension).hint("rebalance")
+    return in_few_files(as_table(resolve_hierarchy(registry, dimension), dimension))
 
 
-def dimension_changes(registry: Registry, since: int | None = None) -> Changes:
-    """Append new entries. A table with parents is rewritten, as its stored links may move too.
+def dimension_changes(registry: Registry, stops: Sequence[int]) -> list[Changes]:
+    """Say how the dimensions of `register_rows` change up to each of some row numbers.
 
-    Entries first seen up to the row number ``since`` have been published already.
+    New entries are appended. Stored files are rewritten only where a link moves.
     """
-    changes = Changes()
-    for dimension, entries in registry.items():
-        if dimension.parents:
-            if any(registry[each].has_grown for each in (dimension, *dimension.parents)):
-                changes.replace[dimension.table] = dimension_table(registry, dimension)
-        elif entries.has_grown:
-            new = entries.new.where(f"{FIRST_SEEN} > {since}") if since else entries.new
-            changes.append[dimension.table] = as_table(new, dimension).hint("rebalance")
-    return changes
+    steps = []
+    for grown in growth_by_stop(registry, stops):
+        changes = Changes()
+        for dimension, (rows, moved) in grown.items():
+            if moved is None:
+                changes.append[dimension.table] = in_few_files(rows)
+            else:
+                changes.revise[dimension.table] = _replacing(moved, rows)
+        steps.append(changes)
+    return steps
+
+
+def appended_entries(registry: Registry) -> Changes:
+    """Append the new entries of dimensions that have no parents."""
+    grown = {dimension: entries.new for dimension, entries in registry.items() if entries.has_grown}
+    return Changes(append={d.table: in_few_files(as_table(new, d)) for d, new in grown.items()})
+
+
+def _replacing(keys: DataFrame, rows: DataFrame) -> Revision:
+    def rewrite(stored: DataFrame) -> DataFrame:
+        return in_few_files(replace_by_key(stored, rows, keys.columns))
+
+    return Revision(keys, rewrite, some_are_stored=True)
 
 
 def upserts(stored: Tables, tables: Tables) -> Changes:
-    """Upsert whole rows by primary key. A table is rewritten only if a stored row changes."""
+    """Upsert whole rows by primary key. A file is rewritten only if one of its rows changes."""
 
     def upsert(name: str, rows: DataFrame) -> Changes:
         if name not in stored:
@@ -92,7 +118,7 @@ def upserts(stored: Tables, tables: Tables) -> Changes:
         key = primary_key(name)
         delta, n_updates = changed_rows(stored[name], rows, key)
         if n_updates:
-            return Changes(replace={name: replace_by_key(stored[name], delta, key)})
+            return Changes(revise={name: _replacing(delta.select(*key), delta)})
         return Changes(append={name: delta})
 
     spark = next(iter(tables.values())).sparkSession

@@ -2,49 +2,99 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leafledger.frames import Tables, constant_frame
 from leafledger.model.columns import LONG, TEXT, schema
-from leafledger.model.layouts import CORE_LAYOUTS, Layout
+from leafledger.model.layouts import BED_INVENTORY, CHECKLIST, CORE_LAYOUTS, Layout
 from leafledger.model.store import CORE_TABLES, clean_table, staging_table
-from leafledger.plans.cleaning.jobs import awaiting_load, clean_sources
+from leafledger.plans.cleaning.jobs import awaiting_load, clean_sources, with_mapped_columns
+from leafledger.plans.cleaning.trees import clean_bed_inventory, clean_checklist
 from leafledger.plans.loading import kinds
+from leafledger.plans.loading.changes import run_load
 from leafledger.plans.loading.records import load_records
+from leafledger.plans.loading.species import load_species_checklist, load_species_status
+from leafledger.plans.matching.names import correct_sources
 from leafledger.plans.staging.jobs import stage_workbooks
-from leafledger.sources.inputs import read_input, read_staged
-from leafledger.sources.warehouse import Release, Warehouse
+from leafledger.runtime import scratch_scope
+from leafledger.sources.inputs import INPUT_SCHEMAS, STAGED_INPUTS, read_input, read_staged
+from leafledger.sources.warehouse import Changes, Release, Warehouse
 
 CORE_SOURCES = tuple(layout.source for layout in CORE_LAYOUTS)
+CORRECTED_NAMES = "corrected_names"
 
+# The sources that speak of a species as a whole, and how each is cleaned.
+_STATUS_SOURCES = {BED_INVENTORY.source: clean_bed_inventory, CHECKLIST.source: clean_checklist}
 
-def clean_staged(warehouse: Warehouse, sources: Iterable[str] = CORE_SOURCES) -> Release:
+
+def clean_staged(
+    warehouse: Warehouse, sources: Iterable[str] = CORE_SOURCES, register: DataFrame | None = None
+) -> Release:
     """Clean the staging tables that the warehouse holds."""
     release = warehouse.current()
-    return clean_sources(warehouse, {source: release[staging_table(source)] for source in sources})
+    return _clean(warehouse, {name: release[staging_table(name)] for name in sources}, register)
+
+
+def _clean(warehouse: Warehouse, staged: Tables, register: DataFrame | None) -> Release:
+    staged = {source: with_mapped_columns(source, rows) for source, rows in staged.items()}
+    if register is None or not any("species_raw" in rows.columns for rows in staged.values()):
+        return clean_sources(warehouse, staged)
+    staged, corrected = correct_sources(staged, register)
+    return clean_sources(warehouse, staged, {CORRECTED_NAMES: corrected})
 
 
-def load_cleaned(warehouse: Warehouse, sources: Iterable[str], gazetteer: DataFrame) -> Release:
-    """Load the clean tables that the warehouse holds, in the order given."""
+def load_cleaned(warehouse: Warehouse, sources: Collection[str], gazetteer: DataFrame) -> Release:
+    """Load the clean tables that the warehouse holds.
+
+    Records come first, in the order given. Then bed inventories and checklists give each species
+    its status, and checklists its range.
+    """
     release = warehouse.current()
     known = {kind.source: kind for kind in kinds.all_kinds(gazetteer)}
-    return load_records(warehouse, {known[name]: release[clean_table(name)] for name in sources})
+    with_records = [source for source in sources if source != CHECKLIST.source]
+    if with_records:
+        release = load_records(warehouse, {known[s]: release[clean_table(s)] for s in with_records})
+    if _STATUS_SOURCES.keys() & sources:
+        beds, lists = (_clean_or_empty(release, source) for source in _STATUS_SOURCES)
+        release = run_load(warehouse, partial(load_species_status, beds=beds, checklists=lists))
+    if CHECKLIST.source in sources:
+        done = Changes(marks={awaiting_load(CHECKLIST.source): False})
+        release = run_load(
+            warehouse, lambda stored: load_species_checklist(stored, lists, gazetteer) | done
+        )
+    return release
+
+
+def _clean_or_empty(release: Release, source: str) -> DataFrame:
+    if clean_table(source) in release:
+        return release[clean_table(source)]
+    nothing = constant_frame(release.warehouse.spark, [], INPUT_SCHEMAS[STAGED_INPUTS[source]])
+    return _STATUS_SOURCES[source](nothing)
 
 
 def integrate_sources(
-    warehouse: Warehouse, staged: Tables, gazetteer: DataFrame, *, resume: bool = False
+    warehouse: Warehouse,
+    staged: Tables,
+    gazetteer: DataFrame,
+    *,
+    register: DataFrame | None = None,
+    resume: bool = False,
 ) -> Release:
     """Clean the staged rows of several sources, then load them in the order given.
 
-    With ``resume``, a run that stopped halfway goes on with the loads that it had not published.
+    With a ``register`` of published names, misspelt ones are corrected first and their rows are
+    listed in ``corrected_names``. With ``resume``, a run that stopped halfway goes on with the
+    loads that it had not published.
     """
     marks = warehouse.current().marks
     pending = [source for source in staged if resume and marks.get(awaiting_load(source))]
     if not pending:
-        clean_sources(warehouse, staged)
-    return load_cleaned(warehouse, pending or staged, gazetteer)
+        with scratch_scope(warehouse.spark):
+            _clean(warehouse, staged, register)
+    return load_cleaned(warehouse, pending or list(staged), gazetteer)
 
 
 def integrate_folder(spark: SparkSession, data_dir: str, root: str | None = None) -> Release:
@@ -58,11 +108,14 @@ def integrate_workbooks(
     workbooks: DataFrame,
     gazetteer: DataFrame,
     layouts: Sequence[Layout] = CORE_LAYOUTS,
+    *,
+    register: DataFrame | None = None,
+    strict: bool = False,
 ) -> Release:
-    """Stage, clean and load delivered workbooks."""
-    release = stage_workbooks(warehouse, workbooks, layouts)
+    """Stage, clean and load delivered workbooks; see `stage_workbooks` and `integrate_sources`."""
+    release = stage_workbooks(warehouse, workbooks, layouts, strict=strict)
     staged = {layout.source: release[staging_table(layout.source)] for layout in layouts}
-    return integrate_sources(warehouse, staged, gazetteer)
+    return integrate_sources(warehouse, staged, gazetteer, register=register)
 
 
 def layer_counts(release: Release, sources: Sequence[str] = CORE_SOURCES) -> DataFrame:

@@ -30,12 +30,13 @@ def ingest_garden_maps(
 
     Gardens reuse sector codes, so a sector is known by its workbook and code; the first shape with
     both stands for it. A tree takes its sector's shape. A plot takes every shape that contains its
-    coordinate. Damaged maps are listed in ``unreadable_maps``.
+    coordinate. Damaged maps are listed in ``unreadable_maps``, and shapes that are no polygons in
+    ``skipped_shapes``.
     """
     with scratch_scope(warehouse.spark):
         unpacked = materialize(unpack_maps(files), "maps")
         shapes = with_expressions(
-            unpacked.where("shape_no IS NOT NULL"),
+            unpacked.where("size(rings) > 0"),
             source_file=f"nullif(attributes['{WORKBOOK_FIELD}'], '')",
             sector=f"nullif(attributes['{SECTOR_FIELD}'], '')",
         )
@@ -51,6 +52,7 @@ def ingest_garden_maps(
                 "sector_shape": sectors,
                 "specimen_shape": trees,
                 "plot_shape": plots.select("place_id", "plot", *_SHAPE),
+                "skipped_shapes": unpacked.where("size(rings) = 0").drop("rings"),
                 "unreadable_maps": unpacked.where("shape_no IS NULL").select("map_name"),
             }
         )

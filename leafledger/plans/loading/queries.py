@@ -12,17 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leafledger.frames import stack_tagged
 from leafledger.model.columns import BRYOPHYTE_POSITION, SPECIES_KEY
-from leafledger.model.layouts import BED_INVENTORY
-from leafledger.model.store import LIFE_FORM, PLOT, clean_table
-from leafledger.operators.dimensions import get_or_create_dimensions
+from leafledger.model.layouts import BED_INVENTORY, TREE_CENSUS
+from leafledger.model.store import LIFE_FORM, PLOT, staging_table
+from leafledger.operators.dimensions import get_or_create_dimensions, get_or_create_from_lists
 from leafledger.plans.cleaning.bryophytes import clean_bryophytes, with_item_lists
 from leafledger.plans.cleaning.citations import clean_citations
 from leafledger.plans.cleaning.trees import clean_bed_inventory, clean_checklist, clean_specimens
 from leafledger.plans.loading import integration, kinds, records, species, taxa, views
 from leafledger.plans.loading.changes import dimension_table, run_load
+from leafledger.plans.maintenance.migration import adopt_taxonomy
+from leafledger.plans.staging.jobs import stage_workbooks
 from leafledger.runtime import in_parallel, materialize
-from leafledger.sources.inputs import read_input, read_inputs, read_staged
+from leafledger.sources.inputs import STAGED_INPUTS, read_input, read_inputs, read_staged
+from leafledger.sources.legacy import taxonomy_tables
 from leafledger.sources.warehouse import Release, Warehouse
+from leafledger.sources.workbooks import pick_columns
 
 
 def build_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def bryophyte_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [
             lambda: get_or_create_dimensions({}, rows, [LIFE_FORM, PLOT], BRYOPHYTE_POSITION),
-            lambda: records.register_items({}, rows, kinds.ITEM_LISTS),
+            lambda: get_or_create_from_lists({}, rows, kinds.ITEM_LISTS),
         ],
     )
     registry = named | listed
@@ -62,17 +66,23 @@ def bryophyte_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_bryophytes(read_input(spark, data_dir, "bryophyte_rows"))
     lists = kinds.ITEM_LISTS
     batch = records.identify(None, kinds.bryophyte_rows(clean), list(lists.values()))
-    bridges = records.bridges(batch, lists, records.register_items({}, batch.rows, lists))
+    bridges = records.bridges(batch, lists, get_or_create_from_lists({}, batch.rows, lists))
     pairs = {name: df.toDF("id_occurrence", "id_value") for name, df in bridges.items()}
     return stack_tagged(pairs, "bridge")
 
 
+def _records(store: Release, kind: records.RecordKind) -> DataFrame:
+    facts, details = (store[name] for name in kind.tables)
+    own = facts.where(facts["origin_source"] == kind.source)
+    return own.drop("origin_source").join(details, "id")
+
+
 def load_bryophytes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load moss and liverwort collections, and show them with their details."""
     staged, gazetteer = read_inputs(spark, data_dir, "bryophyte_rows", "gazetteer")
-    clean = {kinds.bryophytes(gazetteer): clean_bryophytes(staged)}
-    store = records.load_records(Warehouse(spark, root), clean)
-    return store["occurrence"].drop("origin_sheet").join(store["occurrence_bryophyte"], "id")
+    kind = kinds.bryophytes(gazetteer)
+    store = records.load_records(Warehouse(spark, root), {kind: clean_bryophytes(staged)})
+    return _records(store, kind).drop("origin_sheet")
 
 
 def load_citations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -86,20 +96,18 @@ def load_specimens(spark: SparkSession, data_dir: str, root: str | None = None)
     """Load living specimens, and show them with their details."""
     clean = clean_specimens(read_input(spark, data_dir, "specimen_rows"))
     store = records.load_records(Warehouse(spark, root), {kinds.SPECIMENS: clean})
-    return store["occurrence"].join(store["occurrence_arboretum"], "id").drop("height_m")
+    return _records(store, kinds.SPECIMENS).drop("height_m")
 
 
-def _bed_trees(store: Release, rows: DataFrame) -> DataFrame:
-    trees = records.typed_in(store["occurrence"], rows).join(store["occurrence_arboretum"], "id")
-    return trees.drop("id_reproductive_status", "location_description")
+def _bed_trees(store: Release) -> DataFrame:
+    return _records(store, kinds.BEDS).drop("id_reproductive_status", "location_description")
 
 
 def load_bed_inventory(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the specimens and then the garden-bed trees, and show the latter."""
     specimens, staged = read_inputs(spark, data_dir, "specimen_rows", "bed_rows")
     clean = {kinds.SPECIMENS: clean_specimens(specimens), kinds.BEDS: clean_bed_inventory(staged)}
-    store = records.load_records(Warehouse(spark, root), clean)
-    return _bed_trees(store, staged)
+    return _bed_trees(records.load_records(Warehouse(spark, root), clean))
 
 
 def load_species_status(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -126,6 +134,15 @@ def integrate_sources(spark: SparkSession, data_dir: str, root: str | None = Non
     return views.classified_facts(integration.integrate_folder(spark, data_dir, root))
 
 
+def integrate_all_sources(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Correct misspelt names, integrate all five staged sources, and profile every species."""
+    staged = read_staged(spark, data_dir, *STAGED_INPUTS)
+    gazetteer, register = read_inputs(spark, data_dir, "gazetteer", "name_register")
+    warehouse = Warehouse(spark, root)
+    store = integration.integrate_sources(warehouse, staged, gazetteer, register=register)
+    return views.species_profile_view(store, store[integration.CORRECTED_NAMES])
+
+
 def occurrence_view(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Integrate the three staged sources, and show every occurrence as one complete record."""
     return views.occurrence_view(integration.integrate_folder(spark, data_dir, root))
@@ -144,4 +161,21 @@ def load_bed_workbooks(spark: SparkSession, data_dir: str, root: str | None = No
     store = integration.integrate_workbooks(
         Warehouse(spark, root), workbooks, gazetteer, [BED_INVENTORY]
     )
-    return _bed_trees(store, store[clean_table(BED_INVENTORY.source)])
+    return _bed_trees(store)
+
+
+def load_further_surveys(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the garden-bed sheets as a tree census onto the older database's taxonomy.
+
+    They give each tree's tag, sector and height, and its diameter where a sheet has that column.
+    """
+    tables = "workbooks", "stored_taxa", "gazetteer"
+    workbooks, stored_taxa, gazetteer = read_inputs(spark, data_dir, *tables)
+    warehouse = Warehouse(spark, root)
+    adopt_taxonomy(warehouse, taxonomy_tables(stored_taxa))
+    staged = stage_workbooks(warehouse, workbooks, [BED_INVENTORY])
+    beds = staged[staging_table(BED_INVENTORY.source)]
+    census = pick_columns(beds, {**TREE_CENSUS.headers, **BED_INVENTORY.headers})
+    census = census.withColumn("sector", census["sector_location"])
+    store = integration.integrate_sources(warehouse, {TREE_CENSUS.source: census}, gazetteer)
+    return views.field_study_view(store)

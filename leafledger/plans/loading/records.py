@@ -1,7 +1,7 @@
 """The load of individual records, whatever their kind.
 
-A record is identified by where it was typed, so loading the same rows again changes nothing.
-Nothing is ever deleted: a row that has left its sheet stays in the store.
+A record is identified by its source and where it was typed, so loading the same rows again changes
+nothing. Nothing is ever deleted: a row that has left its sheet stays in the store.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from leafledger.frames import Tables, stack
 from leafledger.model.columns import ORIGIN, POSITION
 from leafledger.model.store import TABLES, TAXONOMY, rejected_table
-from leafledger.operators.dimensions import Dimension, Entries, Registry, get_or_create_from_arrays
+from leafledger.operators.dimensions import Dimension, Registry, get_or_create_from_lists
 from leafledger.operators.facts import ROW_NO, Batch, assign_fact_ids, build_bridge, split_supertype
 from leafledger.plans.cleaning.jobs import awaiting_load
 from leafledger.plans.loading.changes import (
+    appended_entries,
     bridge_changes,
     dimension_changes,
     fact_changes,
@@ -28,7 +29,7 @@ from leafledger.plans.loading.changes import (
     register_rows,
 )
 from leafledger.plans.loading.taxa import TAXON
-from leafledger.runtime import in_parallel, scratch_scope
+from leafledger.runtime import in_few_files, in_parallel, scratch_scope
 from leafledger.sources.warehouse import Changes, Release, Warehouse
 
 ItemLists = Mapping[Dimension, str]
@@ -72,32 +73,36 @@ def load_records(warehouse: Warehouse, clean: Mapping[RecordKind, DataFrame]) ->
     release = warehouse.create_missing(TABLES)
     with scratch_scope(warehouse.spark):
         batches = _identify_in_turn(release.filled(), clean)
-        registry = _register(release.filled(), batches)
-        publishing, written_rows = [], 0
-        for kind, batch in batches.items():
+        named, listed = _register(release.filled(), batches)
+        stops = [batch.last_row_no for batch in batches.values()]
+        publishing = []
+        for (kind, batch), grown in zip(batches.items(), dimension_changes(named, stops)):
             # One source is checked and published while the next is being written.
-            writing = partial(_write, release, kind, batch, registry, written_rows)
+            writing = partial(_write, release, kind, batch, named | listed, grown)
             *_, draft = in_parallel(warehouse.spark, [*publishing, writing])
-            publishing = [partial(publish_load, release, draft)]
-            release, written_rows = draft, batch.last_row_no
+            publishing, release = [partial(publish_load, release, draft)], draft
         return publishing[0]()
 
 
-def identify(stored: DataFrame | None, prepared: DataFrame, columns: Sequence[str]) -> Batch:
+def identify(
+    stored: DataFrame | None, prepared: DataFrame, columns: Sequence[str], scope: str = "true"
+) -> Batch:
     """Give ids to the prepared rows that are not rejected, keeping the origin and some columns."""
-    rows = prepared.withColumnsRenamed(_TO_ORIGIN)
-    if "reject_reason" not in rows.columns:
-        return assign_fact_ids(stored, rows.selectExpr(*ORIGIN, *columns), ORIGIN, ORIGIN)
-    rows = rows.selectExpr(*ORIGIN, *columns, "reject_reason")
-    return assign_fact_ids(stored, rows, ORIGIN, ORIGIN, is_fact=F.isnull("reject_reason"))
+    rows, is_fact = prepared.withColumnsRenamed(_TO_ORIGIN), None
+    if "reject_reason" in rows.columns:
+        columns, is_fact = [*columns, "reject_reason"], F.isnull("reject_reason")
+    rows = rows.selectExpr(*ORIGIN, *columns)
+    return assign_fact_ids(stored, rows, ORIGIN, ORIGIN, is_fact, scope=scope)
 
 
 def _identify_in_turn(
     stored: Release, clean: Mapping[RecordKind, DataFrame]
 ) -> dict[RecordKind, Batch]:
     def alone(kind: RecordKind) -> Batch:
-        columns = [*IDENTIFICATION, *kind.details]
-        return identify(stored.get(kind.tables[0]), kind.prepare(clean[kind]), columns)
+        table, columns = kind.tables[0], [*IDENTIFICATION, *kind.details]
+        is_shared = "origin_source" in TABLES[table].names
+        scope = f"origin_source = '{kind.source}'" if is_shared else "true"
+        return identify(stored.get(table), kind.prepare(clean[kind]), columns, scope)
 
     batches, n_rows, n_ids = {}, 0, Counter()
     numbered = in_parallel(stored.warehouse.spark, [partial(alone, kind) for kind in clean])
@@ -108,7 +113,9 @@ def _identify_in_turn(
     return batches
 
 
-def _register(stored: Release, batches: Mapping[RecordKind, Batch]) -> Registry:
+def _register(stored: Release, batches: Mapping[RecordKind, Batch]) -> list[Registry]:
+    """Extend the dimensions that rows name, and those that their lists do."""
+
     def keys(kind: RecordKind) -> DataFrame:
         own = (name for dimension in kind.dimensions for name in dimension.key)
         return batches[kind].rows.selectExpr(ROW_NO, *TAXON, *own)
@@ -117,16 +124,11 @@ def _register(stored: Release, batches: Mapping[RecordKind, Batch]) -> Registry:
     last_row_no = max(batch.last_row_no for batch in batches.values())
     calls = [partial(register_rows, stored, stack(map(keys, batches)), last_row_no, dimensions)]
     calls += [
-        partial(register_items, stored, b.rows, kind.item_lists) for kind, b in batches.items()
+        partial(get_or_create_from_lists, stored, batch.rows, kind.item_lists)
+        for kind, batch in batches.items()
     ]
-    parts = in_parallel(stored.warehouse.spark, calls)
-    return {dimension: entries for part in parts for dimension, entries in part.items()}
-
-
-def register_items(stored: Tables, rows: DataFrame, lists: ItemLists) -> dict[Dimension, Entries]:
-    """Extend dimensions with the items of array columns."""
-    calls = [partial(get_or_create_from_arrays, stored, rows, lists[dim], dim) for dim in lists]
-    return dict(zip(lists, in_parallel(rows.sparkSession, calls), strict=True))
+    named, *listed = in_parallel(stored.warehouse.spark, calls)
+    return [named, {dimension: entries for part in listed for dimension, entries in part.items()}]
 
 
 def bridges(batch: Batch, lists: ItemLists, registry: Registry) -> dict[str, DataFrame]:
@@ -138,19 +140,20 @@ def bridges(batch: Batch, lists: ItemLists, registry: Registry) -> dict[str, Dat
 
 
 def _write(
-    base: Release, kind: RecordKind, batch: Batch, registry: Registry, since: int
+    base: Release, kind: RecordKind, batch: Batch, registry: Registry, grown: Changes
 ) -> Release:
     """Draft one source's facts, and the dimensions as they stand after its rows."""
     stored = base.filled()
     named = {dimension: registry[dimension] for dimension in (*TAXONOMY, *kind.dimensions)}
-    so_far = {dimension: entries.until(batch.last_row_no) for dimension, entries in named.items()}
+    so_far = {dimension: named[dimension].until(batch.last_row_no) for dimension in kind.dimensions}
     listed = {dimension: registry[dimension] for dimension in kind.item_lists}
-    facts = split_supertype(kind.finish(batch.facts), {n: TABLES[n] for n in kind.tables}, named)
+    facts = kind.finish(batch.facts).withColumn("origin_source", F.lit(kind.source))
+    facts = split_supertype(facts, {name: TABLES[name] for name in kind.tables}, named)
     changes = (
         fact_changes(stored, batch, facts)
         | bridge_changes(stored, bridges(batch, kind.item_lists, listed))
-        | dimension_changes(so_far, since)
-        | dimension_changes(listed)
+        | grown
+        | appended_entries(listed)
         | Changes(replace=dict(kind.legends(so_far | listed)))
         | Changes(replace=_rejections(kind, batch), marks={awaiting_load(kind.source): False})
     )
@@ -162,10 +165,4 @@ def _rejections(kind: RecordKind, batch: Batch) -> dict[str, DataFrame]:
         return {}
     position = (f"{origin} AS {name}" for name, origin in _TO_ORIGIN.items())
     rejected = batch.rows.where("NOT is_fact").selectExpr(*position, "family", "reject_reason")
-    return {rejected_table(kind.source): rejected.hint("rebalance")}
-
-
-def typed_in(facts: DataFrame, rows: DataFrame) -> DataFrame:
-    """Keep the facts whose origin is the position of one of some rows."""
-    origins = rows.select(*POSITION).toDF(*ORIGIN)
-    return facts.join(origins, list(ORIGIN), "semi").select(*facts.columns)
+    return {rejected_table(kind.source): in_few_files(rejected)}

@@ -19,6 +19,7 @@ from leafledger.operators.joins import lookup, resolve_foreign_keys
 from leafledger.operators.merge import earliest_per_key
 from leafledger.operators.names import parse_taxon_names
 from leafledger.plans.loading.changes import (
+    appended_entries,
     bridge_changes,
     dimension_changes,
     register_rows,
@@ -85,7 +86,8 @@ def load_species_status(stored: Tables, beds: DataFrame, checklists: DataFrame)
     return (
         upserts(stored, {"species_status": status.select(*TABLES["species_status"].names)})
         | bridge_changes(stored, {"species_domain": pairs})
-        | dimension_changes(registry | {DOMAIN: domains})
+        | dimension_changes(registry, [batch.last_row_no])[0]
+        | appended_entries({DOMAIN: domains})
     )
 
 
@@ -124,7 +126,7 @@ def load_species_checklist(stored: Tables, clean: DataFrame, gazetteer: DataFram
     registry = register_rows(stored, batch.rows, batch.last_row_no, TAXONOMY)
     rows = resolve_foreign_keys(batch.rows, [registry[SPECIES].by_key], [ROW_NO])
     places = materialize(locate_places(rows, gazetteer, ["id_species"]), "places")
-    registry |= get_or_create_dimensions(stored, places.where("kind = 'area'"), [AREA], AREA.key)
+    areas = get_or_create_dimensions(stored, places.where("kind = 'area'"), [AREA], AREA.key)
 
     countries = gazetteer.where("kind = 'country'").selectExpr("place_id AS id", "name")
     states = gazetteer.where("kind = 'state'").join(
@@ -138,7 +140,8 @@ def load_species_checklist(stored: Tables, clean: DataFrame, gazetteer: DataFram
         for kind in ("country", "state")
     }
     return (
-        dimension_changes(registry)
+        dimension_changes(registry, [batch.last_row_no])[0]
+        | appended_entries(areas)
         | upserts(stored, {"country": countries, "state": states})
         | bridge_changes(stored, bridges)
     )

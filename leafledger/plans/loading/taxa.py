@@ -26,10 +26,10 @@ from leafledger.operators.names import (
     scope_local_keys,
     split_epithets,
 )
-from leafledger.plans.cleaning.bryophytes import staged_bryophyte_taxa
+from leafledger.plans.cleaning.bryophytes import NAME_CELLS, staged_bryophyte_taxa
 from leafledger.plans.cleaning.citations import fill_families
 from leafledger.plans.cleaning.trees import tidy_specimens
-from leafledger.runtime import materialize, spread
+from leafledger.runtime import materialize
 
 TAXON = ("phylum", "family", *SPECIES_KEY)
 # Sources follow one another, each in its own source order.
@@ -71,8 +71,9 @@ def tree_mentions(*sources: DataFrame) -> DataFrame:
 
 def taxon_mentions(staged: Tables) -> DataFrame:
     """List the mentions of the three staged sources. A total only repeats a family above it."""
-    bryophytes = staged_bryophyte_taxa(spread(staged["bryophytes"], BRYOPHYTE_POSITION))
-    bryophytes = with_expressions(bryophytes, source_no="-1", source_sheet="''", n_rows="1L")
+    spellings = first_seen_distinct(staged["bryophytes"], NAME_CELLS, BRYOPHYTE_POSITION)
+    bryophytes = staged_bryophyte_taxa(spellings)
+    bryophytes = with_expressions(bryophytes, source_no="-1", source_sheet="''")
     trees = tree_mentions(fill_families(staged["citations"]), tidy_specimens(staged["specimens"]))
     return stack([trees, bryophytes.select(*trees.columns)])
 
@@ -92,7 +93,7 @@ def _register(
 ) -> tuple[DataFrame, Registry]:
     key = [name for name in TAXON if any(name in dimension.key for dimension in dimensions)]
     taxa = materialize(first_seen_distinct(mentions, key, LOAD_ORDER, weight="n_rows"), "taxa")
-    return taxa, get_or_create_dimensions(stored, taxa, dimensions, LOAD_ORDER)
+    return taxa, get_or_create_dimensions(stored, taxa, dimensions, LOAD_ORDER, sums=["n_rows"])
 
 
 def merge_higher_taxa(stored: Tables, mentions: DataFrame) -> DataFrame:
@@ -116,6 +117,10 @@ def merge_higher_taxa(stored: Tables, mentions: DataFrame) -> DataFrame:
 def reconcile_species(stored: Tables, mentions: DataFrame) -> DataFrame:
     """List all species, stored or newly mentioned, with their links and the rows they stand for."""
     taxa, registry = _register(stored, mentions, TAXONOMY)
+    species = resolve_hierarchy(registry, SPECIES)
+    if registry[SPECIES].stored is None:
+        return species
+    # Only new species have been counted on the way.
     resolved = resolve_foreign_keys(taxa, [registry[SPECIES].by_key], LOAD_ORDER)
     counts = resolved.groupBy(F.expr("id_species AS id")).agg(F.expr("sum(n_rows) AS n_rows"))
-    return resolve_hierarchy(registry, SPECIES).join(counts, "id", "left").fillna({"n_rows": 0})
+    return species.drop("n_rows").join(counts, "id", "left").fillna({"n_rows": 0})

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.frames import Tables, stack, stack_tagged
 from leafledger.model import vocabulary as words
-from leafledger.model.columns import ORIGIN, SPECIES_KEY
+from leafledger.model.columns import ORIGIN, POSITION, SPECIES_KEY
 from leafledger.model.store import SPECIES
 from leafledger.operators.dimensions import natural_keys
 from leafledger.operators.joins import Lookup, lookup, resolve_foreign_keys
+from leafledger.operators.names import parse_taxon_names
 from leafledger.runtime import materialize
 
 
@@ -22,12 +25,12 @@ def classification(store: Tables) -> DataFrame:
     """Give each species, by ``id_species``, the ids and names that its stored links lead to."""
 
     def with_parent(table: str, parent: Lookup, *columns: str) -> Lookup:
-        own, key = _by_id(store, table, *parent.key, *columns)
+        own, key, _ = _by_id(store, table, *parent.key, *columns)
         return Lookup(resolve_foreign_keys(own, [parent], key), key)
 
     families = with_parent("family", _by_id(store, "phylum", "name AS phylum"), "name AS family")
     genera = with_parent("genus", families, "name AS genus")
-    species, key = with_parent("species", genera, "id_author", "epithet", "infraspecific")
+    species, key, _ = with_parent("species", genera, "id_author", "epithet", "infraspecific")
     named = resolve_foreign_keys(species, [_by_id(store, "author", "name AS author")], key)
     # Spark cannot estimate the size of a join, and would shuffle all facts to meet this one.
     return materialize(named, "classification")
@@ -36,9 +39,9 @@ def classification(store: Tables) -> DataFrame:
 def classified_facts(store: Tables) -> DataFrame:
     """List occurrences and citations together, with the ids of their species and higher taxa."""
     tables = {name: store[name] for name in ("occurrence", "bibliographic_citation")}
-    facts = lookup(
-        stack_tagged(tables, "fact_table"), classification(store), ["id_species"], ["id"]
-    )
+    facts = stack_tagged(tables, "fact_table")
+    for rank, parent in pairwise(("species", "genus", "family", "phylum")):
+        facts = resolve_foreign_keys(facts, [_by_id(store, rank, f"id_{parent}")], ["id"])
     return facts.selectExpr(
         "fact_table",
         "id",
@@ -159,3 +162,28 @@ def species_range_view(store: Tables, gazetteer: DataFrame) -> DataFrame:
     ranges = stack([lookup(located, places, ["place_id"], ["id_species"]), areas])
     named = resolve_foreign_keys(ranges, [_species_names(store)], ["place_name"])
     return named.select(*SPECIES_KEY, "kind", "place_name", "place_id", "country_id")
+
+
+def species_profile_view(store: Tables, corrected_names: DataFrame) -> DataFrame:
+    """Show every species with its status, and count its facts, corrected rows and places."""
+    names = materialize(_species_names(store).table, "species")
+    corrected = parse_taxon_names(corrected_names)
+    counted = {
+        "n_occurrences": store["occurrence"],
+        "n_citations": store["bibliographic_citation"],
+        "n_corrected": lookup(corrected, names, SPECIES_KEY, POSITION),
+        "n_domains": store["species_domain"],
+        "n_countries": store["species_country"],
+        "n_states": store["species_state"],
+        "n_areas": store["species_geographic_area"],
+    }
+    links = stack_tagged({name: df.select("id_species") for name, df in counted.items()}, "counted")
+    counts = links.groupBy("id_species").agg(
+        *(F.count_if(links["counted"] == name).alias(name) for name in counted)
+    )
+    codes = _by_id(store, "conservation_status", "code AS conservation_code")
+    status = resolve_foreign_keys(store["species_status"], [codes], ["id_species"])
+    profiles = names.join(status, "id_species", "left").join(counts, "id_species", "left")
+    facts, places = list(counted)[:3], list(counted)[3:]
+    columns = [*SPECIES_KEY, *facts, "origin", "conservation_code", "is_endemic", *places]
+    return profiles.fillna(0, list(counted)).selectExpr("id_species AS id", *columns)

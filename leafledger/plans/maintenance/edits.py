@@ -15,7 +15,8 @@ from leafledger.frames import stack
 from leafledger.model.columns import POSITION, SHEET
 from leafledger.model.layouts import SPECIMENS
 from leafledger.operators.compare import diff_tables
-from leafledger.operators.merge import insert_ignore, latest_per_key, repeated_keys, upsert_by_key
+from leafledger.operators.joins import narrow
+from leafledger.operators.merge import insert_ignore, latest_per_key, repeated_keys
 from leafledger.operators.ordered import Running, scan, split_points
 from leafledger.runtime import materialize
 
@@ -31,12 +32,17 @@ def latest_edits(edits: DataFrame, cells: Sequence[str] = SPECIMENS.cells) -> Da
     return latest_per_key(edits.select(*POSITION, *EDIT_ORDER, *cells), POSITION, EDIT_ORDER)
 
 
-def apply_edits(
-    staged: DataFrame, edits: DataFrame, cells: Sequence[str] = IDENTIFICATION_CELLS
-) -> DataFrame:
-    """Upsert some cells of the latest edits, and say each row's ``outcome``."""
-    batch = materialize(latest_edits(edits, cells).drop(*EDIT_ORDER), "edits")
-    return upsert_by_key(staged, batch, POSITION, outcome="outcome")
+def edit_batch(edits: DataFrame, cells: Sequence[str] = IDENTIFICATION_CELLS) -> DataFrame:
+    """Materialize some cells of the latest edits, ready to be upserted by position."""
+    return materialize(latest_edits(edits, cells).drop(*EDIT_ORDER), "edits")
+
+
+def edit_outcomes(staged: DataFrame, batch: DataFrame) -> DataFrame:
+    """Say of each position in a batch whether it is 'updated' or 'inserted', reading keys only."""
+    positions = batch.select(*POSITION)
+    found = narrow(staged.select(*POSITION), positions).withColumn("outcome", F.lit("updated"))
+    outcomes = stack([found, positions.withColumn("outcome", F.lit("inserted"))])
+    return outcomes.groupBy(*POSITION).agg(F.max("outcome").alias("outcome"))
 
 
 def appended_rows(staged: DataFrame, edits: DataFrame) -> DataFrame:

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from leafledger.frames import Tables, stack
+from leafledger.frames import Tables, stack, stack_tagged
 from leafledger.model.columns import ORIGIN, SPECIES_KEY
 from leafledger.model.store import CORE_TABLES, HAS_ORIGIN, TAXONOMY, constraints_on
-from leafledger.operators.constraints import audit_constraints
+from leafledger.operators.constraints import ForeignKey, UniqueKey
 from leafledger.operators.facts import assign_fact_ids, fact_table
-from leafledger.operators.joins import Lookup, lookup, resolve_foreign_keys
-from leafledger.operators.merge import repeated_keys
+from leafledger.operators.joins import Lookup, lookup, narrow, resolve_foreign_keys
+from leafledger.operators.merge import repeated_keys, replace_by_key
 from leafledger.operators.ordered import split_points
-from leafledger.plans.loading.changes import WAIVED_KEYS, dimension_table, register_rows
+from leafledger.plans.loading.changes import (
+    INHERITED_IDS,
+    dimension_changes,
+    dimension_table,
+    fact_changes,
+    register_rows,
+)
 from leafledger.plans.loading.kinds import as_living
 from leafledger.plans.loading.records import IDENTIFICATION, identify
 from leafledger.plans.loading.taxa import tree_taxa
@@ -22,51 +29,76 @@ from leafledger.plans.loading.views import classification
 from leafledger.runtime import materialize
 from leafledger.sources.warehouse import Changes, Warehouse
 
+# The older database has one source for each position, and does not name it.
+RELOADED_KEYS = [
+    replace(key, columns=ORIGIN) if key.name == "occurrence_origin" else key
+    for key in constraints_on(CORE_TABLES)
+]
+LINEAGE_KEYS = [
+    UniqueKey("lineage_id", "lineage", ["id"], primary=True),
+    UniqueKey("lineage_origin", "lineage", ORIGIN),
+    UniqueKey("occurrence_id", "occurrence", ["id"], primary=True),
+    UniqueKey("occurrence_lineage", "occurrence", ["id_lineage"], scope="id_lineage IS NOT NULL"),
+    ForeignKey("occurrence.id_lineage", "occurrence", "id_lineage", "lineage"),
+]
+SOUND_FILE_KEYS = [
+    UniqueKey("occurrence_id", "occurrence", ["id"], primary=True),
+    UniqueKey("occurrence_origin", "occurrence", ORIGIN, scope=HAS_ORIGIN),
+    UniqueKey("occurrence_detail_id", "occurrence_detail", ["id"], primary=True),
+    ForeignKey("occurrence_detail.id", "occurrence_detail", "id", "occurrence"),
+]
+
 _RELOADED = ("id_species", "basis_of_record", "identification_qualifier")
 
 
+def _inheriting(tables: Tables) -> Changes:
+    """Note where the ids of an older database end. Its rows may break keys; later ones may not."""
+    ids = stack_tagged({name: df.select("id") for name, df in tables.items()}, "table")
+    return Changes(marks={INHERITED_IDS: dict(ids.groupBy("table").max("id").collect())})
+
+
 def adopt_taxonomy(warehouse: Warehouse, taxonomy: Tables) -> None:
     """Start a store that has no species yet from an older taxonomy, keeping every id.
 
-    Older records may depend on its repeated and dangling entries, so they stay. The keys that
-    they break are no longer enforced in this store.
+    Older records may depend on its repeated and dangling entries, so they stay.
     """
     base = warehouse.current()
-    if base.n_rows("species"):
-        return
-    broken = audit_constraints(taxonomy, constraints_on(taxonomy)).where("n_violations > 0")
-    waived = sorted(row.check_name for row in broken.collect())
-    warehouse.publish_checked(base, Changes(replace=dict(taxonomy), marks={WAIVED_KEYS: waived}))
+    if not base.n_rows("species"):
+        warehouse.publish_changes(base, Changes(replace=dict(taxonomy)) | _inheriting(taxonomy))
 
 
-def reload_specimens(stored: Tables, clean: DataFrame) -> Changes:
-    """Upsert clean specimens into the taxonomy and occurrences of an existing database.
+def reload_specimens(stored: Tables, clean: DataFrame, *, adopt: bool) -> Changes:
+    """Upsert clean specimens into the taxonomy and occurrences of an older database.
 
-    ``reload_outcomes`` says whether each earlier id was 'updated', 'unchanged' or 'untouched'.
+    With ``adopt``, its tables are not in the warehouse yet and are written whole.
+    ``reload_outcomes`` says whether each specimen was 'inserted', 'updated' or 'unchanged'.
     """
-    batch = identify(stored["occurrence"], tree_taxa(clean), IDENTIFICATION)
+    occurrences = stored["occurrence"]
+    if "origin_source" in occurrences.columns:
+        raise ValueError("This is an integrated store; load specimens into it as a source.")
+    batch = identify(occurrences, tree_taxa(clean), IDENTIFICATION)
     registry = register_rows(stored, batch.rows, batch.last_row_no, TAXONOMY)
-    layout = StructType([*CORE_TABLES["occurrence"], batch.rows.schema["is_known"]])
-    loaded = fact_table(as_living(batch.facts), layout, registry)
+    loaded = materialize(fact_table(as_living(batch.facts), occurrences.schema, registry), "loaded")
 
     values = f"struct({', '.join(_RELOADED)})"
-    matched = loaded.where("is_known").selectExpr("id", f"{values} AS new")
-    compared = stored["occurrence"].join(matched, "id", "left")
-    outcome = f"""CASE WHEN new IS NULL THEN 'untouched'
-                       WHEN new <=> {values} THEN 'unchanged'
+    before = narrow(occurrences, loaded.select("id")).selectExpr("id", f"{values} AS old")
+    outcome = f"""CASE WHEN old IS NULL THEN 'inserted'
+                       WHEN old <=> {values} THEN 'unchanged'
                        ELSE 'updated' END AS outcome"""
+    outcomes = loaded.join(before, "id", "left").selectExpr("id", outcome)
+    changes = Changes(replace={"reload_outcomes": outcomes})
+    if not adopt:
+        (grown,) = dimension_changes(registry, [batch.last_row_no])
+        return changes | grown | fact_changes(stored, batch, {"occurrence": loaded})
     tables = {rank.table: dimension_table(registry, rank) for rank in TAXONOMY}
-    tables["occurrence"] = stack(
-        [loaded.drop("is_known"), compared.where("new IS NULL").drop("new")]
-    )
-    tables["reload_outcomes"] = compared.selectExpr("id", outcome)
-    return Changes(replace=tables)
+    tables["occurrence"] = replace_by_key(occurrences, loaded, ["id"])
+    return changes | Changes(replace=tables) | _inheriting({name: stored[name] for name in tables})
 
 
 def with_reload_outcomes(store: Tables) -> DataFrame:
     """Show every occurrence with what the last reload did to it."""
     outcomes = store["occurrence"].join(store["reload_outcomes"], "id", "left")
-    return outcomes.fillna({"outcome": "inserted"})
+    return outcomes.fillna({"outcome": "untouched"})
 
 
 def _origins(occurrences: DataFrame) -> DataFrame:

@@ -6,21 +6,25 @@ Where the warehouse already holds their table, they go on from it instead of fro
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafledger.frames import stack
 from leafledger.model.columns import ORIGIN, POSITION
 from leafledger.model.store import staging_table
+from leafledger.operators.merge import upsert_by_key
 from leafledger.operators.ordered import number_rows
 from leafledger.plans.cleaning.trees import clean_specimens, tidy_specimens
 from leafledger.plans.loading import taxa
-from leafledger.plans.maintenance import edits, migration, realign
+from leafledger.plans.loading.changes import publish_load
+from leafledger.plans.maintenance import edits, migration, realign, repair
 from leafledger.runtime import materialize, scratch_folder
 from leafledger.sources.exports import write_delimited
 from leafledger.sources.inputs import read_input, read_inputs
 from leafledger.sources.legacy import DUMP_TABLES, read_legacy_store, taxonomy_tables
-from leafledger.sources.warehouse import Changes, Warehouse
+from leafledger.sources.warehouse import Changes, Revision, Warehouse
 
 _SPECIMENS = staging_table("specimens")
 
@@ -34,10 +38,14 @@ def upsert_specimen_edits(spark: SparkSession, data_dir: str, root: str | None =
     staged, feed = _rows_and_edits(spark, data_dir)
     warehouse = Warehouse(spark, root)
     base = warehouse.current()
-    merged = edits.apply_edits(base.get(_SPECIMENS, staged), feed)
-    touched = merged.where("outcome <> 'kept'").select(*POSITION, "outcome")
-    tables = {_SPECIMENS: merged.drop("outcome"), "edit_outcomes": touched}
-    store = warehouse.publish_checked(base, Changes(replace=tables))
+    batch = edits.edit_batch(feed)
+    upsert = partial(upsert_by_key, updates=batch, key=POSITION)
+    changes = Changes({"edit_outcomes": edits.edit_outcomes(base.get(_SPECIMENS, staged), batch)})
+    if _SPECIMENS in base:
+        changes.revise[_SPECIMENS] = Revision(batch.select(*POSITION), upsert)
+    else:
+        changes.replace[_SPECIMENS] = upsert(staged)
+    store = warehouse.publish_changes(base, changes)
     rows = store[_SPECIMENS].drop("loaded_at").join(store["edit_outcomes"], list(POSITION), "left")
     return rows.fillna({"outcome": "kept"})
 
@@ -51,7 +59,7 @@ def insert_new_specimens(spark: SparkSession, data_dir: str, root: str | None =
     rows = new.drop("edit_id").withColumn("loaded_at", F.current_timestamp())
     if _SPECIMENS not in base:
         rows = stack([staged, rows])
-    warehouse.publish_checked(base, Changes(append={_SPECIMENS: rows}))
+    warehouse.publish_changes(base, Changes(append={_SPECIMENS: rows}))
     return new
 
 
@@ -100,10 +108,25 @@ def reload_specimens(spark: SparkSession, data_dir: str, root: str | None = None
     """Load today's specimen sheets onto the older database, and say what became of each record."""
     warehouse = Warehouse(spark, root)
     base = warehouse.current()
-    stored = base if "occurrence" in base else read_legacy_store(spark, data_dir)
+    adopt = "occurrence" not in base
+    stored = read_legacy_store(spark, data_dir) if adopt else base
     clean = clean_specimens(read_input(spark, data_dir, "specimen_rows"))
-    store = warehouse.publish_checked(base, migration.reload_specimens(stored, clean))
-    return migration.with_reload_outcomes(store)
+    draft = warehouse.write(base, migration.reload_specimens(stored, clean, adopt=adopt))
+    return migration.with_reload_outcomes(publish_load(base, draft, migration.RELOADED_KEYS))
+
+
+def repair_stored_species(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Clean and merge the older database's species, and move their occurrences along."""
+    warehouse = Warehouse(spark, root)
+    stored = base = warehouse.current()
+    adopted = Changes()
+    if "species" not in base:
+        stored_taxa, occurrences = read_inputs(spark, data_dir, "stored_taxa", "stored_occurrences")
+        stored = adopted.replace = taxonomy_tables(stored_taxa) | {"occurrence": occurrences}
+    plan = repair.plan_repair(stored)
+    changes = adopted | repair.apply_repair(plan, stored["occurrence"])
+    store = warehouse.publish_checked(base, changes, repair.REPAIRED_KEYS)
+    return repair.repair_report(plan, store)
 
 
 def migrate_lineage(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -112,7 +135,8 @@ def migrate_lineage(spark: SparkSession, data_dir: str, root: str | None = None)
     base = warehouse.current()
     facts = {"occurrence": read_input(spark, data_dir, "stored_occurrences")}
     changes = migration.normalize_lineage(facts, base.get("lineage"))
-    traced = migration.lineage_view(warehouse.publish_checked(base, changes))
+    store = warehouse.publish_checked(base, changes, migration.LINEAGE_KEYS)
+    traced = migration.lineage_view(store)
     return traced.select("id", "id_species", "id_lineage", "lineage_status", *ORIGIN)
 
 
@@ -124,7 +148,8 @@ def publish_checked_tables(
     species = taxonomy_tables(stored_taxa)["species"]
     changes = migration.publish_sound_files(species, occurrences, satellites)
     warehouse = Warehouse(spark, root)
-    return migration.publication_report(warehouse.publish_checked(warehouse.current(), changes))
+    store = warehouse.publish_checked(warehouse.current(), changes, migration.SOUND_FILE_KEYS)
+    return migration.publication_report(store)
 
 
 def export_occurrence_records(

@@ -1,21 +1,6 @@
--- The closest published names of each typed binomial. Two edits spare one third of a name.
--- needs: typed_binomials, one_byte_spellings
-WITH typed AS (
-    SELECT *, length(spelling) // 3 AS third FROM one_byte_spellings SEMI JOIN typed_binomials USING (binomial)
-), published AS (
-    SELECT *, unnest(range(length(spelling) - 2, length(spelling) + 3)) AS typed_length
-    FROM one_byte_spellings SEMI JOIN name_register USING (binomial)
-), pairs AS (
-    SELECT t.binomial, p.binomial AS candidate,
-           if(contains(p.spelling, t.spelling[:third]) OR contains(p.spelling, t.spelling[third + 1:2 * third])
-                  OR contains(p.spelling, t.spelling[2 * third + 1:]),
-              levenshtein(t.spelling, p.spelling), 3) AS edits
-    FROM typed t JOIN published p ON typed_length = length(t.spelling)
-), closest AS (
-    FROM pairs WHERE edits <= 2 QUALIFY edits = min(edits) OVER (PARTITION BY binomial)
-)
-SELECT binomial, n_rows, min(candidate) AS suggestion, min(edits)::INTEGER AS distance,
-       count(candidate) AS n_candidates,
-       CASE WHEN distance = 0 THEN 'listed' WHEN n_candidates = 0 THEN 'unlisted'
+-- The verdict on each binomial of specimens and citations, by its closest published names.
+-- needs: typed_binomials, closest_published
+SELECT binomial, n_rows, suggestion, distance, coalesce(n_candidates, 0) AS n_candidates,
+       CASE WHEN distance = 0 THEN 'listed' WHEN distance IS NULL THEN 'unlisted'
             WHEN n_candidates = 1 THEN 'corrected' ELSE 'ambiguous' END AS verdict
-FROM typed_binomials LEFT JOIN closest USING (binomial) GROUP BY binomial, n_rows
+FROM typed_binomials LEFT JOIN closest_published USING (binomial)

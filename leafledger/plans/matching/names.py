@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.frames import with_expressions
+from leafledger.frames import Tables, stack_tagged, with_expressions
 from leafledger.model.columns import POSITION
 from leafledger.operators.graph import connected_components, follow_chains
 from leafledger.operators.joins import lookup
 from leafledger.operators.merge import earliest_per_key
-from leafledger.operators.names import EPITHET, GENUS, QUALIFIER
+from leafledger.operators.names import EPITHET, GENUS, QUALIFIER, binomial, parse_taxon_names
 from leafledger.operators.spelling import one_edit_links, within_two_edits
-from leafledger.plans.cleaning.binomials import with_binomial
-from leafledger.runtime import materialize
+from leafledger.plans.cleaning.binomials import count_binomials, with_binomial
+from leafledger.runtime import in_parallel, materialize
 
 
 def correct_taxon_names(counts: DataFrame, register: DataFrame) -> DataFrame:
@@ -49,6 +51,30 @@ def apply_name_corrections(staged: DataFrame, corrections: DataFrame) -> DataFra
     Qualifier, rank and author stay. The cell as it was is kept as ``typed_name``.
     """
     certain = corrections.where("verdict = 'corrected'").select("binomial", "suggestion")
+    return _respell(staged, certain).drop("suggestion")
+
+
+def correct_sources(staged: Tables, register: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Respell the names of all sources that have a ``species_raw``, and list the corrected rows.
+
+    A name takes only the genus and epithet of its suggestion, and only if that has both.
+    """
+    typed = {source: rows for source, rows in staged.items() if "species_raw" in rows.columns}
+    certain = correct_taxon_names(count_binomials(*typed.values()), register)
+    certain = parse_taxon_names(certain.where("verdict = 'corrected'"), "suggestion")
+    certain = certain.select("binomial", binomial().alias("suggestion")).dropna()
+    certain = materialize(certain, "corrections")
+    respelt = {source: _respell(rows, certain) for source, rows in typed.items()}
+    written = (partial(materialize, rows, "respelt") for rows in respelt.values())
+    respelt = dict(zip(respelt, in_parallel(register.sparkSession, written), strict=True))
+    corrected = stack_tagged(respelt, "source").dropna(subset="suggestion")
+    return (
+        {name: respelt.get(name, rows).select(*rows.columns) for name, rows in staged.items()},
+        corrected.select("source", *POSITION, "typed_name", "species_raw"),
+    )
+
+
+def _respell(staged: DataFrame, certain: DataFrame) -> DataFrame:
     rows = lookup(with_binomial(staged), certain, ["binomial"], POSITION)
     parts = (
         "substring_index(suggestion, ' ', 1)",
@@ -58,7 +84,7 @@ def apply_name_corrections(staged: DataFrame, corrections: DataFrame) -> DataFra
     rest = rf"regexp_replace(name_normalized, r'\A{GENUS}(?: (?:{QUALIFIER})\.?)? {EPITHET}', '')"
     respelt = f"if(suggestion IS NULL, species_raw, concat_ws(' ', {', '.join(parts)}) || {rest})"
     rows = with_expressions(rows, species_raw=respelt, typed_name="species_raw")
-    return rows.select(*staged.columns, "typed_name")
+    return rows.select(*staged.columns, "typed_name", "suggestion")
 
 
 def cluster_name_variants(counts: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 -- Typed and published binomials with one byte per character, since levenshtein() counts bytes.
--- needs: typed_binomials
+-- needs: name_parts
 WITH names AS (
-    SELECT binomial FROM typed_binomials UNION SELECT binomial FROM name_register
+    SELECT binomial FROM name_parts WHERE binomial IS NOT NULL UNION SELECT binomial FROM name_register
 ), alphabet AS (
     SELECT letter, chr((row_number() OVER (ORDER BY letter))::INTEGER) AS byte
     FROM (SELECT DISTINCT unnest(regexp_extract_all(binomial, '(?s).')) AS letter FROM names)

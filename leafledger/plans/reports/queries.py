@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leafledger.frames import stack
 from leafledger.plans.cleaning.binomials import named_bryophytes, named_trees, with_binomial
 from leafledger.plans.cleaning.bryophytes import fill_blocks
-from leafledger.plans.cleaning.citations import clean_citations
+from leafledger.plans.cleaning.citations import cited_names
 from leafledger.plans.cleaning.trees import clean_bed_inventory, clean_checklist, clean_specimens
 from leafledger.plans.loading import species
 from leafledger.plans.reports import ecology, estimates, holdings
@@ -17,8 +17,8 @@ from leafledger.sources.legacy import read_legacy_store
 
 def citation_family_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up what each publication cites per family, leaving out the sheets' own totals."""
-    clean = clean_citations(read_input(spark, data_dir, "citation_rows"))
-    return holdings.citation_family_summary(clean)
+    cited = cited_names(read_input(spark, data_dir, "citation_rows"))
+    return holdings.citation_family_summary(cited)
 
 
 def taxon_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stage the sheets of delivered workbooks. A faulty workbook is listed; it never stops the rest."""
+"""Stage the sheets of delivered workbooks. A faulty one is listed, and need not stop the rest."""
 
 from __future__ import annotations
 
@@ -26,6 +26,12 @@ from leafledger.sources.workbooks import (
 
 REFUSED_WORKBOOKS = "refused_workbooks"
 
+_QUOTED_PROBLEMS = 10
+
+
+class BadWorkbook(ValueError):
+    """A workbook cannot be staged, and the caller wanted all of them or none."""
+
 
 def stage_source(pieces: DataFrame, layout: Layout) -> DataFrame:
     """Turn unpacked workbooks into one source's staged rows, stamped with ``loaded_at``."""
@@ -46,28 +52,42 @@ def stack_sheets(rows: DataFrame, sheets: Sequence[str]) -> DataFrame:
     return rows.select(*POSITION, sheet_no.alias("sheet_no"), *rows.drop(*POSITION).columns)
 
 
-def _unpack(
-    workbooks: DataFrame, layouts: Sequence[Layout], current: DataFrame | None = None
-) -> DataFrame:
+def _unpack(workbooks: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     sheets = [sheet for layout in layouts for sheet in layout.sheets]
-    return materialize(ingest_workbooks(workbooks, sheets, current), "workbooks")
+    pieces = ingest_workbooks(workbooks, sheets, [layout.kind for layout in layouts])
+    return materialize(pieces, "workbooks")
 
 
-def staging_tables(
-    workbooks: DataFrame, layouts: Sequence[Layout], current: DataFrame | None = None
-) -> dict[str, DataFrame]:
-    """Derive each source's staging table, and the list of refused workbooks, from one unpacking."""
-    pieces = _unpack(workbooks, layouts, current)
+def staging_tables(pieces: DataFrame, layouts: Sequence[Layout]) -> dict[str, DataFrame]:
+    """Derive each source's staging table, and list the refused workbooks of their kinds."""
+    pieces = pieces.where(pieces["kind"].isin([layout.kind for layout in layouts]))
     tables = {staging_table(layout.source): stage_source(pieces, layout) for layout in layouts}
     return tables | {REFUSED_WORKBOOKS: check_headers(pieces, layouts)}
 
 
+def refuse_any(problems: DataFrame) -> None:
+    """Raise `BadWorkbook` for any problem other than having a newer version."""
+    first = problems.where("problem <> 'superseded'").orderBy(*problems.columns)
+    if quoted := [" ".join(filter(None, row)) for row in first.take(_QUOTED_PROBLEMS)]:
+        raise BadWorkbook(f"Nothing was staged: {'; '.join(quoted)}")
+
+
 def stage_workbooks(
-    warehouse: Warehouse, workbooks: DataFrame, layouts: Sequence[Layout] = CORE_LAYOUTS
+    warehouse: Warehouse,
+    workbooks: DataFrame,
+    layouts: Sequence[Layout] = CORE_LAYOUTS,
+    *,
+    strict: bool = False,
 ) -> Release:
-    """Replace the staging tables of some sources and the list of refused workbooks."""
+    """Replace the staging tables of some sources and the list of refused workbooks.
+
+    If ``strict``, one faulty workbook fails the run and the previous tables stay.
+    """
     with scratch_scope(warehouse.spark):
-        return warehouse.replace_tables(staging_tables(workbooks, layouts))
+        tables = staging_tables(_unpack(workbooks, layouts), layouts)
+        if strict:
+            refuse_any(tables[REFUSED_WORKBOOKS])
+        return warehouse.replace_tables(tables)
 
 
 def unmapped_column_report(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leafledger.model import layouts
 from leafledger.model.store import staging_table
-from leafledger.plans.staging import jobs
+from leafledger.plans.staging import deliveries, jobs
 from leafledger.runtime import materialize
 from leafledger.sources import workbooks
 from leafledger.sources.inputs import has_input, read_input
@@ -45,13 +45,22 @@ def stage_bed_inventory(spark: SparkSession, data_dir: str, root: str | None = N
     return rows.selectExpr("source_file", "source_row", "inline(cells)")
 
 
+def stage_whole_deliveries(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Stage each delivered folder whole or not at all, and say what became of every workbook."""
+    delivered = read_input(spark, data_dir, "workbooks")
+    release = deliveries.stage_whole_deliveries(Warehouse(spark, root), delivered)
+    return deliveries.delivery_outcomes(release, delivered)
+
+
 def read_workbook_cells(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """List every cell of every workbook. Unreadable files go to ``unreadable_workbooks``.
 
     A folder without a ``workbooks`` table is searched for xlsx files instead.
     """
     if has_input(spark, data_dir, "workbooks"):
-        delivered = workbooks.deal_workbooks(read_input(spark, data_dir, "workbooks"))
+        delivered = read_input(spark, data_dir, "workbooks")
     else:
         delivered = workbooks.read_workbook_folder(spark, data_dir, kind="unknown")
     pieces = materialize(workbooks.unpack_workbooks(delivered).drop("headers"), "workbooks")

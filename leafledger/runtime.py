@@ -23,6 +23,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MIN_TASK_BYTES = 100 << 10
 MAX_TASK_BYTES = 32 << 20
 MAX_TASKS = 50_000
+# Stored bytes per micro-batch, so that a stream works off a backlog in steps that it can resume.
+BATCH_BYTES = 8 << 30
 
 # Spark does not cut a file into pieces smaller than this.
 _MIN_SPLIT_BYTES = 4 << 20
@@ -35,7 +37,7 @@ _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session suited to these jobs. The library works with any other session too."""
+    """Start a session suited to these jobs. Any other classic session will do as well."""
     builder = SparkSession.builder.appName("leafledger").config(
         map={
             "spark.ui.enabled": "false",
@@ -140,6 +142,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Tell whether all that a frame reads is known to be within the session's broadcast limit."""
+    size = input_bytes(df)
+    return size is not None and size <= broadcast_limit(df.sparkSession)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -176,6 +184,12 @@ def spread(df: DataFrame, identity: Sequence[str]) -> DataFrame:
     return df.repartition(tasks, *identity) if tasks > 2 * scan_tasks else df
 
 
+def in_few_files(df: DataFrame) -> DataFrame:
+    """Merge, without a shuffle, the partitions of a frame that would be written as tiny files."""
+    size = input_bytes(df)
+    return df if size is None else df.coalesce(1 + size // MAX_TASK_BYTES)
+
+
 def in_parallel(spark: SparkSession, calls: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     calls = list(calls)

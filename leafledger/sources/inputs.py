@@ -3,26 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DataType, StructField, StructType
 
-from leafledger.frames import constant_frame
+from leafledger.frames import constant_frame, stack
 from leafledger.model.columns import BYTES, DOUBLE, LONG, TEXT, TIME, schema
-from leafledger.model.layouts import BED_INVENTORY, BRYOPHYTES, CITATIONS, SPECIMENS
-from leafledger.runtime import hadoop_path, literal_path
+from leafledger.model.layouts import (
+    BED_INVENTORY,
+    BRYOPHYTES,
+    CHECKLIST,
+    CITATIONS,
+    CORE_LAYOUTS,
+    SPECIMENS,
+)
+from leafledger.runtime import BATCH_BYTES, hadoop_path, in_parallel, literal_path
 
 _POSITION = {"source_file": TEXT, "source_sheet": TEXT, "source_row": LONG}
-_CHECKLIST_CELLS = (
-    "family",
-    "species_raw",
-    "origin",
-    "phytogeographic_domain",
-    "conservation_status",
-    "endemism",
-    "distribution",
-)
 
 
 def _staged(cells: Sequence[str]) -> StructType:
@@ -37,7 +39,7 @@ INPUT_SCHEMAS = {
     "citation_rows": _staged(CITATIONS.cells),
     "specimen_rows": _staged(SPECIMENS.cells),
     "bed_rows": _staged(BED_INVENTORY.cells),
-    "checklist_rows": _staged(_CHECKLIST_CELLS),
+    "checklist_rows": _staged(CHECKLIST.cells),
     # Whole specimen rows after a change. Rows with one edit_id are repeated deliveries.
     "specimen_edits": schema(
         edit_id=LONG,
@@ -76,11 +78,22 @@ INPUT_SCHEMAS = {
     ),
 }
 
-# The input table that holds the staged rows of each core source.
+# The input table that holds the staged rows of each source, in load order.
 STAGED_INPUTS = {
     BRYOPHYTES.source: "bryophyte_rows",
     CITATIONS.source: "citation_rows",
     SPECIMENS.source: "specimen_rows",
+    BED_INVENTORY.source: "bed_rows",
+    CHECKLIST.source: "checklist_rows",
+}
+
+# Spark reads a column that a file lacks as null. It can be told to read these values instead,
+# which no real cell holds.
+_ABSENT = {
+    TEXT: "'\U0010ffff absent'",
+    LONG: "-9223372036854775807L",
+    DOUBLE: "-1.2345678E308D",
+    TIME: "TIMESTAMP '9999-12-30 01:02:03.456789Z'",
 }
 
 
@@ -90,29 +103,75 @@ def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+    """Read one input table with its declared schema. A file that lacks a column is an error.
+
+    It is raised at once, or for a column of bytes by the job that reads them.
+    """
     path = literal_path(f"{data_dir}/{name}.parquet")
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+    _require_columns(spark, path, name)
+    bulky = [field for field in INPUT_SCHEMAS[name] if field.dataType == BYTES]
+    return _guarded(spark.read, path, name, bulky)
+
+
+def _marked(field: StructField) -> StructField:
+    """Have a column read as its mark of absence if it is missing. Bytes must be read as text."""
+    kind = TEXT if field.dataType == BYTES else field.dataType
+    return StructField(field.name, kind, metadata={"EXISTS_DEFAULT": _ABSENT[kind]})
+
+
+def _is_absent(field: StructField) -> Column:
+    return F.col(field.name) == F.expr(_ABSENT[_marked(field).dataType])
+
+
+def _unless_absent(name: str, field: StructField) -> Column:
+    refusal = F.raise_error(F.lit(f"A file of {name} lacks the column {field.name}."))
+    return F.when(_is_absent(field), refusal).otherwise(F.col(field.name).cast(field.dataType))
+
+
+def _guarded(
+    reader: DataFrameReader | DataStreamReader, path: str, name: str, fields: Sequence[StructField]
+) -> DataFrame:
+    columns = StructType([_marked(f) if f in fields else f for f in INPUT_SCHEMAS[name]])
+    rows = reader.schema(columns).parquet(path)
+    return rows.withColumns({field.name: _unless_absent(name, field) for field in fields})
+
+
+def _require_columns(spark: SparkSession, path: str, name: str) -> None:
+    """Search all files for the marks of absence. Parquet statistics spare reading sound ones."""
+
+    def search(*kinds: DataType) -> DataFrame:
+        fields = [field for field in INPUT_SCHEMAS[name] if field.dataType in kinds]
+        found = marked.where(reduce(or_, map(_is_absent, fields), F.lit(False)))
+        return found.select(*(_unless_absent(name, field).alias(field.name) for field in fields))
+
+    marked = spark.read.schema(StructType(list(map(_marked, INPUT_SCHEMAS[name])))).parquet(path)
+    # Some writers keep no statistics on times, so those are searched apart.
+    stack([search(TIME), search(TEXT, LONG, DOUBLE)]).write.format("noop").mode("append").save()
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_input(spark, data_dir, name) for name in names]
+    return in_parallel(spark, (partial(read_input, spark, data_dir, name) for name in names))
 
 
 def read_staged(spark: SparkSession, data_dir: str, *sources: str) -> dict[str, DataFrame]:
-    """Read the staged rows of some core sources, by default all three, in load order."""
-    return {s: read_input(spark, data_dir, STAGED_INPUTS[s]) for s in sources or STAGED_INPUTS}
+    """Read the staged rows of some sources, by default the three core ones, in load order."""
+    sources = sources or tuple(layout.source for layout in CORE_LAYOUTS)
+    return dict(zip(sources, read_inputs(spark, data_dir, *map(STAGED_INPUTS.get, sources))))
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Follow an input table, which must hold a file already, as more Parquet files appear in it."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Follow an input table, which must hold a file already, as more Parquet files appear in it.
+
+    A batch takes files up to ``batch_bytes``, and at least one. A file that lacks a column fails
+    the start or, if it comes later, the batch that needs the column.
+    """
     # A plain path must be a folder; a pattern also matches a table that is a single file.
-    return reader.parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")
+    path = f"{literal_path(data_dir)}/{{{name}.parquet}}"
+    _require_columns(spark, path, name)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return _guarded(reader, path, name, INPUT_SCHEMAS[name].fields)
 
 
 def scan_table(

@@ -26,7 +26,7 @@ def unpack_maps(files: DataFrame) -> DataFrame:
     """List the polygons of all maps: ``map_name``, ``shape_no``, ``attributes`` and ``rings``.
 
     A map is named by the path that its two files share. One that is damaged or lacks a file gives
-    a single row with a null ``shape_no``.
+    a single row with a null ``shape_no``. A point, a line or an empty shape has no rings.
     """
     parts = (
         F.expr(f"max(if(endswith(lower(file_path), '.{kind}'), content, NULL)) AS {kind}")

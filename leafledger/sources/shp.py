@@ -37,7 +37,7 @@ def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 pairs = enumerate(
                     zip(_attributes(dbf or b""), _polygons(shp or b""), strict=True), 1
                 )
-                shapes = [(name, n, cells, rings) for n, (cells, rings) in pairs if cells and rings]
+                shapes = [(name, n, cells, rings) for n, (cells, rings) in pairs if cells]
             except (struct.error, ValueError):
                 shapes = [(name, None, None, None)]
             yield pa.RecordBatch.from_struct_array(pa.array(shapes, SHAPE))

@@ -1,8 +1,9 @@
 """Write, audit, publish: groups of Parquet tables that change together or not at all.
 
-Tables are always written into new folders. A release becomes visible when one small file, which
-lists the folders of every table, is renamed into place. A run that fails before then leaves
-nothing that a reader can see. Nothing is overwritten or deleted, so earlier releases stay readable.
+Rows are always written into new folders. A release becomes visible when one small file, which
+lists the folders of every table, is renamed into place. Where some files of a folder have been
+rewritten, it lists the others one by one. A run that fails before then leaves nothing that a reader
+can see. Nothing is overwritten or deleted, so earlier releases stay readable.
 """
 
 from __future__ import annotations
@@ -10,19 +11,23 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
-from typing import Any
+from posixpath import dirname
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leafledger.frames import Tables, constant_frame
 from leafledger.model.columns import LONG, TEXT, schema
 from leafledger.operators.constraints import Constraint, enforce_constraints
+from leafledger.operators.joins import lookup
 from leafledger.runtime import (
     hadoop_path,
+    in_few_files,
     in_parallel,
     literal_path,
     scratch_folder,
@@ -31,38 +36,54 @@ from leafledger.runtime import (
 
 log = logging.getLogger(__name__)
 
-# Once appends have given a table this many folders, the smaller half of them are merged.
+# Once a table has this many small folders, the smaller half of them are merged.
 _MAX_FOLDERS = 100
+_SMALL_ROWS = 250_000
 
 
 class ConcurrentRelease(RuntimeError):
     """Another run published first, so the ids and rows of this one may be out of date."""
 
 
+class Revision(NamedTuple):
+    """Rewrites only the files that hold one of some distinct ``keys``, columns of the table.
+
+    ``rewrite`` gets all rows of those files and returns the rows that take their place.
+    If ``some_are_stored`` for certain, a table of one file need not be searched.
+    """
+
+    keys: DataFrame
+    rewrite: Callable[[DataFrame], DataFrame]
+    some_are_stored: bool = False
+
+
 @dataclass
 class Changes:
-    """What a job does to a warehouse: tables to replace, rows to append and progress to note."""
+    """What a job does to a warehouse: tables to replace, extend or revise, and progress to note."""
 
     replace: dict[str, DataFrame] = field(default_factory=dict)
     append: dict[str, DataFrame] = field(default_factory=dict)
+    revise: dict[str, Revision] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
     @property
     def tables(self) -> list[str]:
-        return [*self.replace, *self.append]
+        return [*self.replace, *self.append, *self.revise]
 
     def only(self, names: Collection[str]) -> Changes:
         """Keep the changes to some tables."""
-        return Changes(
-            {name: df for name, df in self.replace.items() if name in names},
-            {name: df for name, df in self.append.items() if name in names},
-        )
+        kinds = self.replace, self.append, self.revise
+        return Changes(*({name: kind[name] for name in kind if name in names} for kind in kinds))
 
     def __or__(self, other: Changes) -> Changes:
         """Combine changes; where both touch a table, the later ones stand."""
         own = self.only(set(self.tables) - set(other.tables))
-        marks = self.marks | other.marks
-        return Changes(own.replace | other.replace, own.append | other.append, marks)
+        return Changes(
+            own.replace | other.replace,
+            own.append | other.append,
+            own.revise | other.revise,
+            self.marks | other.marks,
+        )
 
 
 @dataclass(frozen=True)
@@ -73,6 +94,9 @@ class _Table:
     def only(self, folders: Collection[str]) -> _Table:
         return _Table(self.schema, {folder: self.rows_by_folder[folder] for folder in folders})
 
+    def holds(self, path: str) -> bool:
+        return path in self.rows_by_folder or dirname(path) in self.rows_by_folder
+
 
 def _read(warehouse: Warehouse, table: _Table) -> DataFrame:
     columns = StructType.fromJson(table.schema)
@@ -116,6 +140,16 @@ class Release(Mapping[str, DataFrame]):
         before = {name: table.rows_by_folder for name, table in earlier.tables.items()}
         return [n for n, table in self.tables.items() if table.rows_by_folder != before.get(n)]
 
+    def written_since(self, earlier: Release) -> tuple[Release, Release]:
+        """Split all tables into the files written after an earlier release, and the others."""
+        written, kept = {}, {}
+        for name, table in self.tables.items():
+            old = set(filter(earlier.tables.get(name, table.only([])).holds, table.rows_by_folder))
+            written[name] = table.only(table.rows_by_folder.keys() - old)
+            kept[name] = table.only(old)
+        parts = (Release(self.warehouse, self.number, part, self.marks) for part in (written, kept))
+        return tuple(part.filled() for part in parts)
+
     def filled(self) -> Release:
         """Leave out the empty tables, so that a job can skip the work of matching against them."""
         tables = {name: table for name, table in self.tables.items() if table.rows_by_folder}
@@ -159,11 +193,16 @@ class Warehouse:
         """Write changes beside a release. Only the caller sees the draft that is returned."""
         writes = [partial(self._write_table, name, df) for name, df in changes.replace.items()]
         writes += [partial(self._append_rows, base, n, df) for n, df in changes.append.items()]
+        writes += [partial(self._revise, base, *revision) for revision in changes.revise.items()]
         written = dict(zip(changes.tables, in_parallel(self.spark, writes), strict=True))
         return Release(self, base.number + 1, base.tables | written, base.marks | changes.marks)
 
     def publish(self, draft: Release) -> Release:
-        """Show a draft to readers, unless another run has published since it was begun."""
+        """Show a draft to readers, unless another run has published since it was begun.
+
+        Two runs that publish at the same instant are told apart only on a file system such as
+        HDFS, whose rename refuses an existing name. Object stores do not promise that.
+        """
         tables = {name: asdict(table) for name, table in draft.tables.items()}
         pending = self._releases.suffix(f"/{uuid.uuid4().hex}.pending")
         stream = self._files.create(pending, False)
@@ -177,8 +216,12 @@ class Warehouse:
         log.info("Published release %d of %s", draft.number, self.root)
         return draft
 
+    def publish_changes(self, base: Release, changes: Changes) -> Release:
+        """Write and publish changes to tables that have no keys to check."""
+        return self.publish(self.write(base, changes))
+
     def publish_checked(
-        self, base: Release, changes: Changes, constraints: Sequence[Constraint] = ()
+        self, base: Release, changes: Changes, constraints: Sequence[Constraint]
     ) -> Release:
         """Write changes, audit what was written, and publish it only if every key holds."""
         draft = self.write(base, changes)
@@ -187,7 +230,7 @@ class Warehouse:
 
     def replace_tables(self, tables: Tables) -> Release:
         """Refresh tables in full. If any of them fails, readers keep the previous ones."""
-        return self.publish_checked(self.current(), Changes(replace=dict(tables)))
+        return self.publish_changes(self.current(), Changes(replace=dict(tables)))
 
     def replace_table(self, name: str, df: DataFrame) -> DataFrame:
         """Refresh one table and return it as readers now find it."""
@@ -201,6 +244,27 @@ class Warehouse:
             return base
         return self.publish(Release(self, base.number + 1, base.tables | missing, base.marks))
 
+    def expired_files(self, keep: int) -> DataFrame:
+        """List the ``path`` and ``length`` of the data files that the last releases do not need.
+
+        They can be removed once nobody reads a release before the last ``keep``. Files newer than
+        the current release are left out, since a running job may be about to publish them.
+        """
+        if keep < 1:
+            raise ValueError("The current release must be kept.")
+        last = self.current().number
+        releases = map(self.release, range(max(1, last - keep + 1), last + 1))
+        needed = {(p,) for r in releases for t in r.tables.values() for p in t.rows_by_folder}
+        needed = constant_frame(self.spark, sorted(needed), schema(needed=TEXT))
+        published_at = self._files.getFileStatus(self._release_file(last)).getModificationTime()
+        files = self.spark.read.load(
+            literal_path(f"{self.root}/tables"), "binaryFile", recursiveFileLookup=True
+        ).where(f"unix_millis(modificationTime) <= {published_at}")
+        file = F.substring_index("path", "/", -4)
+        for entry in (file, F.substring_index(file, "/", 3)):
+            files = files.join(needed, entry == F.col("needed"), "anti")
+        return files.select("path", "length")
+
     def _release_file(self, number: int) -> Any:
         return self._releases.suffix(f"/{number:012d}.json")
 
@@ -213,13 +277,49 @@ class Warehouse:
     def _append_rows(self, base: Release, name: str, rows: DataFrame) -> _Table:
         if not base.n_rows(name):
             return self._write_table(name, rows)
-        stored = base.tables[name]
-        if dict(rows.dtypes) != dict(base[name].dtypes):
-            raise ValueError(f"Cannot append {rows.dtypes} to {name}: {base[name].dtypes}")
-        by_size = sorted(stored.rows_by_folder, key=stored.rows_by_folder.get)
-        if len(by_size) >= _MAX_FOLDERS:
-            half = len(by_size) // 2
-            rows = _read(self, stored.only(by_size[:half])).unionByName(rows)
-            stored = stored.only(by_size[half:])
+        return self._extend(name, base.tables[name], rows)
+
+    def _extend(self, name: str, stored: _Table, rows: DataFrame) -> _Table:
+        columns = {f.name: f.dataType.simpleString() for f in StructType.fromJson(stored.schema)}
+        if dict(rows.dtypes) != columns:
+            raise ValueError(f"Cannot append {rows.dtypes} to {name}: {columns}")
+        sizes = stored.rows_by_folder
+        small = sorted((folder for folder in sizes if sizes[folder] < _SMALL_ROWS), key=sizes.get)
+        if len(small) >= _MAX_FOLDERS:
+            merged = set(small[: len(small) // 2])
+            rows = in_few_files(_read(self, stored.only(merged))).unionByName(rows)
+            stored = stored.only([folder for folder in sizes if folder not in merged])
         added = self._write_table(name, rows)
         return _Table(stored.schema, stored.rows_by_folder | added.rows_by_folder)
+
+    def _revise(self, base: Release, name: str, revision: Revision) -> _Table:
+        stored = base.tables[name]
+        if revision.some_are_stored and len(base[name].inputFiles()) == 1:
+            touched, kept = stored.rows_by_folder, {}
+        else:
+            touched, kept = self._find_files(base, name, revision.keys)
+        rows = revision.rewrite(_read(self, _Table(stored.schema, touched)))
+        return self._extend(name, _Table(stored.schema, kept), rows)
+
+    def _find_files(
+        self, base: Release, name: str, keys: DataFrame
+    ) -> tuple[dict[str, int], dict[str, int]]:
+        """Split a table's listing into the files that hold some keys and the rest.
+
+        Only the key columns are read. The driver gets a row per file, as in any listing.
+        """
+        listing = base.tables[name].rows_by_folder
+        if not listing:
+            return {}, {}
+        places = base[name].select(*keys.columns, "_metadata.file_path", "_metadata.row_index")
+        places = places.toDF(*keys.columns, "_file", "_row")
+        marked = lookup(places, keys.withColumn("_hit", F.lit(True)), keys.columns, ["_row"])
+        path = F.concat(F.lit(f"tables/{name}/"), F.substring_index("_file", "/", -2))
+        files = marked.groupBy("_file").agg(F.count("*"), F.count("_hit"))
+        files = files.withColumn("_file", path).collect()
+
+        touched = {file: n_rows for file, n_rows, n_hits in files if n_hits}
+        opened = {*touched, *map(dirname, touched)}
+        kept = {path: n_rows for path, n_rows in listing.items() if path not in opened}
+        kept |= {file: n for file, n, n_hits in files if not n_hits and dirname(file) in opened}
+        return touched, kept

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,8 +22,17 @@ from leafledger.functions.text import WHITE_SPACE
 from leafledger.model.columns import POSITION
 from leafledger.model.layouts import Layout
 from leafledger.operators.merge import latest_per_key
-from leafledger.runtime import task_count
-from leafledger.sources import xlsx
+from leafledger.runtime import (
+    BATCH_BYTES,
+    deal,
+    fits_broadcast,
+    hadoop_path,
+    literal_path,
+    materialize,
+    materialize_observed,
+    spread,
+)
+from leafledger.sources import folders, xlsx
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -42,18 +50,34 @@ _XLSX_FILES = {
 
 def read_workbook_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """Read the xlsx files in and below a folder as workbooks of one kind."""
-    files = spark.read.load(folder, **_XLSX_FILES)
-    # Spark lists empty files but gives them no row, and a failed upload must not go unnoticed.
-    paths = pa.array(
-        [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()], pa.string()
-    )
-    empty = spark.createDataFrame(pa.table({"path": paths})).join(files, "path", "anti")
-    return _as_workbooks(stack([files, empty]), kind)
+    files = spark.read.load(literal_path(folder), **_XLSX_FILES)
+    return with_empty_files(_as_workbooks(files, kind), folder, kind)
 
 
 def stream_workbook_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """Follow the xlsx files that appear in and below a folder; empty ones are passed over."""
-    return _as_workbooks(spark.readStream.load(folder, **_XLSX_FILES), kind)
+    """Follow the xlsx files that appear in and below a folder; see `with_empty_files`."""
+    reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+    return _as_workbooks(reader.load(literal_path(folder), **_XLSX_FILES), kind)
+
+
+def with_empty_files(workbooks: DataFrame, folder: str, kind: str) -> DataFrame:
+    """Add a folder's xlsx files of no bytes, to which Spark gives no row.
+
+    A failed upload must not go unnoticed, so executors walk the folder, one level at a time.
+    """
+    files, path = hadoop_path(workbooks.sparkSession, folder)
+    level = workbooks.sparkSession.range(1).select(F.lit(files.makeQualified(path).toString()))
+    found, entry = [workbooks], from_arrow_schema(pa.schema(folders.ENTRY))
+    while True:
+        listed = deal(level.toDF("path"), ["path"]).mapInArrow(
+            folders.list_folders_and_empty_files, entry
+        )
+        listed, seen = materialize_observed(listed, "folders", F.expr("any(is_folder) AS goes_on"))
+        empty = listed.where("NOT is_folder AND endswith(lower(path), '.xlsx')")
+        found.append(_as_workbooks(empty.withColumn("content", F.lit(b"")), kind))
+        if not seen["goes_on"]:
+            return stack(found)
+        level = listed.where("is_folder").select("path")
 
 
 def _as_workbooks(files: DataFrame, kind: str) -> DataFrame:
@@ -67,13 +91,13 @@ def stamp_provenance(workbooks: DataFrame) -> DataFrame:
 
 
 def unpack_workbooks(workbooks: DataFrame, sheets: Sequence[str] | None = None) -> DataFrame:
-    """Unpack workbooks into pieces, in the partitions in which they come.
+    """Unpack workbooks into pieces, where they are read unless that leaves most cores idle.
 
     Each workbook gives a cover, with a null ``source_sheet``, and pieces of ``rows`` for the
     given sheets, by default all. Every piece has ``readable``, and as ``headers`` the non-blank,
     trimmed first row of each sheet.
     """
-    workbooks = stamp_provenance(workbooks)
+    workbooks = stamp_provenance(spread(workbooks, ["file_path"]))
     fields = [*workbooks.drop("content").schema, *from_arrow_schema(pa.schema(xlsx.CHUNK))]
     pieces = workbooks.mapInArrow(partial(xlsx.unpack_batches, sheets=sheets), StructType(fields))
     headers = F.expr(
@@ -83,35 +107,42 @@ def unpack_workbooks(workbooks: DataFrame, sheets: Sequence[str] | None = None)
     )
     pieces = pieces.withColumn("_white_space", F.lit(WHITE_SPACE))
     pieces = with_computed(pieces, "_headers", headers).drop("headers", "_white_space")
-    return pieces.withColumnRenamed("_headers", "headers")
+    return pieces.withColumnRenamed("_headers", "headers").withColumn("superseded", F.lit(False))
+
 
+def covers(pieces: DataFrame) -> DataFrame:
+    """Keep one piece per workbook: the one without rows."""
+    return pieces.where("source_sheet IS NULL")
 
-def deal_workbooks(workbooks: DataFrame) -> DataFrame:
-    """Deal files evenly to tasks. Moving them compressed costs far less than unpacking them."""
-    return workbooks.repartition(task_count(workbooks), "file_path")
 
+def superseded_versions(workbooks: DataFrame) -> DataFrame:
+    """List the workbooks that are not the last of their base name, without reading any content."""
+    versions = workbooks.select(*VERSION_ORDER, "kind")
+    current = latest_per_key(stamp_provenance(versions), ["source_file"], VERSION_ORDER)
+    return materialize(versions.join(current, list(VERSION_ORDER), "anti"), "superseded")
 
-def current_versions(workbooks: DataFrame) -> DataFrame:
-    """Pick the current workbook of each base name, without reading any content."""
-    versions = stamp_provenance(workbooks.select(*VERSION_ORDER))
-    return latest_per_key(versions, ["source_file"], VERSION_ORDER).select(*VERSION_ORDER)
+
+def without_superseded(pieces: DataFrame, superseded: DataFrame) -> DataFrame:
+    """Leave of each superseded workbook only a cover that says so."""
+    current = pieces.join(superseded, list(VERSION_ORDER), "anti")
+    return stack([current, stamp_provenance(superseded).withColumn("superseded", F.lit(True))])
 
 
 def ingest_workbooks(
-    workbooks: DataFrame, sheets: Sequence[str] | None = None, current: DataFrame | None = None
+    workbooks: DataFrame, sheets: Sequence[str] | None = None, kinds: Sequence[str] | None = None
 ) -> DataFrame:
     """Unpack the current version of each base name; the others give a ``superseded`` cover.
 
-    ``current`` names the current versions, if they are among more workbooks than these.
+    Versions are compared across all kinds, but only the content of some ``kinds`` is read. It
+    never enters a shuffled join: too long a list of old versions is applied after unpacking.
     """
-    if current is None:
-        current = current_versions(workbooks)
-    current = current.selectExpr("file_path", "true AS _current")
-    judged = deal_workbooks(workbooks).join(current, "file_path", "left")
-    judged = judged.withColumns(
-        {"superseded": F.isnull("_current"), "content": F.expr("if(_current, content, NULL)")}
-    )
-    return unpack_workbooks(judged.drop("_current"), sheets)
+    superseded = superseded_versions(workbooks)
+    if kinds is not None:
+        is_wanted = F.col("kind").isin(*kinds)
+        workbooks, superseded = workbooks.where(is_wanted), superseded.where(is_wanted)
+    if fits_broadcast(superseded):
+        workbooks = workbooks.join(superseded, list(VERSION_ORDER), "anti")
+    return without_superseded(unpack_workbooks(workbooks, sheets), superseded)
 
 
 def workbook_cells(pieces: DataFrame) -> DataFrame:
@@ -126,8 +157,7 @@ def check_headers(pieces: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     A workbook is 'superseded' or 'unreadable'; failing that, each expected sheet may be a
     'missing_sheet', have an 'empty_first_row', or have one 'missing_header' or more.
     """
-    covers = pieces.where("source_sheet IS NULL")
-    return covers.select("file_path", F.inline(_problems(layouts)))
+    return covers(pieces).select("file_path", F.inline(_problems(layouts)))
 
 
 def _problems(layouts: Sequence[Layout]) -> Column:

@@ -16,8 +16,8 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 
-# A row's number, and its text by column number.
-Row = tuple[int, dict[int, str]]
+# A sheet's text by row number and then by column number.
+Sheet = dict[int, dict[int, str]]
 
 _CELLS = pa.map_(pa.int32(), pa.string())
 CHUNK = pa.struct(
@@ -31,14 +31,8 @@ CHUNK = pa.struct(
 
 _ROWS_PER_CHUNK = 2_000
 _ROWS_PER_BATCH = 10_000
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_ESCAPED_UTF16 = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 _ADDRESS = re.compile(r"([A-Z]{0,3})([0-9]{1,15})")
-# Larger parts are streamed, which takes longer but little memory.
-_WHOLE_PART_BYTES = 1 << 20
-# Larger files are read twice, to check them and then to pass on their rows without holding them.
-_WHOLE_FILE_BYTES = 2 << 20
-# Stands for a shared string that the workbook has lost.
-_BROKEN_LINK = "#REF!"
 # What zip and XML readers raise on truncated, encrypted or foreign content.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -81,46 +75,40 @@ def _chunks(content: bytes, sheets: Collection[str] | None) -> Iterator[tuple]:
 
     Nothing is yielded until the whole file is known to be sound, so a damaged one gives no rows.
     """
-    is_small = len(content) <= _WHOLE_FILE_BYTES
     try:
-        held = read_sheets(content, sheets if is_small else ())
+        found = read_sheets(content, sheets)
     except _DAMAGE:
         yield False, {}, None, ()
         return
-    headers = {name: rows.get(1, {}) for name, rows in held.items()}
+    headers = {name: rows.get(1, {}) for name, rows in found.items()}
     yield True, headers, None, ()
-    held_rows = ((name, rows.items()) for name, rows in held.items())
-    for name, rows in held_rows if is_small else _sheets(content, sheets):
+    for name, rows in found.items():
         if sheets is None or name in sheets:
-            for piece in batched(rows, _ROWS_PER_CHUNK):
+            for piece in batched(rows.items(), _ROWS_PER_CHUNK):
                 yield True, headers, name, piece
 
 
-def read_sheets(
-    content: bytes, sheets: Collection[str] | None = None
-) -> dict[str, dict[int, dict[int, str]]]:
+def read_sheets(content: bytes, sheets: Collection[str] | None = None) -> dict[str, Sheet]:
     """Read the non-empty cells as stored text, by sheet, row and column.
 
-    Beyond ``sheets``, only the first row is kept. Every sheet is still parsed to its end, so a
-    damaged file fails whichever are asked for.
+    Beyond ``sheets``, only row 1 is kept. Every cell is still read, so a damaged file fails
+    whichever sheets are asked for.
     """
-    return {name: dict(rows) for name, rows in _sheets(content, sheets)}
-
-
-def _sheets(content: bytes, sheets: Collection[str] | None) -> Iterator[tuple[str, Iterator[Row]]]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book = _linked_parts(archive, "").get("officeDocument", "xl/workbook.xml")
         parts = _linked_parts(archive, book)
         strings = parts.get("sharedStrings", "xl/sharedStrings.xml")
         items = _elements(archive, strings, "si") if strings in archive.namelist() else ()
-        shared = {str(number): _text(item) for number, item in enumerate(items)}
+        shared = dict(enumerate(map(_text, items)))
+        found: dict[str, Sheet] = {}
         for tab in _elements(archive, book, "sheet"):
             name = tab.attrib["name"]
-            (link,) = (value for key, value in tab.items() if key.endswith("}id"))
-            rows = _elements(archive, parts[link], "row")
-            if sheets is not None and name not in sheets:
-                rows = (row for number, row in enumerate(rows) if number == 0)
-            yield name, _filled_rows(rows, shared)
+            (link,) = (value for key, value in tab.items() if _local(key) == "id")
+            rows, is_wanted = found.setdefault(name, {}), sheets is None or name in sheets
+            for row_no, column_no, text in _cells(_elements(archive, parts[link], "row"), shared):
+                if is_wanted or row_no == 1:
+                    rows.setdefault(row_no, {})[column_no] = text
+        return found
 
 
 def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -135,38 +123,37 @@ def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    if archive.getinfo(part).file_size <= _WHOLE_PART_BYTES:
-        root = ElementTree.fromstring(archive.read(part))
-        yield from root.iter(root.tag[: root.tag.index("}") + 1] + tag)
-        return
+    """Stream the elements of one name, in any namespace or none."""
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith("}" + tag):
+            if element.tag.endswith(tag) and _local(element.tag) == tag:
                 yield element
                 element.clear()
 
 
-def _filled_rows(rows: Iterable[ElementTree.Element], shared: dict[str, str]) -> Iterator[Row]:
-    """Rows and cells that state no address follow the one before."""
+def _local(name: str) -> str:
+    return name.rpartition("}")[2]
+
+
+def _cells(
+    rows: Iterable[ElementTree.Element], shared: dict[int, str]
+) -> Iterator[tuple[int, int, str]]:
+    """Give each cell its own address. Rows and cells that state none follow the one before."""
     row_no = 0
     for row in rows:
         value_tag, inline_tag = (row.tag.removesuffix("row") + name for name in ("v", "is"))
         address = _ADDRESS.fullmatch(row.get("r", ""))
-        row_no = int(address[2]) if address else row_no + 1
-        cells, column_no = {}, 0
+        row_no, column_no = int(address[2]) if address else row_no + 1, 0
         for cell in row:
             column_no += 1
             if address := _ADDRESS.fullmatch(cell.get("r", "")):
                 column_no, row_no = _column_number(address[1]), int(address[2])
-            text = cell.findtext(value_tag)
-            if text and cell.get("t") == "s":
-                text = shared.get(text.strip(), _BROKEN_LINK)
-            elif not text and (inline := cell.find(inline_tag)) is not None:
+            if text := cell.findtext(value_tag):
+                text = shared[int(text)] if cell.get("t") == "s" else _unescape(text)
+            elif (inline := cell.find(inline_tag)) is not None:
                 text = _text(inline)
             if text:
-                cells[column_no] = text
-        if cells:
-            yield row_no, cells
+                yield row_no, column_no, text
 
 
 def _column_number(letters: str) -> int:
@@ -178,12 +165,18 @@ def _column_number(letters: str) -> int:
 
 def _text(item: ElementTree.Element) -> str:
     """Join the plain text and the formatted runs of a string, leaving out phonetic guides."""
-    text = "".join(
-        piece.text or ""
+    return "".join(
+        _unescape(piece.text or "")
         for child in item
-        for piece in (child if child.tag.endswith("}r") else [child])
-        if piece.tag.endswith("}t")
+        for piece in (child if _local(child.tag) == "r" else [child])
+        if _local(piece.tag) == "t"
     )
-    if "_x" not in text:
-        return text
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+
+
+def _unescape(text: str) -> str:
+    """Decode ``_x000D_``, the way in which the format stores UTF-16 units that XML cannot hold."""
+
+    def decode(escapes: re.Match) -> str:
+        return bytes.fromhex(re.sub("[_x]", "", escapes[0])).decode("utf-16-be", "replace")
+
+    return _ESCAPED_UTF16.sub(decode, text) if "_x" in text else text

@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from leafledger.frames import stack
 from leafledger.functions.numbers import parse_quantity
 from leafledger.model.columns import SHEET
 from leafledger.operators.joins import lookup
 from leafledger.operators.ordered import is_total_candidate
 from leafledger.sources.warehouse import Changes, Release, Warehouse
-from leafledger.streaming.sink import publish_batches
+from leafledger.streaming.sink import fold_in, publish_batches
 
 CLOSING_TOTALS = "closing_totals"
 
 
 def track_control_sums(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep a verdict on whether each sheet's last row states the sum of its other rows."""
-    return publish_batches(staged, warehouse, "control-sums", _revise, _parts)
+
+    def step(base: Release, parts: DataFrame) -> Changes:
+        return fold_in(base, CLOSING_TOTALS, parts, SHEET, _verdicts)
+
+    return publish_batches(staged, warehouse, "control-sums", step, _parts)
 
 
 def _parts(batch: DataFrame) -> DataFrame:
@@ -35,10 +38,8 @@ def _parts(batch: DataFrame) -> DataFrame:
     )
 
 
-def _revise(base: Release, parts: DataFrame) -> Changes:
+def _verdicts(parts: DataFrame) -> DataFrame:
     """A stored verdict is one more part. A total that is no longer last becomes an item."""
-    if CLOSING_TOTALS in base:
-        parts = stack([parts, base[CLOSING_TOTALS]])
     ends = parts.groupBy(*SHEET).agg(F.expr("max(last_row) AS end_row"))
     demoted = "if(last_row < end_row, stated_total, NULL)"
     sheets = lookup(parts, ends, SHEET, ["last_row"]).groupBy(*SHEET).agg(
@@ -50,4 +51,4 @@ def _revise(base: Release, parts: DataFrame) -> Changes:
     verdict = """CASE WHEN stated_total IS NULL THEN 'no_total'
                       WHEN stated_total = item_sum THEN 'match'
                       ELSE 'mismatch' END"""
-    return Changes(replace={CLOSING_TOTALS: sheets.withColumn("verdict", F.expr(verdict))})
+    return sheets.withColumn("verdict", F.expr(verdict))

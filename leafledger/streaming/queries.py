@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leafledger.model.columns import POSITION
+from leafledger.plans.staging.deliveries import staged_files
 from leafledger.sources.inputs import read_input, stream_input
 from leafledger.sources.warehouse import Warehouse
 from leafledger.streaming import citations, specimens, workbooks
@@ -20,7 +21,7 @@ def stream_stage_workbooks(
     """Stage delivered workbooks, and show the current version and the rows of each file."""
     warehouse = Warehouse(spark, root)
     catch_up(workbooks.stage_workbooks(stream_input(spark, data_dir, "workbooks"), warehouse))
-    return workbooks.staged_files(warehouse.current())
+    return staged_files(warehouse.current())
 
 
 def stream_upsert_specimens(

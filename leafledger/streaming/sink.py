@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from threading import Lock
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from leafledger.frames import stack
 from leafledger.runtime import materialize, scratch_scope
-from leafledger.sources.warehouse import Changes, Release, Warehouse
+from leafledger.sources.warehouse import Changes, Release, Revision, Warehouse
 
 Step = Callable[[Release, DataFrame], Changes]
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = Lock()
+
 
 def publish_batches(
     stream: DataFrame,
@@ -34,12 +40,45 @@ def publish_batches(
             rows = materialize(condense(batch), name, reader=warehouse.spark)
             base = warehouse.current()
             if batch_no > base.marks.get(mark, -1):
-                warehouse.publish_checked(base, step(base, rows) | Changes(marks={mark: batch_no}))
+                warehouse.publish_changes(base, step(base, rows) | Changes(marks={mark: batch_no}))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}")
 
 
+def fold_in(
+    base: Release,
+    name: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+) -> Changes:
+    """Add rows to a table of one row per key, to which ``combine`` reduces stored and new rows.
+
+    Only the files that hold a key of the batch are read whole and rewritten.
+    """
+    if not base.n_rows(name):
+        return Changes(replace={name: combine(rows)})
+    revision = Revision(rows.select(*key).distinct(), lambda stored: combine(stack([rows, stored])))
+    return Changes(revise={name: revision})
+
+
+def start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with its state in RocksDB, unless the session names a store of its own.
+
+    With no watermark, state only grows, and Spark's default store holds it on the heap.
+    """
+    settings = SparkSession.active().conf
+    with _starting:
+        if settings.get(_STATE_STORE, None):
+            return writer.start()
+        settings.set(_STATE_STORE, _ROCKS_DB)
+        try:
+            return writer.start()
+        finally:
+            settings.unset(_STATE_STORE)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process all that has arrived since the last run, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    start(writer.trigger(availableNow=True)).awaitTermination()

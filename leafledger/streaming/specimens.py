@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,7 +17,7 @@ from leafledger.plans.cleaning.trees import clean_specimens
 from leafledger.plans.loading.taxa import tree_taxa
 from leafledger.plans.maintenance.edits import EDIT_ORDER, latest_edits
 from leafledger.sources.warehouse import Changes, Release, Warehouse
-from leafledger.streaming.sink import publish_batches
+from leafledger.streaming.sink import fold_in, publish_batches
 
 STAGED_SPECIMENS = "clean_specimens_as_staged"
 EDITED_SPECIMENS = "clean_specimens_as_edited"
@@ -25,16 +27,12 @@ DAILY_EDITS = "daily_edit_counts"
 _DAY_MICROS = 24 * 60 * 60 * 1_000_000
 
 
-def _with_stored(base: Release, name: str, rows: DataFrame) -> DataFrame:
-    return stack([base[name], rows]) if name in base else rows
-
-
 def upsert_specimens(staged: DataFrame, edits: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep a clean specimen table current; read it with `current_specimens`.
 
     The table is stored in two parts that are published together: the staged rows, written on the
-    first start, and the latest version of each edited row. So the cost of a batch follows the
-    number of edited rows and not the size of the collection.
+    first start, and the latest version of each edited row. A batch never touches the former,
+    and of the latter it rewrites only the files that hold its positions.
     """
     if STAGED_SPECIMENS not in warehouse.current():
         warehouse.replace_table(STAGED_SPECIMENS, clean_specimens(staged))
@@ -43,8 +41,8 @@ def upsert_specimens(staged: DataFrame, edits: DataFrame, warehouse: Warehouse)
         return clean_specimens(latest_edits(batch), keep=EDIT_ORDER)
 
     def step(base: Release, batch: DataFrame) -> Changes:
-        latest = latest_per_key(_with_stored(base, EDITED_SPECIMENS, batch), POSITION, EDIT_ORDER)
-        return Changes(replace={EDITED_SPECIMENS: latest})
+        latest = partial(latest_per_key, key=POSITION, order=EDIT_ORDER)
+        return fold_in(base, EDITED_SPECIMENS, batch, POSITION, latest)
 
     return publish_batches(edits, warehouse, "specimen-edits", step, condense)
 
@@ -67,21 +65,25 @@ def register_species(staged: DataFrame, warehouse: Warehouse) -> DataStreamWrite
             F.expr("max(loaded_at) AS last_loaded_at"),
         )
 
-    def step(base: Release, seen: DataFrame) -> Changes:
-        batch = assign_fact_ids(base.get(SPECIES_REGISTRY), seen, SPECIES_KEY, SPECIES_KEY)
-        rows = _with_stored(base, SPECIES_REGISTRY, batch.rows)
-        registry = rows.groupBy(*SPECIES_KEY, "id").agg(
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SPECIES_KEY, "id").agg(
             F.expr("sum(n_rows) AS n_rows"),
             F.expr("min(first_loaded_at) AS first_loaded_at"),
             F.expr("max(last_loaded_at) AS last_loaded_at"),
         )
-        return Changes(replace={SPECIES_REGISTRY: registry})
+
+    def step(base: Release, seen: DataFrame) -> Changes:
+        batch = assign_fact_ids(base.get(SPECIES_REGISTRY), seen, SPECIES_KEY, SPECIES_KEY)
+        return fold_in(base, SPECIES_REGISTRY, batch.rows, ["id"], add_up)
 
     return publish_batches(staged, warehouse, "species", step, condense)
 
 
 def count_daily_edits(edits: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Count each UTC day's edits, the doubtful ones, and those that took over a day to arrive."""
+    """Count each UTC day's edits, the doubtful ones, and those that took over a day to arrive.
+
+    Every edit is remembered, so run this through `sink.start`, which keeps state off the heap.
+    """
     judged = clean_specimens(edits, keep=[*EDIT_ORDER, "received_at"]).selectExpr(
         "edit_id",
         f"date_from_unix_date(int(floor(unix_micros(edited_at) / {_DAY_MICROS}))) AS edit_day",
@@ -102,9 +104,10 @@ def count_daily_edits(edits: DataFrame, warehouse: Warehouse) -> DataStreamWrite
             F.expr("count_if(is_late) AS n_late"),
         )
 
+    def add_up(days: DataFrame) -> DataFrame:
+        return days.groupBy("edit_day").agg(*(F.sum(name).alias(name) for name in days.columns[1:]))
+
     def step(base: Release, days: DataFrame) -> Changes:
-        totals = (F.sum(name).alias(name) for name in days.columns[1:])
-        merged = _with_stored(base, DAILY_EDITS, days).groupBy("edit_day").agg(*totals)
-        return Changes(replace={DAILY_EDITS: merged})
+        return fold_in(base, DAILY_EDITS, days, ["edit_day"], add_up)
 
     return publish_batches(deliveries, warehouse, "daily-edits", step, condense)

@@ -2,80 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from leafledger.frames import Tables, stack
 from leafledger.model.layouts import CORE_LAYOUTS, Layout
-from leafledger.model.store import staging_table
-from leafledger.operators.joins import lookup
-from leafledger.plans.staging.jobs import REFUSED_WORKBOOKS, staging_tables
-from leafledger.runtime import materialize_observed
-from leafledger.sources.warehouse import Changes, Release, Warehouse
-from leafledger.sources.workbooks import VERSION_ORDER, current_versions, stamp_provenance
+from leafledger.plans.staging.deliveries import add_workbooks
+from leafledger.sources.warehouse import Warehouse
+from leafledger.sources.workbooks import stream_workbook_folder, unpack_workbooks, with_empty_files
 from leafledger.streaming.sink import publish_batches
 
-DELIVERIES = "workbook_deliveries"
-
 
 def stage_workbooks(
-    workbooks: DataFrame, warehouse: Warehouse, layouts: Sequence[Layout] = CORE_LAYOUTS
+    workbooks: DataFrame,
+    warehouse: Warehouse,
+    layouts: Sequence[Layout] = CORE_LAYOUTS,
+    complete: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataStreamWriter:
     """Keep the staging tables and the refused workbooks as one batch run would leave them.
 
-    A newer version of a base name takes out the rows of the older one, even if it is refused
-    itself. An older version that comes late changes no staging table.
+    Workbooks are unpacked where they are read, so their bytes are never copied. ``complete`` may
+    add to each batch the workbooks that its source passes over.
     """
-    return publish_batches(workbooks, warehouse, "staging", partial(_stage_batch, layouts=layouts))
-
-
-def _stage_batch(base: Release, batch: DataFrame, layouts: Sequence[Layout]) -> Changes:
-    deliveries = batch.select(*VERSION_ORDER)
-    if not base.n_rows(DELIVERIES):
-        tables = staging_tables(batch, layouts)
-        return Changes(replace=tables | {DELIVERIES: deliveries})
+    sheets = [sheet for layout in layouts for sheet in layout.sheets]
 
-    before = current_versions(base[DELIVERIES])
-    now = current_versions(before.unionByName(deliveries))
-    outdated, found = materialize_observed(stamp_provenance(before.subtract(now)), "outdated")
-    unseen = batch.join(base[DELIVERIES], list(VERSION_ORDER), "anti")
-    tables = staging_tables(unseen, layouts, now)
-    noted = Changes(append={DELIVERIES: unseen.select(*VERSION_ORDER)})
-    # Only a replaced file costs a rewrite; new files are appended.
-    if not found["n_rows"]:
-        return noted | Changes(append=tables)
+    def unpack(batch: DataFrame) -> DataFrame:
+        return unpack_workbooks(complete(batch), sheets)
 
-    superseded = outdated.selectExpr("file_path", "'superseded' AS problem")
-    tables[REFUSED_WORKBOOKS] = stack([tables[REFUSED_WORKBOOKS], superseded])
-    merged = {name: stack([new, _without(base[name], outdated)]) for name, new in tables.items()}
-    return noted | Changes(replace=merged)
+    step = partial(add_workbooks, layouts=layouts)
+    return publish_batches(workbooks, warehouse, "staging", step, unpack)
 
 
-def _without(table: DataFrame, outdated: DataFrame) -> DataFrame:
-    if "file_path" in table.columns:
-        return table.join(outdated, "file_path", "anti")
-    files = outdated.selectExpr("source_file", "true AS is_outdated")
-    marked = lookup(table, files, ["source_file"], ["source_row"])
-    return marked.where("is_outdated IS NULL").drop("is_outdated")
-
-
-def staged_files(release: Tables, layouts: Sequence[Layout] = CORE_LAYOUTS) -> DataFrame:
-    """Show each base name's current version, its number of versions and its staged rows."""
-    version = f"struct({', '.join(VERSION_ORDER)})"
-    rows = [
-        release[staging_table(layout.source)].selectExpr(
-            "source_file", f"'{layout.source}' AS source"
-        )
-        for layout in layouts
-    ]
-    counts = stack(rows).groupBy("source_file").agg(
-        *(F.expr(f"count_if(source = '{lay.source}') AS n_{lay.source}") for lay in layouts)
-    )
-    files = stamp_provenance(release[DELIVERIES]).groupBy("source_file").agg(
-        F.expr(f"max({version}).file_path AS file_path"), F.expr("count(1) AS n_versions")
-    )
-    return files.join(counts, "source_file", "left").fillna(0)
+def stage_folder(
+    folder: str, kind: str, warehouse: Warehouse, layouts: Sequence[Layout] = CORE_LAYOUTS
+) -> DataStreamWriter:
+    """Stage the xlsx files that appear in and below a folder; empty ones are listed as refused."""
+    files = stream_workbook_folder(warehouse.spark, folder, kind)
+    complete = partial(with_empty_files, folder=folder, kind=kind)
+    return stage_workbooks(files, warehouse, layouts, complete)

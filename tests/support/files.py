@@ -53,6 +53,17 @@ def workbook(sheets, *, shared=True):
     return packed.getvalue()
 
 
+def repacked(content, change=lambda name, text: text, padding=0):
+    """Rewrite the parts of a workbook, dropping those changed to None, and pad it and them."""
+    packed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(packed, "w") as new:
+        new.writestr("xl/media/picture.png", bytes(padding))
+        for name in old.namelist():
+            if (text := change(name, old.read(name).decode())) is not None:
+                new.writestr(name, text + " " * padding, zipfile.ZIP_DEFLATED)
+    return packed.getvalue()
+
+
 def filled(layout, *records):
     """Give each sheet of a layout its headers, and the first sheet some dicts of cells too."""
     first, *others = layout.sheets

@@ -11,7 +11,7 @@ from leafledger.plans.loading import views
 from leafledger.plans.loading.integration import layer_counts
 from leafledger.sources.warehouse import Warehouse
 from tests.support.files import filled, workbook
-from tests.support.tables import rows
+from tests.support.tables import deliver, rows
 
 INGA = {"family": "Fabaceae", "species_raw": "Inga vera L."}
 SHEETS = {
@@ -26,11 +26,15 @@ SHEETS = {
             "substrate": "S+RZ",
         },
         {"genus": "Bryum", "epithet": "B. cf. album", "remark": "acro"},
-        {"remark": "nada"},
+        {"remark": "nada", "author": " - "},
     ),
     "arboretum": filled(layouts.CITATIONS, INGA | {"quantity": "2"}, {"quantity": "2.0"})
     | filled(layouts.SPECIMENS, INGA | {"sector": "Q1", "reproductive_status": "N/A"})
     | filled(layouts.BED_INVENTORY, INGA | {"sector_location": "Q1", "height": "2,5"}),
+    "checklist": filled(
+        layouts.CHECKLIST,
+        INGA | {"species_raw": "Inga verra L.", "endemism": "sim", "distribution": "litoral"},
+    ),
     "field_study": filled(
         layouts.TREE_CENSUS, INGA | {"sector": "Q2", "diameter": "30,5", "height": "-1"}
     )
@@ -51,7 +55,8 @@ def store(spark, tmp_path_factory):
     command = ["integrate", "--warehouse", str(folder / "store"), "--sources", *layouts.LAYOUTS]
     folders = [f"{kind}={folder / kind}" for kind in SHEETS]
     main([*command, "--steps", "stage", "--workbooks", *folders, "--sheets", "bryophytes=Musgos"])
-    main([*command, "--steps", "clean", "load"])
+    deliver(folder, "name_register", [(1, "Inga vera")])
+    main([*command, "--steps", "clean", "load", "--register", f"{folder}/name_register.parquet"])
     return Warehouse(spark, folder / "store").current()
 
 
@@ -80,6 +85,21 @@ def test_field_studies_reuse_species_and_sectors(store):
     assert rows(store["clean_tree_census"], "needs_review") == [(True,)]
 
 
+def test_a_corrected_checklist_name_gives_its_species_a_status_and_a_range(store):
+    corrected = rows(store["corrected_names"], "source", "source_row", "typed_name", "species_raw")
+    assert corrected == [("checklist", 2, "Inga verra L.", "Inga vera L.")]
+    assert rows(store["species_status"], "id_species", "is_endemic") == [(3, True)]
+    assert rows(store["species_geographic_area"]) == [(1, 3, "litoral")]
+
+
+def test_strict_staging_stops_at_a_faulty_workbook(store, tmp_path):
+    (tmp_path / "broken.xlsx").write_bytes(b"made-up junk")
+    command = ["integrate", "--warehouse", store.warehouse.root, "--sources", "specimens"]
+    with pytest.raises(SystemExit, match="broken.xlsx unreadable"):
+        main([*command, "--strict", "--workbooks", f"arboretum={tmp_path}"])
+    assert store.warehouse.current().number == store.number
+
+
 def test_reported_counts_are_those_that_a_reader_finds(store):
     counts = rows(layer_counts(store))
     assert len(counts) == 24
@@ -87,10 +107,11 @@ def test_reported_counts_are_those_that_a_reader_finds(store):
         assert store[name if layer == "final" else f"{layer}_{name}"].count() == n_rows
 
 
-def test_the_audit_finds_only_the_filler_word(spark, store, tmp_path):
+def test_the_audit_finds_only_the_filler_words(spark, store, tmp_path):
     main(["audit", "--warehouse", store.warehouse.root, "--output", str(tmp_path / "audit")])
     findings = spark.read.parquet(str(tmp_path / "audit")).where("n_violations > 0")
-    assert rows(findings) == [("placeholders", "reproductive_status.name", 1)]
+    columns = ["author.name", "clean_bryophytes.author", "reproductive_status.name"]
+    assert rows(findings) == [("placeholders", column, 1) for column in columns]
 
 
 def test_a_table_is_exported_in_source_order(store, tmp_path):

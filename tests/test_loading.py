@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 from pyspark.errors import PySparkException
 
-from leafledger.model.store import SPECIES_TABLES, TAXONOMY
+from leafledger.model.store import SPECIES_TABLES, TABLES, TAXONOMY
 from leafledger.operators.compare import count_differences
 from leafledger.operators.constraints import ConstraintViolation
 from leafledger.plans.cleaning.bryophytes import clean_bryophytes
@@ -14,6 +14,9 @@ from leafledger.plans.cleaning.trees import clean_bed_inventory, clean_checklist
 from leafledger.plans.loading import integration, kinds, species, views
 from leafledger.plans.loading.changes import run_load
 from leafledger.plans.loading.records import load_records
+from leafledger.plans.maintenance.migration import adopt_taxonomy
+from leafledger.sources.legacy import taxonomy_tables
+from leafledger.sources.warehouse import Changes
 from tests.support.odd_rows import GAZETTEER
 from tests.support.tables import frame, rows, sheet
 
@@ -65,6 +68,42 @@ def test_a_position_that_comes_twice_is_refused(warehouse):
     assert not warehouse.current().filled()
 
 
+def test_reloading_one_renamed_row_keeps_the_other_files(warehouse):
+    for name in ("Inga", "Ficus", "Ceiba"):
+        trees = [{"species_raw": f"{name} {epithet}"} for epithet in ("vera", "alba")]
+        before = load_trees(warehouse, sheet(trees, name))
+    renamed = {"family": "Moraceae", "species_raw": "Ficus nova"}
+    after = load_trees(warehouse, sheet([renamed], "Ficus"))
+    written, _ = after.written_since(before)
+    # The genus is now also under a family, so its two stored species link to the new entry.
+    counts = [("family", 1), ("genus", 1), ("occurrence", 1), ("species", 3)]
+    assert rows(written.load_counts()) == counts
+    assert [genus for _, genus in rows(after["species"], "id", "id_genus")] == [1, 1, 4, 4, 3, 3, 4]
+    assert [n for _, n in rows(after["occurrence"], "id", "id_species")] == [1, 2, 7, 4, 5, 6]
+
+
+@pytest.mark.parametrize("together", [True, False])
+def test_a_bed_row_at_the_position_of_a_specimen_is_another_tree(spark, warehouse, together):
+    def typed(table, tag):
+        return frame(spark, table, sheet([{"species_raw": "Inga", "registration_number": tag}]))
+
+    specimens = {kinds.SPECIMENS: clean_specimens(typed("specimen_rows", "RBRv1"))}
+    beds = {kinds.BEDS: clean_bed_inventory(typed("bed_rows", "RBRv2"))}
+    load_records(warehouse, specimens | beds if together else specimens)
+    trees = load_records(warehouse, beds)["occurrence_arboretum"]
+    assert rows(trees, "id", "registration_number") == [(1, "RBRv1"), (2, "RBRv2")]
+
+
+def test_only_inherited_rows_may_break_keys(spark, warehouse):
+    # Two species alike, whose genus is not there.
+    inherited = [(n, "species", 9, None, "vera") for n in (1, 2)]
+    adopt_taxonomy(warehouse, taxonomy_tables(frame(spark, "stored_taxa", inherited)))
+    assert load_trees(warehouse, sheet([{"species_raw": "Inga alba"}])).n_rows("species") == 3
+    third_alike = frame(spark, TABLES["species"], [(4, 9, None, "vera")])
+    with pytest.raises(ConstraintViolation, match=r"species.id_genus \(1\), species_key \(1\)"):
+        run_load(warehouse, lambda stored: Changes(append={"species": third_alike}))
+
+
 def test_bridges_only_gain_pairs(spark, warehouse):
     kind = kinds.bryophytes(frame(spark, "gazetteer", GAZETTEER))
     for remark in ("sombra; zona", "acro; sombra"):

@@ -4,17 +4,19 @@ import pytest
 
 from leafledger.model.columns import POSITION
 from leafledger.operators.compare import count_differences
+from leafledger.operators.constraints import ConstraintViolation
 from leafledger.plans.maintenance import migration, queries
 from leafledger.plans.maintenance.realign import realign_shifted_rows
 from leafledger.sources.exports import read_delimited
 from leafledger.sources.warehouse import Warehouse
-from tests.support.tables import at, frame, rows, sheet
+from tests.support.tables import at, deliver, frame, rows, sheet
 
 
 @pytest.mark.parametrize(
     ("job", "tables"),
     [
         (queries.insert_new_specimens, ["staging_specimens"]),
+        (queries.repair_stored_species, ["species", "occurrence", "species_repairs"]),
         (queries.migrate_lineage, ["lineage", "occurrence", "lineage_duplicates"]),
         (
             queries.reload_specimens,
@@ -39,13 +41,45 @@ def test_edits_can_be_upserted_twice_and_then_leave_nothing_to_insert(spark, odd
     assert Warehouse(spark, warehouse.root).current().n_rows("staging_specimens") == once.count()
 
 
+def test_a_repair_moves_qualifiers_to_the_records_of_merged_species(spark, tmp_path, warehouse):
+    names = {1: " cf. aff vera", 2: "vera", 3: "N/A"}
+    taxa = [(n, "species", 9 if n == 3 else 1, 7, name) for n, name in names.items()]
+    deliver(tmp_path, "stored_taxa", [(1, "genus", None, None, "Inga"), *taxa])
+    records = [(1, None), (1, " - "), (1, "aff."), (2, None), (3, "cf."), (8, "n/a")]
+    columns = "id", "id_species", "identification_qualifier"
+    records = [dict(zip(columns, (n, *record))) for n, record in enumerate(records)]
+    deliver(tmp_path, "stored_occurrences", records)
+    queries.repair_stored_species(spark, str(tmp_path), warehouse.root)
+    store = warehouse.current()
+    assert rows(store["species"]) == [(2, 1, None, "vera", None)]
+    moved = [record[1:] for record in rows(store["occurrence"], *columns)]
+    assert moved == [(2, "cf."), (2, "cf."), (2, "aff."), (2, None), (None, "cf."), (None, None)]
+    log = rows(store["species_repairs"], "id", "repair", "epithet")
+    assert log == [(1, "merged", names[1]), (2, "changed", names[2]), (3, "removed", names[3])]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(queries.reload_specimens, "species"), (queries.migrate_lineage, "lineage")]
+)
+def test_a_migration_that_repeats_new_rows_publishes_nothing(
+    spark, odd_dir, warehouse, monkeypatch, job, table
+):
+    def doubling(self, name, df, write=Warehouse._write_table):
+        return write(self, name, df.union(df) if name == table else df)
+
+    monkeypatch.setattr(Warehouse, "_write_table", doubling)
+    with pytest.raises(ConstraintViolation, match=f"{table}_id"):
+        job(spark, odd_dir, warehouse.root)
+    assert not warehouse.current()
+
+
 def test_fact_tables_share_one_lineage_table(spark, warehouse):
     columns = "id bigint, origin_file string, origin_sheet string, origin_row bigint"
     facts = {
         "occurrence": frame(spark, columns, [(9, "a", "S", 2)]),
         "citation": frame(spark, columns, [(1, "a", "S", 2), (2, "a", "T", 2), (9,)]),
     }
-    store = warehouse.publish_checked(warehouse.current(), migration.normalize_lineage(facts))
+    store = warehouse.publish_changes(warehouse.current(), migration.normalize_lineage(facts))
     assert rows(store["occurrence"]) == [(9, 1)]
     traced = rows(migration.lineage_view(store, "citation"), "id", "origin_sheet", "lineage_status")
     assert traced == [(1, None, "duplicate"), (2, "T", "linked"), (9, None, "no_origin")]

@@ -31,6 +31,7 @@ def test_the_grid_finds_what_trying_every_polygon_finds(spark):
         for _ in range(60)
     ]
     spots = [(chance.uniform(-3, 3), chance.uniform(-3, 3)) for _ in range(200)]
+    spots += [(0.1, 0.2)] * 300
     polygons = frame(
         spark,
         f"s int, rings array<array<{POINT}>>",
@@ -76,3 +77,4 @@ def test_shapes_reach_sectors_trees_and_plots(spark, tmp_path, warehouse):
     assert rows(store["plot_shape"], "plot", "shape_no") == [("dry", 1)]
     assert rows(maps.map_summary(store), "shape_no", "n_trees", "n_plots") == [(1, 1, 1), (3, 0, 0)]
     assert store.n_rows("unreadable_maps") == 2
+    assert rows(store["skipped_shapes"], "shape_no") == [(2,)]

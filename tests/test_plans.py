@@ -10,6 +10,9 @@ from leafledger.plans.cleaning.bryophytes import clean_bryophytes
 from leafledger.plans.cleaning.citations import clean_citations
 from leafledger.plans.cleaning.trees import clean_bed_inventory, clean_specimens
 from leafledger.sources.inputs import read_input
+from leafledger.sources.workbooks import covers, ingest_workbooks
+from tests.support.files import workbook
+from tests.support.tables import at, deliver, rows
 
 
 @pytest.fixture
@@ -58,3 +61,27 @@ def test_a_small_upsert_does_not_shuffle_the_rows_of_a_huge_table(spark, plan_of
     huge = spark.range(10**12).selectExpr("id", "string(id) AS payload")
     plan = plan_of(upsert_by_key(huge, spark.range(5).selectExpr("id", "'x' AS payload"), ["id"]))
     assert not re.search(r"\) Exchange\nInput \[\d+\]: \[[^\]]*payload", plan)
+
+
+def test_workbook_bytes_are_filtered_early_and_never_moved(spark, tmp_path, plan_of, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    content = workbook({"S": [["made up"]]})
+    for n in range(12):
+        deliver(tmp_path, "workbooks", [(f"old/{n}.xlsx", "bryophyte", at(1), content)])
+    deliver(tmp_path, "workbooks", [("new/0.xlsx", "arboretum", at(2), content)])
+    pieces = ingest_workbooks(read_input(spark, str(tmp_path), "workbooks"), kinds=["bryophyte"])
+    plan = plan_of(pieces)
+    assert re.search(r"PushedFilters: .*EqualTo\(kind,bryophyte\).*\nReadSchema: .*content", plan)
+    assert not re.search(r"\) (Exchange|Sort)\nInput \[\d+\]: \[[^\]]*content", plan)
+    assert rows(pieces.where("source_file = '0.xlsx'"), "superseded", "rows") == [(True, None)]
+    assert covers(pieces).count() == 12
+
+
+def test_a_whole_integration_takes_a_bounded_number_of_jobs(spark, odd_dir):
+    context = spark.sparkContext
+    context.setJobGroup("integration", "jobs are counted")
+    try:
+        all_queries()["integrate_sources"](spark, odd_dir).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("integration")) <= 96

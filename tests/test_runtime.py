@@ -7,7 +7,7 @@ import pytest
 from pyspark import cloudpickle
 
 from leafledger import runtime
-from leafledger.sources import maps, workbooks
+from leafledger.sources import folders, maps, workbooks
 
 
 def scratch(spark, label):
@@ -50,7 +50,10 @@ def test_parallel_actions_inherit_job_properties_without_sharing_them(spark):
     assert runtime.in_parallel(spark, [relabel] * 20) == ["caller"] * 20
 
 
-@pytest.mark.parametrize("task", [workbooks.xlsx.unpack_batches, maps.shp.unpack_batches])
+@pytest.mark.parametrize(
+    "task",
+    [workbooks.xlsx.unpack_batches, maps.shp.unpack_batches, folders.list_folders_and_empty_files],
+)
 def test_tasks_load_where_the_package_is_not_installed(task):
     script = "import pickle, sys; sys.modules['leafledger'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(task), check=True)

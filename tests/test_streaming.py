@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,6 @@ from leafledger.model.layouts import CITATIONS, SPECIMENS
 from leafledger.plans.staging.jobs import stage_workbooks
 from leafledger.sources.inputs import read_input, stream_input
 from leafledger.sources.warehouse import Warehouse
-from leafledger.sources.workbooks import stream_workbook_folder
 from leafledger.statements import statement
 from leafledger.streaming import citations, queries, workbooks
 from leafledger.streaming.sink import catch_up
@@ -62,7 +62,7 @@ def test_late_rows_revise_a_verdict(spark, tmp_path, warehouse):
     verdicts = []
     for arrived in ([lines[0], lines[2]], [lines[1]], [lines[3]]):
         deliver(tmp_path, "citation_rows", arrived)
-        stream = stream_input(spark, str(tmp_path), "citation_rows", files_per_batch=1)
+        stream = stream_input(spark, str(tmp_path), "citation_rows", batch_bytes=1)
         catch_up(citations.track_control_sums(stream, warehouse))
         verdicts += rows(warehouse.current()[citations.CLOSING_TOTALS], "item_sum", "verdict")
     assert verdicts == [(2.0, "mismatch"), (5.0, "match"), (10.0, "no_total")]
@@ -129,10 +129,36 @@ def test_streamed_workbooks_end_up_staged_as_in_one_batch(spark, tmp_path, wareh
 
 def test_files_dropped_into_a_folder_are_staged(spark, tmp_path, warehouse):
     (tmp_path / "inbox").mkdir()
+    inbox = str(tmp_path / "inbox")
     for name in ("Inga", "Ficus"):
         content = workbook(filled(SPECIMENS, {"species_raw": name}))
         (tmp_path / "inbox" / f"{name} 1.xlsx").write_bytes(content)
-        stream = stream_workbook_folder(spark, str(tmp_path / "inbox"), "arboretum")
-        catch_up(workbooks.stage_workbooks(stream, warehouse, [SPECIMENS]))
+        catch_up(workbooks.stage_folder(inbox, "arboretum", warehouse, [SPECIMENS]))
     staged = rows(warehouse.current()["staging_specimens"], "source_file", "species_raw")
     assert staged == [("Ficus 1.xlsx", "Ficus"), ("Inga 1.xlsx", "Inga")]
+
+    (tmp_path / "inbox" / "failed upload.xlsx").touch()
+    catch_up(workbooks.stage_folder(inbox, "arboretum", warehouse, [SPECIMENS]))
+    refused = rows(warehouse.current()["refused_workbooks"], "file_path", "problem")
+    assert refused == [(f"file:{inbox}/failed upload.xlsx", "unreadable")]
+
+
+def test_the_batches_of_a_backlog_rewrite_only_what_they_touch(spark, tmp_path, warehouse):
+    lines = [{"species_raw": "Inga", "quantity": "2"}, {"quantity": "2"}]
+    for arrived in [*(sheet(lines[:1], name) for name in "abc"), sheet(lines, "b")[1:]]:
+        deliver(tmp_path, "citation_rows", arrived)
+    stream = stream_input(spark, str(tmp_path), "citation_rows", batch_bytes=1)
+    catch_up(citations.track_control_sums(stream, warehouse))
+    assert warehouse.current().number == 4
+    for number in (2, 3, 4):
+        written, _ = warehouse.release(number).written_since(warehouse.release(number - 1))
+        assert written.n_rows(citations.CLOSING_TOTALS) == 1
+    verdicts = rows(warehouse.current()[citations.CLOSING_TOTALS], "source_file", "verdict")
+    assert verdicts == [("a", "no_total"), ("b", "match"), ("c", "no_total")]
+
+
+def test_seen_edits_are_kept_in_rocksdb(spark, odd_dir, warehouse):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    queries.stream_daily_review_counts(spark, odd_dir, warehouse.root)
+    offsets = Path(warehouse.root, "streams/daily-edits/offsets/0").read_text()
+    assert "RocksDBStateStoreProvider" in offsets and "RocksDB" not in spark.conf.get(setting)

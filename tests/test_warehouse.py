@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from leafledger.model.columns import LONG, schema
 from leafledger.operators.constraints import ConstraintViolation, ForeignKey
 from leafledger.sources.exports import read_delimited, write_delimited
 from leafledger.sources.inputs import scan_table
-from leafledger.sources.warehouse import Changes, ConcurrentRelease, Warehouse
+from leafledger.sources.warehouse import Changes, ConcurrentRelease, Revision, Warehouse
 from tests.support.tables import frame, rows
 
 IDS = schema(id=LONG)
@@ -44,18 +46,47 @@ def test_appends_add_up_and_the_small_ones_are_merged(spark, warehouse, monkeypa
     monkeypatch.setattr("leafledger.sources.warehouse._MAX_FOLDERS", 4)
     for values in ([0, 1, 2, 3], [4], [5], [6], [7]):
         changes = Changes(append={"a": ids(spark, *values)})
-        release = warehouse.publish_checked(warehouse.current(), changes)
+        release = warehouse.publish_changes(warehouse.current(), changes)
     assert (rows(release["a"]), release.n_rows("a")) == ([(n,) for n in range(8)], 8)
     assert sorted(release.tables["a"].rows_by_folder.values()) == [1, 3, 4]
     with pytest.raises(ValueError, match="Cannot append"):
         warehouse.write(release, Changes(append={"a": frame(spark, "id string", [])}))
 
 
+def negate(warehouse, *values):
+    flipped = F.when(F.col("id").isin(*values), -F.col("id")).otherwise(F.col("id"))
+    revision = Revision(ids(warehouse.spark, *values), lambda df: df.withColumn("id", flipped))
+    return warehouse.publish_changes(warehouse.current(), Changes(revise={"a": revision}))
+
+
+def test_a_revision_rewrites_only_the_files_that_hold_its_keys(spark, warehouse):
+    before = warehouse.replace_tables({"a": spark.range(0, 100, 1, 10)})
+    for values, n_rewritten in [((5, 7), 10), ((15, 95, 500), 20), ((6,), 10), ((500,), 0)]:
+        after = negate(warehouse, *values)
+        written, kept = after.written_since(before)
+        assert (written.n_rows("a"), kept.n_rows("a")) == (n_rewritten, 100 - n_rewritten)
+        before = after
+    expected = sorted((-n if n in (5, 6, 7, 15, 95) else n,) for n in range(100))
+    assert rows(warehouse.current()["a"]) == expected
+    assert rows(warehouse.release(1)["a"]) == [(n,) for n in range(100)]
+
+
+def test_expired_files_are_those_that_only_older_releases_read(spark, warehouse):
+    def files(*releases):
+        return {Path(path).name for release in releases for path in release["a"].inputFiles()}
+
+    first, second = (warehouse.replace_tables({"a": spark.range(0, 9, 1, 3)}) for _ in range(2))
+    third = negate(warehouse, 4)
+    warehouse.write(third, Changes(replace={"a": ids(spark, 1)}))
+    for keep, expected in [(3, set()), (2, files(first)), (1, files(first, second) - files(third))]:
+        assert {Path(path).name for path, _ in rows(warehouse.expired_files(keep))} == expected
+
+
 def test_the_slower_of_two_writers_is_refused(spark, warehouse):
     base = warehouse.current()
     warehouse.replace_table("a", ids(spark, 1))
     with pytest.raises(ConcurrentRelease):
-        warehouse.publish_checked(base, Changes(replace={"a": ids(spark, 2)}))
+        warehouse.publish_changes(base, Changes(replace={"a": ids(spark, 2)}))
 
 
 def test_declaring_tables_drops_none(spark, warehouse):

@@ -1,14 +1,17 @@
 """Reading, checking and staging workbooks. All of them are made up here, some broken on purpose."""
 
-import pyarrow as pa
+import re
+
 import pytest
 
 from leafledger.model.layouts import BED_INVENTORY, BRYOPHYTES, CITATIONS, SPECIMENS
 from leafledger.plans.staging import queries
+from leafledger.plans.staging.deliveries import stage_delivery
+from leafledger.plans.staging.jobs import BadWorkbook
 from leafledger.sources import xlsx
 from leafledger.sources.warehouse import Warehouse
-from tests.support.files import filled, workbook
-from tests.support.tables import at, deliver, rows
+from tests.support.files import filled, repacked, workbook
+from tests.support.tables import at, deliver, frame, rows
 
 SOUND = filled(SPECIMENS) | filled(CITATIONS) | filled(BED_INVENTORY)
 TREE = filled(SPECIMENS, {"species_raw": "Inga vera", "sector": "3.0"})
@@ -53,10 +56,7 @@ def folder(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("streamed", [False, True])
-def test_cells_are_read_as_stored(monkeypatch, streamed):
-    if streamed:
-        monkeypatch.setattr(xlsx, "_WHOLE_PART_BYTES", 0)
+def test_cells_are_read_as_stored():
     content = """
         <row r="2" hidden="1">
           <c r="A2"><v>3.0</v></c><c r="B2"><f>1+1</f><v>2</v></c>
@@ -72,9 +72,12 @@ def test_cells_are_read_as_stored(monkeypatch, streamed):
     assert xlsx.read_sheets(workbook({"R&D": content, "Empty": []})) == expected
 
 
-def test_a_lost_shared_string_shows_as_an_error():
-    content = '<row><c r="B7" t="s"><v>5</v></c></row>'
-    assert xlsx.read_sheets(workbook({"S": content})) == {"S": {7: {2: "#REF!"}}}
+def test_escapes_are_decoded_alike_wherever_text_is_stored():
+    typed, meant = "_x00E9__x2013__xD83C__xDF33_ _x005F_x0041_", "é–🌳 _x0041_"
+    cached = f'<row><c t="str"><f>x</f><v>{typed}</v></c></row>'
+    for shared in (True, False):
+        found = xlsx.read_sheets(workbook({"S": [[typed]], "F": cached}, shared=shared))
+        assert found == {"S": {1: {1: meant}}, "F": {1: {1: meant}}}
 
 
 def test_damage_is_noticed_in_sheets_that_are_not_asked_for():
@@ -82,17 +85,38 @@ def test_damage_is_noticed_in_sheets_that_are_not_asked_for():
         xlsx.read_sheets(workbook({"S": [["x"]], "T": "<row/><row>"}), ["S"])
 
 
-@pytest.mark.parametrize("sheets", [None, ["Livro"]])
-def test_large_files_are_streamed_into_the_same_pieces(monkeypatch, sheets):
-    def unpacked():
-        paths, _, _, contents = zip(*WORKBOOKS)
-        files = pa.record_batch({"file_path": list(paths), "content": list(contents)})
-        return pa.Table.from_batches(list(xlsx.unpack_batches([files], sheets))).to_pylist()
-
-    held_whole = unpacked()
-    for limit in ("_WHOLE_FILE_BYTES", "_WHOLE_PART_BYTES", "_ROWS_PER_BATCH"):
-        monkeypatch.setattr(xlsx, limit, 1)
-    assert unpacked() == held_whole
+def irregular_workbooks(padding):
+    def line(row_no, **texts):
+        cells = (f'<c r="{c}{row_no}" t="str"><v>{text}</v></c>' for c, text in texts.items())
+        return f'<row r="{row_no}">{"".join(cells)}</row>'
+
+    def with_trees(content):
+        return workbook(SOUND | {SPECIMENS.sheets[0]: content})
+
+    header = line(1, **dict(zip("ABCDEF", SPECIMENS.headers)))
+    tree = line(2, A="Fabaceae", B="Inga")
+    lost = '<row r="1"><c><v>1</v></c></row><row r="9"><c t="s"><v>9999</v></c></row>'
+    files = {
+        "row twice": [with_trees(header + line(2, A="Fabaceae") + line(2, B="Inga"))],
+        "header last": [with_trees(tree + header)],
+        "no namespace": [with_trees(header + tree), lambda _, xml: re.sub('xmlns=".*?"', "", xml)],
+        "lost string": [workbook(SOUND | TREE | {"Canteiro": lost})],
+        "no strings": [workbook(SOUND | TREE), lambda name, xml: None if "shared" in name else xml],
+    }
+    return [(name, "arboretum", at(1), repacked(*files[name], padding=padding)) for name in files]
+
+
+@pytest.mark.parametrize("padding", [0, 3 << 20])
+def test_irregular_files_are_judged_alike_at_any_size(spark, tmp_path, warehouse, padding):
+    for delivered in irregular_workbooks(padding):
+        deliver(tmp_path, "workbooks", [delivered])
+    problems = [(name, None, None, "unreadable") for name in ("lost string", "no strings")]
+    assert rows(queries.check_workbook_headers(spark, str(tmp_path))) == problems
+    staged = queries.stage_specimens(spark, str(tmp_path), warehouse.root)
+    assert rows(warehouse.current()["refused_workbooks"]) == problems
+    assert rows(staged, "source_file", "source_row", "family", "species_raw") == [
+        (name, 2, "Fabaceae", "Inga") for name in ("header last", "no namespace", "row twice")
+    ]
 
 
 @pytest.mark.parametrize("shared", [True, False])
@@ -101,7 +125,7 @@ def test_a_folder_of_files_makes_an_exact_round_trip(spark, tmp_path, warehouse,
     (tmp_path / "lote 1").mkdir()
     (tmp_path / "lote 1" / "Área 100%.xlsx").write_bytes(workbook({"S": grid}, shared=shared))
     (tmp_path / "broken.xlsx").write_bytes(workbook({"S": [["x"]], "T": "<row>"}))
-    (tmp_path / "empty.xlsx").touch()
+    (tmp_path / "lote 1" / "empty.xlsx").touch()
     cells = queries.read_workbook_cells(spark, str(tmp_path), warehouse.root)
     assert rows(cells.drop("file_path")) == [
         ("Área 100%.xlsx", "S", row_no, column_no, text)
@@ -143,7 +167,8 @@ def test_one_faulty_citation_sheet_refuses_all_three(spark, folder, tmp_path):
         ("a.xlsx", "Livro", 5, 2, None, "NA", "2.00"),
     ]
     release = Warehouse(spark, tmp_path).current()
-    assert rows(release.load_counts()) == [("refused_workbooks", 8), ("staging_citations", 2)]
+    # The two unreadable files of other kinds are not even opened.
+    assert rows(release.load_counts()) == [("refused_workbooks", 6), ("staging_citations", 2)]
     assert release["staging_citations"].first().loaded_at is not None
 
 
@@ -172,3 +197,37 @@ def test_dropped_columns_are_counted(spark, folder):
         ("Livro", "Nota", 2, 1, 1),
         ("Livro", "Quant", 1, 1, 0),
     ]
+
+
+def test_a_delivery_is_staged_whole_or_not_at_all(spark, tmp_path, warehouse):
+    sound, bedless = workbook(SOUND | TREE), workbook(TREE | filled(CITATIONS))
+    delivered = [
+        ("a.xlsx", 1, sound, "", "superseded"),
+        ("in/jan/a.xlsx", 2, sound, "in/jan", "staged"),
+        ("in/mar/a.xlsx", 3, sound, "in/mar", "held_back"),
+        ("in/mar/b.xlsx", 3, bedless, "in/mar", "bad"),
+        ("in/mar/late/c.xlsx", 3, sound, "in/mar/late", "staged"),
+        ("in/null.xlsx", 3, None, "in", "bad"),
+    ]
+    deliver(tmp_path, "workbooks", [(p, "arboretum", at(h), data) for p, h, data, *_ in delivered])
+    assert rows(queries.stage_whole_deliveries(spark, str(tmp_path), warehouse.root)) == [
+        (path, folder, outcome, 0, 0, int(outcome == "staged"))
+        for path, _, _, folder, outcome in delivered
+    ]
+    refused = rows(warehouse.current()["refused_deliveries"], "delivery", "problem")
+    assert refused == [("in", "unreadable"), ("in/mar", "missing_sheet")]
+
+
+def test_one_bad_workbook_stops_its_delivery_and_keeps_what_was_staged(spark, warehouse):
+    def stage(hour, **contents):
+        files = [(f"{hour}/{name}", "arboretum", at(hour), data) for name, data in contents.items()]
+        return stage_delivery(warehouse, frame(spark, "workbooks", files))
+
+    inga = workbook(SOUND | TREE)
+    ficus = workbook(SOUND | filled(SPECIMENS, {"species_raw": "Ficus"}))
+    first = stage(1, a=inga, b=inga)
+    with pytest.raises(BadWorkbook, match="2/c unreadable"):
+        stage(2, a=ficus, c=b"junk")
+    assert warehouse.current().number == first.number
+    staged = stage(3, a=ficus)["staging_specimens"]
+    assert rows(staged, "source_file", "species_raw") == [("a", "Ficus"), ("b", "Inga vera")]
