@@ -55,9 +55,12 @@ def truncate(number: Column) -> Column:
 
 
 def round_to_integer(text: ColumnOrName) -> Column:
-    """Read any number as a 64-bit integer, rounding half away from zero; else null."""
-    number = _shaped(text, _DECIMAL).cast("double")
-    return F.coalesce(parse_integer(text), truncate(F.round(number)))
+    """Round any number as typed, half away from zero, to a 64-bit integer; else null."""
+    number = _shaped(text, _DECIMAL)
+    # The double only screens out exponents that a decimal would take very long to apply.
+    size = F.abs(number.cast("double"))
+    exact = number.try_cast("decimal(38, 0)").try_cast("bigint")
+    return F.when(size < 0.1, F.lit(0)).when(size < 1e19, exact)
 
 
 def refuse(label: str, expected: str, value: ColumnOrName) -> Column:

@@ -52,13 +52,14 @@ ENDEMISM = {
 MISTYPED_HEIGHTS = (15124, 15125)
 
 # Field shorthand in remarks, in the order of application. Only ASCII characters make up a word.
+_SPACE = r"[\t\n\f\r ]"
 REMARK_RULES = (
     Rewrite(r"poste de cimento", "cimento"),
-    Rewrite(r"cimento de placa[^;]*pau[\s-]?brasil", "cimento"),
-    Rewrite(r"acro\s*\[\s*fotos\s*\]", "acro"),
+    Rewrite(rf"cimento de placa[^;]*pau(?:{_SPACE}|-)?brasil", "cimento"),
+    Rewrite(rf"acro{_SPACE}*\[{_SPACE}*fotos{_SPACE}*\]", "acro"),
     Rewrite(r"(?<!\w)acro(?!\w)", "acrocárpico"),
     Rewrite(r"(?<!\w)pleuro(?!\w)", "pleurocárpico"),
-    Rewrite(r"(?<!\w)c\s*+(?:[./]\s*+)?esp(?!\w)", "com esporófito"),
+    Rewrite(rf"(?<!\w)c{_SPACE}*+(?:[./]{_SPACE}*+)?esp(?!\w)", "com esporófito"),
 )
 
 # The first footnote mark after plot 4 is not part of its code.

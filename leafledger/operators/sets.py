@@ -15,17 +15,20 @@ from leafledger.runtime import deal, materialize
 # With 16 bands of 5 hashes, 99.8% of the pairs at similarity 0.8 meet, and 0.5% of those at 0.2.
 _BANDS = 16
 _HASHES_PER_BAND = 5
+_MIN_THRESHOLD = 0.8
 _CHUNK_ITEMS = 1_000
 
 
 def similar_sets(members: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Find the pairs of sets whose Jaccard similarity reaches a threshold of about 0.8 or more.
+    """Find the pairs of sets whose Jaccard similarity reaches a threshold of 0.8 or more.
 
     ``members`` has two columns, a set's name and one of its items; repeats are fine. The result
     has ``a`` < ``b`` with the exact ``n_shared`` and ``similarity``. Candidates come from MinHash
     bands, so equal sets are always found and others almost always. Equal sets are compared
     through one stand-in, and are paired up only in the result.
     """
+    if threshold < _MIN_THRESHOLD:
+        raise ValueError(f"The bands would miss pairs below a similarity of {_MIN_THRESHOLD}.")
     members = members.toDF("name", "item")
     buckets = materialize(_shared_buckets(members), "buckets")
     suspects = buckets.selectExpr("name", "true AS _suspect").distinct()

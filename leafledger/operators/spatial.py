@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leafledger.frames import with_expressions
 from leafledger.functions.geometry import contains_point
+from leafledger.operators.joins import tiled_join
+from leafledger.runtime import materialize
 
 # Cells are powers of two degrees wide, from about a metre up to the whole globe.
 _FINEST_LEVEL = -17
@@ -16,8 +19,9 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
     """Join the rows with a ``point`` to the rows whose ``rings`` contain it.
 
     Each polygon is filed under the four cells at most that it touches, in the finest grid whose
-    cells are as large as it is. A point looks in its one cell of every grid. Coordinates are
-    degrees, so a polygon that is wider than the globe contains nothing.
+    cells are as large as it is. A point looks in its one cell of each grid that is in use, and the
+    points of a crowded cell are dealt to several tasks. Coordinates are degrees, so a polygon that
+    is wider than the globe contains nothing.
     """
     bounds = {
         f"_{end}_{axis}": f"array_{end}(flatten(rings).{axis})"
@@ -28,9 +32,9 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
     level = f"int(least(greatest(ceil(log2({extent})), {_FINEST_LEVEL}), {_COARSEST_LEVEL}))"
     filed = with_expressions(with_expressions(polygons, **bounds), _level=level)
     filed = filed.where(f"{extent} <= pow(2, {_COARSEST_LEVEL})")
-    probes = with_expressions(
-        points, _level=f"explode(sequence({_FINEST_LEVEL}, {_COARSEST_LEVEL}))"
-    )
+    filed = materialize(filed, "polygons")
+    levels = filed.agg(F.collect_set("_level")).first()[0]
+    probes = points.withColumn("_level", F.explode(F.lit(levels).cast("array<int>")))
     for axis in "xy":
         low, high, own = (
             f"floor({value} / pow(2, _level))"
@@ -39,4 +43,5 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
         filed = with_expressions(filed, **{f"_cell_{axis}": f"explode(sequence({low}, {high}))"})
         probes = with_expressions(probes, **{f"_cell_{axis}": own})
     cell = ["_level", "_cell_x", "_cell_y"]
-    return probes.join(filed, cell).where(contains_point("rings", "point")).drop(*cell, *bounds)
+    met = tiled_join(probes, filed, cell)
+    return met.where(contains_point("rings", "point")).drop(*cell, *bounds)

@@ -8,7 +8,8 @@ WITH cells AS (
 ), judged AS (
     SELECT *, row_number() OVER (ORDER BY source_file, sheet_order, source_row) AS place,
            if(regexp_full_match(digits, '[+-]?[0-9]+'), try_cast(digits AS BIGINT), NULL) AS whole,
-           coalesce(whole, try_cast(round(number) AS BIGINT)) AS rounded,
+           CASE WHEN abs(number) < 0.1 THEN 0
+                WHEN abs(number) < 1e19 THEN try_cast(try_cast(digits AS DECIMAL(38, 0)) AS BIGINT) END AS rounded,
            CASE WHEN regexp_full_match(coalesce(typed_number, ''), '$space*') THEN 'blank'
                 WHEN whole IS NOT NULL THEN 'whole'
                 WHEN rounded IS NOT NULL THEN 'rounded'

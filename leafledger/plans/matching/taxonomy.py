@@ -20,6 +20,8 @@ _COMMONEST = "min_by(author, struct(-n_rows, author)) AS commonest_author"
 _LETTERS_PER_TYPO = 5
 # Anything shorter, such as 'L.', is an author in its own right.
 _MIN_ABBREVIATION = 3
+# 'f.' or 'fil.' after a name stands for filius: the son, who is another botanist.
+_SON = r"(?<=\p{L})[.\s]++f(?:il(?:ius)?)?(?!\p{L})"
 
 
 def author_variant_report(species: DataFrame) -> DataFrame:
@@ -43,6 +45,7 @@ def classify_author_variants(species: DataFrame) -> DataFrame:
 
     The ``variant`` is 'punctuation' (spacing, punctuation or case only), 'incomplete' (one lacks
     authors or initials of the other, or abbreviates it), 'typo' or, failing those, 'conflict'.
+    A father and his son conflict, and so do the same authors in another order.
     """
     spellings = materialize(species, "spellings")
     usual = spellings.groupBy(*_NAME).agg(F.expr(_COMMONEST))
@@ -50,15 +53,19 @@ def classify_author_variants(species: DataFrame) -> DataFrame:
     return others.withColumn("variant", _variant("author", "commonest_author"))
 
 
-def _variant(*authors: str) -> Column:
-    one, other = (F.lower(letters_and_numbers(author)) for author in authors)
-    words = [F.regexp_extract_all(F.lower(a), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0) for a in authors]
-    lacks_words = F.least(*(F.size(F.array_except(a, b)) for a, b in (words, words[::-1]))) == 0
+def _variant(*typed: str) -> Column:
+    authors = [F.lower(F.regexp_replace(author, _SON, "filius")) for author in typed]
+    one, other = map(letters_and_numbers, authors)
+    words = [F.regexp_extract_all(author, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0) for author in authors]
+    # An intersection keeps the order of its first array.
+    within = [F.array_intersect(a, b) == F.array_distinct(b) for a, b in (words, words[::-1])]
+    lacks_words = within[0] | within[1]
     allowed_edits = F.least(
         F.lit(2), F.greatest(F.length(one), F.length(other)) / _LETTERS_PER_TYPO
     )
     is_long_enough = F.least(F.length(one), F.length(other)) >= _MIN_ABBREVIATION
-    abbreviates = is_long_enough & (one.startswith(other) | other.startswith(one))
+    same_generation = one.contains("filius") == other.contains("filius")
+    abbreviates = is_long_enough & same_generation & (one.startswith(other) | other.startswith(one))
     return (
         F.when(one == other, "punctuation")
         .when(lacks_words, "incomplete")

@@ -1,9 +1,11 @@
-"""The rows that an audit lists are as many as it counts."""
+"""The rows that an audit lists are as many as it counts, and seeded faults are found."""
 
 import pytest
 
-from leafledger.plans.audits import queries
-from tests.support.tables import rows
+from leafledger.plans.audits import guarantees, queries
+from leafledger.plans.loading.integration import integrate_folder
+from leafledger.sources.warehouse import Changes
+from tests.support.tables import deliver, rows, sheet
 
 
 @pytest.mark.parametrize(
@@ -33,3 +35,58 @@ def test_offenders_are_published_with_the_summary(
     ).selectExpr(name, f"{n_rows} AS n").where("n > 0")
     listed = rows(warehouse.current()[listing].groupBy("check_name").count())
     assert listed and listed == rows(summary)
+
+
+@pytest.fixture(scope="module")
+def sound(spark, odd_dir):
+    return integrate_folder(spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def faulty(sound):
+    """The same store, as left by an integration that loses its first occurrence."""
+    lost = Changes(replace={"occurrence": sound["occurrence"].where("id > 1")})
+    return sound.warehouse.write(sound, lost)
+
+
+def test_a_lost_row_unbalances_its_file_and_breaks_a_key(spark, odd_dir, faulty, monkeypatch):
+    monkeypatch.setattr(queries, "integrate_folder", lambda *arguments: faulty)
+    unbalanced = queries.audit_row_conservation(spark, odd_dir).where("NOT balanced")
+    missing = unbalanced.selectExpr(
+        "source", "source_file IS NULL", "n_staged - n_facts - n_rejected"
+    )
+    assert rows(missing) == [("bryophytes", False, 1), ("bryophytes", True, 1)]
+    findings = rows(queries.audit_integrated_store(spark, odd_dir))
+    assert ("keys", "occurrence_bryophyte.id", 1) in findings
+
+
+def test_a_second_run_that_differs_is_reported(spark, odd_dir, sound, faulty, monkeypatch):
+    roots = []
+
+    def integrate(warehouse, *arguments):
+        roots.append(warehouse.root)
+        return sound if roots.count(warehouse.root) == 1 else faulty
+
+    monkeypatch.setattr(guarantees, "integrate_sources", integrate)
+    report = queries.audit_idempotence(spark, odd_dir)
+    report = rows(report, "table_name", "rerun_differences", "reorder_differences")
+    assert [row for row in report if any(row[1:])] == [("occurrence", 1, 0)]
+
+
+def test_a_restart_that_loses_an_id_is_reported(spark, odd_dir, sound, faulty, monkeypatch):
+    def integrate(*arguments, resume=False):
+        return faulty if resume else sound
+
+    monkeypatch.setattr(guarantees, "integrate_sources", integrate)
+    monkeypatch.setattr(guarantees, "_StoppingWarehouse", lambda spark: sound.warehouse)
+    report = queries.resume_integration(spark, odd_dir)
+    assert rows(report.where("ids_lost > 0"), "table_name", "ids_lost") == [("occurrence", 1)]
+
+
+def test_fingerprints_tell_a_renamed_copy_from_an_edited_one(spark, tmp_path):
+    trees = [{"species_raw": "Inga vera"}, {"species_raw": "Ficus"}]
+    edited = [trees[0], trees[1] | {"sector": ""}]
+    deliver(tmp_path, "specimen_rows", sheet(trees, "a") + sheet(trees, "b") + sheet(edited, "c"))
+    found = rows(queries.table_fingerprints(spark, str(tmp_path)))
+    original, copy, changed = (row[2:] for row in found)
+    assert original == copy != changed

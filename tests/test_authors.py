@@ -13,6 +13,12 @@ def test_each_rarer_spelling_is_compared_with_the_commonest(spark):
         ("Willdenow", "Willd."): "incomplete",
         ("L.", "DC."): "conflict",
         ("L.", "Lam."): "conflict",
+        ("L.", "L.f."): "conflict",
+        ("Hook.", "Hook.f."): "conflict",
+        ("Hook.f.", "Hook. f"): "punctuation",
+        ("Hook.f. & Thomson", "Hook.f."): "incomplete",
+        ("J.F.Gmel.", "Gmel."): "incomplete",
+        ("(L.) DC.", "(DC.) L."): "conflict",
         ("Sm.", "Sw."): "conflict",
     }
     species = [("Inga", "sola", None, "L.", 1)]

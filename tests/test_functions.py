@@ -78,6 +78,8 @@ def test_measurements_take_a_comma_and_skip_known_errors(spark):
 def test_rounding_goes_away_from_zero_and_stays_within_64_bits(spark):
     largest = 2**63 - 1
     cases = {"2.5": 3, "-2.5": -3, str(largest): largest, str(largest + 1): None, "-1e30": None}
+    cases |= {"9007199254740993.0": 2**53 + 1, f"{largest}.0": largest, f"{largest}.5": None}
+    cases |= {"0.49999999999999999999": 0, "25e-1": 3, "1e-999999999": 0, "1e999999999": None}
     check(spark, numbers.round_to_integer, cases)
 
 

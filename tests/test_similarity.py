@@ -123,3 +123,8 @@ def test_a_giant_group_is_not_paired_up(spark):
     giant = spark.range(100_000).selectExpr("-1L AS g", "id")
     small = spark.range(100_000).selectExpr("id div 2 AS g", "id")
     assert recurring_pairs(giant.union(small)).count() == 50_000
+
+
+def test_a_threshold_that_the_bands_cannot_serve_is_refused(spark):
+    with pytest.raises(ValueError, match="would miss pairs"):
+        similar_sets(frame(spark, "name string, item string", []), 0.5)
