@@ -17,7 +17,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.frames import as_column
@@ -45,7 +45,7 @@ def exact_duplicates(
     fan_in: int = 4,
     run_rows: int = 500_000,
 ) -> DataFrame:
-    """Give each row ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``text_hash``.
+    """Give each row ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and hashes of its text.
 
     Texts are equal if they are identical without the ``ignored`` characters. Of equal texts, the
     longest as written stays, then the smallest id. Entries with one digest are merged only after
@@ -75,14 +75,14 @@ def exact_duplicates(
 def drop_exact_duplicates(
     docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **options
 ) -> DataFrame:
-    """Keep the one row of each text that `exact_duplicates` picks, with its columns as they were."""
+    """Keep the row of each text that `exact_duplicates` picks, with its columns as they were."""
     verdicts = exact_duplicates(docs, id_column=id_column, text_column=text_column, **options)
     return keep_rows(docs, verdicts, id_column, text_column)
 
 
 def _digests(docs: DataFrame, id_column: str, text_column: str, ignored: str) -> DataFrame:
-    texts = docs.select(as_column(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))
-    bare: Column = F.col("text")
+    texts = docs.select(as_column(id_column), text_or_empty(text_column)).toDF("doc_id", "text")
+    bare = F.col("text")
     for character in ignored:
         bare = F.replace(bare, F.lit(character))
     return texts.withColumn("bare", bare.cast("binary")).select(

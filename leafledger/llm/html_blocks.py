@@ -99,7 +99,8 @@ class _BlockReader(HTMLParser):
             self.end_block()
         elif tag not in _VOID:
             is_block = tag not in _INLINE and tag not in _INVISIBLE
-            if is_block and (not self._open[-1].invisible or self._open[-1].tag in ("p", *_ENDED_BY)):
+            inner = self._open[-1]
+            if is_block and (not inner.invisible or inner.tag in ("p", *_ENDED_BY)):
                 self.end_block()
                 self._close_implied(tag)
             self._open.append(self._place_of(tag, dict(attrs), is_block))

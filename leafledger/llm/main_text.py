@@ -60,8 +60,8 @@ def extract_main_text(
     pages = pages.select(as_column(id_column), as_column(url_column), text_or_empty(html_column))
     pages = pages.toDF("page_id", "url", "html")
     pages = pages.withColumn("host", F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1))
-    n_cohorts = f"ceil(greatest(count(1) / {cohort_pages}, sum(octet_length(html)) / {cohort_bytes}))"
-    large = pages.groupBy("host").agg(F.expr(f"{n_cohorts} AS n_cohorts")).where("n_cohorts > 1")
+    fill = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
+    large = pages.groupBy("host").agg(F.ceil(fill).alias("n_cohorts")).where("n_cohorts > 1")
     pages = lookup(pages, large, ["host"], ["page_id", "url"])
     cohort = F.expr("pmod(xxhash64(page_id, url, html), coalesce(n_cohorts, 1))")
     schema = StructType([*pages.select("page_id", "url").schema, StructField("text", StringType())])

@@ -1,4 +1,4 @@
-"""Pair merging: join the adjacent pair of lowest rank, the leftmost of equals, while there is one."""
+"""Pair merging: keep joining the adjacent pair of lowest rank, the leftmost of equals."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ _SHORT_BYTES = 128
 
 
 class PairMerger:
-    """Merge rules: the id of each byte, the rank of each pair of ids, and the id each rank makes."""
+    """Merges by the id of each byte, the rank of each pair of ids, and the id each rank makes."""
 
     def __init__(
         self, byte_ids: Sequence[int], ranks: Mapping[tuple[int, int], int], made: Sequence[int]

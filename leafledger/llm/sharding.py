@@ -1,4 +1,4 @@
-"""Shards that each match the corpus' mixture of sources, by proportional stratified interleaving."""
+"""Shards that each match the mixture of sources, by proportional stratified interleaving."""
 
 from __future__ import annotations
 

@@ -50,7 +50,7 @@ _TOWARDS_TOXIC = np.array([-1.0, 1.0])
 
 
 class ToxicityModel(NamedTuple):
-    """Subword ``embeddings``, and the ``weights`` and ``bias`` of the softmax over (clean, toxic)."""
+    """Subword ``embeddings``, and the ``weights`` and ``bias`` of a (clean, toxic) softmax."""
 
     embeddings: np.ndarray
     weights: np.ndarray

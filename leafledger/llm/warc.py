@@ -22,8 +22,10 @@ from leafledger.llm import warc_files
 from leafledger.llm.columns import text_or_empty
 from leafledger.operators.joins import lookup
 from leafledger.runtime import literal_path, materialize, task_count
+from leafledger.sources.folders import locate
 
-_INDEX = "archive string, offset bigint, length bigint, record_id string, record_type string, url string"
+_INDEX = """archive string, offset bigint, length bigint,
+            record_id string, record_type string, url string"""
 _INDEX_SUFFIX = ".index.jsonl"
 _REPORT = pa.schema(
     dict.fromkeys(["source", "archive", "index"], pa.string())
@@ -41,15 +43,16 @@ _RECORD = pa.schema(
 _STRETCH_BYTES = 1 << 20
 # About how many times larger an archive is than its index.
 _ARCHIVE_PER_INDEX = 10
+# The 32 digits as `conv` writes them, and as RFC 4648 does.
+_SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
 def sha1_base32(payload: Column) -> Column:
-    """Digest bytes as WARC files do. Each 40 bits of the SHA-1 are eight letters of RFC 4648."""
+    """Digest bytes as WARC files do. Each 40 bits of the SHA-1 are eight digits."""
     fifths = F.regexp_extract_all(F.sha1(payload), F.lit(".{10}"), 0)
     digits = F.transform(fifths, lambda bits: F.lpad(F.conv(bits, 16, 32), 8, "0"))
-    return F.translate(
-        F.array_join(digits, ""), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-    )
+    return F.translate(F.array_join(digits, ""), _SPARK_DIGITS, _BASE32_DIGITS)
 
 
 def write_archives(
@@ -173,7 +176,7 @@ def _fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     places = (place for batch in batches for place in batch.to_pylist())
     records, size = [], 0
     for archive, in_archive in groupby(places, itemgetter("archive")):
-        store, path = warc_files.locate(archive)
+        store, path = locate(archive)
         with store.open_input_file(path) as file:
             for place in in_archive:
                 member = file.read_at(place["length"], place["offset"])

@@ -10,9 +10,8 @@ import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any, BinaryIO
-from urllib.parse import urlsplit
 
-from pyarrow import fs
+from leafledger.sources.folders import locate
 
 RECORD_END = b"\r\n\r\n"
 _MAX_LINE_BYTES = 16 << 20
@@ -24,16 +23,6 @@ class DamagedArchive(ValueError):
     """The bytes of a file are not whole WARC records in gzip."""
 
 
-def locate(location: str) -> tuple[fs.FileSystem, str]:
-    """Open the file system of a location as Hadoop writes it, in which ``%`` is no escape."""
-    scheme, authority = urlsplit(location)[:2]
-    path = location.removeprefix(f"{scheme}:").removeprefix(f"//{authority}")
-    if scheme in ("", "file"):
-        return fs.LocalFileSystem(), path
-    store, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return store, root.rstrip("/") + path
-
-
 def parse_fields(head: bytes) -> dict[str, str]:
     """Read the named fields under a first line, with names in lower case."""
     text = head.decode(errors="replace").replace("\r\n", "\n")

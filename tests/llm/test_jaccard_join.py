@@ -71,10 +71,12 @@ def test_the_join_lists_every_link_between_classes_once(spark):
 
 
 def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
-    verified, verify = [], module._Search.verify
-    monkeypatch.setattr(
-        module._Search, "verify", lambda self, pairs: verified.extend(rows(pairs)) or verify(self, pairs)
-    )
+    def noting(search, pairs, verify=module._Search.verify):
+        verified.extend(rows(pairs))
+        return verify(search, pairs)
+
+    verified = []
+    monkeypatch.setattr(module._Search, "verify", noting)
     texts = [f"{prose(0, 200)} mirror {n}" for n in range(3_000)] + [prose(1, 50)] * 1_500
     found = jaccard_components(documents(spark, texts))
     assert by_id(found, "component_id") == [0] * 3_000 + [3_000] * 1_500

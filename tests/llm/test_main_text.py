@@ -25,7 +25,8 @@ def site(pages):
 
 def unmarked_page(n, paragraphs):
     """Lay out an article in a template whose markup gives nothing away."""
-    return f"""<div class=a><div>Home</div><div>Shop</div></div><div class=b>{prose(-1 - n % 5, 12)}</div>
+    return f"""<div class=a><div>Home</div><div>Shop</div></div>
+        <div class=b>{prose(-1 - n % 5, 12)}</div>
         <div class=c>{"".join(f"<p>{text}" for text in paragraphs)}</div>
         <div class=d>Tell a friend</div><div class=e>{NOTICE}, visitor {n}</div>"""
 
@@ -65,7 +66,8 @@ def test_a_site_of_near_copies_keeps_its_article():
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<p>a&amp;b &lt;i&gt;\n &#233;&nbsp;&#x41;<p>un<b>bro</b>ken<br>on", "a&b <i> é A\n\nunbroken on"),
+        ("<p>a&amp;b &lt;i&gt;\n &#233;&nbsp;&#x41;", "a&b <i> é A"),
+        ("<p>un<b>bro</b>ken<br>on<p>next", "unbroken on\n\nnext"),
         ('<title>t</title><style>p{}</style><script>x="</p>"</script><!-- <p>no -->yes', "yes"),
         ("<header>top</header><nav>menu</nav>body<aside>side</aside><footer>foot", "body"),
         ("<div id=cookieBar>no</div><p>yes<div class='user-comments'><p>no</div>too", "yes\n\ntoo"),
@@ -73,7 +75,7 @@ def test_a_site_of_near_copies_keeps_its_article():
         ("<p>yes<form><label>Name</label><input><button>Send</button></form>", "yes"),
         ("<form><h1>Title</h1><p>All in one form</form>", "Title\n\nAll in one form"),
         ("<ul><li><a>One</a><li><a>Two</a></ul><p>See <a>this</a> page", "See this page"),
-        ("<p>Elsewhere<article><header><h1>Title</h1></header><ul><li>a<li>b</ul></article>", "Title\n\na\n\nb"),
+        ("<p>no<article><header><h1>Title</h1></header><ul><li>a<li>b</ul>", "Title\n\na\n\nb"),
         ("<article class='post comments-open'><p>yes</article>", "yes"),
         ("<div class='content sidebar-left'><main><p>yes</main><p>no</div>", "yes"),
         ("<main><p>yes<div id=comments><article><p>no</article></div></main>", "yes"),

@@ -29,8 +29,9 @@ def brute_force(text):
 
 def test_base_spans_match_brute_force(spark, small_dir, tmp_path):
     chance = random.Random(0)
-    pieces = ["token=", "Secret", "API_KEY': '", "paſſwd=", " ", ": ", "AKIA", "Q7W2E9R", "0f9e8d7c"]
-    texts = ["".join(chance.choices([*pieces, "😀", "\n"], k=25)) for _ in range(400)]
+    pieces = ["token=", "Secret", "API_KEY': '", "paſſwd=", " ", ": ", "AKIA", "Q7W2E9R"]
+    pieces += ["0f9e8d7c", "😀", "\n"]
+    texts = ["".join(chance.choices(pieces, k=25)) for _ in range(400)]
     texts += [*ODD_TEXTS, LONG_TEXT + " token=0f9e8d7c6b5a49382716", "0f9e8d7c6b5a4938 " * 20_000]
     texts += [row["text"] for row in read_records(small_dir, "documents")]
     ids = range(len(texts))
@@ -56,7 +57,8 @@ def test_owners_separate_examples_from_live_credentials(spark, like_a_cluster):
     found = scan_secrets(docs, owner_column="org", repository_column="repo")
     assert found.count() == len(records)
     found = found.selectExpr("doc_id", "inline(findings)").distinct()
-    assert rows(found, "doc_id", "kind", "value_start", "n_owners", "n_repositories", "verdict") == [
+    columns = "doc_id", "kind", "value_start", "n_owners", "n_repositories", "verdict"
+    assert rows(found, *columns) == [
         (None, "opaque", 0, 1, 1, "live"),
         (0, "assign", 9, 50, 600, "example"),
         (1, "assign", 9, 1, 20, "live"),

@@ -33,8 +33,8 @@ def normalize(spark, folder, files):
 
 def test_every_record_becomes_a_member_that_inflates_alone(spark, tmp_path):
     whole = b"".join(RECORDS)
-    files = {"one": gzip.compress(whole), "cut": gzip.compress(whole[:99]) + gzip.compress(whole[99:])}
-    report = normalize(spark, tmp_path, files)
+    cut_within_a_record = gzip.compress(whole[:99]) + gzip.compress(whole[99:])
+    report = normalize(spark, tmp_path, {"one": gzip.compress(whole), "two": cut_within_a_record})
     index = read_index(spark, f"{tmp_path}/out")
     for file in report.values():
         content = Path(file.archive).read_bytes()
