@@ -55,23 +55,23 @@ def text_hash(text: ColumnOrName) -> Column:
 def keep_rows(docs: DataFrame, verdicts: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Apply one verdict (``doc_id``, ``text_hash``, ``kept``) per row of ``docs``.
 
-    Only the rows that go are listed. The list is written first, so Spark knows its size and
-    leaves the texts unshuffled if it can be broadcast. Of rows alike in id and text of which
-    some go and some stay, one stays.
+    Only the ids of rows that go are listed. The list is written first, so Spark knows its size and
+    leaves the texts unshuffled if it can be broadcast. Rows that share an id but not a verdict are
+    told apart by their text; if that is the same too, one of them stays.
     """
-    tallies = verdicts.groupBy("doc_id", "text_hash").agg(
-        F.expr("every(kept) AS all_stay"), F.expr("any(kept) AS one_stays")
+    tallies = verdicts.groupBy("doc_id").agg(
+        F.expr("every(kept) AS all_stay"), F.expr("any(kept) AS some_stay")
     )
     going, seen = materialize_observed(
-        tallies.where("NOT all_stay"), "dropped", F.expr("count_if(one_stays) AS n_repeated")
+        tallies.where("NOT all_stay"), "dropped", F.expr("any(some_stay) AS has_mixed_ids")
     )
     row = F.col("row")
-    rows = docs.select(F.struct("*").alias("row")).withColumns(
-        {"id": row[id_column], "hash": text_hash(row[text_column])}
-    )
-    listed = F.expr("id <=> doc_id AND hash = text_hash")
-    kept = rows.join(going, listed, "anti")
-    if seen["n_repeated"]:
-        repeated = rows.join(going.where("one_stays"), listed, "semi")
-        kept = kept.union(repeated.dropDuplicates(["id", "hash"]))
+    rows = docs.select(F.struct("*").alias("row")).withColumn("id", row[id_column])
+    is_listed = F.expr("id <=> doc_id")
+    kept = rows.join(going, is_listed, "anti")
+    if seen["has_mixed_ids"]:
+        mixed = rows.join(going.where("some_stay"), is_listed, "semi")
+        mixed = mixed.withColumn("hash", text_hash(row[text_column])).dropDuplicates(["id", "hash"])
+        staying = mixed.join(verdicts.where("kept"), is_listed & F.expr("hash = text_hash"), "semi")
+        kept = kept.unionByName(staying.drop("hash"))
     return kept.select("row.*")
