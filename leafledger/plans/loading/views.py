@@ -102,6 +102,13 @@ def occurrence_view(store: Tables) -> DataFrame:
     )
 
 
+def tree_view(store: Tables) -> DataFrame:
+    """Give every living tree, by ``id``, its species by name and its details."""
+    trees = store["occurrence"].select("id", "id_species").join(store["occurrence_arboretum"], "id")
+    names = [_by_id(store, name, f"name AS {name}") for name in ("sector", "reproductive_status")]
+    return resolve_foreign_keys(trees, [*names, _species_names(store)], ["id"])
+
+
 def field_study_view(store: Tables) -> DataFrame:
     """List the measured trees and the flower visits together, by ``source``."""
     trees = store["occurrence"].join(store["tree_measurement"], "id")

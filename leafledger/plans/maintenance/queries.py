@@ -17,8 +17,9 @@ from leafledger.model.store import staging_table
 from leafledger.operators.merge import upsert_by_key
 from leafledger.operators.ordered import number_rows
 from leafledger.plans.cleaning.trees import clean_specimens, tidy_specimens
-from leafledger.plans.loading import taxa
+from leafledger.plans.loading import kinds, taxa
 from leafledger.plans.loading.changes import publish_load
+from leafledger.plans.loading.records import load_records
 from leafledger.plans.maintenance import edits, migration, realign, repair
 from leafledger.runtime import materialize, scratch_folder
 from leafledger.sources.exports import write_delimited
@@ -85,6 +86,16 @@ def realign_shifted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return realign.realign_shifted_rows(staged, ids, feed)
 
 
+def load_resent_sheets(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the specimens and then the resent sheets, in which the trees keep their ids."""
+    staged, resent = read_inputs(spark, data_dir, "specimen_rows", "resent_specimens")
+    warehouse = Warehouse(spark, root)
+    if not warehouse.current().n_rows("occurrence"):
+        load_records(warehouse, {kinds.SPECIMENS: clean_specimens(staged)})
+    store = realign.load_resent_sheets(warehouse, clean_specimens(resent))
+    return realign.resent_trees(store, resent)
+
+
 def _stored_taxa_and_mentions(spark: SparkSession, data_dir: str) -> tuple[dict, DataFrame]:
     stored, staged = read_inputs(spark, data_dir, "stored_taxa", "specimen_rows")
     return taxonomy_tables(stored), taxa.tree_mentions(tidy_specimens(staged))

@@ -7,17 +7,27 @@ cells changed as well. Each row has a handful of candidates, so the work stays l
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.frames import stack
-from leafledger.model.columns import POSITION, SHEET
+from leafledger.frames import Tables, stack, with_expressions
+from leafledger.model.columns import ORIGIN, POSITION, SHEET
+from leafledger.model.store import HAS_ORIGIN
 from leafledger.operators.facts import assign_fact_ids
+from leafledger.operators.joins import lookup
 from leafledger.operators.merge import latest_per_key
-from leafledger.operators.ordered import Running, scan, split_points
+from leafledger.operators.ordered import Record, Running, scan, split_points
 from leafledger.plans.cleaning.trees import clean_specimens
+from leafledger.plans.loading.changes import run_load, upserts
+from leafledger.plans.loading.kinds import SPECIMENS
+from leafledger.plans.loading.records import load_records
+from leafledger.plans.loading.views import tree_view
 from leafledger.plans.maintenance.edits import latest_edits
 from leafledger.runtime import materialize
+from leafledger.sources.warehouse import Changes, Release, Warehouse
 
 # How much an equal cell says about being the same tree, and how much it takes to believe so.
 _EVIDENCE = {
@@ -31,6 +41,11 @@ _EVIDENCE = {
 _IN_STEP_WITH_NEIGHBOURS = 2
 _ENOUGH_EVIDENCE = 4
 
+_MOVEMENT = """CASE WHEN source_row IS NULL THEN 'gone'
+                    WHEN previous_row IS NULL THEN 'new'
+                    WHEN previous_row = source_row THEN 'stayed'
+                    ELSE 'moved' END AS movement"""
+
 
 def realign_shifted_rows(staged: DataFrame, ids: DataFrame, edits: DataFrame) -> DataFrame:
     """Carry the ``id`` of each staged position over to the row in which edits have left its tree.
@@ -51,27 +66,70 @@ def realign_shifted_rows(staged: DataFrame, ids: DataFrame, edits: DataFrame) ->
     splits = split_points(ids, POSITION)
     now = assign_fact_ids(known, now, [*SHEET, "origin"], POSITION, splits=splits).rows
     gone = before.join(now, "id", "anti")
-    movement = """CASE WHEN source_row IS NULL THEN 'gone'
-                       WHEN previous_row IS NULL THEN 'new'
-                       WHEN previous_row = source_row THEN 'stayed'
-                       ELSE 'moved' END AS movement"""
-    return stack([now, gone]).selectExpr("id", *POSITION, "previous_row", movement)
+    return stack([now, gone]).selectExpr("id", *POSITION, "previous_row", _MOVEMENT)
 
 
-def _edited_slots(staged: DataFrame, edits: DataFrame) -> DataFrame:
-    """Number the edited positions as ``slot``, with their clean cells ``before`` and ``after``."""
+def load_resent_sheets(warehouse: Warehouse, clean: DataFrame) -> Release:
+    """Load whole specimen sheets in a later state, letting every tree keep its id.
+
+    First the stored trees of those sheets are moved to the rows that they now have, which is
+    listed in ``tree_movements``. A tree that has left its sheet stays in the store without an
+    ``origin_row``. Then the sheets are loaded as usual. Either step can be repeated.
+    """
+    run_load(warehouse, partial(_follow_trees, clean=clean))
+    return load_records(warehouse, {SPECIMENS: clean})
+
+
+def _follow_trees(stored: Release, clean: DataFrame) -> Changes:
+    store = dict(stored.warehouse.release(stored.number))
+    own = store["occurrence"].where(f"origin_source = '{SPECIMENS.source}' AND {HAS_ORIGIN}")
+    sheets = clean.select(*SHEET).distinct().toDF(*ORIGIN[:2]).withColumn("resent", F.lit(True))
+    own = materialize(lookup(own, sheets, ORIGIN[:2], ["id"]).where("resent").drop("resent"), "own")
+    trees = own.select("id", *ORIGIN).toDF("id", *POSITION)
+    before = trees.join(tree_view(store | {"occurrence": own}), "id")
 
     def cells(rows: DataFrame, name: str) -> DataFrame:
-        clean = clean_specimens(rows).withColumn(
-            "name_normalized", F.expr("nullif(name_normalized, '')")
-        )
-        return clean.select(*POSITION, F.struct(*_EVIDENCE).alias(name))
+        # The store has neither a name nor a family as typed, and a local label has its row added.
+        parts = "genus, substring_index(epithet, ' [', 1), infraspecific, author"
+        stored_form = {"name_normalized": f"concat_ws(' ', {parts})", "family": "string(NULL)"}
+        return _cells(with_expressions(rows, **stored_form), name)
+
+    slots = cells(clean, "after").join(cells(before, "before"), list(POSITION), "full")
+    slots = _numbered(slots, split_points(clean, POSITION))
+    now = slots.select(*POSITION, "slot").join(_best_matches(slots, _candidates(slots)), "slot")
+    trees = trees.withColumnRenamed("source_row", "previous_row")
+    movements = trees.join(now, [*SHEET, "previous_row"], "left")
+    movements = materialize(movements.select("id", "previous_row", "source_row"), "movements")
+    moved = own.join(movements, "id").withColumn("origin_row", F.col("source_row"))
+    listed = Changes(replace={"tree_movements": movements})
+    return listed | upserts(stored, {"occurrence": moved.select(*own.columns)})
 
+
+def resent_trees(store: Tables, resent: DataFrame) -> DataFrame:
+    """Show the trees of resent sheets after their load, as `realign_shifted_rows` does."""
+    own = store["occurrence"].where(f"origin_source = '{SPECIMENS.source}'")
+    sheets = resent.select(*SHEET).distinct().withColumn("resent", F.lit(True))
+    trees = lookup(own.select("id", *ORIGIN).toDF("id", *POSITION), sheets, SHEET, ["id"])
+    trees = trees.where("resent").join(store["tree_movements"].drop("source_row"), "id", "left")
+    return trees.selectExpr("id", *POSITION, "previous_row", _MOVEMENT)
+
+
+def _cells(clean: DataFrame, name: str) -> DataFrame:
+    clean = clean.withColumn("name_normalized", F.expr("nullif(name_normalized, '')"))
+    return clean.select(*POSITION, F.struct(*_EVIDENCE).alias(name))
+
+
+def _numbered(slots: DataFrame, splits: Sequence[Record]) -> DataFrame:
+    return scan(slots, POSITION, {"slot": Running("sum", F.lit(1))}, splits=splits, keep=True).rows
+
+
+def _edited_slots(staged: DataFrame, edits: DataFrame) -> DataFrame:
+    """Number the edited positions as ``slot``, with their clean cells ``before`` and ``after``."""
     after = materialize(latest_edits(edits), "edits")
-    before = staged.join(after.select(*POSITION), list(POSITION), "semi")
-    slots = cells(after, "after").join(cells(before, "before"), list(POSITION), "left")
-    number = {"slot": Running("sum", F.lit(1))}
-    return scan(slots, POSITION, number, splits=split_points(after, POSITION), keep=True).rows
+    before = clean_specimens(staged.join(after.select(*POSITION), list(POSITION), "semi"))
+    slots = _cells(clean_specimens(after), "after")
+    slots = slots.join(_cells(before, "before"), list(POSITION), "left")
+    return _numbered(slots, split_points(after, POSITION))
 
 
 def _candidates(slots: DataFrame) -> DataFrame:
@@ -118,7 +176,7 @@ def _best_matches(slots: DataFrame, candidates: DataFrame) -> DataFrame:
     old = slots.where("before IS NOT NULL").selectExpr(
         *SHEET, "slot AS old_slot", "source_row AS previous_row", "before"
     )
-    new = slots.select(*SHEET, "slot", "after")
+    new = slots.where("after IS NOT NULL").select(*SHEET, "slot", "after")
     pairs = candidates.join(new, "slot").join(old, [*SHEET, "old_slot"])
     points = [f"if(before.{cell} = after.{cell}, {n}, 0)" for cell, n in _EVIDENCE.items()]
     points.append(f"if(old_slot = in_step, {_IN_STEP_WITH_NEIGHBOURS}, 0)")

@@ -40,6 +40,8 @@ INPUT_SCHEMAS = {
     "specimen_rows": _staged(SPECIMENS.cells),
     "bed_rows": _staged(BED_INVENTORY.cells),
     "checklist_rows": _staged(CHECKLIST.cells),
+    # Some specimen sheets in a later state, each with all its rows.
+    "resent_specimens": _staged(SPECIMENS.cells),
     # Whole specimen rows after a change. Rows with one edit_id are repeated deliveries.
     "specimen_edits": schema(
         edit_id=LONG,

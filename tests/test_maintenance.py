@@ -132,6 +132,26 @@ def test_trees_keep_their_ids_below_an_inserted_row(spark):
     ]
 
 
+def test_a_resent_sheet_is_loaded_without_handing_ids_to_other_trees(spark, tmp_path, warehouse):
+    before = [tree(f"Inga {n * 'x'}", str(n), f"Q{n}") for n in range(1, 5)]
+    after = [tree("Ceiba", "9", "Q9"), before[2], tree("Ficus", "1"), before[1]]
+    deliver(tmp_path, "specimen_rows", sheet(before, "a") + sheet(before[:1], "b"))
+    deliver(tmp_path, "resent_specimens", sheet(after, "a"))
+    found = queries.load_resent_sheets(spark, str(tmp_path), warehouse.root)
+    assert rows(found, "id", "source_row", "previous_row", "movement") == [
+        (1, 4, 2, "moved"),
+        (2, 5, 3, "moved"),
+        (3, 3, 4, "moved"),
+        (4, None, 5, "gone"),
+        (6, 2, None, "new"),
+    ]
+    first = warehouse.current()
+    tags = rows(first["occurrence_arboretum"], "id", "registration_number")
+    assert [tag[-1] for _, tag in tags] == list("123419")
+    queries.load_resent_sheets(spark, str(tmp_path), warehouse.root)
+    assert warehouse.current().changed_since(first) == ["tree_movements"]
+
+
 def test_an_untagged_tree_that_is_renamed_in_place_keeps_its_id(spark):
     renamed = tree("Ficus alba") | {"family": "Moraceae"}
     assert rows(realign(spark, [tree("Inga vera")], [renamed]), "id", "movement") == [(1, "stayed")]
