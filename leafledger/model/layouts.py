@@ -90,11 +90,11 @@ CHECKLIST = Layout(
     {
         "Família": "family",
         "Espécie": "species_raw",
-        "Origem": "origin",
-        "Domínio fitogeográfico": "phytogeographic_domain",
-        "Categoria CNCFlora": "conservation_status",
+        "Distribuição": "origin",
+        "Domínios Fitogeográficos": "phytogeographic_domain",
+        "Grau de Ameaça": "conservation_status",
         "Endemismo": "endemism",
-        "Distribuição": "distribution",
+        "Distribuição geográfica": "distribution",
     },
 )
 TREE_CENSUS = Layout(
