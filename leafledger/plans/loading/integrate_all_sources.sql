@@ -41,7 +41,8 @@ SELECT row_number() OVER (ORDER BY min(place)) AS id,
        species[1] AS genus, species[2] AS epithet, species[3] AS infraspecific, species[4] AS author,
        count(*) FILTER (source_no IN (0, 2, 3)) AS n_occurrences, count(*) FILTER (source_no = 1) AS n_citations,
        count(*) FILTER (is_corrected) AS n_corrected, arg_min(origin, place) AS origin,
-       if(max(source_no) >= 3, coalesce(arg_min(conservation_status, place), 'NA'), NULL) AS conservation_code,
+       if(max(source_no) >= 3 AND species[1] IS NOT NULL,
+          coalesce(arg_min(conservation_status, place), 'NA'), NULL) AS conservation_code,
        arg_min(CASE WHEN lower(endemism) IN ('sim', 's', 'endêmica') THEN true
                     WHEN lower(endemism) IN ('não', 'nao', 'n', 'não endêmica') THEN false END, place) AS is_endemic,
        len(list_distinct([
