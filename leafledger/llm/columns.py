@@ -16,6 +16,8 @@ from leafledger.runtime import materialize_observed
 
 # Bytes or list elements handled at once. Work arrays are a few dozen times this size.
 _SLICE_SIZE = 1 << 20
+# Both sides of a task hold several copies of a batch, outside the heap that Spark manages.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def text_or_empty(text: ColumnOrName) -> Column:
@@ -33,8 +35,11 @@ def with_task_columns(
     """Add or replace the ``fields`` that a task computes from non-null binaries or lists.
 
     Only ``values`` reaches Python, and nothing is shuffled. The task gets slices of a bounded
-    size, so its memory follows the longest single value and not the batch.
+    size, so its memory follows the longest single value and not the batch. If the session has no
+    limit of its own on the bytes of Arrow batches, it is given a low one.
     """
+    if df.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_SETTING, _BATCH_SIZE)
     schema = StructType.fromDDL(fields)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -172,7 +172,8 @@ class _Search:
             partial(_prefixes, threshold=self._threshold),
             f"prefix array<struct<{fields}>>",
         )
-        entries = prefixes.selectExpr("set_id", "n_shingles AS size", "inline(prefix)")
+        # A plain `inline` gets a filter for empty lists, which would run the task a second time.
+        entries = prefixes.selectExpr("set_id", "n_shingles AS size", "inline_outer(prefix)")
         return entries.select("shingle", F.struct("place", "size", "set_id", *parities).alias("x"))
 
     def beside_hubs(self) -> DataFrame:
