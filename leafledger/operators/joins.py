@@ -18,6 +18,7 @@ from leafledger.runtime import (
     fits_broadcast,
     in_parallel,
     materialize,
+    materialize_observed,
     shuffle_partitions,
     task_count,
 )
@@ -97,10 +98,12 @@ def count_salts(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[dict[int
     n_tasks = max(task_count(rows, all_cores=True), shuffle_partitions(rows.sparkSession))
     hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))).alias("key_no", "hash")
     counts = rows.select(hashes).groupBy("key_no", "hash").count()
-    share = counts.agg(F.expr(f"ceil(sum(count) / {n_tasks * len(keys)})")).scalar()
-    shares = counts.select("key_no", "hash", (counts["count"] / share).alias("n_shares"))
-    for key_no, key_hash, n_shares in shares.where("n_shares > 1").collect():
-        salts[key_no][key_hash] = 2 ** math.ceil(math.log2(2 * n_shares))
+    totals = F.expr("sum(count) AS total"), F.expr("max(count) AS most")
+    counts, seen = materialize_observed(counts, "key-counts", *totals)
+    share = math.ceil((seen["total"] or 0) / (n_tasks * len(keys)))
+    if (seen["most"] or 0) > share:
+        for key_no, key_hash, n_rows in counts.where(f"count > {share}").collect():
+            salts[key_no][key_hash] = 2 ** math.ceil(math.log2(2 * n_rows / share))
     return salts
 
 
