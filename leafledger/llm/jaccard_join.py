@@ -91,11 +91,12 @@ def jaccard_components(
     components are compared, so no link that matters is missed.
     """
     search = _Search(docs, n_words, threshold, id_column, text_column)
-    tried = materialize(search.candidates(search.beside_hubs()), "pairs")
+    starred = materialize(_beside_hubs(search.postings), "postings")
+    tried = materialize(search.candidates(starred), "pairs")
     links = materialize(search.verify(tried).select("a", "b"), "links")
     components = _components(links)
 
-    untried = search.candidates(search.across(components)).join(tried, ["a", "b"], "anti")
+    untried = search.candidates(_across(starred, components)).join(tried, ["a", "b"], "anti")
     untried, seen = materialize_observed(untried, "pairs")
     if seen["n_rows"]:
         components = _components(links.union(search.verify(untried).select("a", "b")))
@@ -127,6 +128,37 @@ def _components(links: DataFrame) -> DataFrame:
     return materialize(connected_components(links).toDF("set_id", "component"), "components")
 
 
+def _beside_hubs(postings: DataFrame) -> DataFrame:
+    """Give the entries of each shared shingle its hub ``y``: the one with fewest rarer shingles."""
+    hubs = postings.groupBy("shingle").agg(F.min("x").alias("y"), F.count("*").alias("n"))
+    return lookup(postings, hubs.where("n > 1").drop("n"), ["shingle"], ["x"]).dropna(subset="y")
+
+
+def _across(starred: DataFrame, components: DataFrame) -> DataFrame:
+    """Put side by side the entries of a shingle that are in different components.
+
+    Most hubs are in one component with all their sets, which settles their shingles. Under the
+    other shingles, the entries of the largest component never meet each other.
+    """
+    spokes = starred.selectExpr("x.set_id AS member", "y.set_id AS hub", "shingle", "x")
+    ends = ["member", "hub"]
+    labels = [Lookup(components.toDF(end, f"of_{end}"), [end], stored=True) for end in ends]
+    pairs = resolve_foreign_keys(materialize(spokes.select(ends).distinct(), "pairs"), labels, ends)
+    apart = pairs.where("coalesce(of_member, member) <> coalesce(of_hub, hub)")
+    unsettled = apart.selectExpr("hub", "true AS is_unsettled").distinct()
+
+    entries = lookup(spokes, unsettled, ["hub"], ["shingle", "member"]).where("is_unsettled")
+    entries = entries.join(labels[0].table, "member", "left")
+    entries = entries.selectExpr("shingle", "x", "coalesce(of_member, member) AS component")
+    entries = materialize(entries, "postings")
+    sizes = entries.groupBy("shingle", "component").count().groupBy("shingle")
+    largest = sizes.agg(F.expr("max(struct(count, component)).component AS largest"))
+    outsiders = lookup(entries, largest, ["shingle"], ["x"]).where("component <> largest")
+    outsiders = outsiders.selectExpr("shingle", "x AS y", "component AS other")
+    met = tiled_join(entries, materialize(outsiders, "postings"), ["shingle"])
+    return met.where("component <> other")
+
+
 class _Search:
     """The written tables that a join works on.
 
@@ -176,29 +208,6 @@ class _Search:
         entries = prefixes.selectExpr("set_id", "n_shingles AS size", "inline_outer(prefix)")
         return entries.select("shingle", F.struct("place", "size", "set_id", *parities).alias("x"))
 
-    def beside_hubs(self) -> DataFrame:
-        """Put each entry beside its shingle's hub ``y``: the set with the fewest rarer shingles."""
-        hubs = self.postings.groupBy("shingle").agg(F.min("x").alias("y"), F.count("*").alias("n"))
-        return lookup(self.postings, hubs.where("n > 1").drop("n"), ["shingle"], ["x"])
-
-    def across(self, components: DataFrame) -> DataFrame:
-        """Put side by side the entries of a shingle that are in different components.
-
-        The entries of a shingle's largest component never meet each other, and a shingle with only
-        one component is not joined at all.
-        """
-        entries = self.postings.join(components, F.expr("x.set_id = set_id"), "left")
-        entries = entries.selectExpr("shingle", "x", "coalesce(component, x.set_id) AS component")
-        sizes = entries.groupBy("shingle", "component").count()
-        mixed = sizes.groupBy("shingle").agg(
-            F.expr("max(struct(count, component)).component AS largest"), F.count("*").alias("n")
-        )
-        entries = lookup(entries, mixed.where("n > 1").drop("n"), ["shingle"], ["x"])
-        entries = materialize(entries.dropna(subset="largest"), "postings")
-        outsiders = entries.where("component <> largest")
-        outsiders = outsiders.selectExpr("shingle", "x AS y", "component AS other")
-        return tiled_join(entries, outsiders, ["shingle"]).where("component <> other")
-
     def candidates(self, meetings: DataFrame) -> DataFrame:
         """Filter meetings of entries ``x`` and ``y`` down to distinct pairs of sets ``a`` < ``b``.
 
