@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial, reduce
-from operator import or_
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from leafledger.frames import constant_frame, stack
 from leafledger.model.columns import BYTES, DOUBLE, LONG, TEXT, TIME, schema
@@ -22,7 +20,7 @@ from leafledger.model.layouts import (
     CORE_LAYOUTS,
     SPECIMENS,
 )
-from leafledger.runtime import BATCH_BYTES, hadoop_path, in_parallel, literal_path
+from leafledger.runtime import BATCH_BYTES, hadoop_path, literal_path
 
 _POSITION = {"source_file": TEXT, "source_sheet": TEXT, "source_row": LONG}
 
@@ -109,10 +107,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     It is raised at once, or for a column of bytes by the job that reads them.
     """
-    path = literal_path(f"{data_dir}/{name}.parquet")
-    _require_columns(spark, path, name)
-    bulky = [field for field in INPUT_SCHEMAS[name] if field.dataType == BYTES]
-    return _guarded(spark.read, path, name, bulky)
+    return read_inputs(spark, data_dir, name)[0]
 
 
 def _marked(field: StructField) -> StructField:
@@ -121,13 +116,12 @@ def _marked(field: StructField) -> StructField:
     return StructField(field.name, kind, metadata={"EXISTS_DEFAULT": _ABSENT[kind]})
 
 
-def _is_absent(field: StructField) -> Column:
-    return F.col(field.name) == F.expr(_ABSENT[_marked(field).dataType])
+def _is_absent(field: StructField) -> str:
+    return f"{field.name} = {_ABSENT[_marked(field).dataType]}"
 
 
-def _unless_absent(name: str, field: StructField) -> Column:
-    refusal = F.raise_error(F.lit(f"A file of {name} lacks the column {field.name}."))
-    return F.when(_is_absent(field), refusal).otherwise(F.col(field.name).cast(field.dataType))
+def _refusal(name: str, field: StructField) -> str:
+    return f"raise_error('A file of {name} lacks the column {field.name}.')"
 
 
 def _guarded(
@@ -135,24 +129,31 @@ def _guarded(
 ) -> DataFrame:
     columns = StructType([_marked(f) if f in fields else f for f in INPUT_SCHEMAS[name]])
     rows = reader.schema(columns).parquet(path)
-    return rows.withColumns({field.name: _unless_absent(name, field) for field in fields})
+    checked = {f: F.expr(f"if({_is_absent(f)}, {_refusal(name, f)}, {f.name})") for f in fields}
+    return rows.withColumns({f.name: value.cast(f.dataType) for f, value in checked.items()})
 
 
-def _require_columns(spark: SparkSession, path: str, name: str) -> None:
+def _require_columns(spark: SparkSession, paths: Mapping[str, str]) -> None:
     """Search all files for the marks of absence. Parquet statistics spare reading sound ones."""
-
-    def search(*kinds: DataType) -> DataFrame:
-        fields = [field for field in INPUT_SCHEMAS[name] if field.dataType in kinds]
-        found = marked.where(reduce(or_, map(_is_absent, fields), F.lit(False)))
-        return found.select(*(_unless_absent(name, field).alias(field.name) for field in fields))
-
-    marked = spark.read.schema(StructType(list(map(_marked, INPUT_SCHEMAS[name])))).parquet(path)
-    # Some writers keep no statistics on times, so those are searched apart.
-    stack([search(TIME), search(TEXT, LONG, DOUBLE)]).write.format("noop").mode("append").save()
+    searches = []
+    for name, path in paths.items():
+        declared = INPUT_SCHEMAS[name]
+        marked = spark.read.schema(StructType(list(map(_marked, declared)))).parquet(path)
+        # Some writers keep no statistics on times, so those are searched apart.
+        for kinds in ([TIME], [TEXT, LONG, DOUBLE]):
+            if fields := [field for field in declared if field.dataType in kinds]:
+                refusals = (f"WHEN {_is_absent(f)} THEN {_refusal(name, f)}" for f in fields)
+                found = marked.where(" OR ".join(map(_is_absent, fields)))
+                searches.append(found.selectExpr(f"CASE {' '.join(refusals)} END AS refusal"))
+    stack(searches).write.format("noop").mode("append").save()
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return in_parallel(spark, (partial(read_input, spark, data_dir, name) for name in names))
+    """Do `read_input` for several tables, checking them in one pass."""
+    paths = {name: literal_path(f"{data_dir}/{name}.parquet") for name in names}
+    _require_columns(spark, paths)
+    bulky = {name: [f for f in INPUT_SCHEMAS[name] if f.dataType == BYTES] for name in names}
+    return [_guarded(spark.read, paths[name], name, bulky[name]) for name in names]
 
 
 def read_staged(spark: SparkSession, data_dir: str, *sources: str) -> dict[str, DataFrame]:
@@ -171,7 +172,7 @@ def stream_input(
     """
     # A plain path must be a folder; a pattern also matches a table that is a single file.
     path = f"{literal_path(data_dir)}/{{{name}.parquet}}"
-    _require_columns(spark, path, name)
+    _require_columns(spark, {name: path})
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     return _guarded(reader, path, name, INPUT_SCHEMAS[name].fields)
 

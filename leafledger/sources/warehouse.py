@@ -306,7 +306,7 @@ class Warehouse:
     ) -> tuple[dict[str, int], dict[str, int]]:
         """Split a table's listing into the files that hold some keys and the rest.
 
-        Only the key columns are read. The driver gets a row per file, as in any listing.
+        Only the key columns are read, and one row per file is collected, as in any listing.
         """
         listing = base.tables[name].rows_by_folder
         if not listing:

@@ -92,13 +92,7 @@ def books(medium_dir):
 
 
 def as_inputs(folder, tables):
-    for name in [
-        *STAGED_INPUTS.values(),
-        "bed_rows",
-        "checklist_rows",
-        "specimen_edits",
-        "gazetteer",
-    ]:
+    for name in [*STAGED_INPUTS.values(), "specimen_edits", "gazetteer"]:
         deliver(folder, name, tables.get(name, []))
     return folder
 
