@@ -16,7 +16,8 @@ from leafledger.llm.exact_dedup import drop_exact_duplicates
 from leafledger.llm.jaccard_join import drop_near_duplicates
 from leafledger.llm.queries import TOXIC_SCORE, read_table, tokenized, toxicity_model
 from leafledger.llm.toxicity import drop_toxic
-from leafledger.runtime import materialize
+from leafledger.runtime import scratch_folder, scratch_scope
+from leafledger.sources.inputs import scan_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +58,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in order. Each result is written to shared storage and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = scan_table(spark, folder)
     return docs
