@@ -36,10 +36,12 @@ _ENDED_BY = {
 # Words in a class, id or ARIA role that name a part of the page other than its article.
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "complementary consent contentinfo cookie cookies copyright disclaimer footer gdpr masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
+    "reply share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Outside an article, these name the header of the site.
+_SITE_HEADERS = {"header", "site-header"}
 # A class with one of these words describes the page, as in ``has-sidebar`` or ``tag-social``.
 _QUALIFIERS = set("category closed has no open tag with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -50,8 +52,8 @@ class Place(NamedTuple):
 
     ``slot`` hashes their names and classes. ``flow`` leaves out plain paragraphs, headings and
     lists, so it is the same throughout a running text. ``furniture`` is what the markup itself
-    calls a menu, header, footer, sidebar, notice, advert or comment. ``is_prose`` marks the
-    headline, and running text inside an article.
+    calls a menu, header, footer, sidebar, notice, advert or comment. ``in_main`` holds inside a
+    main or an article element, and ``is_prose`` marks the running text there and the headline.
     """
 
     tag: str = ""
@@ -59,15 +61,20 @@ class Place(NamedTuple):
     flow: int = 0
     invisible: bool = False
     furniture: bool = False
+    in_main: bool = False
     in_article: bool = False
     is_prose: bool = False
     in_form: bool = False
+    first_block: int = 0
 
 
 class Block(NamedTuple):
+    """``with_headline`` tells whether it is inside the element that holds the first headline."""
+
     words: list[str]
     n_linked: int
     place: Place
+    with_headline: bool = False
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -75,7 +82,6 @@ def read_blocks(html: str) -> list[Block]:
     reader = _BlockReader()
     reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     reader.close()
-    reader.end_block()
     return reader.blocks
 
 
@@ -91,24 +97,27 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self._open, self._n_open = [Place()], Counter()
         self._pieces, self._n_linked, self._place = [], 0, None
+        self._headline_holder: Place | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
         elif tag == "hr":
-            self.end_block()
+            self._end_block()
         elif tag not in _VOID:
             is_block = tag not in _INLINE and tag not in _INVISIBLE
             inner = self._open[-1]
             if is_block and (not inner.invisible or inner.tag in ("p", *_ENDED_BY)):
-                self.end_block()
+                self._end_block()
                 self._close_implied(tag)
+            if tag == "h1" and not self._open[-1].furniture:
+                self._headline_holder = self._headline_holder or self._open[-1]
             self._open.append(self._place_of(tag, dict(attrs), is_block))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE and tag not in _VOID and not self._open[-1].invisible:
-            self.end_block()
+            self._end_block()
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
@@ -122,7 +131,13 @@ class _BlockReader(HTMLParser):
         """Read ``<![`` as browsers do; the base class raises an error on unknown keywords."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
+    def close(self) -> None:
+        super().close()
+        self._end_block()
+        while self._open:
+            self._pop()
+
+    def _end_block(self) -> None:
         if self._pieces:
             if words := "".join(self._pieces).split():
                 self.blocks.append(Block(words, self._n_linked, self._place))
@@ -131,7 +146,14 @@ class _BlockReader(HTMLParser):
     def _close(self, tag: str) -> None:
         wanted = self._n_open[tag] - 1
         while self._n_open[tag] > wanted >= 0:
-            self._n_open[self._open.pop().tag] -= 1
+            self._pop()
+
+    def _pop(self) -> None:
+        place = self._open.pop()
+        self._n_open[place.tag] -= 1
+        if place is self._headline_holder:
+            held = slice(place.first_block, None)
+            self.blocks[held] = (block._replace(with_headline=True) for block in self.blocks[held])
 
     def _close_implied(self, tag: str) -> None:
         self._close("p")
@@ -144,15 +166,16 @@ class _BlockReader(HTMLParser):
         hidden = outer.invisible or tag in _INVISIBLE or "hidden" in attributes
         hidden = hidden or "display:none" in style
         if not is_block:
-            return outer._replace(tag=tag, invisible=hidden)
+            return outer._replace(tag=tag, invisible=hidden, first_block=len(self.blocks))
 
         # The classes of a page's outer wrappers describe it, so a main element overrules them.
         is_main = "main" in (tag, attributes.get("role"))
         is_whole = is_main or tag in ("html", "body")
         named = bool(attributes) and not is_whole and _names_furniture(attributes)
         classes = re.sub("[0-9]", "", attributes.get("class") or "")
-        in_article = outer.in_article or is_main or tag == "article"
-        is_furniture = named or tag in _FURNITURE or (tag == "header" and not in_article)
+        in_main = outer.in_main or is_main or tag == "article"
+        is_header = not _SITE_HEADERS.isdisjoint((tag, classes, attributes.get("id")))
+        is_furniture = named or tag in _FURNITURE or (is_header and not in_main)
         slot = xxhash.xxh3_64_intdigest(f"{tag}.{classes}".encode(), outer.slot) >> 1
         is_plain = tag in _PROSE and not classes
         return Place(
@@ -161,7 +184,9 @@ class _BlockReader(HTMLParser):
             flow=outer.flow if is_plain else slot,
             invisible=hidden,
             furniture=is_furniture or (outer.furniture and not is_main),
-            in_article=in_article,
-            is_prose=tag == "h1" or (in_article and is_plain),
+            in_main=in_main,
+            in_article=outer.in_article or tag == "article",
+            is_prose=tag == "h1" or (in_main and is_plain),
             in_form=outer.in_form or tag == "form",
+            first_block=len(self.blocks),
         )

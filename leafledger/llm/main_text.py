@@ -12,6 +12,7 @@ markup itself calls a menu, advert or comment is removed as well.
 from __future__ import annotations
 
 from itertools import chain, compress, pairwise, starmap
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,9 @@ from leafledger.operators.joins import lookup
 _HOST = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 # The pages that it takes to show that a passage is on most of a site: in prose, and elsewhere.
 _MIN_SITE_PAGES = (5, 3)
-# Marked-up articles with less of a page's text than this are teasers, not the page's own.
-_MIN_ARTICLE_SHARE = 0.2
+# Where to look for a page's article, and the share of its text that must be there. An article or
+# main element with the headline needs no more than that.
+_ARTICLE_HOLDERS = {"place.in_article": 0.5, "place.in_main": 0.2, "with_headline": 0.6}
 _MAX_LINK_SHARE = 0.8
 
 
@@ -90,17 +92,22 @@ def main_texts(pages: list[list[Block]], min_repeat: int) -> list[str]:
 def _article(blocks: list[Block]) -> str:
     """Join the blocks that are left of a page, less those that its markup rules out."""
     blocks = [block for block in blocks if block.words and not _is_furniture(block)]
-
-    def share(chosen: list[Block]) -> float:
-        return sum(len(b.words) for b in chosen) / max(1, sum(len(b.words) for b in blocks))
-
     # Some frameworks wrap the whole page in a form, headline and all.
     if not any(block.place.in_form and block.place.tag == "h1" for block in blocks):
         blocks = [block for block in blocks if not block.place.in_form]
-    inside = [block for block in blocks if block.place.in_article]
-    if share(inside) >= _MIN_ARTICLE_SHARE or any(block.place.tag == "h1" for block in inside):
-        blocks = inside
-    return "\n\n".join(" ".join(block.words) for block in blocks)
+    return "\n\n".join(" ".join(block.words) for block in compress(blocks, _in_body(blocks)))
+
+
+def _in_body(blocks: list[Block]) -> np.ndarray:
+    """Mark the headline and the element that holds the page's article, if any clearly does."""
+    n_words = np.array([len(block.words) for block in blocks])
+    is_headline = np.array([block.place.tag == "h1" for block in blocks], bool)
+    for mark, min_share in _ARTICLE_HOLDERS.items():
+        inside = np.array(list(map(attrgetter(mark), blocks)), bool)
+        is_declared = mark != "with_headline" and (inside & is_headline).any()
+        if is_declared or n_words[inside & ~is_headline].sum() > min_share * n_words.sum():
+            return inside if (inside & is_headline).any() else inside | is_headline
+    return np.ones(len(blocks), bool)
 
 
 def _is_furniture(block: Block) -> bool:
@@ -172,7 +179,7 @@ class _Stream:
         """
         pairs = scramble(self._hashes) + np.roll(self._hashes, -1)
         is_body = np.array([not _is_furniture(block) for block in self.blocks])[self._block_of]
-        in_article = np.array([block.place.in_article for block in self.blocks])[self._block_of]
+        in_article = np.array([block.place.in_main for block in self.blocks])[self._block_of]
         is_body &= self._is_word
         keys = []
         for page in starmap(slice, pairwise(self.offsets[self._page_offsets])):

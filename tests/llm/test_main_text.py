@@ -79,6 +79,10 @@ def test_a_site_of_near_copies_keeps_its_article():
         ("<article class='post comments-open'><p>yes</article>", "yes"),
         ("<div class='content sidebar-left'><main><p>yes</main><p>no</div>", "yes"),
         ("<main><p>yes<div id=comments><article><p>no</article></div></main>", "yes"),
+        ("<main><article><h1>Title</h1><p>yes</article><p>no no no</main>", "Title\n\nyes"),
+        ("<h1>Title</h1><article><p>a b c d</article><p>no", "Title\n\na b c d"),
+        ("<p>no<div><h1>Title</h1><p>a b c d e f</div><div>no</div>", "Title\n\na b c d e f"),
+        ("<div id=header>no</div><div><h1>A long title</h1></div><p>yes", "A long title\n\nyes"),
         ("</div></p>a < b<![odd]><div>" * 3, "a < b\n\na < b\n\na < b"),
         ("<div>" * 50_000 + "deep", "deep"),
     ],
