@@ -43,6 +43,7 @@ def test_remark_shorthand(spark):
         "c/ esp": "com esporófito",
         "C.ESP; cesp; c  esp": "com esporófito; com esporófito; com esporófito",
         "acro [ fotos ]": "acrocárpico",
+        "c\tesp, c\vesp": "com esporófito, c\vesp",
         "macro; pleuro": "macro; pleurocárpico",
         "Poste de cimento": "cimento",
         "cimento de placa do pau-brasil; pau brasil": "cimento; pau brasil",
