@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leafledger.frames import Tables, aggregate_sorted, quoted, stack
 from leafledger.operators.joins import Lookup, join_on, resolve_foreign_keys
 from leafledger.operators.ordered import Record, Running, scan, split_points
-from leafledger.runtime import materialize_observed
+from leafledger.runtime import materialize_observed, task_count
 
 FIRST_SEEN = "first_seen"
 _DIMENSION = "_dimension"
@@ -292,7 +292,8 @@ def growth_by_stop(registry: Registry, stops: Sequence[int]) -> list[dict[Dimens
     events = {f"_event_{stop}": F.expr(event(stop)) for stop in range(len(stops))}
     rows = resolve_foreign_keys(rows, lookups, ["id"]).withColumns(events)
     kinds = (F.collect_set(F.concat_ws(" ", name, "_table")).alias(name) for name in events)
-    rows, seen = materialize_observed(rows.dropna("all", subset=list(events)), "growth", *kinds)
+    rows = rows.dropna("all", subset=list(events)).coalesce(task_count(rows))
+    rows, seen = materialize_observed(rows, "growth", *kinds)
 
     def growth(dimension: Dimension, stop: int) -> Growth:
         own = rows.where(f"_table = '{dimension.table}' AND _event_{stop} IS NOT NULL")

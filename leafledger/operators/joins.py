@@ -17,6 +17,7 @@ from leafledger.runtime import (
     deal,
     fits_broadcast,
     in_parallel,
+    input_bytes,
     materialize,
     materialize_observed,
     shuffle_partitions,
@@ -25,6 +26,7 @@ from leafledger.runtime import (
 
 _SALT = "_salt"
 _TILE_ROWS = 100
+_NARROWING_RATIO = 10
 
 
 class Lookup(NamedTuple):
@@ -47,8 +49,13 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) ->
 
 
 def narrow(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Spare a join the stored rows that have none of some keys, if that takes no shuffle."""
-    return join_on(stored, keys, keys.columns, "semi") if fits_broadcast(keys) else stored
+    """Spare a join the stored rows that have none of some keys, if those are few in comparison.
+
+    This never takes a shuffle of the stored rows, and callers must not rely on it to filter.
+    """
+    if fits_broadcast(keys) and _NARROWING_RATIO * input_bytes(keys) <= (input_bytes(stored) or 0):
+        return join_on(stored, keys, keys.columns, "semi")
+    return stored
 
 
 def lookup(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from functools import partial, reduce
 from operator import or_
 
@@ -38,7 +39,15 @@ INHERITED_IDS = "inherited_ids"
 def publish_load(
     base: Release, draft: Release, constraints: Sequence[Constraint] | None = None
 ) -> Release:
-    """Publish all that a load has written if those rows obey their keys, and else nothing.
+    """Publish all that a load has written if those rows obey their keys, and else nothing."""
+    _check_load(base, draft, constraints)
+    return draft.warehouse.publish(draft)
+
+
+def _check_load(
+    base: Release, draft: Release, constraints: Sequence[Constraint] | None = None
+) -> None:
+    """Raise `ConstraintViolation` if the rows that a draft adds break a key.
 
     Rows that were stored before or inherited are not checked again. They only tell which keys are
     taken and which ids exist. ``constraints`` are by default those of the store.
@@ -51,7 +60,30 @@ def publish_load(
             written[name] = written[name].where(f"id > {highest} OR id IS NULL")
     keys = constraints_on(TABLES) if constraints is None else constraints
     enforce_constraints(written, [key for key in keys if key.table in written], settled)
-    return draft.warehouse.publish(draft)
+
+
+def publish_in_turn(base: Release, writes: Sequence[Callable[[Release], Release]]) -> Release:
+    """Write each load onto the draft before it, while the earlier ones are checked and published.
+
+    Whatever fails, the loads before it are published and none after it.
+    """
+    drafts, published = ([Future() for _ in writes] for _ in range(2))
+
+    def load(turn: int) -> Release:
+        try:
+            before = drafts[turn - 1].result() if turn else base
+            drafts[turn].set_result(draft := writes[turn](before))
+            _check_load(before, draft)
+            if turn:
+                published[turn - 1].result()
+            published[turn].set_result(draft.warehouse.publish(draft))
+            return draft
+        finally:
+            # After a failure, this stops the later loads.
+            drafts[turn].cancel()
+            published[turn].cancel()
+
+    return in_parallel(base.warehouse.spark, [partial(load, n) for n in range(len(writes))])[-1]
 
 
 def run_load(warehouse: Warehouse, load: Load) -> Release:

@@ -25,7 +25,7 @@ from leafledger.plans.loading.changes import (
     bridge_changes,
     dimension_changes,
     fact_changes,
-    publish_load,
+    publish_in_turn,
     register_rows,
 )
 from leafledger.plans.loading.taxa import TAXON
@@ -75,13 +75,11 @@ def load_records(warehouse: Warehouse, clean: Mapping[RecordKind, DataFrame]) ->
         batches = _identify_in_turn(release.filled(), clean)
         named, listed = _register(release.filled(), batches)
         stops = [batch.last_row_no for batch in batches.values()]
-        publishing = []
-        for (kind, batch), grown in zip(batches.items(), dimension_changes(named, stops)):
-            # One source is checked and published while the next is being written.
-            writing = partial(_write, release, kind, batch, named | listed, grown)
-            *_, draft = in_parallel(warehouse.spark, [*publishing, writing])
-            publishing, release = [partial(publish_load, release, draft)], draft
-        return publishing[0]()
+        writes = [
+            partial(_write, kind=kind, batch=batch, registry=named | listed, grown=grown)
+            for (kind, batch), grown in zip(batches.items(), dimension_changes(named, stops))
+        ]
+        return publish_in_turn(release, writes)
 
 
 def identify(

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from leafledger.operators.joins import count_salts, lookup
+from leafledger.operators.joins import count_salts, lookup, narrow
 from tests.support.tables import frame, rows
 
 
@@ -44,3 +44,9 @@ def test_every_key_above_a_share_is_salted_by_its_size(spark, settings):
     facts = spark.range(90_000).selectExpr("if(id < 77000, id % 1100, -1) AS key")
     (salts,) = count_salts(facts, [["key"]])
     assert Counter(salts.values()) == {4: 1_100, 512: 1}
+
+
+def test_only_a_few_keys_narrow_a_table(spark):
+    stored = spark.range(1_000)
+    assert rows(narrow(stored, spark.range(2))) == [(0,), (1,)]
+    assert narrow(stored, spark.range(500)) is stored

@@ -133,6 +133,17 @@ def test_a_failing_source_leaves_the_earlier_ones_published(spark, warehouse):
     assert (store.n_rows("occurrence"), store.n_rows("bibliographic_citation")) == (1, 0)
 
 
+def test_a_source_that_breaks_a_key_holds_back_the_later_ones(spark, warehouse):
+    trees = sheet([{"species_raw": "Inga vera"}])
+    clean = {
+        kinds.SPECIMENS: clean_specimens(frame(spark, "specimen_rows", trees * 2)),
+        kinds.BEDS: clean_bed_inventory(frame(spark, "bed_rows", trees)),
+    }
+    with pytest.raises(ConstraintViolation, match="occurrence_origin"):
+        load_records(warehouse, clean)
+    assert not warehouse.current().filled()
+
+
 def test_a_failed_cleaning_keeps_the_previous_clean_table(spark, warehouse):
     def clean(status):
         staged = frame(spark, "bryophyte_rows", sheet([{"identification_status": status}]))
