@@ -41,8 +41,7 @@ def edit_outcomes(staged: DataFrame, batch: DataFrame) -> DataFrame:
     """Say of each position in a batch whether it is 'updated' or 'inserted', reading keys only."""
     positions = batch.select(*POSITION)
     found = narrow(staged.select(*POSITION), positions).withColumn("outcome", F.lit("updated"))
-    outcomes = stack([found, positions.withColumn("outcome", F.lit("inserted"))])
-    return outcomes.groupBy(*POSITION).agg(F.max("outcome").alias("outcome"))
+    return positions.join(found, list(POSITION), "left").fillna({"outcome": "inserted"})
 
 
 def appended_rows(staged: DataFrame, edits: DataFrame) -> DataFrame:
