@@ -148,10 +148,18 @@ def _require_columns(spark: SparkSession, paths: Mapping[str, str]) -> None:
     stack(searches).write.format("noop").mode("append").save()
 
 
+def _is_whole_file(spark: SparkSession, path: str, name: str) -> bool:
+    """Tell whether a table is a single file whose footer lists every column."""
+    files, location = hadoop_path(spark, path)
+    declared = set(INPUT_SCHEMAS[name].names)
+    return files.isFile(location) and declared.issubset(spark.read.parquet(path).columns)
+
+
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Do `read_input` for several tables, checking them in one pass."""
     paths = {name: literal_path(f"{data_dir}/{name}.parquet") for name in names}
-    _require_columns(spark, paths)
+    if unproven := {n: path for n, path in paths.items() if not _is_whole_file(spark, path, n)}:
+        _require_columns(spark, unproven)
     bulky = {name: [f for f in INPUT_SCHEMAS[name] if f.dataType == BYTES] for name in names}
     return [_guarded(spark.read, paths[name], name, bulky[name]) for name in names]
 

@@ -32,6 +32,14 @@ def test_one_file_without_a_column_is_refused_and_nulls_are_not(spark, tmp_path,
             read(spark, str(tmp_path), name)
 
 
+def test_a_table_that_is_a_single_file_is_checked_too(spark, small_dir, tmp_path):
+    table = pq.read_table(f"{small_dir}/gazetteer.parquet")
+    assert read_input(spark, small_dir, "gazetteer").count() == len(table)
+    pq.write_table(table.drop_columns("name"), tmp_path / "gazetteer.parquet")
+    with pytest.raises(PySparkException, match="gazetteer lacks the column name"):
+        read_input(spark, str(tmp_path), "gazetteer")
+
+
 def test_missing_bytes_fail_the_job_that_reads_them(spark, tmp_path):
     deliver(tmp_path, "workbooks", [{"content": b"\xff\x00"}])
     assert read_input(spark, str(tmp_path), "workbooks").first().content == b"\xff\x00"
