@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     pipeline.add_argument("--gazetteer", help="Parquet table of places, for plot coordinates")
     pipeline.add_argument("--register", help="Parquet table of published names, to correct typos")
     pipeline.add_argument("--strict", action="store_true", help="stop at a faulty workbook")
+    pipeline.add_argument("--one-by-one", action="store_true", help="publish after every source")
     pipeline.add_argument("--sources", nargs="+", choices=LAYOUTS, default=integration.CORE_SOURCES)
     pipeline.add_argument("--steps", nargs="+", choices=STEPS, default=STEPS)
     pipeline.add_argument(
@@ -117,7 +118,7 @@ def _integrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             if args.gazetteer
             else constant_frame(spark, [], places)
         )
-        integration.load_cleaned(warehouse, args.sources, gazetteer)
+        integration.load_cleaned(warehouse, args.sources, gazetteer, one_by_one=args.one_by_one)
     return warehouse.current().load_counts()
 
 

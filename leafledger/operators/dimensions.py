@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
@@ -65,10 +65,6 @@ class Entries:
     new: DataFrame
     has_grown: bool
 
-    def until(self, place: int) -> Entries:
-        """Wind the dimension back to how it stood at one place in the batch."""
-        return replace(self, new=self.new.where(f"{FIRST_SEEN} <= {place}"))
-
     @cached_property
     def all(self) -> DataFrame:
         """Stored and new entries, told apart by ``is_new``."""
@@ -251,23 +247,20 @@ def as_table(entries: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 class Growth(NamedTuple):
-    """The rows that a table gains or has changed at one stop, and the ids of the ``moved`` ones."""
+    """The rows that a table gains or has changed, and the ids of the ``moved`` ones."""
 
     rows: DataFrame
     moved: DataFrame | None
 
 
-def growth_by_stop(registry: Registry, stops: Sequence[int]) -> list[dict[Dimension, Growth]]:
-    """Say what happens to each dimension up to each of some ascending row numbers.
+def growth(registry: Registry) -> dict[Dimension, Growth]:
+    """Say what a batch does to each dimension that it changes, finding all links in one pass.
 
-    An entry is added at the first stop after it appears. Its link moves at any later stop by which
-    its parent's name has got a higher id. All links at all stops are found in one pass.
+    New entries are added. A stored entry's link moves if its parent's name has got a higher id.
     """
-    marks = [0, *stops]
 
     def entries(dimension: Dimension, *columns: str) -> DataFrame:
-        seen = f"coalesce({FIRST_SEEN}, 0) AS {FIRST_SEEN}"
-        return registry[dimension].all.selectExpr("id", seen, *columns)
+        return registry[dimension].all.selectExpr("id", "is_new", *columns)
 
     def name_of(dimension: Dimension) -> str:
         return f"'{dimension.table} ' || {quoted(*dimension.name_columns)}"
@@ -277,35 +270,29 @@ def growth_by_stop(registry: Registry, stops: Sequence[int]) -> list[dict[Dimens
 
     rows = stack(entries(d, f"'{d.table}' AS _table", *d.key, *parent_names(d)) for d in registry)
     parents = dict.fromkeys(parent for dimension in registry for parent in dimension.parents)
-    highest = ", ".join(f"max(if({FIRST_SEEN} <= {mark}, id, NULL))" for mark in marks)
     names = stack(entries(parent, f"{name_of(parent)} AS name") for parent in parents).dropna()
-    names = names.groupBy("name").agg(F.expr(f"array({highest})"))
+    highest = F.expr("struct(max(if(is_new, NULL, id)) AS before, max(id) AS after)")
+    names = names.groupBy("name").agg(highest)
     slots = range(max(len(dimension.parents) for dimension in registry))
-    lookups = [Lookup(names.toDF(f"_parent_{n}", f"_links_{n}"), [f"_parent_{n}"]) for n in slots]
-
-    def event(stop: int) -> str:
-        differs = (f"_links_{n}[{stop}] <> _links_{n}[{stop + 1}]" for n in slots)
-        return f"""CASE WHEN {FIRST_SEEN} > {marks[stop + 1]} THEN NULL
-                        WHEN {FIRST_SEEN} > {marks[stop]} THEN 'added'
-                        WHEN {" OR ".join(differs)} THEN 'moved' END"""
-
-    events = {f"_event_{stop}": F.expr(event(stop)) for stop in range(len(stops))}
-    rows = resolve_foreign_keys(rows, lookups, ["id"]).withColumns(events)
-    kinds = (F.collect_set(F.concat_ws(" ", name, "_table")).alias(name) for name in events)
-    rows = rows.dropna("all", subset=list(events)).coalesce(task_count(rows))
-    rows, seen = materialize_observed(rows, "growth", *kinds)
-
-    def growth(dimension: Dimension, stop: int) -> Growth:
-        own = rows.where(f"_table = '{dimension.table}' AND _event_{stop} IS NOT NULL")
-        links = {p.id_column: own[f"_links_{n}"][stop + 1] for n, p in enumerate(dimension.parents)}
-        any_moved = f"moved {dimension.table}" in seen[f"_event_{stop}"]
-        moved = own.where(f"_event_{stop} = 'moved'").select("id") if any_moved else None
-        return Growth(as_table(own.withColumns(links), dimension), moved)
+    lookups = [Lookup(names.toDF(f"_parent_{n}", f"_link_{n}"), [f"_parent_{n}"]) for n in slots]
+
+    has_moved = " OR ".join(f"_link_{n}.before <> _link_{n}.after" for n in slots)
+    rows = resolve_foreign_keys(rows, lookups, ["id"]).where(f"is_new OR {has_moved}")
+    rows, tables = materialize_observed(
+        rows.coalesce(task_count(rows)),
+        "growth",
+        F.expr("collect_set(_table) AS changed"),
+        F.expr("collect_set(if(is_new, NULL, _table)) AS relinked"),
+    )
 
-    def has_changed(dimension: Dimension, stop: int) -> bool:
-        return any(f"{e} {dimension.table}" in seen[f"_event_{stop}"] for e in ("added", "moved"))
+    def of(dimension: Dimension) -> Growth:
+        own = rows.where(f"_table = '{dimension.table}'")
+        links = {p.id_column: own[f"_link_{n}"]["after"] for n, p in enumerate(dimension.parents)}
+        any_moved = dimension.table in tables["relinked"]
+        moved = own.where("NOT is_new").select("id") if any_moved else None
+        return Growth(as_table(own.withColumns(links), dimension), moved)
 
-    return [{d: growth(d, n) for d in registry if has_changed(d, n)} for n in range(len(stops))]
+    return {each: of(each) for each in registry if each.table in tables["changed"]}
 
 
 def enrich_dimension(table: DataFrame, legend: DataFrame, on: str) -> DataFrame:

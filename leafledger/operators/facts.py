@@ -107,10 +107,19 @@ def fact_table(facts: DataFrame, schema: StructType, registry: Registry) -> Data
 
 
 def split_supertype(
-    facts: DataFrame, schemas: Mapping[str, StructType], registry: Registry
+    facts: DataFrame,
+    schemas: Mapping[str, StructType],
+    registry: Registry,
+    members: Mapping[str, Column] | None = None,
 ) -> dict[str, DataFrame]:
-    """Split facts into a base table and detail tables whose rows share the fact's id."""
-    return {name: fact_table(facts, schema, registry) for name, schema in schemas.items()}
+    """Split facts into a base table and detail tables whose rows share the fact's id.
+
+    ``members`` tells, by table, which facts have a row there. By default all of them do.
+    """
+    return {
+        name: fact_table(facts.where(members[name]) if members else facts, schema, registry)
+        for name, schema in schemas.items()
+    }
 
 
 def build_bridge(facts: DataFrame, array_column: str, entries: Entries, fact_id: str) -> DataFrame:

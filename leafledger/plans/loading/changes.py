@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import Future
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 from operator import or_
 
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 
 from leafledger.frames import Tables, stack
 from leafledger.model.store import TABLES, TAXONOMY, constraints_on, primary_key
-from leafledger.operators.cleanse import drop_blank_rows
 from leafledger.operators.constraints import Constraint, enforce_constraints
 from leafledger.operators.dimensions import (
     Dimension,
@@ -20,7 +18,7 @@ from leafledger.operators.dimensions import (
     Registry,
     as_table,
     get_or_create_dimensions,
-    growth_by_stop,
+    growth,
     resolve_hierarchy,
 )
 from leafledger.operators.facts import ROW_NO, Batch
@@ -39,15 +37,7 @@ INHERITED_IDS = "inherited_ids"
 def publish_load(
     base: Release, draft: Release, constraints: Sequence[Constraint] | None = None
 ) -> Release:
-    """Publish all that a load has written if those rows obey their keys, and else nothing."""
-    _check_load(base, draft, constraints)
-    return draft.warehouse.publish(draft)
-
-
-def _check_load(
-    base: Release, draft: Release, constraints: Sequence[Constraint] | None = None
-) -> None:
-    """Raise `ConstraintViolation` if the rows that a draft adds break a key.
+    """Publish all that a load has written if those rows obey their keys, and else nothing.
 
     Rows that were stored before or inherited are not checked again. They only tell which keys are
     taken and which ids exist. ``constraints`` are by default those of the store.
@@ -60,30 +50,7 @@ def _check_load(
             written[name] = written[name].where(f"id > {highest} OR id IS NULL")
     keys = constraints_on(TABLES) if constraints is None else constraints
     enforce_constraints(written, [key for key in keys if key.table in written], settled)
-
-
-def publish_in_turn(base: Release, writes: Sequence[Callable[[Release], Release]]) -> Release:
-    """Write each load onto the draft before it, while the earlier ones are checked and published.
-
-    Whatever fails, the loads before it are published and none after it.
-    """
-    drafts, published = ([Future() for _ in writes] for _ in range(2))
-
-    def load(turn: int) -> Release:
-        try:
-            before = drafts[turn - 1].result() if turn else base
-            drafts[turn].set_result(draft := writes[turn](before))
-            _check_load(before, draft)
-            if turn:
-                published[turn - 1].result()
-            published[turn].set_result(draft.warehouse.publish(draft))
-            return draft
-        finally:
-            # After a failure, this stops the later loads.
-            drafts[turn].cancel()
-            published[turn].cancel()
-
-    return in_parallel(base.warehouse.spark, [partial(load, n) for n in range(len(writes))])[-1]
+    return draft.warehouse.publish(draft)
 
 
 def run_load(warehouse: Warehouse, load: Load) -> Release:
@@ -99,9 +66,8 @@ def register_rows(
     """Extend the taxonomy, and any other dimensions, with the keys that numbered rows mention."""
     # Thinned first, so that each whole taxon is taken apart into its ranks once, not once per row.
     others = [name for each in dimensions if each not in TAXONOMY for name in each.key]
-    keys = [TAXON, others] if others else [TAXON]
-    first = F.min(ROW_NO).alias(ROW_NO)
-    mentions = stack(drop_blank_rows(rows, key).groupBy(*key).agg(first) for key in keys)
+    keys = [list(key) for key in (TAXON, others) if key]
+    mentions = rows.groupingSets(keys, *TAXON, *others).agg(F.min(ROW_NO).alias(ROW_NO))
     splits = even_split_points(rows, ROW_NO, last_row_no)
     return get_or_create_dimensions(stored, mentions, dimensions, [ROW_NO], splits)
 
@@ -111,21 +77,18 @@ def dimension_table(registry: Registry, dimension: Dimension) -> DataFrame:
     return in_few_files(as_table(resolve_hierarchy(registry, dimension), dimension))
 
 
-def dimension_changes(registry: Registry, stops: Sequence[int]) -> list[Changes]:
-    """Say how the dimensions of `register_rows` change up to each of some row numbers.
+def dimension_changes(registry: Registry) -> Changes:
+    """Say how the dimensions of `register_rows` change.
 
     New entries are appended. Stored files are rewritten only where a link moves.
     """
-    steps = []
-    for grown in growth_by_stop(registry, stops):
-        changes = Changes()
-        for dimension, (rows, moved) in grown.items():
-            if moved is None:
-                changes.append[dimension.table] = in_few_files(rows)
-            else:
-                changes.revise[dimension.table] = _replacing(moved, rows)
-        steps.append(changes)
-    return steps
+    changes = Changes()
+    for dimension, (rows, moved) in growth(registry).items():
+        if moved is None:
+            changes.append[dimension.table] = in_few_files(rows)
+        else:
+            changes.revise[dimension.table] = _replacing(moved, rows)
+    return changes
 
 
 def appended_entries(registry: Registry) -> Changes:
@@ -157,9 +120,10 @@ def upserts(stored: Tables, tables: Tables) -> Changes:
     return reduce(or_, in_parallel(spark, [partial(upsert, *table) for table in tables.items()]))
 
 
-def fact_changes(stored: Tables, batch: Batch, tables: Tables) -> Changes:
+def fact_changes(stored: Tables, batches: Iterable[Batch], tables: Tables) -> Changes:
     """Upsert facts by id. If all of them are new, the stored ones need not even be compared."""
-    return upserts(stored, tables) if batch.n_known else Changes(append=dict(tables))
+    any_known = any(batch.n_known for batch in batches)
+    return upserts(stored, tables) if any_known else Changes(append=dict(tables))
 
 
 def bridge_changes(stored: Tables, bridges: Tables) -> Changes:

@@ -15,12 +15,12 @@ from leafledger.plans.cleaning.jobs import awaiting_load, clean_sources, with_ma
 from leafledger.plans.cleaning.trees import clean_bed_inventory, clean_checklist
 from leafledger.plans.loading import kinds
 from leafledger.plans.loading.changes import run_load
-from leafledger.plans.loading.records import load_records
+from leafledger.plans.loading.records import load_one_by_one, load_records
 from leafledger.plans.loading.species import load_species_checklist, load_species_status
 from leafledger.plans.matching.names import correct_sources
 from leafledger.plans.staging.jobs import stage_workbooks
 from leafledger.runtime import scratch_scope
-from leafledger.sources.inputs import INPUT_SCHEMAS, STAGED_INPUTS, read_input, read_staged
+from leafledger.sources.inputs import INPUT_SCHEMAS, STAGED_INPUTS, read_inputs
 from leafledger.sources.warehouse import Changes, Release, Warehouse
 
 CORE_SOURCES = tuple(layout.source for layout in CORE_LAYOUTS)
@@ -46,17 +46,24 @@ def _clean(warehouse: Warehouse, staged: Tables, register: DataFrame | None) ->
     return clean_sources(warehouse, staged, {CORRECTED_NAMES: corrected})
 
 
-def load_cleaned(warehouse: Warehouse, sources: Collection[str], gazetteer: DataFrame) -> Release:
+def load_cleaned(
+    warehouse: Warehouse,
+    sources: Collection[str],
+    gazetteer: DataFrame,
+    *,
+    one_by_one: bool = False,
+) -> Release:
     """Load the clean tables that the warehouse holds.
 
-    Records come first, in the order given. Then bed inventories and checklists give each species
-    its status, and checklists its range.
+    Records come first, in the order given, published together or ``one_by_one``. Then bed
+    inventories and checklists give each species its status, and checklists its range.
     """
     release = warehouse.current()
     known = {kind.source: kind for kind in kinds.all_kinds(gazetteer)}
     with_records = [source for source in sources if source != CHECKLIST.source]
     if with_records:
-        release = load_records(warehouse, {known[s]: release[clean_table(s)] for s in with_records})
+        load = load_one_by_one if one_by_one else load_records
+        release = load(warehouse, {known[s]: release[clean_table(s)] for s in with_records})
     if _STATUS_SOURCES.keys() & sources:
         beds, lists = (_clean_or_empty(release, source) for source in _STATUS_SOURCES)
         release = run_load(warehouse, partial(load_species_status, beds=beds, checklists=lists))
@@ -82,25 +89,28 @@ def integrate_sources(
     *,
     register: DataFrame | None = None,
     resume: bool = False,
+    one_by_one: bool = False,
 ) -> Release:
     """Clean the staged rows of several sources, then load them in the order given.
 
     With a ``register`` of published names, misspelt ones are corrected first and their rows are
     listed in ``corrected_names``. With ``resume``, a run that stopped halfway goes on with the
-    loads that it had not published.
+    loads that it had not published. Publishing the sources ``one_by_one`` takes longer, but leaves
+    less to do again after a stop. The rows and ids are the same either way.
     """
     marks = warehouse.current().marks
     pending = [source for source in staged if resume and marks.get(awaiting_load(source))]
     if not pending:
         with scratch_scope(warehouse.spark):
             _clean(warehouse, staged, register)
-    return load_cleaned(warehouse, pending or list(staged), gazetteer)
+    return load_cleaned(warehouse, pending or list(staged), gazetteer, one_by_one=one_by_one)
 
 
 def integrate_folder(spark: SparkSession, data_dir: str, root: str | None = None) -> Release:
     """Integrate the three staged tables of a data folder into the warehouse at ``root``."""
-    staged, gazetteer = read_staged(spark, data_dir), read_input(spark, data_dir, "gazetteer")
-    return integrate_sources(Warehouse(spark, root), staged, gazetteer)
+    names = [STAGED_INPUTS[source] for source in CORE_SOURCES]
+    *staged, gazetteer = read_inputs(spark, data_dir, *names, "gazetteer")
+    return integrate_sources(Warehouse(spark, root), dict(zip(CORE_SOURCES, staged)), gazetteer)
 
 
 def integrate_workbooks(

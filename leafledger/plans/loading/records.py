@@ -6,17 +6,20 @@ nothing. Nothing is ever deleted: a row that has left its sheet stays in the sto
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.frames import Tables, stack
+from leafledger.frames import Tables, stack, stack_tagged
 from leafledger.model.columns import ORIGIN, POSITION
 from leafledger.model.store import TABLES, TAXONOMY, rejected_table
+from leafledger.operators.constraints import ConstraintViolation
 from leafledger.operators.dimensions import Dimension, Registry, get_or_create_from_lists
 from leafledger.operators.facts import ROW_NO, Batch, assign_fact_ids, build_bridge, split_supertype
 from leafledger.plans.cleaning.jobs import awaiting_load
@@ -25,13 +28,15 @@ from leafledger.plans.loading.changes import (
     bridge_changes,
     dimension_changes,
     fact_changes,
-    publish_in_turn,
     register_rows,
+    run_load,
 )
 from leafledger.plans.loading.taxa import TAXON
-from leafledger.runtime import in_few_files, in_parallel, scratch_scope
+from leafledger.runtime import in_few_files, in_parallel
 from leafledger.sources.warehouse import Changes, Release, Warehouse
 
+log = logging.getLogger(__name__)
+
 ItemLists = Mapping[Dimension, str]
 
 IDENTIFICATION = (*TAXON, "identification_qualifier")
@@ -66,20 +71,23 @@ class RecordKind:
 def load_records(warehouse: Warehouse, clean: Mapping[RecordKind, DataFrame]) -> Release:
     """Load the clean tables of some sources in the order given, each whole or not at all.
 
-    The ids are those of loading one source after the other. They are worked out for all sources
-    together, so that the stored dimensions are matched only once. A rejected row uses no id, but
-    its values still enter the dimensions.
+    The ids are those of loading one source after the other. But the sources share one release, so
+    every table is matched, written and checked once. If their rows are refused, they are loaded
+    one by one, which publishes those before the faulty one. A rejected row uses no id, but its
+    values still enter the dimensions.
     """
-    release = warehouse.create_missing(TABLES)
-    with scratch_scope(warehouse.spark):
-        batches = _identify_in_turn(release.filled(), clean)
-        named, listed = _register(release.filled(), batches)
-        stops = [batch.last_row_no for batch in batches.values()]
-        writes = [
-            partial(_write, kind=kind, batch=batch, registry=named | listed, grown=grown)
-            for (kind, batch), grown in zip(batches.items(), dimension_changes(named, stops))
-        ]
-        return publish_in_turn(release, writes)
+    try:
+        return run_load(warehouse, partial(_changes, clean=clean))
+    except (ConstraintViolation, PySparkException) as refusal:
+        if len(clean) == 1:
+            raise
+        log.warning("Loading the sources one by one, since together they failed: %s", refusal)
+    return load_one_by_one(warehouse, clean)
+
+
+def load_one_by_one(warehouse: Warehouse, clean: Mapping[RecordKind, DataFrame]) -> Release:
+    """Do `load_records` with a release per source, so a run that is killed keeps those it ended."""
+    return [load_records(warehouse, {kind: rows}) for kind, rows in clean.items()][-1]
 
 
 def identify(
@@ -137,25 +145,36 @@ def bridges(batch: Batch, lists: ItemLists, registry: Registry) -> dict[str, Dat
     }
 
 
-def _write(
-    base: Release, kind: RecordKind, batch: Batch, registry: Registry, grown: Changes
-) -> Release:
-    """Draft one source's facts, and the dimensions as they stand after its rows."""
-    stored = base.filled()
-    named = {dimension: registry[dimension] for dimension in (*TAXONOMY, *kind.dimensions)}
-    so_far = {dimension: named[dimension].until(batch.last_row_no) for dimension in kind.dimensions}
-    listed = {dimension: registry[dimension] for dimension in kind.item_lists}
-    facts = kind.finish(batch.facts).withColumn("origin_source", F.lit(kind.source))
-    facts = split_supertype(facts, {name: TABLES[name] for name in kind.tables}, named)
-    changes = (
-        fact_changes(stored, batch, facts)
-        | bridge_changes(stored, bridges(batch, kind.item_lists, listed))
-        | grown
-        | appended_entries(listed)
-        | Changes(replace=dict(kind.legends(so_far | listed)))
-        | Changes(replace=_rejections(kind, batch), marks={awaiting_load(kind.source): False})
+def _changes(stored: Release, clean: Mapping[RecordKind, DataFrame]) -> Changes:
+    batches = _identify_in_turn(stored, clean)
+    named, listed = _register(stored, batches)
+    facts, grown = in_parallel(
+        stored.warehouse.spark,
+        [
+            lambda: fact_changes(stored, batches.values(), _fact_tables(batches, named)),
+            lambda: dimension_changes(named),
+        ],
     )
-    return base.warehouse.write(base, changes)
+    changes = facts | grown | appended_entries(listed)
+    for kind, batch in batches.items():
+        changes |= bridge_changes(stored, bridges(batch, kind.item_lists, listed))
+        changes |= Changes(
+            replace={**kind.legends(named | listed), **_rejections(kind, batch)},
+            marks={awaiting_load(kind.source): False},
+        )
+    return changes
+
+
+def _fact_tables(batches: Mapping[RecordKind, Batch], registry: Registry) -> Tables:
+    facts = stack_tagged(
+        {kind.source: kind.finish(batch.facts) for kind, batch in batches.items()}, "origin_source"
+    )
+    schemas = {name: TABLES[name] for kind in batches for name in kind.tables}
+    members = {
+        name: facts["origin_source"].isin([kind.source for kind in batches if name in kind.tables])
+        for name in schemas
+    }
+    return split_supertype(facts, schemas, registry, members)
 
 
 def _rejections(kind: RecordKind, batch: Batch) -> dict[str, DataFrame]:

@@ -88,8 +88,8 @@ def reload_specimens(stored: Tables, clean: DataFrame, *, adopt: bool) -> Change
     outcomes = loaded.join(before, "id", "left").selectExpr("id", outcome)
     changes = Changes(replace={"reload_outcomes": outcomes})
     if not adopt:
-        (grown,) = dimension_changes(registry, [batch.last_row_no])
-        return changes | grown | fact_changes(stored, batch, {"occurrence": loaded})
+        facts = fact_changes(stored, [batch], {"occurrence": loaded})
+        return changes | dimension_changes(registry) | facts
     tables = {rank.table: dimension_table(registry, rank) for rank in TAXONOMY}
     tables["occurrence"] = replace_by_key(occurrences, loaded, ["id"])
     return changes | Changes(replace=tables) | _inheriting({name: stored[name] for name in tables})

@@ -74,7 +74,7 @@ def test_a_second_run_that_differs_is_reported(spark, odd_dir, sound, faulty, mo
 
 
 def test_a_restart_that_loses_an_id_is_reported(spark, odd_dir, sound, faulty, monkeypatch):
-    def integrate(*arguments, resume=False):
+    def integrate(*arguments, resume=False, one_by_one=False):
         return faulty if resume else sound
 
     monkeypatch.setattr(guarantees, "integrate_sources", integrate)

@@ -13,10 +13,10 @@ from leafledger.plans.cleaning.jobs import clean_sources
 from leafledger.plans.cleaning.trees import clean_bed_inventory, clean_checklist, clean_specimens
 from leafledger.plans.loading import integration, kinds, species, views
 from leafledger.plans.loading.changes import run_load
-from leafledger.plans.loading.records import load_records
+from leafledger.plans.loading.records import load_one_by_one, load_records
 from leafledger.plans.maintenance.migration import adopt_taxonomy
 from leafledger.sources.legacy import taxonomy_tables
-from leafledger.sources.warehouse import Changes
+from leafledger.sources.warehouse import Changes, Warehouse
 from tests.support.odd_rows import GAZETTEER
 from tests.support.tables import frame, rows, sheet
 
@@ -94,6 +94,21 @@ def test_a_bed_row_at_the_position_of_a_specimen_is_another_tree(spark, warehous
     assert rows(trees, "id", "registration_number") == [(1, "RBRv1"), (2, "RBRv2")]
 
 
+def test_sources_share_a_release_and_get_the_rows_of_loading_one_by_one(spark, warehouse):
+    tree = {"family": "Mimosaceae", "species_raw": "Inga vera", "reproductive_status": "Adulto"}
+    # The later source puts the genus under another family, which moves the earlier species' link.
+    bed = {"family": "Fabaceae", "species_raw": "Inga alba", "sector_location": "Q1", "height": "2"}
+    clean = {
+        kinds.SPECIMENS: clean_specimens(frame(spark, "specimen_rows", sheet([tree]))),
+        kinds.BEDS: clean_bed_inventory(frame(spark, "bed_rows", sheet([bed]))),
+    }
+    together, apart = load_records(warehouse, clean), load_one_by_one(Warehouse(spark), clean)
+    assert apart.number == together.number + 1
+    assert rows(together["species"], "id", "id_genus") == [(1, 2), (2, 2)]
+    for name in {*together.filled(), *apart.filled()}:
+        assert rows(together[name]) == rows(apart[name]), name
+
+
 def test_only_inherited_rows_may_break_keys(spark, warehouse):
     # Two species alike, whose genus is not there.
     inherited = [(n, "species", 9, None, "vera") for n in (1, 2)]
