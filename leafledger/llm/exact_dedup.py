@@ -1,10 +1,10 @@
 """Exact deduplication by a tree merge of sorted digest runs.
 
-Every partition sorts its digests into a run. Partitions are then numbered in a small base, and in
-round ``r`` those that differ only in digit ``r`` exchange runs: each takes the slice of digests
-whose own digit ``r`` is its number, and merges the slices that it gets. So every range of digests
-climbs a binomial tree of its own, no root holds more than its share, and copies shrink to one
-entry per run at each level. Texts never move.
+Every batch of digests is sorted into a run where it is read. Partitions are numbered in a small
+base, and in round ``r`` those that differ only in digit ``r`` exchange runs: each takes the slice
+of digests whose own digit ``r`` is its number, and merges the slices that it gets. So every range
+of digests climbs a binomial tree of its own, no root holds more than its share, and copies shrink
+to one entry per run before every exchange. Texts never move.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +49,8 @@ def exact_duplicates(
 
     Texts are equal if they are identical without the ``ignored`` characters. Of equal texts, the
     longest as written stays, then the smallest id. Entries with one digest are merged only after
-    their lengths and a second hash are seen to agree, at every level. A merge takes up to
-    ``fan_in`` runs, and there are enough partitions to keep a run near ``run_rows`` entries.
+    their lengths and a second hash are seen to agree, at every level. Up to ``fan_in`` partitions
+    exchange runs in a round, and there are enough of them to keep a run near ``run_rows`` entries.
 
     Null and empty texts are equal, and long ones are hashed whole. A null id loses ties. Of rows
     that are repeated, id and all, exactly one is kept. An empty table gives an empty result, and
@@ -102,14 +102,17 @@ def _tree_merge(rows: DataFrame, n_runs: int, fan_in: int) -> DataFrame:
     n_rounds = next(n for n in count(1) if fan_in**n >= n_runs)
     base = next(b for b in count(2) if b**n_rounds >= n_runs)
     n_slots = base**n_rounds
-    leaves = rows.withColumns(
-        {"size": F.lit(1).cast("bigint"), "slot": F.expr(f"pmod(hash(row_no), {n_slots})")}
-    )
-    runs = leaves.select("slot", F.array(F.struct(*rows.columns, "size")).alias("run"))
-    schema = runs.schema.simpleString()
+    entry = F.struct(*rows.columns, F.expr("1L AS size"))
+    leaves = rows.select(F.pmod(F.hash("row_no"), n_slots), F.array(entry)).toDF("slot", "run")
+    schema = leaves.schema.simpleString()
     # The last level only merges, for which it sets the last digit to what it already is.
-    for place_value in [*(base**digit for digit in reversed(range(n_rounds))), 1]:
-        level = partial(_merge_and_pass_on, n_slots=n_slots, base=base, place_value=place_value)
+    first, *later = (
+        partial(_merge_and_pass_on, n_slots=n_slots, base=base, place_value=place_value)
+        for place_value in [*(base**digit for digit in reversed(range(n_rounds))), 1]
+    )
+    # A batch starts from the slot that its first row has drawn.
+    runs = leaves.mapInArrow(lambda read: chain.from_iterable(first([b]) for b in read), schema)
+    for level in later:
         runs = runs.repartitionById(n_slots, "slot").mapInArrow(level, schema)
     return runs.selectExpr("inline(run)")
 

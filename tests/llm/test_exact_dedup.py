@@ -21,7 +21,10 @@ def brute_force(texts):
 
 
 @pytest.mark.parametrize(("fan_in", "run_rows"), [(2, 200), (3, 100), (16, 10_000)])
-def test_any_tree_gives_the_groups_of_brute_force(spark, like_a_cluster, fan_in, run_rows):
+def test_any_tree_gives_the_groups_of_brute_force(
+    spark, like_a_cluster, settings, fan_in, run_rows
+):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     chance = random.Random(fan_in)
     texts = ["".join(chance.choices("abA \t\v\xa0é", k=chance.randrange(6))) for _ in range(1_500)]
     texts += ["a third of all rows"] * 700 + [*ODD_TEXTS, LONG_TEXT + "\n", LONG_TEXT + "."]
