@@ -28,6 +28,7 @@ from leafledger.llm.columns import text_or_empty
 from leafledger.llm.html_blocks import Block, read_blocks
 from leafledger.llm.suffix_array import count_owners, covered
 from leafledger.operators.joins import lookup
+from leafledger.runtime import shuffle_partitions, task_count
 
 _HOST = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 # The pages that it takes to show that a passage is on most of a site: in prose, and elsewhere.
@@ -36,6 +37,8 @@ _MIN_SITE_PAGES = (5, 3)
 # main element with the headline needs no more than that.
 _ARTICLE_HOLDERS = {"place.in_article": 0.5, "place.in_main": 0.2, "with_headline": 0.6}
 _MAX_LINK_SHARE = 0.8
+# About how many times larger pages are in a task than in their compressed files.
+_INFLATION = 8
 
 
 def extract_main_text(
@@ -53,7 +56,8 @@ def extract_main_text(
     A repeat is ``min_repeat`` tokens long, or a whole block outside an article's prose. A large
     host is dealt by hash into cohorts of about ``cohort_pages`` pages and ``cohort_bytes`` at
     most. Each has its own suffix array, since a template shows in any sample of a site. Pages are
-    shuffled once, as long as the list of large hosts can be broadcast.
+    shuffled once, as long as the list of large hosts can be broadcast, and into more tasks the
+    more there are.
 
     Null, empty and textless pages give '', and long ones are read whole. Pages without a host are
     taken as one site. Repeated rows and copies of an article count as one page, so they keep their
@@ -64,10 +68,12 @@ def extract_main_text(
     pages = pages.withColumn("host", F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1))
     fill = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
     large = pages.groupBy("host").agg(F.ceil(fill).alias("n_cohorts")).where("n_cohorts > 1")
+    n_tasks = max(shuffle_partitions(pages.sparkSession), task_count(pages, fan_out=_INFLATION))
     pages = lookup(pages, large, ["host"], ["page_id", "url"])
     cohort = F.expr("pmod(xxhash64(page_id, url, html), coalesce(n_cohorts, 1))")
     schema = StructType([*pages.select("page_id", "url").schema, StructField("text", StringType())])
-    cohorts = pages.withColumn("cohort", cohort).groupBy("host", "cohort")
+    cohorts = pages.withColumn("cohort", cohort).repartition(n_tasks, "host", "cohort")
+    cohorts = cohorts.groupBy("host", "cohort")
     return cohorts.applyInArrow(lambda table: _extract(table, min_repeat), schema)
 
 

@@ -12,6 +12,7 @@ from leafledger.llm.html_blocks import read_blocks
 from leafledger.llm.main_text import extract_main_text, main_texts
 from leafledger.llm.queries import page_texts
 from leafledger.llm.suffix_array import count_owners, suffix_array
+from leafledger.runtime import input_bytes, shuffle_partitions
 from tests.llm.corpus import LONG_TEXT, by_id, prose
 from tests.support.tables import frame, read_records, rows
 
@@ -120,3 +121,15 @@ def test_sample_pages_give_their_articles(spark, medium_dir):
     pages = sorted(read_records(medium_dir, "pages"), key=lambda page: page["page_id"])
     expected = [(text := article(page["html"]), len(text)) for page in pages]
     assert by_id(page_texts(spark, medium_dir), "text", "n_chars") == expected
+
+
+def test_tasks_follow_the_size_of_the_pages(spark, tmp_path, monkeypatch):
+    texts = [prose(n, 200) for n in range(30)]
+    records = [(n, f"https://site{n}.example", f"<p>{text}") for n, text in enumerate(texts)]
+    frame(spark, PAGES, records).write.parquet(f"{tmp_path}/pages")
+    pages = spark.read.parquet(f"{tmp_path}/pages")
+    monkeypatch.setattr("leafledger.runtime.MAX_TASK_BYTES", input_bytes(pages) // 2)
+    found = extract_main_text(pages).selectExpr("*", "spark_partition_id() AS task")
+    found_texts, tasks = zip(*by_id(found, "text", "task"), strict=True)
+    assert list(found_texts) == texts
+    assert max(tasks) >= shuffle_partitions(spark)
