@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -45,6 +46,8 @@ _SITE_HEADERS = {"header", "site-header"}
 # A class with one of these words describes the page, as in ``has-sidebar`` or ``tag-social``.
 _QUALIFIERS = set("category closed has no open tag with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# The pages of a site share their layout, so most elements stand in a place that was seen before.
+_REMEMBERED_PLACES = 4096
 
 
 class Place(NamedTuple):
@@ -65,7 +68,6 @@ class Place(NamedTuple):
     in_article: bool = False
     is_prose: bool = False
     in_form: bool = False
-    first_block: int = 0
 
 
 class Block(NamedTuple):
@@ -85,19 +87,58 @@ def read_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
-def _names_furniture(attributes: dict[str, str | None]) -> bool:
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
-    worded = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
+def _names_furniture(names: str) -> bool:
+    worded = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names.split())
     return any(words & _FURNITURE_WORDS and not words & _QUALIFIERS for words in worded)
 
 
+def _hides(tag: str, attributes: dict[str, str | None]) -> bool:
+    style = (attributes.get("style") or "").replace(" ", "").lower()
+    return tag in _INVISIBLE or "hidden" in attributes or "display:none" in style
+
+
+@lru_cache(_REMEMBERED_PLACES)
+def _inline_place(outer: Place, tag: str, hidden: bool) -> Place:
+    return outer._replace(tag=tag, invisible=hidden)
+
+
+@lru_cache(_REMEMBERED_PLACES)
+def _block_place(
+    outer: Place, tag: str, hidden: bool, classes: str | None, name: str | None, role: str | None
+) -> Place:
+    # The classes of a page's outer wrappers describe it, so a main element overrules them.
+    is_main = "main" in (tag, role)
+    is_whole = is_main or tag in ("html", "body")
+    named = not is_whole and _names_furniture(" ".join(filter(None, (classes, name, role))))
+    classes = re.sub("[0-9]", "", classes or "")
+    in_main = outer.in_main or is_main or tag == "article"
+    is_header = not _SITE_HEADERS.isdisjoint((tag, classes, name))
+    is_furniture = named or tag in _FURNITURE or (is_header and not in_main)
+    slot = xxhash.xxh3_64_intdigest(f"{tag}.{classes}".encode(), outer.slot) >> 1
+    is_plain = tag in _PROSE and not classes
+    return Place(
+        tag=tag,
+        slot=slot,
+        flow=outer.flow if is_plain else slot,
+        invisible=hidden,
+        furniture=is_furniture or (outer.furniture and not is_main),
+        in_main=in_main,
+        in_article=outer.in_article or tag == "article",
+        is_prose=tag == "h1" or (in_main and is_plain),
+        in_form=outer.in_form or tag == "form",
+    )
+
+
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
         self._open, self._n_open = [Place()], Counter()
         self._pieces, self._n_linked, self._place = [], 0, None
-        self._headline_holder: Place | None = None
+        # For each open element, the number of blocks before it.
+        self._first_blocks = [0]
+        # The depth of the element with the first headline: 0 before it, and -1 once it has ended.
+        self._headline_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -111,8 +152,9 @@ class _BlockReader(HTMLParser):
                 self._end_block()
                 self._close_implied(tag)
             if tag == "h1" and not self._open[-1].furniture:
-                self._headline_holder = self._headline_holder or self._open[-1]
+                self._headline_depth = self._headline_depth or len(self._open)
             self._open.append(self._place_of(tag, dict(attrs), is_block))
+            self._first_blocks.append(len(self.blocks))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -149,11 +191,11 @@ class _BlockReader(HTMLParser):
             self._pop()
 
     def _pop(self) -> None:
-        place = self._open.pop()
-        self._n_open[place.tag] -= 1
-        if place is self._headline_holder:
-            held = slice(place.first_block, None)
+        first_block = self._first_blocks.pop()
+        if len(self._open) == self._headline_depth:
+            held, self._headline_depth = slice(first_block, None), -1
             self.blocks[held] = (block._replace(with_headline=True) for block in self.blocks[held])
+        self._n_open[self._open.pop().tag] -= 1
 
     def _close_implied(self, tag: str) -> None:
         self._close("p")
@@ -162,31 +204,7 @@ class _BlockReader(HTMLParser):
 
     def _place_of(self, tag: str, attributes: dict[str, str | None], is_block: bool) -> Place:
         outer = self._open[-1]
-        style = (attributes.get("style") or "").replace(" ", "").lower()
-        hidden = outer.invisible or tag in _INVISIBLE or "hidden" in attributes
-        hidden = hidden or "display:none" in style
+        hidden = outer.invisible or _hides(tag, attributes)
         if not is_block:
-            return outer._replace(tag=tag, invisible=hidden, first_block=len(self.blocks))
-
-        # The classes of a page's outer wrappers describe it, so a main element overrules them.
-        is_main = "main" in (tag, attributes.get("role"))
-        is_whole = is_main or tag in ("html", "body")
-        named = bool(attributes) and not is_whole and _names_furniture(attributes)
-        classes = re.sub("[0-9]", "", attributes.get("class") or "")
-        in_main = outer.in_main or is_main or tag == "article"
-        is_header = not _SITE_HEADERS.isdisjoint((tag, classes, attributes.get("id")))
-        is_furniture = named or tag in _FURNITURE or (is_header and not in_main)
-        slot = xxhash.xxh3_64_intdigest(f"{tag}.{classes}".encode(), outer.slot) >> 1
-        is_plain = tag in _PROSE and not classes
-        return Place(
-            tag=tag,
-            slot=slot,
-            flow=outer.flow if is_plain else slot,
-            invisible=hidden,
-            furniture=is_furniture or (outer.furniture and not is_main),
-            in_main=in_main,
-            in_article=outer.in_article or tag == "article",
-            is_prose=tag == "h1" or (in_main and is_plain),
-            in_form=outer.in_form or tag == "form",
-            first_block=len(self.blocks),
-        )
+            return _inline_place(outer, tag, hidden)
+        return _block_place(outer, tag, hidden, *map(attributes.get, ("class", "id", "role")))
