@@ -5,27 +5,37 @@ its words and an end mark. A suffix array of the stream gives the long substring
 pages share. Covered text is boilerplate if it is on most of the pages, and so is a slot that is
 mostly covered, like one for rotating adverts. A passage quoted by a few articles is neither.
 
+A host too large for one task has a stream per cohort of its pages. The cohorts compare 64-bit
+hashes of all their windows, the substrings that may repeat, so every count is that of the host.
+
 Repetition cannot reveal reader comments, or anything about a host with one page, so what the
 markup itself calls a menu, advert or comment is removed as well.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
+from collections.abc import Iterator
 from itertools import chain, compress, pairwise, starmap
 from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from leafledger.frames import as_column
+from leafledger.frames import as_column, stack, with_expressions
+from leafledger.llm import window_counts
 from leafledger.llm.arrays import Pieces, offsets_of, ranges, row_numbers, row_sums, scramble
-from leafledger.llm.columns import text_or_empty
-from leafledger.llm.html_blocks import Block, read_blocks
+from leafledger.llm.columns import text_or_empty, utf8, with_task_columns
+from leafledger.llm.html_blocks import Block, Place, read_blocks
 from leafledger.llm.suffix_array import count_owners, covered
 from leafledger.operators.joins import lookup
 from leafledger.runtime import shuffle_partitions, task_count
@@ -39,6 +49,28 @@ _ARTICLE_HOLDERS = {"place.in_article": 0.5, "place.in_main": 0.2, "with_headlin
 _MAX_LINK_SHARE = 0.8
 # About how many times larger pages are in a task than in their compressed files.
 _INFLATION = 8
+# A story with many copies is dealt in parts, of which this many fill a cohort.
+_PARTS_PER_COHORT = 4
+# The pages of such a part that are parsed ahead, to learn that the story needs parts.
+_PROBES_PER_PART = 4
+# The hash of a window that every story is taken to have, so that its count is that of the stories.
+_EVERY_STORY = np.zeros(1, np.uint64)
+_HASH_BASE = np.uint64(0xD1342543DE82EF95)
+_COHORT = ("host", "cohort")
+_SLOT_TOTALS = pa.schema(
+    {"host": pa.string()}
+    | dict.fromkeys(["cohort", "slot", "flow", "n_repeated", "n_unique"], pa.int64())
+)
+
+
+class _Line(NamedTuple):
+    """A block with its words joined by spaces, which spares each pass an object per word."""
+
+    text: str
+    is_furniture: bool
+    n_linked: int
+    with_headline: bool
+    place: Place
 
 
 def extract_main_text(
@@ -55,43 +87,209 @@ def extract_main_text(
 
     A repeat is ``min_repeat`` tokens long, or a whole block outside an article's prose. A large
     host is dealt by hash into cohorts of about ``cohort_pages`` pages and ``cohort_bytes`` at
-    most. Each has its own suffix array, since a template shows in any sample of a site. Pages are
-    shuffled once, as long as the list of large hosts can be broadcast, and into more tasks the
+    most. Their repeats and slot totals are added up over the host before any page is judged, so
+    these two sizes bound a task and do not change the texts. Pages are shuffled once, as long as
+    the lists of large hosts and of much-copied stories can be broadcast, and into more tasks the
     more there are.
 
     Null, empty and textless pages give '', and long ones are read whole. Pages without a host are
     taken as one site. Repeated rows and copies of an article count as one page, so they keep their
     text. An empty table gives an empty result, and no other column is read.
     """
-    pages = pages.select(as_column(id_column), as_column(url_column), text_or_empty(html_column))
-    pages = pages.toDF("page_id", "url", "html")
+    pages = pages.select(as_column(id_column), as_column(url_column), utf8(html_column))
+    pages = pages.toDF("page_id", "url", "html").withColumn("n_bytes", F.octet_length("html"))
     pages = pages.withColumn("host", F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1))
-    fill = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
-    large = pages.groupBy("host").agg(F.ceil(fill).alias("n_cohorts")).where("n_cohorts > 1")
     n_tasks = max(shuffle_partitions(pages.sparkSession), task_count(pages, fan_out=_INFLATION))
-    pages = lookup(pages, large, ["host"], ["page_id", "url"])
-    cohort = F.expr("pmod(xxhash64(page_id, url, html), coalesce(n_cohorts, 1))")
     schema = StructType([*pages.select("page_id", "url").schema, StructField("text", StringType())])
-    cohorts = pages.withColumn("cohort", cohort).repartition(n_tasks, "host", "cohort")
-    cohorts = cohorts.groupBy("host", "cohort")
-    return cohorts.applyInArrow(lambda table: _extract(table, min_repeat), schema)
+    pages = _parse_into_cohorts(pages, cohort_pages, cohort_bytes)
+
+    # All passes over the cohorts stay in one plan, where they share one parse and one shuffle.
+    cohorts = pages.repartition(n_tasks, *_COHORT).groupBy(*_COHORT)
+    fingerprints = cohorts.applyInArrow(
+        lambda cohort: _list_fingerprints(cohort, min_repeat),
+        from_arrow_schema(window_counts.FINGERPRINTS),
+    )
+    shared = window_counts.shared_fingerprints(fingerprints, n_tasks).repartition(n_tasks, *_COHORT)
+    windows = cohorts.cogroup(shared.groupBy(*_COHORT)).applyInArrow(
+        lambda cohort, found: _list_windows(cohort, found, min_repeat),
+        from_arrow_schema(window_counts.WINDOWS),
+    )
+    repeats = window_counts.add_up_windows(windows, n_tasks).repartition(n_tasks, *_COHORT)
+    totals = cohorts.cogroup(repeats.groupBy(*_COHORT)).applyInArrow(
+        lambda cohort, found: _total_slots(cohort, found, min_repeat),
+        from_arrow_schema(_SLOT_TOTALS),
+    )
+    findings = stack([repeats, _template_slots(totals)]).repartition(n_tasks, *_COHORT)
+    return cohorts.cogroup(findings.groupBy(*_COHORT)).applyInArrow(
+        lambda cohort, found: _extract(cohort, found, min_repeat), schema
+    )
+
+
+def _parse(htmls: pa.Array) -> pa.StructArray:
+    """Give each page its story, null if it has no text, and its blocks as compressed JSON."""
+    pages = [_lines(read_blocks(html.decode())) for html in htmls.to_pylist()]
+    keys = iter(_Stream(pages).stories().tolist() if any(pages) else [])
+    stories = pa.array([next(keys) if page else None for page in pages], pa.int64())
+    blocks = [zlib.compress(json.dumps(page, ensure_ascii=False).encode()) for page in pages]
+    return pa.StructArray.from_arrays([stories, pa.array(blocks, pa.binary())], ["story", "blocks"])
+
+
+def _lines(page: list[Block]) -> list[_Line]:
+    return [
+        _Line(" ".join(b.words), _is_furniture(b), b.n_linked, b.with_headline, b.place)
+        for b in page
+    ]
+
+
+def _parsed_pages(cohort: pa.Table) -> list[list[_Line]]:
+    return [
+        [_Line(*fields, Place._make(place)) for *fields, place in page]
+        for page in map(json.loads, map(zlib.decompress, cohort["blocks"].to_pylist()))
+    ]
+
+
+def _parse_into_cohorts(pages: DataFrame, cohort_pages: int, cohort_bytes: int) -> DataFrame:
+    """Deal pages by their story, so that the cohorts' counts of stories can be added up.
+
+    A story with too many copies for that is dealt in parts, and named in ``split_story``. Such
+    stories are found by parsing some pages ahead, picked by weight. That only balances the tasks:
+    a story counts once whether it is split or not. A host of one cohort has no ``n_cohorts``.
+    """
+
+    def parsed(df: DataFrame) -> DataFrame:
+        return with_task_columns(df, F.col("html"), _parse, "story bigint, blocks binary")
+
+    identity = ["page_id", "url"]
+    fill = F.greatest(F.count("*") / cohort_pages, F.sum("n_bytes") / cohort_bytes)
+    sizes = F.ceil(fill).alias("n_cohorts"), F.sum("n_bytes").alias("host_bytes")
+    large = pages.groupBy("host").agg(*sizes).where("n_cohorts > 1")
+    pages = lookup(pages, large, ["host"], identity)
+
+    step = max(1, cohort_bytes // (_PARTS_PER_COHORT * _PROBES_PER_PART))
+    weight = F.greatest("n_bytes", F.lit(max(1, cohort_bytes // cohort_pages)))
+    is_probe = F.pmod(F.xxhash64(*identity, "html"), F.lit(step)) < weight
+    n_parts = F.ceil(F.sum(F.greatest(weight, F.lit(step))) * _PARTS_PER_COHORT / cohort_bytes)
+    stories = parsed(pages.where("n_cohorts > 1").where(is_probe)).groupBy("host", "story")
+    split = stories.agg(F.when(F.count("*") > 1, n_parts).alias("n_parts")).where("n_parts > 1")
+
+    part = "pmod(xxhash64(page_id, url, blocks), n_parts)"
+    return with_expressions(
+        lookup(parsed(pages).drop("html", "n_bytes"), split, ["host", "story"], identity),
+        cohort=f"pmod(xxhash64(story, {part}), coalesce(n_cohorts, 1))",
+        split_story="if(n_parts > 1, story, NULL)",
+    ).drop("story", "n_parts")
+
+
+def _first(cohort: pa.Table, column: str) -> str | int | None:
+    return cohort[column][0].as_py()
+
+
+def _streams(cohort: pa.Table) -> Iterator[tuple[dict, _Stream]]:
+    """Label a stream for each split story in a cohort of a large host, and one for the others."""
+    groups = {}
+    if _first(cohort, "n_cohorts"):
+        for story, page in zip(cohort["split_story"].to_pylist(), _parsed_pages(cohort)):
+            if page:
+                groups.setdefault(story, []).append(page)
+    key = {name: _first(cohort, name) for name in _COHORT}
+    for story, pages in groups.items():
+        yield key | {"split_story": story}, _Stream(pages)
 
 
-def _extract(cohort: pa.Table, min_repeat: int) -> pa.Table:
-    texts = main_texts([read_blocks(html.as_py()) for html in cohort["html"]], min_repeat)
+def _ranges(cohort: pa.Table) -> window_counts.HostRanges:
+    return window_counts.HostRanges(_first(cohort, "host_bytes"), _first(cohort, "n_cohorts"))
+
+
+def _list_fingerprints(cohort: pa.Table, min_repeat: int) -> pa.Table:
+    rows = []
+    for label, stream in _streams(cohort):
+        _, hashes = stream.windows(min_repeat)
+        rows += (label | row for row in _ranges(cohort).fingerprint_rows(hashes))
+    return pa.Table.from_pylist(rows, window_counts.FINGERPRINTS)
+
+
+def _list_windows(cohort: pa.Table, shared: pa.Table, min_repeat: int) -> pa.Table:
+    """Count the stories of every window but those that are known to be in a single story."""
+    rows, host, fingerprints = [], _ranges(cohort), window_counts.unpacked(shared)
+    for label, stream in _streams(cohort):
+        starts, hashes = stream.windows(min_repeat)
+        counts, n_stories = stream.own_counts(min_repeat)
+        may_repeat = (counts[starts] > 1) | host.has_fingerprint(hashes, fingerprints)
+        hashes = np.append(_EVERY_STORY, hashes[may_repeat])
+        counts = np.append(n_stories, counts[starts[may_repeat]])
+        rows += (label | row for row in host.window_rows(hashes, counts))
+    return pa.Table.from_pylist(rows, window_counts.WINDOWS)
+
+
+def _total_slots(cohort: pa.Table, repeats: pa.Table, min_repeat: int) -> pa.Table:
+    if not (_first(cohort, "n_cohorts") and any(pages := _parsed_pages(cohort))):
+        return _SLOT_TOTALS.empty_table()
+    stream = _Stream(pages)
+    totals = stream.slot_totals(stream.counts_from(repeats, min_repeat), min_repeat)
+    totals = totals.assign(**{name: _first(cohort, name) for name in _COHORT})
+    return pa.Table.from_pandas(totals, _SLOT_TOTALS, preserve_index=False)
+
+
+def _template(totals: pd.DataFrame) -> set[tuple[int, int]]:
+    """List the slots that mostly repeat, with each flow but the one with most unique words."""
+    surplus = (totals.n_repeated - totals.n_unique).groupby(totals.slot).transform("sum")
+    in_flow = totals.n_unique.groupby(totals.flow).transform("sum")
+    template = totals[(surplus > 0) & (in_flow < in_flow.max())]
+    return set(zip(template.slot, template.flow))
+
+
+def _template_slots(totals: DataFrame) -> DataFrame:
+    """Apply the rule of `_template` to the totals of whole hosts, and tell each cohort its part."""
+    totals = with_expressions(
+        totals,
+        surplus="sum(n_repeated - n_unique) OVER (PARTITION BY host, slot)",
+        in_flow="sum(n_unique) OVER (PARTITION BY host, flow)",
+    )
+    cohorts = totals.groupBy(*_COHORT).agg(
+        F.expr("max(in_flow) AS most"),
+        F.expr("collect_list(if(surplus > 0, struct(slot, flow, in_flow), NULL)) AS repeating"),
+    )
+    cohorts = with_expressions(cohorts, most="max(most) OVER (PARTITION BY host)")
+    slots = cohorts.select(*_COHORT, "most", F.inline("repeating"))
+    return slots.where("in_flow < most").select(*_COHORT, "slot", "flow")
+
+
+def _extract(cohort: pa.Table, findings: pa.Table, min_repeat: int) -> pa.Table:
+    pages = _parsed_pages(cohort)
+    if _first(cohort, "n_cohorts") and any(pages):
+        stream = _Stream(pages)
+        counts = stream.counts_from(findings, min_repeat)
+        template = set(zip(*(findings[name].drop_null().to_pylist() for name in ("slot", "flow"))))
+        n_stories = window_counts.host_counts(_EVERY_STORY, findings)[0]
+        texts = _texts(pages, stream, ~stream.boilerplate(counts, n_stories, template, min_repeat))
+    else:
+        texts = _site_texts(pages, min_repeat)
     return cohort.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
 def main_texts(pages: list[list[Block]], min_repeat: int) -> list[str]:
     """Return the main text of each page of one site."""
+    return _site_texts([_lines(page) for page in pages], min_repeat)
+
+
+def _site_texts(pages: list[list[_Line]], min_repeat: int) -> list[str]:
     if not any(pages):
         return [""] * len(pages)
     stream = _Stream(pages)
-    unique = ~stream.boilerplate(min_repeat)
-    runs = (
-        block._replace(words=list(compress(block.words, unique[start + 1 : end].tolist())))
-        for block, start, end in zip(stream.blocks, stream.offsets, stream.offsets[1:])
-    )
+    counts, n_stories = stream.own_counts(min_repeat)
+    template = _template(stream.slot_totals(counts, min_repeat))
+    return _texts(pages, stream, ~stream.boilerplate(counts, n_stories, template, min_repeat))
+
+
+def _texts(pages: list[list[_Line]], stream: _Stream, unique: np.ndarray) -> list[str]:
+    def what_stays(line: _Line, start: int, end: int, n_staying: int) -> Block:
+        words = line.text.split(" ") if n_staying else []
+        if 0 < n_staying < end - start:
+            words = list(compress(words, unique[start + 1 : end].tolist()))
+        return Block(words, line.n_linked, line.place, line.with_headline)
+
+    offsets, n_staying = stream.offsets.tolist(), row_sums(unique, stream.offsets).tolist()
+    runs = map(what_stays, stream.blocks, offsets, offsets[1:], n_staying)
     return [_article([next(runs) for _ in page]) for page in pages]
 
 
@@ -124,41 +322,79 @@ def _is_furniture(block: Block) -> bool:
 class _Stream:
     """The blocks of all pages as numbered tokens. Block ``i`` begins at ``offsets[i]``."""
 
-    def __init__(self, pages: list[list[Block]]):
+    def __init__(self, pages: list[list[_Line]]):
         self.blocks = list(chain.from_iterable(pages))
-        self._n_words = np.array([len(block.words) for block in self.blocks])
+        words = pc.split_pattern(pa.array([block.text for block in self.blocks], pa.binary()), " ")
+        self._n_words = pc.list_value_length(words).to_numpy().astype(np.int64)
         self._page_offsets = np.unique(offsets_of([len(page) for page in pages]))
         ends_page = np.zeros(len(self.blocks), bool)
         ends_page[self._page_offsets[1:] - 1] = True
         self.offsets = offsets_of(self._n_words + 2 + ends_page)
         self._block_of = row_numbers(np.diff(self.offsets))
 
-        words = pa.array([block.words for block in self.blocks]).flatten().cast(pa.binary())
-        words = Pieces.of(words, offsets_of(self._n_words))
+        words = Pieces.of(words.flatten(), offsets_of(self._n_words))
         codes, vocabulary = words.codes, words.spellings()
-        self._slots, _ = pd.factorize(np.array([block.place.slot for block in self.blocks]))
+        self._places = [(block.place.slot, block.place.flow) for block in self.blocks]
+        self._is_prose = np.array([block.place.is_prose for block in self.blocks])
+        # A slot can be prose on some pages only, and equal windows must have equal lengths.
+        slots = np.array([slot for slot, _ in self._places], np.uint64) << 1 | self._is_prose
+        self._slot_hashes = scramble(~slots)
         self._is_word = np.zeros(self.offsets[-1], bool)
         self._is_word[ranges(self.offsets[:-1] + 1, self._n_words)] = True
         # Token 0 ends a block. Each page ends in a negative token of its own, which no repeat has.
         self._tokens = np.zeros(self.offsets[-1], np.int64)
         self._tokens[self._is_word] = 1 + codes
-        self._tokens[self.offsets[:-1]] = 1 + len(vocabulary) + self._slots
+        self._tokens[self.offsets[:-1]] = 1 + len(vocabulary) + pd.factorize(slots)[0]
         self._tokens[self.offsets[1:][ends_page] - 1] = -1 - np.arange(ends_page.sum())
         self._hashes = np.zeros(self.offsets[-1], np.uint64)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)
         self._hashes[self._is_word] = hashes[codes]
 
-    def boilerplate(self, min_repeat: int) -> np.ndarray:
+    def own_counts(self, min_repeat: int) -> tuple[np.ndarray, int]:
+        """Count the stories of the stream that have the window at each token, and all of them."""
+        distinct, stories = np.unique(self.stories(), return_inverse=True)
+        owners = np.repeat(stories, np.diff(self.offsets[self._page_offsets]))
+        return count_owners(self._tokens, self._lengths(min_repeat), owners), len(distinct)
+
+    def windows(self, min_repeat: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return the starts of the windows inside a page, and hashes that hold in any stream."""
+        lengths, n = self._lengths(min_repeat), len(self._tokens)
+        tokens = np.pad(self._hashes, (0, min_repeat))
+        tokens[self.offsets[:-1]] = self._slot_hashes
+        hashes, short = lengths.astype(np.uint64), np.flatnonzero(lengths < min_repeat)
+        for depth in range(min_repeat):
+            ended = short[lengths[short] <= depth]
+            finished = hashes[ended]
+            hashes *= _HASH_BASE
+            hashes += tokens[depth : depth + n]
+            hashes[ended] = finished
+        bounds = self.offsets[self._page_offsets]
+        starts = np.flatnonzero(np.arange(n) + lengths < np.repeat(bounds[1:], np.diff(bounds)))
+        return starts, hashes[starts]
+
+    def counts_from(self, repeats: pa.Table, min_repeat: int) -> np.ndarray:
+        """Look up how many stories of the whole host have the window at each token."""
+        starts, hashes = self.windows(min_repeat)
+        counts = np.ones(len(self._tokens), np.int64)
+        counts[starts] = window_counts.host_counts(hashes, repeats)
+        return counts
+
+    def slot_totals(self, counts: np.ndarray, min_repeat: int) -> pd.DataFrame:
+        """Add up the repeated and the unique words of each slot and flow."""
+        n_repeated = self._words_among(covered(counts > 1, self._lengths(min_repeat)))
+        blocks = pd.DataFrame(np.array(self._places, np.int64), columns=["slot", "flow"])
+        blocks = blocks.assign(n_repeated=n_repeated, n_unique=self._n_words - n_repeated)
+        return blocks.groupby(["slot", "flow"], as_index=False).sum()
+
+    def boilerplate(
+        self, counts: np.ndarray, n_stories: int, template: set[tuple[int, int]], min_repeat: int
+    ) -> np.ndarray:
         """Mark the tokens that belong to the site and not to their page."""
-        is_prose = np.array([block.place.is_prose for block in self.blocks])
-        lengths = np.full(len(self._tokens), min_repeat)
-        lengths[self.offsets[:-1][~is_prose]] = np.minimum(min_repeat, self._n_words[~is_prose] + 2)
-        stories = self._stories()
-        n_stories = count_owners(self._tokens, lengths, stories[self._block_of])
-        in_template = self._in_template(self._words_among(covered(n_stories > 1, lengths)))
-
-        majority = np.maximum(np.where(is_prose, *_MIN_SITE_PAGES), (stories.max() + 1) // 2 + 1)
-        everywhere = n_stories >= majority[self._block_of]
+        is_prose, lengths = self._is_prose, self._lengths(min_repeat)
+        in_template = np.array([place in template for place in self._places])
+
+        majority = np.maximum(np.where(is_prose, *_MIN_SITE_PAGES), n_stories // 2 + 1)
+        everywhere = counts >= majority[self._block_of]
         ends = np.minimum(np.arange(len(lengths)) + lengths, len(lengths)) - 1
         inside_block = covered(everywhere & (self._block_of[ends] == self._block_of), lengths)
         # A repeat that reaches into prose from the template around it may do so by chance.
@@ -169,30 +405,27 @@ class _Stream:
     def _words_among(self, marked: np.ndarray) -> np.ndarray:
         return row_sums(marked & self._is_word, self.offsets)
 
-    def _in_template(self, n_repeated: np.ndarray) -> np.ndarray:
-        """Mark the blocks of slots that mostly repeat, outside the flow with most unique words."""
-        n_unique = self._n_words - n_repeated
-        flows, _ = pd.factorize(np.array([block.place.flow for block in self.blocks]))
-        per_flow = np.bincount(flows, n_unique)
-        mostly_repeats = np.bincount(self._slots, n_repeated - n_unique) > 0
-        return mostly_repeats[self._slots] & (per_flow < per_flow.max())[flows]
+    def _lengths(self, min_repeat: int) -> np.ndarray:
+        lengths, outside = np.full(len(self._tokens), min_repeat), ~self._is_prose
+        lengths[self.offsets[:-1][outside]] = np.minimum(min_repeat, self._n_words[outside] + 2)
+        return lengths
 
-    def _stories(self) -> np.ndarray:
-        """Number each block's page so that copies share a number.
+    def stories(self) -> np.ndarray:
+        """Hash each page that has text so that copies share a hash, in any stream.
 
         A marked-up article is known by three minimum hashes of its word pairs, which near copies
         mostly share. Any other page is known by all of its text outside the furniture.
         """
         pairs = scramble(self._hashes) + np.roll(self._hashes, -1)
-        is_body = np.array([not _is_furniture(block) for block in self.blocks])[self._block_of]
+        is_body = np.array([not block.is_furniture for block in self.blocks])[self._block_of]
         in_article = np.array([block.place.in_main for block in self.blocks])[self._block_of]
         is_body &= self._is_word
         keys = []
         for page in starmap(slice, pairwise(self.offsets[self._page_offsets])):
             article = pairs[page][is_body[page] & in_article[page]]
             if len(article):
-                keys.append(tuple(scramble(article + seed).min() for seed in range(3)))
+                key = np.array([scramble(article + seed).min() for seed in range(3)])
             else:
-                keys.append(pairs[page][is_body[page]].tobytes())
-        numbers = {key: number for number, key in enumerate(dict.fromkeys(keys))}
-        return np.repeat([numbers[key] for key in keys], np.diff(self._page_offsets))
+                key = pairs[page][is_body[page]]
+            keys.append(xxhash.xxh3_64_intdigest(key.tobytes()))
+        return np.array(keys, np.uint64).view(np.int64)

@@ -1,6 +1,7 @@
 """The pages, notices and reader comments here are made up for the test."""
 
 import html
+import random
 import re
 
 import numpy as np
@@ -104,6 +105,65 @@ def test_a_hot_host_is_split_and_hosts_are_kept_apart(spark, like_a_cluster):
     assert by_id(found, "text") == [*articles, NOTICE]
 
 
+def extracted(spark, sites, **sizes):
+    located = [(f"https://{host}.example", page) for host in sites for page in sites[host]]
+    records = [(n, *page) for n, page in enumerate(located)]
+    return by_id(extract_main_text(frame(spark, PAGES, records), **sizes), "text")
+
+
+def test_a_box_on_a_few_pages_of_a_large_host_goes(spark):
+    articles = [prose(n, 30) for n in range(80)]
+    boxes = 3 * [f"<div class=a>{NOTICE}</div>"] + 2 * ["<div class=b>Ferns</div>"] + 75 * [""]
+    pages = [f"<div class=c>{text}</div>{box}" for text, box in zip(articles, boxes, strict=True)]
+    assert extracted(spark, {"large": pages}, cohort_pages=4) == articles
+
+
+def test_heavy_pages_lose_a_notice_inside_their_articles(spark):
+    articles = [prose(n, 30) for n in range(12)]
+    pages = [f"<script>{'x' * 2**20}</script><article><p>{text}<p>{NOTICE}" for text in articles]
+    assert extracted(spark, {"heavy": pages}) == articles
+
+
+def mixed_page(seed):
+    """Put passages that are rare, common or unique in slots that are prose on some pages."""
+    chance = random.Random(seed)
+    parts = [chance.choice(["", "<div>", "<div role=main>", "<article>"])]
+    for _ in range(chance.randrange(7)):
+        slot, n_passages = chance.choice([("p", 2), ("p", 999), ("p class=a", 12), ("h2", 40)])
+        passage = chance.randrange(n_passages)
+        parts.append(f"<{slot}>{prose(passage, 1 + (passage * 5 + 11) % 16)}</{slot.split()[0]}>")
+    return "".join(parts)
+
+
+@pytest.mark.parametrize(
+    "sizes", [{}, {"cohort_pages": 1}, {"cohort_pages": 12}, {"cohort_bytes": 2_000}], ids=str
+)
+def test_texts_are_those_of_the_whole_host_at_any_cohort_size(spark, sizes):
+    def quoting(n_quotes):
+        return [f"<article><p>{prose(n, 30)}<p>{NOTICE * (n < n_quotes)}" for n in range(12)]
+
+    sites = {
+        "half": quoting(6) + 20 * quoting(6)[:1] + quoting(6)[1:3],
+        "most": quoting(7) + 20 * quoting(7)[-1:] + 20 * [""],
+        "near": [f"<article><p>{prose(0, 400)} {n}</article>" for n in range(15)],
+        "unmarked": [unmarked_page(n, [prose(n // 2, 40), prose(n + 50, 9)]) for n in range(20)],
+        "blank": 15 * [""],
+        **{f"mixed{k}": [mixed_page(f"{k} {n % 25}") for n in range(30)] for k in range(6)},
+    }
+    whole = {host: site(pages) for host, pages in sites.items()}
+    assert NOTICE in whole["half"][0] and NOTICE not in whole["most"][0]
+    assert extracted(spark, sites, **sizes) == [text for texts in whole.values() for text in texts]
+
+
+def test_a_crowd_of_copies_is_spread_over_tasks_and_counts_once(spark):
+    records = [(n, f"https://copies.example/{n}", f"<article><p>{NOTICE}") for n in range(600)]
+    found = extract_main_text(frame(spark, PAGES, records), cohort_pages=40)
+    found = found.selectExpr("*", "spark_partition_id() AS task")
+    texts, tasks = zip(*by_id(found, "text", "task"), strict=True)
+    assert list(texts) == 600 * [NOTICE]
+    assert np.bincount(tasks).max() < 300
+
+
 def test_odd_rows_each_get_a_text(spark):
     records = [(None, None, None), (1, "", ""), (2, "::", "<p>"), (3, "a.example", LONG_TEXT)]
     records += 3 * [(4, "b.example", f"<p>{NOTICE}")]
