@@ -11,6 +11,8 @@ import pyarrow as pa
 ASCII_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
+_SIZE_BYTES = 4
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Return where each row begins, followed by where the last one ends."""
@@ -84,6 +86,16 @@ def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def deflate(data: bytes) -> bytes:
+    """Compress bytes that are about to be shuffled, more tightly than Spark would."""
+    return len(data).to_bytes(_SIZE_BYTES) + pa.compress(data, "zstd", asbytes=True)
+
+
+def inflate(data: bytes) -> bytes:
+    size = int.from_bytes(data[:_SIZE_BYTES])
+    return pa.decompress(data[_SIZE_BYTES:], size, "zstd", asbytes=True)
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 

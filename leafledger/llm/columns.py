@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,17 +29,21 @@ def utf8(text: ColumnOrName) -> Column:
     return text_or_empty(text).cast("binary")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Give a session a low limit on the bytes of Arrow batches, unless it has one of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+
+
 def with_task_columns(
     df: DataFrame, values: Column, task: Callable[[pa.Array], pa.StructArray], fields: str
 ) -> DataFrame:
     """Add or replace the ``fields`` that a task computes from non-null binaries or lists.
 
     Only ``values`` reaches Python, and nothing is shuffled. The task gets slices of a bounded
-    size, so its memory follows the longest single value and not the batch. If the session has no
-    limit of its own on the bytes of Arrow batches, it is given a low one.
+    size, so its memory follows the longest single value and not the batch.
     """
-    if df.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        df.sparkSession.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+    limit_batches(df.sparkSession)
     schema = StructType.fromDDL(fields)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

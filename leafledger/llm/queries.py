@@ -1,7 +1,8 @@
 """The corpus operators applied to whole tables of a data folder, with digests of bulky results.
 
-The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
+embedding), each as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 
 from leafledger.llm import warc
 from leafledger.llm.bpe import encode_and_decode
+from leafledger.llm.collocations import mine_collocations
 from leafledger.llm.columns import utf8
 from leafledger.llm.decontamination import find_contamination
 from leafledger.llm.exact_dedup import exact_duplicates
 from leafledger.llm.jaccard_join import jaccard_components
 from leafledger.llm.main_text import extract_main_text
+from leafledger.llm.merkle import build_manifest, fold_proof, leaf_digest
+from leafledger.llm.neighbours import build_index, search_index
 from leafledger.llm.secret_scan import BASE_RULES, scan_secrets
 from leafledger.llm.sharding import interleave_shards
 from leafledger.llm.token_counts import count_tokens
@@ -31,6 +35,8 @@ from leafledger.sources.inputs import scan_table
 TOXIC_SCORE = 0.7
 CONTEXT_TOKENS = 1024
 N_SHARDS = 16
+N_NEIGHBOURS = 20
+QUERY_ONE_IN = 20
 
 _HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
 
@@ -196,3 +202,42 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are equal but for white space, and pick the one that stays."""
     return exact_duplicates(read_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove each document to be in the corpus's manifest, and show that a changed one fails.
+
+    The proofs of about half of the documents, picked by a checksum of their ids, are tried on the
+    text without its line feeds. Those that had any are then not ``verified``.
+    """
+    fields = "doc_id", "source", "lang", "n_chars"
+    is_changed = F.expr("crc32(string(doc_id)) % 2 = 0")
+    changed_leaf = leaf_digest(*fields, F.replace("text", F.lit("\n")))
+    leaves = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        "source",
+        leaf_digest(*fields, "text").alias("leaf"),
+        F.when(is_changed, changed_leaf).alias("changed_leaf"),
+    )
+    folded = fold_proof(F.coalesce("changed_leaf", "leaf"))
+    return build_manifest(leaves).withColumn("folded_root", folded).selectExpr(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        "sha2(array_join(transform(proof, s -> s.before || s.after), ''), 256) AS proof_sha256",
+        "folded_root",
+        "folded_root = root AS verified",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all vectors, and find for every twentieth the twenty of largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    wanted = vectors.where(f"vec_id % {QUERY_ONE_IN} = 0")
+    return search_index(build_index(vectors), wanted, N_NEIGHBOURS)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 tightest phrases of two to four words."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))

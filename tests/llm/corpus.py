@@ -37,7 +37,7 @@ def by_id(df, *columns):
 def write_tables(folder, **tables):
     """Write tables that are given as lists of values by column name."""
     for name, columns in tables.items():
-        numeric = [column for column in columns if column.endswith("_id") or column == "toxic"]
+        numeric = [column for column in columns if column.endswith(("_id", "toxic", "n_chars"))]
         schema = pa.schema({c: pa.int64() if c in numeric else pa.string() for c in columns})
         pq.write_table(pa.table(columns, schema), f"{folder}/{name}.parquet")
     return str(folder)
