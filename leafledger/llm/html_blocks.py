@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -34,13 +33,29 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+
+# How far the markup doubts that a text belongs to the article. An element whose name only mentions
+# a part of the layout, or names one, may still turn out to wrap the page's body.
+CLEAR, MENTIONED, NAMED, NOTICE, EXCLUDED = range(5)
 # Words in a class, id or ARIA role that name a part of the page other than its article.
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disclaimer footer gdpr masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "reply share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
-)
+_DOUBTING_WORDS = {
+    EXCLUDED: set("comment comments complementary contentinfo replies reply".split()),
+    NOTICE: set(
+        "ad ads advert advertisement advertising consent cookie cookies copyright disclaimer gdpr "
+        "modal newsletter popup promo sponsor sponsored subscribe".split()
+    ),
+    NAMED: set(
+        "alert banner breadcrumb breadcrumbs footer masthead menu nav navbar navigation notice "
+        "pagination related share sharing sidebar social toolbar topbar widget".split()
+    ),
+}
+# Words that add nothing to what a name says, as in ``related-posts`` or ``sidebar-left``.
+_PLAIN_WORDS = set(
+    "area article articles bar block bottom box buttons container entry icons inner left links list "
+    "media page panel post posts primary right secondary section site stories this top wrap "
+    "wrapper".split()
+).union(*_DOUBTING_WORDS.values())
 # Outside an article, these name the header of the site.
 _SITE_HEADERS = {"header", "site-header"}
 # A class with one of these words describes the page, as in ``has-sidebar`` or ``tag-social``.
@@ -48,26 +63,31 @@ _QUALIFIERS = set("category closed has no open tag with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # The pages of a site share their layout, so most elements stand in a place that was seen before.
 _REMEMBERED_PLACES = 4096
+_places: dict[tuple, Place] = {}
 
 
 class Place(NamedTuple):
     """What the open elements say about their text.
 
     ``slot`` hashes their names and classes. ``flow`` leaves out plain paragraphs, headings and
-    lists, so it is the same throughout a running text. ``furniture`` is what the markup itself
-    calls a menu, header, footer, sidebar, notice, advert or comment. ``in_main`` holds inside a
-    main or an article element, and ``is_prose`` marks the running text there and the headline.
+    lists, so it is the same throughout a running text. ``doubt`` grades how clearly the markup calls
+    the text a menu, header, footer, sidebar, form, notice, advert or comment, and ``doubted_by`` is
+    the slot of the innermost element that does. ``in_main`` holds inside a main or an article
+    element. ``is_paragraph`` marks the elements for running text, and ``is_prose`` the headline and
+    those of them that are ``in_main`` and have no class.
     """
 
     tag: str = ""
     slot: int = 0
     flow: int = 0
     invisible: bool = False
-    furniture: bool = False
+    doubt: int = CLEAR
+    doubted_by: int = 0
     in_main: bool = False
     in_article: bool = False
+    is_paragraph: bool = False
     is_prose: bool = False
-    in_form: bool = False
+    is_heading: bool = False
 
 
 class Block(NamedTuple):
@@ -87,9 +107,15 @@ def read_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
-def _names_furniture(names: str) -> bool:
-    worded = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names.split())
-    return any(words & _FURNITURE_WORDS and not words & _QUALIFIERS for words in worded)
+def _doubt_of_name(name: str, is_anchor: bool) -> int:
+    """Grade one class, role or id. The id of a heading or section is often just its title."""
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    doubt = next((grade for grade, telling in _DOUBTING_WORDS.items() if words & telling), CLEAR)
+    if words & _QUALIFIERS:
+        return CLEAR
+    if words <= _PLAIN_WORDS or doubt == EXCLUDED:
+        return doubt
+    return CLEAR if is_anchor else {NAMED: MENTIONED}.get(doubt, doubt)
 
 
 def _hides(tag: str, attributes: dict[str, str | None]) -> bool:
@@ -97,35 +123,39 @@ def _hides(tag: str, attributes: dict[str, str | None]) -> bool:
     return tag in _INVISIBLE or "hidden" in attributes or "display:none" in style
 
 
-@lru_cache(_REMEMBERED_PLACES)
-def _inline_place(outer: Place, tag: str, hidden: bool) -> Place:
-    return outer._replace(tag=tag, invisible=hidden)
-
-
-@lru_cache(_REMEMBERED_PLACES)
-def _block_place(
-    outer: Place, tag: str, hidden: bool, classes: str | None, name: str | None, role: str | None
-) -> Place:
-    # The classes of a page's outer wrappers describe it, so a main element overrules them.
+def _new_place(outer: Place, tag: str, hidden: bool, classes: str, name: str, role: str) -> Place:
+    if tag in _INLINE or tag in _INVISIBLE:
+        return outer._replace(tag=tag, invisible=hidden)
     is_main = "main" in (tag, role)
-    is_whole = is_main or tag in ("html", "body")
-    named = not is_whole and _names_furniture(" ".join(filter(None, (classes, name, role))))
-    classes = re.sub("[0-9]", "", classes or "")
     in_main = outer.in_main or is_main or tag == "article"
-    is_header = not _SITE_HEADERS.isdisjoint((tag, classes, name))
-    is_furniture = named or tag in _FURNITURE or (is_header and not in_main)
-    slot = xxhash.xxh3_64_intdigest(f"{tag}.{classes}".encode(), outer.slot) >> 1
+    grades = [_doubt_of_name(each, is_anchor=False) for each in f"{classes} {role}".split()]
+    grades.append(_doubt_of_name(name, is_anchor=tag in _HEADINGS or tag == "section"))
+    classes = re.sub("[0-9]", "", classes)
+    if tag in _FURNITURE or not (in_main or _SITE_HEADERS.isdisjoint((tag, classes, name))):
+        grades.append(EXCLUDED)
+    own = max(*grades, NAMED if tag == "form" else CLEAR)
+    # Inside an article, a mere mention is left for repeats to confirm.
+    if is_main or tag in ("html", "body") or (own == MENTIONED and outer.in_article):
+        own = CLEAR
+
+    # The names of a page's outer wrappers describe it, so main and article elements overrule them.
+    inherited = CLEAR if is_main else outer.doubt
+    if tag == "article" and inherited == NOTICE:
+        inherited = NAMED
+    slot = xxhash.xxh32_intdigest(f"{tag}.{classes}".encode(), outer.slot)
     is_plain = tag in _PROSE and not classes
     return Place(
         tag=tag,
         slot=slot,
         flow=outer.flow if is_plain else slot,
         invisible=hidden,
-        furniture=is_furniture or (outer.furniture and not is_main),
+        doubt=max(own, inherited),
+        doubted_by=slot if own else outer.doubted_by,
         in_main=in_main,
         in_article=outer.in_article or tag == "article",
+        is_paragraph=tag in _PROSE,
         is_prose=tag == "h1" or (in_main and is_plain),
-        in_form=outer.in_form or tag == "form",
+        is_heading=tag in _HEADINGS,
     )
 
 
@@ -151,9 +181,9 @@ class _BlockReader(HTMLParser):
             if is_block and (not inner.invisible or inner.tag in ("p", *_ENDED_BY)):
                 self._end_block()
                 self._close_implied(tag)
-            if tag == "h1" and not self._open[-1].furniture:
+            if tag == "h1" and self._open[-1].doubt <= MENTIONED:
                 self._headline_depth = self._headline_depth or len(self._open)
-            self._open.append(self._place_of(tag, dict(attrs), is_block))
+            self._open.append(self._place_of(tag, dict(attrs)))
             self._first_blocks.append(len(self.blocks))
             self._n_open[tag] += 1
 
@@ -202,9 +232,12 @@ class _BlockReader(HTMLParser):
         while tag in _ENDED_BY.get(self._open[-1].tag, ()):
             self._close(self._open[-1].tag)
 
-    def _place_of(self, tag: str, attributes: dict[str, str | None], is_block: bool) -> Place:
-        outer = self._open[-1]
+    def _place_of(self, tag: str, attributes: dict[str, str | None]) -> Place:
+        outer, get = self._open[-1], attributes.get
         hidden = outer.invisible or _hides(tag, attributes)
-        if not is_block:
-            return _inline_place(outer, tag, hidden)
-        return _block_place(outer, tag, hidden, *map(attributes.get, ("class", "id", "role")))
+        key = outer, tag, hidden, get("class") or "", get("id") or "", get("role") or ""
+        if (place := _places.get(key)) is None:
+            if len(_places) >= _REMEMBERED_PLACES:
+                _places.clear()
+            place = _places[key] = _new_place(*key)
+        return place

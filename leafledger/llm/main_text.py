@@ -9,33 +9,39 @@ A host too large for one task has a stream per cohort of its pages. The cohorts
 hashes of all their windows, the substrings that may repeat, so every count is that of the host.
 
 Repetition cannot reveal reader comments, or anything about a host with one page, so what the
-markup itself calls a menu, advert or comment is removed as well.
+markup itself calls a menu, advert or comment is removed as well. But neither repeats nor the names
+of its wrappers ever take a page's body; see `Articles`.
 """
 
 from __future__ import annotations
 
-import json
-import zlib
-from collections.abc import Iterator
-from itertools import chain, compress, pairwise, starmap
-from operator import attrgetter
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from leafledger.frames import as_column, stack, with_expressions
 from leafledger.llm import window_counts
-from leafledger.llm.arrays import Pieces, offsets_of, ranges, row_numbers, row_sums, scramble
+from leafledger.llm.arrays import (
+    Pieces,
+    deflate,
+    inflate,
+    list_array,
+    offsets_of,
+    row_numbers,
+    row_sums,
+    scramble,
+)
+from leafledger.llm.article import BLOCKS, Articles, block_table
 from leafledger.llm.columns import text_or_empty, utf8, with_task_columns
-from leafledger.llm.html_blocks import Block, Place, read_blocks
+from leafledger.llm.html_blocks import NAMED, Block, read_blocks
 from leafledger.llm.suffix_array import count_owners, covered
 from leafledger.operators.joins import lookup
 from leafledger.runtime import shuffle_partitions, task_count
@@ -43,10 +49,6 @@ from leafledger.runtime import shuffle_partitions, task_count
 _HOST = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 # The pages that it takes to show that a passage is on most of a site: in prose, and elsewhere.
 _MIN_SITE_PAGES = (5, 3)
-# Where to look for a page's article, and the share of its text that must be there. An article or
-# main element with the headline needs no more than that.
-_ARTICLE_HOLDERS = {"place.in_article": 0.5, "place.in_main": 0.2, "with_headline": 0.6}
-_MAX_LINK_SHARE = 0.8
 # About how many times larger pages are in a task than in their compressed files.
 _INFLATION = 8
 # A story with many copies is dealt in parts, of which this many fill a cohort.
@@ -56,6 +58,7 @@ _PROBES_PER_PART = 4
 # The hash of a window that every story is taken to have, so that its count is that of the stories.
 _EVERY_STORY = np.zeros(1, np.uint64)
 _HASH_BASE = np.uint64(0xD1342543DE82EF95)
+_COUNT_BYTES = 4
 _COHORT = ("host", "cohort")
 _SLOT_TOTALS = pa.schema(
     {"host": pa.string()}
@@ -63,16 +66,6 @@ _SLOT_TOTALS = pa.schema(
 )
 
 
-class _Line(NamedTuple):
-    """A block with its words joined by spaces, which spares each pass an object per word."""
-
-    text: str
-    is_furniture: bool
-    n_linked: int
-    with_headline: bool
-    place: Place
-
-
 def extract_main_text(
     pages: DataFrame,
     *,
@@ -103,49 +96,47 @@ def extract_main_text(
     schema = StructType([*pages.select("page_id", "url").schema, StructField("text", StringType())])
     pages = _parse_into_cohorts(pages, cohort_pages, cohort_bytes)
 
+    def by_cohort(rows: DataFrame) -> GroupedData:
+        # A host's cohorts are dealt in turn, since hashing would put several full ones in one task.
+        rows = rows.withColumn("task", F.expr(f"int(pmod(hash(host) + cohort, {n_tasks}))"))
+        return rows.repartitionById(n_tasks, "task").groupBy("task", *_COHORT)
+
     # All passes over the cohorts stay in one plan, where they share one parse and one shuffle.
-    cohorts = pages.repartition(n_tasks, *_COHORT).groupBy(*_COHORT)
+    cohorts = by_cohort(pages)
     fingerprints = cohorts.applyInArrow(
         lambda cohort: _list_fingerprints(cohort, min_repeat),
         from_arrow_schema(window_counts.FINGERPRINTS),
     )
-    shared = window_counts.shared_fingerprints(fingerprints, n_tasks).repartition(n_tasks, *_COHORT)
-    windows = cohorts.cogroup(shared.groupBy(*_COHORT)).applyInArrow(
+    shared = window_counts.shared_fingerprints(fingerprints, n_tasks)
+    windows = cohorts.cogroup(by_cohort(shared)).applyInArrow(
         lambda cohort, found: _list_windows(cohort, found, min_repeat),
         from_arrow_schema(window_counts.WINDOWS),
     )
-    repeats = window_counts.add_up_windows(windows, n_tasks).repartition(n_tasks, *_COHORT)
-    totals = cohorts.cogroup(repeats.groupBy(*_COHORT)).applyInArrow(
+    repeats = window_counts.add_up_windows(windows, n_tasks)
+    totals = cohorts.cogroup(by_cohort(repeats)).applyInArrow(
         lambda cohort, found: _total_slots(cohort, found, min_repeat),
         from_arrow_schema(_SLOT_TOTALS),
     )
-    findings = stack([repeats, _template_slots(totals)]).repartition(n_tasks, *_COHORT)
-    return cohorts.cogroup(findings.groupBy(*_COHORT)).applyInArrow(
+    return cohorts.cogroup(by_cohort(stack([repeats, _template_slots(totals)]))).applyInArrow(
         lambda cohort, found: _extract(cohort, found, min_repeat), schema
     )
 
 
 def _parse(htmls: pa.Array) -> pa.StructArray:
-    """Give each page its story, null if it has no text, and its blocks as compressed JSON."""
-    pages = [_lines(read_blocks(html.decode())) for html in htmls.to_pylist()]
-    keys = iter(_Stream(pages).stories().tolist() if any(pages) else [])
+    """Give each page its story, null if it has no text, and its blocks in compressed form."""
+    pages = [_packed(read_blocks(html.decode())) for html in htmls.to_pylist()]
+    keys = iter(_Stream(filter(None, pages)).stories().tolist() if any(pages) else [])
     stories = pa.array([next(keys) if page else None for page in pages], pa.int64())
-    blocks = [zlib.compress(json.dumps(page, ensure_ascii=False).encode()) for page in pages]
-    return pa.StructArray.from_arrays([stories, pa.array(blocks, pa.binary())], ["story", "blocks"])
-
+    blocks = pa.array(map(deflate, pages), pa.binary())
+    return pa.StructArray.from_arrays([stories, blocks], ["story", "blocks"])
 
-def _lines(page: list[Block]) -> list[_Line]:
-    return [
-        _Line(" ".join(b.words), _is_furniture(b), b.n_linked, b.with_headline, b.place)
-        for b in page
-    ]
 
-
-def _parsed_pages(cohort: pa.Table) -> list[list[_Line]]:
-    return [
-        [_Line(*fields, Place._make(place)) for *fields, place in page]
-        for page in map(json.loads, map(zlib.decompress, cohort["blocks"].to_pylist()))
-    ]
+def _packed(page: list[Block]) -> bytes:
+    """Write a table of blocks and their words, which later passes read without a loop over them."""
+    if not page:
+        return b""
+    words = " ".join([" ".join(block.words) for block in page])
+    return len(page).to_bytes(_COUNT_BYTES) + block_table(page).tobytes() + words.encode()
 
 
 def _parse_into_cohorts(pages: DataFrame, cohort_pages: int, cohort_bytes: int) -> DataFrame:
@@ -177,23 +168,27 @@ def _parse_into_cohorts(pages: DataFrame, cohort_pages: int, cohort_bytes: int)
         lookup(parsed(pages).drop("html", "n_bytes"), split, ["host", "story"], identity),
         cohort=f"pmod(xxhash64(story, {part}), coalesce(n_cohorts, 1))",
         split_story="if(n_parts > 1, story, NULL)",
-    ).drop("story", "n_parts")
+    ).drop("n_parts")
 
 
 def _first(cohort: pa.Table, column: str) -> str | int | None:
     return cohort[column][0].as_py()
 
 
+def _stream(pages: pa.Table) -> _Stream | None:
+    """Join those of some pages that have text."""
+    blocks = pages["blocks"].filter(pages["story"].is_valid())
+    return _Stream(map(inflate, blocks.to_pylist())) if len(blocks) else None
+
+
 def _streams(cohort: pa.Table) -> Iterator[tuple[dict, _Stream]]:
     """Label a stream for each split story in a cohort of a large host, and one for the others."""
-    groups = {}
     if _first(cohort, "n_cohorts"):
-        for story, page in zip(cohort["split_story"].to_pylist(), _parsed_pages(cohort)):
-            if page:
-                groups.setdefault(story, []).append(page)
-    key = {name: _first(cohort, name) for name in _COHORT}
-    for story, pages in groups.items():
-        yield key | {"split_story": story}, _Stream(pages)
+        key, split = {name: _first(cohort, name) for name in _COHORT}, cohort["split_story"]
+        for story in split.unique().to_pylist():
+            is_own = pc.is_in(split, pa.array([story], pa.int64()))
+            if stream := _stream(cohort.select(["story", "blocks"]).filter(is_own)):
+                yield key | {"split_story": story}, stream
 
 
 def _ranges(cohort: pa.Table) -> window_counts.HostRanges:
@@ -222,9 +217,8 @@ def _list_windows(cohort: pa.Table, shared: pa.Table, min_repeat: int) -> pa.Tab
 
 
 def _total_slots(cohort: pa.Table, repeats: pa.Table, min_repeat: int) -> pa.Table:
-    if not (_first(cohort, "n_cohorts") and any(pages := _parsed_pages(cohort))):
+    if not (_first(cohort, "n_cohorts") and (stream := _stream(cohort))):
         return _SLOT_TOTALS.empty_table()
-    stream = _Stream(pages)
     totals = stream.slot_totals(stream.counts_from(repeats, min_repeat), min_repeat)
     totals = totals.assign(**{name: _first(cohort, name) for name in _COHORT})
     return pa.Table.from_pandas(totals, _SLOT_TOTALS, preserve_index=False)
@@ -255,112 +249,77 @@ def _template_slots(totals: DataFrame) -> DataFrame:
 
 
 def _extract(cohort: pa.Table, findings: pa.Table, min_repeat: int) -> pa.Table:
-    pages = _parsed_pages(cohort)
-    if _first(cohort, "n_cohorts") and any(pages):
-        stream = _Stream(pages)
+    stream, texts = _stream(cohort), pa.array([], pa.string())
+    if stream and _first(cohort, "n_cohorts"):
         counts = stream.counts_from(findings, min_repeat)
         template = set(zip(*(findings[name].drop_null().to_pylist() for name in ("slot", "flow"))))
         n_stories = window_counts.host_counts(_EVERY_STORY, findings)[0]
-        texts = _texts(pages, stream, ~stream.boilerplate(counts, n_stories, template, min_repeat))
-    else:
-        texts = _site_texts(pages, min_repeat)
-    return cohort.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+        texts = stream.texts(stream.boilerplate(counts, n_stories, template, min_repeat))
+    elif stream:
+        texts = _site_texts(stream, min_repeat)
+    has_text = cohort["story"].is_valid().combine_chunks()
+    texts = pc.replace_with_mask(pa.repeat("", len(cohort)), has_text, texts)
+    return cohort.select(["page_id", "url"]).append_column("text", texts)
 
 
 def main_texts(pages: list[list[Block]], min_repeat: int) -> list[str]:
     """Return the main text of each page of one site."""
-    return _site_texts([_lines(page) for page in pages], min_repeat)
+    packed = [_packed(page) for page in pages if page]
+    texts = iter(_site_texts(_Stream(packed), min_repeat).to_pylist() if packed else [])
+    return [next(texts) if page else "" for page in pages]
 
 
-def _site_texts(pages: list[list[_Line]], min_repeat: int) -> list[str]:
-    if not any(pages):
-        return [""] * len(pages)
-    stream = _Stream(pages)
+def _site_texts(stream: _Stream, min_repeat: int) -> pa.Array:
     counts, n_stories = stream.own_counts(min_repeat)
-    template = _template(stream.slot_totals(counts, min_repeat))
-    return _texts(pages, stream, ~stream.boilerplate(counts, n_stories, template, min_repeat))
-
-
-def _texts(pages: list[list[_Line]], stream: _Stream, unique: np.ndarray) -> list[str]:
-    def what_stays(line: _Line, start: int, end: int, n_staying: int) -> Block:
-        words = line.text.split(" ") if n_staying else []
-        if 0 < n_staying < end - start:
-            words = list(compress(words, unique[start + 1 : end].tolist()))
-        return Block(words, line.n_linked, line.place, line.with_headline)
-
-    offsets, n_staying = stream.offsets.tolist(), row_sums(unique, stream.offsets).tolist()
-    runs = map(what_stays, stream.blocks, offsets, offsets[1:], n_staying)
-    return [_article([next(runs) for _ in page]) for page in pages]
+    template = _template(stream.slot_totals(counts, min_repeat)) if n_stories > 1 else set()
+    return stream.texts(stream.boilerplate(counts, n_stories, template, min_repeat))
 
 
-def _article(blocks: list[Block]) -> str:
-    """Join the blocks that are left of a page, less those that its markup rules out."""
-    blocks = [block for block in blocks if block.words and not _is_furniture(block)]
-    # Some frameworks wrap the whole page in a form, headline and all.
-    if not any(block.place.in_form and block.place.tag == "h1" for block in blocks):
-        blocks = [block for block in blocks if not block.place.in_form]
-    return "\n\n".join(" ".join(block.words) for block in compress(blocks, _in_body(blocks)))
-
-
-def _in_body(blocks: list[Block]) -> np.ndarray:
-    """Mark the headline and the element that holds the page's article, if any clearly does."""
-    n_words = np.array([len(block.words) for block in blocks])
-    is_headline = np.array([block.place.tag == "h1" for block in blocks], bool)
-    for mark, min_share in _ARTICLE_HOLDERS.items():
-        inside = np.array(list(map(attrgetter(mark), blocks)), bool)
-        is_declared = mark != "with_headline" and (inside & is_headline).any()
-        if is_declared or n_words[inside & ~is_headline].sum() > min_share * n_words.sum():
-            return inside if (inside & is_headline).any() else inside | is_headline
-    return np.ones(len(blocks), bool)
-
-
-def _is_furniture(block: Block) -> bool:
-    is_links = block.n_linked > _MAX_LINK_SHARE * len(block.words)
-    return block.place.furniture or (is_links and not block.place.is_prose)
+class _Stream:
+    """The blocks of `_packed` pages that have text, as tokens. Block ``i`` begins at ``offsets[i]``.
 
+    A block is its slot, its words and an end mark. The last one of a page has a second end mark.
+    """
 
-class _Stream:
-    """The blocks of all pages as numbered tokens. Block ``i`` begins at ``offsets[i]``."""
-
-    def __init__(self, pages: list[list[_Line]]):
-        self.blocks = list(chain.from_iterable(pages))
-        words = pc.split_pattern(pa.array([block.text for block in self.blocks], pa.binary()), " ")
-        self._n_words = pc.list_value_length(words).to_numpy().astype(np.int64)
-        self._page_offsets = np.unique(offsets_of([len(page) for page in pages]))
-        ends_page = np.zeros(len(self.blocks), bool)
-        ends_page[self._page_offsets[1:] - 1] = True
-        self.offsets = offsets_of(self._n_words + 2 + ends_page)
-        self._block_of = row_numbers(np.diff(self.offsets))
-
-        words = Pieces.of(words.flatten(), offsets_of(self._n_words))
-        codes, vocabulary = words.codes, words.spellings()
-        self._places = [(block.place.slot, block.place.flow) for block in self.blocks]
-        self._is_prose = np.array([block.place.is_prose for block in self.blocks])
-        # A slot can be prose on some pages only, and equal windows must have equal lengths.
-        slots = np.array([slot for slot, _ in self._places], np.uint64) << 1 | self._is_prose
-        self._slot_hashes = scramble(~slots)
-        self._is_word = np.zeros(self.offsets[-1], bool)
-        self._is_word[ranges(self.offsets[:-1] + 1, self._n_words)] = True
-        # Token 0 ends a block. Each page ends in a negative token of its own, which no repeat has.
-        self._tokens = np.zeros(self.offsets[-1], np.int64)
-        self._tokens[self._is_word] = 1 + codes
-        self._tokens[self.offsets[:-1]] = 1 + len(vocabulary) + pd.factorize(slots)[0]
-        self._tokens[self.offsets[1:][ends_page] - 1] = -1 - np.arange(ends_page.sum())
+    def __init__(self, pages: Iterable[bytes]):
+        pages = [(int.from_bytes(page[:_COUNT_BYTES]), page[_COUNT_BYTES:]) for page in pages]
+        tables = b"".join([page[: n * BLOCKS.itemsize] for n, page in pages])
+        texts = pa.array([page[n * BLOCKS.itemsize :] for n, page in pages], pa.binary())
+        self.blocks = np.frombuffer(tables, BLOCKS)
+        self._n_words = self.blocks["n_words"].astype(np.int64)
+        self._is_prose = self.blocks["is_prose"]
+        self._page_offsets = offsets_of([n for n, _ in pages])
+        sizes = self._n_words + 2
+        sizes[self._page_offsets[1:] - 1] += 1
+        self.offsets = offsets_of(sizes)
+        self._page_bounds = self.offsets[self._page_offsets]
+        self._is_word = np.ones(self.offsets[-1], bool)
+        for marks in (self.offsets[:-1], self.offsets[:-1] + self._n_words + 1, self.offsets[1:] - 1):
+            self._is_word[marks] = False
+
+        self._words = Pieces.of(pc.split_pattern(texts, " ").flatten(), offsets_of(self._n_words))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self._words.spellings()), np.uint64)
         self._hashes = np.zeros(self.offsets[-1], np.uint64)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)
-        self._hashes[self._is_word] = hashes[codes]
+        self._hashes[self._is_word] = hashes[self._words.codes]
+        # A slot can be prose on some pages only, and equal windows must have equal lengths.
+        self._slots = self.blocks["slot"].astype(np.uint64) << 1 | self._is_prose
 
     def own_counts(self, min_repeat: int) -> tuple[np.ndarray, int]:
         """Count the stories of the stream that have the window at each token, and all of them."""
+        # Token 0 ends a block. Each page ends in a negative token of its own, which no repeat has.
+        tokens = np.zeros(self.offsets[-1], np.int64)
+        tokens[self._is_word] = 1 + self._words.codes
+        tokens[self.offsets[:-1]] = 1 + len(self._words.distinct) + pd.factorize(self._slots)[0]
+        tokens[self._page_bounds[1:] - 1] = -self._page_bounds[1:]
         distinct, stories = np.unique(self.stories(), return_inverse=True)
-        owners = np.repeat(stories, np.diff(self.offsets[self._page_offsets]))
-        return count_owners(self._tokens, self._lengths(min_repeat), owners), len(distinct)
+        owners = np.repeat(stories, np.diff(self._page_bounds))
+        return count_owners(tokens, self._lengths(min_repeat), owners), len(distinct)
 
     def windows(self, min_repeat: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the starts of the windows inside a page, and hashes that hold in any stream."""
-        lengths, n = self._lengths(min_repeat), len(self._tokens)
+        lengths, n = self._lengths(min_repeat), len(self._hashes)
         tokens = np.pad(self._hashes, (0, min_repeat))
-        tokens[self.offsets[:-1]] = self._slot_hashes
+        tokens[self.offsets[:-1]] = scramble(~self._slots)
         hashes, short = lengths.astype(np.uint64), np.flatnonzero(lengths < min_repeat)
         for depth in range(min_repeat):
             ended = short[lengths[short] <= depth]
@@ -368,21 +327,21 @@ class _Stream:
             hashes *= _HASH_BASE
             hashes += tokens[depth : depth + n]
             hashes[ended] = finished
-        bounds = self.offsets[self._page_offsets]
+        bounds = self._page_bounds
         starts = np.flatnonzero(np.arange(n) + lengths < np.repeat(bounds[1:], np.diff(bounds)))
         return starts, hashes[starts]
 
     def counts_from(self, repeats: pa.Table, min_repeat: int) -> np.ndarray:
         """Look up how many stories of the whole host have the window at each token."""
         starts, hashes = self.windows(min_repeat)
-        counts = np.ones(len(self._tokens), np.int64)
+        counts = np.ones(len(self._hashes), np.int64)
         counts[starts] = window_counts.host_counts(hashes, repeats)
         return counts
 
     def slot_totals(self, counts: np.ndarray, min_repeat: int) -> pd.DataFrame:
         """Add up the repeated and the unique words of each slot and flow."""
         n_repeated = self._words_among(covered(counts > 1, self._lengths(min_repeat)))
-        blocks = pd.DataFrame(np.array(self._places, np.int64), columns=["slot", "flow"])
+        blocks = pd.DataFrame({name: self.blocks[name].astype(np.int64) for name in ("slot", "flow")})
         blocks = blocks.assign(n_repeated=n_repeated, n_unique=self._n_words - n_repeated)
         return blocks.groupby(["slot", "flow"], as_index=False).sum()
 
@@ -391,22 +350,44 @@ class _Stream:
     ) -> np.ndarray:
         """Mark the tokens that belong to the site and not to their page."""
         is_prose, lengths = self._is_prose, self._lengths(min_repeat)
-        in_template = np.array([place in template for place in self._places])
+        block_of = row_numbers(np.diff(self.offsets))
+        places = self.blocks["slot"].astype(np.uint64) << 32 | self.blocks["flow"]
+        listed = np.array([slot << 32 | flow for slot, flow in template], np.uint64)
+        in_main, is_paragraph = self.blocks["in_main"], self.blocks["is_paragraph"]
+        is_filler = np.isin(places, listed) & ~is_prose & ~(in_main & is_paragraph)
+        # An advert that comes only once goes with its slot, but not a text that may be the page's.
+        may_be_own = in_main | is_paragraph | self.blocks["with_headline"]
+        is_filler &= ~may_be_own | self._is_mostly(covered(counts > 1, lengths))
 
         majority = np.maximum(np.where(is_prose, *_MIN_SITE_PAGES), n_stories // 2 + 1)
-        everywhere = counts >= majority[self._block_of]
-        ends = np.minimum(np.arange(len(lengths)) + lengths, len(lengths)) - 1
-        inside_block = covered(everywhere & (self._block_of[ends] == self._block_of), lengths)
+        everywhere = counts >= majority[block_of]
+        fits = np.arange(len(lengths)) + lengths <= self.offsets[1:][block_of]
+        inside_block = covered(everywhere & fits, lengths)
         # A repeat that reaches into prose from the template around it may do so by chance.
-        counted = np.where(is_prose[self._block_of], inside_block, covered(everywhere, lengths))
-        goes_whole = (in_template & ~is_prose) | (2 * self._words_among(counted) > self._n_words)
-        return goes_whole[self._block_of] | inside_block
+        counted = np.where(is_prose[block_of], inside_block, covered(everywhere, lengths))
+        return (is_filler | self._is_mostly(counted))[block_of] | inside_block
+
+    def texts(self, boilerplate: np.ndarray) -> pa.Array:
+        """Join the unique runs of each page's article."""
+        page_of = row_numbers(np.diff(self._page_offsets))
+        is_seam = (boilerplate != np.roll(boilerplate, 1)) & np.roll(self._is_word, 1)
+        articles = Articles(self.blocks, page_of, *map(self._words_among, (boilerplate, is_seam)))
+        stays = ~boilerplate[self._is_word] | np.repeat(articles.spared, self._n_words)
+        stays &= np.repeat(articles.kept, self._n_words)
+        words = self._words.distinct.take(self._words.codes[stays])
+        n_staying = row_sums(stays, self._words.offsets)[articles.kept]
+        blocks = pc.binary_join(list_array(words, offsets_of(n_staying)), b" ")
+        pages = list_array(blocks, offsets_of(articles.kept)[self._page_offsets])
+        return pc.binary_join(pages, b"\n\n").cast(pa.string())
+
+    def _is_mostly(self, marked: np.ndarray) -> np.ndarray:
+        return 2 * self._words_among(marked) > self._n_words
 
     def _words_among(self, marked: np.ndarray) -> np.ndarray:
         return row_sums(marked & self._is_word, self.offsets)
 
     def _lengths(self, min_repeat: int) -> np.ndarray:
-        lengths, outside = np.full(len(self._tokens), min_repeat), ~self._is_prose
+        lengths, outside = np.full(len(self._hashes), min_repeat), ~self._is_prose
         lengths[self.offsets[:-1][outside]] = np.minimum(min_repeat, self._n_words[outside] + 2)
         return lengths
 
@@ -416,16 +397,18 @@ class _Stream:
         A marked-up article is known by three minimum hashes of its word pairs, which near copies
         mostly share. Any other page is known by all of its text outside the furniture.
         """
-        pairs = scramble(self._hashes) + np.roll(self._hashes, -1)
-        is_body = np.array([not block.is_furniture for block in self.blocks])[self._block_of]
-        in_article = np.array([block.place.in_main for block in self.blocks])[self._block_of]
-        is_body &= self._is_word
-        keys = []
-        for page in starmap(slice, pairwise(self.offsets[self._page_offsets])):
-            article = pairs[page][is_body[page] & in_article[page]]
-            if len(article):
-                key = np.array([scramble(article + seed).min() for seed in range(3)])
-            else:
-                key = pairs[page][is_body[page]]
-            keys.append(xxhash.xxh3_64_intdigest(key.tobytes()))
-        return np.array(keys, np.uint64).view(np.int64)
+        pairs = scramble(scramble(self._hashes) + np.roll(self._hashes, -1))
+        is_body = (self.blocks["doubt"] <= NAMED) & ~self.blocks["is_links"]
+        in_article = self.blocks["in_main"] & (self.blocks["doubt"] < NAMED)
+        is_body = np.repeat(is_body, np.diff(self.offsets)) & self._is_word
+        in_article = np.repeat(in_article, np.diff(self.offsets)) & is_body
+
+        keys = row_sums(pairs * is_body, self._page_bounds)
+        n_marked = row_sums(in_article, self._page_bounds)
+        starts, pairs = offsets_of(n_marked)[:-1][n_marked > 0], pairs[in_article]
+        minima = np.zeros(len(starts), np.uint64)
+        for _ in range(3):
+            pairs *= _HASH_BASE
+            minima = scramble(minima) + np.minimum.reduceat(pairs, starts)
+        keys[n_marked > 0] = minima
+        return keys.view(np.int64)

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -65,6 +66,59 @@ def test_a_site_of_near_copies_keeps_its_article():
     assert site([f"<article><p>{text}</p></article>" for text in articles]) == articles
 
 
+@pytest.mark.parametrize(("tag", "n_copies"), [("div", 3), ("article", 40)])
+def test_edited_copies_keep_their_body_and_lose_their_template(tag, n_copies):
+    chance, words = random.Random(0), prose(0, 200).split()
+    edited = [[w if chance.random() > 0.05 else f"e{n}" for w in words] for n in range(n_copies)]
+    articles = [[" ".join(own[at : at + 40]) for at in range(0, 200, 40)] for own in edited]
+    pages = [f"<div class=a>{NOTICE}</div><{tag}><p>{'<p>'.join(a)}</{tag}>" for a in articles]
+    assert site(pages) == ["\n\n".join(article) for article in articles]
+
+
+def test_a_slot_that_mostly_repeats_keeps_its_unique_texts():
+    parts = [(prose(f"lead {n // 2 if n < 12 else n}", 20), prose(n, 60)) for n in range(20)]
+    pages = [f"<article><p class=lead>{lead}<p>{body}</article>" for lead, body in parts]
+    assert site(pages) == list(map("\n\n".join, parts))
+    unmarked = [page.replace("article", "div") for page in pages]
+    assert site(unmarked)[12:] == list(map("\n\n".join, parts[12:]))
+
+
+def without_repeats(pages):
+    """Drop the words in eight-word passages that most pages have, and blocks that were mostly such."""
+
+    def passages(words):
+        return [tuple(words[at : at + 8]) for at in range(max(1, len(words) - 7))]
+
+    n_pages = Counter(p for page in pages for p in {p for block in page for p in passages(block)})
+
+    def left_of(words):
+        common = [at for at, p in enumerate(passages(words)) if 2 * n_pages[p] > len(pages)]
+        left = [word for n, word in enumerate(words) if not any(0 <= n - at < 8 for at in common)]
+        return " ".join(left) if 2 * len(left) >= len(words) else ""
+
+    return ["\n\n".join(filter(None, map(left_of, page))) for page in pages]
+
+
+@pytest.mark.parametrize("cohort_pages", [7, 500])
+def test_unmarked_pages_lose_what_a_naive_search_finds_repeated(spark, cohort_pages):
+    def page(host, n):
+        def passage(name, size):
+            return prose(f"{host} {name}", size, 10**9).split()
+
+        quote = passage("quote", 15) if n < 25 * (host + 1) / 4 else []
+        body = passage(f"{n} a", 30) + quote + passage(f"{n} b", 20)
+        return [passage("menu", 3), body, passage(f"{n} c", 9), passage("end", 20) + [f"day{n}"]]
+
+    sites = {host: [page(host, n) for n in range(25)] for host in range(3)}
+    markup = {
+        host: ["".join(f"<div>{' '.join(block)}</div>" for block in page) for page in pages]
+        for host, pages in sites.items()
+    }
+    expected = [text for pages in sites.values() for text in without_repeats(pages)]
+    assert {len(text.split()) for text in expected} == {59, 74}
+    assert extracted(spark, markup, cohort_pages=cohort_pages) == expected
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -85,6 +139,16 @@ def test_a_site_of_near_copies_keeps_its_article():
         ("<h1>Title</h1><article><p>a b c d</article><p>no", "Title\n\na b c d"),
         ("<p>no<div><h1>Title</h1><p>a b c d e f</div><div>no</div>", "Title\n\na b c d e f"),
         ("<div id=header>no</div><div><h1>A long title</h1></div><p>yes", "A long title\n\nyes"),
+        ("<div class=content-sidebar-wrap><article><p>yes</article><aside>no</aside></div>", "yes"),
+        ("<div class='widget Blog'><article>yes</article></div><div class=widget>no</div>", "yes"),
+        ("<h1>Title</h1><div class=elementor-widget-container><p>yes</div>", "Title\n\nyes"),
+        ("<article><p>a b c<section id=related-work><p>yes</section>", "a b c\n\nyes"),
+        ("<article><h2 id=social-history>Then</h2><p>yes", "Then\n\nyes"),
+        ("<form><nav>no</nav><h2>Title</h2><p>yes<div class=share>no</div></form>", "Title\n\nyes"),
+        ("<article><p>yes<div class=share-buttons>no no</div><div class=ad-slot>no no", "yes"),
+        ("<article>yes</article><div class=related-posts><article>no no no</article></div>", "yes"),
+        (f"<div class=comments><article><p>{prose(0, 99)}</article></div>", ""),
+        ("<div class=sidebar>no</div>", ""),
         ("</div></p>a < b<![odd]><div>" * 3, "a < b\n\na < b\n\na < b"),
         ("<div>" * 50_000 + "deep", "deep"),
     ],

@@ -1,10 +1,14 @@
 """The queries on whole folders: against their SQL statements, on empty tables, and their plans."""
 
+import pickle
+import subprocess
+import sys
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 from zlib import crc32
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
@@ -52,6 +56,23 @@ def test_every_query_gives_a_row_for_each_row(spark, request, data):
     assert sizes == [len(read_records(folder, "documents"))] * len(QUERIES)
 
 
+def test_every_task_loads_where_the_package_is_not_installed(spark, small_dir, monkeypatch):
+    def noting(serializer, command, dumps=CloudPickleSerializer.dumps):
+        tasks.append(dumps(serializer, command))
+        return dumps(serializer, command)
+
+    tasks = []
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", noting)
+    others = [queries.manifest_proofs, queries.nearest_neighbours, queries.phrase_collocations]
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda query: query(spark, small_dir), {*QUERIES, *others} - {*NATIVE}))
+    assert len(tasks) > 20
+    script = """import pickle, sys
+sys.modules["leafledger"] = None
+list(map(pickle.loads, pickle.load(sys.stdin.buffer)))"""
+    subprocess.run([sys.executable, "-c", script], input=pickle.dumps(tasks), check=True)
+
+
 def test_sizes_and_digests_are_those_of_the_texts(spark, odd_corpus):
     texts = [(row["text"] or "").encode() for row in read_records(odd_corpus, "documents")]
     tokenizer = Tokenizer.from_file(str(queries.tokenizer_file("byte_bpe_50k.json")))
