@@ -1,9 +1,10 @@
 """An exact Jaccard self-join on word shingles, by prefix filtering (Xiao et al., 2008).
 
-With all sets in one rare-first order, two similar sets share a shingle in their short prefixes.
-Prefixes are joined on that shingle. Length, positional and suffix filters discard most meetings
-inside the join, and each remaining pair is verified once on its whole sets. Documents with equal
-sets form one class beforehand, so copies are never paired.
+With all sets in one rare-first order, two similar sets share a shingle in their short prefixes, and
+the smaller set has it in a still shorter indexing prefix. Prefixes are joined to indexing prefixes
+on that shingle, so texts that merely share a template never meet. Length, positional and suffix
+filters discard most meetings inside the join, and each remaining pair is verified once on its whole
+sets. Documents with equal sets form one class beforehand, so copies are never paired.
 
 Words are runs of anything but ASCII white space, with A to Z lower-cased. A text with fewer words
 than a shingle is one shingle. Null and wordless texts have the empty set and link with nothing,
@@ -59,7 +60,7 @@ def jaccard_join(
     groups are all that you need, `jaccard_components` does without most of them.
     """
     search = _Search(docs, n_words, threshold, id_column, text_column)
-    pairs = tiled_join(search.postings, search.postings.toDF("shingle", "y"), ["shingle"])
+    pairs = search.meetings(search.postings, search.postings.toDF("shingle", "y"))
     links = search.verify(materialize(search.candidates(pairs), "pairs"))
     names = search.classes.select("set_id", "class_id")
     ends = [Lookup(names.toDF(end, f"{end}_id"), [end]) for end in "ab"]
@@ -91,13 +92,13 @@ def jaccard_components(
     components are compared, so no link that matters is missed.
     """
     search = _Search(docs, n_words, threshold, id_column, text_column)
-    starred = materialize(_beside_hubs(search.postings), "postings")
+    starred = materialize(_beside_hubs(search), "postings")
     tried = materialize(search.candidates(starred), "pairs")
     links = materialize(search.verify(tried).select("a", "b"), "links")
     components = _components(links)
 
-    untried = search.candidates(_across(starred, components)).join(tried, ["a", "b"], "anti")
-    untried, seen = materialize_observed(untried, "pairs")
+    untried = search.candidates(_across(search, starred, components))
+    untried, seen = materialize_observed(untried.join(tried, ["a", "b"], "anti"), "pairs")
     if seen["n_rows"]:
         components = _components(links.union(search.verify(untried).select("a", "b")))
 
@@ -128,13 +129,14 @@ def _components(links: DataFrame) -> DataFrame:
     return materialize(connected_components(links).toDF("set_id", "component"), "components")
 
 
-def _beside_hubs(postings: DataFrame) -> DataFrame:
-    """Give the entries of each shared shingle its hub ``y``: the one with fewest rarer shingles."""
-    hubs = postings.groupBy("shingle").agg(F.min("x").alias("y"), F.count("*").alias("n"))
-    return lookup(postings, hubs.where("n > 1").drop("n"), ["shingle"], ["x"]).dropna(subset="y")
+def _beside_hubs(search: _Search) -> DataFrame:
+    """Give the entries of each shared, indexed shingle its hub ``y``, which has fewest rarer ones."""
+    can_link = (F.count("*") > 1) & F.bool_or(search.is_indexed("x"))
+    hubs = search.postings.groupBy("shingle").agg(F.when(can_link, F.min("x")).alias("y"))
+    return lookup(search.postings, hubs.dropna(subset="y"), ["shingle"], ["x"]).dropna(subset="y")
 
 
-def _across(starred: DataFrame, components: DataFrame) -> DataFrame:
+def _across(search: _Search, starred: DataFrame, components: DataFrame) -> DataFrame:
     """Put side by side the entries of a shingle that are in different components.
 
     Most hubs are in one component with all their sets, which settles their shingles. Under the
@@ -155,7 +157,7 @@ def _across(starred: DataFrame, components: DataFrame) -> DataFrame:
     largest = sizes.agg(F.expr("max(struct(count, component)).component AS largest"))
     outsiders = lookup(entries, largest, ["shingle"], ["x"]).where("component <> largest")
     outsiders = outsiders.selectExpr("shingle", "x AS y", "component AS other")
-    met = tiled_join(entries, materialize(outsiders, "postings"), ["shingle"])
+    met = search.meetings(entries, materialize(outsiders, "postings"))
     return met.where("component <> other")
 
 
@@ -208,6 +210,18 @@ class _Search:
         entries = prefixes.selectExpr("set_id", "n_shingles AS size", "inline_outer(prefix)")
         return entries.select("shingle", F.struct("place", "size", "set_id", *parities).alias("x"))
 
+    def is_indexed(self, entry: str) -> Column:
+        """Tell whether an entry is early enough in its set to link it with one that is no smaller."""
+        above, below = self._threshold.as_integer_ratio()
+        return F.expr(f"{entry}.place * {below + above} <= {entry}.size * {below - above}")
+
+    def meetings(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Join entries ``x`` and ``y`` on their shingle, but never two that are not indexed."""
+        sides = F.when(self.is_indexed("y"), F.lit([True, False])).otherwise(F.lit([True]))
+        left = left.withColumn("x_is_indexed", self.is_indexed("x"))
+        right = right.withColumn("x_is_indexed", F.explode(sides))
+        return tiled_join(left, right, ["shingle", "x_is_indexed"])
+
     def candidates(self, meetings: DataFrame) -> DataFrame:
         """Filter meetings of entries ``x`` and ``y`` down to distinct pairs of sets ``a`` < ``b``.
 

@@ -83,6 +83,22 @@ def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert len(verified) == len(set(verified)) < 3_000
 
 
+def test_texts_that_share_a_template_meet_in_linear_work(spark, monkeypatch):
+    def counting(search, meetings, candidates=module._Search.candidates):
+        n_meetings[-1] += meetings.count()
+        return candidates(search, meetings)
+
+    n_meetings = []
+    monkeypatch.setattr(module._Search, "candidates", counting)
+    for n_texts in (1_000, 2_000):
+        n_meetings.append(0)
+        # With six words of their own, no two texts link. Two with five do, and are indexed.
+        own = [" ".join(f"t{n}x{k}" for k in range(5 + (n > 1))) for n in range(n_texts)]
+        found = jaccard_components(documents(spark, [f"{prose(0, 96)} {end}" for end in own]), 3, 0.9)
+        assert by_id(found, "component_id") == [0, 0, *range(2, n_texts)]
+    assert n_meetings[1] < 2.1 * n_meetings[0] < 100_000
+
+
 def test_the_threshold_itself_links_and_one_row_of_each_group_stays(spark):
     records = [(4, "a b c d e"), (3, "a b c d"), (None, "A B C D"), (9, "a b c"), (9, "a b c")]
     records += [(None, "x"), (5, None), (6, None)]
