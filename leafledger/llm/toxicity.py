@@ -8,7 +8,7 @@ together. A misspelling shares most n-grams with the right spelling, and so most
 from __future__ import annotations
 
 from collections.abc import Iterable
-from itertools import chain, cycle, islice
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -37,10 +37,12 @@ _N_ROWS = 1 << 20
 _N_DIMENSIONS = 8
 _GRAM_LENGTHS = (3, 4, 5)
 
-_N_STEPS = 400
+# Training takes whole passes over the sample: this many, or more if they are too few steps.
+_MIN_EPOCHS = 5
+_MIN_STEPS = 400
 _BATCH_TEXTS = 64
-_EMBEDDING_RATE = 100.0
-_SOFTMAX_RATE = 0.3
+_EMBEDDING_RATE = 1_000.0
+_SOFTMAX_RATE = 1.0
 # Chance exceeds this once in a thousand times (chi-squared with one degree of freedom).
 _SIGNIFICANT_G = 10.83
 _TINY = 1e-30
@@ -211,15 +213,10 @@ def train(texts: pa.Array, targets: np.ndarray, seed: int = 0) -> ToxicityModel:
 
     vectors, rates = np.zeros((len(learning), _N_DIMENSIONS)), rates[learning, None]
     energies = [np.full((len(learning), 1), _TINY), np.full((1, 1), _TINY), np.full(1, _TINY)]
-    for bags, wanted in islice(cycle(batches), _N_STEPS):
-        direction = weights @ _TOWARDS_TOXIC
-        errors = _toxic_share(bags.average(vectors @ direction) + bias @ _TOWARDS_TOXIC) - wanted
-        per_row = bags.gradient(errors, len(learning))
-        steps = (
-            (vectors, np.outer(per_row, direction), rates, 1),
-            (weights, np.outer(per_row @ vectors, _TOWARDS_TOXIC), _SOFTMAX_RATE, None),
-            (bias, errors.sum() * _TOWARDS_TOXIC, _SOFTMAX_RATE, None),
-        )
+    for bags, wanted in batches * max(_MIN_EPOCHS, -(-_MIN_STEPS // len(batches))):
+        layers = vectors, weights, bias
+        gradients = loss_gradients(ToxicityModel(*layers), bags, wanted)
+        steps = zip(layers, gradients, (rates, _SOFTMAX_RATE, _SOFTMAX_RATE), (1, None, None))
         for (values, gradient, rate, axis), energy in zip(steps, energies, strict=True):
             energy += np.mean(gradient**2, axis, keepdims=True)
             values -= rate * gradient / np.sqrt(energy)
@@ -227,6 +224,19 @@ def train(texts: pa.Array, targets: np.ndarray, seed: int = 0) -> ToxicityModel:
     return ToxicityModel(embeddings, weights, bias)
 
 
+def loss_gradients(model: ToxicityModel, bags: SubwordBags, wanted: np.ndarray) -> ToxicityModel:
+    """Differentiate the summed cross-entropy of some texts with respect to each layer."""
+    vectors, weights, bias = model
+    direction = weights @ _TOWARDS_TOXIC
+    errors = _toxic_share(bags.average(vectors @ direction) + bias @ _TOWARDS_TOXIC) - wanted
+    per_row = bags.gradient(errors, len(vectors))
+    return ToxicityModel(
+        np.outer(per_row, direction),
+        np.outer(per_row @ vectors, _TOWARDS_TOXIC),
+        errors.sum() * _TOWARDS_TOXIC,
+    )
+
+
 def _evidence(batches: Iterable[tuple[SubwordBags, np.ndarray]]) -> np.ndarray:
     """Weigh how fast each embedding may move, by the odds of the label in the texts that have it.
 

@@ -1,6 +1,9 @@
 """The insults in these texts are made up for the test."""
 
 import random
+import re
+from collections import Counter
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +11,13 @@ import pytest
 
 from leafledger.llm import toxicity
 from leafledger.llm.queries import toxicity_scores
-from leafledger.llm.toxicity import SubwordBags, drop_toxic, fit_toxicity, score_toxicity
+from leafledger.llm.toxicity import (
+    SubwordBags,
+    ToxicityModel,
+    drop_toxic,
+    fit_toxicity,
+    score_toxicity,
+)
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, write_tables
 from tests.support.tables import frame, read_records, rows
 
@@ -36,10 +45,61 @@ def test_unseen_misspellings_score_like_the_words_they_resemble(spark, model):
     assert rows(drop_toxic(docs, model, 0.7), "doc_id", "score") == [(3, "clash"), (4, "clash")]
 
 
+def mixed(number):
+    """The finalizer of SplitMix64."""
+    for shift, factor in [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)]:
+        number %= 2**64
+        number = (number ^ number >> shift) * factor
+    return number
+
+
+@cache
+def plain_subwords(word):
+    marked = f"<{word.lower()}>"
+    grams = [marked[at : at + n] for n in (3, 4, 5) for at in range(len(marked) - n + 1)]
+    hashes = [reduce(lambda so_far, letter: mixed(so_far + ord(letter)), gram, 0) for gram in grams]
+    return [each % 2**20 for each in (*hashes, mixed(sum(hashes)))]
+
+
+def plain_mean(embeddings, text):
+    words = re.findall(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+", text or "")
+    bag = [row for word in words for row in plain_subwords(word)]
+    return embeddings[bag].sum(axis=0, dtype=float) / max(1, len(bag))
+
+
+def test_the_gradients_match_finite_differences():
+    chance, texts, wanted = np.random.default_rng(0), ["a blockhead a", "Été w1 a", ""], [1, 0, 0.5]
+    model = ToxicityModel(*(chance.normal(size=shape) for shape in [(2**20, 3), (3, 2), 2]))
+
+    def loss():
+        logits = np.array([plain_mean(model.embeddings, t) for t in texts]) @ model.weights + model.bias
+        beliefs = np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+        return -sum((1 - y) * np.log(p[0]) + y * np.log(p[1]) for p, y in zip(beliefs, wanted))
+
+    gradients = toxicity.loss_gradients(model, SubwordBags(pa.array(texts)), np.array(wanted))
+    used = [(row, 1) for word in ("a", "été", "unused") for row in plain_subwords(word)]
+    for layer, gradient, places in zip(model, gradients, [used, np.ndindex(3, 2), range(2)]):
+        for place in places:
+            before = loss()
+            layer[place] += 1e-6
+            assert gradient[place] == pytest.approx((loss() - before) / 1e-6, abs=1e-4)
+
+
+def test_every_example_is_learnt_from_however_many_there_are(monkeypatch):
+    def noting(model, bags, wanted, differentiate=toxicity.loss_gradients):
+        seen.update(wanted.tolist())
+        return differentiate(model, bags, wanted)
+
+    seen, targets = Counter(), np.linspace(0, 1, 1_000)
+    monkeypatch.setattr(toxicity, "loss_gradients", noting)
+    monkeypatch.setattr(toxicity, "_MIN_STEPS", 3)
+    toxicity.train(pa.array([f"w{round(target)}" for target in targets]), targets)
+    assert sorted(seen) == targets.tolist() and len(set(seen.values())) == 1
+
+
 def test_a_score_is_the_softmax_of_the_mean_embedding(spark, model):
     texts = [*ODD_TEXTS, "w1 blockhead w2 w2", *TEXTS[:3]]
-    bags = SubwordBags(pa.array([text or "" for text in texts]))
-    means = np.stack([bags.average(column) for column in model.embeddings.T], axis=1)
+    means = np.array([plain_mean(model.embeddings, text) for text in texts])
     logits = means @ model.weights + model.bias
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     scores = by_id(score_toxicity(documents(spark, texts), model), "score")
