@@ -16,7 +16,7 @@ from leafledger.llm.exact_dedup import drop_exact_duplicates
 from leafledger.llm.jaccard_join import drop_near_duplicates
 from leafledger.llm.queries import TOXIC_SCORE, read_table, tokenized, toxicity_model
 from leafledger.llm.toxicity import drop_toxic
-from leafledger.runtime import scratch_folder, scratch_scope
+from leafledger.runtime import hadoop_path, scratch_folder, scratch_scope
 from leafledger.sources.inputs import scan_table
 
 
@@ -55,11 +55,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in order. Each result is written to shared storage and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages in order. Each result is written to shared storage and read back.
+
+    The folder that this run made for a stage is removed once the next stage has been written.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         folder = scratch_folder(spark, name)
         with scratch_scope(spark):
             stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = scan_table(spark, folder)
+        if previous:
+            files, path = hadoop_path(spark, previous)
+            files.delete(path, True)
+        docs, previous = scan_table(spark, folder), folder
     return docs
