@@ -1,10 +1,11 @@
 """The corpus, with its insults and its benchmark, is made up for the test."""
 
 from hashlib import sha256
+from pathlib import Path
 
 import corpus_pipeline
 from leafledger.llm.queries import read_table
-from leafledger.runtime import materialize
+from leafledger.runtime import CHECKPOINT_SETTING, materialize
 from tests.llm.corpus import LONG_TEXT, prose, write_tables
 from tests.support.tables import rows
 
@@ -43,5 +44,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     ]
 
 
-def test_an_empty_corpus_stays_empty(spark, empty_corpus):
+def test_an_empty_corpus_stays_empty_and_only_the_last_stage_is_kept(spark, empty_corpus):
+    scratch = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(scratch.iterdir())
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+    assert [path.name.split("-")[0] for path in set(scratch.iterdir()) - before] == ["bpe_encoding"]
