@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leafledger.catalog import all_queries
 from leafledger.frames import constant_frame, stack
-from leafledger.model.columns import POSITION
+from leafledger.model.columns import POSITION, TEXT, schema
 from leafledger.model.layouts import LAYOUTS, Layout
 from leafledger.operators.ordered import sort_source_order
 from leafledger.plans.audits.stored import audit_store
@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     pipeline.add_argument("--gazetteer", help="Parquet table of places, for plot coordinates")
     pipeline.add_argument("--register", help="Parquet table of published names, to correct typos")
     pipeline.add_argument("--strict", action="store_true", help="stop at a faulty workbook")
+    pipeline.add_argument("--fresh", action="store_true", help="forget the workbooks staged before")
     pipeline.add_argument("--one-by-one", action="store_true", help="publish after every source")
     pipeline.add_argument("--sources", nargs="+", choices=LAYOUTS, default=integration.CORE_SOURCES)
     pipeline.add_argument("--steps", nargs="+", choices=STEPS, default=STEPS)
@@ -74,9 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     command("audit", _audit, "check every key and rule of a store")
     table = command("table", _table, "read a stored table, or list them all")
     table.add_argument("name", nargs="?")
-
-    expired = command("expired", _expired, "list the files that only old releases need")
-    expired.add_argument("--keep", type=int, required=True, help="number of releases to keep")
+    command("folders", _folders, "list the folders that the current release reads")
 
     job = command("run", _run, "run one job on a folder of input tables")
     job.add_argument("job", choices=all_queries(), metavar="JOB")
@@ -105,7 +104,7 @@ def _integrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             raise SystemExit(f"Staging needs --workbooks of kind {', '.join(sorted(lacking))}.")
         folders = (read_workbook_folder(spark, folder, kind) for kind, folder in args.workbooks)
         try:
-            stage_workbooks(warehouse, stack(folders), layouts, strict=args.strict)
+            stage_workbooks(warehouse, stack(folders), layouts, strict=args.strict, fresh=args.fresh)
         except BadWorkbook as refusal:
             raise SystemExit(str(refusal)) from refusal
     if "clean" in args.steps:
@@ -131,8 +130,10 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return release[args.name] if args.name else release.load_counts()
 
 
-def _expired(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return Warehouse(spark, args.warehouse).expired_files(args.keep)
+def _folders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    release = Warehouse(spark, args.warehouse).current()
+    folders = [(name, folder) for name in release for folder in sorted(release.folders(name))]
+    return constant_frame(spark, folders, schema(table_name=TEXT, folder=TEXT))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

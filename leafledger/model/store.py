@@ -117,6 +117,17 @@ DOMAIN = Dimension("phytogeographic_domain", {"name": "domain"})
 AREA = Dimension(
     "species_geographic_area", {"id_species": "id_species", "description": "place_name"}
 )
+_DIMENSIONS = {
+    dimension.table: dimension
+    for dimension in (
+        *TAXONOMY,
+        *(LIFE_FORM, PLOT, SUBSTRATE, REMARK, SECTOR, REPRODUCTIVE_STATUS),
+        *(POLLINATOR, CONSERVATION_STATUS, DOMAIN, AREA),
+    )
+}
+
+# Details and bridges are partitioned in runs of so many ids, since a sheet's facts have a run too.
+_IDS_PER_RUN = 4_096
 
 # A column 'id_x' points at table 'x', with these exceptions.
 _PARENTS = {
@@ -137,6 +148,23 @@ def primary_key(table: str) -> list[str]:
     return columns if all(name.startswith("id_") for name in columns) else columns[:1]
 
 
+def partition_columns(table: str) -> list[str]:
+    """Name the columns such that rows which agree on them all are in one bucket."""
+    if dimension := _DIMENSIONS.get(table):
+        links = {name: p.id_column for p in dimension.parents for name in p.name_columns}
+        return [(dimension.stored_names | links)[name] for name in dimension.filed_under]
+    return ["origin_file"] if "origin_file" in TABLES[table].names else TABLES[table].names[:1]
+
+
+def _partition_key(table: str) -> str:
+    """Keep together what a load looks for: entries by name, facts by file, and the rest by id."""
+    if table in _DIMENSIONS:
+        return _DIMENSIONS[table].partition_key
+    (column,) = partition_columns(table)
+    return column if column == "origin_file" else f"{column} div {_IDS_PER_RUN}"
+
+
+PARTITION_KEYS = {table: _partition_key(table) for table in TABLES}
 PRIMARY_KEYS = [UniqueKey(f"{name}_id", name, primary_key(name), primary=True) for name in TABLES]
 NATURAL_KEYS = [
     UniqueKey("species_key", "species", ["id_genus", "epithet", "infraspecific", "id_author"]),

@@ -1,22 +1,28 @@
-"""Dimensions with dense surrogate ids that follow source order and never change."""
+"""Dimensions with dense surrogate ids that follow source order and never change.
+
+A stored entry keeps its whole natural key, the names of its parents included, and lies in the bucket
+of its name. So a batch finds its entries, and the children of a parent, without reading the rest.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.frames import Tables, aggregate_sorted, quoted, stack
-from leafledger.operators.joins import Lookup, join_on, resolve_foreign_keys
+from leafledger.operators.joins import Lookup, holding, join_on, measured, resolve_foreign_keys
 from leafledger.operators.ordered import Record, Running, scan, split_points
-from leafledger.runtime import materialize_observed, task_count
+from leafledger.partitions import StoredTable, StoredTables
+from leafledger.runtime import in_few_files, in_parallel, materialize, materialize_observed
 
 FIRST_SEEN = "first_seen"
 _DIMENSION = "_dimension"
+_HAS_MOVED = "ids.before <> ids.after"
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,19 +57,36 @@ class Dimension:
         filled = (f"{quoted(name)} IS NOT NULL" for name in self.named_by or self.name_columns)
         return f"({' OR '.join(filled)})"
 
+    @property
+    def stored_names(self) -> dict[str, str]:
+        """The stored column for each part of the key. Those of the parents are hidden."""
+        hidden = {name: f"_{name}" for parent in self.parents for name in parent.name_columns}
+        return hidden | {source: name for name, source in self.columns.items()}
+
+    @property
+    def filed_under(self) -> Sequence[str]:
+        """The parts of the key of which the first that is filled picks an entry's bucket."""
+        return self.named_by or self.name_columns
+
+    @property
+    def partition_key(self) -> str:
+        parts = (f"string({quoted(self.stored_names[name])})" for name in self.filed_under)
+        return f"coalesce({', '.join(parts)})"
+
 
 @dataclass(frozen=True)
 class Entries:
     """A dimension after a batch.
 
     Both frames hold ``id`` and the natural key. New entries also have ``first_seen``, the place in
-    the batch's order at which they first appear.
+    the batch's order at which they first appear. From a warehouse, ``stored`` has only the entries
+    that the batch names; from plain frames it has them all.
     """
 
     dimension: Dimension
     stored: DataFrame | None
     new: DataFrame
-    has_grown: bool
+    n_new: int
 
     @cached_property
     def all(self) -> DataFrame:
@@ -128,21 +151,37 @@ def get_or_create_dimensions(
     that ``stored`` lacks is empty. ``splits`` may give the split points of ``order``, if known.
     New entries also get the ``sums`` of some columns over their rows.
     """
-    key = list(dict.fromkeys(name for dimension in dimensions for name in dimension.key))
-    unknown = _first_appearances(rows, dimensions, key, order, sums)
-    known, highest = _stored_entries(stored, dimensions, unknown.select(_DIMENSION, *key))
-    if known is not None:
-        known_keys = known.drop("id").distinct()
-        unknown = join_on(unknown, known_keys, [_DIMENSION, *key], "anti")
-
     if splits is None:
         splits = split_points(rows, order)
+    places = [{FIRST_SEEN: split if len(order) > 1 else split[order[0]]} for split in splits]
+    return _extend(stored, _first_appearances(rows, dimensions, order, sums), dimensions, places, sums)
+
+
+def _extend(
+    stored: Tables,
+    named: DataFrame,
+    dimensions: Sequence[Dimension],
+    splits: Sequence[Record],
+    sums: Sequence[str] = (),
+) -> dict[Dimension, Entries]:
+    """Number those of the stacked, distinct keys of a batch that are not stored yet."""
+    present = {i: dim for i, dim in enumerate(dimensions) if dim.table in stored}
+    known, highest, unknown = None, {}, named
+    if present:
+        key = [_DIMENSION, *_all_keys(dimensions)]
+        if isinstance(stored, StoredTables):
+            named = materialize(named, "named-keys")
+            known = _matching_entries(stored, present, named.select(*key), _parents(dimensions))
+            highest = {dim.table: stored.tables[dim.table].highest_id for dim in present.values()}
+        else:
+            known, highest = _all_entries(stored, present, named.select(*key))
+        unknown = join_on(named, known.drop("id").distinct(), key, "anti")
+
     counters = {
         f"_number_{i}": Running("sum", F.expr(f"int({_DIMENSION} = {i})"))
         for i in range(len(dimensions))
     }
-    places = [{FIRST_SEEN: split if len(order) > 1 else split[order[0]]} for split in splits]
-    numbered, n_new = scan(unknown, [FIRST_SEEN], counters, splits=places, keep=True)
+    numbered, n_new = scan(unknown, [FIRST_SEEN], counters, splits=splits, keep=True)
 
     registry = {}
     for i, dimension in enumerate(dimensions):
@@ -153,11 +192,19 @@ def get_or_create_dimensions(
             dimension,
             stored=None if last_id is None else known.where(own).selectExpr("id", *own_key),
             new=numbered.where(own).selectExpr(new_id, *own_key, FIRST_SEEN, *sums),
-            has_grown=bool(n_new[f"_number_{i}"]),
+            n_new=n_new[f"_number_{i}"] or 0,
         )
     return registry
 
 
+def _all_keys(dimensions: Iterable[Dimension]) -> list[str]:
+    return list(dict.fromkeys(name for dimension in dimensions for name in dimension.key))
+
+
+def _parents(dimensions: Iterable[Dimension]) -> list[Dimension]:
+    return list(dict.fromkeys(parent for dimension in dimensions for parent in dimension.parents))
+
+
 def get_or_create_from_arrays(
     stored: Tables, rows: DataFrame, array_column: str, dimension: Dimension
 ) -> Entries:
@@ -172,20 +219,22 @@ def get_or_create_from_lists(
     if not lists:
         return {}
     items = stack(
-        rows.select(F.explode(column).alias("_item")).withColumn(*dimension.key, F.col("_item"))
-        for dimension, column in lists.items()
+        rows.selectExpr(f"{i} AS {_DIMENSION}", f"explode({quoted(column)}) AS {FIRST_SEEN}")
+        for i, column in enumerate(lists.values())
+    )
+    keys = (
+        f"if({_DIMENSION} = {i}, {FIRST_SEEN}, NULL) AS {quoted(*dimension.key)}"
+        for i, dimension in enumerate(lists)
     )
-    return get_or_create_dimensions(stored, items, list(lists), ["_item"])
+    named = items.dropna().distinct().selectExpr("*", *keys)
+    return _extend(stored, named, list(lists), split_points(items, [FIRST_SEEN]))
 
 
 def _first_appearances(
-    rows: DataFrame,
-    dimensions: Sequence[Dimension],
-    key: Sequence[str],
-    order: Sequence[str],
-    sums: Sequence[str],
+    rows: DataFrame, dimensions: Sequence[Dimension], order: Sequence[str], sums: Sequence[str]
 ) -> DataFrame:
     """Stack the distinct keys of all dimensions; the key columns of the others are null."""
+    key = _all_keys(dimensions)
     # A lone number as the place lets Spark aggregate by hashing instead of by sorting.
     place = quoted(*order) if len(order) == 1 else f"struct({quoted(*order)})"
     left_out = [int("".join("0" if n in dim.key else "1" for n in key), 2) for dim in dimensions]
@@ -203,13 +252,45 @@ def _first_appearances(
     )
 
 
-def _stored_entries(
-    stored: Tables, dimensions: Sequence[Dimension], layout: DataFrame
-) -> tuple[DataFrame | None, Record]:
-    """Stack the stored entries like ``layout``, and find the highest id of each table."""
-    present = {i: dim for i, dim in enumerate(dimensions) if dim.table in stored}
-    if not present:
-        return None, {}
+def _matching_entries(
+    stored: StoredTables,
+    present: Mapping[int, Dimension],
+    named: DataFrame,
+    parents: Collection[Dimension],
+) -> DataFrame:
+    """Copy out of their buckets the entries whose key hashes like one that a batch has ``named``.
+
+    A parent is matched by its bare name, since the highest id of that name is needed too. An entry
+    that only shares a hash does no harm: keys are compared in full afterwards.
+    """
+
+    def candidates(i: int, dimension: Dimension) -> DataFrame:
+        own = named.where(f"{_DIMENSION} = {i}").select(*dimension.key)
+        near = stored.tables[dimension.table].near(own.withColumnsRenamed(dimension.stored_names))
+        return _stored_keys(near, dimension).withColumn(_DIMENSION, F.lit(i))
+
+    def matched_by(dimension: Dimension) -> str:
+        return quoted(_DIMENSION, *(dimension.name_columns if dimension in parents else dimension.key))
+
+    parts = in_parallel(named.sparkSession, (partial(candidates, *each) for each in present.items()))
+    hashes = " ".join(f"WHEN {i} THEN xxhash64({matched_by(dim)})" for i, dim in present.items())
+    key_hash = F.expr(f"CASE {_DIMENSION} {hashes} END AS _key_hash")
+    entries = stack([named.limit(0), *parts])
+    # Equal keys hash alike only if they are of one type.
+    wanted = entries.drop("id").limit(0).unionByName(named).select(key_hash)
+    found = entries.select("*", key_hash).join(wanted, "_key_hash", "semi")
+    return materialize(found.drop("_key_hash"), "stored-keys")
+
+
+def _stored_keys(rows: DataFrame, dimension: Dimension, *others: str) -> DataFrame:
+    key = (f"{quoted(column)} AS {quoted(name)}" for name, column in dimension.stored_names.items())
+    return rows.selectExpr("id", *key, *others)
+
+
+def _all_entries(
+    stored: Tables, present: Mapping[int, Dimension], layout: DataFrame
+) -> tuple[DataFrame, Record]:
+    """Stack the entries of plain frames like ``layout``, and find the highest id of each."""
     parts = [
         natural_keys(stored, dim).withColumn(_DIMENSION, F.lit(i)) for i, dim in present.items()
     ]
@@ -221,7 +302,16 @@ def _stored_entries(
 
 
 def natural_keys(stored: Tables, dimension: Dimension) -> DataFrame:
-    """Recover each stored entry's key. A null or dangling link gives a null parent name."""
+    """List the ``id`` and the key of every stored entry."""
+    if isinstance(stored, StoredTables):
+        table = stored.tables[dimension.table]
+        if set(dimension.stored_names.values()) <= set(table.schema.names):
+            return _stored_keys(table.rows, dimension)
+    return with_parent_names(stored, dimension).select("id", *dimension.key)
+
+
+def with_parent_names(stored: Tables, dimension: Dimension) -> DataFrame:
+    """Recover each entry's key by following its links. A null or dangling one gives no name."""
     entries = stored[dimension.table].withColumnsRenamed(dict(dimension.columns))
     lookups = []
     for parent in dimension.parents:
@@ -231,7 +321,7 @@ def natural_keys(stored: Tables, dimension: Dimension) -> DataFrame:
             lookups.append(Lookup(names, [parent.id_column]))
         else:
             entries = entries.withColumns(dict.fromkeys(parent.name_columns, F.lit(None)))
-    return resolve_foreign_keys(entries, lookups, ["id"]).select("id", *dimension.key)
+    return resolve_foreign_keys(entries, lookups, ["id"])
 
 
 def resolve_hierarchy(registry: Registry, dimension: Dimension) -> DataFrame:
@@ -241,58 +331,86 @@ def resolve_hierarchy(registry: Registry, dimension: Dimension) -> DataFrame:
 
 
 def as_table(entries: DataFrame, dimension: Dimension) -> DataFrame:
-    """Lay linked entries out as their table: the id, the parents' ids and its own columns."""
-    own = (f"{quoted(source)} AS {quoted(name)}" for name, source in dimension.columns.items())
-    return entries.selectExpr("id", *(quoted(p.id_column) for p in dimension.parents), *own)
+    """Lay linked entries out as they are stored: ids, own columns and hidden names of parents."""
+    names = sorted(dimension.stored_names.items(), key=lambda pair: pair[1].startswith("_"))
+    columns = (f"{quoted(source)} AS {quoted(name)}" for source, name in names)
+    return entries.selectExpr("id", *(quoted(p.id_column) for p in dimension.parents), *columns)
 
 
 class Growth(NamedTuple):
-    """The rows that a table gains or has changed, and the ids of the ``moved`` ones."""
+    """The rows that a table gains, and any stored ones with their links moved."""
 
-    rows: DataFrame
-    moved: DataFrame | None
+    new: DataFrame
+    relinked: DataFrame | None
 
 
-def growth(registry: Registry) -> dict[Dimension, Growth]:
-    """Say what a batch does to each dimension that it changes, finding all links in one pass.
+def growth(stored: StoredTables, registry: Registry) -> dict[Dimension, Growth]:
+    """Say what a batch does to each stored dimension that it changes.
 
-    New entries are added. A stored entry's link moves if its parent's name has got a higher id.
+    New entries are added. Where a parent's name has got a higher id, its stored children move
+    there. They are looked up by that name, so the children of other parents are not touched.
     """
+    parents = _parents(registry)
+    links, moved = _parent_ids(registry, parents) if parents else (None, [])
+
+    def linked(entries: DataFrame, dimension: Dimension, to: Sequence[Dimension]) -> DataFrame:
+        names = {f"_name_{n}": F.expr(_tagged_name(parent)) for n, parent in enumerate(to)}
+        lookups = [Lookup(links.toDF(name, f"{name}_ids"), [name]) for name in names]
+        entries = resolve_foreign_keys(entries.withColumns(names), lookups, ["id"]) if to else entries
+        for name, parent in zip(names, to, strict=True):
+            before = parent.id_column if parent.id_column in entries.columns else "NULL"
+            link = F.expr(f"coalesce({name}_ids.after, {before})")
+            entries = entries.withColumn(parent.id_column, link)
+        return as_table(entries, dimension)
+
+    def relinked(dimension: Dimension) -> DataFrame | None:
+        to = [parent for parent in dimension.parents if parent.table in moved]
+        if not to or dimension.table not in stored:
+            return None
+        children = stack(_children(stored.tables[dimension.table], dimension, p, links) for p in to)
+        children = children.distinct() if len(to) > 1 else children
+        return materialize(linked(children, dimension, to), "relinked")
+
+    moves = {dimension: relinked(dimension) for dimension in registry}
+    return {
+        dimension: Growth(linked(entries.new, dimension, dimension.parents), moves[dimension])
+        for dimension, entries in registry.items()
+        if entries.n_new or moves[dimension] is not None
+    }
+
+
+def _tagged_name(dimension: Dimension) -> str:
+    return f"'{dimension.table} ' || {quoted(*dimension.name_columns)}"
 
-    def entries(dimension: Dimension, *columns: str) -> DataFrame:
-        return registry[dimension].all.selectExpr("id", "is_new", *columns)
-
-    def name_of(dimension: Dimension) -> str:
-        return f"'{dimension.table} ' || {quoted(*dimension.name_columns)}"
-
-    def parent_names(dimension: Dimension) -> list[str]:
-        return [f"{name_of(parent)} AS _parent_{n}" for n, parent in enumerate(dimension.parents)]
-
-    rows = stack(entries(d, f"'{d.table}' AS _table", *d.key, *parent_names(d)) for d in registry)
-    parents = dict.fromkeys(parent for dimension in registry for parent in dimension.parents)
-    names = stack(entries(parent, f"{name_of(parent)} AS name") for parent in parents).dropna()
-    highest = F.expr("struct(max(if(is_new, NULL, id)) AS before, max(id) AS after)")
-    names = names.groupBy("name").agg(highest)
-    slots = range(max(len(dimension.parents) for dimension in registry))
-    lookups = [Lookup(names.toDF(f"_parent_{n}", f"_link_{n}"), [f"_parent_{n}"]) for n in slots]
-
-    has_moved = " OR ".join(f"_link_{n}.before <> _link_{n}.after" for n in slots)
-    rows = resolve_foreign_keys(rows, lookups, ["id"]).where(f"is_new OR {has_moved}")
-    rows, tables = materialize_observed(
-        rows.coalesce(task_count(rows)),
-        "growth",
-        F.expr("collect_set(_table) AS changed"),
-        F.expr("collect_set(if(is_new, NULL, _table)) AS relinked"),
-    )
 
-    def of(dimension: Dimension) -> Growth:
-        own = rows.where(f"_table = '{dimension.table}'")
-        links = {p.id_column: own[f"_link_{n}"]["after"] for n, p in enumerate(dimension.parents)}
-        any_moved = dimension.table in tables["relinked"]
-        moved = own.where("NOT is_new").select("id") if any_moved else None
-        return Growth(as_table(own.withColumns(links), dimension), moved)
+def _parent_ids(registry: Registry, parents: Sequence[Dimension]) -> tuple[DataFrame, list[str]]:
+    """List the highest ``ids`` of each name before and after a batch, and the tables where any moved.
 
-    return {each: of(each) for each in registry if each.table in tables["changed"]}
+    All parents share this one frame, so that one broadcast of it can serve every level.
+    """
+    names = (registry[p].all.selectExpr("id", "is_new", f"{_tagged_name(p)} AS name") for p in parents)
+    highest = F.expr("struct(max(if(is_new, NULL, id)) AS before, max(id) AS after) AS ids")
+    links = in_few_files(stack(names)).where("name IS NOT NULL").groupBy("name").agg(highest)
+    if all(registry[parent].stored is None for parent in parents):
+        return measured(links), []
+    moved = F.expr(f"collect_set(if({_HAS_MOVED}, substring_index(name, ' ', 1), NULL)) AS tables")
+    links, seen = materialize_observed(links, "parent-ids", moved)
+    return links, seen["tables"]
+
+
+def _children(
+    table: StoredTable, dimension: Dimension, parent: Dimension, links: DataFrame
+) -> DataFrame:
+    """Read the stored entries under those names of a parent whose highest id has moved."""
+    (name,), tag = parent.name_columns, f"{parent.table} "
+    names = links.where(f"{_HAS_MOVED} AND startswith(name, '{tag}')").selectExpr(
+        f"substr(name, {len(tag) + 1}) AS {quoted(dimension.stored_names[name])}"
+    )
+    if dimension.filed_under[0] == name:
+        rows = table.near(stack([names, table.read([])]))
+    else:
+        rows = table.rows
+    return _stored_keys(holding(rows, names), dimension, *(p.id_column for p in dimension.parents))
 
 
 def enrich_dimension(table: DataFrame, legend: DataFrame, on: str) -> DataFrame:

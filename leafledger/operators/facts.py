@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leafledger.frames import quoted, with_expressions
+from leafledger.frames import quoted
 from leafledger.operators.dimensions import Entries, Registry, latest_id_by_name
 from leafledger.operators.joins import join_on, narrow, resolve_foreign_keys
 from leafledger.operators.ordered import Record, Running, scan, split_points
-from leafledger.runtime import in_parallel, materialize
+from leafledger.partitions import StoredTable, WholeTable
+from leafledger.runtime import materialize
 
 ROW_NO = "row_no"
 
+StoredFacts = StoredTable | WholeTable | None
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -31,12 +34,6 @@ class Batch:
     def facts(self) -> DataFrame:
         return self.rows.where("is_fact")
 
-    def after(self, n_rows: int, n_ids: int) -> Batch:
-        """Make room for the rows, and for the new ids, of batches that are loaded first."""
-        moved = {ROW_NO: f"{ROW_NO} + {n_rows}", "id": f"if(is_known, id, id + {n_ids})"}
-        rows = with_expressions(self.rows, **moved)
-        return replace(self, rows=rows, last_row_no=self.last_row_no + n_rows)
-
 
 def number_batch(rows: DataFrame, order: Sequence[str]) -> Batch:
     """Number rows that only feed dimensions and bridges, and so need no ids of their own."""
@@ -45,7 +42,7 @@ def number_batch(rows: DataFrame, order: Sequence[str]) -> Batch:
 
 
 def assign_fact_ids(
-    stored: DataFrame | None,
+    stored: StoredFacts | DataFrame,
     rows: DataFrame,
     origin: Sequence[str],
     order: Sequence[str],
@@ -55,38 +52,60 @@ def assign_fact_ids(
 ) -> Batch:
     """Give each fact the id stored for its origin, or else the next free one, in source order.
 
-    An origin is looked for among the stored rows within ``scope``, and of those only among the
-    ones that share its first column, the file, with the batch. If it is stored several times, it
-    gives its highest id. Rows for which ``is_fact`` is false stay in the batch and use up no id.
-    Ids are only safe with one writer at a time.
-    ``splits`` may give the split points of ``order``, from a frame that is cheaper to sample.
+    This is `recall_ids` and `number_facts`. Rows for which ``is_fact`` is false stay in the batch
+    and use up no id. Ids are only safe with one writer at a time. ``splits`` may give the split
+    points of ``order``, from a frame that is cheaper to sample.
     """
+    if isinstance(stored, DataFrame):
+        stored = WholeTable(stored)
     if splits is None:
         splits = split_points(rows, order)
     rows = rows.withColumn("is_fact", F.lit(True) if is_fact is None else is_fact)
+    highest = {"true": stored.highest_id if stored else None}
+    return number_facts(recall_ids(stored, rows, origin, scope), order, highest, splits)
+
+
+def recall_ids(
+    stored: StoredFacts, rows: DataFrame, origin: Sequence[str], scope: str = "true"
+) -> DataFrame:
+    """Add the ``id`` that is stored for each row's origin, the highest of several, or else null.
+
+    Only the buckets of the batch's rows are read. Of those, only the rows within ``scope`` count,
+    and only the ones that share the origin's first column, the file, with the batch are shuffled.
+    """
     if stored is None:
-        rows = rows.withColumn("id", F.expr("bigint(NULL)"))
-    else:
-        own = stored.where(scope)
-        files = materialize(rows.select(origin[0]).distinct(), "origins")
-        rows = join_on(rows, latest_id_by_name(narrow(own, files), origin), origin, "left")
-    rows = rows.withColumn("is_known", F.isnotnull("id"))
+        return rows.withColumn("id", F.expr("bigint(NULL)"))
+    files = materialize(rows.select(origin[0]).distinct(), "origins")
+    candidates = narrow(stored.near(rows).where(scope), files)
+    return join_on(rows, latest_id_by_name(candidates, origin), origin, "left")
 
-    counters = {
-        ROW_NO: Running("sum", F.lit(1)),
-        "_known": Running("sum", F.expr("int(is_fact AND is_known)")),
-        "_new": Running("sum", F.expr("int(is_fact AND NOT is_known)")),
-    }
-    (numbered, totals), highest = in_parallel(
-        rows.sparkSession,
-        [
-            lambda: scan(rows, order, counters, splits=splits, keep=True),
-            lambda: None if stored is None else stored.agg(F.max("id")).first()[0],
-        ],
+
+def number_facts(
+    rows: DataFrame,
+    order: Sequence[str],
+    highest: Mapping[str, int | None],
+    splits: Sequence[Record],
+) -> Batch:
+    """Give ids in ``order`` to the rows that are ``is_fact`` and have none, in a single shuffle.
+
+    ``highest`` has an entry for each sequence of ids: the condition that its rows meet, and the
+    highest id that it has given out.
+    """
+    rows = rows.withColumn("is_known", F.isnotnull("id"))
+    sequences = {f"_new_{n}": condition for n, condition in enumerate(highest)}
+    counted = {"_known": "is_known"} | {n: f"NOT is_known AND ({c})" for n, c in sequences.items()}
+    counters = {n: Running("sum", F.expr(f"int(is_fact AND {c})")) for n, c in counted.items()}
+    counters[ROW_NO] = Running("sum", F.lit(1))
+    numbered, totals = scan(rows, order, counters, splits=splits, keep=True)
+
+    next_ids = (f"WHEN {c} THEN {name} + {highest[c] or 0}" for name, c in sequences.items())
+    fact_id = F.expr(f"if(is_fact, coalesce(id, CASE {' '.join(next_ids)} END), NULL)")
+    return Batch(
+        numbered.withColumn("id", fact_id).drop(*counted),
+        last_row_no=totals[ROW_NO] or 0,
+        n_known=totals["_known"] or 0,
+        n_new=sum(totals[name] or 0 for name in sequences),
     )
-    fact_id = F.expr(f"if(is_fact, coalesce(id, _new + {highest or 0}), NULL)")
-    numbered = numbered.withColumn("id", fact_id).drop("_new", "_known")
-    return Batch(numbered, *(totals[name] or 0 for name in counters))
 
 
 def fact_table(facts: DataFrame, schema: StructType, registry: Registry) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.frames import quoted
+from leafledger.operators.frequent import MAX_SHARES, heavy_hitters
 from leafledger.runtime import (
     broadcast_limit,
     deal,
@@ -19,7 +20,6 @@ from leafledger.runtime import (
     in_parallel,
     input_bytes,
     materialize,
-    materialize_observed,
     shuffle_partitions,
     task_count,
 )
@@ -27,6 +27,7 @@ from leafledger.runtime import (
 _SALT = "_salt"
 _TILE_ROWS = 100
 _NARROWING_RATIO = 10
+_MAX_PUSHED_VALUES = 1_000
 
 
 class Lookup(NamedTuple):
@@ -58,6 +59,25 @@ def narrow(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return stored
 
 
+def holding(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Keep the rows that have, in the column of that name, one of the non-null ``values``.
+
+    A few values become a filter that reaches the scan. More of them are joined.
+    """
+    (column,), values = values.columns, values.dropna().distinct()
+    first = [value for (value,) in values.orderBy(column).take(_MAX_PUSHED_VALUES + 1)]
+    if len(first) <= _MAX_PUSHED_VALUES:
+        return rows.where(rows[column].isin(first))
+    marks = values.withColumn("_is_held", F.lit(True))
+    return lookup(rows, marks, [column], rows.columns).where("_is_held").drop("_is_held")
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """Write a table out to learn its true size, unless all that it reads could be broadcast."""
+    is_settled = broadcast_limit(table.sparkSession) <= 0 or fits_broadcast(table)
+    return table if is_settled else materialize(table, "lookup")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], identity: Sequence[str]
 ) -> DataFrame:
@@ -72,14 +92,12 @@ def resolve_foreign_keys(
 
     A table under the session's broadcast limit is left for Spark to broadcast. One that is drawn
     from more data than that is written out first, to learn its true size. The keys of all tables
-    that are too big are counted in one pass. The rows of a key that holds more than a task's share
+    that are too big are summed up in one pass. The rows of a key that holds more than a task's share
     are dealt to several tasks by the ``identity`` columns, and only its table row is repeated.
     """
-    limit = broadcast_limit(rows.sparkSession)
 
     def measure(each: Lookup) -> DataFrame:
-        settled = limit <= 0 or each.stored or fits_broadcast(each.table)
-        return each.table if settled else materialize(each.table, "lookup")
+        return each.table if each.stored else measured(each.table)
 
     tables = in_parallel(rows.sparkSession, (partial(measure, each) for each in lookups))
     big = {i: lookups[i].key for i, table in enumerate(tables) if not fits_broadcast(table)}
@@ -96,20 +114,16 @@ def resolve_foreign_keys(
 def count_salts(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[dict[int, int]]:
     """For each key, map the hash of every value above a task's share to its number of salts.
 
-    Fewer values than tasks can be above the share, which bounds what is collected. Each gets the
-    power of two that cuts it into pieces of at most half a share.
+    The values come from `heavy_hitters`, so the number of tasks bounds what is collected. Each gets
+    the power of two that cuts it into pieces of at most half a share.
     """
     salts: list[dict[int, int]] = [{} for _ in keys]
     if not keys:
         return salts
     n_tasks = max(task_count(rows, all_cores=True), shuffle_partitions(rows.sparkSession))
-    hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))).alias("key_no", "hash")
-    counts = rows.select(hashes).groupBy("key_no", "hash").count()
-    totals = F.expr("sum(count) AS total"), F.expr("max(count) AS most")
-    counts, seen = materialize_observed(counts, "key-counts", *totals)
-    share = math.ceil((seen["total"] or 0) / (n_tasks * len(keys)))
-    if (seen["most"] or 0) > share:
-        for key_no, key_hash, n_rows in counts.where(f"count > {share}").collect():
+    n_shares = min(n_tasks, MAX_SHARES)
+    for key_no, key_hash, n_rows, total in heavy_hitters(rows, keys, n_shares).collect():
+        if n_rows > (share := math.ceil(total / n_shares)):
             salts[key_no][key_hash] = 2 ** math.ceil(math.log2(2 * n_rows / share))
     return salts
 

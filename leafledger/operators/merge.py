@@ -68,18 +68,20 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, key: Sequence[str]) ->
     return stored.unionByName(inserted, allowMissingColumns=True)
 
 
-def changed_rows(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
-    """Materialize the rows that are new or differ from the stored ones, and count the latter."""
+def changed_rows(
+    target: DataFrame, rows: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """Materialize the rows that are new or differ from the stored ones, and any of the latter."""
     values = _payload(rows, key)
     stored = narrow(target, rows.select(*key)).select(*key, values.alias("_stored"))
-    compared = rows.join(stored, list(key), "left")
-    delta = compared.where(~F.equal_null("_stored", values)).withColumn(
-        "_stored", F.isnotnull("_stored")
+    delta = rows.join(stored, list(key), "left").where(~F.equal_null("_stored", values))
+    delta, seen = materialize_observed(
+        delta.withColumn("_stored", F.isnotnull("_stored")),
+        "changed",
+        F.expr("any(_stored) AS has_updates"),
     )
-    delta, observed = materialize_observed(
-        delta, "changed", F.expr("count_if(_stored) AS n_updates")
-    )
-    return delta.select(*rows.columns), observed["n_updates"]
+    updates = delta.where("_stored").select(*rows.columns) if seen["has_updates"] else None
+    return delta.select(*rows.columns), updates
 
 
 def replace_by_key(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

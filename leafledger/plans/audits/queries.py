@@ -12,6 +12,7 @@ from leafledger.frames import stack, stack_tagged
 from leafledger.model import vocabulary as words
 from leafledger.model.columns import BRYOPHYTE_POSITION, POSITION
 from leafledger.operators import constraints
+from leafledger.operators.frequent import dominant_values
 from leafledger.plans.audits import cells, guarantees, stored
 from leafledger.plans.cleaning.bryophytes import staged_bryophyte_taxa
 from leafledger.plans.cleaning.citations import clean_citations
@@ -174,6 +175,15 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.rejected_rows(bryophytes, clean_citations(citations))
 
 
+def dominant_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values that fill over a hundredth of a staged column: defaults, fillers, hot keys."""
+    found = {
+        source: dominant_values(rows, rows.drop(*POSITION[1:], "loaded_at").columns, one_in=100)
+        for source, rows in read_staged(spark, data_dir).items()
+    }
+    return stack_tagged(found, "source")
+
+
 def status_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the three clean sources by parse status and review flag."""
     cleaners = {

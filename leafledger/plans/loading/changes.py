@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.frames import Tables, stack
-from leafledger.model.store import TABLES, TAXONOMY, constraints_on, primary_key
-from leafledger.operators.constraints import Constraint, enforce_constraints
+from leafledger.frames import Tables
+from leafledger.model.store import PARTITION_KEYS, TABLES, TAXONOMY, constraints_on, primary_key
+from leafledger.operators.constraints import Constraint
 from leafledger.operators.dimensions import (
     Dimension,
     Entries,
@@ -24,40 +24,32 @@ from leafledger.operators.dimensions import (
 from leafledger.operators.facts import ROW_NO, Batch
 from leafledger.operators.merge import changed_rows, replace_by_key, rows_with_new_keys
 from leafledger.operators.ordered import even_split_points
+from leafledger.partitions import stored_table
+from leafledger.plans.loading.checks import check_load
 from leafledger.plans.loading.taxa import TAXON
 from leafledger.runtime import in_few_files, in_parallel, scratch_scope
 from leafledger.sources.warehouse import Changes, Release, Revision, Warehouse
 
 Load = Callable[[Tables], Changes]
 
-# The mark that gives, by table, the highest id taken over from an older database.
-INHERITED_IDS = "inherited_ids"
-
 
 def publish_load(
-    base: Release, draft: Release, constraints: Sequence[Constraint] | None = None
+    base: Release, changes: Changes, constraints: Sequence[Constraint] | None = None
 ) -> Release:
-    """Publish all that a load has written if those rows obey their keys, and else nothing.
+    """Write a load, and publish all of it if the written rows obey their keys, and else nothing.
 
-    Rows that were stored before or inherited are not checked again. They only tell which keys are
-    taken and which ids exist. ``constraints`` are by default those of the store.
+    ``constraints`` are by default those of the store; see `check_load`.
     """
-    written, settled = map(dict, draft.written_since(base))
-    for name, highest in draft.marks.get(INHERITED_IDS, {}).items():
-        if name in written:
-            inherited = written[name].where(f"id <= {highest}")
-            settled[name] = stack([inherited, settled[name]]) if name in settled else inherited
-            written[name] = written[name].where(f"id > {highest} OR id IS NULL")
-    keys = constraints_on(TABLES) if constraints is None else constraints
-    enforce_constraints(written, [key for key in keys if key.table in written], settled)
-    return draft.warehouse.publish(draft)
+    draft = base.warehouse.write(base, Changes(partition_by=PARTITION_KEYS) | changes)
+    check_load(base, draft, constraints_on(TABLES) if constraints is None else constraints)
+    return base.warehouse.publish(draft)
 
 
 def run_load(warehouse: Warehouse, load: Load) -> Release:
     """Run a load on the stored tables and publish it."""
     base = warehouse.create_missing(TABLES)
     with scratch_scope(warehouse.spark):
-        return publish_load(base, warehouse.write(base, load(base.filled())))
+        return publish_load(base, load(base.filled()))
 
 
 def register_rows(
@@ -73,62 +65,58 @@ def register_rows(
 
 
 def dimension_table(registry: Registry, dimension: Dimension) -> DataFrame:
-    """Lay out a whole dimension for writing, in as few files as its size calls for."""
+    """Lay out the entries of a dimension for writing, in as few files as their size calls for."""
     return in_few_files(as_table(resolve_hierarchy(registry, dimension), dimension))
 
 
-def dimension_changes(registry: Registry) -> Changes:
-    """Say how the dimensions of `register_rows` change.
-
-    New entries are appended. Stored files are rewritten only where a link moves.
-    """
+def dimension_changes(stored: Tables, registry: Registry) -> Changes:
+    """Append the new entries of dimensions. A bucket is rewritten only where a link moves."""
     changes = Changes()
-    for dimension, (rows, moved) in growth(registry).items():
-        if moved is None:
-            changes.append[dimension.table] = in_few_files(rows)
+    for dimension, (new, relinked) in growth(stored, registry).items():
+        if relinked is None:
+            changes.append[dimension.table] = in_few_files(new)
+            changes.n_rows[dimension.table] = registry[dimension].n_new
         else:
-            changes.revise[dimension.table] = _replacing(moved, rows)
-    return changes
+            changes.revise[dimension.table] = _replacing(relinked, relinked.union(new), ["id"])
+    return changes.in_one_write("entries")
 
 
-def appended_entries(registry: Registry) -> Changes:
-    """Append the new entries of dimensions that have no parents."""
-    grown = {dimension: entries.new for dimension, entries in registry.items() if entries.has_grown}
-    return Changes(append={d.table: in_few_files(as_table(new, d)) for d, new in grown.items()})
+def _replacing(updates: DataFrame, rows: DataFrame, key: Sequence[str]) -> Revision:
+    return Revision(updates, lambda stored: in_few_files(replace_by_key(stored, rows, key)))
 
 
-def _replacing(keys: DataFrame, rows: DataFrame) -> Revision:
-    def rewrite(stored: DataFrame) -> DataFrame:
-        return in_few_files(replace_by_key(stored, rows, keys.columns))
+def upserts(stored: Tables, tables: Tables, known: DataFrame | None = None) -> Changes:
+    """Upsert whole rows by primary key. A bucket is rewritten only if one of its rows changes.
 
-    return Revision(keys, rewrite, some_are_stored=True)
-
-
-def upserts(stored: Tables, tables: Tables) -> Changes:
-    """Upsert whole rows by primary key. A file is rewritten only if one of its rows changes."""
+    They are compared with the buckets that they belong in, or only with those of the rows that
+    are ``known`` to be stored.
+    """
 
     def upsert(name: str, rows: DataFrame) -> Changes:
-        if name not in stored:
-            return Changes(append={name: rows})
-        key = primary_key(name)
-        delta, n_updates = changed_rows(stored[name], rows, key)
-        if n_updates:
-            return Changes(revise={name: _replacing(delta.select(*key), delta)})
-        return Changes(append={name: delta})
+        key, near = primary_key(name), stored_table(stored, name).near
+        delta, updates = changed_rows(near(rows if known is None else known), rows, key)
+        if updates is None:
+            return Changes(append={name: delta})
+        return Changes(revise={name: _replacing(updates, delta, key)})
 
-    spark = next(iter(tables.values())).sparkSession
-    return reduce(or_, in_parallel(spark, [partial(upsert, *table) for table in tables.items()]))
+    merges = [partial(upsert, name, rows) for name, rows in tables.items() if name in stored]
+    merged = in_parallel(next(iter(tables.values())).sparkSession, merges) if merges else []
+    return reduce(or_, merged, Changes(append=dict(tables)))
 
 
-def fact_changes(stored: Tables, batches: Iterable[Batch], tables: Tables) -> Changes:
-    """Upsert facts by id. If all of them are new, the stored ones need not even be compared."""
-    any_known = any(batch.n_known for batch in batches)
-    return upserts(stored, tables) if any_known else Changes(append=dict(tables))
+def fact_changes(stored: Tables, batch: Batch, tables: Tables, bridges: Tables) -> Changes:
+    """Upsert facts by id and add their pairs. Only those that were known are looked for."""
+    sizes = Changes(n_rows=dict.fromkeys([*tables, *bridges], batch.n_known + batch.n_new))
+    if not batch.n_known:
+        return sizes | Changes(append={**tables, **bridges})
+    known = batch.facts.where("is_known").selectExpr("origin_file", "id", "id AS id_occurrence")
+    return sizes | upserts(stored, tables, known) | bridge_changes(stored, bridges, known)
 
 
-def bridge_changes(stored: Tables, bridges: Tables) -> Changes:
-    """Append the pairs that are not stored yet."""
+def bridge_changes(stored: Tables, bridges: Tables, known: DataFrame | None = None) -> Changes:
+    """Append the pairs that are not stored yet; ``known`` is as in `upserts`."""
     changes = Changes(append=dict(bridges))
     for name in bridges.keys() & stored.keys():
-        changes.append[name] = rows_with_new_keys(stored[name], bridges[name], primary_key(name))
+        taken = stored_table(stored, name).near(bridges[name] if known is None else known)
+        changes.append[name] = rows_with_new_keys(taken, bridges[name], primary_key(name))
     return changes

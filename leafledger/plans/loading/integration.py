@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
+from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leafledger.frames import Tables, constant_frame
 from leafledger.model.columns import LONG, TEXT, schema
@@ -18,13 +21,16 @@ from leafledger.plans.loading.changes import run_load
 from leafledger.plans.loading.records import load_one_by_one, load_records
 from leafledger.plans.loading.species import load_species_checklist, load_species_status
 from leafledger.plans.matching.names import correct_sources
-from leafledger.plans.staging.jobs import stage_workbooks
+from leafledger.plans.staging.jobs import stage_workbooks, staged_rows
 from leafledger.runtime import scratch_scope
 from leafledger.sources.inputs import INPUT_SCHEMAS, STAGED_INPUTS, read_inputs
 from leafledger.sources.warehouse import Changes, Release, Warehouse
 
 CORE_SOURCES = tuple(layout.source for layout in CORE_LAYOUTS)
 CORRECTED_NAMES = "corrected_names"
+LOAD_HISTORY = "load_history"
+
+_LAST_RUN = "last_run"
 
 # The sources that speak of a species as a whole, and how each is cleaned.
 _STATUS_SOURCES = {BED_INVENTORY.source: clean_bed_inventory, CHECKLIST.source: clean_checklist}
@@ -122,10 +128,46 @@ def integrate_workbooks(
     register: DataFrame | None = None,
     strict: bool = False,
 ) -> Release:
-    """Stage, clean and load delivered workbooks; see `stage_workbooks` and `integrate_sources`."""
+    """Stage, clean and load delivered workbooks; see `stage_workbooks` and `integrate_sources`.
+
+    Only the rows under their base names are cleaned and loaded, whatever else is staged. The run
+    adds its counts to ``load_history``: the rows that each table now has, and those written to it.
+    """
+    before = warehouse.current()
     release = stage_workbooks(warehouse, workbooks, layouts, strict=strict)
-    staged = {layout.source: release[staging_table(layout.source)] for layout in layouts}
-    return integrate_sources(warehouse, staged, gazetteer, register=register)
+
+    def own_rows(source: str) -> DataFrame:
+        table = staging_table(source)
+        return staged_rows(release, source, workbooks) if before.n_rows(table) else release[table]
+
+    with scratch_scope(warehouse.spark):
+        staged = {layout.source: own_rows(layout.source) for layout in layouts}
+        store = integrate_sources(warehouse, staged, gazetteer, register=register)
+    return warehouse.publish_changes(store, _note_run(before, store))
+
+
+def _note_run(before: Release, after: Release) -> Changes:
+    run_no, written = after.marks.get(_LAST_RUN, 0) + 1, after.written_since(before)
+    counts = [(run_no, n, after.n_rows(n), written.get(n, 0)) for n in after if n != LOAD_HISTORY]
+    columns = schema(run_no=LONG, table_name=TEXT, n_rows=LONG, n_written=LONG)
+    history = constant_frame(after.warehouse.spark, counts, columns)
+    return Changes(
+        append={LOAD_HISTORY: history}, marks={_LAST_RUN: run_no}, partition_by={LOAD_HISTORY: "run_no"}
+    )
+
+
+def integrate_periods(
+    warehouse: Warehouse, workbooks: DataFrame, gazetteer: DataFrame, cuts: Sequence[datetime]
+) -> Release:
+    """Do `integrate_workbooks` for each period between some times, oldest first.
+
+    A period includes its start. Each run knows only the published store and its own workbooks.
+    """
+    for start, end in pairwise([None, *sorted(cuts), None]):
+        own = workbooks.where(F.col("modified_at") >= start) if start else workbooks
+        own = own.where(F.col("modified_at") < end) if end else own
+        store = integrate_workbooks(warehouse, own, gazetteer)
+    return store
 
 
 def layer_counts(release: Release, sources: Sequence[str] = CORE_SOURCES) -> DataFrame:

@@ -20,6 +20,7 @@ from leafledger.plans.cleaning.bryophytes import bryophyte_taxa, with_item_lists
 from leafledger.plans.loading.changes import dimension_table
 from leafledger.plans.loading.records import RecordKind
 from leafledger.plans.loading.taxa import tree_taxa
+from leafledger.runtime import in_few_files
 
 ITEM_LISTS = {store.SUBSTRATE: "substrates", store.REMARK: "remark_items"}
 
@@ -48,7 +49,7 @@ def _as_preserved(facts: DataFrame) -> DataFrame:
 
 def bryophyte_legends(registry: Registry, gazetteer: DataFrame) -> dict[str, DataFrame]:
     """Give plots their coordinates and substrates their codes, and list the three statuses."""
-    plots = gazetteer.where("kind = 'plot'").groupBy(F.expr("name AS code"))
+    plots = in_few_files(gazetteer).where("kind = 'plot'").groupBy(F.expr("name AS code"))
     coordinates = plots.agg(F.expr("min_by(coordinate, place_id) AS coordinate"))
     code = look_up("name", {name: code for code, name in words.SUBSTRATES.items()})
     return {

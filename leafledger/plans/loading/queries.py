@@ -6,6 +6,8 @@ They return what a reader of that warehouse then finds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,9 @@ from leafledger.sources.legacy import taxonomy_tables
 from leafledger.sources.warehouse import Release, Warehouse
 from leafledger.sources.workbooks import pick_columns
 
+# The times at which one period of deliveries ends and the next begins.
+CUTS = (datetime(2024, 9, 1, tzinfo=UTC), datetime(2024, 12, 1, tzinfo=UTC))
+
 
 def build_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the phyla, families, genera and authors of all three sources, and link them."""
@@ -155,6 +160,18 @@ def integrate_workbooks(spark: SparkSession, data_dir: str, root: str | None = N
     return integration.layer_counts(store)
 
 
+def integrate_later_workbooks(
+    spark: SparkSession, data_dir: str, root: str | None = None, cuts: Sequence[datetime] = CUTS
+) -> DataFrame:
+    """Keep a store current with one run for each period's workbooks, and list all its facts.
+
+    A resent row keeps its id and overwrites its fact. A fact stays when its row is later gone.
+    """
+    workbooks, gazetteer = read_inputs(spark, data_dir, "workbooks", "gazetteer")
+    store = integration.integrate_periods(Warehouse(spark, root), workbooks, gazetteer, cuts)
+    return views.fact_overview(store)
+
+
 def load_bed_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Take the garden-bed sheets of delivered workbooks into the store, and show their trees."""
     workbooks, gazetteer = read_inputs(spark, data_dir, "workbooks", "gazetteer")

@@ -7,29 +7,37 @@ nothing. Nothing is ever deleted: a row that has left its sheet stays in the sto
 from __future__ import annotations
 
 import logging
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import starmap
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.frames import Tables, stack, stack_tagged
+from leafledger.frames import Tables, stack
 from leafledger.model.columns import ORIGIN, POSITION
 from leafledger.model.store import TABLES, TAXONOMY, rejected_table
 from leafledger.operators.constraints import ConstraintViolation
 from leafledger.operators.dimensions import Dimension, Registry, get_or_create_from_lists
-from leafledger.operators.facts import ROW_NO, Batch, assign_fact_ids, build_bridge, split_supertype
+from leafledger.operators.facts import (
+    Batch,
+    StoredFacts,
+    assign_fact_ids,
+    build_bridge,
+    number_facts,
+    recall_ids,
+    split_supertype,
+)
+from leafledger.operators.ordered import split_points
 from leafledger.plans.cleaning.jobs import awaiting_load
 from leafledger.plans.loading.changes import (
-    appended_entries,
-    bridge_changes,
     dimension_changes,
     fact_changes,
     register_rows,
     run_load,
+    upserts,
 )
 from leafledger.plans.loading.taxa import TAXON
 from leafledger.runtime import in_few_files, in_parallel
@@ -40,6 +48,9 @@ log = logging.getLogger(__name__)
 ItemLists = Mapping[Dimension, str]
 
 IDENTIFICATION = (*TAXON, "identification_qualifier")
+# The SQL states of data exceptions, and of the errors that a query raises itself.
+_DATA_STATES = ("22", "P0001")
+_SOURCE_NO = "source_no"
 _TO_ORIGIN = dict(zip(POSITION, ORIGIN, strict=True))
 
 
@@ -55,7 +66,7 @@ class RecordKind:
         finish: Completes the rows that become facts.
         dimensions: Those that it names besides the taxonomy.
         item_lists: Its array columns, by the dimension that a bridge links them to.
-        legends: Gives the dimension tables that hold more than their keys.
+        legends: Gives the rows of the dimension tables that hold more than their keys.
     """
 
     source: str
@@ -73,68 +84,68 @@ def load_records(warehouse: Warehouse, clean: Mapping[RecordKind, DataFrame]) ->
 
     The ids are those of loading one source after the other. But the sources share one release, so
     every table is matched, written and checked once. If their rows are refused, they are loaded
-    one by one, which publishes those before the faulty one. A rejected row uses no id, but its
-    values still enter the dimensions.
+    one by one, which publishes those before the faulty one. Any other failure is raised at once.
+    A rejected row uses no id, but its values still enter the dimensions.
     """
     try:
         return run_load(warehouse, partial(_changes, clean=clean))
     except (ConstraintViolation, PySparkException) as refusal:
-        if len(clean) == 1:
+        if len(clean) == 1 or not _is_about_data(refusal):
             raise
         log.warning("Loading the sources one by one, since together they failed: %s", refusal)
     return load_one_by_one(warehouse, clean)
 
 
+def _is_about_data(error: ConstraintViolation | PySparkException) -> bool:
+    if isinstance(error, ConstraintViolation):
+        return True
+    return (error.getSqlState() or "").startswith(_DATA_STATES)
+
+
 def load_one_by_one(warehouse: Warehouse, clean: Mapping[RecordKind, DataFrame]) -> Release:
     """Do `load_records` with a release per source, so a run that is killed keeps those it ended."""
     return [load_records(warehouse, {kind: rows}) for kind, rows in clean.items()][-1]
 
 
-def identify(
-    stored: DataFrame | None, prepared: DataFrame, columns: Sequence[str], scope: str = "true"
-) -> Batch:
+def identify(stored: StoredFacts, prepared: DataFrame, columns: Sequence[str]) -> Batch:
     """Give ids to the prepared rows that are not rejected, keeping the origin and some columns."""
-    rows, is_fact = prepared.withColumnsRenamed(_TO_ORIGIN), None
-    if "reject_reason" in rows.columns:
-        columns, is_fact = [*columns, "reject_reason"], F.isnull("reject_reason")
-    rows = rows.selectExpr(*ORIGIN, *columns)
-    return assign_fact_ids(stored, rows, ORIGIN, ORIGIN, is_fact, scope=scope)
-
-
-def _identify_in_turn(
-    stored: Release, clean: Mapping[RecordKind, DataFrame]
-) -> dict[RecordKind, Batch]:
-    def alone(kind: RecordKind) -> Batch:
-        table, columns = kind.tables[0], [*IDENTIFICATION, *kind.details]
-        is_shared = "origin_source" in TABLES[table].names
-        scope = f"origin_source = '{kind.source}'" if is_shared else "true"
-        return identify(stored.get(table), kind.prepare(clean[kind]), columns, scope)
+    rows = _with_origins(prepared, columns)
+    return assign_fact_ids(stored, rows, ORIGIN, ORIGIN, F.col("is_fact"))
+
 
-    batches, n_rows, n_ids = {}, 0, Counter()
-    numbered = in_parallel(stored.warehouse.spark, [partial(alone, kind) for kind in clean])
-    for kind, batch in zip(clean, numbered, strict=True):
-        batches[kind] = batch.after(n_rows, n_ids[kind.tables[0]])
-        n_rows += batch.last_row_no
-        n_ids[kind.tables[0]] += batch.n_new
-    return batches
+def _with_origins(prepared: DataFrame, columns: Sequence[str]) -> DataFrame:
+    origin = (f"{name} AS {renamed}" for name, renamed in _TO_ORIGIN.items())
+    if "reject_reason" not in prepared.columns:
+        return prepared.selectExpr(*origin, *columns, "true AS is_fact")
+    return prepared.selectExpr(*origin, *columns, "reject_reason", "isnull(reject_reason) AS is_fact")
 
 
-def _register(stored: Release, batches: Mapping[RecordKind, Batch]) -> list[Registry]:
-    """Extend the dimensions that rows name, and those that their lists do."""
+def _identify_in_turn(stored: Release, sources: Mapping[RecordKind, DataFrame]) -> Batch:
+    """Give ids to the rows of all sources at once. Those of one fact table share a sequence."""
+
+    def recalled(kind: RecordKind) -> DataFrame:
+        is_shared = "origin_source" in TABLES[kind.tables[0]].names
+        scope = f"origin_source = '{kind.source}'" if is_shared else "true"
+        return recall_ids(stored.tables.get(kind.tables[0]), sources[kind], ORIGIN, scope)
+
+    order = [_SOURCE_NO, *ORIGIN]
+    splits, *rows = in_parallel(
+        stored.warehouse.spark,
+        [
+            partial(split_points, stack(rows.select(*order) for rows in sources.values()), order),
+            *(partial(recalled, kind) for kind in sources),
+        ],
+    )
+    highest = {
+        _belongs_in(table, sources): stored.tables[table].highest_id if table in stored else None
+        for table in (kind.tables[0] for kind in sources)
+    }
+    return number_facts(stack(rows), order, highest, splits)
 
-    def keys(kind: RecordKind) -> DataFrame:
-        own = (name for dimension in kind.dimensions for name in dimension.key)
-        return batches[kind].rows.selectExpr(ROW_NO, *TAXON, *own)
 
-    dimensions = [*TAXONOMY, *dict.fromkeys(dim for kind in batches for dim in kind.dimensions)]
-    last_row_no = max(batch.last_row_no for batch in batches.values())
-    calls = [partial(register_rows, stored, stack(map(keys, batches)), last_row_no, dimensions)]
-    calls += [
-        partial(get_or_create_from_lists, stored, batch.rows, kind.item_lists)
-        for kind, batch in batches.items()
-    ]
-    named, *listed = in_parallel(stored.warehouse.spark, calls)
-    return [named, {dimension: entries for part in listed for dimension, entries in part.items()}]
+def _belongs_in(table: str, kinds: Iterable[RecordKind]) -> str:
+    numbers = (str(number) for number, kind in enumerate(kinds) if table in kind.tables)
+    return f"{_SOURCE_NO} IN ({', '.join(numbers)})"
 
 
 def bridges(batch: Batch, lists: ItemLists, registry: Registry) -> dict[str, DataFrame]:
@@ -146,40 +157,63 @@ def bridges(batch: Batch, lists: ItemLists, registry: Registry) -> dict[str, Dat
 
 
 def _changes(stored: Release, clean: Mapping[RecordKind, DataFrame]) -> Changes:
-    batches = _identify_in_turn(stored, clean)
-    named, listed = _register(stored, batches)
-    facts, grown = in_parallel(
-        stored.warehouse.spark,
+    def prepared(number: int, kind: RecordKind) -> DataFrame:
+        columns = [f"{number} AS {_SOURCE_NO}", *IDENTIFICATION, *kind.details]
+        return _with_origins(kind.prepare(clean[kind]), columns)
+
+    side_by_side = partial(in_parallel, stored.warehouse.spark)
+    sources = dict(zip(clean, side_by_side(partial(prepared, *each) for each in enumerate(clean))))
+    batch = _identify_in_turn(stored, sources)
+
+    dimensions = [*TAXONOMY, *dict.fromkeys(dim for kind in clean for dim in kind.dimensions)]
+    lists = {dimension: items for kind in clean for dimension, items in kind.item_lists.items()}
+    named, listed = side_by_side(
         [
-            lambda: fact_changes(stored, batches.values(), _fact_tables(batches, named)),
-            lambda: dimension_changes(named),
-        ],
+            partial(register_rows, stored, batch.rows, batch.last_row_no, dimensions),
+            partial(get_or_create_from_lists, stored, batch.rows, lists),
+        ]
     )
-    changes = facts | grown | appended_entries(listed)
-    for kind, batch in batches.items():
-        changes |= bridge_changes(stored, bridges(batch, kind.item_lists, listed))
-        changes |= Changes(
-            replace={**kind.legends(named | listed), **_rejections(kind, batch)},
-            marks={awaiting_load(kind.source): False},
-        )
-    return changes
-
-
-def _fact_tables(batches: Mapping[RecordKind, Batch], registry: Registry) -> Tables:
-    facts = stack_tagged(
-        {kind.source: kind.finish(batch.facts) for kind, batch in batches.items()}, "origin_source"
+    facts, entries, rejections = side_by_side(
+        [
+            lambda: fact_changes(
+                stored, batch, _fact_tables(batch, clean, named), bridges(batch, lists, listed)
+            ),
+            partial(_entry_changes, stored, clean, named | listed),
+            partial(_rejections, batch, sources),
+        ]
     )
-    schemas = {name: TABLES[name] for kind in batches for name in kind.tables}
-    members = {
-        name: facts["origin_source"].isin([kind.source for kind in batches if name in kind.tables])
-        for name in schemas
+    done = Changes(marks={awaiting_load(kind.source): False for kind in clean})
+    return facts.in_one_write("facts") | (entries | rejections).in_one_write("entries") | done
+
+
+def _fact_tables(batch: Batch, kinds: Collection[RecordKind], registry: Registry) -> Tables:
+    def finished(number: int, kind: RecordKind) -> DataFrame:
+        own = batch.facts.where(f"{_SOURCE_NO} = {number}")
+        # As a constant, the number lets Spark leave this source out of the other sources' tables.
+        labels = {"origin_source": F.lit(kind.source), _SOURCE_NO: F.lit(number)}
+        return kind.finish(own).withColumns(labels)
+
+    schemas = {name: TABLES[name] for kind in kinds for name in kind.tables}
+    members = {name: F.expr(_belongs_in(name, kinds)) for name in schemas}
+    return split_supertype(stack(starmap(finished, enumerate(kinds))), schemas, registry, members)
+
+
+def _entry_changes(stored: Release, kinds: Collection[RecordKind], registry: Registry) -> Changes:
+    """Extend the dimensions. Entries with a legend are also refreshed when a batch names them."""
+    legends = {name: rows for kind in kinds for name, rows in kind.legends(registry).items()}
+    plain = {dim: entries for dim, entries in registry.items() if dim.table not in legends}
+    sizes = dict.fromkeys(legends, 0) | {dim.table: each.n_new for dim, each in registry.items()}
+    return dimension_changes(stored, plain) | upserts(stored, legends) | Changes(n_rows=sizes)
+
+
+def _rejections(batch: Batch, sources: Mapping[RecordKind, DataFrame]) -> Changes:
+    position = [f"{origin} AS {name}" for name, origin in _TO_ORIGIN.items()]
+    tables = {
+        rejected_table(kind.source): in_few_files(
+            batch.rows.where(f"NOT is_fact AND {_SOURCE_NO} = {number}")
+        ).selectExpr(*position, "family", "reject_reason")
+        for number, (kind, rows) in enumerate(sources.items())
+        if "reject_reason" in rows.columns
     }
-    return split_supertype(facts, schemas, registry, members)
-
-
-def _rejections(kind: RecordKind, batch: Batch) -> dict[str, DataFrame]:
-    if "reject_reason" not in batch.rows.columns:
-        return {}
-    position = (f"{origin} AS {name}" for name, origin in _TO_ORIGIN.items())
-    rejected = batch.rows.where("NOT is_fact").selectExpr(*position, "family", "reject_reason")
-    return {rejected_table(kind.source): in_few_files(rejected)}
+    n_rejected = batch.last_row_no - batch.n_known - batch.n_new
+    return Changes(replace=tables, n_rows=dict.fromkeys(tables, n_rejected))

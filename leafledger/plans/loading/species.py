@@ -19,7 +19,6 @@ from leafledger.operators.joins import lookup, resolve_foreign_keys
 from leafledger.operators.merge import earliest_per_key
 from leafledger.operators.names import parse_taxon_names
 from leafledger.plans.loading.changes import (
-    appended_entries,
     bridge_changes,
     dimension_changes,
     register_rows,
@@ -86,8 +85,7 @@ def load_species_status(stored: Tables, beds: DataFrame, checklists: DataFrame)
     return (
         upserts(stored, {"species_status": status.select(*TABLES["species_status"].names)})
         | bridge_changes(stored, {"species_domain": pairs})
-        | dimension_changes(registry)
-        | appended_entries({DOMAIN: domains})
+        | dimension_changes(stored, registry | {DOMAIN: domains})
     )
 
 
@@ -140,8 +138,7 @@ def load_species_checklist(stored: Tables, clean: DataFrame, gazetteer: DataFram
         for kind in ("country", "state")
     }
     return (
-        dimension_changes(registry)
-        | appended_entries(areas)
+        dimension_changes(stored, registry | areas)
         | upserts(stored, {"country": countries, "state": states})
         | bridge_changes(stored, bridges)
     )

@@ -14,7 +14,7 @@ from leafledger.model.store import SPECIES
 from leafledger.operators.dimensions import natural_keys
 from leafledger.operators.joins import Lookup, lookup, resolve_foreign_keys
 from leafledger.operators.names import parse_taxon_names
-from leafledger.runtime import materialize
+from leafledger.runtime import fits_broadcast, materialize
 
 
 def _by_id(store: Tables, table: str, *columns: str) -> Lookup:
@@ -36,13 +36,15 @@ def classification(store: Tables) -> DataFrame:
     return materialize(named, "classification")
 
 
-def classified_facts(store: Tables) -> DataFrame:
-    """List occurrences and citations together, with the ids of their species and higher taxa."""
+def classified_facts(store: Tables, *columns: str) -> DataFrame:
+    """List occurrences and citations with the ids of their taxa, and any other of their columns."""
     tables = {name: store[name] for name in ("occurrence", "bibliographic_citation")}
-    facts = stack_tagged(tables, "fact_table")
-    for rank, parent in pairwise(("species", "genus", "family", "phylum")):
-        facts = resolve_foreign_keys(facts, [_by_id(store, rank, f"id_{parent}")], ["id"])
-    return facts.selectExpr(
+    taxa, key, _ = _by_id(store, "species", "id_genus")
+    for rank, parent in pairwise(("genus", "family", "phylum")):
+        taxa = resolve_foreign_keys(taxa, [_by_id(store, rank, f"id_{parent}")], key)
+    # Spark cannot tell that these joins leave four ids per species, and would shuffle all facts.
+    taxa = Lookup(F.broadcast(taxa) if fits_broadcast(taxa) else taxa, key)
+    return resolve_foreign_keys(stack_tagged(tables, "fact_table"), [taxa], ["id"]).selectExpr(
         "fact_table",
         "id",
         "id_species",
@@ -52,9 +54,23 @@ def classified_facts(store: Tables) -> DataFrame:
         "basis_of_record",
         "identification_qualifier",
         *ORIGIN,
+        *columns,
     )
 
 
+def fact_overview(store: Tables) -> DataFrame:
+    """Add to `classified_facts` a citation's quantity, a tree's tag and a collection's pairs."""
+    bridges = {f"n_{name}s": store[f"occurrence_{name}"] for name in ("substrate", "remark")}
+    pairs = (df.selectExpr("id_occurrence AS id", f"1L AS {name}") for name, df in bridges.items())
+    details = stack([store["occurrence_arboretum"].select("id", "registration_number"), *pairs])
+    details = details.groupBy(F.lit("occurrence").alias("fact_table"), "id").agg(
+        F.expr("max(registration_number) AS registration_number"),
+        *(F.sum(name).alias(name) for name in bridges),
+    )
+    facts = classified_facts(store, "quantity").join(details, ["fact_table", "id"], "left")
+    return facts.fillna(0, list(bridges))
+
+
 def _joined_names(bridge: DataFrame, names: Lookup, owner: str, separator: str) -> DataFrame:
     """Join each owner's bridged names into one text, so that a bridge multiplies no rows."""
     column = names.table.columns[-1]
@@ -102,9 +118,11 @@ def occurrence_view(store: Tables) -> DataFrame:
     )
 
 
-def tree_view(store: Tables) -> DataFrame:
-    """Give every living tree, by ``id``, its species by name and its details."""
-    trees = store["occurrence"].select("id", "id_species").join(store["occurrence_arboretum"], "id")
+def tree_view(store: Tables, trees: DataFrame | None = None) -> DataFrame:
+    """Give some living ``trees`` with their details, by default all, the names for their ids."""
+    if trees is None:
+        trees = store["occurrence"].select("id", "id_species")
+        trees = trees.join(store["occurrence_arboretum"], "id")
     names = [_by_id(store, name, f"name AS {name}") for name in ("sector", "reproductive_status")]
     return resolve_foreign_keys(trees, [*names, _species_names(store)], ["id"])
 

@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from leafledger.frames import Tables, stack, stack_tagged
 from leafledger.model.columns import ORIGIN, SPECIES_KEY
-from leafledger.model.store import CORE_TABLES, HAS_ORIGIN, TAXONOMY, constraints_on
+from leafledger.model.store import CORE_TABLES, HAS_ORIGIN, PARTITION_KEYS, TAXONOMY, constraints_on
 from leafledger.operators.constraints import ForeignKey, UniqueKey
+from leafledger.operators.dimensions import as_table, with_parent_names
 from leafledger.operators.facts import assign_fact_ids, fact_table
 from leafledger.operators.joins import Lookup, lookup, narrow, resolve_foreign_keys
 from leafledger.operators.merge import repeated_keys, replace_by_key
 from leafledger.operators.ordered import split_points
+from leafledger.partitions import stored_table
 from leafledger.plans.loading.changes import (
-    INHERITED_IDS,
     dimension_changes,
     dimension_table,
     fact_changes,
     register_rows,
 )
+from leafledger.plans.loading.checks import INHERITED_IDS
 from leafledger.plans.loading.kinds import as_living
 from leafledger.plans.loading.records import IDENTIFICATION, identify
 from leafledger.plans.loading.taxa import tree_taxa
@@ -57,6 +59,12 @@ def _inheriting(tables: Tables) -> Changes:
     return Changes(marks={INHERITED_IDS: dict(ids.groupBy("table").max("id").collect())})
 
 
+def taxonomy_for_store(taxonomy: Tables) -> Changes:
+    """Write the five tables of an older taxonomy as loads need them, with their natural keys."""
+    tables = {rank.table: as_table(with_parent_names(taxonomy, rank), rank) for rank in TAXONOMY}
+    return Changes(replace=tables, partition_by=PARTITION_KEYS)
+
+
 def adopt_taxonomy(warehouse: Warehouse, taxonomy: Tables) -> None:
     """Start a store that has no species yet from an older taxonomy, keeping every id.
 
@@ -64,7 +72,7 @@ def adopt_taxonomy(warehouse: Warehouse, taxonomy: Tables) -> None:
     """
     base = warehouse.current()
     if not base.n_rows("species"):
-        warehouse.publish_changes(base, Changes(replace=dict(taxonomy)) | _inheriting(taxonomy))
+        warehouse.publish_changes(base, taxonomy_for_store(taxonomy) | _inheriting(taxonomy))
 
 
 def reload_specimens(stored: Tables, clean: DataFrame, *, adopt: bool) -> Changes:
@@ -73,25 +81,26 @@ def reload_specimens(stored: Tables, clean: DataFrame, *, adopt: bool) -> Change
     With ``adopt``, its tables are not in the warehouse yet and are written whole.
     ``reload_outcomes`` says whether each specimen was 'inserted', 'updated' or 'unchanged'.
     """
-    occurrences = stored["occurrence"]
-    if "origin_source" in occurrences.columns:
+    occurrences = stored_table(stored, "occurrence")
+    if "origin_source" in occurrences.schema.names:
         raise ValueError("This is an integrated store; load specimens into it as a source.")
     batch = identify(occurrences, tree_taxa(clean), IDENTIFICATION)
     registry = register_rows(stored, batch.rows, batch.last_row_no, TAXONOMY)
     loaded = materialize(fact_table(as_living(batch.facts), occurrences.schema, registry), "loaded")
 
     values = f"struct({', '.join(_RELOADED)})"
-    before = narrow(occurrences, loaded.select("id")).selectExpr("id", f"{values} AS old")
+    before = narrow(occurrences.near(loaded), loaded.select("id"))
+    before = before.selectExpr("id", f"{values} AS old")
     outcome = f"""CASE WHEN old IS NULL THEN 'inserted'
                        WHEN old <=> {values} THEN 'unchanged'
                        ELSE 'updated' END AS outcome"""
     outcomes = loaded.join(before, "id", "left").selectExpr("id", outcome)
     changes = Changes(replace={"reload_outcomes": outcomes})
     if not adopt:
-        facts = fact_changes(stored, [batch], {"occurrence": loaded})
-        return changes | dimension_changes(registry) | facts
+        facts = fact_changes(stored, batch, {"occurrence": loaded}, bridges={})
+        return changes | dimension_changes(stored, registry) | facts
     tables = {rank.table: dimension_table(registry, rank) for rank in TAXONOMY}
-    tables["occurrence"] = replace_by_key(occurrences, loaded, ["id"])
+    tables["occurrence"] = replace_by_key(occurrences.rows, loaded, ["id"])
     return changes | Changes(replace=tables) | _inheriting({name: stored[name] for name in tables})
 
 

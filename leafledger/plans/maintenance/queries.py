@@ -6,47 +6,48 @@ Where the warehouse already holds their table, they go on from it instead of fro
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafledger.frames import stack
-from leafledger.model.columns import ORIGIN, POSITION
+from leafledger.model.columns import ORIGIN, POSITION, SHEET
+from leafledger.model.layouts import SPECIMENS
 from leafledger.model.store import staging_table
-from leafledger.operators.merge import upsert_by_key
 from leafledger.operators.ordered import number_rows
 from leafledger.plans.cleaning.trees import clean_specimens, tidy_specimens
-from leafledger.plans.loading import kinds, taxa
+from leafledger.plans.loading import kinds, taxa, views
 from leafledger.plans.loading.changes import publish_load
+from leafledger.plans.loading.integration import integrate_folder
 from leafledger.plans.loading.records import load_records
-from leafledger.plans.maintenance import edits, migration, realign, repair
+from leafledger.plans.maintenance import edits, migration, realign, repair, unify
 from leafledger.runtime import materialize, scratch_folder
 from leafledger.sources.exports import write_delimited
 from leafledger.sources.inputs import read_input, read_inputs
 from leafledger.sources.legacy import DUMP_TABLES, read_legacy_store, taxonomy_tables
-from leafledger.sources.warehouse import Changes, Revision, Warehouse
+from leafledger.sources.merges import replace_groups, upsert_into
+from leafledger.sources.warehouse import Changes, Release, Warehouse
 
 _SPECIMENS = staging_table("specimens")
+_BY_FILE = {_SPECIMENS: "source_file"}
 
 
 def _rows_and_edits(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_inputs(spark, data_dir, "specimen_rows", "specimen_edits")
 
 
+def _specimens_near(base: Release, staged: DataFrame, positions: DataFrame) -> DataFrame:
+    return base.tables[_SPECIMENS].near(positions) if _SPECIMENS in base else staged
+
+
 def upsert_specimen_edits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Bring the family, name and tag of edited specimens up to date."""
     staged, feed = _rows_and_edits(spark, data_dir)
     warehouse = Warehouse(spark, root)
     base = warehouse.current()
     batch = edits.edit_batch(feed)
-    upsert = partial(upsert_by_key, updates=batch, key=POSITION)
-    changes = Changes({"edit_outcomes": edits.edit_outcomes(base.get(_SPECIMENS, staged), batch)})
-    if _SPECIMENS in base:
-        changes.revise[_SPECIMENS] = Revision(batch.select(*POSITION), upsert)
-    else:
-        changes.replace[_SPECIMENS] = upsert(staged)
-    store = warehouse.publish_changes(base, changes)
+    outcomes = edits.edit_outcomes(_specimens_near(base, staged, batch), batch)
+    changes = upsert_into(base, _SPECIMENS, batch, POSITION, initial=staged)
+    store = warehouse.publish_changes(base, changes | Changes({"edit_outcomes": outcomes}))
     rows = store[_SPECIMENS].drop("loaded_at").join(store["edit_outcomes"], list(POSITION), "left")
     return rows.fillna({"outcome": "kept"})
 
@@ -56,14 +57,38 @@ def insert_new_specimens(spark: SparkSession, data_dir: str, root: str | None =
     staged, feed = _rows_and_edits(spark, data_dir)
     warehouse = Warehouse(spark, root)
     base = warehouse.current()
-    new = materialize(edits.appended_rows(base.get(_SPECIMENS, staged), feed), "appended")
+    new = materialize(edits.appended_rows(_specimens_near(base, staged, feed), feed), "appended")
     rows = new.drop("edit_id").withColumn("loaded_at", F.current_timestamp())
     if _SPECIMENS not in base:
         rows = stack([staged, rows])
-    warehouse.publish_changes(base, Changes(append={_SPECIMENS: rows}))
+    warehouse.publish_changes(base, Changes(append={_SPECIMENS: rows}, partition_by=_BY_FILE))
     return new
 
 
+def replace_resent_sheets(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Put each resent specimen sheet in the place of the staged one, and show all staged rows."""
+    staged, resent = read_inputs(spark, data_dir, "specimen_rows", "resent_specimens")
+    warehouse = Warehouse(spark, root)
+    base = warehouse.current()
+    if _SPECIMENS not in base:
+        base = warehouse.publish_changes(base, Changes({_SPECIMENS: staged}, partition_by=_BY_FILE))
+    changes = replace_groups(base, _SPECIMENS, resent.select(*SHEET).distinct(), resent)
+    return warehouse.publish_changes(base, changes)[_SPECIMENS].drop("loaded_at")
+
+
+def load_specimen_edits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the specimens and then their latest edits, and show every tree with all its ids."""
+    staged, feed = _rows_and_edits(spark, data_dir)
+    warehouse = Warehouse(spark, root)
+    if not warehouse.current().n_rows("occurrence"):
+        load_records(warehouse, {kinds.SPECIMENS: clean_specimens(staged)})
+    edited = edits.edit_batch(feed, SPECIMENS.cells)
+    store = load_records(warehouse, {kinds.SPECIMENS: clean_specimens(edited)})
+    trees = views.classified_facts(store).where("fact_table = 'occurrence'")
+    details = store["occurrence_arboretum"].select("id", "id_sector", "registration_number")
+    return trees.drop("fact_table", "id_phylum", "basis_of_record").join(details, "id")
+
+
 def duplicate_edit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the first ten positions for which the edit feed holds several rows."""
     return edits.duplicate_edit_keys(read_input(spark, data_dir, "specimen_edits"))
@@ -122,8 +147,8 @@ def reload_specimens(spark: SparkSession, data_dir: str, root: str | None = None
     adopt = "occurrence" not in base
     stored = read_legacy_store(spark, data_dir) if adopt else base
     clean = clean_specimens(read_input(spark, data_dir, "specimen_rows"))
-    draft = warehouse.write(base, migration.reload_specimens(stored, clean, adopt=adopt))
-    return migration.with_reload_outcomes(publish_load(base, draft, migration.RELOADED_KEYS))
+    changes = migration.reload_specimens(stored, clean, adopt=adopt)
+    return migration.with_reload_outcomes(publish_load(base, changes, migration.RELOADED_KEYS))
 
 
 def repair_stored_species(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -133,13 +158,22 @@ def repair_stored_species(spark: SparkSession, data_dir: str, root: str | None =
     adopted = Changes()
     if "species" not in base:
         stored_taxa, occurrences = read_inputs(spark, data_dir, "stored_taxa", "stored_occurrences")
-        stored = adopted.replace = taxonomy_tables(stored_taxa) | {"occurrence": occurrences}
+        stored = taxonomy_tables(stored_taxa) | {"occurrence": occurrences}
+        adopted = migration.taxonomy_for_store(stored)
     plan = repair.plan_repair(stored)
     changes = adopted | repair.apply_repair(plan, stored["occurrence"])
     store = warehouse.publish_checked(base, changes, repair.REPAIRED_KEYS)
     return repair.repair_report(plan, store)
 
 
+def unify_split_species(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the integrated species that only the spelling or the lack of an author keeps apart."""
+    warehouse = Warehouse(spark, root)
+    if not warehouse.current().n_rows("species"):
+        integrate_folder(spark, data_dir, warehouse.root)
+    return unify.unification_report(unify.unify_split_species(warehouse))
+
+
 def migrate_lineage(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Move the origins of the older database's records into a table of their own."""
     warehouse = Warehouse(spark, root)

@@ -81,12 +81,14 @@ def load_resent_sheets(warehouse: Warehouse, clean: DataFrame) -> Release:
 
 
 def _follow_trees(stored: Release, clean: DataFrame) -> Changes:
-    store = dict(stored.warehouse.release(stored.number))
-    own = store["occurrence"].where(f"origin_source = '{SPECIMENS.source}' AND {HAS_ORIGIN}")
+    store = stored.warehouse.release(stored.number)
     sheets = clean.select(*SHEET).distinct().toDF(*ORIGIN[:2]).withColumn("resent", F.lit(True))
+    own = store.tables["occurrence"].near(sheets)
+    own = own.where(f"origin_source = '{SPECIMENS.source}' AND {HAS_ORIGIN}")
     own = materialize(lookup(own, sheets, ORIGIN[:2], ["id"]).where("resent").drop("resent"), "own")
     trees = own.select("id", *ORIGIN).toDF("id", *POSITION)
-    before = trees.join(tree_view(store | {"occurrence": own}), "id")
+    details = store.tables["occurrence_arboretum"].near(own)
+    before = trees.join(tree_view(store, own.select("id", "id_species").join(details, "id")), "id")
 
     def cells(rows: DataFrame, name: str) -> DataFrame:
         # The store has neither a name nor a family as typed, and a local label has its row added.

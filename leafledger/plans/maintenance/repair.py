@@ -9,9 +9,9 @@ from leafledger.frames import Tables, with_expressions
 from leafledger.functions.text import is_token, trim
 from leafledger.model import vocabulary as words
 from leafledger.model.columns import SPECIES_KEY
-from leafledger.model.store import FOREIGN_KEYS, SPECIES, TABLES, constraints_on
+from leafledger.model.store import FOREIGN_KEYS, PARTITION_KEYS, SPECIES, TABLES, constraints_on
 from leafledger.operators.cleanse import null_sentinels
-from leafledger.operators.dimensions import latest_id_by_name
+from leafledger.operators.dimensions import as_table, latest_id_by_name
 from leafledger.operators.joins import Lookup, lookup, resolve_foreign_keys
 from leafledger.operators.names import strip_qualifiers
 from leafledger.runtime import materialize
@@ -68,10 +68,11 @@ def apply_repair(plan: DataFrame, occurrences: DataFrame) -> Changes:
     log = plan.selectExpr("id", "kept_id", repair, "old.*").dropna(subset="repair")
     return Changes(
         replace={
-            "species": plan.where("id = kept_id").select(*TABLES["species"].names),
+            "species": as_table(plan.where("id = kept_id"), SPECIES),
             "occurrence": repointed.select(*occurrences.columns),
         },
         append={"species_repairs": log},
+        partition_by=PARTITION_KEYS,
     )
 
 

@@ -43,14 +43,14 @@ def author_variant_report(species: DataFrame) -> DataFrame:
 def classify_author_variants(species: DataFrame) -> DataFrame:
     """Say how each other spelling of a taxon's author differs from its commonest one.
 
-    The ``variant`` is 'punctuation' (spacing, punctuation or case only), 'incomplete' (one lacks
+    The ``variant_class`` is 'punctuation' (spacing, punctuation or case only), 'incomplete' (one lacks
     authors or initials of the other, or abbreviates it), 'typo' or, failing those, 'conflict'.
     A father and his son conflict, and so do the same authors in another order.
     """
     spellings = materialize(species, "spellings")
     usual = spellings.groupBy(*_NAME).agg(F.expr(_COMMONEST))
     others = lookup(spellings, usual, _NAME, ["author"]).where("author <> commonest_author")
-    return others.withColumn("variant", _variant("author", "commonest_author"))
+    return others.withColumn("variant_class", _variant("author", "commonest_author"))
 
 
 def _variant(*typed: str) -> Column:

@@ -3,68 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.frames import Tables, stack, stack_tagged
+from leafledger.frames import Tables, stack_tagged
 from leafledger.model.layouts import COLLECTION_LAYOUTS, CORE_LAYOUTS, Layout
 from leafledger.model.store import staging_table
 from leafledger.operators.joins import lookup
-from leafledger.plans.staging.jobs import REFUSED_WORKBOOKS, refuse_any, staging_tables
-from leafledger.runtime import materialize, materialize_observed, scratch_scope
-from leafledger.sources.warehouse import Changes, Release, Revision, Warehouse
+from leafledger.plans.staging.jobs import refuse_any, sheets_of, staging_changes
+from leafledger.plans.staging.versions import VERSIONS, compare_versions
+from leafledger.runtime import materialize, scratch_scope
+from leafledger.sources.warehouse import Changes, Release, Warehouse
 from leafledger.sources.workbooks import (
     VERSION_ORDER,
     check_headers,
     covers,
-    stamp_provenance,
-    superseded_versions,
     unpack_workbooks,
     without_superseded,
 )
 
-DELIVERIES = "workbook_deliveries"
 REFUSED_DELIVERIES = "refused_deliveries"
 
 _FOLDER = r"regexp_extract(file_path, '(?s)^(.*)/', 1)"
 
 
 def add_workbooks(base: Release, pieces: DataFrame, layouts: Sequence[Layout]) -> Changes:
-    """Stage unpacked workbooks beside those added before; the first call starts the tables anew.
-
-    A newer version of a base name takes out the rows of the older one, even if it is refused
-    itself. An older version that comes late, or one that comes again, changes no staging table.
-    """
-    if not base.n_rows(DELIVERIES):
-        versions = covers(pieces).select(*VERSION_ORDER, "kind")
-        tables = staging_tables(without_superseded(pieces, superseded_versions(versions)), layouts)
-        return Changes(replace=tables | {DELIVERIES: versions})
-
-    known = stamp_provenance(base[DELIVERIES]).join(covers(pieces), "source_file", "semi")
-    known, found = materialize_observed(known.drop("source_file"), "known-versions")
-    pieces = pieces.join(known, list(VERSION_ORDER), "anti")
-    versions = covers(pieces).select(*VERSION_ORDER, "kind")
-    superseded = superseded_versions(known.unionByName(versions))
-    tables = staging_tables(without_superseded(pieces, superseded), layouts)
-    noted = Changes(append={DELIVERIES: versions})
-    if not found["n_rows"]:
-        return noted | Changes(append=tables)
-
-    outdated = superseded.join(known, list(VERSION_ORDER), "semi")
-    newly_outdated = outdated.join(superseded_versions(known), list(VERSION_ORDER), "anti")
-    names = materialize(stamp_provenance(newly_outdated).select("source_file"), "outdated")
-    keys = dict.fromkeys(tables, names)
-    keys[REFUSED_WORKBOOKS] = outdated.select("file_path").distinct()
-    revisions = {n: Revision(keys[n], partial(_swap, keys[n], new)) for n, new in tables.items()}
-    return noted | Changes(revise=revisions)
-
-
-def _swap(outdated: DataFrame, new: DataFrame, stored: DataFrame) -> DataFrame:
-    marks = outdated.withColumn("is_outdated", F.lit(True))
-    marked = lookup(stored, marks, outdated.columns, stored.columns)
-    return stack([marked.where("is_outdated IS NULL").drop("is_outdated"), new])
+    """Stage workbooks that are already unpacked beside those before; see `staging_changes`."""
+    versions = compare_versions(base, covers(pieces))
+    return staging_changes(base, without_superseded(pieces, versions.superseded), versions, layouts)
 
 
 def stage_delivery(
@@ -104,8 +71,7 @@ def stage_whole_deliveries(
 
 
 def _unpack(workbooks: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    sheets = [sheet for layout in layouts for sheet in layout.sheets]
-    return materialize(unpack_workbooks(workbooks, sheets), "workbooks")
+    return materialize(unpack_workbooks(workbooks, sheets_of(layouts)), "workbooks")
 
 
 def _with_refusal(rows: DataFrame, problems: DataFrame) -> DataFrame:
@@ -137,7 +103,7 @@ def staged_files(release: Tables, layouts: Sequence[Layout] = CORE_LAYOUTS) -> D
     counts = stack_tagged(rows, "source").groupBy("source_file").agg(
         *(F.expr(f"count_if(source = '{source}') AS n_{source}") for source in rows)
     )
-    files = stamp_provenance(release[DELIVERIES]).groupBy("source_file").agg(
+    files = release[VERSIONS].groupBy("source_file").agg(
         F.expr(f"max({version}).file_path AS file_path"), F.expr("count(1) AS n_versions")
     )
     return files.join(counts, "source_file", "left").fillna(0)

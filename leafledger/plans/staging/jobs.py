@@ -7,20 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.frames import stack
+from leafledger.frames import stack, stack_tagged
 from leafledger.functions.numbers import strip_integer_suffix
 from leafledger.model.columns import POSITION
 from leafledger.model.layouts import CORE_LAYOUTS, Layout
 from leafledger.model.store import staging_table
 from leafledger.operators.cleanse import drop_blank_rows
+from leafledger.operators.joins import holding, lookup
+from leafledger.plans.staging.versions import VERSIONS, Versions, compare_versions
 from leafledger.runtime import materialize, scratch_scope
-from leafledger.sources.warehouse import Release, Warehouse
+from leafledger.sources.merges import replace_groups
+from leafledger.sources.warehouse import Changes, Release, Revision, Warehouse
 from leafledger.sources.workbooks import (
     accepted_pieces,
     check_headers,
     ingest_all_columns,
     ingest_workbooks,
     map_columns,
+    stamp_provenance,
     unmapped_cells,
 )
 
@@ -52,17 +56,52 @@ def stack_sheets(rows: DataFrame, sheets: Sequence[str]) -> DataFrame:
     return rows.select(*POSITION, sheet_no.alias("sheet_no"), *rows.drop(*POSITION).columns)
 
 
-def _unpack(workbooks: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    sheets = [sheet for layout in layouts for sheet in layout.sheets]
-    pieces = ingest_workbooks(workbooks, sheets, [layout.kind for layout in layouts])
-    return materialize(pieces, "workbooks")
+def sheets_of(layouts: Sequence[Layout]) -> list[str]:
+    return [sheet for layout in layouts for sheet in layout.sheets]
 
 
-def staging_tables(pieces: DataFrame, layouts: Sequence[Layout]) -> dict[str, DataFrame]:
-    """Derive each source's staging table, and list the refused workbooks of their kinds."""
-    pieces = pieces.where(pieces["kind"].isin([layout.kind for layout in layouts]))
-    tables = {staging_table(layout.source): stage_source(pieces, layout) for layout in layouts}
-    return tables | {REFUSED_WORKBOOKS: check_headers(pieces, layouts)}
+def _unpack(
+    workbooks: DataFrame, layouts: Sequence[Layout], superseded: DataFrame | None = None
+) -> DataFrame:
+    kinds = [layout.kind for layout in layouts]
+    return materialize(ingest_workbooks(workbooks, sheets_of(layouts), kinds, superseded), "workbooks")
+
+
+def staging_changes(
+    base: Release, pieces: DataFrame, versions: Versions, layouts: Sequence[Layout]
+) -> Changes:
+    """Put the rows and problems of unpacked workbooks in the place of those of their base names.
+
+    The current version takes out the rows of the one before, even if it is refused itself, and one
+    that comes again is staged again. An older one that comes late is only listed as superseded.
+    """
+    is_wanted = F.col("kind").isin([layout.kind for layout in layouts])
+    pieces, names = pieces.where(is_wanted), versions.current.select("source_file")
+    changes = versions.noted() | Changes(partition_by={REFUSED_WORKBOOKS: "file_path"})
+    for layout in layouts:
+        rows = stage_source(pieces, layout)
+        changes |= replace_groups(base, staging_table(layout.source), names, rows)
+    problems = check_headers(pieces, layouts)
+    if not base.n_rows(REFUSED_WORKBOOKS):
+        return changes | Changes(append={REFUSED_WORKBOOKS: problems})
+
+    states = {"old": versions.superseded, "read": versions.current, "kept": versions.still_current}
+    paths = stack_tagged(states, "state").withColumn("is_wanted", is_wanted).groupBy("file_path")
+    paths = paths.agg(
+        F.expr("every(state = 'old') AS is_outdated"),
+        F.expr("any(state = 'old' AND is_wanted) AS is_listed_again"),
+        F.expr("any(state = 'read' AND is_wanted) AS is_read_again"),
+    )
+    paths = materialize(paths, "paths")
+    is_checked = F.isnull("source_sheet") | F.col("source_sheet").isin(sheets_of(layouts))
+    is_settled = F.col("is_outdated") | (F.col("is_read_again") & is_checked)
+    goes = F.when(F.expr("problem = 'superseded'"), F.col("is_listed_again")).otherwise(is_settled)
+
+    def relist(stored: DataFrame) -> DataFrame:
+        judged = lookup(stored, paths, ["file_path"], stored.columns)
+        return judged.where(~goes.eqNullSafe(True)).select(*stored.columns).unionByName(problems)
+
+    return changes | Changes(revise={REFUSED_WORKBOOKS: Revision(paths, relist)})
 
 
 def refuse_any(problems: DataFrame) -> None:
@@ -78,16 +117,29 @@ def stage_workbooks(
     layouts: Sequence[Layout] = CORE_LAYOUTS,
     *,
     strict: bool = False,
+    fresh: bool = False,
 ) -> Release:
-    """Replace the staging tables of some sources and the list of refused workbooks.
+    """Stage some sources of a batch of workbooks, beside all that were staged before.
 
-    If ``strict``, one faulty workbook fails the run and the previous tables stay.
+    If ``strict``, one faulty workbook fails the run and the previous tables stay. A ``fresh`` run
+    replaces these sources' tables, and forgets the earlier versions and refusals.
     """
+    base = warehouse.current()
+    if fresh:
+        own = [staging_table(layout.source) for layout in layouts]
+        base = base.without([*own, REFUSED_WORKBOOKS, VERSIONS])
     with scratch_scope(warehouse.spark):
-        tables = staging_tables(_unpack(workbooks, layouts), layouts)
+        versions = compare_versions(base, workbooks)
+        pieces = _unpack(workbooks, layouts, versions.superseded)
         if strict:
-            refuse_any(tables[REFUSED_WORKBOOKS])
-        return warehouse.replace_tables(tables)
+            refuse_any(check_headers(pieces, layouts))
+        return warehouse.publish_changes(base, staging_changes(base, pieces, versions, layouts))
+
+
+def staged_rows(release: Release, source: str, workbooks: DataFrame) -> DataFrame:
+    """Read the rows of a source that are staged under the base names of some workbooks."""
+    names = stamp_provenance(workbooks).select("source_file")
+    return holding(release.tables[staging_table(source)].near(names), names)
 
 
 def unmapped_column_report(

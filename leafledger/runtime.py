@@ -43,6 +43,8 @@ def build_session(
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # Every sort and aggregate of a task clears a page first, by default of up to 64 MB.
+            "spark.buffer.pageSize": "2m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
@@ -97,10 +99,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.delete(path, True)
 
 
-def write_observed(df: DataFrame, folder: str, *metrics: Column) -> dict[str, Any]:
-    """Write Parquet into a new folder; return ``n_rows`` and any other aggregates of the rows."""
+def write_observed(
+    df: DataFrame, folder: str, *metrics: Column, by: Sequence[str] = ()
+) -> dict[str, Any]:
+    """Write Parquet into a new folder, partitioned ``by`` some columns if any are given.
+
+    Returns ``n_rows`` and any other aggregates of the rows.
+    """
     observation = Observation()
-    df.observe(observation, F.expr("count(1) AS n_rows"), *metrics).write.parquet(folder)
+    writer = df.observe(observation, F.expr("count(1) AS n_rows"), *metrics).write
+    (writer.partitionBy(*by) if by else writer).parquet(folder)
     return observation.get
 
 

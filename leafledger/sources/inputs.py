@@ -151,8 +151,12 @@ def _require_columns(spark: SparkSession, paths: Mapping[str, str]) -> None:
 def _is_whole_file(spark: SparkSession, path: str, name: str) -> bool:
     """Tell whether a table is a single file whose footer lists every column."""
     files, location = hadoop_path(spark, path)
-    declared = set(INPUT_SCHEMAS[name].names)
-    return files.isFile(location) and declared.issubset(spark.read.parquet(path).columns)
+    if not files.isFile(location):
+        return False
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    # Spark's own reader would start a job to read this one footer.
+    footer = parquet.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    return all(map(footer.getFileMetaData().getSchema().containsField, INPUT_SCHEMAS[name].names))
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -1,44 +1,55 @@
 """Write, audit, publish: groups of Parquet tables that change together or not at all.
 
-Rows are always written into new folders. A release becomes visible when one small file, which
-lists the folders of every table, is renamed into place. Where some files of a folder have been
-rewritten, it lists the others one by one. A run that fails before then leaves nothing that a reader
-can see. Nothing is overwritten or deleted, so earlier releases stay readable.
+Rows are always written into new, partitioned folders, and a stored row changes only by its whole
+bucket being written again. A release becomes visible when one small file, which lists the folders
+of every table, is renamed into place. A run that fails before then leaves nothing that a reader can
+see. Nothing is overwritten or deleted, so earlier releases stay readable.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import math
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
-from posixpath import dirname
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leafledger.frames import Tables, constant_frame
 from leafledger.model.columns import LONG, TEXT, schema
 from leafledger.operators.constraints import Constraint, enforce_constraints
-from leafledger.operators.joins import lookup
+from leafledger.partitions import (
+    Addition,
+    StoredTable,
+    StoredTables,
+    add_rows,
+    bucket_of_folder,
+    can_share_a_write,
+)
 from leafledger.runtime import (
     hadoop_path,
     in_few_files,
     in_parallel,
+    input_bytes,
     literal_path,
     scratch_folder,
-    write_observed,
 )
 
 log = logging.getLogger(__name__)
 
-# Once a table has this many small folders, the smaller half of them are merged.
-_MAX_FOLDERS = 100
-_SMALL_ROWS = 250_000
+BUCKET_ROWS = 2_000_000
+
+# A bucket that has been appended to this often is written again as one folder.
+_MAX_FOLDERS = 32
+# A guess at the stored size of a row, for rows that nobody has counted yet.
+_ROW_BYTES = 32
+_LISTED = ("key", "n_buckets", "folders", "n_rows", "n_written", "id_ranges")
 
 
 class ConcurrentRelease(RuntimeError):
@@ -46,25 +57,32 @@ class ConcurrentRelease(RuntimeError):
 
 
 class Revision(NamedTuple):
-    """Rewrites only the files that hold one of some distinct ``keys``, columns of the table.
+    """Replaces the buckets that some ``keys``, rows with the table's key columns, belong in.
 
-    ``rewrite`` gets all rows of those files and returns the rows that take their place.
-    If ``some_are_stored`` for certain, a table of one file need not be searched.
+    ``rewrite`` gets all rows of those buckets and returns the rows that take their place. Any of
+    them that belong in other buckets are appended there.
     """
 
     keys: DataFrame
     rewrite: Callable[[DataFrame], DataFrame]
-    some_are_stored: bool = False
 
 
 @dataclass
 class Changes:
-    """What a job does to a warehouse: tables to replace, extend or revise, and progress to note."""
+    """What a job does to a warehouse: tables to replace, extend or revise, and progress to note.
+
+    ``partition_by`` gives tables their keys, as SQL expressions; a table without one is a single
+    bucket. ``n_rows`` tells about how many rows are written to a table, where the job knows.
+    Tables that have the same label in ``shared_writes`` are written together.
+    """
 
     replace: dict[str, DataFrame] = field(default_factory=dict)
     append: dict[str, DataFrame] = field(default_factory=dict)
     revise: dict[str, Revision] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
+    partition_by: dict[str, str] = field(default_factory=dict)
+    n_rows: dict[str, int] = field(default_factory=dict)
+    shared_writes: dict[str, str] = field(default_factory=dict)
 
     @property
     def tables(self) -> list[str]:
@@ -73,7 +91,12 @@ class Changes:
     def only(self, names: Collection[str]) -> Changes:
         """Keep the changes to some tables."""
         kinds = self.replace, self.append, self.revise
-        return Changes(*({name: kind[name] for name in kind if name in names} for kind in kinds))
+        kept = ({name: kind[name] for name in kind if name in names} for kind in kinds)
+        return Changes(*kept, {}, self.partition_by, self.n_rows, self.shared_writes)
+
+    def in_one_write(self, label: str) -> Changes:
+        """Let the tables that are replaced or appended to share a job and its broadcasts."""
+        return self | Changes(shared_writes=dict.fromkeys([*self.replace, *self.append], label))
 
     def __or__(self, other: Changes) -> Changes:
         """Combine changes; where both touch a table, the later ones stand."""
@@ -83,77 +106,54 @@ class Changes:
             own.append | other.append,
             own.revise | other.revise,
             self.marks | other.marks,
+            self.partition_by | other.partition_by,
+            self.n_rows | other.n_rows,
+            self.shared_writes | other.shared_writes,
         )
 
 
-@dataclass(frozen=True)
-class _Table:
-    schema: dict[str, Any]
-    rows_by_folder: dict[str, int]
-
-    def only(self, folders: Collection[str]) -> _Table:
-        return _Table(self.schema, {folder: self.rows_by_folder[folder] for folder in folders})
-
-    def holds(self, path: str) -> bool:
-        return path in self.rows_by_folder or dirname(path) in self.rows_by_folder
-
-
-def _read(warehouse: Warehouse, table: _Table) -> DataFrame:
-    columns = StructType.fromJson(table.schema)
-    if not table.rows_by_folder:
-        return constant_frame(warehouse.spark, [], columns)
-    paths = (literal_path(f"{warehouse.root}/{folder}") for folder in table.rows_by_folder)
-    return warehouse.spark.read.schema(columns).parquet(*paths)
+def _grouped_by_write(changes: Changes) -> list[list[str]]:
+    shared, alone = defaultdict(dict), list(changes.revise)
+    for name, rows in (changes.replace | changes.append).items():
+        label = changes.shared_writes.get(name)
+        if label and can_share_a_write([*shared[label].values(), rows]):
+            shared[label][name] = rows
+        else:
+            alone.append(name)
+    return [*map(list, shared.values()), *([name] for name in alone)]
 
 
-class Release(Mapping[str, DataFrame]):
+class Release(StoredTables):
     """One consistent state of all tables, by name."""
 
     def __init__(
-        self, warehouse: Warehouse, number: int, tables: dict[str, _Table], marks: dict[str, Any]
+        self,
+        warehouse: Warehouse,
+        number: int,
+        tables: Mapping[str, StoredTable],
+        marks: dict[str, Any],
     ) -> None:
+        super().__init__(tables)
         self.warehouse = warehouse
         self.number = number
-        self.tables = tables
         self.marks = marks
-        self._frames: dict[str, DataFrame] = {}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = _read(self.warehouse, self.tables[name])
-        return self._frames[name]
-
-    def __contains__(self, name: object) -> bool:
-        return name in self.tables
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(self.tables)
-
-    def __len__(self) -> int:
-        return len(self.tables)
-
-    def n_rows(self, name: str) -> int:
-        return sum(self.tables[name].rows_by_folder.values()) if name in self.tables else 0
 
     def changed_since(self, earlier: Release) -> list[str]:
         """List the tables that were rewritten, or gained rows, after an earlier release."""
-        before = {name: table.rows_by_folder for name, table in earlier.tables.items()}
-        return [n for n, table in self.tables.items() if table.rows_by_folder != before.get(n)]
-
-    def written_since(self, earlier: Release) -> tuple[Release, Release]:
-        """Split all tables into the files written after an earlier release, and the others."""
-        written, kept = {}, {}
-        for name, table in self.tables.items():
-            old = set(filter(earlier.tables.get(name, table.only([])).holds, table.rows_by_folder))
-            written[name] = table.only(table.rows_by_folder.keys() - old)
-            kept[name] = table.only(old)
-        parts = (Release(self.warehouse, self.number, part, self.marks) for part in (written, kept))
-        return tuple(part.filled() for part in parts)
+        return [name for name in self if self.folders(name) != earlier.folders(name)]
+
+    def written_since(self, earlier: Release) -> dict[str, int]:
+        """Count by table the rows that were written after an earlier release, if any."""
+        counts = (Counter({n: t.n_written for n, t in r.tables.items()}) for r in (self, earlier))
+        return dict(next(counts) - next(counts))
+
+    def without(self, names: Collection[str]) -> Release:
+        tables = {name: table for name, table in self.tables.items() if name not in names}
+        return Release(self.warehouse, self.number, tables, self.marks)
 
     def filled(self) -> Release:
         """Leave out the empty tables, so that a job can skip the work of matching against them."""
-        tables = {name: table for name, table in self.tables.items() if table.rows_by_folder}
-        return Release(self.warehouse, self.number, tables, self.marks)
+        return self.without([name for name in self if not self.n_rows(name)])
 
     def load_counts(self) -> DataFrame:
         """Report ``n_rows`` per ``table_name``, as counted while the tables were written."""
@@ -164,10 +164,17 @@ class Release(Mapping[str, DataFrame]):
 class Warehouse:
     """A folder of tables on any file system that Spark can reach, for one writer at a time."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        """Open the warehouse at ``root``, or start a new one in shared scratch space."""
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, bucket_rows: int | None = None
+    ) -> None:
+        """Open the warehouse at ``root``, or start a new one in shared scratch space.
+
+        A table with a key gets a bucket for about every ``bucket_rows`` rows. Once it has grown to
+        twice that, it is partitioned anew, so a bucket costs the same at any size of the table.
+        """
         self.spark = spark
         self.root = str(root or scratch_folder(spark, "warehouse")).rstrip("/")
+        self.bucket_rows = bucket_rows or BUCKET_ROWS
         self._files, self._releases = hadoop_path(spark, f"{self.root}/releases")
 
     def current(self) -> Release:
@@ -186,16 +193,26 @@ class Warehouse:
             listing = json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
-        tables = {name: _Table(**table) for name, table in listing["tables"].items()}
+        tables = {
+            name: self._table(StructType.fromJson(entry.pop("schema")), **entry)
+            for name, entry in listing["tables"].items()
+        }
         return Release(self, number, tables, listing["marks"])
 
     def write(self, base: Release, changes: Changes) -> Release:
         """Write changes beside a release. Only the caller sees the draft that is returned."""
-        writes = [partial(self._write_table, name, df) for name, df in changes.replace.items()]
-        writes += [partial(self._append_rows, base, n, df) for n, df in changes.append.items()]
-        writes += [partial(self._revise, base, *revision) for revision in changes.revise.items()]
-        written = dict(zip(changes.tables, in_parallel(self.spark, writes), strict=True))
-        return Release(self, base.number + 1, base.tables | written, base.marks | changes.marks)
+
+        def write_together(names: Sequence[str]) -> dict[str, StoredTable]:
+            grown = add_rows({name: self._addition(base, changes, name) for name in names})
+            return {name: self._in_shape(name, table) for name, table in grown.items()}
+
+        draft = Release(self, base.number + 1, base.tables, base.marks | changes.marks)
+        writes = (partial(write_together, names) for names in _grouped_by_write(changes))
+        for written in in_parallel(self.spark, writes):
+            draft.tables |= written
+        for name, n_rows in draft.written_since(base).items():
+            log.info("Wrote %d rows to %s", n_rows, name)
+        return draft
 
     def publish(self, draft: Release) -> Release:
         """Show a draft to readers, unless another run has published since it was begun.
@@ -203,7 +220,10 @@ class Warehouse:
         Two runs that publish at the same instant are told apart only on a file system such as
         HDFS, whose rename refuses an existing name. Object stores do not promise that.
         """
-        tables = {name: asdict(table) for name, table in draft.tables.items()}
+        tables = {
+            name: {"schema": table.schema.jsonValue()} | {f: getattr(table, f) for f in _LISTED}
+            for name, table in draft.tables.items()
+        }
         pending = self._releases.suffix(f"/{uuid.uuid4().hex}.pending")
         stream = self._files.create(pending, False)
         try:
@@ -223,7 +243,7 @@ class Warehouse:
     def publish_checked(
         self, base: Release, changes: Changes, constraints: Sequence[Constraint]
     ) -> Release:
-        """Write changes, audit what was written, and publish it only if every key holds."""
+        """Write changes, audit the whole tables, and publish them only if every key holds."""
         draft = self.write(base, changes)
         enforce_constraints(draft, constraints)
         return self.publish(draft)
@@ -239,87 +259,53 @@ class Warehouse:
     def create_missing(self, schemas: Mapping[str, StructType]) -> Release:
         """Declare the tables that do not exist yet, as empty ones. No table is dropped."""
         base = self.current()
-        missing = {n: _Table(s.jsonValue(), {}) for n, s in schemas.items() if n not in base}
+        missing = {name: self._table(columns) for name, columns in schemas.items() if name not in base}
         if not missing:
             return base
         return self.publish(Release(self, base.number + 1, base.tables | missing, base.marks))
 
-    def expired_files(self, keep: int) -> DataFrame:
-        """List the ``path`` and ``length`` of the data files that the last releases do not need.
-
-        They can be removed once nobody reads a release before the last ``keep``. Files newer than
-        the current release are left out, since a running job may be about to publish them.
-        """
-        if keep < 1:
-            raise ValueError("The current release must be kept.")
-        last = self.current().number
-        releases = map(self.release, range(max(1, last - keep + 1), last + 1))
-        needed = {(p,) for r in releases for t in r.tables.values() for p in t.rows_by_folder}
-        needed = constant_frame(self.spark, sorted(needed), schema(needed=TEXT))
-        published_at = self._files.getFileStatus(self._release_file(last)).getModificationTime()
-        files = self.spark.read.load(
-            literal_path(f"{self.root}/tables"), "binaryFile", recursiveFileLookup=True
-        ).where(f"unix_millis(modificationTime) <= {published_at}")
-        file = F.substring_index("path", "/", -4)
-        for entry in (file, F.substring_index(file, "/", 3)):
-            files = files.join(needed, entry == F.col("needed"), "anti")
-        return files.select("path", "length")
-
     def _release_file(self, number: int) -> Any:
         return self._releases.suffix(f"/{number:012d}.json")
 
-    def _write_table(self, name: str, df: DataFrame) -> _Table:
-        folder = f"tables/{name}/{uuid.uuid4().hex}"
-        n_rows = write_observed(df, f"{self.root}/{folder}")["n_rows"]
-        log.info("Wrote %d rows to %s", n_rows, name)
-        return _Table(df.schema.jsonValue(), {folder: n_rows} if n_rows else {})
+    def _table(self, columns: StructType, **listed: Any) -> StoredTable:
+        return StoredTable(self.spark, self.root, columns, **listed)
 
-    def _append_rows(self, base: Release, name: str, rows: DataFrame) -> _Table:
-        if not base.n_rows(name):
-            return self._write_table(name, rows)
-        return self._extend(name, base.tables[name], rows)
+    def _n_buckets(self, n_rows: int) -> int:
+        return max(1, math.ceil(n_rows / self.bucket_rows))
 
-    def _extend(self, name: str, stored: _Table, rows: DataFrame) -> _Table:
-        columns = {f.name: f.dataType.simpleString() for f in StructType.fromJson(stored.schema)}
+    def _addition(self, base: Release, changes: Changes, name: str) -> Addition:
+        """Express any change as the part of a table that stays, and the rows to add to it."""
+        table = base.tables.get(name, self._table(StructType()))
+        if name in changes.replace:
+            table, rows = self._table(table.schema, n_written=table.n_written), changes.replace[name]
+        elif name in changes.append:
+            rows = changes.append[name]
+        else:
+            keys, rewrite = changes.revise[name]
+            table, replaced = table.take_out(table.buckets_of(keys))
+            rows = rewrite(replaced)
+
+        if table.n_buckets == 1:
+            table = replace(table, key=changes.partition_by.get(name, table.key))
+        if name in changes.replace or not base.n_rows(name):
+            n_rows = changes.n_rows.get(name)
+            if n_rows is None and table.key:
+                n_rows = (input_bytes(rows) or 0) // _ROW_BYTES
+            n_buckets = self._n_buckets(n_rows) if table.key else 1
+            return Addition(replace(table, schema=rows.schema, n_buckets=n_buckets), rows)
+        columns = {column.name: column.dataType.simpleString() for column in table.schema}
         if dict(rows.dtypes) != columns:
             raise ValueError(f"Cannot append {rows.dtypes} to {name}: {columns}")
-        sizes = stored.rows_by_folder
-        small = sorted((folder for folder in sizes if sizes[folder] < _SMALL_ROWS), key=sizes.get)
-        if len(small) >= _MAX_FOLDERS:
-            merged = set(small[: len(small) // 2])
-            rows = in_few_files(_read(self, stored.only(merged))).unionByName(rows)
-            stored = stored.only([folder for folder in sizes if folder not in merged])
-        added = self._write_table(name, rows)
-        return _Table(stored.schema, stored.rows_by_folder | added.rows_by_folder)
-
-    def _revise(self, base: Release, name: str, revision: Revision) -> _Table:
-        stored = base.tables[name]
-        if revision.some_are_stored and len(base[name].inputFiles()) == 1:
-            touched, kept = stored.rows_by_folder, {}
-        else:
-            touched, kept = self._find_files(base, name, revision.keys)
-        rows = revision.rewrite(_read(self, _Table(stored.schema, touched)))
-        return self._extend(name, _Table(stored.schema, kept), rows)
-
-    def _find_files(
-        self, base: Release, name: str, keys: DataFrame
-    ) -> tuple[dict[str, int], dict[str, int]]:
-        """Split a table's listing into the files that hold some keys and the rest.
-
-        Only the key columns are read, and one row per file is collected, as in any listing.
-        """
-        listing = base.tables[name].rows_by_folder
-        if not listing:
-            return {}, {}
-        places = base[name].select(*keys.columns, "_metadata.file_path", "_metadata.row_index")
-        places = places.toDF(*keys.columns, "_file", "_row")
-        marked = lookup(places, keys.withColumn("_hit", F.lit(True)), keys.columns, ["_row"])
-        path = F.concat(F.lit(f"tables/{name}/"), F.substring_index("_file", "/", -2))
-        files = marked.groupBy("_file").agg(F.count("*"), F.count("_hit"))
-        files = files.withColumn("_file", path).collect()
-
-        touched = {file: n_rows for file, n_rows, n_hits in files if n_hits}
-        opened = {*touched, *map(dirname, touched)}
-        kept = {path: n_rows for path, n_rows in listing.items() if path not in opened}
-        kept |= {file: n for file, n, n_hits in files if not n_hits and dirname(file) in opened}
-        return touched, kept
+        return Addition(table, rows)
+
+    def _in_shape(self, name: str, table: StoredTable) -> StoredTable:
+        """Partition a table anew if it has outgrown its buckets, or else join crowded folders."""
+        n_folders = Counter(map(bucket_of_folder, table.folders))
+        crowded = {bucket for bucket, n in n_folders.items() if n > _MAX_FOLDERS}
+        is_outgrown = table.n_rows > 2 * table.n_buckets * self.bucket_rows
+        if not (table.key and (is_outgrown or crowded)):
+            return table
+        rest, rows = table.take_out(n_folders if is_outgrown else crowded)
+        if is_outgrown:
+            rest = replace(rest, n_buckets=self._n_buckets(table.n_rows))
+        return add_rows({name: Addition(rest, in_few_files(rows))})[name]

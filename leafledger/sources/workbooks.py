@@ -129,14 +129,19 @@ def without_superseded(pieces: DataFrame, superseded: DataFrame) -> DataFrame:
 
 
 def ingest_workbooks(
-    workbooks: DataFrame, sheets: Sequence[str] | None = None, kinds: Sequence[str] | None = None
+    workbooks: DataFrame,
+    sheets: Sequence[str] | None = None,
+    kinds: Sequence[str] | None = None,
+    superseded: DataFrame | None = None,
 ) -> DataFrame:
     """Unpack the current version of each base name; the others give a ``superseded`` cover.
 
     Versions are compared across all kinds, but only the content of some ``kinds`` is read. It
     never enters a shuffled join: too long a list of old versions is applied after unpacking.
+    ``superseded`` may give that list, where other versions are known than these workbooks.
     """
-    superseded = superseded_versions(workbooks)
+    if superseded is None:
+        superseded = superseded_versions(workbooks)
     if kinds is not None:
         is_wanted = F.col("kind").isin(*kinds)
         workbooks, superseded = workbooks.where(is_wanted), superseded.where(is_wanted)

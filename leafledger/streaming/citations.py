@@ -10,8 +10,9 @@ from leafledger.functions.numbers import parse_quantity
 from leafledger.model.columns import SHEET
 from leafledger.operators.joins import lookup
 from leafledger.operators.ordered import is_total_candidate
+from leafledger.sources.merges import fold_in
 from leafledger.sources.warehouse import Changes, Release, Warehouse
-from leafledger.streaming.sink import fold_in, publish_batches
+from leafledger.streaming.sink import publish_batches
 
 CLOSING_TOTALS = "closing_totals"
 
@@ -20,7 +21,7 @@ def track_control_sums(staged: DataFrame, warehouse: Warehouse) -> DataStreamWri
     """Keep a verdict on whether each sheet's last row states the sum of its other rows."""
 
     def step(base: Release, parts: DataFrame) -> Changes:
-        return fold_in(base, CLOSING_TOTALS, parts, SHEET, _verdicts)
+        return fold_in(base, CLOSING_TOTALS, parts, "source_file", _verdicts)
 
     return publish_batches(staged, warehouse, "control-sums", step, _parts)
 

@@ -5,15 +5,21 @@ Called again with the same warehouse ``root``, a job goes on with the files that
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leafledger.model.columns import POSITION
 from leafledger.plans.staging.deliveries import staged_files
+from leafledger.plans.staging.jobs import stage_workbooks
 from leafledger.sources.inputs import read_input, stream_input
 from leafledger.sources.warehouse import Warehouse
 from leafledger.streaming import citations, specimens, workbooks
 from leafledger.streaming.sink import catch_up
 
+STREAMED_SINCE = datetime(2024, 9, 1, tzinfo=UTC)
+
 
 def stream_stage_workbooks(
     spark: SparkSession, data_dir: str, root: str | None = None
@@ -24,6 +30,20 @@ def stream_stage_workbooks(
     return staged_files(warehouse.current())
 
 
+def backfill_streamed_workbooks(
+    spark: SparkSession, data_dir: str, root: str | None = None, since: datetime = STREAMED_SINCE
+) -> DataFrame:
+    """Stream the workbooks ``since`` a time, then stage the older archive beside them in a batch.
+
+    The archive supersedes nothing that is newer, so the result is that of `stream_stage_workbooks`.
+    """
+    warehouse, is_recent = Warehouse(spark, root), F.col("modified_at") >= since
+    recent = stream_input(spark, data_dir, "workbooks").where(is_recent)
+    catch_up(workbooks.stage_workbooks(recent, warehouse))
+    archive = read_input(spark, data_dir, "workbooks").where(~is_recent)
+    return staged_files(stage_workbooks(warehouse, archive))
+
+
 def stream_upsert_specimens(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:

@@ -16,8 +16,9 @@ from leafledger.operators.merge import latest_per_key
 from leafledger.plans.cleaning.trees import clean_specimens
 from leafledger.plans.loading.taxa import tree_taxa
 from leafledger.plans.maintenance.edits import EDIT_ORDER, latest_edits
+from leafledger.sources.merges import fold_in
 from leafledger.sources.warehouse import Changes, Release, Warehouse
-from leafledger.streaming.sink import fold_in, publish_batches
+from leafledger.streaming.sink import publish_batches
 
 STAGED_SPECIMENS = "clean_specimens_as_staged"
 EDITED_SPECIMENS = "clean_specimens_as_edited"
@@ -32,7 +33,7 @@ def upsert_specimens(staged: DataFrame, edits: DataFrame, warehouse: Warehouse)
 
     The table is stored in two parts that are published together: the staged rows, written on the
     first start, and the latest version of each edited row. A batch never touches the former,
-    and of the latter it rewrites only the files that hold its positions.
+    and of the latter it rewrites only the buckets of its files.
     """
     if STAGED_SPECIMENS not in warehouse.current():
         warehouse.replace_table(STAGED_SPECIMENS, clean_specimens(staged))
@@ -42,7 +43,7 @@ def upsert_specimens(staged: DataFrame, edits: DataFrame, warehouse: Warehouse)
 
     def step(base: Release, batch: DataFrame) -> Changes:
         latest = partial(latest_per_key, key=POSITION, order=EDIT_ORDER)
-        return fold_in(base, EDITED_SPECIMENS, batch, POSITION, latest)
+        return fold_in(base, EDITED_SPECIMENS, batch, "source_file", latest)
 
     return publish_batches(edits, warehouse, "specimen-edits", step, condense)
 
@@ -73,8 +74,8 @@ def register_species(staged: DataFrame, warehouse: Warehouse) -> DataStreamWrite
         )
 
     def step(base: Release, seen: DataFrame) -> Changes:
-        batch = assign_fact_ids(base.get(SPECIES_REGISTRY), seen, SPECIES_KEY, SPECIES_KEY)
-        return fold_in(base, SPECIES_REGISTRY, batch.rows, ["id"], add_up)
+        batch = assign_fact_ids(base.tables.get(SPECIES_REGISTRY), seen, SPECIES_KEY, SPECIES_KEY)
+        return fold_in(base, SPECIES_REGISTRY, batch.rows, "coalesce(genus, epithet)", add_up)
 
     return publish_batches(staged, warehouse, "species", step, condense)
 
@@ -108,6 +109,6 @@ def count_daily_edits(edits: DataFrame, warehouse: Warehouse) -> DataStreamWrite
         return days.groupBy("edit_day").agg(*(F.sum(name).alias(name) for name in days.columns[1:]))
 
     def step(base: Release, days: DataFrame) -> Changes:
-        return fold_in(base, DAILY_EDITS, days, ["edit_day"], add_up)
+        return fold_in(base, DAILY_EDITS, days, "edit_day", add_up)
 
     return publish_batches(deliveries, warehouse, "daily-edits", step, condense)

@@ -269,6 +269,11 @@ def write_odd_tables(folder, seed=1):
             for n in range(210)
             for subtype in chance.sample(["bryophyte", "arboretum", "other"], pick([0, 1, 1, 1, 2]))
         ],
+        "resent_specimens": [
+            (file, sheet, row + 1, *cells)
+            for file, sheet, row, *cells in specimens[::2]
+            if file == specimens[0][0]
+        ],
         "gazetteer": GAZETTEER,
         "name_register": REGISTER,
     }

@@ -26,5 +26,5 @@ def test_each_rarer_spelling_is_compared_with_the_commonest(spark):
         species += [("Inga", str(n), None, usual, 2), ("Inga", str(n), None, rare, 1)]
     columns = "genus string, epithet string, infraspecific string, author string, n_rows bigint"
     found = classify_author_variants(frame(spark, columns, species))
-    variants = rows(found, "commonest_author", "author", "variant")
+    variants = rows(found, "commonest_author", "author", "variant_class")
     assert {(usual, rare): kind for usual, rare, kind in variants} == cases

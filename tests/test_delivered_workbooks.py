@@ -3,15 +3,19 @@
 import io
 import re
 import zipfile
+from bisect import bisect_right
+from collections import defaultdict
+from itertools import pairwise
 from xml.dom.minidom import parseString
 
 import pytest
 
 from leafledger.model.layouts import BED_INVENTORY, CORE_LAYOUTS
-from leafledger.model.store import staging_table
+from leafledger.model.store import CORE_TABLES, staging_table
 from leafledger.plans.loading import queries as loading
+from leafledger.plans.loading.integration import integrate_workbooks
 from leafledger.plans.staging import queries as staging
-from leafledger.sources.inputs import STAGED_INPUTS
+from leafledger.sources.inputs import STAGED_INPUTS, read_input
 from leafledger.sources.warehouse import Warehouse
 from leafledger.statements import statement
 from tests.support.tables import bag, deliver, read_records, rows, run_sql
@@ -129,3 +133,91 @@ def test_bed_sheets_load_like_the_rows_in_them(spark, medium_dir, books, tmp_pat
     inputs = as_inputs(tmp_path, {"bed_rows": staged_plainly(books, BED_INVENTORY)})
     expected = run_sql(inputs, statement("load_bed_inventory"))
     assert bag(loading.load_bed_workbooks(spark, medium_dir).toArrow()) == bag(expected)
+
+
+def test_a_census_of_the_beds_shares_the_older_taxonomy(spark, medium_dir, books, tmp_path):
+    inputs = as_inputs(tmp_path, {"bed_rows": staged_plainly(books, BED_INVENTORY)})
+    columns = ["id", "origin_file", "origin_row", "registration_number", "height_m"]
+    expected = run_sql(inputs, statement("load_bed_inventory")).select(columns)
+    found = loading.load_further_surveys(spark, medium_dir).toArrow()
+    assert bag(found.select(columns)) == bag(expected)
+
+    taxa = read_records(medium_dir, "stored_taxa")
+    epithets = {taxon["id"]: taxon["name"] for taxon in taxa if taxon["taxon_rank"] == "species"}
+    named = {tree["id_species"]: tree["epithet"] for tree in found.to_pylist() if tree["id_species"]}
+    shared, new = named.keys() & epithets.keys(), named.keys() - epithets.keys()
+    assert shared and all(named[n] == epithets[n] for n in shared)
+    assert sorted(new) == list(range(max(epithets) + 1, max(named) + 1))
+
+
+def loaded_plainly(runs):
+    """Load the inputs of several runs into dictionaries, and list the facts like `fact_overview`."""
+    ids, facts, items = defaultdict(dict), {}, defaultdict(set)
+
+    def id_of(table, *key):
+        return ids[table].setdefault(key, len(ids[table]) + 1)
+
+    def read(folder, name):
+        return run_sql(folder, statement(name)).to_pylist()
+
+    def origin(source, row):
+        return source, row["source_file"], row.get("source_sheet"), row["source_row"]
+
+    for folder in runs:
+        trees = ("citations", "specimens")
+        clean = {origin(s, row): row for s in trees for row in read(folder, f"clean_{s}")}
+        for row in sorted(read(folder, "taxon_mentions"), key=lambda row: row["mention_no"]):
+            for parent, rank in [(None, "phylum"), ("phylum", "family"), ("family", "genus")]:
+                if row[rank] is not None:
+                    id_of(rank, row.get(parent), row[rank])
+            place = origin(row["source"], row)
+            if row["species"] or row["source"] == "specimens":
+                table = "bibliographic_citation" if row["source"] == "citations" else "occurrence"
+                species = row["species"] and id_of("species", *row["species"])
+                facts[table, id_of(table, *place)] = place, species, clean.get(place, {}) | row
+                clean[place] = row
+        for item in read(folder, "bryophyte_items"):
+            if (place := origin("bryophytes", item)) in clean:
+                items[place, item["dimension"]].add(item["name"])
+
+    latest = {rank: {key[-1]: (n, key[0]) for key, n in ids[rank].items()} for rank in ids}
+    for key, (place, species, row) in sorted(facts.items()):
+        name, links = row["genus"], []
+        for rank in ("genus", "family", "phylum"):
+            link, name = latest[rank].get(name, (None, None))
+            links.append(link)
+        details = row["identification_qualifier"], *place[1:], row.get("quantity")
+        pairs = (len(items[place, dimension]) for dimension in ("substrate", "remark"))
+        whole = [int(cell) if isinstance(cell, float) else cell for cell in details]
+        yield *key, species, *links, *whole, row.get("registration_number"), *pairs
+
+
+def test_later_workbooks_keep_a_partitioned_store_current(
+    spark, medium_dir, books, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("leafledger.sources.warehouse.BUCKET_ROWS", 150)
+    # Some files come again with the content of another, so that rows change and disappear.
+    sound = [book for book in books if book["sheets"]]
+    resent = [
+        other | {"file_path": f"again/{book['file_path']}", "modified_at": loading.CUTS[-1]}
+        for kind in ("bryophyte", "arboretum")
+        for book, other in list(pairwise(b for b in sound if b["kind"] == kind))[::2]
+    ]
+    delivered, runs = books + resent, []
+    deliver(tmp_path, "workbooks", delivered)
+    deliver(tmp_path, "gazetteer", read_records(medium_dir, "gazetteer"))
+    for period in range(3):
+        own = [b for b in delivered if bisect_right(loading.CUTS, b["modified_at"]) == period]
+        staged = {STAGED_INPUTS[lay.source]: staged_plainly(own, lay) for lay in CORE_LAYOUTS}
+        runs.append(as_inputs(tmp_path / str(period), staged))
+
+    found = loading.integrate_later_workbooks(spark, str(tmp_path), str(tmp_path / "store"))
+    assert rows(found) == list(loaded_plainly(runs))
+    warehouse = Warehouse(spark, tmp_path / "store")
+    store = warehouse.current()
+    history = rows(store["load_history"].where("table_name = 'occurrence'"), "run_no", "n_rows")
+    assert len(history) == 3 and history[-1] == (3, store.n_rows("occurrence"))
+
+    gazetteer = read_input(spark, medium_dir, "gazetteer")
+    again = integrate_workbooks(warehouse, frame(spark, "workbooks", own), gazetteer)
+    assert not CORE_TABLES.keys() & again.changed_since(store)

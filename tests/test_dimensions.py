@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leafledger.model.columns import LONG, TEXT, schema
-from leafledger.model.store import REMARK, SPECIES, TAXONOMY
+from leafledger.model.store import REMARK, SPECIES, TABLES, TAXONOMY
 from leafledger.operators import dimensions, facts
 from leafledger.plans.loading.changes import dimension_table
 from leafledger.plans.loading.taxa import TAXON
@@ -28,7 +28,7 @@ SECOND = [
 def extend(spark, stored, taxa):
     batch = frame(spark, TAXA, [(n, *taxon) for n, taxon in enumerate(taxa)][::-1])
     registry = dimensions.get_or_create_dimensions(stored, batch, TAXONOMY, ["n"])
-    tables = {rank.table: dimension_table(registry, rank) for rank in TAXONOMY}
+    tables = {r.table: dimension_table(registry, r).select(TABLES[r.table].names) for r in TAXONOMY}
     return {name: frame(spark, df.schema, rows(df)) for name, df in tables.items()}
 
 
@@ -97,4 +97,11 @@ def test_facts_reuse_the_id_of_their_origin_and_rejects_use_none(spark):
     batch = facts.assign_fact_ids(stored, batch, origin, origin, F.expr("row <> 9"))
     assert rows(batch.rows, "row", "id") == [(2, 10), (3, 6), (9, None), (10, 11)]
     assert (batch.last_row_no, batch.n_known, batch.n_new) == (4, 1, 2)
-    assert rows(batch.after(7, 100).facts, "row_no", "id") == [(8, 110), (9, 6), (11, 111)]
+
+
+def test_sequences_of_ids_go_on_side_by_side(spark):
+    records = [(n, kind, 5 if n == 2 else None, n != 3) for n, kind in enumerate("abaaba")]
+    table = frame(spark, "n int, kind string, id bigint, is_fact boolean", records)
+    batch = facts.number_facts(table, ["n"], {"kind = 'a'": 100, "kind = 'b'": None}, [{"n": 2}])
+    expected = [101, 1, 5, None, 2, 102]
+    assert rows(batch.rows, "row_no", "id") == list(enumerate(expected, 1))

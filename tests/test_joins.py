@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from leafledger.operators.joins import count_salts, lookup, narrow
+from leafledger.operators.joins import count_salts, holding, lookup, narrow
 from tests.support.tables import frame, rows
 
 
@@ -50,3 +50,9 @@ def test_only_a_few_keys_narrow_a_table(spark):
     stored = spark.range(1_000)
     assert rows(narrow(stored, spark.range(2))) == [(0,), (1,)]
     assert narrow(stored, spark.range(500)) is stored
+
+
+@pytest.mark.parametrize("n_values", [0, 3, 1_500])
+def test_rows_are_kept_for_few_values_and_for_many(spark, n_values):
+    values = frame(spark, "id bigint", 2 * [(2 * n,) for n in range(n_values)] + [(None,)])
+    assert rows(holding(spark.range(4_000), values)) == [(2 * n,) for n in range(n_values)]

@@ -3,9 +3,10 @@
 from functools import partial
 
 import pytest
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 
-from leafledger.model.store import SPECIES_TABLES, TABLES, TAXONOMY
+from leafledger.model.store import SPECIES_TABLES, TAXONOMY
 from leafledger.operators.compare import count_differences
 from leafledger.operators.constraints import ConstraintViolation
 from leafledger.plans.cleaning.bryophytes import clean_bryophytes
@@ -68,16 +69,15 @@ def test_a_position_that_comes_twice_is_refused(warehouse):
     assert not warehouse.current().filled()
 
 
-def test_reloading_one_renamed_row_keeps_the_other_files(warehouse):
+def test_reloading_one_renamed_row_keeps_the_other_files(spark):
+    warehouse = Warehouse(spark, bucket_rows=0.01)
     for name in ("Inga", "Ficus", "Ceiba"):
         trees = [{"species_raw": f"{name} {epithet}"} for epithet in ("vera", "alba")]
         before = load_trees(warehouse, sheet(trees, name))
     renamed = {"family": "Moraceae", "species_raw": "Ficus nova"}
     after = load_trees(warehouse, sheet([renamed], "Ficus"))
-    written, _ = after.written_since(before)
     # The genus is now also under a family, so its two stored species link to the new entry.
-    counts = [("family", 1), ("genus", 1), ("occurrence", 1), ("species", 3)]
-    assert rows(written.load_counts()) == counts
+    assert after.written_since(before) == {"family": 1, "genus": 1, "occurrence": 2, "species": 3}
     assert [genus for _, genus in rows(after["species"], "id", "id_genus")] == [1, 1, 4, 4, 3, 3, 4]
     assert [n for _, n in rows(after["occurrence"], "id", "id_species")] == [1, 2, 7, 4, 5, 6]
 
@@ -114,7 +114,7 @@ def test_only_inherited_rows_may_break_keys(spark, warehouse):
     inherited = [(n, "species", 9, None, "vera") for n in (1, 2)]
     adopt_taxonomy(warehouse, taxonomy_tables(frame(spark, "stored_taxa", inherited)))
     assert load_trees(warehouse, sheet([{"species_raw": "Inga alba"}])).n_rows("species") == 3
-    third_alike = frame(spark, TABLES["species"], [(4, 9, None, "vera")])
+    third_alike = frame(spark, warehouse.current().tables["species"].schema, [(4, 9, None, "vera")])
     with pytest.raises(ConstraintViolation, match=r"species.id_genus \(1\), species_key \(1\)"):
         run_load(warehouse, lambda stored: Changes(append={"species": third_alike}))
 
@@ -148,6 +148,21 @@ def test_a_failing_source_leaves_the_earlier_ones_published(spark, warehouse):
     assert (store.n_rows("occurrence"), store.n_rows("bibliographic_citation")) == (1, 0)
 
 
+def test_a_failure_that_is_not_about_the_rows_is_not_tried_again(spark, warehouse, tmp_path, caplog):
+    frame(spark, "bed_rows", sheet([{"species_raw": "Inga"}])).write.parquet(f"{tmp_path}/beds")
+    clean = {
+        kinds.SPECIMENS: clean_specimens(frame(spark, "specimen_rows", sheet([{}]))),
+        kinds.BEDS: clean_bed_inventory(spark.read.parquet(f"{tmp_path}/beds")),
+    }
+    for file in tmp_path.glob("beds/*.parquet"):
+        file.write_bytes(b"made-up damage")
+    with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
+        load_records(warehouse, clean)
+    with pytest.raises(AnalysisException, match="height_m"):
+        load_records(warehouse, clean | {kinds.BEDS: clean[kinds.BEDS].drop("height_m")})
+    assert "one by one" not in caplog.text and not warehouse.current().filled()
+
+
 def test_a_source_that_breaks_a_key_holds_back_the_later_ones(spark, warehouse):
     trees = sheet([{"species_raw": "Inga vera"}])
     clean = {

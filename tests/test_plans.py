@@ -84,4 +84,4 @@ def test_a_whole_integration_takes_a_bounded_number_of_jobs(spark, odd_dir):
         all_queries()["integrate_sources"](spark, odd_dir).collect()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    assert len(context.statusTracker().getJobIdsForGroup("integration")) <= 76
+    assert len(context.statusTracker().getJobIdsForGroup("integration")) <= 45

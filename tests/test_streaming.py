@@ -143,7 +143,8 @@ def test_files_dropped_into_a_folder_are_staged(spark, tmp_path, warehouse):
     assert refused == [(f"file:{inbox}/failed upload.xlsx", "unreadable")]
 
 
-def test_the_batches_of_a_backlog_rewrite_only_what_they_touch(spark, tmp_path, warehouse):
+def test_the_batches_of_a_backlog_rewrite_only_what_they_touch(spark, tmp_path):
+    warehouse = Warehouse(spark, bucket_rows=1)
     lines = [{"species_raw": "Inga", "quantity": "2"}, {"quantity": "2"}]
     for arrived in [*(sheet(lines[:1], name) for name in "abc"), sheet(lines, "b")[1:]]:
         deliver(tmp_path, "citation_rows", arrived)
@@ -151,8 +152,8 @@ def test_the_batches_of_a_backlog_rewrite_only_what_they_touch(spark, tmp_path,
     catch_up(citations.track_control_sums(stream, warehouse))
     assert warehouse.current().number == 4
     for number in (2, 3, 4):
-        written, _ = warehouse.release(number).written_since(warehouse.release(number - 1))
-        assert written.n_rows(citations.CLOSING_TOTALS) == 1
+        written = warehouse.release(number).written_since(warehouse.release(number - 1))
+        assert written == {citations.CLOSING_TOTALS: 1}
     verdicts = rows(warehouse.current()[citations.CLOSING_TOTALS], "source_file", "verdict")
     assert verdicts == [("a", "no_total"), ("b", "match"), ("c", "no_total")]
 

@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
@@ -42,44 +40,62 @@ def test_a_table_can_be_replaced_from_itself_and_old_releases_stay(spark, wareho
     assert rows(warehouse.release(1)["a"]) == [(1,)]
 
 
-def test_appends_add_up_and_the_small_ones_are_merged(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("leafledger.sources.warehouse._MAX_FOLDERS", 4)
-    for values in ([0, 1, 2, 3], [4], [5], [6], [7]):
-        changes = Changes(append={"a": ids(spark, *values)})
-        release = warehouse.publish_changes(warehouse.current(), changes)
+def append(warehouse, df, key="id div 10"):
+    changes = Changes(append={"a": df}, partition_by={"a": key}, n_rows={"a": df.count()})
+    return warehouse.publish_changes(warehouse.current(), changes)
+
+
+def test_appends_add_up_and_a_crowded_bucket_becomes_one_folder(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("leafledger.sources.warehouse._MAX_FOLDERS", 3)
+    releases = [append(warehouse, ids(spark, *each)) for each in ([0, 1, 2, 3], [4], [5], [6], [7])]
+    release = releases[-1]
     assert (rows(release["a"]), release.n_rows("a")) == ([(n,) for n in range(8)], 8)
-    assert sorted(release.tables["a"].rows_by_folder.values()) == [1, 3, 4]
+    assert [len(each.folders("a")) for each in releases] == [1, 2, 3, 1, 2]
     with pytest.raises(ValueError, match="Cannot append"):
         warehouse.write(release, Changes(append={"a": frame(spark, "id string", [])}))
 
 
-def negate(warehouse, *values):
-    flipped = F.when(F.col("id").isin(*values), -F.col("id")).otherwise(F.col("id"))
-    revision = Revision(ids(warehouse.spark, *values), lambda df: df.withColumn("id", flipped))
-    return warehouse.publish_changes(warehouse.current(), Changes(revise={"a": revision}))
-
-
-def test_a_revision_rewrites_only_the_files_that_hold_its_keys(spark, warehouse):
-    before = warehouse.replace_tables({"a": spark.range(0, 100, 1, 10)})
+def test_a_revision_rewrites_only_the_buckets_of_its_keys(spark):
+    warehouse = Warehouse(spark, bucket_rows=0.01)
+    before = append(warehouse, spark.range(100), key="abs(id) div 10")
     for values, n_rewritten in [((5, 7), 10), ((15, 95, 500), 20), ((6,), 10), ((500,), 0)]:
-        after = negate(warehouse, *values)
-        written, kept = after.written_since(before)
-        assert (written.n_rows("a"), kept.n_rows("a")) == (n_rewritten, 100 - n_rewritten)
+        flipped = F.when(F.col("id").isin(*values), -F.col("id")).otherwise(F.col("id"))
+        revision = Revision(ids(spark, *values), lambda df, to=flipped: df.withColumn("id", to))
+        after = warehouse.publish_changes(before, Changes(revise={"a": revision}))
+        assert (after.written_since(before).get("a", 0), after.n_rows("a")) == (n_rewritten, 100)
+        assert len(after.folders("a") & before.folders("a")) == 10 - n_rewritten // 10
         before = after
     expected = sorted((-n if n in (5, 6, 7, 15, 95) else n,) for n in range(100))
     assert rows(warehouse.current()["a"]) == expected
     assert rows(warehouse.release(1)["a"]) == [(n,) for n in range(100)]
 
 
-def test_expired_files_are_those_that_only_older_releases_read(spark, warehouse):
-    def files(*releases):
-        return {Path(path).name for release in releases for path in release["a"].inputFiles()}
-
-    first, second = (warehouse.replace_tables({"a": spark.range(0, 9, 1, 3)}) for _ in range(2))
-    third = negate(warehouse, 4)
-    warehouse.write(third, Changes(replace={"a": ids(spark, 1)}))
-    for keep, expected in [(3, set()), (2, files(first)), (1, files(first, second) - files(third))]:
-        assert {Path(path).name for path, _ in rows(warehouse.expired_files(keep))} == expected
+def test_a_table_that_outgrows_its_buckets_is_partitioned_anew(spark):
+    warehouse = Warehouse(spark, bucket_rows=100)
+    steps = [(0, 100), (100, 200), (200, 300), (300, 400), (400, 3_000)]
+    tables = [append(warehouse, spark.range(*step)).tables["a"] for step in steps]
+    assert [table.n_buckets for table in tables] == [1, 1, 3, 3, 30]
+    table = Warehouse(spark, warehouse.root).current().tables["a"]
+    assert rows(table.rows) == [(n,) for n in range(3_000)] and table.highest_id == 2_999
+    near = rows(table.near(frame(spark, "id int", [(42,)])))
+    assert (42,) in near and len(near) < 300
+
+
+def test_small_tables_share_a_write_and_keep_their_own_columns(spark, warehouse):
+    tables = {
+        "a": frame(spark, "id bigint, name string, _hidden int", [(1, "x", 0), (2, None, 0)]),
+        "b": frame(spark, "height double, id bigint", [(1.5, 7)]),
+        "empty": ids(spark),
+        "clashing": frame(spark, "ID string", [("text",)]),
+    }
+    changes = Changes(replace=tables).in_one_write("small")
+    release = warehouse.publish_changes(warehouse.current(), changes)
+    assert {name: rows(df) for name, df in warehouse.current().items()} == {
+        name: rows(df.drop("_hidden")) for name, df in tables.items()
+    }
+    assert [release.tables[name].highest_id for name in tables] == [2, 7, None, None]
+    a, b, clashing = (min(release.folders(name)).split("/")[1] for name in ("a", "b", "clashing"))
+    assert a == b != clashing
 
 
 def test_the_slower_of_two_writers_is_refused(spark, warehouse):

@@ -168,7 +168,8 @@ def test_one_faulty_citation_sheet_refuses_all_three(spark, folder, tmp_path):
     ]
     release = Warehouse(spark, tmp_path).current()
     # The two unreadable files of other kinds are not even opened.
-    assert rows(release.load_counts()) == [("refused_workbooks", 6), ("staging_citations", 2)]
+    sizes = {"refused_workbooks": 6, "staging_citations": 2, "workbook_versions": len(WORKBOOKS)}
+    assert dict(rows(release.load_counts())) == sizes
     assert release["staging_citations"].first().loaded_at is not None
 
 
