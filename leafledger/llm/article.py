@@ -99,11 +99,11 @@ class Articles:
     def _in_holder(self, n_left: np.ndarray) -> np.ndarray:
         """Mark the headline and the element that holds the page's article, if any clearly does."""
         is_headline = self._blocks["is_headline"] & (n_left > 0)
-        conditions, choices = [], []
+        n_all, conditions, choices = self._total(n_left), [], []
         for mark, min_share in _ARTICLE_HOLDERS.items():
             inside = self._blocks[mark]
             is_titled = self._any(inside & is_headline)
-            is_full = self._total(n_left * (inside & ~is_headline)) > min_share * self._total(n_left)
+            is_full = self._total(n_left * (inside & ~is_headline)) > min_share * n_all
             conditions.append(is_full | (is_titled & (mark != "with_headline")))
             choices.append(inside | (is_headline & ~is_titled))
         return np.select(conditions, choices, default=True)

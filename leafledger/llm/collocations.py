@@ -1,4 +1,4 @@
-"""Phrases whose words belong together, counted exactly by prefix-free parsing (Boucher et al., 2019).
+"""Phrases whose words belong together, counted by prefix-free parsing (Boucher et al., 2019).
 
 A window one word shorter than the longest phrase slides over the text, and is a trigger wherever
 its hash is a multiple of some number. A chunk runs from one trigger through the next, so equal
@@ -66,7 +66,7 @@ def mine_collocations(
     top: int = 2_000,
     trigger_one_in: int = 16,
 ) -> DataFrame:
-    """Rank each language's ``top`` phrases of 2 to ``max_words`` words that come ``min_count`` times.
+    """Rank each language's ``top`` phrases of 2 to ``max_words`` words seen ``min_count`` times.
 
     A ``phrase`` occurs ``a`` times among the ``n`` words of its ``lang``. Cut in two parts that
     occur ``l`` and ``r`` times, it has the Dice coefficient 2a / (l + r). Its ``score`` is the

@@ -52,8 +52,8 @@ _DOUBTING_WORDS = {
 }
 # Words that add nothing to what a name says, as in ``related-posts`` or ``sidebar-left``.
 _PLAIN_WORDS = set(
-    "area article articles bar block bottom box buttons container entry icons inner left links list "
-    "media page panel post posts primary right secondary section site stories this top wrap "
+    "area article articles bar block bottom box buttons container entry icons inner left links "
+    "list media page panel post posts primary right secondary section site stories this top wrap "
     "wrapper".split()
 ).union(*_DOUBTING_WORDS.values())
 # Outside an article, these name the header of the site.
@@ -70,11 +70,11 @@ class Place(NamedTuple):
     """What the open elements say about their text.
 
     ``slot`` hashes their names and classes. ``flow`` leaves out plain paragraphs, headings and
-    lists, so it is the same throughout a running text. ``doubt`` grades how clearly the markup calls
-    the text a menu, header, footer, sidebar, form, notice, advert or comment, and ``doubted_by`` is
-    the slot of the innermost element that does. ``in_main`` holds inside a main or an article
-    element. ``is_paragraph`` marks the elements for running text, and ``is_prose`` the headline and
-    those of them that are ``in_main`` and have no class.
+    lists, so it is the same throughout a running text. ``doubt`` grades how clearly the markup
+    calls the text a menu, header, footer, sidebar, form, notice, advert or comment, and
+    ``doubted_by`` is the slot of the innermost element that does. ``in_main`` holds inside a main
+    or an article element. ``is_paragraph`` marks the elements for running text, and ``is_prose``
+    the headline and those of them that are ``in_main`` and have no class.
     """
 
     tag: str = ""

@@ -130,7 +130,7 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _beside_hubs(search: _Search) -> DataFrame:
-    """Give the entries of each shared, indexed shingle its hub ``y``, which has fewest rarer ones."""
+    """Give the entries of each shared, indexed shingle its hub ``y``, with fewest rarer ones."""
     can_link = (F.count("*") > 1) & F.bool_or(search.is_indexed("x"))
     hubs = search.postings.groupBy("shingle").agg(F.when(can_link, F.min("x")).alias("y"))
     return lookup(search.postings, hubs.dropna(subset="y"), ["shingle"], ["x"]).dropna(subset="y")
@@ -211,7 +211,7 @@ class _Search:
         return entries.select("shingle", F.struct("place", "size", "set_id", *parities).alias("x"))
 
     def is_indexed(self, entry: str) -> Column:
-        """Tell whether an entry is early enough in its set to link it with one that is no smaller."""
+        """Tell whether an entry is early enough to link its set with one that is no smaller."""
         above, below = self._threshold.as_integer_ratio()
         return F.expr(f"{entry}.place * {below + above} <= {entry}.size * {below - above}")
 

@@ -276,7 +276,7 @@ def _site_texts(stream: _Stream, min_repeat: int) -> pa.Array:
 
 
 class _Stream:
-    """The blocks of `_packed` pages that have text, as tokens. Block ``i`` begins at ``offsets[i]``.
+    """The blocks of `_packed` pages as tokens. Block ``i`` begins at ``offsets[i]``.
 
     A block is its slot, its words and an end mark. The last one of a page has a second end mark.
     """
@@ -294,7 +294,8 @@ class _Stream:
         self.offsets = offsets_of(sizes)
         self._page_bounds = self.offsets[self._page_offsets]
         self._is_word = np.ones(self.offsets[-1], bool)
-        for marks in (self.offsets[:-1], self.offsets[:-1] + self._n_words + 1, self.offsets[1:] - 1):
+        starts = self.offsets[:-1]
+        for marks in (starts, starts + self._n_words + 1, self._page_bounds[1:] - 1):
             self._is_word[marks] = False
 
         self._words = Pieces.of(pc.split_pattern(texts, " ").flatten(), offsets_of(self._n_words))
@@ -341,7 +342,7 @@ class _Stream:
     def slot_totals(self, counts: np.ndarray, min_repeat: int) -> pd.DataFrame:
         """Add up the repeated and the unique words of each slot and flow."""
         n_repeated = self._words_among(covered(counts > 1, self._lengths(min_repeat)))
-        blocks = pd.DataFrame({name: self.blocks[name].astype(np.int64) for name in ("slot", "flow")})
+        blocks = pd.DataFrame({n: self.blocks[n].astype(np.int64) for n in ("slot", "flow")})
         blocks = blocks.assign(n_repeated=n_repeated, n_unique=self._n_words - n_repeated)
         return blocks.groupby(["slot", "flow"], as_index=False).sum()
 

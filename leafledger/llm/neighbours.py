@@ -108,7 +108,8 @@ def measure_recall(index: DataFrame, queries: DataFrame, k: int, **options) -> f
     """
     true = search_index(index, queries, k, **(options | {"beam": None}))
     found = search_index(index, queries, k, **options).withColumn("hit", F.lit(1))
-    return true.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("hit"))).first()[0]
+    hits = true.join(found, ["query_id", "vec_id"], "left")
+    return hits.agg(F.avg(F.zeroifnull("hit"))).first()[0]
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:

@@ -5,8 +5,8 @@ each. Robust pruning then keeps a candidate only if no nearer neighbour that was
 much closer to it, which leaves edges in diverse directions. Every kept edge is offered backwards.
 
 Inner products are no distances, so the graph is built on the vectors inverted in the unit sphere,
-x / |x|², and then walked by inner product (Zhou et al., 2019). Inversion puts the long vectors, which
-most queries want, close together. For vectors of one length it changes nothing.
+x / |x|², and then walked by inner product (Zhou et al., 2019). Inversion puts the long vectors,
+which most queries want, close together. For vectors of one length it changes nothing.
 """
 
 from __future__ import annotations
@@ -64,7 +64,9 @@ def build_graph(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
     return edges[:, :degree]
 
 
-def search_graph(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def search_graph(
+    vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int
+) -> np.ndarray:
     """List for each query the ``beam`` nodes of largest inner product that it reaches."""
     points = _with_columns(_within_unit_ball(vectors), 1)
     return _beam_search(points, edges, _with_columns(-_directions(queries), 2)[:-1], beam)
@@ -96,7 +98,9 @@ def _with_columns(vectors: np.ndarray, *columns: np.ndarray | float) -> np.ndarr
     return np.pad(np.column_stack([vectors, *added]), ((0, 1), (0, 0))).astype(np.float32)
 
 
-def _beam_search(points: np.ndarray, edges: np.ndarray, probes: np.ndarray, beam: int) -> np.ndarray:
+def _beam_search(
+    points: np.ndarray, edges: np.ndarray, probes: np.ndarray, beam: int
+) -> np.ndarray:
     """List for each probe the ``beam`` points that it reaches and has the least product with.
 
     A probe expands the best node of its beam that it has not expanded yet, until there is none.

@@ -36,8 +36,8 @@ def plain_collocations(records, min_count, top):
     candidates = {key: a for key, a in f.items() if " " in key[1] and a >= min_count}
     scored = {}
     for (lang, phrase), a in candidates.items():
-        around = (n for (its, p), n in candidates.items() if its == lang and f" {phrase} " in f" {p} ")
-        if sum(100 * n >= 80 * a for n in around) == 1:
+        around = (key for key in candidates if key[0] == lang and f" {phrase} " in f" {key[1]} ")
+        if sum(100 * f[key] >= 80 * a for key in around) == 1:
             words = phrase.split(" ")
             parts = [(words[:k], words[k:]) for k in range(1, len(words))]
             cuts = [(f[lang, " ".join(head)], f[lang, " ".join(rest)]) for head, rest in parts]
@@ -52,13 +52,17 @@ def plain_collocations(records, min_count, top):
 
 def chatter(seed, n_texts):
     chance = random.Random(seed)
-    parts = ["New York", "new york city hall", "É É", "é", "a", "b", "😀 ￿", "\t", ". ", ",", "\r"]
+    parts = ["New York", "new york city hall", "É É", "é", "a", "b", "😀 \uffff"]
+    parts += ["\t", ". ", ",", "\r"]
     weights = [3, 9, 2, 2, 9, 9, 1, 2, 2, 1, 1]
-    texts = (" ".join(chance.choices(parts, weights, k=chance.randrange(60))) for _ in range(n_texts))
+    sizes = (chance.randrange(60) for _ in range(n_texts))
+    texts = (" ".join(chance.choices(parts, weights, k=size)) for size in sizes)
     return [(chance.choice(["en", "en", "", None, "und"]), text) for text in texts]
 
 
-@given(st.lists(st.text("abC .\t\né", max_size=60), max_size=4), st.integers(1, 4), st.integers(1, 5))
+@given(
+    st.lists(st.text("abC .\t\né", max_size=60), max_size=4), st.integers(1, 4), st.integers(1, 5)
+)
 def test_every_phrase_belongs_to_exactly_one_chunk(texts, window, trigger_one_in):
     chunks, overlaps = chunks_of(pa.array(texts, pa.string()), window, trigger_one_in)
     found = Counter()
@@ -77,7 +81,7 @@ def test_a_passage_gives_the_same_chunks_wherever_it_stands():
 
 
 @pytest.mark.parametrize(("trigger_one_in", "fan_out"), [(1, 8_192), (3, 2)])
-def test_counts_match_brute_force_in_any_number_of_hops(spark, monkeypatch, trigger_one_in, fan_out):
+def test_counts_match_brute_force_over_any_hops(spark, monkeypatch, trigger_one_in, fan_out):
     monkeypatch.setattr("leafledger.llm.tallies._MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(collocations, "_BUCKET_BYTES", 400_000)
     records = [*chatter(0, 200), *(("en", text) for text in ODD_TEXTS), ("en", "la " * 50_000)]
@@ -90,15 +94,17 @@ def test_a_task_writes_to_a_bounded_number_of_buckets():
 
 
 def test_ranks_match_brute_force(spark, like_a_cluster):
-    ties = 30 * [("tie", "z y, ￿ x, 😀 w")] + 24 * [("edge", "a b c")] + 6 * [("edge", "a b")]
+    ties = 30 * [("tie", "z y, \uffff x, 😀 w")] + 24 * [("edge", "a b c")] + 6 * [("edge", "a b")]
     records = chatter(1, 300) + ties
     docs = frame(spark, TEXTS, records).selectExpr("*", "1 AS phrase", "2 AS a", "3 AS sender")
-    assert rows(mine_collocations(docs, min_count=20, top=40)) == plain_collocations(records, 20, 40)
+    found = mine_collocations(docs, min_count=20, top=40)
+    assert rows(found) == plain_collocations(records, 20, 40)
 
 
 def test_scores_stay_exact_beyond_64_bits(spark):
     a, head, rest = 2**62 + 1, 2**63 - 1, 2**63 - 2
-    counts = frame(spark, "lang string, phrase string, f bigint", [("", "x", head), ("", "y", rest)])
+    parts = [("", "x", head), ("", "y", rest)]
+    counts = frame(spark, "lang string, phrase string, f bigint", parts)
     candidates = spark.sql(f"SELECT '' lang, 'x y' phrase, {a}L a, array('x', 'y') words")
     score = 2_000_000 * a // (head + rest)
     assert rows(collocations._weakest_cuts(candidates, counts), "score") == [(score,)]
@@ -112,5 +118,6 @@ def test_no_words_give_no_phrases(spark, records):
 def test_sample_documents_match_the_statement(spark, medium_dir):
     found = phrase_collocations(spark, medium_dir).toArrow()
     expected = run_sql(medium_dir, statement("phrase_collocations"))
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert len(found) > 100 and bag(found) == bag(expected)

@@ -94,7 +94,8 @@ def test_texts_that_share_a_template_meet_in_linear_work(spark, monkeypatch):
         n_meetings.append(0)
         # With six words of their own, no two texts link. Two with five do, and are indexed.
         own = [" ".join(f"t{n}x{k}" for k in range(5 + (n > 1))) for n in range(n_texts)]
-        found = jaccard_components(documents(spark, [f"{prose(0, 96)} {end}" for end in own]), 3, 0.9)
+        docs = documents(spark, [f"{prose(0, 96)} {end}" for end in own])
+        found = jaccard_components(docs, 3, 0.9)
         assert by_id(found, "component_id") == [0, 0, *range(2, n_texts)]
     assert n_meetings[1] < 2.1 * n_meetings[0] < 100_000
 

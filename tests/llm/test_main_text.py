@@ -84,7 +84,7 @@ def test_a_slot_that_mostly_repeats_keeps_its_unique_texts():
 
 
 def without_repeats(pages):
-    """Drop the words in eight-word passages that most pages have, and blocks that were mostly such."""
+    """Drop the eight-word passages that most pages have, and blocks that were mostly such."""
 
     def passages(words):
         return [tuple(words[at : at + 8]) for at in range(max(1, len(words) - 7))]

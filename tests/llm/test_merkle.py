@@ -65,7 +65,7 @@ def plain_proofs(docs):
 
 @pytest.mark.parametrize(("arity", "tier_levels"), [(3, 2), (2, 3), (3, 8)])
 def test_trees_of_every_shape_match_a_plain_version(spark, like_a_cluster, arity, tier_levels):
-    sizes = {None: 2, "": 1, "￿": 9, "😀": 10, "hot": 250}
+    sizes = {None: 2, "": 1, "\uffff": 9, "😀": 10, "hot": 250}
     sizes |= {f"s{n}": n for n in (1, 3, 4, 8, 26, 27, 28, 64, 81, 82)}
     leaves = [(s, 7 * n - 20, digest(f"{s}{n}")) for s, size in sizes.items() for n in range(size)]
     leaves += [leaves[-1], ("s3", None, digest("a")), ("s3", None, None), ("s4", 1, digest("b"))]
@@ -86,7 +86,7 @@ def test_a_lone_leaf_is_the_root_and_other_columns_pass_through(spark):
 
 
 def test_a_hot_source_is_spread_over_tasks(spark, like_a_cluster):
-    leaves = spark.range(3_000).selectExpr("'hot' source", "id doc_id", "sha2(string(id), 256) leaf")
+    leaves = spark.range(3_000).selectExpr("'hot' source", "id doc_id", "hex(id) leaf")
     tasks = build_manifest(leaves, tier_levels=4).selectExpr("spark_partition_id() AS task")
     assert max(n for _, n in rows(tasks.groupBy("task").count())) < 1_600
 

@@ -93,7 +93,8 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable |= {4: [1.0, 2.0, 3.0], 5: [1.0, 1.0, 1.0], 6: [7.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     records = [*usable.items(), *enumerate(unusable, 10), (None, [1.0, 1.0]), (3, [0.5, 9.0])]
-    table = frame(spark, VECTORS, records + records[:2]).selectExpr("*", "1 id", "2 shard", "3 tile")
+    table = frame(spark, VECTORS, records + records[:2])
+    table = table.selectExpr("*", "1 id", "2 shard", "3 tile")
     index = build_index(table)
     assert rows(search_index(index, table, 20)) == plain_nearest(usable, usable, 20)
     assert rows(search_index(index, table.limit(0), 20)) == []

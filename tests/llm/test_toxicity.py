@@ -68,11 +68,13 @@ def plain_mean(embeddings, text):
 
 
 def test_the_gradients_match_finite_differences():
-    chance, texts, wanted = np.random.default_rng(0), ["a blockhead a", "Été w1 a", ""], [1, 0, 0.5]
+    chance = np.random.default_rng(0)
+    texts, wanted = ["a blockhead a", "Été w1 a", ""], [1, 0, 0.5]
     model = ToxicityModel(*(chance.normal(size=shape) for shape in [(2**20, 3), (3, 2), 2]))
 
     def loss():
-        logits = np.array([plain_mean(model.embeddings, t) for t in texts]) @ model.weights + model.bias
+        means = np.array([plain_mean(model.embeddings, text) for text in texts])
+        logits = means @ model.weights + model.bias
         beliefs = np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
         return -sum((1 - y) * np.log(p[0]) + y * np.log(p[1]) for p, y in zip(beliefs, wanted))
 
