@@ -103,8 +103,9 @@ def _integrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         if lacking:
             raise SystemExit(f"Staging needs --workbooks of kind {', '.join(sorted(lacking))}.")
         folders = (read_workbook_folder(spark, folder, kind) for kind, folder in args.workbooks)
+        workbooks = stack(folders)
         try:
-            stage_workbooks(warehouse, stack(folders), layouts, strict=args.strict, fresh=args.fresh)
+            stage_workbooks(warehouse, workbooks, layouts, strict=args.strict, fresh=args.fresh)
         except BadWorkbook as refusal:
             raise SystemExit(str(refusal)) from refusal
     if "clean" in args.steps:

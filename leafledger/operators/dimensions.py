@@ -1,7 +1,7 @@
 """Dimensions with dense surrogate ids that follow source order and never change.
 
-A stored entry keeps its whole natural key, the names of its parents included, and lies in the bucket
-of its name. So a batch finds its entries, and the children of a parent, without reading the rest.
+A stored entry keeps its whole natural key, the names of its parents included, and lies in the
+bucket of its name. So a batch finds its entries, and a parent's children, without reading the rest.
 """
 
 from __future__ import annotations
@@ -154,7 +154,8 @@ def get_or_create_dimensions(
     if splits is None:
         splits = split_points(rows, order)
     places = [{FIRST_SEEN: split if len(order) > 1 else split[order[0]]} for split in splits]
-    return _extend(stored, _first_appearances(rows, dimensions, order, sums), dimensions, places, sums)
+    named = _first_appearances(rows, dimensions, order, sums)
+    return _extend(stored, named, dimensions, places, sums)
 
 
 def _extend(
@@ -270,9 +271,10 @@ def _matching_entries(
         return _stored_keys(near, dimension).withColumn(_DIMENSION, F.lit(i))
 
     def matched_by(dimension: Dimension) -> str:
-        return quoted(_DIMENSION, *(dimension.name_columns if dimension in parents else dimension.key))
+        columns = dimension.name_columns if dimension in parents else dimension.key
+        return quoted(_DIMENSION, *columns)
 
-    parts = in_parallel(named.sparkSession, (partial(candidates, *each) for each in present.items()))
+    parts = in_parallel(named.sparkSession, (partial(candidates, *it) for it in present.items()))
     hashes = " ".join(f"WHEN {i} THEN xxhash64({matched_by(dim)})" for i, dim in present.items())
     key_hash = F.expr(f"CASE {_DIMENSION} {hashes} END AS _key_hash")
     entries = stack([named.limit(0), *parts])
@@ -356,7 +358,8 @@ def growth(stored: StoredTables, registry: Registry) -> dict[Dimension, Growth]:
     def linked(entries: DataFrame, dimension: Dimension, to: Sequence[Dimension]) -> DataFrame:
         names = {f"_name_{n}": F.expr(_tagged_name(parent)) for n, parent in enumerate(to)}
         lookups = [Lookup(links.toDF(name, f"{name}_ids"), [name]) for name in names]
-        entries = resolve_foreign_keys(entries.withColumns(names), lookups, ["id"]) if to else entries
+        if lookups:
+            entries = resolve_foreign_keys(entries.withColumns(names), lookups, ["id"])
         for name, parent in zip(names, to, strict=True):
             before = parent.id_column if parent.id_column in entries.columns else "NULL"
             link = F.expr(f"coalesce({name}_ids.after, {before})")
@@ -384,11 +387,14 @@ def _tagged_name(dimension: Dimension) -> str:
 
 
 def _parent_ids(registry: Registry, parents: Sequence[Dimension]) -> tuple[DataFrame, list[str]]:
-    """List the highest ``ids`` of each name before and after a batch, and the tables where any moved.
+    """List each name's highest ``ids`` before and after a batch, and the tables where any moved.
 
     All parents share this one frame, so that one broadcast of it can serve every level.
     """
-    names = (registry[p].all.selectExpr("id", "is_new", f"{_tagged_name(p)} AS name") for p in parents)
+    names = (
+        registry[parent].all.selectExpr("id", "is_new", f"{_tagged_name(parent)} AS name")
+        for parent in parents
+    )
     highest = F.expr("struct(max(if(is_new, NULL, id)) AS before, max(id) AS after) AS ids")
     links = in_few_files(stack(names)).where("name IS NOT NULL").groupBy("name").agg(highest)
     if all(registry[parent].stored is None for parent in parents):
@@ -407,6 +413,7 @@ def _children(
         f"substr(name, {len(tag) + 1}) AS {quoted(dimension.stored_names[name])}"
     )
     if dimension.filed_under[0] == name:
+        # This name alone picks the bucket, so the other columns of the key may be null.
         rows = table.near(stack([names, table.read([])]))
     else:
         rows = table.rows

@@ -59,13 +59,14 @@ def heavy_hitters(rows: DataFrame, keys: Sequence[Sequence[str]], n_shares: int)
 def dominant_values(df: DataFrame, columns: Sequence[str], one_in: int) -> DataFrame:
     """List each ``column_name`` and ``value``, null too, that is on more than one row in so many.
 
-    ``n_rows`` and ``n_all_rows`` are exact: a second pass counts the values that the summaries name.
+    ``n_rows`` and ``n_all_rows`` are exact: a second pass counts just what the summaries name.
     """
     cells = df.selectExpr(*(f"string({quoted(name)}) AS {quoted(name)}" for name in columns))
     named = heavy_hitters(cells, [[quoted(name)] for name in columns], one_in).drop("count")
     values = cells.selectExpr(f"posexplode(array({quoted(*columns)})) AS (key_no, value)")
+    values = values.withColumn("hash", F.xxhash64("value"))
     # There are fewer than twice ``one_in`` candidates per column.
-    values = values.withColumn("hash", F.xxhash64("value")).join(F.broadcast(named), named.columns[:2])
+    values = values.join(F.broadcast(named), ["key_no", "hash"])
     counts = values.groupBy("key_no", "value", "total").count().where(f"count * {one_in} > total")
     return counts.withColumn("column_name", F.get(F.lit(list(columns)), "key_no")).selectExpr(
         "column_name", "value", "count AS n_rows", "total AS n_all_rows"

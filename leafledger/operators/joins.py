@@ -92,7 +92,7 @@ def resolve_foreign_keys(
 
     A table under the session's broadcast limit is left for Spark to broadcast. One that is drawn
     from more data than that is written out first, to learn its true size. The keys of all tables
-    that are too big are summed up in one pass. The rows of a key that holds more than a task's share
+    that are too big are summed up in one pass. The rows of a key with more than a task's share
     are dealt to several tasks by the ``identity`` columns, and only its table row is repeated.
     """
 

@@ -1,7 +1,7 @@
 """Parquet tables that are partitioned by a bucket of a key, so that a job needs only some folders.
 
 Every write makes a new folder, with Spark's usual ``_table=name/_bucket=n`` folders inside. A table
-is a list of those. Columns whose names start with ``_`` serve the loads and are hidden from readers.
+is a list of those. Columns whose names start with ``_`` serve loads and are hidden from readers.
 """
 
 from __future__ import annotations
@@ -53,8 +53,10 @@ class StoredTable:
 
     @property
     def bucket_of_row(self) -> str:
+        if self.n_buckets == 1:
+            return "0L"
         # As text, a key hashes alike whatever its type in a batch.
-        return f"pmod(xxhash64(string({self.key})), {self.n_buckets})" if self.n_buckets > 1 else "0L"
+        return f"pmod(xxhash64(string({self.key})), {self.n_buckets})"
 
     def read(self, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -71,7 +73,9 @@ class StoredTable:
 
     def near(self, keys: DataFrame) -> DataFrame:
         """Read only the buckets that some rows belong in. No other folder is even listed."""
-        return self.read(self.folders_in(self.buckets_of(keys))) if self.n_buckets > 1 else self.rows
+        if self.n_buckets == 1:
+            return self.rows
+        return self.read(self.folders_in(self.buckets_of(keys)))
 
     def take_out(self, buckets: Collection[int]) -> tuple[StoredTable, DataFrame]:
         """Return the table without some buckets, and their rows."""

@@ -176,7 +176,7 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dominant_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values that fill over a hundredth of a staged column: defaults, fillers, hot keys."""
+    """List the values that fill over a hundredth of a staged column: fillers and hot keys."""
     found = {
         source: dominant_values(rows, rows.drop(*POSITION[1:], "loaded_at").columns, one_in=100)
         for source, rows in read_staged(spark, data_dir).items()

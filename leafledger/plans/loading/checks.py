@@ -106,5 +106,6 @@ class _Check:
         table = self._draft.tables[name]
         parts = [table.read(folders)] if folders else []
         if name in self._inherited:
-            parts.append(table.read(self._new_folders(name)).where(f"id <= {self._inherited[name]}"))
+            is_inherited = f"id <= {self._inherited[name]}"
+            parts.append(table.read(self._new_folders(name)).where(is_inherited))
         return parts

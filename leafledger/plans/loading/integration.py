@@ -152,7 +152,9 @@ def _note_run(before: Release, after: Release) -> Changes:
     columns = schema(run_no=LONG, table_name=TEXT, n_rows=LONG, n_written=LONG)
     history = constant_frame(after.warehouse.spark, counts, columns)
     return Changes(
-        append={LOAD_HISTORY: history}, marks={_LAST_RUN: run_no}, partition_by={LOAD_HISTORY: "run_no"}
+        append={LOAD_HISTORY: history},
+        marks={_LAST_RUN: run_no},
+        partition_by={LOAD_HISTORY: "run_no"},
     )
 
 

@@ -117,7 +117,8 @@ def _with_origins(prepared: DataFrame, columns: Sequence[str]) -> DataFrame:
     origin = (f"{name} AS {renamed}" for name, renamed in _TO_ORIGIN.items())
     if "reject_reason" not in prepared.columns:
         return prepared.selectExpr(*origin, *columns, "true AS is_fact")
-    return prepared.selectExpr(*origin, *columns, "reject_reason", "isnull(reject_reason) AS is_fact")
+    verdict = "reject_reason", "isnull(reject_reason) AS is_fact"
+    return prepared.selectExpr(*origin, *columns, *verdict)
 
 
 def _identify_in_turn(stored: Release, sources: Mapping[RecordKind, DataFrame]) -> Batch:

@@ -98,7 +98,8 @@ def _follow(name: str, table: DataFrame, moves: DataFrame) -> Changes:
         return moved.withColumns(ids)
 
     if "origin_file" in table.columns:
-        touched = repointed(table.select("id", "id_species", "origin_file")).dropna(subset="kept_id")
+        links = table.select("id", "id_species", "origin_file")
+        touched = repointed(links).dropna(subset="kept_id")
         revision = Revision(touched, lambda stored: repointed(stored).select(*table.columns))
         return Changes(revise={name: revision})
     key = list(AREA.columns) if name == AREA.table else primary_key(name)

@@ -43,8 +43,8 @@ def author_variant_report(species: DataFrame) -> DataFrame:
 def classify_author_variants(species: DataFrame) -> DataFrame:
     """Say how each other spelling of a taxon's author differs from its commonest one.
 
-    The ``variant_class`` is 'punctuation' (spacing, punctuation or case only), 'incomplete' (one lacks
-    authors or initials of the other, or abbreviates it), 'typo' or, failing those, 'conflict'.
+    The ``variant_class`` is 'punctuation' (spacing, punctuation or case only), 'incomplete' (one
+    lacks authors or initials of the other, or abbreviates it), 'typo' or else 'conflict'.
     A father and his son conflict, and so do the same authors in another order.
     """
     spellings = materialize(species, "spellings")

@@ -64,7 +64,8 @@ def _unpack(
     workbooks: DataFrame, layouts: Sequence[Layout], superseded: DataFrame | None = None
 ) -> DataFrame:
     kinds = [layout.kind for layout in layouts]
-    return materialize(ingest_workbooks(workbooks, sheets_of(layouts), kinds, superseded), "workbooks")
+    pieces = ingest_workbooks(workbooks, sheets_of(layouts), kinds, superseded)
+    return materialize(pieces, "workbooks")
 
 
 def staging_changes(

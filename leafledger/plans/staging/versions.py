@@ -21,7 +21,7 @@ _SAME_VERSION = list(VERSION_ORDER)
 
 
 class Versions(NamedTuple):
-    """Some ``offered`` workbooks, the ``known`` ones of their base names, and which of both are old."""
+    """Some ``offered`` workbooks, the ``known`` ones of their base names, and which are old."""
 
     offered: DataFrame
     known: DataFrame

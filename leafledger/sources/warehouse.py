@@ -144,8 +144,9 @@ class Release(StoredTables):
 
     def written_since(self, earlier: Release) -> dict[str, int]:
         """Count by table the rows that were written after an earlier release, if any."""
-        counts = (Counter({n: t.n_written for n, t in r.tables.items()}) for r in (self, earlier))
-        return dict(next(counts) - next(counts))
+        before = Counter({name: table.n_written for name, table in earlier.tables.items()})
+        counts = {name: table.n_written - before[name] for name, table in self.tables.items()}
+        return {name: n_rows for name, n_rows in counts.items() if n_rows > 0}
 
     def without(self, names: Collection[str]) -> Release:
         tables = {name: table for name, table in self.tables.items() if name not in names}
@@ -259,7 +260,7 @@ class Warehouse:
     def create_missing(self, schemas: Mapping[str, StructType]) -> Release:
         """Declare the tables that do not exist yet, as empty ones. No table is dropped."""
         base = self.current()
-        missing = {name: self._table(columns) for name, columns in schemas.items() if name not in base}
+        missing = {name: self._table(schemas[name]) for name in schemas if name not in base}
         if not missing:
             return base
         return self.publish(Release(self, base.number + 1, base.tables | missing, base.marks))
@@ -277,7 +278,8 @@ class Warehouse:
         """Express any change as the part of a table that stays, and the rows to add to it."""
         table = base.tables.get(name, self._table(StructType()))
         if name in changes.replace:
-            table, rows = self._table(table.schema, n_written=table.n_written), changes.replace[name]
+            table = self._table(table.schema, n_written=table.n_written)
+            rows = changes.replace[name]
         elif name in changes.append:
             rows = changes.append[name]
         else:

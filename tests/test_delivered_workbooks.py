@@ -18,7 +18,7 @@ from leafledger.plans.staging import queries as staging
 from leafledger.sources.inputs import STAGED_INPUTS, read_input
 from leafledger.sources.warehouse import Warehouse
 from leafledger.statements import statement
-from tests.support.tables import bag, deliver, read_records, rows, run_sql
+from tests.support.tables import bag, deliver, frame, read_records, rows, run_sql
 
 
 def plain_reading(content):
@@ -144,14 +144,14 @@ def test_a_census_of_the_beds_shares_the_older_taxonomy(spark, medium_dir, books
 
     taxa = read_records(medium_dir, "stored_taxa")
     epithets = {taxon["id"]: taxon["name"] for taxon in taxa if taxon["taxon_rank"] == "species"}
-    named = {tree["id_species"]: tree["epithet"] for tree in found.to_pylist() if tree["id_species"]}
+    named = {row["id_species"]: row["epithet"] for row in found.to_pylist() if row["id_species"]}
     shared, new = named.keys() & epithets.keys(), named.keys() - epithets.keys()
     assert shared and all(named[n] == epithets[n] for n in shared)
     assert sorted(new) == list(range(max(epithets) + 1, max(named) + 1))
 
 
 def loaded_plainly(runs):
-    """Load the inputs of several runs into dictionaries, and list the facts like `fact_overview`."""
+    """Load the inputs of several runs into dictionaries, and list facts like `fact_overview`."""
     ids, facts, items = defaultdict(dict), {}, defaultdict(set)
 
     def id_of(table, *key):
@@ -186,7 +186,8 @@ def loaded_plainly(runs):
         for rank in ("genus", "family", "phylum"):
             link, name = latest[rank].get(name, (None, None))
             links.append(link)
-        details = row["identification_qualifier"], *place[1:], row.get("quantity")
+        basis = {"bryophytes": "PreservedSpecimen", "specimens": "LivingSpecimen"}.get(place[0])
+        details = basis, row["identification_qualifier"], *place[1:], row.get("quantity")
         pairs = (len(items[place, dimension]) for dimension in ("substrate", "remark"))
         whole = [int(cell) if isinstance(cell, float) else cell for cell in details]
         yield *key, species, *links, *whole, row.get("registration_number"), *pairs

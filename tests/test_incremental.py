@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from leafledger.model.columns import ORIGIN
+from leafledger.model.columns import LONG, ORIGIN, POSITION, TEXT, schema
 from leafledger.model.store import GENUS, SPECIES, TABLES, TAXONOMY, constraints_on
 from leafledger.operators.constraints import ConstraintViolation, enforce_constraints
 from leafledger.operators.dimensions import get_or_create_dimensions, growth
@@ -13,6 +13,7 @@ from leafledger.plans.cleaning.trees import clean_specimens
 from leafledger.plans.loading import kinds
 from leafledger.plans.loading.changes import run_load
 from leafledger.plans.loading.records import load_records
+from leafledger.plans.loading.taxa import TAXON
 from leafledger.plans.maintenance.queries import load_specimen_edits, reload_specimens
 from leafledger.runtime import in_parallel
 from leafledger.sources.merges import replace_groups, upsert_into
@@ -22,7 +23,9 @@ from tests.support.costs import costs
 from tests.support.tables import bag, frame, rows, run_sql
 
 SHEET_ROWS = 500
-TAXA = "n int, phylum string, family string, genus string, epithet string, infraspecific string, author string"
+TAXA = schema(n=LONG, **dict.fromkeys(TAXON, TEXT))
+# A stored species, and a new one that puts a stored genus under another family.
+MENTIONS = [(1, None, "Fabaceae", "Inga", "verb"), (2, None, "Other", "Ingb", "x")]
 
 
 def sheets(spark, first, last):
@@ -65,7 +68,7 @@ def big(stores):
 
 def test_reloading_one_file_reads_only_its_bucket(spark, big):
     table = big.tables["occurrence"]
-    origins = sheets(spark, 7, 7).select("source_file", "source_sheet", "source_row").toDF(*ORIGIN)
+    origins = sheets(spark, 7, 7).select(*POSITION).toDF(*ORIGIN)
     recalled = recall_ids(table, origins, ORIGIN)
     scanned = {path.rsplit("/", 2)[1] for path in recalled.inputFiles() if "=occurrence/" in path}
     assert table.n_buckets > 40 and len(scanned) == 1
@@ -76,7 +79,7 @@ def test_reloading_one_file_reads_only_its_bucket(spark, big):
 
 
 def test_a_batch_copies_only_its_own_entries_and_gets_the_ids_of_a_full_match(spark, big):
-    batch = frame(spark, TAXA, [(1, None, "Fabaceae", "Inga", "verb"), (2, None, "Other", "Ingb", "x")])
+    batch = frame(spark, TAXA, MENTIONS)
     matched = get_or_create_dimensions(big.filled(), batch, TAXONOMY, ["n"])
     whole = get_or_create_dimensions(dict(big.filled()), batch, TAXONOMY, ["n"])
     assert rows(matched[SPECIES].stored) == [(2, "Inga", None, "verb", None)]
@@ -94,7 +97,7 @@ def test_only_the_children_of_a_moved_name_are_relinked(spark, big, monkeypatch,
     sources = []
     settings("spark.sql.maxMetadataStringLength", "1000")
     monkeypatch.setattr(DataFrameWriter, "parquet", noting)
-    batch = frame(spark, TAXA, [(1, None, "Fabaceae", "Inga", "verb"), (2, None, "Other", "Ingb", "x")])
+    batch = frame(spark, TAXA, MENTIONS)
     grown = growth(big.filled(), get_or_create_dimensions(big.filled(), batch, TAXONOMY, ["n"]))
     moved = [(SHEET_ROWS + n + 1, big.n_rows("genus") + 1) for n in range(SHEET_ROWS)]
     assert rows(grown[SPECIES].relinked, "id", "id_genus") == moved
@@ -145,7 +148,7 @@ def test_a_faulty_row_is_refused_wherever_its_counterpart_lies(big, table, fault
 
 
 def test_editing_or_replacing_one_sheet_rewrites_one_bucket(spark):
-    warehouse, key = Warehouse(spark, bucket_rows=2_000), ["source_file", "source_sheet", "source_row"]
+    warehouse, key = Warehouse(spark, bucket_rows=2_000), POSITION
     staged, edit = sheets(spark, 0, 199), sheets(spark, 5, 5).where("source_row < 52")
 
     def publish(changes_of, *arguments):

@@ -148,7 +148,7 @@ def test_a_failing_source_leaves_the_earlier_ones_published(spark, warehouse):
     assert (store.n_rows("occurrence"), store.n_rows("bibliographic_citation")) == (1, 0)
 
 
-def test_a_failure_that_is_not_about_the_rows_is_not_tried_again(spark, warehouse, tmp_path, caplog):
+def test_a_failure_that_is_not_about_rows_is_not_retried(spark, warehouse, tmp_path, caplog):
     frame(spark, "bed_rows", sheet([{"species_raw": "Inga"}])).write.parquet(f"{tmp_path}/beds")
     clean = {
         kinds.SPECIMENS: clean_specimens(frame(spark, "specimen_rows", sheet([{}]))),

@@ -27,7 +27,8 @@ NAMES = [
 
 
 def load_trees(warehouse, names, file):
-    staged = frame(warehouse.spark, "specimen_rows", sheet([{"species_raw": n} for n in names], file))
+    typed = sheet([{"species_raw": name} for name in names], file)
+    staged = frame(warehouse.spark, "specimen_rows", typed)
     return load_records(warehouse, {kinds.SPECIMENS: clean_specimens(staged)})
 
 
