@@ -126,11 +126,12 @@ class _Shape(NamedTuple):
         tree, stop, level = label
         return tree, stop - (self.arity - 1 - place) * self.arity ** (level - 1), level - 1
 
-    def by_subtree(self, rows: DataFrame, top_level: int) -> DataFrame:
-        """Bring together what lies under one node of a level, and deal such nodes round-robin."""
-        n_tasks = task_count(rows)
-        subtree = f"pmod(hash(tree) + (stop - 1) div {self.arity**top_level}, {n_tasks})"
-        return rows.repartitionById(n_tasks, F.expr(subtree).cast("int"))
+
+def _by_subtree(rows: DataFrame, n_leaves: int) -> DataFrame:
+    """Bring together each subtree of so many leaves, and deal the subtrees round-robin."""
+    n_tasks = task_count(rows)
+    subtree = f"pmod(hash(tree) + (stop - 1) div {n_leaves}, {n_tasks})"
+    return rows.repartitionById(n_tasks, F.expr(subtree).cast("int"))
 
 
 class _Tier(NamedTuple):
@@ -145,11 +146,11 @@ def _ascend(inputs: DataFrame, shape: _Shape) -> list[_Tier]:
     """Hash a forest tier by tier, until every tree has its crown."""
     tiers = []
     for top_level in count(shape.tier_levels, shape.tier_levels):
-        queued = shape.by_subtree(inputs.drop("row"), top_level).sortWithinPartitions(*_LABEL)
+        queued = _by_subtree(inputs.drop("row"), shape.arity**top_level)
         sweep = partial(_sweep_up, shape=shape, top_level=top_level)
         goes_on = F.expr(f"level = {top_level} AND digest IS NOT NULL")
         nodes, seen = materialize_observed(
-            queued.mapInArrow(sweep, from_arrow_schema(_NODES)),
+            queued.sortWithinPartitions(*_LABEL).mapInArrow(sweep, from_arrow_schema(_NODES)),
             "nodes",
             F.bool_or(goes_on).alias("is_unfinished"),
         )
@@ -172,7 +173,8 @@ def _descend(tiers: list[_Tier], to_crowns: list[DataFrame], shape: _Shape) -> D
         rows = stack([nodes, inputs.drop("digest"), *messages])
         # A message has no children, which puts it just ahead of the node that it is for.
         order = *map(F.desc, _LABEL), F.isnotnull("children")
-        delivered = shape.by_subtree(rows, top_level).sortWithinPartitions(*order).mapInArrow(
+        queued = _by_subtree(rows, shape.arity**top_level)
+        delivered = queued.sortWithinPartitions(*order).mapInArrow(
             partial(_sweep_down, shape=shape),
             StructType([rows.schema["row"], *from_arrow_schema(_SUFFIX)]),
         )

@@ -8,6 +8,7 @@ from hashlib import sha256
 from zlib import crc32
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
@@ -58,7 +59,9 @@ def test_every_query_gives_a_row_for_each_row(spark, request, data):
 
 def test_every_task_loads_where_the_package_is_not_installed(spark, small_dir, monkeypatch):
     def noting(serializer, command, dumps=CloudPickleSerializer.dumps):
-        tasks.append(dumps(serializer, command))
+        # A large task is pickled whole, and then once more as the handle of its broadcast.
+        if not isinstance(command, Broadcast):
+            tasks.append(dumps(serializer, command))
         return dumps(serializer, command)
 
     tasks = []
