@@ -37,7 +37,9 @@ def clean_tree_census(staged: DataFrame) -> DataFrame:
     """Parse each tree's name, tag, height and trunk diameter. A size must be above zero."""
     sizes = {"height_m": "height", "diameter_cm": "diameter"}
     rows = resolve_registration_tags(_named_plants(staged, *sizes.values()))
-    rows = rows.withColumns({size: parse_measurement(cell) for size, cell in sizes.items()})
+    rows = rows.withColumns(
+        {size: parse_measurement(cell, words.MISTYPED_HEIGHTS) for size, cell in sizes.items()}
+    )
     rows = with_expressions(rows, **{size: f"if({size} > 0, {size}, NULL)" for size in sizes})
     doubts = [f"{cell} IS NOT NULL AND {size} IS NULL" for size, cell in sizes.items()]
     doubts.append("'unparseable' IN (parse_status, registration_status)")

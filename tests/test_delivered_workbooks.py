@@ -138,9 +138,10 @@ def test_bed_sheets_load_like_the_rows_in_them(spark, medium_dir, books, tmp_pat
 def test_a_census_of_the_beds_shares_the_older_taxonomy(spark, medium_dir, books, tmp_path):
     inputs = as_inputs(tmp_path, {"bed_rows": staged_plainly(books, BED_INVENTORY)})
     columns = ["id", "origin_file", "origin_row", "registration_number", "height_m"]
-    expected = run_sql(inputs, statement("load_bed_inventory")).select(columns)
+    positive = "SELECT * REPLACE (if(height_m > 0, height_m, NULL) AS height_m)"
+    expected = run_sql(inputs, f"{positive} FROM ({statement('load_bed_inventory')})")
     found = loading.load_further_surveys(spark, medium_dir).toArrow()
-    assert bag(found.select(columns)) == bag(expected)
+    assert bag(found.select(columns)) == bag(expected.select(columns))
 
     taxa = read_records(medium_dir, "stored_taxa")
     epithets = {taxon["id"]: taxon["name"] for taxon in taxa if taxon["taxon_rank"] == "species"}

@@ -163,11 +163,11 @@ def test_editing_or_replacing_one_sheet_rewrites_one_bucket(spark):
     assert cost.rows_written < 10_000 and cost.rows_read < 4 * cost.rows_written
     assert rows(store["rows"].groupBy("sector").count()) == [("Q1", 99_950), ("Q2", 50)]
 
-    resent = edit.unionByName(sheets(spark, 200, 209))
+    resent = edit.unionByName(sheets(spark, 200, 204))
     store, n_rewritten = publish(replace_groups, resent.select(*key[:2]).distinct(), resent)
     assert n_rewritten == 1
     assert rows(store["rows"].groupBy("sector").count()) == [("Q1", store.n_rows("rows"))]
-    assert store.n_rows("rows") == 209 * SHEET_ROWS + 50
+    assert store.n_rows("rows") == 204 * SHEET_ROWS + 50
 
 
 @pytest.mark.parametrize("query", [load_specimen_edits, reload_specimens])

@@ -64,10 +64,11 @@ def test_a_repair_moves_qualifiers_to_the_records_of_merged_species(spark, tmp_p
 def test_a_migration_that_repeats_new_rows_publishes_nothing(
     spark, odd_dir, warehouse, monkeypatch, job, table
 ):
-    def doubling(self, name, df, write=Warehouse._write_table):
-        return write(self, name, df.union(df) if name == table else df)
+    def doubling(self, base, changes, name, prepare=Warehouse._addition):
+        added = prepare(self, base, changes, name)
+        return added._replace(rows=added.rows.union(added.rows)) if name == table else added
 
-    monkeypatch.setattr(Warehouse, "_write_table", doubling)
+    monkeypatch.setattr(Warehouse, "_addition", doubling)
     with pytest.raises(ConstraintViolation, match=f"{table}_id"):
         job(spark, odd_dir, warehouse.root)
     assert not warehouse.current()
