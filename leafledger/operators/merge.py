@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from leafledger.frames import aggregate_sorted, quoted
+from leafledger.frames import aggregate_sorted, quoted, stack
 from leafledger.operators.cleanse import conform_to_schema
-from leafledger.operators.joins import narrow
+from leafledger.operators.joins import join_on, narrow
 from leafledger.runtime import materialize_observed
 
 
@@ -48,24 +49,39 @@ def duplicate_keys(df: DataFrame, key: Sequence[str], limit: int = 10) -> DataFr
 def upsert_by_key(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert new keys and, for stored ones, overwrite just the columns that the batch supplies.
 
-    A supplied null overwrites. The batch is cast strictly to the target's types, and is refused
-    if it repeats a key.
+    A supplied null overwrites, and in a key a null equals a null. See `checked_batch` for the
+    batches that are refused.
     """
-    updates = conform_to_schema(updates, target.schema)
-    repeated = duplicate_keys(updates, key).drop("n_rows").collect()
-    if repeated:
+    updates = checked_batch(updates, target.schema, key)
+    # Unlike a full outer join, this lets a small batch pass over the target without a shuffle.
+    return stack([update_by_key(target, updates, key), rows_with_new_keys(target, updates, key)])
+
+
+def checked_batch(updates: DataFrame, schema: StructType, key: Sequence[str]) -> DataFrame:
+    """Cast a batch strictly to a table's types, and refuse it if it repeats a key."""
+    updates = conform_to_schema(updates, schema)
+    if repeated := duplicate_keys(updates, key).drop("n_rows").collect():
         raise DuplicateKeyError(f"The batch repeats keys: {[tuple(row) for row in repeated]}")
+    return updates
+
 
-    supplied = [name for name in updates.columns if name not in key]
+def update_by_key(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Overwrite the columns that a checked batch supplies, in the rows whose key it has."""
     changes = updates.select(*key, _payload(updates, key).alias("_update"))
     values = {
         name: F.expr(f"if(_update IS NULL, {quoted(name)}, _update.{quoted(name)})")
-        for name in supplied
+        for name in updates.columns
+        if name not in key
     }
-    inserted = rows_with_new_keys(target, updates, key)
-    # Unlike a full outer join, this lets a small batch pass over the target without a shuffle.
-    stored = target.join(changes, list(key), "left").withColumns(values).select(*target.columns)
-    return stored.unionByName(inserted, allowMissingColumns=True)
+    return join_on(target, changes, key, "left").withColumns(values).select(*target.columns)
+
+
+def outdated_keys(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """List the keys of the rows in which `update_by_key` would change a cell."""
+    cells = _payload(updates, key)
+    stored = target.select(*key, cells.alias("_stored"))
+    both = join_on(stored, updates.select(*key, cells.alias("_update")), key, "inner")
+    return both.where("_stored <> _update").select(*key)
 
 
 def changed_rows(
@@ -91,10 +107,10 @@ def replace_by_key(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> Da
 
 
 def rows_with_new_keys(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key the target lacks."""
+    """Keep the rows whose key the target lacks. A null equals a null."""
     # Narrowing the target first spares a shuffle of all its keys when the batch is small.
-    taken = target.select(*key).join(rows.select(*key), list(key), "semi")
-    return rows.join(taken, list(key), "anti")
+    taken = join_on(target.select(*key), rows.select(*key), key, "semi")
+    return join_on(rows, taken, key, "anti")
 
 
 def insert_ignore(

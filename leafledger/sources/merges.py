@@ -6,15 +6,19 @@ A table that has no key yet is partitioned by the first key column.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.frames import quoted, stack
-from leafledger.operators.cleanse import conform_to_schema
 from leafledger.operators.joins import join_on, lookup
-from leafledger.operators.merge import upsert_by_key
+from leafledger.operators.merge import (
+    checked_batch,
+    outdated_keys,
+    rows_with_new_keys,
+    update_by_key,
+    upsert_by_key,
+)
 from leafledger.runtime import materialize
 from leafledger.sources.warehouse import Changes, Release, Revision
 
@@ -26,15 +30,22 @@ def upsert_into(
     key: Sequence[str],
     initial: DataFrame | None = None,
 ) -> Changes:
-    """Do `upsert_by_key` bucket by bucket. A table that is not there starts as ``initial``."""
+    """Do `upsert_by_key` bucket by bucket. A table that is not there starts as ``initial``.
+
+    A bucket is written again only if one of its cells changes. New keys are appended, and a batch
+    that is sent again writes nothing.
+    """
     changes = Changes(partition_by={name: quoted(key[0])})
-    upsert = partial(upsert_by_key, updates=updates, key=key)
-    if name in base:
-        keys = conform_to_schema(updates.select(*key), base.tables[name].schema)
-        changes.revise[name] = Revision(keys, upsert)
-    else:
-        changes.append[name] = upsert(updates.limit(0) if initial is None else initial)
-    return changes
+    if name not in base:
+        first = updates.limit(0) if initial is None else initial
+        return changes | Changes(append={name: upsert_by_key(first, updates, key)})
+    updates = checked_batch(updates, base.tables[name].schema, key)
+    near = base.tables[name].near(updates.select(*key))
+
+    def upsert(stored: DataFrame) -> DataFrame:
+        return stack([update_by_key(stored, updates, key), rows_with_new_keys(near, updates, key)])
+
+    return changes | Changes(revise={name: Revision(outdated_keys(near, updates, key), upsert)})
 
 
 def fold_in(

@@ -1,6 +1,9 @@
 import pytest
 
 from leafledger.operators import merge
+from leafledger.partitions import bucket_of_folder
+from leafledger.sources.merges import upsert_into
+from leafledger.sources.warehouse import Warehouse
 from tests.support.tables import frame, rows
 
 SCHEMA = "id bigint, name string, note string"
@@ -41,3 +44,38 @@ def test_stored_and_repeated_pairs_are_ignored(spark):
 def test_of_several_new_rows_the_first_is_inserted(spark, target):
     batch = frame(spark, SCHEMA, [(1, "x", "1"), (7, "late", "2"), (7, None, "1")])
     assert rows(merge.insert_ignore(target, batch, ["id"], ["note"])) == [(7, None, "1")]
+
+
+def test_a_null_in_a_key_matches_a_null(spark, target):
+    key, batch = ["id", "note"], frame(spark, SCHEMA, [(3, "C", None), (4, "d", None)])
+    once = merge.upsert_by_key(target, batch, key)
+    assert rows(once.where("note IS NULL")) == rows(batch)
+    assert rows(merge.upsert_by_key(once, batch, key)) == rows(once)
+    assert rows(merge.insert_ignore(target, batch, key), "id") == [(4,)]
+
+
+def test_a_key_is_outdated_only_if_a_supplied_cell_differs(spark, target):
+    batch = frame(spark, "note string, id bigint", [("kept", 1), (None, 2), (None, 3), ("x", 4)])
+    assert rows(merge.outdated_keys(target, batch, ["id"])) == [(2,)]
+    assert rows(merge.outdated_keys(target, batch.select("id"), ["id"])) == []
+
+
+def test_a_stored_table_is_rewritten_only_where_a_cell_changes(spark):
+    warehouse = Warehouse(spark, bucket_rows=50)
+    stored = spark.range(1_000).selectExpr("id", "'old' AS name", "'kept' AS note")
+
+    def upsert(batch):
+        before = warehouse.current()
+        changes = upsert_into(before, "rows", batch, ["id"], initial=stored)
+        after = warehouse.publish_changes(before, changes)
+        rewritten = set(map(bucket_of_folder, before.folders("rows") - after.folders("rows")))
+        return len(rewritten), after.written_since(before)
+
+    upsert(stored.limit(0))
+    assert len(warehouse.current().folders("rows")) >= 5
+    everything = spark.range(1_100).selectExpr("id", "if(id < 1000, 'old', 'new') AS name")
+    assert upsert(everything) == (0, {"rows": 100})
+    assert upsert(everything) == (0, {})
+    assert upsert(everything.selectExpr("id", "if(id = 7, NULL, name) AS name"))[0] == 1
+    names = warehouse.current()["rows"].groupBy("name", "note").count()
+    assert rows(names) == [(None, "kept", 1), ("new", None, 100), ("old", "kept", 999)]
