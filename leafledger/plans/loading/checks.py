@@ -3,7 +3,8 @@
 The release before the load obeyed its keys. So a written row can only repeat a key that is in its
 own bucket, an id above the highest one so far is new to all buckets, and a table with as many rows
 as its range of ids is long has every id in that range. Where none of that decides, the other
-table's key columns are searched, so the check is exact either way.
+table's key columns are searched, so the check is exact either way. The links of rows that were not
+written can only break if an id is gone, which shows in the buckets that were written again.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from collections.abc import Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from leafledger.frames import stack
+from leafledger.frames import stack, stack_tagged
 from leafledger.model.store import PARTITION_KEYS, partition_columns
 from leafledger.operators.constraints import Constraint, ForeignKey, UniqueKey, enforce_constraints
 from leafledger.partitions import bucket_of_folder
@@ -33,6 +35,7 @@ def check_load(base: Release, draft: Release, constraints: Sequence[Constraint])
     for key in constraints:
         if draft.folders(key.table) - base.folders(key.table):
             (check.add_unique if isinstance(key, UniqueKey) else check.add_link)(key)
+    check.add_links_to_lost_ids([key for key in constraints if isinstance(key, ForeignKey)])
     enforce_constraints(check.written, check.keys, check.settled)
 
 
@@ -55,7 +58,7 @@ class _Check:
     def add_unique(self, key: UniqueKey) -> None:
         self._add(key)
         name, table = key.table, self._draft.tables[key.table]
-        others = self._draft.folders(name) & self._base.folders(name)
+        others = self._kept_folders(name)
         touched = set(map(bucket_of_folder, self._new_folders(name)))
         beside = others.intersection(table.folders_in(touched))
         is_standard = name in PARTITION_KEYS and table.key == PARTITION_KEYS[name]
@@ -78,6 +81,37 @@ class _Check:
         parents = self._draft[key.parent]
         self._parents[key.name] = parents.where(parents[key.parent_column].between(*ends.first()))
 
+    def add_links_to_lost_ids(self, keys: Sequence[ForeignKey]) -> None:
+        """Check the links of untouched rows to any ids that rewritten buckets no longer have."""
+        at_risk = {
+            key: f"{key.parent}.{key.parent_column}"
+            for key in keys
+            if self._replaced_folders(key.parent) and self._kept_folders(key.table)
+        }
+        if not at_risk:
+            return
+        lost = {target: self._lost_ids(key) for key, target in at_risk.items()}
+        ends = stack_tagged(lost, "target").groupBy("target").agg(F.array(F.min("id"), F.max("id")))
+        ends = dict(ends.collect())
+        for key, target in at_risk.items():
+            if target in ends:
+                self._add_orphans(key, lost[target], *ends[target])
+
+    def _lost_ids(self, key: ForeignKey) -> DataFrame:
+        name = key.parent
+        before = self._base.tables[name].read(self._replaced_folders(name))
+        after = self._draft.tables[name].read(self._new_folders(name))
+        return before.join(after, key.parent_column, "anti").select(key.parent_column).toDF("id")
+
+    def _add_orphans(self, key: ForeignKey, lost: DataFrame, lowest: int, highest: int) -> None:
+        label, parents = f"{key.name}_orphaned", self._draft[key.parent]
+        rows = self._draft.tables[key.table].read(self._kept_folders(key.table))
+        links = rows.select(key.column).toDF("id").where(F.col("id").between(lowest, highest))
+        self.written[label] = links.distinct().join(lost, "id", "semi")
+        in_range = parents[key.parent_column].between(lowest, highest)
+        self._parents[f"{label}_by"] = parents.where(in_range)
+        self.keys.append(ForeignKey(label, label, "id", f"{label}_by", key.parent_column))
+
     def _has_all(self, name: str, lowest: int, highest: int) -> bool:
         table = self._draft.tables[name]
         first, last = table.id_ranges.get("id", (1, 0))
@@ -88,7 +122,7 @@ class _Check:
         """Require every written id up to the highest so far to come from a replaced folder."""
         before, label = self._base.tables[key.table], f"{key.name}_reused"
         self.written[label] = self.written[key.table].where(f"id <= {before.highest_id}")
-        self._parents[key.name] = before.read(set(before.folders) - self._draft.folders(key.table))
+        self._parents[key.name] = before.read(self._replaced_folders(key.table))
         self.keys.append(ForeignKey(label, label, "id", key.name))
 
     def _add(self, key: Constraint) -> None:
@@ -102,6 +136,12 @@ class _Check:
     def _new_folders(self, name: str) -> set[str]:
         return self._draft.folders(name) - self._base.folders(name)
 
+    def _kept_folders(self, name: str) -> set[str]:
+        return self._draft.folders(name) & self._base.folders(name)
+
+    def _replaced_folders(self, name: str) -> set[str]:
+        return self._base.folders(name) - self._draft.folders(name)
+
     def _taken(self, name: str, folders: Collection[str]) -> list[DataFrame]:
         table = self._draft.tables[name]
         parts = [table.read(folders)] if folders else []

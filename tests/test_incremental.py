@@ -12,12 +12,13 @@ from leafledger.operators.facts import recall_ids
 from leafledger.plans.cleaning.trees import clean_specimens
 from leafledger.plans.loading import kinds
 from leafledger.plans.loading.changes import run_load
+from leafledger.plans.loading.checks import check_load
 from leafledger.plans.loading.records import load_records
 from leafledger.plans.loading.taxa import TAXON
 from leafledger.plans.maintenance.queries import load_specimen_edits, reload_specimens
 from leafledger.runtime import in_parallel
 from leafledger.sources.merges import replace_groups, upsert_into
-from leafledger.sources.warehouse import Changes, Warehouse
+from leafledger.sources.warehouse import Changes, Revision, Warehouse
 from leafledger.statements import statement
 from tests.support.costs import costs
 from tests.support.tables import bag, frame, rows, run_sql
@@ -147,6 +148,33 @@ def test_a_faulty_row_is_refused_wherever_its_counterpart_lies(big, table, fault
     assert big.warehouse.current().number == big.number
 
 
+def without_row(store, table, row_id):
+    row = store.tables[table].rows.where(f"id = {row_id}")
+    return Changes(revise={table: Revision(row, lambda stored: stored.where(f"id <> {row_id}"))})
+
+
+@pytest.mark.parametrize(
+    ("table", "broken"),
+    [
+        ("species", "occurrence.id_species"),
+        ("genus", "species.id_genus"),
+        ("sector", "occurrence_arboretum.id_sector"),
+        ("occurrence", "occurrence_arboretum.id"),
+    ],
+)
+def test_a_load_that_loses_a_row_which_others_link_to_is_refused(big, table, broken):
+    with pytest.raises(ConstraintViolation, match=rf"constraints: {broken}_orphaned \(1\)$"):
+        run_load(big.warehouse, lambda stored: without_row(stored, table, 1))
+    assert big.warehouse.current().number == big.number
+
+
+def test_a_row_may_go_together_with_those_that_link_to_it(big):
+    changes = without_row(big, "occurrence", 1) | without_row(big, "occurrence_arboretum", 1)
+    draft = big.warehouse.write(big, changes)
+    check_load(big, draft, constraints_on(TABLES))
+    assert draft.n_rows("occurrence") == big.n_rows("occurrence") - 1
+
+
 def test_editing_or_replacing_one_sheet_rewrites_one_bucket(spark):
     warehouse, key = Warehouse(spark, bucket_rows=2_000), POSITION
     staged, edit = sheets(spark, 0, 199), sheets(spark, 5, 5).where("source_row < 52")
