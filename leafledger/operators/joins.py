@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.frames import quoted
+from leafledger.frames import quoted, stack
 from leafledger.operators.frequent import MAX_SHARES, heavy_hitters
 from leafledger.runtime import (
     broadcast_limit,
@@ -150,14 +150,24 @@ def _salted_join(
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """Join on a key that may repeat on both sides.
 
-    The left rows of a big key are cut into tiles, which go to different tasks with a copy each of
-    the right rows.
+    Both sides of a big key are cut into pieces, and each pair of pieces is a tile that goes to a
+    task of its own. So a tile stays small whichever side is big, and no pair meets twice.
     """
-    tiles = left.groupBy(*key).agg(F.expr(f"int(ceil(count(1) / {_TILE_ROWS})) AS _n_tiles"))
-    big = tiles.where("_n_tiles > 1")
-    own_tile = F.expr(f"pmod(hash({quoted(*left.columns)}), coalesce(_n_tiles, 1))")
-    every_tile = F.expr("explode(sequence(0, coalesce(_n_tiles, 1) - 1))")
-    left = lookup(left, big, key, left.columns).withColumn("_tile", own_tile).drop("_n_tiles")
-    right = lookup(right, big, key, right.columns).withColumn("_tile", every_tile).drop("_n_tiles")
-    tile = [*key, "_tile"]
-    return deal(left, tile).join(right, tile).drop("_tile")
+    sides = {"_left": left, "_right": right}
+    marks = stack(rows.selectExpr(*map(quoted, key), f"1 AS {s}") for s, rows in sides.items())
+    n_pieces = (F.expr(f"int(ceil(count({s}) / {_TILE_ROWS})) AS _n{s}") for s in sides)
+    big = marks.groupBy(*key).agg(*n_pieces).where("_n_left > 1 OR _n_right > 1")
+    big = Lookup(materialize(big, "tiles"), key, stored=True)
+
+    def in_tiles(own: str, other: str) -> DataFrame:
+        columns = sides[own].columns
+        rows = resolve_foreign_keys(sides[own], [big], columns).fillna(1, ["_n_left", "_n_right"])
+        return rows.where(f"_n{other} > 0").selectExpr(
+            *map(quoted, columns),
+            f"pmod(hash({quoted(*columns)}), _n{own}) AS {own}",
+            f"explode(sequence(0, _n{other} - 1)) AS {other}",
+        )
+
+    tile = [*key, *sides]
+    met = deal(in_tiles("_left", "_right"), tile).join(in_tiles("_right", "_left"), tile)
+    return met.drop(*sides)

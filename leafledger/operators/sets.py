@@ -111,7 +111,7 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
 def _expand_stand_ins(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     for side in "ab":
         copies = sets.selectExpr(f"stand_in AS {side}", f"name AS name_{side}")
-        pairs = tiled_join(copies, pairs, [side])
+        pairs = tiled_join(copies, materialize(pairs, "pairs"), [side])
     return pairs.where("a <> b OR name_a < name_b").selectExpr(
         "least(name_a, name_b) AS a", "greatest(name_a, name_b) AS b", "n_shared", "similarity"
     )

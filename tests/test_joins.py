@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from leafledger.operators.joins import count_salts, holding, lookup, narrow
+from leafledger.operators.joins import count_salts, holding, lookup, narrow, tiled_join
 from tests.support.tables import frame, rows
 
 
@@ -56,3 +56,24 @@ def test_only_a_few_keys_narrow_a_table(spark):
 def test_rows_are_kept_for_few_values_and_for_many(spark, n_values):
     values = frame(spark, "id bigint", 2 * [(2 * n,) for n in range(n_values)] + [(None,)])
     assert rows(holding(spark.range(4_000), values)) == [(2 * n,) for n in range(n_values)]
+
+
+def keyed(spark, column, sizes):
+    records = [(key, n) for key, size in sizes.items() for n in range(size)]
+    return frame(spark, f"key string, {column} int", records)
+
+
+def test_tiles_give_every_pair_once(spark):
+    left = keyed(spark, "a", {"both": 230, "left": 450, "right": 2, "lone": 300, None: 150})
+    right = keyed(spark, "b", {"both": 120, "left": 1, "right": 450, "other": 300, None: 150})
+    assert rows(tiled_join(left, right, ["key"])) == rows(left.join(right, "key"))
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize(("n_left", "n_right"), [(2, 20_000), (20_000, 2)])
+def test_tiles_spread_a_key_whichever_side_is_big(spark, n_left, n_right):
+    left, right = keyed(spark, "a", {"hot": n_left}), keyed(spark, "b", {"hot": n_right})
+    found = tiled_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count()
+    sizes = [n for _, n in rows(found)]
+    assert sum(sizes) == 40_000
+    assert max(sizes) < 2 * 40_000 / spark.sparkContext.defaultParallelism
