@@ -17,6 +17,7 @@ from leafledger.model.layouts import LAYOUTS, Layout
 from leafledger.operators.ordered import sort_source_order
 from leafledger.plans.audits.stored import audit_store
 from leafledger.plans.loading import integration
+from leafledger.plans.maintenance.change_log import change_log
 from leafledger.plans.staging.jobs import BadWorkbook, stage_workbooks
 from leafledger.runtime import build_session, scratch_scope
 from leafledger.sources.exports import write_delimited
@@ -76,6 +77,8 @@ def _parser() -> argparse.ArgumentParser:
     table = command("table", _table, "read a stored table, or list them all")
     table.add_argument("name", nargs="?")
     command("folders", _folders, "list the folders that the current release reads")
+    changes = command("changes", _changes, "list the cells that changed since an earlier release")
+    changes.add_argument("--since", type=int, help="its number; by default the last but one")
 
     job = command("run", _run, "run one job on a folder of input tables")
     job.add_argument("job", choices=all_queries(), metavar="JOB")
@@ -137,6 +140,15 @@ def _folders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return constant_frame(spark, folders, schema(table_name=TEXT, folder=TEXT))
 
 
+def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.warehouse)
+    current = warehouse.current()
+    since = max(0, current.number - 1) if args.since is None else args.since
+    if not 0 <= since <= current.number:
+        raise SystemExit(f"The releases are numbered from 0 to {current.number}.")
+    return change_log(warehouse.release(since), current)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = all_queries()[args.job]
     writes = "root" in inspect.signature(query).parameters

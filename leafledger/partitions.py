@@ -64,6 +64,11 @@ class StoredTable:
         paths = (literal_path(f"{self.root}/{folder}") for folder in folders)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def shown(self, rows: DataFrame) -> DataFrame:
+        """Leave out of some of the table's rows the columns that are hidden from readers."""
+        hidden = [column for column in self.schema.names if column.startswith("_")]
+        return rows.drop(*hidden) if hidden else rows
+
     def buckets_of(self, keys: DataFrame) -> set[int]:
         """Find the buckets that some rows belong in. They need only the columns of the key."""
         return {bucket for (bucket,) in keys.selectExpr(self.bucket_of_row).distinct().collect()}
@@ -109,9 +114,7 @@ class StoredTables(Mapping[str, DataFrame]):
         self.tables = dict(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self.tables[name]
-        hidden = [column for column in table.schema.names if column.startswith("_")]
-        return table.rows.drop(*hidden) if hidden else table.rows
+        return self.tables[name].shown(self.tables[name].rows)
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables

@@ -46,14 +46,12 @@ def clean_sources(warehouse: Warehouse, staged: Tables, beside: Tables | None =
     Each gets a ``cleaned_at`` time. Citations also replace the report of control sums. Any tables
     ``beside`` are replaced in the same release.
     """
-    changes = Changes(dict(beside or {}), marks={awaiting_load(source): True for source in staged})
-    plans = [partial(_clean_tables, source, rows) for source, rows in staged.items()]
-    for tables in in_parallel(warehouse.spark, plans):
-        changes.replace.update(tables)
-    return warehouse.publish_changes(warehouse.current(), changes)
+    jobs = [partial(_cleaned, source, rows) for source, rows in staged.items()]
+    jobs.append(partial(Changes, replace=dict(beside or {})))
+    return warehouse.publish(warehouse.write_side_by_side(warehouse.current(), jobs))
 
 
-def _clean_tables(source: str, staged: DataFrame) -> dict[str, DataFrame]:
+def _cleaned(source: str, staged: DataFrame) -> Changes:
     tables = {}
     if source == CITATIONS.source:
         added_up = citations.add_up_sheets(staged, keep=True)
@@ -61,4 +59,5 @@ def _clean_tables(source: str, staged: DataFrame) -> dict[str, DataFrame]:
         clean = citations.clean_citations(staged, added_up)
     else:
         clean = _CLEANERS[source](with_mapped_columns(source, staged))
-    return tables | {clean_table(source): clean.withColumn("cleaned_at", F.current_timestamp())}
+    tables[clean_table(source)] = clean.withColumn("cleaned_at", F.current_timestamp())
+    return Changes(replace=tables, marks={awaiting_load(source): True})

@@ -1,22 +1,7 @@
 -- The trees of a store that took the specimens and then their latest edits.
--- needs: latest_edits, name_parts, tag_parts
-WITH typed AS (
-    SELECT 1 AS load_no, $position, family, species_raw, registration_number, sector
-    FROM specimen_rows
-    UNION ALL
-    SELECT 2, $position, family, species_raw, registration_number, sector FROM latest_edits
-), mentions AS (
-    SELECT $position, genus, identification_qualifier, tag,
-           row_number() OVER (ORDER BY load_no, $position) AS mention_no,
-           nullif(nullif(regexp_replace(family, $padding), ''), '-') AS family,
-           regexp_replace(nullif(regexp_replace(sector, $padding), ''), '^([0-9]+)\.0\z', '\1') AS sector,
-           if(parse_status = 'morphospecies',
-              format('{} [{}/{}#{}]', clean_epithet, $position), clean_epithet) AS own_epithet,
-           if(coalesce(genus, own_epithet) IS NULL, NULL,
-              [genus, own_epithet, infraspecific, author]) AS species
-    FROM typed t
-    JOIN name_parts n ON t.species_raw IS NOT DISTINCT FROM n.species_raw
-    JOIN tag_parts ON t.registration_number IS NOT DISTINCT FROM typed_tag
+-- needs: edit_mentions
+WITH mentions AS (
+    FROM edit_mentions
 ), families AS (
     SELECT family, row_number() OVER (ORDER BY min(mention_no)) AS id_family
     FROM mentions WHERE family IS NOT NULL GROUP BY family

@@ -20,6 +20,7 @@ from leafledger.plans.loading.changes import publish_load
 from leafledger.plans.loading.integration import integrate_folder
 from leafledger.plans.loading.records import load_records
 from leafledger.plans.maintenance import edits, migration, realign, repair, unify
+from leafledger.plans.maintenance.change_log import change_log
 from leafledger.runtime import materialize, scratch_folder
 from leafledger.sources.exports import write_delimited
 from leafledger.sources.inputs import read_input, read_inputs
@@ -76,19 +77,31 @@ def replace_resent_sheets(spark: SparkSession, data_dir: str, root: str | None =
     return warehouse.publish_changes(base, changes)[_SPECIMENS].drop("loaded_at")
 
 
-def load_specimen_edits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load the specimens and then their latest edits, and show every tree with all its ids."""
+def _before_and_after_edits(
+    spark: SparkSession, data_dir: str, root: str | None
+) -> tuple[Release, Release]:
     staged, feed = _rows_and_edits(spark, data_dir)
     warehouse = Warehouse(spark, root)
-    if not warehouse.current().n_rows("occurrence"):
-        load_records(warehouse, {kinds.SPECIMENS: clean_specimens(staged)})
+    before = warehouse.current()
+    if not before.n_rows("occurrence"):
+        before = load_records(warehouse, {kinds.SPECIMENS: clean_specimens(staged)})
     edited = edits.edit_batch(feed, SPECIMENS.cells)
-    store = load_records(warehouse, {kinds.SPECIMENS: clean_specimens(edited)})
+    return before, load_records(warehouse, {kinds.SPECIMENS: clean_specimens(edited)})
+
+
+def load_specimen_edits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the specimens and then their latest edits, and show every tree with all its ids."""
+    _, store = _before_and_after_edits(spark, data_dir, root)
     trees = views.classified_facts(store).where("fact_table = 'occurrence'")
     details = store["occurrence_arboretum"].select("id", "id_sector", "registration_number")
     return trees.drop("fact_table", "id_phylum", "basis_of_record").join(details, "id")
 
 
+def edit_change_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the specimens and then their latest edits, and list every cell that those changed."""
+    return change_log(*_before_and_after_edits(spark, data_dir, root))
+
+
 def duplicate_edit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the first ten positions for which the edit feed holds several rows."""
     return edits.duplicate_edit_keys(read_input(spark, data_dir, "specimen_edits"))

@@ -13,7 +13,7 @@ import logging
 import math
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any, NamedTuple
@@ -183,12 +183,14 @@ class Warehouse:
         _, pattern = hadoop_path(self.spark, f"{literal_path(self.root)}/releases/*.json")
         found = self._files.globStatus(pattern)
         if not found:
-            return Release(self, 0, {}, {})
+            return self.release(0)
         # Matches come sorted by name, and the names are zero-padded numbers.
         return self.release(int(found[len(found) - 1].getPath().getName().removesuffix(".json")))
 
     def release(self, number: int) -> Release:
-        """Return a published release by its number, counted from 1."""
+        """Return a published release by its number. Number 0 is the empty start."""
+        if number == 0:
+            return Release(self, 0, {}, {})
         stream = self._files.open(self._release_file(number))
         try:
             listing = json.loads(bytes(stream.readAllBytes()))
@@ -215,6 +217,19 @@ class Warehouse:
             log.info("Wrote %d rows to %s", n_rows, name)
         return draft
 
+    def write_side_by_side(self, base: Release, jobs: Iterable[Callable[[], Changes]]) -> Release:
+        """Do `write` for jobs that change different tables, each as soon as it is worked out."""
+
+        def run(job: Callable[[], Changes]) -> tuple[Changes, Release]:
+            changes = job()
+            return changes, self.write(base, changes)
+
+        draft = self.write(base, Changes())
+        for changes, written in in_parallel(self.spark, (partial(run, job) for job in jobs)):
+            draft.tables |= {name: written.tables[name] for name in changes.tables}
+            draft.marks |= changes.marks
+        return draft
+
     def publish(self, draft: Release) -> Release:
         """Show a draft to readers, unless another run has published since it was begun.
 
