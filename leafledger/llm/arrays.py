@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 ASCII_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -96,6 +97,35 @@ def inflate(data: bytes) -> bytes:
     return pa.decompress(data[_SIZE_BYTES:], size, "zstd", asbytes=True)
 
 
+def pack_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Write each row of non-negative numbers as one binary, in LEB128: seven bits to a byte."""
+    sizes = np.ones(len(numbers), np.uint8)
+    for n_bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        sizes += numbers >= 1 << n_bits
+    places = offsets_of(sizes)
+    data, bounds, places = np.empty(places[-1], np.uint8), places[offsets], places[:-1]
+    while len(places):
+        goes_on = numbers > 127
+        data[places] = numbers.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        longer = np.flatnonzero(goes_on)
+        places, numbers = places[longer] + 1, numbers[longer] >> 7
+    return binary_array(data, bounds)
+
+
+def unpack_numbers(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the numbers and offsets that `pack_numbers` was given."""
+    data, bounds = flat_bytes(packed)
+    data = np.frombuffer(data, np.uint8)
+    ends, continues = np.flatnonzero(data < 128), np.roll(data > 127, 1)
+    numbers, longer = data[ends].astype(np.int64), np.flatnonzero(continues[ends])
+    places = ends[longer] - 1
+    while len(longer):
+        numbers[longer] = numbers[longer] << 7 | data[places] & 127
+        goes_on = np.flatnonzero(continues[places])
+        longer, places = longer[goes_on], places[goes_on] - 1
+    return numbers, np.searchsorted(ends, bounds)
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
@@ -116,6 +146,10 @@ class Pieces(NamedTuple):
         """Return the distinct pieces as Python objects."""
         return self.distinct.to_numpy(zero_copy_only=False)
 
+    def hashes(self) -> np.ndarray:
+        """Return an unsigned 64-bit hash for each piece of each text."""
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.spellings()), np.uint64)[self.codes]
+
 
 def split_words(texts: pa.Array, separators: bytes) -> Pieces:
     """Lower-case A to Z and cut UTF-8 texts at runs of the given ASCII characters."""

@@ -6,6 +6,10 @@ passages give equal chunks wherever they stand, and every phrase lies whole in o
 distinct chunks and their frequencies in the parse are the dictionary. Phrases are counted there,
 once per distinct chunk and weighted by its frequency. One that starts in the window that two chunks
 share belongs to the later chunk.
+
+Nearly all phrases are rare, so the dictionary is read twice. Phrases are first counted by short
+hashes, whose totals are never too low. Only those that may be frequent are then spelt out and
+counted as text, so a collision costs a little work and changes no count.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from leafledger.frames import as_column, with_expressions
 from leafledger.llm.arrays import (
+    Pieces,
     binary_array,
     bounded_slices,
     flat_bytes,
@@ -35,10 +42,11 @@ from leafledger.llm.arrays import (
     split_words,
 )
 from leafledger.llm.columns import limit_batches, text_or_empty, utf8
+from leafledger.llm.hash_counts import BLOCK, HashCounter
 from leafledger.llm.tallies import PACKED, Route, Tally
 from leafledger.operators.joins import Lookup, resolve_foreign_keys
 from leafledger.operators.ordered import number_rows
-from leafledger.runtime import MAX_TASKS, materialize
+from leafledger.runtime import materialize
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -49,10 +57,14 @@ _BLANKS = b" \t"
 _DICTIONARY = pa.schema(
     {"lang": pa.string(), "chunk": pa.binary(), "n_shared": pa.int64(), "frequency": pa.int64()}
 )
-# Bytes of text that are handled at once, that fill a bucket of phrases, and that fill a task.
+# Bytes of text that are handled at once, that fill a bucket, and that are sorted by language.
 _SLICE_BYTES = 2 << 20
 _BUCKET_BYTES = 4 << 20
-_TASK_BYTES = 16 << 20
+_SORTED_BYTES = 16 << 20
+# A bucket tells about as many hashes apart as it is sent phrases.
+_HASH_BITS = 21
+# Frequent phrases shrink at every hop, so more hops cost less than shorter lists would.
+_SPELT_FAN_OUT = 512
 
 
 def mine_collocations(
@@ -156,21 +168,24 @@ def count_phrases(
     lang = F.coalesce(as_column(lang_column).cast("string"), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(text_or_empty(lang).alias("lang"), utf8(text_column).alias("text"))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    cores = spark.sparkContext.defaultParallelism
-    n_tasks = min(MAX_TASKS, max(cores, math.ceil(size / _TASK_BYTES)))
-    route = Route.to(max(cores, math.ceil(size / _BUCKET_BYTES)))
+    n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(size / _BUCKET_BYTES))
+    counter = HashCounter.for_blocks(spark, n_blocks, _HASH_BITS, ceiling=min_count)
+    route = Route.to(n_blocks, _SPELT_FAN_OUT)
 
     parse = partial(_parse, window=max_words - 1, trigger_one_in=trigger_one_in)
     key = _DICTIONARY.names[:-1]
+    chunks = texts.mapInArrow(parse, from_arrow_schema(_DICTIONARY))
     dictionary = (
-        texts.mapInArrow(parse, from_arrow_schema(_DICTIONARY))
-        .repartition(n_tasks, *key)
-        .groupBy(*key)
+        counter.deal(chunks.withColumn(BLOCK, F.pmod(F.hash(*key), F.lit(n_blocks))))
+        .groupBy(BLOCK, *key)
         .agg(F.sum("frequency").alias("frequency"))
-        .withColumn("sender", F.spark_partition_id())
+        .groupBy(BLOCK)
+    )
+    told = counter.answers(dictionary, lambda block: _hashed(_phrases_in(block, max_words)))
+    packed = dictionary.cogroup(told).applyInArrow(
+        lambda block, answers: _spell_out(block, answers, max_words, counter, route),
+        from_arrow_schema(PACKED),
     )
-    count = partial(_count_in_chunks, max_words=max_words, route=route)
-    packed = dictionary.mapInArrow(count, from_arrow_schema(PACKED))
     return route.totals(packed, min_count).toDF("lang", "phrase", "f")
 
 
@@ -189,7 +204,7 @@ def _by_language(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.
     for batch in batches:
         waiting.append(batch)
         n_bytes += batch.nbytes
-        if n_bytes >= _TASK_BYTES:
+        if n_bytes >= _SORTED_BYTES:
             yield from flush()
             waiting, n_bytes = [], 0
     if waiting:
@@ -215,8 +230,7 @@ def chunks_of(texts: pa.Array, window: int, trigger_one_in: int) -> tuple[pa.Arr
     bounds = np.sort(np.append(bounds, np.flatnonzero(is_stop)))
     words = split_words(binary_array(data, bounds), _STOPS + _BLANKS)
 
-    own_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.spellings()), np.uint64)
-    own_hashes, hashes = own_hashes[words.codes], np.zeros(len(words.codes), np.uint64)
+    own_hashes, hashes = words.hashes(), np.zeros(len(words.codes), np.uint64)
     for step in range(window):
         hashes = scramble(hashes + np.roll(own_hashes, -step))
     sizes = np.diff(words.offsets)
@@ -229,24 +243,61 @@ def chunks_of(texts: pa.Array, window: int, trigger_one_in: int) -> tuple[pa.Arr
     return _joined(words.distinct.take(words.codes), starts, n_own + n_shared), n_shared
 
 
-def _count_in_chunks(
-    batches: Iterable[pa.RecordBatch], max_words: int, route: Route
-) -> Iterator[pa.RecordBatch]:
-    for rows in _by_language(batches, "chunk"):
-        words = pc.split_pattern(rows["chunk"], " ")
+class _Phrases(NamedTuple):
+    """Phrases of one language and ``length``, by their ``starts`` in the ``words`` of chunks."""
+
+    lang: str
+    words: pa.Array
+    length: int
+    starts: np.ndarray
+    hashes: np.ndarray
+    weights: np.ndarray
+
+    def tally(self, wanted: np.ndarray) -> Tally:
+        parts = (self.words.take(self.starts[wanted] + step) for step in range(self.length))
+        return Tally.of(pc.binary_join_element_wise(*parts, b" "), self.weights[wanted])
+
+
+def _phrases_in(block: pa.Table, max_words: int) -> list[_Phrases]:
+    """List, language by language, the phrases that the chunks of a block own."""
+    found = []
+    for rows in _by_language(block.combine_chunks().to_batches(), "chunk"):
+        lang, words = rows["lang"][0].as_py(), pc.split_pattern(rows["chunk"], " ")
         sizes, frequencies = words.value_lengths().to_numpy(), rows["frequency"].to_numpy()
-        n_own = sizes - rows["n_shared"].to_numpy()
-        phrases, weights = [pa.array([b""])], [[n_own @ frequencies]]
+        offsets, n_own = offsets_of(sizes), sizes - rows["n_shared"].to_numpy()
+        own_hashes = Pieces.of(words.values, offsets).hashes()
+        hashes = np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
         for length in range(1, max_words + 1):
+            hashes = scramble(hashes + np.roll(own_hashes, 1 - length))
             n_starts = np.clip(sizes - length + 1, 0, n_own)
-            starts = ranges(offsets_of(sizes)[:-1], n_starts)
-            parts = (words.values.take(starts + step) for step in range(length))
-            found = pc.binary_join_element_wise(*parts, b" ")
-            tally = Tally.of(found, np.repeat(frequencies, n_starts))
-            phrases.append(tally.strings)
-            weights.append(tally.weights)
-        tally = Tally(pa.concat_arrays(phrases), np.concatenate(weights))
-        yield route.pack(rows["lang"][0].as_py(), tally, rows["sender"][0].as_py())
+            starts, weights = ranges(offsets[:-1], n_starts), np.repeat(frequencies, n_starts)
+            found.append(_Phrases(lang, words.values, length, starts, hashes[starts], weights))
+    return found
+
+
+def _hashed(phrases: list[_Phrases]) -> tuple[np.ndarray, np.ndarray]:
+    hashes, weights = zip(*((each.hashes, each.weights) for each in phrases), strict=True)
+    return np.concatenate(hashes), np.concatenate(weights)
+
+
+def _spell_out(
+    block: pa.Table, answers: pa.Table, max_words: int, counter: HashCounter, route: Route
+) -> pa.Table:
+    """Send on as text the phrases whose hashes reached the ceiling, and the number of words."""
+    phrases = _phrases_in(block, max_words)
+    totals = counter.totals(np.concatenate([each.hashes for each in phrases]), answers)
+    totals = np.split(totals, np.cumsum([len(each.hashes) for each in phrases[:-1]]))
+    packed = []
+    for lang, own in groupby(zip(phrases, totals, strict=True), lambda pair: pair[0].lang):
+        tallies = []
+        for each, counts in own:
+            tallies.append(each.tally(np.flatnonzero(counts == counter.ceiling)))
+            if each.length == 1:
+                tallies.append(Tally(pa.array([b""]), each.weights.sum(keepdims=True)))
+        strings, weights = zip(*tallies, strict=True)
+        tally = Tally.of(pa.concat_arrays(strings), np.concatenate(weights))
+        packed.append(route.pack(lang, tally, block[BLOCK][0].as_py()))
+    return pa.Table.from_batches(packed, PACKED)
 
 
 def _joined(words: pa.Array, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:

@@ -58,10 +58,18 @@ class Route(NamedTuple):
     n_hops: int
 
     @classmethod
-    def to(cls, n_buckets: int) -> Route:
-        n_hops = max(1, math.ceil(math.log(n_buckets, _MAX_FAN_OUT)))
+    def to(cls, n_buckets: int, max_fan_out: float = math.inf) -> Route:
+        n_hops = max(1, math.ceil(math.log(n_buckets, min(max_fan_out, _MAX_FAN_OUT))))
         return cls(math.ceil(n_buckets ** (1 / n_hops)), n_hops)
 
+    @property
+    def n_buckets(self) -> int:
+        return self.fan_out**self.n_hops
+
+    def first_receiver(self, sender: int) -> int:
+        """Return the first of the consecutive buckets that a sender writes to."""
+        return sender * self.fan_out % self.n_buckets
+
     def pack(self, scope: str, tally: Tally, sender: int, hop: int = 0) -> pa.RecordBatch:
         """Deal a tally to buckets. A task that is run again must give the same ``sender``."""
         spellings = tally.strings.to_numpy(zero_copy_only=False)
@@ -72,10 +80,9 @@ class Route(NamedTuple):
         starts = np.flatnonzero(differs_from_previous(digits))
         bounds = np.append(starts, len(order))
         lines = pc.binary_join(list_array(tally.strings.take(order), bounds), b"\n")
-        first_bucket = sender * self.fan_out % self.fan_out**self.n_hops
         columns = [
             [scope] * len(starts),
-            first_bucket + digits[starts].astype(np.int64),
+            self.first_receiver(sender) + digits[starts].astype(np.int64),
             [deflate(strings) for strings in lines.to_pylist()],
             [deflate(weights[start:stop].tobytes()) for start, stop in pairwise(bounds)],
         ]
@@ -97,7 +104,7 @@ class Route(NamedTuple):
         return self._by_bucket(packed).applyInArrow(repack, packed.schema)
 
     def _by_bucket(self, packed: DataFrame) -> GroupedData:
-        n_tasks = min(MAX_TASKS, self.fan_out**self.n_hops)
+        n_tasks = min(MAX_TASKS, self.n_buckets)
         packed = packed.withColumn("task", F.expr(f"int(bucket % {n_tasks})"))
         return packed.repartitionById(n_tasks, "task").groupBy("task", "bucket", "scope")
 

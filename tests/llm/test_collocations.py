@@ -89,6 +89,25 @@ def test_counts_match_brute_force_over_any_hops(spark, monkeypatch, trigger_one_
     assert rows(found) == sorted((*key, n) for key, n in plain_counts(records).items() if n >= 2)
 
 
+@pytest.mark.parametrize(("n_bits", "most_spelt"), [(0, 1.0), (21, 0.05)])
+def test_short_hashes_spare_rare_phrases_and_change_no_count(
+    spark, monkeypatch, n_bits, most_spelt
+):
+    def noting(route, packed, at_least, totals=Route.totals):
+        spelt.extend(rows(totals(route, packed, 1)))
+        return totals(route, packed, at_least)
+
+    spelt = []
+    monkeypatch.setattr(collocations, "_HASH_BITS", n_bits)
+    monkeypatch.setattr(Route, "totals", noting)
+    rare = (" ".join(f"w{n}x{k}" for k in range(100)) for n in range(100))
+    records = [*chatter(2, 100), *(("en", text) for text in rare)]
+    counts = plain_counts(records)
+    found = count_phrases(frame(spark, TEXTS, records), min_count=10)
+    assert rows(found) == sorted((*key, n) for key, n in counts.items() if n >= 10)
+    assert len(spelt) <= most_spelt * len(counts)
+
+
 def test_a_task_writes_to_a_bounded_number_of_buckets():
     assert [Route.to(n) for n in (1, 8_000, 25_000_000)] == [(1, 1), (8_000, 1), (5_000, 2)]
 
