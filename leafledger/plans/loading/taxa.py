@@ -29,7 +29,7 @@ from leafledger.operators.names import (
 from leafledger.plans.cleaning.bryophytes import NAME_CELLS, staged_bryophyte_taxa
 from leafledger.plans.cleaning.citations import fill_families
 from leafledger.plans.cleaning.trees import tidy_specimens
-from leafledger.runtime import materialize
+from leafledger.runtime import materialize, spread
 
 TAXON = ("phylum", "family", *SPECIES_KEY)
 # Sources follow one another, each in its own source order.
@@ -72,7 +72,7 @@ def tree_mentions(*sources: DataFrame) -> DataFrame:
 def taxon_mentions(staged: Tables) -> DataFrame:
     """List the mentions of the three staged sources. A total only repeats a family above it."""
     spellings = first_seen_distinct(staged["bryophytes"], NAME_CELLS, BRYOPHYTE_POSITION)
-    bryophytes = staged_bryophyte_taxa(spellings)
+    bryophytes = staged_bryophyte_taxa(spread(spellings, BRYOPHYTE_POSITION))
     bryophytes = with_expressions(bryophytes, source_no="-1", source_sheet="''")
     trees = tree_mentions(fill_families(staged["citations"]), tidy_specimens(staged["specimens"]))
     return stack([trees, bryophytes.select(*trees.columns)])

@@ -45,6 +45,10 @@ def build_session(
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             # Every sort and aggregate of a task clears a page first, by default of up to 64 MB.
             "spark.buffer.pageSize": "2m",
+            # A shared write of small tables would otherwise go through them in turn, in one task.
+            "spark.sql.unionOutputPartitioning": "false",
+            # A task that writes to only a few buckets need not sort its rows first.
+            "spark.sql.maxConcurrentOutputFileWriters": "4",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
