@@ -1,9 +1,8 @@
 """Sets of word shingles, each ordered rare-first by exact counts over the whole corpus.
 
-A row per shingle would be many times the size of the text. Instead, documents are dealt into
-blocks of a bounded size. A block sends each counting bucket one packed list of its distinct
-shingles, and gets the corpus-wide counts back in the same order. A shingle that is in every
-document costs its bucket one entry per block.
+Documents are dealt into blocks of a bounded size, and a `HashCounter` tells each block the counts
+of its shingles. Shingles that collide there get the sum of their counts. That can only lengthen the
+list of candidates, because all sets still follow one order.
 """
 
 from __future__ import annotations
@@ -16,21 +15,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.llm.arrays import (
     ASCII_SPACE,
-    binary_array,
     differs_from_previous,
-    flat_bytes,
     offsets_of,
     ranges,
     row_sums,
     scramble,
     split_words,
 )
-from leafledger.runtime import MAX_TASKS, shuffle_partitions
+from leafledger.llm.hash_counts import BLOCK, HashCounter
 
 _BLOCK_BYTES = 4 << 20
 # What a row weighs in a block besides its text.
@@ -48,20 +45,14 @@ def rare_first_sets(texts: DataFrame, n_words: int, threshold: Fraction) -> Data
     spark = texts.sparkSession
     size = texts.agg(F.expr(f"sum(length(text) + {_ROW_BYTES})")).first()[0] or 0
     n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(size / _BLOCK_BYTES))
-    n_tasks = min(n_blocks, max(shuffle_partitions(spark), min(MAX_TASKS, n_blocks // 8)))
-    shingler = _Shingler(n_words, threshold, n_buckets=n_blocks)
-
-    def dealt(rows: DataFrame, key: str) -> GroupedData:
-        return rows.repartitionById(n_tasks, key).groupBy(key)
+    counter = HashCounter.for_blocks(spark, n_blocks, n_bits=32)
+    shingler = _Shingler(n_words, threshold, counter)
 
     block_no = F.expr(f"pmod(hash(doc_id, text_hash), {n_blocks})")
-    blocks = dealt(texts.withColumn("block", block_no), "block")
+    blocks = counter.deal(texts.withColumn(BLOCK, block_no)).groupBy(BLOCK)
+    told = counter.answers(blocks, lambda block: (shingler.sets(block)[0], None))
     # Spark counts a function's parameters, and would take the self of a method for a group key.
-    asked = blocks.applyInArrow(
-        lambda block: shingler.ask(block), "bucket int, sender int, keys binary, counts binary"
-    )
-    told = dealt(asked, "bucket").applyInArrow(_add_up, "sender int, bucket int, counts binary")
-    return blocks.cogroup(dealt(told, "sender")).applyInArrow(
+    return blocks.cogroup(told).applyInArrow(
         lambda block, answers: shingler.order(block, answers),
         f"""doc_id {texts.schema["doc_id"].dataType.simpleString()}, text_hash bigint,
             n_shingles bigint, set_id binary, prefix_count bigint, shared array<bigint>""",
@@ -76,26 +67,12 @@ def prefix_length(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
 class _Shingler(NamedTuple):
     n_words: int
     threshold: Fraction
-    n_buckets: int
-
-    def ask(self, block: pa.Table) -> pa.Table:
-        """Count a block's own shingles, and pack them by bucket."""
-        keys, counts = np.unique(self._counting_keys(self._sets(block)[0]), return_counts=True)
-        starts = np.flatnonzero(differs_from_previous(keys >> 32))
-        return pa.table(
-            {
-                "bucket": (keys[starts] >> 32).astype(np.int32),
-                "sender": pa.repeat(block["block"][0], len(starts)),
-                "keys": _packed(keys, starts),
-                "counts": _packed(counts, starts),
-            }
-        )
+    counter: HashCounter
 
     def order(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """Shingle a block again, and order its sets by the counts that came back."""
-        hashes, offsets = self._sets(block)
-        _, asked_at = np.unique(self._counting_keys(hashes), return_inverse=True)
-        counts = _unpacked(answers.sort_by("bucket")["counts"])[0][asked_at]
+        hashes, offsets = self.sets(block)
+        counts = self.counter.totals(hashes, answers)
         sizes, n_own = np.diff(offsets), row_sums(counts == 1, offsets)
         prefixes = prefix_length(sizes, self.threshold)
 
@@ -120,15 +97,14 @@ class _Shingler(NamedTuple):
             }
         )
 
-    def _sets(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def sets(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Return each text's distinct shingle hashes in ascending order, and their offsets."""
         words = split_words(block["text"].combine_chunks(), ASCII_SPACE)
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, words.spellings()), np.uint64)
         n_words = np.diff(words.offsets)
         # Zeros after each text fill up the one shingle of a text with too few words.
         padded_at = offsets_of(n_words + self.n_words)
         padded = np.zeros(padded_at[-1], np.uint64)
-        padded[ranges(padded_at[:-1], n_words)] = distinct[words.codes]
+        padded[ranges(padded_at[:-1], n_words)] = words.hashes()
         hashes = np.zeros_like(padded)
         for step in range(self.n_words):
             hashes = scramble(hashes) + np.roll(padded, -step)
@@ -140,30 +116,3 @@ class _Shingler(NamedTuple):
         is_new = differs_from_previous(hashes)
         is_new[offsets[:-1][n_shingles > 0]] = True
         return hashes[is_new], offsets_of(row_sums(is_new, offsets))
-
-    def _counting_keys(self, hashes: np.ndarray) -> np.ndarray:
-        """Shorten hashes to a bucket and 32 bits.
-
-        Shingles that collide here get the sum of their counts. That can only lengthen the list of
-        candidates, because all sets still follow one order.
-        """
-        return (hashes >> 32) % self.n_buckets << 32 | hashes & 0xFFFFFFFF
-
-
-def _add_up(questions: pa.Table) -> pa.Table:
-    """Answer every block that wrote to a bucket with the totals of its keys."""
-    keys, starts = _unpacked(questions["keys"])
-    _, which = np.unique(keys, return_inverse=True)
-    totals = np.minimum(np.bincount(which, _unpacked(questions["counts"])[0]), 2**32 - 1)
-    answers = _packed(totals[which], starts)
-    return questions.select(["sender", "bucket"]).append_column("counts", answers)
-
-
-def _packed(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """Pack the low 32 bits of numbers into one binary for each stretch."""
-    return binary_array(numbers.astype(np.uint32), 4 * np.append(starts, len(numbers)))
-
-
-def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(column.combine_chunks())
-    return np.frombuffer(data, np.uint32), offsets[:-1] // 4

@@ -45,6 +45,7 @@ def test_components_match_brute_force(spark, request, monkeypatch, n_words, thre
     if big:
         request.getfixturevalue("like_a_cluster")
         monkeypatch.setattr("leafledger.llm.shingles._BLOCK_BYTES", 150_000)
+        monkeypatch.setattr("leafledger.llm.tallies._MAX_FAN_OUT", 5)
     texts = families(n_words)
     sets = [shingles(text, n_words) for text in texts]
     components = list(range(len(texts)))
