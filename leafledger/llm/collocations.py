@@ -42,7 +42,7 @@ from leafledger.llm.arrays import (
     split_words,
 )
 from leafledger.llm.columns import limit_batches, text_or_empty, utf8
-from leafledger.llm.hash_counts import BLOCK, HashCounter
+from leafledger.llm.hash_counts import BLOCK, HashCounter, hash_counter
 from leafledger.llm.tallies import PACKED, Route, Tally
 from leafledger.operators.joins import Lookup, resolve_foreign_keys
 from leafledger.operators.ordered import number_rows
@@ -169,7 +169,7 @@ def count_phrases(
     texts = docs.select(text_or_empty(lang).alias("lang"), utf8(text_column).alias("text"))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(size / _BUCKET_BYTES))
-    counter = HashCounter.for_blocks(spark, n_blocks, _HASH_BITS, ceiling=min_count)
+    counter = hash_counter(spark, n_blocks, _HASH_BITS, ceiling=min_count)
     route = Route.to(n_blocks, _SPELT_FAN_OUT)
 
     parse = partial(_parse, window=max_words - 1, trigger_one_in=trigger_one_in)

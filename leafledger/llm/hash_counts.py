@@ -32,6 +32,14 @@ _ANSWERS = "sender int, receiver int, counts binary"
 HashesOf = Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None]]
 
 
+def hash_counter(
+    spark: SparkSession, n_blocks: int, n_bits: int, ceiling: int = 2**32 - 1
+) -> HashCounter:
+    """Make a counter with a bucket for every block."""
+    n_tasks = min(n_blocks, max(shuffle_partitions(spark), min(MAX_TASKS, n_blocks // 8)))
+    return HashCounter(Route.to(n_blocks), n_tasks, n_bits, ceiling)
+
+
 class HashCounter(NamedTuple):
     """Counts hashes by their bucket on a ``route`` and ``n_bits`` more, up to a ``ceiling``."""
 
@@ -40,14 +48,6 @@ class HashCounter(NamedTuple):
     n_bits: int
     ceiling: int
 
-    @classmethod
-    def for_blocks(
-        cls, spark: SparkSession, n_blocks: int, n_bits: int, ceiling: int = 2**32 - 1
-    ) -> HashCounter:
-        """Make a counter with a bucket for every block."""
-        n_tasks = min(n_blocks, max(shuffle_partitions(spark), min(MAX_TASKS, n_blocks // 8)))
-        return cls(Route.to(n_blocks), n_tasks, n_bits, ceiling)
-
     def deal(self, rows: DataFrame, number: str = BLOCK) -> DataFrame:
         return rows.repartitionById(self.n_tasks, number)
 

@@ -27,7 +27,7 @@ from leafledger.llm.arrays import (
     scramble,
     split_words,
 )
-from leafledger.llm.hash_counts import BLOCK, HashCounter
+from leafledger.llm.hash_counts import BLOCK, HashCounter, hash_counter
 
 _BLOCK_BYTES = 4 << 20
 # What a row weighs in a block besides its text.
@@ -45,7 +45,7 @@ def rare_first_sets(texts: DataFrame, n_words: int, threshold: Fraction) -> Data
     spark = texts.sparkSession
     size = texts.agg(F.expr(f"sum(length(text) + {_ROW_BYTES})")).first()[0] or 0
     n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(size / _BLOCK_BYTES))
-    counter = HashCounter.for_blocks(spark, n_blocks, n_bits=32)
+    counter = hash_counter(spark, n_blocks, n_bits=32)
     shingler = _Shingler(n_words, threshold, counter)
 
     block_no = F.expr(f"pmod(hash(doc_id, text_hash), {n_blocks})")
