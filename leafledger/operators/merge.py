@@ -76,12 +76,12 @@ def update_by_key(target: DataFrame, updates: DataFrame, key: Sequence[str]) ->
     return join_on(target, changes, key, "left").withColumns(values).select(*target.columns)
 
 
-def outdated_keys(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """List the keys of the rows in which `update_by_key` would change a cell."""
+def matched_keys(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """List the stored keys that a batch has, as ``_is_outdated`` if a supplied cell differs."""
     cells = _payload(updates, key)
     stored = target.select(*key, cells.alias("_stored"))
     both = join_on(stored, updates.select(*key, cells.alias("_update")), key, "inner")
-    return both.where("_stored <> _update").select(*key)
+    return both.select(*key, F.expr("_stored <> _update AS _is_outdated"))
 
 
 def changed_rows(

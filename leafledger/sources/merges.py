@@ -14,7 +14,7 @@ from leafledger.frames import quoted, stack
 from leafledger.operators.joins import join_on, lookup
 from leafledger.operators.merge import (
     checked_batch,
-    outdated_keys,
+    matched_keys,
     rows_with_new_keys,
     update_by_key,
     upsert_by_key,
@@ -41,11 +41,13 @@ def upsert_into(
         return changes | Changes(append={name: upsert_by_key(first, updates, key)})
     updates = checked_batch(updates, base.tables[name].schema, key)
     near = base.tables[name].near(updates.select(*key))
+    matched = materialize(matched_keys(near, updates, key), "matched")
+    inserted = rows_with_new_keys(matched, updates, key)
 
     def upsert(stored: DataFrame) -> DataFrame:
-        return stack([update_by_key(stored, updates, key), rows_with_new_keys(near, updates, key)])
+        return stack([update_by_key(stored, updates, key), inserted])
 
-    return changes | Changes(revise={name: Revision(outdated_keys(near, updates, key), upsert)})
+    return changes | Changes(revise={name: Revision(matched.where("_is_outdated"), upsert)})
 
 
 def fold_in(

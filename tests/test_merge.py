@@ -56,8 +56,8 @@ def test_a_null_in_a_key_matches_a_null(spark, target):
 
 def test_a_key_is_outdated_only_if_a_supplied_cell_differs(spark, target):
     batch = frame(spark, "note string, id bigint", [("kept", 1), (None, 2), (None, 3), ("x", 4)])
-    assert rows(merge.outdated_keys(target, batch, ["id"])) == [(2,)]
-    assert rows(merge.outdated_keys(target, batch.select("id"), ["id"])) == []
+    assert rows(merge.matched_keys(target, batch, ["id"])) == [(1, False), (2, True), (3, False)]
+    assert rows(merge.matched_keys(target, batch.select("id"), ["id"]).where("_is_outdated")) == []
 
 
 def test_a_stored_table_is_rewritten_only_where_a_cell_changes(spark):
