@@ -50,6 +50,19 @@ def differs_from_previous(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def ranked(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the distinct ones of non-negative numbers, and give each number its place among them."""
+    n_bits = len(numbers).bit_length()
+    if int(numbers.max(initial=0)).bit_length() + n_bits > 63:
+        return np.unique(numbers, return_inverse=True)
+    # Where numbers have room for their own index, that sorts several times faster than indexes do.
+    tagged = np.sort(numbers << n_bits | np.arange(len(numbers)))
+    ascending, places = tagged >> n_bits, np.empty(len(numbers), np.int32)
+    is_new = differs_from_previous(ascending)
+    places[tagged & (1 << n_bits) - 1] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ascending[is_new], places
+
+
 def bounded_slices(weights: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut rows into stretches that weigh at most ``budget``, or are a single row."""
     offsets, start = offsets_of(weights), 0

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from leafledger.llm.arrays import differs_from_previous, pack_numbers, unpack_numbers
+from leafledger.llm.arrays import differs_from_previous, pack_numbers, ranked, unpack_numbers
 from leafledger.llm.tallies import Route
 from leafledger.runtime import MAX_TASKS, shuffle_partitions
 
@@ -70,7 +70,7 @@ class HashCounter(NamedTuple):
 
     def totals(self, hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
         """Give each of the hashes that a block asked about, in any order, its total."""
-        return _told(answers)[np.unique(self._keys(hashes), return_inverse=True)[1]]
+        return _told(answers)[ranked(self._keys(hashes))[1]]
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes % np.uint64(self.route.n_buckets << self.n_bits)).view(np.int64)
@@ -125,7 +125,7 @@ class _Inbox(NamedTuple):
         gaps, offsets = unpack_numbers(questions["gaps"].combine_chunks())
         sums, starts = np.cumsum(gaps), offsets[:-1]
         sums -= np.repeat(sums[starts] - gaps[starts], np.diff(offsets))
-        return cls(questions, *np.unique(sums, return_inverse=True), offsets)
+        return cls(questions, *ranked(sums), offsets)
 
     def counts(self) -> np.ndarray:
         sums = np.zeros(len(self.keys), np.int64)

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from leafledger.llm.arrays import offsets_of, pack_numbers, scramble, unpack_numbers
+from leafledger.llm.arrays import offsets_of, pack_numbers, ranked, scramble, unpack_numbers
 from leafledger.llm.hash_counts import BLOCK, HashCounter
 from leafledger.llm.tallies import Route
 from tests.support.costs import costs
@@ -53,6 +53,13 @@ def test_packed_numbers_come_back(lists):
     assert [unpack_numbers(packed[n : n + 1])[0].tolist() for n in range(len(lists))] == lists
 
 
+@given(st.lists(st.integers(0, 7)), st.integers(0, 60))
+def test_numbers_of_any_width_are_ranked(digits, shift):
+    numbers = [digit << shift for digit in digits]
+    distinct, places = ranked(np.array(numbers, np.int64))
+    assert distinct.tolist() == sorted(set(numbers)) and distinct[places].tolist() == numbers
+
+
 def test_small_numbers_take_one_byte():
     packed = pack_numbers(np.array([0, 127, 300]), np.array([0, 3]))
     assert packed.to_pylist() == [b"\x00\x7f\xac\x02"]
