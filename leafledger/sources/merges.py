@@ -82,7 +82,9 @@ def replace_groups(base: Release, name: str, groups: DataFrame, rows: DataFrame)
     present = materialize(join_on(present, groups, key, "semi"), "groups")
 
     def swap(stored: DataFrame) -> DataFrame:
-        marked = lookup(stored, present.withColumn("_goes", F.lit(True)), key, stored.columns)
+        # The rows of a big group are dealt by a hash of their cells, and Spark hashes no maps.
+        identity = [column for column, kind in stored.dtypes if "map<" not in kind]
+        marked = lookup(stored, present.withColumn("_goes", F.lit(True)), key, identity)
         return stack([marked.where("_goes IS NULL").drop("_goes"), rows])
 
     return changes | Changes(revise={name: Revision(present, swap)})

@@ -6,6 +6,7 @@ from leafledger.model.columns import LONG, schema
 from leafledger.operators.constraints import ConstraintViolation, ForeignKey
 from leafledger.sources.exports import read_delimited, write_delimited
 from leafledger.sources.inputs import scan_table
+from leafledger.sources.merges import replace_groups
 from leafledger.sources.warehouse import Changes, ConcurrentRelease, Revision, Warehouse
 from tests.support.tables import frame, rows
 
@@ -131,3 +132,12 @@ def test_delimited_text_makes_an_exact_round_trip(spark, tmp_path):
     df = frame(spark, "id bigint, cell string", list(enumerate(cells)))
     write_delimited(df, str(tmp_path / "out"))
     assert rows(read_delimited(spark, str(tmp_path / "out"), df.schema)) == rows(df)
+
+
+def test_a_big_group_is_replaced_in_a_table_with_a_map_column(spark, warehouse, like_a_cluster):
+    table = spark.range(60).selectExpr("id div 50 AS sheet", "id", "map('row', id) AS cells")
+    base = warehouse.replace_tables({"a": table})
+    resent = table.where("id = 7")
+    changes = replace_groups(base, "a", resent.select("sheet"), resent)
+    kept = rows(warehouse.publish_changes(base, changes)["a"], "cells.row")
+    assert kept == [(n,) for n in (7, *range(50, 60))]
