@@ -12,8 +12,9 @@ from leafledger.operators.joins import lookup
 from leafledger.operators.merge import earliest_per_key
 from leafledger.operators.spatial import points_in_polygons
 from leafledger.runtime import materialize, scratch_scope
-from leafledger.sources.maps import unpack_maps
-from leafledger.sources.warehouse import Release, Warehouse
+from leafledger.sources.maps import map_name, unpack_maps
+from leafledger.sources.merges import replace_groups
+from leafledger.sources.warehouse import Changes, Release, Warehouse
 
 # The fields of a shape that name its garden's workbook and its sector.
 WORKBOOK_FIELD = "PLANILHA"
@@ -32,30 +33,44 @@ def ingest_garden_maps(
     both stands for it. A tree takes its sector's shape. A plot takes every shape that contains its
     coordinate. Damaged maps are listed in ``unreadable_maps``, and shapes that are no polygons in
     ``skipped_shapes``.
+
+    Maps that were delivered before stay. One that is sent again takes the place of its earlier
+    shapes, unless it is damaged. The given trees and plots are then placed on all the maps.
     """
+    base = warehouse.current()
     with scratch_scope(warehouse.spark):
         unpacked = materialize(unpack_maps(files), "maps")
+        delivered = materialize(files.select(map_name()).distinct(), "map-names")
+        damaged = unpacked.where("shape_no IS NULL").select("map_name")
+        intact = delivered.join(damaged, "map_name", "anti")
+        skipped = unpacked.where("size(rings) = 0").drop("rings")
         shapes = with_expressions(
             unpacked.where("size(rings) > 0"),
             source_file=f"nullif(attributes['{WORKBOOK_FIELD}'], '')",
             sector=f"nullif(attributes['{SECTOR_FIELD}'], '')",
+        ).withColumn("outline", outline_text("rings"))
+        changes = (
+            replace_groups(base, "map_shape", intact, shapes)
+            | replace_groups(base, "skipped_shapes", intact, skipped)
+            | replace_groups(base, "unreadable_maps", delivered, damaged)
         )
-        sectors = earliest_per_key(shapes.select(*_SECTOR, *_SHAPE).dropna(), _SECTOR, _SHAPE)
-        trees = lookup(clean_specimens.select(*POSITION, "sector"), sectors, _SECTOR, POSITION)
-        plots = gazetteer.where("kind = 'plot'").select(
-            "place_id", F.expr("name AS plot"), parse_coordinate("coordinate").alias("point")
-        )
-        plots = points_in_polygons(plots, shapes.select(*_SHAPE, "rings"))
-        return warehouse.replace_tables(
-            {
-                "map_shape": shapes.withColumn("outline", outline_text("rings")),
-                "sector_shape": sectors,
-                "specimen_shape": trees,
-                "plot_shape": plots.select("place_id", "plot", *_SHAPE),
-                "skipped_shapes": unpacked.where("size(rings) = 0").drop("rings"),
-                "unreadable_maps": unpacked.where("shape_no IS NULL").select("map_name"),
-            }
-        )
+        if base.n_rows("map_shape"):
+            shapes = stack([shapes, base["map_shape"].join(intact, "map_name", "anti")])
+        placed = Changes(replace=_placed(shapes, clean_specimens, gazetteer))
+        return warehouse.publish_changes(base, changes | placed)
+
+
+def _placed(shapes: DataFrame, trees: DataFrame, gazetteer: DataFrame) -> dict[str, DataFrame]:
+    sectors = earliest_per_key(shapes.select(*_SECTOR, *_SHAPE).dropna(), _SECTOR, _SHAPE)
+    plots = gazetteer.where("kind = 'plot'").select(
+        "place_id", F.expr("name AS plot"), parse_coordinate("coordinate").alias("point")
+    )
+    plots = points_in_polygons(plots, shapes.select(*_SHAPE, "rings"))
+    return {
+        "sector_shape": sectors,
+        "specimen_shape": lookup(trees.select(*POSITION, "sector"), sectors, _SECTOR, POSITION),
+        "plot_shape": plots.select("place_id", "plot", *_SHAPE),
+    }
 
 
 def map_summary(store: Tables) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -22,16 +22,20 @@ def read_map_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr("path AS file_path", "content")
 
 
+def map_name() -> Column:
+    """Name the map that a ``file_path`` belongs to, by the path that its files share."""
+    return F.regexp_replace("file_path", r"\.\w+\z", "").alias("map_name")
+
+
 def unpack_maps(files: DataFrame) -> DataFrame:
     """List the polygons of all maps: ``map_name``, ``shape_no``, ``attributes`` and ``rings``.
 
-    A map is named by the path that its two files share. One that is damaged or lacks a file gives
-    a single row with a null ``shape_no``. A point, a line or an empty shape has no rings.
+    A map that is damaged or lacks a file gives a single row with a null ``shape_no``. A point, a
+    line or an empty shape has no rings.
     """
     parts = (
         F.expr(f"max(if(endswith(lower(file_path), '.{kind}'), content, NULL)) AS {kind}")
         for kind in ("shp", "dbf")
     )
-    name = F.regexp_replace("file_path", r"\.\w+\z", "").alias("map_name")
-    maps = files.groupBy(name).agg(*parts)
+    maps = files.groupBy(map_name()).agg(*parts)
     return maps.mapInArrow(shp.unpack_batches, from_arrow_schema(pa.schema(shp.SHAPE)))

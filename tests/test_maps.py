@@ -78,3 +78,26 @@ def test_shapes_reach_sectors_trees_and_plots(spark, tmp_path, warehouse):
     assert rows(maps.map_summary(store), "shape_no", "n_trees", "n_plots") == [(1, 1, 1), (3, 0, 0)]
     assert store.n_rows("unreadable_maps") == 2
     assert rows(store["skipped_shapes"], "shape_no") == [(2,)]
+
+
+def test_a_delivery_supersedes_only_the_maps_that_it_holds_intact(spark, warehouse):
+    trees = frame(spark, "specimen_rows", sheet([{"sector": "Q1"}, {"sector": "Q2"}]))
+    plots = frame(spark, "gazetteer", [(1, "plot", "dry", None, "1°0'0\"N 1°0'0\"E")])
+
+    def drawn(*sectors):
+        shapes = [(["a.xlsx", sector], [square(0.0, 0.0, 2.0)]) for sector in sectors]
+        return shapefile([maps.WORKBOOK_FIELD, maps.SECTOR_FIELD], shapes)
+
+    def deliver(name, shp, dbf):
+        files = [(f"{name}.shp", shp), (f"{name}.dbf", dbf)]
+        files = frame(spark, "file_path string, content binary", files)
+        store = maps.ingest_garden_maps(warehouse, files, trees, plots)
+        placed = [name for _, name in rows(store["specimen_shape"], "source_row", "map_name")]
+        assert rows(store["plot_shape"], "map_name") == rows(store["map_shape"], "map_name")
+        return placed, rows(store["unreadable_maps"])
+
+    assert deliver("north", *drawn("Q1")) == (["north", None], [])
+    assert deliver("south", *drawn("Q2")) == (["north", "south"], [])
+    # These bytes are made up, to stand for a damaged map.
+    assert deliver("north", b"junk", b"junk") == (["north", "south"], [("north",)])
+    assert deliver("north", *drawn()) == ([None, "south"], [])
