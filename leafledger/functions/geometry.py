@@ -24,12 +24,14 @@ def parse_coordinate(column: str) -> Column:
 
 def contains_point(rings: str, point: str) -> Column:
     """Tell whether a ray from the point crosses the rings an odd number of times."""
-    x, y = f"{point}.x", f"{point}.y"
+    # Spark can overlook a column that only a lambda names, and push the test below its join.
+    pair = f"array(struct({rings} AS rings, {point} AS point))"
+    x, y = "pair.point.x", "pair.point.y"
     is_left = f"{x} < a.x + ({y} - a.y) / (b.y - a.y) * (b.x - a.x)"
     crosses = f"if((a.y > {y}) <> (b.y > {y}), {is_left}, false)"
     edges = f"zip_with(ring, slice(ring, 2, size(ring)), (a, b) -> {crosses})"
-    crossings = f"array_remove(flatten(transform({rings}, ring -> {edges})), false)"
-    return F.expr(f"size({crossings}) % 2 = 1")
+    crossings = f"array_remove(flatten(transform(pair.rings, ring -> {edges})), false)"
+    return F.expr(f"exists({pair}, pair -> size({crossings}) % 2 = 1)")
 
 
 def outline_text(rings: str) -> Column:
