@@ -22,4 +22,5 @@ def costs(spark):
     found.bytes_read = sum(stage.inputBytes() for stage in stages)
     found.rows_read = sum(stage.inputRecords() for stage in stages)
     found.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    found.bytes_shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
     found.rows_written = sum(stage.outputRecords() for stage in stages)
