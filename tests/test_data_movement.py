@@ -4,10 +4,11 @@ from pathlib import Path
 
 import pytest
 
+from leafledger.operators import facts
 from leafledger.operators.compare import count_differences
 from leafledger.runtime import materialize, scratch_scope
 from tests.support.costs import costs
-from tests.support.tables import rows
+from tests.support.tables import frame, rows
 
 N_ROWS = 20_000
 
@@ -44,3 +45,30 @@ def test_a_scope_keeps_no_shuffle_files_of_finished_steps(spark):
         dealt = materialize(spark.range(N_ROWS).repartition(4, "id"), "dealt")
         # The files are removed in the background, while the next steps run.
         assert any(dealt.collect() and shuffle_files() <= earlier for _ in range(10))
+
+
+def staged_trees(spark, n_rows=N_ROWS):
+    """Sheets of 200 trees, of 20 species."""
+    trees = spark.range(n_rows).selectExpr(
+        "md5(string(id div 200)) || '.xlsx' AS source_file",
+        "'S' AS source_sheet",
+        "id % 200 + 2 AS source_row",
+        "'Fabaceae' AS family",
+        "'Inga ver' || char(97 + id % 20) AS species_raw",
+        "string(id) AS registration_number",
+        "'Q1' AS sector",
+        "string(NULL) AS location_description",
+        "string(NULL) AS reproductive_status",
+    )
+    return materialize(trees, "trees")
+
+
+def test_stored_ids_are_recalled_in_the_shuffle_that_numbers_the_rows(spark):
+    batch = spark.range(N_ROWS).selectExpr("id AS place", "true AS is_fact", "bigint(NULL) AS id")
+    known = frame(spark, "place bigint, id bigint", [(1, 5), (1, 7), (-1, 9)])
+    with costs(spark) as spent:
+        found = facts.number_facts(batch, ["place"], {"true": 9}, [{"place": 2}], [known])
+    assert rows(found.rows, "place", "id") == [(0, 10), (1, 7)] + [
+        (place, place + 9) for place in range(2, N_ROWS)
+    ]
+    assert (found.n_known, spent.rows_shuffled) == (1, N_ROWS + 3)
