@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from leafledger.operators import facts
+from leafledger.operators import constraints, facts
 from leafledger.operators.compare import count_differences
 from leafledger.runtime import materialize, scratch_scope
 from tests.support.costs import costs
@@ -72,3 +72,12 @@ def test_stored_ids_are_recalled_in_the_shuffle_that_numbers_the_rows(spark):
         (place, place + 9) for place in range(2, N_ROWS)
     ]
     assert (found.n_known, spent.rows_shuffled) == (1, N_ROWS + 3)
+
+
+def test_only_short_cells_are_lower_cased_to_find_filler(spark):
+    cells = ["N/A", 40 * "\u00a0" + "n/a ", "n/a and more", "", None]
+    tables = {"t": materialize(frame(spark, "cell string", [(cell,) for cell in cells]), "cells")}
+    report = constraints.audit_placeholders(tables, ["n/a"])
+    assert rows(report) == [("t", "cell", 4, 2)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("length(") < plan.index("lower(")
