@@ -17,7 +17,7 @@ from leafledger.frames import Tables, stack, with_expressions
 from leafledger.model.columns import ORIGIN, POSITION, SHEET
 from leafledger.model.store import HAS_ORIGIN
 from leafledger.operators.facts import assign_fact_ids
-from leafledger.operators.joins import lookup
+from leafledger.operators.joins import lookup, sift
 from leafledger.operators.merge import latest_per_key
 from leafledger.operators.ordered import Record, Running, scan, split_points
 from leafledger.plans.cleaning.trees import clean_specimens
@@ -26,7 +26,7 @@ from leafledger.plans.loading.kinds import SPECIMENS
 from leafledger.plans.loading.records import load_records
 from leafledger.plans.loading.views import tree_view
 from leafledger.plans.maintenance.edits import latest_edits
-from leafledger.runtime import materialize
+from leafledger.runtime import materialize, scratch_scope
 from leafledger.sources.warehouse import Changes, Release, Warehouse
 
 # How much an equal cell says about being the same tree, and how much it takes to believe so.
@@ -76,8 +76,11 @@ def load_resent_sheets(warehouse: Warehouse, clean: DataFrame) -> Release:
     listed in ``tree_movements``. A tree that has left its sheet stays in the store without an
     ``origin_row``. Then the sheets are loaded as usual. Either step can be repeated.
     """
-    run_load(warehouse, partial(_follow_trees, clean=clean))
-    return load_records(warehouse, {SPECIMENS: clean})
+    with scratch_scope(warehouse.spark):
+        # Both steps read the sheets several times, and would parse them anew each time.
+        clean = materialize(clean, "resent")
+        run_load(warehouse, partial(_follow_trees, clean=clean))
+        return load_records(warehouse, {SPECIMENS: clean})
 
 
 def _follow_trees(stored: Release, clean: DataFrame) -> Changes:
@@ -85,10 +88,12 @@ def _follow_trees(stored: Release, clean: DataFrame) -> Changes:
     sheets = clean.select(*SHEET).distinct().toDF(*ORIGIN[:2]).withColumn("resent", F.lit(True))
     own = store.tables["occurrence"].near(sheets)
     own = own.where(f"origin_source = '{SPECIMENS.source}' AND {HAS_ORIGIN}")
-    own = materialize(lookup(own, sheets, ORIGIN[:2], ["id"]).where("resent").drop("resent"), "own")
+    own = lookup(sift(own, sheets.drop("resent")).candidates, sheets, ORIGIN[:2], ["id"])
+    own = materialize(own.where("resent").drop("resent"), "own")
     trees = own.select("id", *ORIGIN).toDF("id", *POSITION)
-    details = store.tables["occurrence_arboretum"].near(own)
-    before = trees.join(tree_view(store, own.select("id", "id_species").join(details, "id")), "id")
+    details = sift(store.tables["occurrence_arboretum"].near(own), own.select("id")).candidates
+    before = own.select("id", "id_species", *ORIGIN).toDF("id", "id_species", *POSITION)
+    before = tree_view(store, materialize(before.join(details, "id"), "trees"))
 
     def cells(rows: DataFrame, name: str) -> DataFrame:
         # The store has neither a name nor a family as typed, and a local label has its row added.
@@ -111,7 +116,8 @@ def resent_trees(store: Tables, resent: DataFrame) -> DataFrame:
     """Show the trees of resent sheets after their load, as `realign_shifted_rows` does."""
     own = store["occurrence"].where(f"origin_source = '{SPECIMENS.source}'")
     sheets = resent.select(*SHEET).distinct().withColumn("resent", F.lit(True))
-    trees = lookup(own.select("id", *ORIGIN).toDF("id", *POSITION), sheets, SHEET, ["id"])
+    own = sift(own.select("id", *ORIGIN).toDF("id", *POSITION), sheets.drop("resent")).candidates
+    trees = lookup(own, sheets, SHEET, ["id"])
     trees = trees.where("resent").join(store["tree_movements"].drop("source_row"), "id", "left")
     return trees.selectExpr("id", *POSITION, "previous_row", _MOVEMENT)
 

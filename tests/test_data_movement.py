@@ -4,9 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from leafledger.operators import constraints, facts
+from leafledger.operators import constraints, facts, joins
 from leafledger.operators.compare import count_differences
 from leafledger.runtime import materialize, scratch_scope
+from leafledger.sources.warehouse import Changes, Revision, Warehouse
 from tests.support.costs import costs
 from tests.support.tables import frame, rows
 
@@ -81,3 +82,28 @@ def test_only_short_cells_are_lower_cased_to_find_filler(spark):
     assert rows(report) == [("t", "cell", 4, 2)]
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("length(") < plan.index("lower(")
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("n_words", [1, 1 << 19])
+def test_sifting_loses_no_row_however_full_the_filter(spark, monkeypatch, n_words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", n_words)
+    table = spark.range(2_000).selectExpr("nullif(id, 0) AS key")
+    keys = table.where("key % 50 = 0 OR key IS NULL")
+    candidates, others = joins.sift(table, keys)
+    assert rows(candidates.union(others)) == rows(table)
+    assert set(rows(keys)) <= set(rows(candidates)) < set(rows(table))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_revision_copies_unaffected_rows_into_their_buckets(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, bucket_rows=N_ROWS // 4)
+    first = Changes({"t": spark.range(N_ROWS)}, partition_by={"t": "id"}, n_rows={"t": N_ROWS})
+    base, gone = warehouse.publish_changes(warehouse.current(), first), spark.range(100)
+    revision = Revision(gone, lambda stored: stored.join(gone, "id", "anti"), affected=gone)
+    with costs(spark) as spent:
+        table = warehouse.publish_changes(base, Changes(revise={"t": revision})).tables["t"]
+    assert rows(table.rows) == rows(spark.range(100, N_ROWS))
+    assert table.n_rows == N_ROWS - 100
+    assert all(table.buckets_of(table.read(table.folders_in({n}))) == {n} for n in range(4))
+    assert spent.rows_shuffled < N_ROWS / 10
