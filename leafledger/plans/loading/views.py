@@ -80,9 +80,24 @@ def _joined_names(bridge: DataFrame, names: Lookup, owner: str, separator: str)
 
 def occurrence_view(store: Tables) -> DataFrame:
     """Give every occurrence its names, the details of its kind, its substrates and its remarks."""
-    records = store["occurrence"]
-    for detail in ("occurrence_bryophyte", "occurrence_arboretum"):
-        records = records.join(store[detail], "id", "left")
+    # Details get their names before they are joined, so whole records are shuffled only once.
+    details = {
+        "occurrence_bryophyte": [
+            _by_id(store, "plot", "code AS plot", "coordinate"),
+            _by_id(store, "life_form", "type AS life_form"),
+            _by_id(store, "identification_status", "description AS identification_status"),
+        ],
+        "occurrence_arboretum": [
+            _by_id(store, "sector", "name AS sector"),
+            _by_id(store, "reproductive_status", "name AS reproductive_status"),
+        ],
+    }
+    records, small = store["occurrence"], []
+    for detail, lookups in details.items():
+        # The names of a table that is broadcast can be added last, and never travel at all.
+        small += [each for each in lookups if fits_broadcast(each.table)]
+        big = [each for each in lookups if not fits_broadcast(each.table)]
+        records = records.join(resolve_foreign_keys(store[detail], big, ["id"]), "id", "left")
     for table, column, separator in (
         ("substrate", "name AS substrates", words.SUBSTRATE_SEPARATOR),
         ("remark", "comment AS remarks", words.REMARK_SEPARATOR),
@@ -90,15 +105,8 @@ def occurrence_view(store: Tables) -> DataFrame:
         names = _by_id(store, table, column)
         joined = _joined_names(store[f"occurrence_{table}"], names, "id_occurrence", separator)
         records = records.join(joined.withColumnRenamed("id_occurrence", "id"), "id", "left")
-    lookups = [
-        Lookup(classification(store), ["id_species"]),
-        _by_id(store, "life_form", "type AS life_form"),
-        _by_id(store, "identification_status", "description AS identification_status"),
-        _by_id(store, "plot", "code AS plot", "coordinate"),
-        _by_id(store, "sector", "name AS sector"),
-        _by_id(store, "reproductive_status", "name AS reproductive_status"),
-    ]
-    return resolve_foreign_keys(records, lookups, ["id"]).selectExpr(
+    lookups = [Lookup(classification(store), ["id_species"], stored=True), *small]
+    return resolve_foreign_keys(records, lookups, ["id"], store["occurrence"]).selectExpr(
         "id",
         "basis_of_record",
         "phylum",

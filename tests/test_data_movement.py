@@ -6,6 +6,8 @@ import pytest
 
 from leafledger.operators import constraints, facts, joins
 from leafledger.operators.compare import count_differences
+from leafledger.plans.cleaning.trees import clean_specimens
+from leafledger.plans.loading import kinds, records, views
 from leafledger.runtime import materialize, scratch_scope
 from leafledger.sources.warehouse import Changes, Revision, Warehouse
 from tests.support.costs import costs
@@ -107,3 +109,16 @@ def test_a_revision_copies_unaffected_rows_into_their_buckets(spark, tmp_path):
     assert table.n_rows == N_ROWS - 100
     assert all(table.buckets_of(table.read(table.folders_in({n}))) == {n} for n in range(4))
     assert spent.rows_shuffled < N_ROWS / 10
+
+
+def load_trees(warehouse, staged):
+    return records.load_records(warehouse, {kinds.SPECIMENS: clean_specimens(staged)})
+
+
+def test_whole_records_are_not_shuffled_for_each_of_their_names(spark, warehouse, request):
+    store = load_trees(warehouse, staged_trees(spark))
+    request.getfixturevalue("no_broadcasts")
+    with costs(spark) as spent:
+        found = views.occurrence_view(store).collect()
+    assert [(row.genus, row.sector) for row in found] == N_ROWS * [("Inga", "Q1")]
+    assert spent.rows_shuffled < 6 * N_ROWS
