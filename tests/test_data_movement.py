@@ -122,3 +122,27 @@ def test_whole_records_are_not_shuffled_for_each_of_their_names(spark, warehouse
         found = views.occurrence_view(store).collect()
     assert [(row.genus, row.sector) for row in found] == N_ROWS * [("Inga", "Q1")]
     assert spent.rows_shuffled < 6 * N_ROWS
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_join_in_runs_keeps_neighbours_together_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr("leafledger.runtime.MAX_TASK_BYTES", 100_000)
+    left = spark.range(N_ROWS)
+    tables = [left.where(f"id % {n} = 0").selectExpr("id", f"-id AS by_{n}") for n in (2, 4)]
+    joined = joins.join_in_runs(left, tables, ["id"], "left")
+    with costs(spark) as spent:
+        found = rows(joined.selectExpr("*", "spark_partition_id()"))
+    expected = left.join(tables[0], "id", "left").join(tables[1], "id", "left")
+    assert [row[:-1] for row in found] == rows(expected)
+    assert len({row[-1] for row in found[:4_000]}) == 1 < len({row[-1] for row in found})
+    assert spent.rows_shuffled == 1.75 * N_ROWS
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("collide", [False, True])
+def test_facts_find_their_species_even_if_hashes_collide(spark, warehouse, monkeypatch, collide):
+    if collide:
+        key_hash = facts._key_hash
+        monkeypatch.setattr(facts, "_key_hash", lambda key: key_hash(key) % 2)
+    trees = views.tree_view(load_trees(warehouse, staged_trees(spark, 40)))
+    assert rows(trees, "id", "epithet") == [(n + 1, f"ver{chr(97 + n % 20)}") for n in range(40)]
