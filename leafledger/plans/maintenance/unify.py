@@ -21,7 +21,7 @@ from leafledger.model.store import (
     primary_key,
 )
 from leafledger.operators.dimensions import natural_keys
-from leafledger.operators.joins import lookup
+from leafledger.operators.joins import lookup, sift
 from leafledger.operators.merge import earliest_per_key
 from leafledger.plans.matching.taxonomy import classify_author_variants
 from leafledger.runtime import materialize, scratch_scope
@@ -98,9 +98,10 @@ def _follow(name: str, table: DataFrame, moves: DataFrame) -> Changes:
         return moved.withColumns(ids)
 
     if "origin_file" in table.columns:
-        links = table.select("id", "id_species", "origin_file")
+        merged = moves.select("id_species")
+        links = sift(table.select("id", "id_species", "origin_file"), merged).candidates
         touched = repointed(links).dropna(subset="kept_id")
-        revision = Revision(touched, lambda stored: repointed(stored).select(*table.columns))
+        revision = Revision(touched, lambda rows: repointed(rows).select(*table.columns), merged)
         return Changes(revise={name: revision})
     key = list(AREA.columns) if name == AREA.table else primary_key(name)
     distinct = earliest_per_key(repointed(table), key, ["kept_id", "old_id"])

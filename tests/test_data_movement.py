@@ -8,6 +8,7 @@ from leafledger.operators import constraints, facts, joins
 from leafledger.operators.compare import count_differences
 from leafledger.plans.cleaning.trees import clean_specimens
 from leafledger.plans.loading import kinds, records, views
+from leafledger.plans.maintenance import unify
 from leafledger.runtime import materialize, scratch_scope
 from leafledger.sources.warehouse import Changes, Revision, Warehouse
 from tests.support.costs import costs
@@ -146,3 +147,14 @@ def test_facts_find_their_species_even_if_hashes_collide(spark, warehouse, monke
         monkeypatch.setattr(facts, "_key_hash", lambda key: key_hash(key) % 2)
     trees = views.tree_view(load_trees(warehouse, staged_trees(spark, 40)))
     assert rows(trees, "id", "epithet") == [(n + 1, f"ver{chr(97 + n % 20)}") for n in range(40)]
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_only_the_facts_of_merged_species_are_shuffled(spark, warehouse):
+    stored = spark.range(N_ROWS).selectExpr("id", "id % 100 AS id_species", "'a' AS origin_file")
+    base = warehouse.replace_tables({"t": stored})
+    moves = spark.range(1).selectExpr("id AS id_species", "1L AS kept_id")
+    with costs(spark) as spent:
+        store = warehouse.publish_changes(base, unify._follow("t", base["t"], moves))
+    assert rows(store["t"]) == [(n, n % 100 or 1, "a") for n in range(N_ROWS)]
+    assert spent.rows_shuffled < N_ROWS / 10
