@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 
 from leafledger.frames import constant_frame
 from leafledger.model.store import TABLES, primary_key
-from leafledger.operators.compare import changed_cells
+from leafledger.operators.compare import changed_cells, near_differences
+from leafledger.operators.joins import join_in_runs
+from leafledger.runtime import fits_broadcast, materialize
 from leafledger.sources.warehouse import Release
 
 
@@ -22,9 +24,22 @@ def change_log(before: Release, after: Release) -> DataFrame:
     keys = {name: primary_key(name) for name in differing or ["species"]}
     old = {name: _unshared_rows(name, before, after) for name in keys}
     new = {name: _unshared_rows(name, after, before) for name in keys}
+    for name, key in keys.items():
+        old[name], new[name] = _without_equal_rows(old[name], new[name], key)
     return changed_cells(old, new, keys)
 
 
+def _without_equal_rows(old: DataFrame, new: DataFrame, key: list[str]) -> list[DataFrame]:
+    """Most rows of a rewritten bucket are as they were, and need not be spelt out cell by cell."""
+    if old.dtypes != new.dtypes or fits_broadcast(old):
+        return [old, new]
+    old, new = near_differences(old, new)
+    was, now = old.selectExpr(*key, "struct(*) AS was"), new.selectExpr(*key, "struct(*) AS now")
+    pairs = join_in_runs(was, [now], key, "full").where("NOT was <=> now").select("was", "now")
+    pairs = materialize(pairs, "changed")
+    return [pairs.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("was", "now")]
+
+
 def _unshared_rows(name: str, release: Release, other: Release) -> DataFrame:
     if name not in release:
         return constant_frame(release.warehouse.spark, [], TABLES[name])

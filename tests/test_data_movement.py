@@ -9,6 +9,7 @@ from leafledger.operators.compare import count_differences
 from leafledger.plans.cleaning.trees import clean_specimens
 from leafledger.plans.loading import kinds, records, views
 from leafledger.plans.maintenance import unify
+from leafledger.plans.maintenance.change_log import change_log
 from leafledger.runtime import materialize, scratch_scope
 from leafledger.sources.warehouse import Changes, Revision, Warehouse
 from tests.support.costs import costs
@@ -158,3 +159,14 @@ def test_only_the_facts_of_merged_species_are_shuffled(spark, warehouse):
         store = warehouse.publish_changes(base, unify._follow("t", base["t"], moves))
     assert rows(store["t"]) == [(n, n % 100 or 1, "a") for n in range(N_ROWS)]
     assert spent.rows_shuffled < N_ROWS / 10
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_change_log_shuffles_few_unchanged_rows(spark, warehouse):
+    old = spark.range(N_ROWS).selectExpr("id", "'L.' AS name")
+    new = spark.range(1, N_ROWS + 1).selectExpr("id", "if(id = 99, NULL, 'L.') AS name")
+    releases = [warehouse.replace_tables({"author": state}) for state in (old, new)]
+    with costs(spark) as spent:
+        found = rows(change_log(*releases), "change", "row_key")
+    assert found == [("deleted", "0"), ("inserted", str(N_ROWS)), ("updated", "99")]
+    assert spent.rows_shuffled < N_ROWS / 4
