@@ -13,7 +13,7 @@ from leafledger.model.store import CORE_TABLES, HAS_ORIGIN, PARTITION_KEYS, TAXO
 from leafledger.operators.constraints import ForeignKey, UniqueKey
 from leafledger.operators.dimensions import as_table, with_parent_names
 from leafledger.operators.facts import assign_fact_ids, fact_table
-from leafledger.operators.joins import Lookup, lookup, narrow, resolve_foreign_keys
+from leafledger.operators.joins import join_in_runs, Lookup, lookup, narrow, resolve_foreign_keys
 from leafledger.operators.merge import repeated_keys, replace_by_key
 from leafledger.operators.ordered import split_points
 from leafledger.partitions import stored_table
@@ -94,7 +94,7 @@ def reload_specimens(stored: Tables, clean: DataFrame, *, adopt: bool) -> Change
     outcome = f"""CASE WHEN old IS NULL THEN 'inserted'
                        WHEN old <=> {values} THEN 'unchanged'
                        ELSE 'updated' END AS outcome"""
-    outcomes = loaded.join(before, "id", "left").selectExpr("id", outcome)
+    outcomes = join_in_runs(loaded, [before], ["id"], "left").selectExpr("id", outcome)
     changes = Changes(replace={"reload_outcomes": outcomes})
     if not adopt:
         facts = fact_changes(stored, batch, {"occurrence": loaded}, bridges={})
@@ -106,7 +106,7 @@ def reload_specimens(stored: Tables, clean: DataFrame, *, adopt: bool) -> Change
 
 def with_reload_outcomes(store: Tables) -> DataFrame:
     """Show every occurrence with what the last reload did to it."""
-    outcomes = store["occurrence"].join(store["reload_outcomes"], "id", "left")
+    outcomes = join_in_runs(store["occurrence"], [store["reload_outcomes"]], ["id"], "left")
     return outcomes.fillna({"outcome": "untouched"})
 
 

@@ -170,3 +170,13 @@ def test_a_change_log_shuffles_few_unchanged_rows(spark, warehouse):
         found = rows(change_log(*releases), "change", "row_key")
     assert found == [("deleted", "0"), ("inserted", str(N_ROWS)), ("updated", "99")]
     assert spent.rows_shuffled < N_ROWS / 4
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_reloaded_batch_is_shuffled_once(spark):
+    batch = spark.range(N_ROWS).selectExpr("'a.xlsx' AS file", "id AS row")
+    stored = batch.where("row = 1").selectExpr("*", "5L AS id")
+    with costs(spark) as spent:
+        found = facts.assign_fact_ids(stored, batch, batch.columns, batch.columns)
+    assert rows(found.rows.where("row < 3"), "row", "id") == [(0, 6), (1, 5), (2, 7)]
+    assert spent.rows_shuffled < 2 * N_ROWS
