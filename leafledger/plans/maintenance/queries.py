@@ -13,6 +13,7 @@ from leafledger.frames import stack
 from leafledger.model.columns import ORIGIN, POSITION, SHEET
 from leafledger.model.layouts import SPECIMENS
 from leafledger.model.store import staging_table
+from leafledger.operators.joins import join_in_runs
 from leafledger.operators.ordered import number_rows
 from leafledger.plans.cleaning.trees import clean_specimens, tidy_specimens
 from leafledger.plans.loading import kinds, taxa, views
@@ -94,7 +95,9 @@ def load_specimen_edits(spark: SparkSession, data_dir: str, root: str | None = N
     _, store = _before_and_after_edits(spark, data_dir, root)
     trees = views.classified_facts(store).where("fact_table = 'occurrence'")
     details = store["occurrence_arboretum"].select("id", "id_sector", "registration_number")
-    return trees.drop("fact_table", "id_phylum", "basis_of_record").join(details, "id")
+    ranks = trees.select("id", "id_species", "id_genus", "id_family")
+    origins = store["occurrence"].select("id", "identification_qualifier", *ORIGIN)
+    return join_in_runs(ranks, [origins, details], ["id"])
 
 
 def edit_change_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

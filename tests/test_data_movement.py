@@ -180,3 +180,20 @@ def test_a_reloaded_batch_is_shuffled_once(spark):
         found = facts.assign_fact_ids(stored, batch, batch.columns, batch.columns)
     assert rows(found.rows.where("row < 3"), "row", "id") == [(0, 6), (1, 5), (2, 7)]
     assert spent.rows_shuffled < 2 * N_ROWS
+
+
+def edits_of(staged):
+    """Move one tree of every sheet to another sector."""
+    stamps = "bigint(registration_number) AS edit_id", "timestamp'2024-07-01' AS edited_at"
+    return staged.where("source_row = 9").drop("sector").selectExpr("*", "'Q2' AS sector", *stamps)
+
+
+def test_edits_to_every_sheet_shuffle_few_stored_trees(spark, warehouse, request):
+    staged = staged_trees(spark)
+    load_trees(warehouse, staged)
+    request.getfixturevalue("no_broadcasts")
+    with costs(spark) as spent:
+        store = load_trees(warehouse, edits_of(staged))
+    sectors = store["occurrence_arboretum"].groupBy("id_sector").count()
+    assert rows(sectors) == [(1, N_ROWS - 100), (2, 100)]
+    assert spent.rows_shuffled < N_ROWS / 2
