@@ -18,7 +18,7 @@ from leafledger.model.columns import ORIGIN, POSITION, SHEET
 from leafledger.model.store import HAS_ORIGIN
 from leafledger.operators.facts import assign_fact_ids
 from leafledger.operators.joins import lookup, sift
-from leafledger.operators.merge import latest_per_key
+from leafledger.operators.merge import latest_per_key, repeated_keys
 from leafledger.operators.ordered import Record, Running, scan, split_points
 from leafledger.plans.cleaning.trees import clean_specimens
 from leafledger.plans.loading.changes import run_load, upserts
@@ -56,17 +56,37 @@ def realign_shifted_rows(staged: DataFrame, ids: DataFrame, edits: DataFrame) ->
     slots = _edited_slots(staged, edits)
     matches = _best_matches(slots, _candidates(slots))
     edited = slots.select(*POSITION, "slot").join(matches, "slot", "left").drop("slot")
+    ids, settled = _set_aside_settled(ids, slots)
     before = ids.selectExpr(*SHEET, "source_row AS previous_row", "id")
     untouched = ids.select(*POSITION).join(slots, list(POSITION), "anti")
     now = stack([edited, untouched.withColumn("previous_row", F.expr("source_row"))])
 
     # New rows go by their own negated number, so that those of one sheet do not share a null key.
-    now = now.withColumn("origin", F.expr("coalesce(previous_row, -source_row)"))
+    now = materialize(now.selectExpr("*", "coalesce(previous_row, -source_row) AS origin"), "now")
     known = before.withColumnRenamed("previous_row", "origin")
     splits = split_points(ids, POSITION)
     now = assign_fact_ids(known, now, [*SHEET, "origin"], POSITION, splits=splits).rows
     gone = before.join(now, "id", "anti")
-    return stack([now, gone]).selectExpr("id", *POSITION, "previous_row", _MOVEMENT)
+    settled = settled.withColumn("previous_row", F.expr("source_row"))
+    return stack([now, gone, settled]).selectExpr("id", *POSITION, "previous_row", _MOVEMENT)
+
+
+def _set_aside_settled(ids: DataFrame, slots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ids into those that may change hands and those that simply stay in their row.
+
+    Besides edited rows, the first take in repeated positions, rows that a new one could be
+    mistaken for, and the highest id, which new ones follow.
+    """
+    unsettled = [
+        slots,
+        repeated_keys(ids, POSITION),
+        ids.where("(source_row > 0) IS NOT TRUE"),
+        slots.where("source_row < 0").withColumn("source_row", F.expr("-source_row")),
+        ids.orderBy(F.desc("id")).limit(1),
+    ]
+    positions = materialize(stack(rows.select(*POSITION) for rows in unsettled), "positions")
+    candidates, others = sift(ids, positions)
+    return materialize(candidates, "unsettled"), others
 
 
 def load_resent_sheets(warehouse: Warehouse, clean: DataFrame) -> Release:
@@ -134,7 +154,8 @@ def _numbered(slots: DataFrame, splits: Sequence[Record]) -> DataFrame:
 def _edited_slots(staged: DataFrame, edits: DataFrame) -> DataFrame:
     """Number the edited positions as ``slot``, with their clean cells ``before`` and ``after``."""
     after = materialize(latest_edits(edits), "edits")
-    before = clean_specimens(staged.join(after.select(*POSITION), list(POSITION), "semi"))
+    edited = after.select(*POSITION)
+    before = clean_specimens(sift(staged, edited).candidates.join(edited, list(POSITION), "semi"))
     slots = _cells(clean_specimens(after), "after")
     slots = slots.join(_cells(before, "before"), list(POSITION), "left")
     return _numbered(slots, split_points(after, POSITION))

@@ -8,7 +8,7 @@ from leafledger.operators import constraints, facts, joins
 from leafledger.operators.compare import count_differences
 from leafledger.plans.cleaning.trees import clean_specimens
 from leafledger.plans.loading import kinds, records, views
-from leafledger.plans.maintenance import unify
+from leafledger.plans.maintenance import realign, unify
 from leafledger.plans.maintenance.change_log import change_log
 from leafledger.runtime import materialize, scratch_scope
 from leafledger.sources.warehouse import Changes, Revision, Warehouse
@@ -197,3 +197,13 @@ def test_edits_to_every_sheet_shuffle_few_stored_trees(spark, warehouse, request
     sectors = store["occurrence_arboretum"].groupBy("id_sector").count()
     assert rows(sectors) == [(1, N_ROWS - 100), (2, 100)]
     assert spent.rows_shuffled < N_ROWS / 2
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_unedited_trees_keep_their_ids_without_being_matched(spark):
+    staged = staged_trees(spark)
+    ids = staged.selectExpr(*staged.columns[:3], "bigint(registration_number) + 1 AS id")
+    with costs(spark) as spent:
+        found = rows(realign.realign_shifted_rows(staged, ids, edits_of(staged)), "id", "movement")
+    assert found == [(n + 1, "stayed") for n in range(N_ROWS)]
+    assert spent.rows_shuffled < 2 * N_ROWS
