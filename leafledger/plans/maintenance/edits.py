@@ -15,7 +15,7 @@ from leafledger.frames import stack
 from leafledger.model.columns import POSITION, SHEET
 from leafledger.model.layouts import SPECIMENS
 from leafledger.operators.compare import diff_tables
-from leafledger.operators.joins import narrow
+from leafledger.operators.joins import narrow, sift
 from leafledger.operators.merge import insert_ignore, latest_per_key, repeated_keys
 from leafledger.operators.ordered import Running, scan, split_points
 from leafledger.runtime import materialize
@@ -83,7 +83,7 @@ def specimen_history(
     """
     state = F.struct(*cells).alias("state")
     edited = edits.select(*POSITION).distinct()
-    first_states = staged.select(*POSITION, state)
+    first_states, unedited = sift(staged.select(*POSITION, state), edits.select(*POSITION))
     changes = edits.select(*POSITION, *EDIT_ORDER, state)
     # A staged row has no edit time, and nulls sort first.
     states = stack([changes.distinct(), first_states.join(edited, list(POSITION), "semi")])
@@ -96,7 +96,8 @@ def specimen_history(
     versions = scan(versions, EDIT_ORDER, number, group=POSITION, splits=splits, keep=True).rows
 
     ends = versions.selectExpr(*POSITION, "version_no - 1 AS version_no", "edited_at AS valid_to")
-    untouched = first_states.join(edited, list(POSITION), "anti").withColumn("version_no", F.lit(1))
+    untouched = stack([first_states.join(edited, list(POSITION), "anti"), unedited])
+    untouched = untouched.withColumn("version_no", F.lit(1))
     return stack([versions.join(ends, [*POSITION, "version_no"], "left"), untouched]).selectExpr(
         *POSITION, "int(version_no) AS version_no", "state.*", "edited_at AS valid_from", "valid_to"
     )

@@ -8,7 +8,7 @@ from leafledger.operators import constraints, facts, joins
 from leafledger.operators.compare import count_differences
 from leafledger.plans.cleaning.trees import clean_specimens
 from leafledger.plans.loading import kinds, records, views
-from leafledger.plans.maintenance import realign, unify
+from leafledger.plans.maintenance import edits, realign, unify
 from leafledger.plans.maintenance.change_log import change_log
 from leafledger.runtime import materialize, scratch_scope
 from leafledger.sources.warehouse import Changes, Revision, Warehouse
@@ -207,3 +207,12 @@ def test_unedited_trees_keep_their_ids_without_being_matched(spark):
         found = rows(realign.realign_shifted_rows(staged, ids, edits_of(staged)), "id", "movement")
     assert found == [(n + 1, "stayed") for n in range(N_ROWS)]
     assert spent.rows_shuffled < 2 * N_ROWS
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_history_shuffles_only_edited_positions(spark):
+    staged = staged_trees(spark)
+    with costs(spark) as spent:
+        found = rows(edits.specimen_history(staged, edits_of(staged)), "version_no", "sector")
+    assert found == N_ROWS * [(1, "Q1")] + 100 * [(2, "Q2")]
+    assert spent.rows_shuffled < N_ROWS / 4
