@@ -10,7 +10,7 @@ from leafledger.plans.cleaning.trees import clean_specimens
 from leafledger.plans.loading import kinds, records, views
 from leafledger.plans.maintenance import edits, realign, unify
 from leafledger.plans.maintenance.change_log import change_log
-from leafledger.runtime import materialize, scratch_scope
+from leafledger.runtime import input_bytes, materialize, scratch_scope
 from leafledger.sources.warehouse import Changes, Revision, Warehouse
 from tests.support.costs import costs
 from tests.support.tables import frame, rows
@@ -216,3 +216,12 @@ def test_a_history_shuffles_only_edited_positions(spark):
         found = rows(edits.specimen_history(staged, edits_of(staged)), "version_no", "sector")
     assert found == N_ROWS * [(1, "Q1")] + 100 * [(2, "Q2")]
     assert spent.rows_shuffled < N_ROWS / 4
+
+
+def test_rows_of_text_are_stored_more_tightly_than_by_default(spark, warehouse, tmp_path):
+    texts = spark.range(N_ROWS).selectExpr(*(f"md5(string(id + {n})) AS c{n}" for n in range(9)))
+    texts.write.parquet(str(tmp_path / "plain"))
+    plain = spark.read.parquet(str(tmp_path / "plain"))
+    for stored in (warehouse.replace_table("t", texts), materialize(texts, "texts")):
+        assert input_bytes(stored) < 0.7 * input_bytes(plain)
+        assert rows(stored) == rows(plain)
