@@ -87,4 +87,4 @@ def replace_groups(base: Release, name: str, groups: DataFrame, rows: DataFrame)
         marked = lookup(stored, present.withColumn("_goes", F.lit(True)), key, identity)
         return stack([marked.where("_goes IS NULL").drop("_goes"), rows])
 
-    return changes | Changes(revise={name: Revision(present, swap)})
+    return changes | Changes(revise={name: Revision(present, swap, affected=present)})

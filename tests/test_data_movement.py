@@ -11,6 +11,7 @@ from leafledger.plans.loading import kinds, records, views
 from leafledger.plans.maintenance import edits, realign, unify
 from leafledger.plans.maintenance.change_log import change_log
 from leafledger.runtime import input_bytes, materialize, scratch_scope
+from leafledger.sources.merges import replace_groups
 from leafledger.sources.warehouse import Changes, Revision, Warehouse
 from tests.support.costs import costs
 from tests.support.tables import frame, rows
@@ -225,3 +226,16 @@ def test_rows_of_text_are_stored_more_tightly_than_by_default(spark, warehouse,
     for stored in (warehouse.replace_table("t", texts), materialize(texts, "texts")):
         assert input_bytes(stored) < 0.7 * input_bytes(plain)
         assert rows(stored) == rows(plain)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_replacing_sheets_does_not_shuffle_the_others(spark, tmp_path):
+    staged, warehouse = staged_trees(spark), Warehouse(spark, tmp_path, bucket_rows=N_ROWS // 2)
+    first = Changes({"t": staged}, partition_by={"t": "source_file"}, n_rows={"t": N_ROWS})
+    base = warehouse.publish_changes(warehouse.current(), first)
+    resent = staged.where("source_row = 2 AND int(registration_number) < 1000")
+    with costs(spark) as spent:
+        changes = replace_groups(base, "t", resent.select("source_file"), resent)
+        store = warehouse.publish_changes(base, changes)
+    assert rows(store["t"]) == rows(resent.union(staged.where("int(registration_number) >= 1000")))
+    assert spent.rows_shuffled < N_ROWS / 4
