@@ -7,7 +7,7 @@ import pytest
 from leafledger.operators import constraints, facts, joins
 from leafledger.operators.compare import count_differences
 from leafledger.plans.cleaning.trees import clean_specimens
-from leafledger.plans.loading import kinds, records, views
+from leafledger.plans.loading import kinds, queries, records, views
 from leafledger.plans.maintenance import edits, realign, unify
 from leafledger.plans.maintenance.change_log import change_log
 from leafledger.runtime import input_bytes, materialize, scratch_scope
@@ -239,3 +239,16 @@ def test_replacing_sheets_does_not_shuffle_the_others(spark, tmp_path):
         store = warehouse.publish_changes(base, changes)
     assert rows(store["t"]) == rows(resent.union(staged.where("int(registration_number) >= 1000")))
     assert spent.rows_shuffled < N_ROWS / 4
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_records_meet_their_details_in_fewer_bytes_than_one_by_one(spark, settings):
+    settings("spark.sql.shuffle.partitions", "100")
+    trees = staged_trees(spark).selectExpr("bigint(registration_number) AS id", "*")
+    own = trees.selectExpr("id", "source_file", "'specimens' AS origin_source")
+    store = {"occurrence": own, "occurrence_arboretum": trees.select("id", "sector")}
+    with costs(spark) as plain:
+        expected = rows(own.drop("origin_source").join(store["occurrence_arboretum"], "id"))
+    with costs(spark) as spent:
+        assert rows(queries._records(store, kinds.SPECIMENS)) == expected
+    assert spent.bytes_shuffled < 0.6 * plain.bytes_shuffled
