@@ -1,11 +1,14 @@
 """Big tables are shuffled and written no more than a job needs. All rows here are made up."""
 
+import re
 from pathlib import Path
 
 import pytest
 
-from leafledger.operators import constraints, facts, joins
+from leafledger.functions.codes import split_decode_multivalued
+from leafledger.operators import constraints, facts, joins, ordered
 from leafledger.operators.compare import count_differences
+from leafledger.plans.audits.guarantees import audit_row_conservation
 from leafledger.plans.cleaning.trees import clean_specimens
 from leafledger.plans.loading import kinds, queries, records, views
 from leafledger.plans.maintenance import edits, realign, unify
@@ -252,3 +255,54 @@ def test_records_meet_their_details_in_fewer_bytes_than_one_by_one(spark, settin
     with costs(spark) as spent:
         assert rows(queries._records(store, kinds.SPECIMENS)) == expected
     assert spent.bytes_shuffled < 0.6 * plain.bytes_shuffled
+
+
+def stored_columns(df):
+    return df.sparkSession.read.parquet(*df.inputFiles()).dtypes
+
+
+@pytest.mark.parametrize(("n_rows", "n_columns"), [(100, 3), (5_000_000, 2)])
+def test_only_small_tables_are_padded_for_a_shared_write(spark, warehouse, n_rows, n_columns):
+    tables = {name: spark.range(100).selectExpr("id", f"-id AS {name}") for name in "ab"}
+    keys, sizes = dict.fromkeys(tables, "id"), dict.fromkeys(tables, n_rows)
+    changes = Changes(tables, partition_by=keys, n_rows=sizes).in_one_write("both")
+    store = warehouse.publish_changes(warehouse.current(), changes)
+    for name, written in tables.items():
+        table = store.tables[name]
+        assert (rows(table.rows), table.n_rows, table.highest_id) == (rows(written), 100, 99)
+        assert len(stored_columns(table.rows)) == n_columns
+        for bucket in range(table.n_buckets):
+            assert table.buckets_of(table.read(table.folders_in({bucket}))) == {bucket}
+
+
+def test_a_kept_scan_stores_a_filled_cell_once(spark):
+    cells = frame(spark, "place bigint, cell string", [(1, "a"), (2, None), (3, None), (4, "b")])
+    fill = {"cell": ordered.Running("last", cells["cell"])}
+    filled, totals = ordered.scan(cells, ["place"], fill, splits=[{"place": 3}], keep=True)
+    assert (rows(filled), totals) == ([(1, "a"), (2, "a"), (3, "a"), (4, "b")], {"cell": "b"})
+    assert [kind for _, kind in stored_columns(filled)].count("string") == 1
+
+
+def test_a_kept_scan_leaves_a_filled_column_in_its_place(spark):
+    cells = frame(spark, "cell string, place bigint", [("a", 1), (None, 2)])
+    fill = {"cell": ordered.Running("last", cells["cell"])}
+    assert rows(ordered.scan(cells, ["place"], fill, keep=True).rows) == [("a", 1), ("a", 2)]
+
+
+def test_a_lone_item_is_read_like_one_of_several(spark):
+    typed = [None, "", "\u00a0", " s\t", "Zé", "s + S+Zé"]
+    cells = frame(spark, "cell string", [(cell,) for cell in typed])
+    cells = cells.selectExpr("cell", "cell || '+' AS listed")
+    found = cells.select(*(split_decode_multivalued(c, "+", {"S": "Solo"}) for c in cells.columns))
+    expected = [[], [], [], ["Solo"], ["Zé"], ["Solo", "Zé"]]
+    assert [tuple(row) for row in found.collect()] == [(items, items) for items in expected]
+
+
+def test_each_layer_is_counted_by_its_files_alone(spark, warehouse):
+    staged = staged_trees(spark, 400)
+    store = dict(load_trees(warehouse, staged.where("source_row > 2")), clean_specimens=staged)
+    report = audit_row_conservation({"specimens": staged}, store)
+    counts = rows(report, "n_staged", "n_clean", "n_facts", "n_rejected", "balanced")
+    assert counts == 2 * [(200, 200, 199, 0, False)] + [(400, 400, 398, 0, False)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[[^\]]*layer#", plan)
